@@ -1,0 +1,58 @@
+"""Reading back what a job stored, as control totals per bill."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from billrelay.functions.money import TOTAL, or_zero, total
+from billrelay.jobs.run import Run
+from billrelay.operators.rows import stack
+from billrelay.operators.summaries import sums_where
+from billrelay.parameters import ALL_DATES, DayWindow, Scope
+from billrelay.sources.stores import BillStore, StagingStore
+
+# Each control total with the table and column that it sums.
+CONTROL_TOTALS = {
+    "medfee_total": ("header", "medfee_amt"),
+    "fund_total": ("header", "hifp_pay_amt"),
+    "fee_total": ("fee", "detitem_fee_sumamt"),
+}
+
+
+def bills_of(staging: StagingStore, run: Run, window: DayWindow = ALL_DATES) -> DataFrame:
+    """The stored ledger rows that this run was the last to change."""
+    return staging.ledger.read(window).where(F.col("run_id") == run.id)
+
+
+def with_tallies(bills: DataFrame, store: BillStore, tables: Sequence[str], window: DayWindow = ALL_DATES) -> DataFrame:
+    """Add ``<table>_rows`` for each table, and the control totals of those tables; all are 0 if none.
+
+    Tables that hang on the same id are counted in one aggregation, so there are two joins at most.
+    """
+    amounts = {name: source for name, source in CONTROL_TOTALS.items() if source[0] in tables}
+
+    def marks(table: str) -> DataFrame:
+        summed = (f"{column} AS {name}" for name, (source, column) in amounts.items() if source == table)
+        return store.read(table, window).selectExpr(store.layouts[table].owner, f"1 AS {table}_rows", *summed)
+
+    for owner in sorted({store.layouts[table].owner for table in tables}):
+        rows = stack(marks(table) for table in tables if store.layouts[table].owner == owner)
+        sums = rows.groupBy(owner).agg(*(F.sum(name).alias(name) for name in rows.columns if name != owner))
+        bills = bills.join(sums, owner, "left")
+    counts = {f"{table}_rows": or_zero(f"{table}_rows") for table in tables}
+    return bills.withColumns({**counts, **{name: or_zero(name).cast(TOTAL) for name in amounts}})
+
+
+def summed(*names: str) -> list[Column]:
+    """Aggregates that add up tallies under their own names."""
+    return [(total(name) if name in CONTROL_TOTALS else or_zero(F.sum(name))).alias(name) for name in names]
+
+
+def per_scope(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Additive ``measures`` of rows with a ``mdtrt_type`` for 'outpatient', 'inpatient' and 'all'.
+
+    There are always three rows, with zeros where a scope has nothing.
+    """
+    by_type = rows.groupBy("mdtrt_type").agg(*(value.alias(name) for name, value in measures.items()))
+    return sums_where(by_type, "scope", {scope.value: scope.holds_bill() for scope in Scope}, list(measures))

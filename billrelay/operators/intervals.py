@@ -5,11 +5,12 @@ Null matches nothing. One key may hold a large share of the facts, of the period
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.functions.money import or_zero
+from billrelay.functions.money import negated_if, or_zero
 from billrelay.functions.times import leading_date
 from billrelay.operators.ordered import running_totals
 from billrelay.operators.rows import stack
@@ -19,15 +20,28 @@ _DAY_SLOTS = 256
 _UNDATED_SLOT = -1
 
 
+class Within(NamedTuple):
+    """The columns of a match: the ``key`` of both sides, a fact's ``time``, a period's ``start`` and ``end``."""
+
+    key: str
+    time: str
+    start: str = "period_start"
+    end: str = "period_end"
+
+
 def _day_number(time: str) -> Column:
     return F.unix_date(leading_date(time))
 
 
-def _non_empty(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    return periods.where(F.col(key).isNotNull() & (F.rtrim(start) < F.rtrim(end)))
+def _slot(day_number: Column) -> Column:
+    return F.coalesce(F.pmod(day_number, _DAY_SLOTS), F.lit(_UNDATED_SLOT))
+
 
+def _non_empty(periods: DataFrame, on: Within) -> DataFrame:
+    return periods.where(F.isnotnull(on.key) & (F.rtrim(on.start) < F.rtrim(on.end)))
 
-def interval_join(facts: DataFrame, periods: DataFrame, key: str, time: str, start: str, end: str) -> DataFrame:
+
+def interval_join(facts: DataFrame, periods: DataFrame, on: Within) -> DataFrame:
     """One row for each fact and each period of its key that holds it. ``facts`` may be a stream.
 
     The join runs on the key and the day, which splits a hot key and compares a fact only with the periods
@@ -35,85 +49,73 @@ def interval_join(facts: DataFrame, periods: DataFrame, key: str, time: str, sta
     period of its key, so the result is exact for any text.
     """
     first_day, last_day = F.col("_first_day"), F.col("_last_day")
-    days = F.when((last_day - first_day).between(0, _DAY_SLOTS - 1), F.sequence(first_day, last_day))
-    days = F.coalesce(days, F.sequence(F.lit(1), F.lit(_DAY_SLOTS)))
-
-    def slot(day: Column) -> Column:
-        return F.coalesce(F.pmod(day, _DAY_SLOTS), F.lit(_UNDATED_SLOT))
-
+    own_days = F.when((last_day - first_day).between(0, _DAY_SLOTS - 1), F.sequence(first_day, last_day))
+    days = F.coalesce(own_days, F.sequence(F.lit(1), F.lit(_DAY_SLOTS)))
     period_days = (
-        _non_empty(periods, key, start, end)
-        .withColumns({"_first_day": _day_number(start), "_last_day": _day_number(end)})
+        _non_empty(periods, on)
+        .withColumns({"_first_day": _day_number(on.start), "_last_day": _day_number(on.end)})
         .withColumn("_day", F.explode(F.array_append(days, F.lit(None).cast("int"))))
-        .withColumn("_slot", slot(F.col("_day")))
+        .withColumn("_slot", _slot(F.col("_day")))
     )
+    time = F.rtrim(on.time)
     return (
-        facts.where(F.col(time).isNotNull())
-        .withColumn("_slot", slot(_day_number(time)))
-        .join(period_days, [key, "_slot"])
-        .where((F.rtrim(start) <= F.rtrim(time)) & (F.rtrim(time) < F.rtrim(end)))
+        facts.withColumn("_slot", _slot(_day_number(on.time)))
+        .join(period_days, [on.key, "_slot"])
+        .where(F.isnotnull(on.time) & (F.rtrim(on.start) <= time) & (time < F.rtrim(on.end)))
         .drop("_slot", "_day", "_first_day", "_last_day")
     )
 
 
-def _edges(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
+def _edges(periods: DataFrame, on: Within) -> DataFrame:
     """Two rows per non-empty period: ``_step`` is 1 at the ``_moment`` it opens and -1 when it closes."""
     edges = [
-        F.struct(F.rtrim(moment).alias("_moment"), F.lit(step).alias("_step"))
-        for moment, step in ((start, 1), (end, -1))
+        F.struct(_moment(time).alias("_moment"), F.lit(step).alias("_step"))
+        for time, step in ((on.start, 1), (on.end, -1))
     ]
-    return _non_empty(periods, key, start, end).select("*", F.inline(F.array(*edges)))
+    return _non_empty(periods, on).select("*", F.inline(F.array(*edges)))
 
 
-def _timeline(facts: DataFrame, edges: DataFrame, key: str, time: str, measures: Sequence[str]) -> DataFrame:
-    """One row per key and moment at which a fact lies or a period opens or closes."""
-    moments = stack(
-        [facts.select(key, F.rtrim(time).alias("_moment"), *measures), edges.select(key, "_moment", "_step")]
-    )
-    return (
-        moments.dropna(subset=[key, "_moment"])
-        .groupBy(key, "_moment")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in (*measures, "_step")))
-    )
+def _moment(time: str) -> Column:
+    """A time as non-null text in the same order, with null before even the empty time and so in no period."""
+    return F.coalesce(F.concat(F.lit("@"), F.rtrim(time)), F.lit(""))
 
 
-def _moment_day() -> Column:
-    return F.substring("_moment", 1, 8)
+def _swept(facts: DataFrame, edges: DataFrame, on: Within, measures: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """One row per key and moment of a fact or an edge, with the measures at it and the ``sums`` up to it."""
+    fact_moments = facts.select(on.key, _moment(on.time).alias("_moment"), *measures)
+    timeline = (
+        stack([fact_moments.where(F.isnotnull(on.key)), edges.select(on.key, "_moment", "_step")])
+        .groupBy(on.key, "_moment")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in (*measures, "_step")))
+    )
+    return running_totals(timeline, [on.key], ["_moment"], F.substring("_moment", 1, len("@yyyyMMdd")), sums)
 
 
 def period_totals(
-    facts: DataFrame,
-    periods: DataFrame,
-    key: str,
-    time: str,
-    start: str,
-    end: str,
-    *,
-    period_id: str,
-    measures: Sequence[str],
+    facts: DataFrame, periods: DataFrame, on: Within, period_id: str, measures: Sequence[str]
 ) -> DataFrame:
     """The sums of the facts' ``measures`` for each non-empty period.
 
     A sum is the running total before the period's end less that before its start. Facts and periods are
     never paired, so the work stays linear however many periods overlap.
     """
-    edges = _edges(periods.select(period_id, key, start, end), key, start, end)
-    timeline = _timeline(facts, edges, key, time, measures)
-    so_far = running_totals(timeline, [key], ["_moment"], _moment_day(), {f"_{m}": m for m in measures})
+    edges = _edges(periods.select(period_id, on.key, on.start, on.end), on)
+    timeline = _swept(facts, edges, on, measures, {f"_{name}_so_far": name for name in measures})
+
+    def before(name: str) -> Column:
+        return F.col(f"_{name}_so_far") - F.col(name)
+
     return (
-        edges.join(so_far, [key, "_moment"])
+        edges.join(timeline.drop("_step"), [on.key, "_moment"])
         .groupBy(period_id)
-        .agg(*(F.sum((F.col(m) - F.col(f"_{m}")) * F.col("_step")).alias(m) for m in measures))
+        .agg(*(F.sum(negated_if(F.col("_step") > 0, before(name))).alias(name) for name in measures))
     )
 
 
-def covering_periods(
-    facts: DataFrame, periods: DataFrame, key: str, time: str, start: str, end: str, *, measures: Sequence[str]
-) -> DataFrame:
+def covering_periods(facts: DataFrame, periods: DataFrame, on: Within, measures: Sequence[str]) -> DataFrame:
     """The facts' ``measures`` summed per key and moment, with ``periods``, the number of periods then open.
 
-    Facts without a key or a time are left out. Like :func:`period_totals`, this pairs nothing.
+    Moments at which only a period opens or closes have zero measures. This too pairs nothing.
     """
-    timeline = _timeline(facts, _edges(periods, key, start, end), key, time, measures)
-    counted = running_totals(timeline, [key], ["_moment"], _moment_day(), {"periods": "_step"})
-    return counted.select(key, *measures, "periods")
+    timeline = _swept(facts, _edges(periods, on), on, measures, {"periods": "_step"})
+    return timeline.select(on.key, *measures, "periods")

@@ -45,11 +45,12 @@ def lookup(rows: DataFrame, key: Column, table: DataFrame, *, into: str, spread_
     its own; adaptive execution can split other hot keys only then, not on top of a reused aggregation.
     """
     columns = [name for name in table.columns if name != KEY]
-    lanes = F.sequence(F.lit(0), F.when(is_blank(KEY), _BLANK_KEY_LANES - 1).otherwise(0))
+    is_missing = is_blank if dict(table.dtypes)[KEY] == "string" else F.isnull
+    lanes = F.sequence(F.lit(0), F.when(is_missing(KEY), _BLANK_KEY_LANES - 1).otherwise(0))
     entries = table.select(
         F.col(KEY).alias("_key"), F.explode(lanes).alias("_lane"), F.struct(*columns or [KEY]).alias(into)
     )
-    lane = F.when(is_blank(key), F.pmod(F.hash(spread_by), _BLANK_KEY_LANES)).otherwise(0)
+    lane = F.when(is_missing(key), F.pmod(F.hash(spread_by), _BLANK_KEY_LANES)).otherwise(0)
     return rows.join(entries, (key == F.col("_key")) & (lane == F.col("_lane")), "left").drop("_key", "_lane")
 
 

@@ -1,6 +1,6 @@
 """Mapping the hospital's item codes to the insurance catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.text import or_blank
@@ -37,3 +37,10 @@ def map_items(extracts: Extracts) -> DataFrame:
         or_blank(F.substring("entry.code", 1, CODE_WIDTH)).alias("medlist_codg"),
         or_blank(F.substring("entry.name", 1, NAME_WIDTH)).alias("medlist_name"),
     )
+
+
+def with_catalogue_entry(extracts: Extracts, rows: DataFrame, item_code: Column, spread_by: str) -> DataFrame:
+    """Add the struct ``entry`` with the item's ``medlist_codg`` and ``medlist_name``, null if it has none."""
+    mapped = map_items(extracts).where(F.col("mapped_by") != UNMAPPED)
+    entries = mapped.select(F.col("item_code").alias(KEY), "medlist_codg", "medlist_name")
+    return lookup(rows, item_code, entries, into="entry", spread_by=spread_by)

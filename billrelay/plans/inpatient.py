@@ -12,7 +12,7 @@ from billrelay.functions.ids import derived_id
 from billrelay.functions.money import negated_if
 from billrelay.functions.text import flag, unless_blank
 from billrelay.functions.times import standard_time
-from billrelay.operators.intervals import interval_join
+from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.keyed import first_per_key, flag_first
 from billrelay.plans import records
 from billrelay.plans.discovery import standing_insurer_visits
@@ -104,7 +104,7 @@ def _period_fees(
     """Fee records of the lines whose ``time`` lies in each bill's period, negated on reversals."""
     fees = extracts["inpatient_fees"].withColumnRenamed("syxh", "admission")
     periods = bills.where(_settles_own_admission())
-    lines = interval_join(fees, periods, "admission", time, "period_start", "period_end").withColumns(
+    lines = interval_join(fees, periods, Within("admission", time)).withColumns(
         {
             "quantity": negated_if(records.is_reversal(), F.col(quantity)),
             "price": F.col(price),

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import OUTPATIENT
 from billrelay.functions import money
-from billrelay.operators.keyed import KEY, first_per_key, lookup
+from billrelay.operators.keyed import KEY, first_per_key
 from billrelay.operators.rows import repeat_rows, stack
 from billrelay.plans import records
-from billrelay.plans.catalogue import map_items
+from billrelay.plans.catalogue import with_catalogue_entry
 from billrelay.plans.settlements import OUTPATIENT_FACTS, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import BILL_DAY, BILL_ID, STAY_COLUMNS
@@ -137,15 +137,14 @@ def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         .withColumn("quantity", money.negated_if(F.col("is_refund"), F.col("cnt")))
         .withColumn("amount", money.negated_if(F.col("is_refund"), F.col("det_item_fee_sumamt")))
     )
-    items = map_items(extracts).select(F.col("item_code").alias(KEY), "medlist_codg", "medlist_name")
-    lines = lookup(lines, F.rtrim("xmdm"), items, into="item", spread_by="line")
+    lines = with_catalogue_entry(extracts, lines, F.rtrim("xmdm"), spread_by="line")
     return records.fee_records(
         repeat_rows(lines, "copies", number_as="copy"),
         ("result", "line", "registration", "is_refund", "copy"),
         {
             "fee_ocur_time": "settled_at",
-            "medlist_codg": "item.medlist_codg",
-            "medlist_name": "item.medlist_name",
+            "medlist_codg": "entry.medlist_codg",
+            "medlist_name": "entry.medlist_name",
             "spec": "ypgg",
             "med_chrgitm_type": "med_chrgitm_type",
             "chrgitm_lv": "chrgitm_lv",

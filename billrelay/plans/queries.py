@@ -59,7 +59,10 @@ def plan_work(spark: SparkSession, folder: str, window: DayWindow = defaults.WIN
 def pending_publish(spark: SparkSession, folder: str, window: DayWindow = defaults.WINDOW) -> DataFrame:
     """The publishing worklist. ``is_retry`` marks bills whose earlier exchange rows must be replaced."""
     pending = plan_publishing(StagingDump(spark, folder).ledger, Scope.ALL, window)
-    return pending.withColumn("is_retry", F.col("upload_stas") == PUBLISHING).drop("crte_time", "updt_time", BILL_DAY)
+    is_retry = (F.col("upload_stas") == PUBLISHING).alias("is_retry")
+    return pending.select(
+        BILL_ID, VISIT_ID, *SOURCE_KEY, "bill_time", "rhred_flag", "self_funded_flag", "upload_stas", is_retry
+    )
 
 
 def catalogue_mapping(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No stream drops late rows, so its state grows and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -52,6 +57,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
+def move_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new, unused name on the same file system."""
+    file_system, path = _file_system(spark, folder)
+    if not file_system.rename(path, _file_system(spark, target)[1]):
+        raise OSError(f"cannot move {folder} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _file_system(spark, pattern)
@@ -70,25 +82,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/billrelay-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to a new shared folder and read them back.
+def materialize(rows: DataFrame, path: str | None = None, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new shared folder and read them back, by default in the same session.
 
     The result has no lineage, survives the loss of any executor, and gives the optimizer a real size
     and prunable columns.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = path or scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, after which the folder made here is removed."""
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     own_folder = scratch_path(spark, "step")
     try:
-        yield materialize(rows, own_folder)
+        yield materialize(rows, own_folder, spark)
     finally:
         file_system, path = _file_system(spark, own_folder)
         file_system.delete(path, True)
