@@ -92,7 +92,7 @@ def outpatient_line_problems(extracts: Extracts) -> DataFrame:
         }
     )
     return (
-        lookup(results, F.col("receipt_line"), repeats, into="repeat", spread_by="insurer_xh")
+        lookup(results, "receipt_line", repeats, into="repeat", spread_by="insurer_xh")
         .join(lines, F.col("feedetl_sn") == F.col("xh"), "left")
         .select("insurer_xh", "feedetl_sn", "hospital_amount", "insurer_amount", problem.alias("problem"))
         .where(F.isnotnull("problem"))
@@ -125,8 +125,8 @@ def payment_split_problems(extracts: Extracts) -> DataFrame:
 
 def _paired_reversals(settlements: DataFrame, own: str, original: str, cancelled: DataFrame) -> DataFrame:
     originals = settlements.select(F.col(own).alias(KEY), "bill_total", "settled_at")
-    pairs = lookup(settlements.where("is_reversal"), F.col(original), originals, into="original", spread_by=own)
-    pairs = lookup(pairs, F.col(original), cancelled.distinct(), into="cancellation", spread_by=own)
+    pairs = lookup(settlements.where("is_reversal"), original, originals, into="original", spread_by=own)
+    pairs = lookup(pairs, original, cancelled.distinct(), into="cancellation", spread_by=own)
     return pairs.withColumn("insurer_cancelled", F.isnotnull("cancellation")).drop("cancellation")
 
 

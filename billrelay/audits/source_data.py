@@ -51,8 +51,8 @@ def blocked_settlements(extracts: Extracts) -> DataFrame:
     inpatient = classify_inpatient(extracts, inpatient_settlements(extracts).where("is_settled"))
     settlements = stack(
         [
-            lookup(outpatient, F.col("registration_receipt"), receipts, into="encounter", spread_by="receipt"),
-            lookup(inpatient, F.col("admission"), admissions, into="admitted", spread_by="settlement"),
+            lookup(outpatient, "registration_receipt", receipts, into="encounter", spread_by="receipt"),
+            lookup(inpatient, "admission", admissions, into="admitted", spread_by="settlement"),
         ]
     )
     reason = first_that_applies(
@@ -141,7 +141,7 @@ def invoice_number_findings(invoices: DataFrame) -> DataFrame:
 def unmapped_item_usage(extracts: Extracts) -> DataFrame:
     """The items that reach the insurer with a blank catalogue code, ranked by the money affected."""
     lines = extracts["outpatient_lines"].selectExpr("xh AS feedetl_sn", "rtrim(xmdm) AS item_code", "xmmc")
-    lines = with_catalogue_entry(extracts, lines.where("item_code != ''"), F.col("item_code"), "feedetl_sn")
+    lines = with_catalogue_entry(extracts, lines.where("item_code != ''"), "item_code", "feedetl_sn")
     usage = (
         extracts.insurer("line")
         .join(lines.where(F.isnull("entry")), "feedetl_sn")

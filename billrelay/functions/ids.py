@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 ID_LENGTH = 26
 
 
-def derived_id(kind: str, *parts: Column | str) -> Column:
+def derived_id(kind: str, *parts: str) -> Column:
     """An id that depends only on what it names, so a task that is run again makes the same ids.
 
-    It holds 100 bits of a SHA-256 digest; with its leading zero it is also a well-formed ULID. ``parts``
-    must be non-null and identify the row among those of its ``kind``. Only the last may be free text.
+    It holds 100 bits of a SHA-256 digest; with its leading zero it is also a well-formed ULID. The
+    columns ``parts`` must be non-null and identify the row within its ``kind``; only the last may be free text.
     """
-    digest = F.sha2(F.concat_ws("|", F.lit(kind), *parts), 256)
-    return F.concat(F.lit("0"), F.upper(F.substring(digest, 1, ID_LENGTH - 1)))
+    digest = f"sha2(concat_ws('|', '{kind}', {', '.join(parts)}), 256)"
+    return F.expr(f"'0' || upper(substr({digest}, 1, {ID_LENGTH - 1}))")

@@ -2,6 +2,7 @@
 
 *Source time* is ``yyyyMMddHH:mm:ss``, or ``yyyyMMdd`` for midnight, perhaps padded with spaces.
 *Standard time* is ``yyyy-MM-dd HH:mm:ss``. Nothing in this module depends on the session's time zone.
+Each function takes the name of a column, or any SQL expression.
 """
 
 from pyspark.sql import Column
@@ -10,52 +11,57 @@ from pyspark.sql import functions as F
 _YEAR = r"(?!0000)[0-9]{4}"
 _MINUTES_AND_SECONDS = r":[0-5][0-9]:[0-5][0-9]"
 _CLOCK = rf"(?:[01][0-9]|2[0-3]){_MINUTES_AND_SECONDS}"
-_SOURCE_TIME = rf"\A{_YEAR}[0-9]{{4}}(?:{_CLOCK})? *\z"
+_SOURCE_DAY = rf"\A{_YEAR}[0-9]{{4}}"
+_SOURCE_TIME = rf"{_SOURCE_DAY}(?:{_CLOCK})? *\z"
 _STANDARD_TIME = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}\z"
 _SLASHED_TIME = rf"\A{_YEAR}/[0-9]{{1,2}}/[0-9]{{1,2}} (?:[01]?[0-9]|2[0-3]){_MINUTES_AND_SECONDS}\z"
 
 
-def _dashed_day(source_time: Column | str) -> Column:
-    year, month, day = (F.substring(source_time, *part) for part in ((1, 4), (5, 2), (7, 2)))
-    return F.concat_ws("-", year, month, day)
+def _if_shaped(time: str, pattern: str, value: str) -> Column:
+    """Spark's own parsers accept many layouts, so the exact one is checked first."""
+    return F.expr(f"CASE WHEN {time} RLIKE r'{pattern}' THEN {value} END")
 
 
-def leading_date(source_time: Column | str) -> Column:
+def _dashed_day(time: str) -> str:
+    return f"concat_ws('-', substr({time}, 1, 4), substr({time}, 5, 2), substr({time}, 7, 2))"
+
+
+def leading_date(source_time: str) -> Column:
     """The date that the first eight characters spell, whatever follows; null if they spell none."""
-    eight_digits = F.rlike(source_time, F.lit(r"\A[0-9]{8}"))
-    return F.when(eight_digits, _dashed_day(source_time).try_cast("date"))
+    return _if_shaped(source_time, _SOURCE_DAY, f"try_cast({_dashed_day(source_time)} AS date)")
 
 
-def standard_time(source_time: Column | str) -> Column:
+def standard_time(source_time: str) -> Column:
     """Source time as standard time; null if it is blank, in another layout or impossible."""
-    day = _dashed_day(source_time)
-    readable = F.rlike(source_time, F.lit(_SOURCE_TIME)) & day.try_cast("date").isNotNull()
-    clock = F.substring(F.concat(F.rtrim(source_time), F.lit("00:00:00")), 9, 8)
-    return F.when(readable, F.concat_ws(" ", day, clock))
+    day, clock = _dashed_day(source_time), f"substr(rtrim({source_time}) || '00:00:00', 9, 8)"
+    if_real_day = f"CASE WHEN try_cast({day} AS date) IS NOT NULL THEN {day} || ' ' || {clock} END"
+    return _if_shaped(source_time, _SOURCE_TIME, if_real_day)
 
 
 def standard_timestamp(time: str) -> Column:
     """Exactly a valid standard time as a timestamp without zone; anything else is null."""
-    return F.when(F.col(time).rlike(_STANDARD_TIME), F.col(time).try_cast("timestamp_ntz"))
+    return _if_shaped(time, _STANDARD_TIME, f"try_cast({time} AS timestamp_ntz)")
 
 
 def audit_timestamp(time: str) -> Column:
     """Like :func:`standard_timestamp`, but also reads the ``yyyy/M/d H:mm:ss`` of older ledger rows."""
-    dashed = F.translate(time, "/", "-").try_cast("timestamp_ntz")
-    return F.coalesce(standard_timestamp(time), F.when(F.col(time).rlike(_SLASHED_TIME), dashed))
+    slashed = _if_shaped(time, _SLASHED_TIME, f"try_cast(translate({time}, '/', '-') AS timestamp_ntz)")
+    return F.coalesce(standard_timestamp(time), slashed)
 
 
-def day_of(time: Column | str) -> Column:
+def day_of(time: str) -> Column:
     """The ``yyyy-MM-dd`` of a standard time."""
-    return F.substring(time, 1, 10)
+    return F.expr(f"substr({time}, 1, 10)")
 
 
-def month_of(time: Column | str) -> Column:
+def month_of(time: str) -> Column:
     """The ``yyyy-MM`` of a standard time."""
-    return F.substring(time, 1, 7)
+    return F.expr(f"substr({time}, 1, 7)")
 
 
 def split_bill_time(time: str) -> dict[str, Column]:
     """A standard time as an invoice shows it: ``bill_date`` (yyyyMMdd) and ``bill_time`` (HH:mm:ss)."""
-    year, month, day = (F.substring(time, *part) for part in ((1, 4), (6, 2), (9, 2)))
-    return {"bill_date": F.concat(year, month, day), "bill_time": F.substring(time, 12, 8)}
+    return {
+        "bill_date": F.expr(f"substr({time}, 1, 4) || substr({time}, 6, 2) || substr({time}, 9, 2)"),
+        "bill_time": F.expr(f"substr({time}, 12, 8)"),
+    }

@@ -16,10 +16,11 @@ from billrelay.codes import NEW, STAGED, STAGING
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
-from billrelay.plans.staging import build_records, record_tables
+from billrelay.plans.staging import build_records, rules_for
 from billrelay.plans.worklist import ledger_rows, plan_staging
 from billrelay.runtime import in_parallel, materialized
 from billrelay.sources.extracts import Extracts
+from billrelay.sources.staging_layouts import RECORD_LAYOUTS
 from billrelay.sources.stores import StagingStore
 
 
@@ -42,7 +43,7 @@ def generate(
         run = Run.over(work)
         if run.had_work:
             open_bills(staging, work, run, now)
-            write_records(extracts, staging, work, scope, record_tables(scope))
+            write_records(extracts, staging, work, run)
             mark_staged(staging, work, run, now)
     return run
 
@@ -65,14 +66,14 @@ def open_bills(staging: StagingStore, work: DataFrame, run: Run, now: str) -> No
 
 
 def write_records(
-    extracts: Extracts, staging: StagingStore, work: DataFrame, scope: Scope, tables: Sequence[str]
+    extracts: Extracts, staging: StagingStore, work: DataFrame, run: Run, tables: Sequence[str] = tuple(RECORD_LAYOUTS)
 ) -> None:
     """Build and store the bills' records and rejects, with one write per table."""
 
     def write(table: str) -> None:
-        staging.append(table, build_records(extracts, work, scope, table))
+        staging.append(table, build_records(extracts, work, table, run.classes))
 
-    in_parallel(staging.spark, [partial(write, table) for table in tables])
+    in_parallel(staging.spark, [partial(write, table) for table in tables if rules_for(table, run.classes)])
 
 
 def mark_staged(staging: StagingStore, work: DataFrame, run: Run, now: str) -> None:

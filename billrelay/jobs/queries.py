@@ -20,14 +20,14 @@ from billrelay.jobs.migrate import import_dump, load_dump
 from billrelay.jobs.publish import deliver, publish
 from billrelay.jobs.relay import Relay
 from billrelay.jobs.run import Run
-from billrelay.jobs.tallies import bills_of, per_scope, summed, with_tallies
+from billrelay.jobs.tallies import per_scope, summed, with_tallies
 from billrelay.operators.rows import rejected, stack
 from billrelay.operators.summaries import labelled_aggregates
 from billrelay.parameters import DayWindow, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
 from billrelay.plans.exchange import ExchangeRows
 from billrelay.plans.records import is_reversal, is_self_funded
-from billrelay.plans.staging import build_records, record_tables
+from billrelay.plans.staging import build_records
 from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
 from billrelay.runtime import materialize, materialized, scratch_path
 from billrelay.sources.database import ExchangeDatabase, embedded_database
@@ -59,14 +59,15 @@ def _new_exchange(spark: SparkSession) -> ExchangeStore:
     return ExchangeStore.create(spark, scratch_path(spark, "exchange"))
 
 
-def _staged_bills(spark: SparkSession, folder: str, scope: Scope, window: DayWindow, key: Sequence[str]) -> DataFrame:
+def _staged_bills(
+    spark: SparkSession, folder: str, scope: Scope, window: DayWindow, key: Sequence[str], children: Sequence[str]
+) -> DataFrame:
     staging = _copy_of_staging(spark, folder)
     run = generate(Extracts(spark, folder), staging, scope, window, self_funded=True, run_time=RUN_TIME)
 
-    children = [table for table in record_tables(scope) if table not in ("visit", "bill")]
     amounts = ("bill_no", "medfee_amt", "hifp_pay_amt")
     bills = (
-        bills_of(staging, run, window)
+        staging.ledger.left_by(run.id, window)
         .select(*source_key(), BILL_ID, VISIT_ID, (F.col("found_stas") == STAGING).alias("resumed"), "upload_stas")
         .join(staging.read("bill", window).select(BILL_ID, *amounts), BILL_ID, "left")
     )
@@ -79,14 +80,12 @@ def _staged_bills(spark: SparkSession, folder: str, scope: Scope, window: DayWin
 
 def generate_outpatient(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """Stage the window's outpatient bills, self-funded included; one row per bill with what it got."""
-    return _staged_bills(spark, folder, Scope.OUTPATIENT, window, OUTPATIENT_KEY)
+    return _staged_bills(spark, folder, Scope.OUTPATIENT, window, OUTPATIENT_KEY, ["diagnosis", "fee"])
 
 
 def generate_inpatient(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """Stage the window's inpatient bills, self-funded included; one row per bill with what it got."""
-    bills = _staged_bills(spark, folder, Scope.INPATIENT, window, INPATIENT_KEY)
-    fees = ("fee_rows", "fee_total")
-    return bills.select(*bills.drop(*fees).columns, *fees)
+    return _staged_bills(spark, folder, Scope.INPATIENT, window, INPATIENT_KEY, ["diagnosis", "surgery", "fee"])
 
 
 def generate_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
@@ -100,7 +99,7 @@ def generate_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WI
         **{name: F.sum(name) for name in _row_counts(RECORD_LAYOUTS)},
         "fee_total": total("fee_total"),
     }
-    bills = with_tallies(bills_of(staging, run, window), staging, list(RECORD_LAYOUTS), window)
+    bills = with_tallies(staging.ledger.left_by(run.id, window), staging, list(RECORD_LAYOUTS), window)
     return per_scope(bills, measures).withColumn("had_work", F.col("new_bills") + F.col("resumed_bills") > 0)
 
 
@@ -108,8 +107,9 @@ def generate_restart(spark: SparkSession, folder: str, window: DayWindow = WINDO
     """A recovery drill: stop staging after the visit and fee tables, start afresh, and check every bill."""
     extracts, stopped = Extracts(spark, folder), _copy_of_staging(spark, folder)
     work = materialize(find_work(extracts, stopped, Scope.ALL, window, self_funded=True))
-    open_bills(stopped, work, Run.over(work), audit_time(RUN_TIME))
-    write_records(extracts, stopped, work, Scope.ALL, ["visit", "fee"])
+    attempt = Run.over(work)
+    open_bills(stopped, work, attempt, audit_time(RUN_TIME))
+    write_records(extracts, stopped, work, attempt, ["visit", "fee"])
     at_stop = materialize(
         stopped.ledger.read(window)
         .join(work, BILL_ID, "left_semi")
@@ -119,7 +119,7 @@ def generate_restart(spark: SparkSession, folder: str, window: DayWindow = WINDO
     staging = StagingStore.open(spark, stopped.folder)
     run = generate(extracts, staging, Scope.ALL, window, self_funded=True, run_time=RUN_TIME)
 
-    at_end = bills_of(staging, run, window).select(*source_key(), BILL_ID, VISIT_ID, "upload_stas")
+    at_end = staging.ledger.left_by(run.id, window).select(*source_key(), BILL_ID, VISIT_ID, "upload_stas")
     return (
         at_stop.join(with_tallies(at_end, staging, list(RECORD_LAYOUTS), window), list(SOURCE_KEY), "left")
         .withColumn("ids_kept", F.col("ids") == F.array(BILL_ID, VISIT_ID))
@@ -138,7 +138,7 @@ def generate_rejects(
     bills = discover_bills(extracts, Scope.ALL, window)
     with materialized(plan_staging(bills, StagingDump(spark, folder).ledger, window)) as work:
         rejects = stack(
-            as_rejects(table, rejected(build_records(extracts, work, Scope.ALL, table)))
+            as_rejects(table, rejected(build_records(extracts, work, table)))
             for table in ("visit", "bill", "fee", "surgery")
         )
         owners = work.select(*SOURCE_KEY, F.explode(F.array(BILL_ID, VISIT_ID)).alias("owner_id"))
@@ -193,7 +193,7 @@ def _published_bills(
     dump, exchange = StagingDump(spark, folder), _new_exchange(spark)
     staging = import_dump(dump, scratch_path(spark, "staging"), tables=())
     run = publish(staging, exchange, scope, window, INSTITUTION, run_time=RUN_TIME, records=dump.read)
-    return with_tallies(bills_of(staging, run, window), exchange, tables, window)
+    return with_tallies(staging.ledger.left_by(run.id, window), exchange, tables, window)
 
 
 def publish_outpatient(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
@@ -257,7 +257,7 @@ def previous_day_run(spark: SparkSession, folder: str, run_date: date = defaults
         .agg(F.bool_or(F.col("run_id").eqNullSafe(runs.staged.id)).alias("staged_now"))
     )
     bills = (
-        bills_of(staging, runs.published, runs.window)
+        staging.ledger.left_by(runs.published.id, runs.window)
         .join(staged_now, BILL_ID)
         .join(exchange.read("header").select(BILL_ID, "bill_no", "medfee_amt"), BILL_ID, "left")
     )

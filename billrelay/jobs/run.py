@@ -13,25 +13,33 @@ from billrelay.parameters import Scope
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job: the ``id`` on its ledger entries, and its bills counted by visit type and state."""
+    """One run of a job, with the ``id`` that its ledger entries carry.
+
+    ``found`` counts its bills by visit type, self-funded flag and the state in which it found them.
+    """
 
     id: str
-    found: Mapping[tuple[str, str], int]
+    found: Mapping[tuple[str, str, str], int]
 
     @classmethod
     def over(cls, work: DataFrame) -> Run:
-        """A new run over a worklist, which has at most two visit types and two states."""
-        counts = work.groupBy("mdtrt_type", "upload_stas").count().collect()
-        return cls(uuid.uuid4().hex, {(visit_type, state): bills for visit_type, state, bills in counts})
+        """A new run over a worklist. Only the handful of counts leaves the cluster."""
+        counts = work.groupBy("mdtrt_type", "self_funded_flag", "upload_stas").count().collect()
+        return cls(uuid.uuid4().hex, {row[:3]: row["count"] for row in counts})
 
     def bills(self, scope: Scope = Scope.ALL, state: str | None = None) -> int:
         """How many bills of a scope the run took; with ``state``, only those that it found in that state."""
         return sum(
             bills
-            for (visit_type, found_state), bills in self.found.items()
+            for (visit_type, _, found_state), bills in self.found.items()
             if visit_type in scope.visit_types and state in (None, found_state)
         )
 
+    @property
+    def classes(self) -> set[tuple[str, str]]:
+        """The pairs of visit type and self-funded flag among the run's bills."""
+        return {(visit_type, self_funded_flag) for visit_type, self_funded_flag, _ in self.found}
+
     @property
     def had_work(self) -> bool:
         """Whether there was any bill to take."""

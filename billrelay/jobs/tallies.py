@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.money import TOTAL, or_zero, total
-from billrelay.jobs.run import Run
 from billrelay.operators.rows import stack
 from billrelay.operators.summaries import sums_where
 from billrelay.parameters import ALL_DATES, DayWindow, Scope
-from billrelay.sources.stores import BillStore, StagingStore
+from billrelay.sources.stores import BillStore
 
 # Each control total with the table and column that it sums.
 CONTROL_TOTALS = {
@@ -20,11 +19,6 @@ CONTROL_TOTALS = {
 }
 
 
-def bills_of(staging: StagingStore, run: Run, window: DayWindow = ALL_DATES) -> DataFrame:
-    """The stored ledger rows that this run was the last to change."""
-    return staging.ledger.read(window).where(F.col("run_id") == run.id)
-
-
 def with_tallies(bills: DataFrame, store: BillStore, tables: Sequence[str], window: DayWindow = ALL_DATES) -> DataFrame:
     """Add ``<table>_rows`` for each table, and the control totals of those tables; all are 0 if none.
 
@@ -38,7 +32,7 @@ def with_tallies(bills: DataFrame, store: BillStore, tables: Sequence[str], wind
 
     for owner in sorted({store.layouts[table].owner for table in tables}):
         rows = stack(marks(table) for table in tables if store.layouts[table].owner == owner)
-        sums = rows.groupBy(owner).agg(*(F.sum(name).alias(name) for name in rows.columns if name != owner))
+        sums = rows.groupBy(owner).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name != owner))
         bills = bills.join(sums, owner, "left")
     counts = {f"{table}_rows": or_zero(f"{table}_rows") for table in tables}
     return bills.withColumns({**counts, **{name: or_zero(name).cast(TOTAL) for name in amounts}})

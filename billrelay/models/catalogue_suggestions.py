@@ -48,7 +48,7 @@ def suggest_entries(extracts: Extracts, suggestions: int = 3, min_score: float =
         F.sum("lines").alias("charged_lines"),
         F.sum(F.when(F.isnotnull("sent_as"), F.col("lines"))).alias("sent_lines"),
     )
-    items = materialize(with_catalogue_entry(extracts, items, F.col("item_code"), spread_by="item_name"))
+    items = materialize(with_catalogue_entry(extracts, items, "item_code", spread_by="item_name"))
     unmapped = items.where(F.isnull("entry"))
 
     by_code = usage.join(unmapped, "item_code").groupBy("item_code", F.col("sent_as").alias("code"))
@@ -75,7 +75,7 @@ def suggest_entries(extracts: Extracts, suggestions: int = 3, min_score: float =
         .groupBy("item_code", "code")
         .agg(F.max(F.struct("score", "basis")).alias("evidence"))
     )
-    listed = lookup(candidates, F.col("code"), catalogue.toDF(KEY, "name"), into="listed", spread_by="item_code")
+    listed = lookup(candidates, "code", catalogue.toDF(KEY, "name"), into="listed", spread_by="item_code")
     order = [F.desc("evidence.score"), F.col("evidence.basis") != "sent_code", "code"]
     best = _best(listed.where(F.isnotnull("listed")), "item_code", order, suggestions)
     return unmapped.join(best, "item_code", "left").selectExpr(

@@ -27,7 +27,7 @@ _RIDGE = 1e-3
 
 def paid_receipts(extracts: Extracts) -> DataFrame:
     """The examples: positive receipts with their visit's codes and the fund's payment ``hifp_pay``."""
-    receipt = F.rtrim("sjh")
+    receipt = "rtrim(sjh)"
     visits = first_per_key(extracts.insurer("visit"), receipt, ["xh"], VISIT_CODES)
     payments = first_per_key(extracts.insurer("settlement"), receipt, ["xh"], ["hifp_pay"])
     return (

@@ -51,7 +51,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
     smallest = arcs.groupBy(F.col("node").alias(KEY)).agg(F.min("other").alias("node"))
-    found = lookup(arcs, F.col("node"), smallest, into="neighbour", spread_by="other")
+    found = lookup(arcs, "node", smallest, into="neighbour", spread_by="other")
     return found.select("node", "other", F.least("node", "neighbour.node").alias("smallest"))
 
 

@@ -4,7 +4,8 @@ Times are source times, compared as text without trailing spaces whether or not
 Null matches nothing. One key may hold a large share of the facts, of the periods, or of both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from billrelay.functions.money import negated_if, or_zero
 from billrelay.functions.times import leading_date
+from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.ordered import running_totals
 from billrelay.operators.rows import stack
 
@@ -19,6 +21,11 @@ from billrelay.operators.rows import stack
 _DAY_SLOTS = 256
 _UNDATED_SLOT = -1
 
+# Totals and counts pair a fact with its key's periods up to this many periods, and sweep beyond it.
+MAX_PAIRED_PERIODS = 64
+
+_Method = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Within(NamedTuple):
     """The columns of a match: the ``key`` of both sides, a fact's ``time``, a period's ``start`` and ``end``."""
@@ -80,7 +87,7 @@ def _moment(time: str) -> Column:
     return F.coalesce(F.concat(F.lit("@"), F.rtrim(time)), F.lit(""))
 
 
-def _swept(facts: DataFrame, edges: DataFrame, on: Within, measures: Sequence[str], sums: dict[str, str]) -> DataFrame:
+def _sweep(facts: DataFrame, edges: DataFrame, on: Within, measures: Sequence[str], sums: dict[str, str]) -> DataFrame:
     """One row per key and moment of a fact or an edge, with the measures at it and the ``sums`` up to it."""
     fact_moments = facts.select(on.key, _moment(on.time).alias("_moment"), *measures)
     timeline = (
@@ -91,16 +98,12 @@ def _swept(facts: DataFrame, edges: DataFrame, on: Within, measures: Sequence[st
     return running_totals(timeline, [on.key], ["_moment"], F.substring("_moment", 1, len("@yyyyMMdd")), sums)
 
 
-def period_totals(
+def _swept_totals(
     facts: DataFrame, periods: DataFrame, on: Within, period_id: str, measures: Sequence[str]
 ) -> DataFrame:
-    """The sums of the facts' ``measures`` for each non-empty period.
-
-    A sum is the running total before the period's end less that before its start. Facts and periods are
-    never paired, so the work stays linear however many periods overlap.
-    """
+    """A period's sum is the running total before its end less that before its start."""
     edges = _edges(periods.select(period_id, on.key, on.start, on.end), on)
-    timeline = _swept(facts, edges, on, measures, {f"_{name}_so_far": name for name in measures})
+    timeline = _sweep(facts, edges, on, measures, {f"_{name}_so_far": name for name in measures})
 
     def before(name: str) -> Column:
         return F.col(f"_{name}_so_far") - F.col(name)
@@ -112,10 +115,49 @@ def period_totals(
     )
 
 
+def _by_crowding(facts: DataFrame, periods: DataFrame, on: Within, paired: _Method, swept: _Method) -> DataFrame:
+    """Apply ``paired`` to the keys with few periods and ``swept`` to the crowded ones, if there are any.
+
+    Pairing is several times cheaper, but only sweeping stays linear when a key has very many periods.
+    """
+    crowded = periods.groupBy(on.key).count().where(F.isnotnull(on.key) & (F.col("count") > MAX_PAIRED_PERIODS))
+    if crowded.isEmpty():
+        return paired(facts, periods)
+    return stack(
+        method(facts.join(crowded, on.key, side), periods.join(crowded, on.key, side))
+        for method, side in ((paired, "left_anti"), (swept, "left_semi"))
+    )
+
+
+def period_totals(
+    facts: DataFrame, periods: DataFrame, on: Within, period_id: str, measures: Sequence[str]
+) -> DataFrame:
+    """The sums of the facts' ``measures`` by ``period_id``. A period without facts may have no row."""
+
+    def paired(facts: DataFrame, periods: DataFrame) -> DataFrame:
+        sums = (or_zero(F.sum(name)).alias(name) for name in measures)
+        return interval_join(facts, periods, on).groupBy(period_id).agg(*sums)
+
+    swept = partial(_swept_totals, on=on, period_id=period_id, measures=measures)
+    return _by_crowding(facts, periods, on, paired, swept)
+
+
 def covering_periods(facts: DataFrame, periods: DataFrame, on: Within, measures: Sequence[str]) -> DataFrame:
-    """The facts' ``measures`` summed per key and moment, with ``periods``, the number of periods then open.
+    """The key and ``measures`` of the facts that have a key, with ``periods``, how many periods hold them.
 
-    Moments at which only a period opens or closes have zero measures. This too pairs nothing.
+    The result is meant to be summed: facts of one moment may be merged, and rows of zeros may be added.
     """
-    timeline = _swept(facts, _edges(periods, on), on, measures, {"periods": "_step"})
-    return timeline.select(on.key, *measures, "periods")
+
+    def paired(facts: DataFrame, periods: DataFrame) -> DataFrame:
+        span = F.struct(F.rtrim(on.start).alias("start"), F.rtrim(on.end).alias("end"))
+        spans = _non_empty(periods, on).groupBy(F.col(on.key).alias(KEY)).agg(F.collect_list(span).alias("spans"))
+        time = F.rtrim(on.time)
+        holding = F.filter("_own.spans", lambda span: (span["start"] <= time) & (time < span["end"]))
+        found = lookup(facts.where(F.isnotnull(on.key)), on.key, spans, into="_own", spread_by=on.time)
+        return found.select(on.key, *measures, or_zero(F.array_size(holding)).alias("periods"))
+
+    def swept(facts: DataFrame, periods: DataFrame) -> DataFrame:
+        timeline = _sweep(facts, _edges(periods, on), on, measures, {"periods": "_step"})
+        return timeline.select(on.key, *measures, "periods")
+
+    return _by_crowding(facts, periods, on, paired, swept)

@@ -1,8 +1,8 @@
-"""Choosing one row per key, and looking such rows up."""
+"""Choosing one row per key, and looking such rows up. Keys, orders and columns are SQL expressions."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.text import is_blank
@@ -13,52 +13,47 @@ _BLANK_KEY_LANES = 1024
 
 
 def first_per_key(
-    rows: DataFrame,
-    key: Column,
-    order: Sequence[Column | str],
-    columns: Sequence[Column | str],
-    count_as: str | None = None,
+    rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
     """One row per non-null ``key``: the ``columns`` of its first row by ``order`` (ascending, nulls first).
 
     This is an aggregate and not a window, so each task sends on one row per key however hot the key is.
     ``count_as`` names a further column for the number of rows that had the key.
     """
+    first = F.expr(f"min_by(struct({', '.join(columns)}), struct({', '.join(order)})) AS _first")
     counts = [F.count("*").alias(count_as)] if count_as else []
-    return (
-        rows.where(key.isNotNull())
-        .groupBy(key.alias(KEY))
-        .agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("_first"), *counts)
-        .select("*", "_first.*")
-        .drop("_first")
-    )
+    keyed = rows.withColumn(KEY, F.expr(key)).where(f"{KEY} IS NOT NULL")
+    return keyed.groupBy(KEY).agg(first, *counts).selectExpr("* EXCEPT (_first)", "_first.*")
 
 
-def lookup(rows: DataFrame, key: Column, table: DataFrame, *, into: str, spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, key: str, table: DataFrame, *, into: str, spread_by: str) -> DataFrame:
     """Give each row the row of ``table`` with its key as the struct ``into``, null if there is none.
 
     ``table`` has at most one row for each value of its column ``key``. Nothing is hinted, so Spark
     broadcasts it only if it is small enough.
 
-    Optional references are mostly null or blank. Those rows are salted over many lanes by ``spread_by``,
-    any column with many values. Because the lane is part of the join key, the join also gets shuffles of
-    its own; adaptive execution can split other hot keys only then, not on top of a reused aggregation.
+    Optional links are mostly null or blank. Those rows are salted over many lanes by ``spread_by``, any
+    column with many values. Because the lane is part of the join key, the join also gets shuffles of its
+    own; adaptive execution can split other hot keys only then, not on top of a reused aggregation.
     """
-    columns = [name for name in table.columns if name != KEY]
-    is_missing = is_blank if dict(table.dtypes)[KEY] == "string" else F.isnull
-    lanes = F.sequence(F.lit(0), F.when(is_missing(KEY), _BLANK_KEY_LANES - 1).otherwise(0))
-    entries = table.select(
-        F.col(KEY).alias("_key"), F.explode(lanes).alias("_lane"), F.struct(*columns or [KEY]).alias(into)
+    is_text = dict(table.dtypes)[KEY] == "string"
+
+    def if_missing(value: str, lane: str | int) -> str:
+        is_missing = f"coalesce(rtrim({value}), '') = ''" if is_text else f"({value}) IS NULL"
+        return f"if({is_missing}, {lane}, 0)"
+
+    columns = [name for name in table.columns if name != KEY] or [KEY]
+    entries = table.selectExpr(
+        f"{KEY} AS _key",
+        f"explode(sequence(0, {if_missing(KEY, _BLANK_KEY_LANES - 1)})) AS _lane",
+        f"struct({', '.join(columns)}) AS {into}",
     )
-    lane = F.when(is_missing(key), F.pmod(F.hash(spread_by), _BLANK_KEY_LANES)).otherwise(0)
-    return rows.join(entries, (key == F.col("_key")) & (lane == F.col("_lane")), "left").drop("_key", "_lane")
+    own_lane = if_missing(key, f"pmod(hash({spread_by}), {_BLANK_KEY_LANES})")
+    return rows.join(entries, F.expr(f"_key = ({key}) AND _lane = {own_lane}"), "left").drop("_key", "_lane")
 
 
-def flag_first(rows: DataFrame, key: str, order: Sequence[Column | str], row_id: str, into: str) -> DataFrame:
+def flag_first(rows: DataFrame, key: str, order: Sequence[str], row_id: str, into: str) -> DataFrame:
     """Keep all rows and add ``into``, true on each key's first row by ``order`` and then ``row_id``."""
-    firsts = first_per_key(rows, F.col(key), [*order, row_id], [row_id])
-    return (
-        lookup(rows, F.col(key), firsts, into="_first", spread_by=row_id)
-        .withColumn(into, F.col(row_id).eqNullSafe(F.col("_first")[row_id]))
-        .drop("_first")
-    )
+    firsts = first_per_key(rows, key, [*order, row_id], [row_id])
+    found = lookup(rows, key, firsts, into="_first", spread_by=row_id)
+    return found.selectExpr("* EXCEPT (_first)", f"{row_id} <=> _first.{row_id} AS {into}")

@@ -33,7 +33,7 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     frequencies = bigram_rows(right, right_text).groupBy(F.col("bigram").alias(KEY)).count()
 
     def rarest_bigrams(texts: DataFrame, text: str) -> DataFrame:
-        counted = lookup(bigram_rows(texts, text), F.col("bigram"), frequencies, into="seen", spread_by=text)
+        counted = lookup(bigram_rows(texts, text), "bigram", frequencies, into="seen", spread_by=text)
         ordered = counted.groupBy(text).agg(F.sort_array(F.collect_list(F.struct("seen", "bigram"))).alias("all"))
         needed = F.floor(F.size("all") * (1 - threshold) + 1e-9).cast("int") + 1
         return ordered.select(text, F.explode(F.slice("all.bigram", 1, needed)).alias("bigram"))

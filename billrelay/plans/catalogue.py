@@ -1,6 +1,6 @@
 """Mapping the hospital's item codes to the insurance catalogue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.text import or_blank
@@ -28,10 +28,10 @@ def map_items(extracts: Extracts) -> DataFrame:
     """
     catalogue = catalogue_entries(extracts).withColumn(KEY, F.col("code"))
     mappings = lookup(
-        extracts.code_list("drug", "service"), F.rtrim("dydm_si21"), catalogue, into="entry", spread_by="code"
+        extracts.code_list("drug", "service"), "rtrim(dydm_si21)", catalogue, into="entry", spread_by="code"
     )
-    preference = [F.col("entry").isNull(), F.col("kind") != "service", "entry.code"]
-    return first_per_key(mappings, F.rtrim("code"), preference, ["kind", "entry"]).select(
+    preference = ["entry IS NULL", "kind != 'service'", "entry.code"]
+    return first_per_key(mappings, "rtrim(code)", preference, ["kind", "entry"]).select(
         F.col(KEY).alias("item_code"),
         F.when(F.col("entry").isNull(), UNMAPPED).otherwise(F.col("kind")).alias("mapped_by"),
         or_blank(F.substring("entry.code", 1, CODE_WIDTH)).alias("medlist_codg"),
@@ -39,7 +39,7 @@ def map_items(extracts: Extracts) -> DataFrame:
     )
 
 
-def with_catalogue_entry(extracts: Extracts, rows: DataFrame, item_code: Column, spread_by: str) -> DataFrame:
+def with_catalogue_entry(extracts: Extracts, rows: DataFrame, item_code: str, spread_by: str) -> DataFrame:
     """Add the struct ``entry`` with the item's ``medlist_codg`` and ``medlist_name``, null if it has none."""
     mapped = map_items(extracts).where(F.col("mapped_by") != UNMAPPED)
     entries = mapped.select(F.col("item_code").alias(KEY), "medlist_codg", "medlist_name")

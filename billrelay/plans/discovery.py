@@ -48,7 +48,7 @@ def _has(evidence: str, *kinds: str) -> Column:
 
 def _with_evidence(settlements: DataFrame, evidence: DataFrame, own: str, original: str) -> DataFrame:
     with_own = settlements.join(evidence.withColumnRenamed(KEY, own), own, "left")
-    return lookup(with_own, F.col(original), evidence, into="original", spread_by=own)
+    return lookup(with_own, original, evidence, into="original", spread_by=own)
 
 
 def _classify(settlements: DataFrame, visit_known: Column, original_visit_known: Column) -> DataFrame:
@@ -83,7 +83,7 @@ def classify_inpatient(extracts: Extracts, settlements: DataFrame) -> DataFrame:
     evidence = _evidence(extracts, F.col("jsxh"), "settlement", "cancellation")
     covered = standing_insurer_visits(extracts).select(F.col("syxh").alias(KEY)).distinct()
     rows = _with_evidence(settlements, evidence, "settlement", "original_settlement")
-    rows = lookup(rows, F.col("admission"), covered, into="cover", spread_by="settlement")
+    rows = lookup(rows, "admission", covered, into="cover", spread_by="settlement")
     return _classify(rows, F.col("cover").isNotNull(), F.col("cover").isNotNull())
 
 

@@ -60,9 +60,10 @@ class ExchangeRows:
             .join(self._counts("surgery", "oprn_info_count"), VISIT_ID, "left")
         )
         of_stay = {
-            **{name: F.col(name) for name in ("dscg_way", "adm_caty", "dscg_caty", "oprn_info_count")},
+            **{name: or_blank(name) for name in ("dscg_way", "adm_caty", "dscg_caty")},
             **{name: count_from_text(name) for name in ("fetts", "geso_val", "fetus_cnt")},
             "die_date": unless_blank("die_date"),
+            "oprn_info_count": F.col("oprn_info_count"),
         }
         values = {
             "elec_setl_cert_flag": "rhred_flag",

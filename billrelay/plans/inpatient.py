@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import ANAESTHETIST, DISCHARGE_DIAGNOSIS, INPATIENT, SURGEON, SURGERY_DONE
 from billrelay.functions.ids import derived_id
-from billrelay.functions.money import negated_if
 from billrelay.functions.text import flag, unless_blank
 from billrelay.functions.times import standard_time
 from billrelay.operators.intervals import Within, interval_join
@@ -54,10 +53,10 @@ def _with_admission(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def insured_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Visit records from the insurer's visit. If that has no end yet, the discharge time stands in."""
-    answers = records.first_answers(standing_insurer_visits(extracts), F.col("syxh"), _INSURER_VISIT_COLUMNS)
+    answers = records.first_answers(standing_insurer_visits(extracts), "syxh", _INSURER_VISIT_COLUMNS)
     visits = _with_admission(extracts, bills.where(records.is_insured()))
     return records.visit_records(
-        records.attach(visits, F.col("his_syxh"), answers, "answer"),
+        records.attach(visits, "his_syxh", answers, "answer"),
         {
             **{name: f"answer.{name}" for name in _INSURER_VISIT_COLUMNS},
             "endtime": unless_blank("answer.endtime", standard_time("cqrq")),
@@ -83,11 +82,11 @@ def self_funded_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def bill_records(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Bill records. A reversal is filed under the original's invoice, which must be the only one."""
-    invoices = first_per_key(extracts["invoices"], F.col("jsxh"), ["xh"], records.INVOICE_COLUMNS, "invoices")
+    invoices = first_per_key(extracts["invoices"], "jsxh", ["xh"], records.INVOICE_COLUMNS, "invoices")
     invoiced_settlement = records.own_or_original("his_jsxh", "original_settlement")
 
-    bills = records.attach(bills, F.col("original_settlement"), invoices, "reversed_invoice")
-    bills = records.with_insurer_settlement(extracts, bills, invoiced_settlement, F.col("jsxh"))
+    bills = records.attach(bills, "original_settlement", invoices, "reversed_invoice")
+    bills = records.with_insurer_settlement(extracts, bills, invoiced_settlement, "jsxh")
     bills = records.attach(bills, invoiced_settlement, invoices, "invoice")
     return records.bill_records(bills, {"several_original_invoices": F.col("reversed_invoice.invoices") > 1})
 
@@ -104,12 +103,8 @@ def _period_fees(
     """Fee records of the lines whose ``time`` lies in each bill's period, negated on reversals."""
     fees = extracts["inpatient_fees"].withColumnRenamed("syxh", "admission")
     periods = bills.where(_settles_own_admission())
-    lines = interval_join(fees, periods, Within("admission", time)).withColumns(
-        {
-            "quantity": negated_if(records.is_reversal(), F.col(quantity)),
-            "price": F.col(price),
-            "amount": negated_if(records.is_reversal(), F.col(amount)),
-        }
+    lines = interval_join(fees, periods, Within("admission", time)).selectExpr(
+        "*", f"{records.signed(quantity)} AS quantity", f"{price} AS price", f"{records.signed(amount)} AS amount"
     )
     return records.fee_records(lines, SOURCE_ROW, {"fee_ocur_time": standard_time(time), **text})
 
@@ -146,7 +141,7 @@ def surgeries(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """
     done = extracts["surgeries"].where(F.col("jlzt") == SURGERY_DONE).withColumnRenamed("xh", "surgery_xh")
     rows = (
-        flag_first(done, "syxh", ["ssdj", F.rtrim("kssj")], "surgery_xh", into="is_main")
+        flag_first(done, "syxh", ["ssdj", "rtrim(kssj)"], "surgery_xh", into="is_main")
         .withColumns({"surgeons": _team_members(SURGEON), "anaesthetists": _team_members(ANAESTHETIST)})
         .join(bills, F.col("syxh") == F.col("his_syxh"))
     )
@@ -167,12 +162,3 @@ def surgeries(extracts: Extracts, bills: DataFrame) -> DataFrame:
     }
     faults = {f"several_{role}": F.size(role) > 1 for role in ("surgeons", "anaesthetists")}
     return records.as_records(SURGERY, rows, values, faults, keep=("surgery_xh",))
-
-
-BUILDERS = {
-    "visit": (insured_visits, self_funded_visits),
-    "bill": (bill_records,),
-    "diagnosis": (diagnoses,),
-    "fee": (insured_fees, self_funded_fees),
-    "surgery": (surgeries,),
-}

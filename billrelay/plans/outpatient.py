@@ -15,6 +15,7 @@ from billrelay.sources.staging_layouts import BILL_DAY, BILL_ID, STAY_COLUMNS
 
 # An outpatient visit has no duration, so it ends when it begins.
 _INSURER_VISIT_COLUMNS = {**records.INSURER_VISIT_COLUMNS, "endtime": "begntime", "ipt_otp_no": "ipt_otp_no"}
+_INSURER_RECEIPT = records.own_or_original("receipt", "original_receipt")
 _DOCTOR = {"chfpdr_code": "ysdm", "chfpdr_name": "doctor.name"}
 
 
@@ -24,10 +25,6 @@ def with_settlement(extracts: Extracts, ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("mdtrt_type") == OUTPATIENT).join(facts, F.rtrim("his_jssjh") == F.col("receipt"))
 
 
-def _insurer_receipt() -> Column:
-    return records.own_or_original("receipt", "original_receipt")
-
-
 def _with_registration(extracts: Extracts, bills: DataFrame) -> DataFrame:
     registrations = extracts.registrations.select("xh", "jssjh", "sfzh", "hzxm", "sex", "blh", "ysdm")
     is_own = (F.col("his_ghxh") == F.col("xh")) & (F.col("registration_receipt") == F.rtrim("jssjh"))
@@ -36,10 +33,10 @@ def _with_registration(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def insured_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Visit records from the registration and the insurer's visit; a reversal uses the original's visit."""
-    answers = records.first_answers(extracts.insurer("visit"), F.rtrim("sjh"), _INSURER_VISIT_COLUMNS)
+    answers = records.first_answers(extracts.insurer("visit"), "rtrim(sjh)", _INSURER_VISIT_COLUMNS)
     visits = _with_registration(extracts, bills.where(records.is_insured()))
     return records.visit_records(
-        records.attach(visits, _insurer_receipt(), answers, "answer"),
+        records.attach(visits, _INSURER_RECEIPT, answers, "answer"),
         {**{name: f"answer.{name}" for name in _INSURER_VISIT_COLUMNS}, "medrcdno": "blh", **_DOCTOR},
         {"no_registration": F.col("xh").isNull(), "no_insurer_visit": F.col("answer").isNull()},
         nullable=STAY_COLUMNS,
@@ -59,12 +56,12 @@ def self_funded_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
 def bill_records(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Bill records. Even a reversal has an invoice of its own, which names the invoice that it cancels."""
     invoices = extracts["invoices"]
-    by_receipt = first_per_key(invoices, F.rtrim("sjh"), ["xh"], [*records.INVOICE_COLUMNS, "hcxh"])
+    by_receipt = first_per_key(invoices, "rtrim(sjh)", ["xh"], [*records.INVOICE_COLUMNS, "hcxh"])
     by_number = invoices.select(F.col("xh").alias(KEY), "pjdm", "pjhm")
 
-    bills = records.with_insurer_settlement(extracts, bills, _insurer_receipt(), F.rtrim("sjh"))
-    bills = records.attach(bills, F.col("receipt"), by_receipt, "invoice")
-    return records.bill_records(records.attach(bills, F.col("invoice.hcxh"), by_number, "reversed_invoice"))
+    bills = records.with_insurer_settlement(extracts, bills, _INSURER_RECEIPT, "rtrim(sjh)")
+    bills = records.attach(bills, "receipt", by_receipt, "invoice")
+    return records.bill_records(records.attach(bills, "invoice.hcxh", by_number, "reversed_invoice"))
 
 
 def diagnoses(extracts: Extracts, bills: DataFrame) -> DataFrame:
@@ -112,7 +109,7 @@ def _confirmed_sides(extracts: Extracts, bills: DataFrame) -> DataFrame:
     sides = bills.select("*", _charge_and_refund("insurer_receipt", "receipt", "original_receipt"))
     confirmations = F.when(F.col("is_refund"), F.col("sent.cancellation")).otherwise(F.col("sent.settlement"))
     return (
-        records.attach(sides.where("insurer_receipt IS NOT NULL"), F.col("insurer_receipt"), counts, "sent")
+        records.attach(sides.where("insurer_receipt IS NOT NULL"), "insurer_receipt", counts, "sent")
         .withColumn("copies", F.col("sent.visit") * confirmations)
         .where(F.col("copies") > 0)
     )
@@ -137,7 +134,7 @@ def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         .withColumn("quantity", money.negated_if(F.col("is_refund"), F.col("cnt")))
         .withColumn("amount", money.negated_if(F.col("is_refund"), F.col("det_item_fee_sumamt")))
     )
-    lines = with_catalogue_entry(extracts, lines, F.rtrim("xmdm"), spread_by="line")
+    lines = with_catalogue_entry(extracts, lines, "rtrim(xmdm)", spread_by="line")
     return records.fee_records(
         repeat_rows(lines, "copies", number_as="copy"),
         ("result", "line", "registration", "is_refund", "copy"),
@@ -203,11 +200,3 @@ def self_funded_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         ("line",),
         {"fee_ocur_time": "settled_at", "medlist_codg": "xmdm", "medlist_name": "xmmc", "spec": "ypgg"},
     )
-
-
-BUILDERS = {
-    "visit": (insured_visits, self_funded_visits),
-    "bill": (bill_records,),
-    "diagnosis": (diagnoses,),
-    "fee": (insured_fees, self_funded_fees),
-}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import MAIN_DIAGNOSIS, MALE, NO, YES
 from billrelay.functions.ids import derived_id
-from billrelay.functions.money import negated_if, or_zero
 from billrelay.functions.text import flag
 from billrelay.functions.times import split_bill_time, standard_time
 from billrelay.operators.keyed import KEY, first_per_key, lookup
@@ -64,25 +63,30 @@ def is_reversal() -> Column:
     return F.col("rhred_flag") == YES
 
 
-def own_or_original(own: str, original: str) -> Column:
+def own_or_original(own: str, original: str) -> str:
     """A bill's own key or, on a reversal, its original's. As one expression it stays an equi-join key."""
-    return F.when(is_reversal(), F.col(original)).otherwise(F.col(own))
+    return f"if(rhred_flag = '{YES}', {original}, {own})"
 
 
-def attach(bills: DataFrame, key: Column, table: DataFrame, into: str) -> DataFrame:
+def signed(number: str) -> str:
+    """A quantity or amount as a bill carries it: negated on a reversal."""
+    return f"if(rhred_flag = '{YES}', -{number}, {number})"
+
+
+def attach(bills: DataFrame, key: str, table: DataFrame, into: str) -> DataFrame:
     """Give each bill its row of a lookup table as the struct ``into``, null if there is none."""
     return lookup(bills, key, table, into=into, spread_by=BILL_ID)
 
 
-def first_answers(answers: DataFrame, key: Column, columns: Mapping[str, str]) -> DataFrame:
+def first_answers(answers: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
     """The insurer's first answer for each key, renamed as in ``columns``. Later repeats are ignored."""
-    return first_per_key(answers, key, ["xh"], [F.col(source).alias(name) for name, source in columns.items()])
+    return first_per_key(answers, key, ["xh"], [f"{source} AS {name}" for name, source in columns.items()])
 
 
 def with_doctor(extracts: Extracts, visits: DataFrame) -> DataFrame:
     """Add the struct ``doctor`` for the staff code ``ysdm``, null if the staff list lacks it."""
     doctors = extracts.code_list("staff").groupBy(F.rtrim("code").alias(KEY)).agg(F.min("name").alias("name"))
-    return attach(visits, F.rtrim("ysdm"), doctors, "doctor")
+    return attach(visits, "rtrim(ysdm)", doctors, "doctor")
 
 
 def as_records(
@@ -122,7 +126,7 @@ def bill_records(bills: DataFrame, faults: Mapping[str, Column] | None = None) -
         "setl_id": "answer.setl_id",
         "medfee_amt": "bill_total",
         "bill_amt": "bill_total",
-        **{name: or_zero(negated_if(is_reversal(), F.col(f"answer.{name}"))) for name in INSURER_AMOUNTS},
+        **{name: signed(f"coalesce(answer.{name}, 0)") for name in INSURER_AMOUNTS},
         "bill_code": "invoice.pjdm",
         "bill_no": "invoice.pjhm",
         "bill_chkcode": "invoice.jym",
@@ -141,10 +145,10 @@ def bill_records(bills: DataFrame, faults: Mapping[str, Column] | None = None) -
     return as_records(BILL, bills, values, {**common_faults, **(faults or {})})
 
 
-def with_insurer_settlement(extracts: Extracts, bills: DataFrame, bill_key: Column, key: Column) -> DataFrame:
+def with_insurer_settlement(extracts: Extracts, bills: DataFrame, bill_key: str, key: str) -> DataFrame:
     """Add ``answer``, the insurer's first settlement whose ``key`` is ``bill_key``; null if self-funded."""
     answers = first_answers(extracts.insurer("settlement"), key, {"setl_id": "setl_id", **INSURER_AMOUNTS})
-    return attach(bills, F.when(is_insured(), bill_key), answers, "answer")
+    return attach(bills, f"if(self_funded_flag = '{NO}', {bill_key}, NULL)", answers, "answer")
 
 
 def diagnosis_records(extracts: Extracts, bills: DataFrame, diagnoses: DataFrame, belongs: Column) -> DataFrame:

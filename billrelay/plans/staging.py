@@ -1,28 +1,70 @@
 """One plan per staging table for a whole worklist, whatever its mix of visit types and funding."""
 
+from collections.abc import Callable, Collection
+from itertools import product
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.codes import INPATIENT, OUTPATIENT
+from billrelay.codes import INPATIENT, NO, OUTPATIENT, YES
 from billrelay.operators.rows import FAULT, stack
-from billrelay.parameters import Scope
 from billrelay.plans import inpatient, outpatient
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import BILL_DAY, RECORD_LAYOUTS
 
-_BUILDERS = {OUTPATIENT: outpatient.BUILDERS, INPATIENT: inpatient.BUILDERS}
+Builder = Callable[[Extracts, DataFrame], DataFrame]
+
+# A bill's class is its visit type and its self-funded flag.
+BillClass = tuple[str, str]
+ALL_CLASSES = tuple(product((OUTPATIENT, INPATIENT), (NO, YES)))
+
+_INSURED, _SELF_FUNDED, _EITHER = (NO,), (YES,), (NO, YES)
+
+
+class Rule(NamedTuple):
+    """Which builder fills a table for the bills of a visit type and funding."""
+
+    table: str
+    visit_type: str
+    self_funded_flags: tuple[str, ...]
+    build: Builder
+
+
+RULES = (
+    Rule("visit", OUTPATIENT, _INSURED, outpatient.insured_visits),
+    Rule("visit", OUTPATIENT, _SELF_FUNDED, outpatient.self_funded_visits),
+    Rule("visit", INPATIENT, _INSURED, inpatient.insured_visits),
+    Rule("visit", INPATIENT, _SELF_FUNDED, inpatient.self_funded_visits),
+    Rule("bill", OUTPATIENT, _EITHER, outpatient.bill_records),
+    Rule("bill", INPATIENT, _EITHER, inpatient.bill_records),
+    Rule("diagnosis", OUTPATIENT, _EITHER, outpatient.diagnoses),
+    Rule("diagnosis", INPATIENT, _EITHER, inpatient.diagnoses),
+    Rule("fee", OUTPATIENT, _INSURED, outpatient.insured_fees),
+    Rule("fee", OUTPATIENT, _SELF_FUNDED, outpatient.self_funded_fees),
+    Rule("fee", INPATIENT, _INSURED, inpatient.insured_fees),
+    Rule("fee", INPATIENT, _SELF_FUNDED, inpatient.self_funded_fees),
+    Rule("surgery", INPATIENT, _EITHER, inpatient.surgeries),
+)
+
 
+def rules_for(table: str, classes: Collection[BillClass]) -> list[Rule]:
+    """The table's rules that apply to any of these classes of bill."""
+    return [
+        rule
+        for rule in RULES
+        if rule.table == table and any((rule.visit_type, flag) in classes for flag in rule.self_funded_flags)
+    ]
 
-def record_tables(scope: Scope) -> list[str]:
-    """The staging tables in which the scope's bills have records."""
-    return [table for table in RECORD_LAYOUTS if any(table in _BUILDERS[kind] for kind in scope.visit_types)]
 
+def build_records(
+    extracts: Extracts, work: DataFrame, table: str, classes: Collection[BillClass] = ALL_CLASSES
+) -> DataFrame:
+    """The worklist's rows for one staging table, with ``bill_day`` and ``fault``.
 
-def build_records(extracts: Extracts, work: DataFrame, scope: Scope, table: str) -> DataFrame:
-    """The worklist's rows for one staging table, with ``bill_day`` and ``fault``."""
+    Naming the ``classes`` that the worklist holds saves reading the sources for the others.
+    """
     parts = (
-        build(extracts, work.where(F.col("mdtrt_type") == visit_type))
-        for visit_type in scope.visit_types
-        for build in _BUILDERS[visit_type].get(table, ())
+        rule.build(extracts, work.where(F.col("mdtrt_type") == rule.visit_type)) for rule in rules_for(table, classes)
     )
     return stack(parts).selectExpr(*RECORD_LAYOUTS[table].columns, BILL_DAY, FAULT)

@@ -22,6 +22,10 @@ def source_key() -> list[Column]:
     ]
 
 
+def _ledger_row() -> Column:
+    return F.expr(f"struct({', '.join(LEDGER.columns)})")
+
+
 def compare_with_ledger(bills: DataFrame, ledger: DataFrame, window: DayWindow) -> DataFrame:
     """Give discovered bills an ``upload_stas``: '0' if new, '1' if half staged, null if already staged.
 
@@ -31,7 +35,7 @@ def compare_with_ledger(bills: DataFrame, ledger: DataFrame, window: DayWindow)
     state = F.col("upload_stas")
     known = (
         ledger.where(window.holds("bill_time") & state.isin(STAGING, *FULLY_STAGED))
-        .select(*source_key(), state, F.when(state == STAGING, F.struct(*LEDGER.columns)).alias("row"))
+        .select(*source_key(), state, F.when(state == STAGING, _ledger_row()).alias("row"))
         .groupBy(*SOURCE_KEY)
         .agg(F.max(state).alias("furthest"), F.min("row").alias("resumed"))
     )
@@ -57,7 +61,7 @@ def plan_staging(bills: DataFrame, ledger: DataFrame, window: DayWindow) -> Data
             {
                 BILL_ID: own_id(BILL_ID),
                 VISIT_ID: own_id(VISIT_ID),
-                BILL_DAY: day_of(F.coalesce("resumed.bill_time", "bill_time")),
+                BILL_DAY: day_of("coalesce(resumed.bill_time, bill_time)"),
             }
         )
     )
@@ -66,7 +70,7 @@ def plan_staging(bills: DataFrame, ledger: DataFrame, window: DayWindow) -> Data
 def ledger_rows(work: DataFrame, created: str) -> DataFrame:
     """The worklist as ledger rows. A resumed bill's row is the stored one, even where the plan differs."""
     audited = work.withColumns({"crte_time": F.lit(created), "updt_time": F.lit(None).cast("string")})
-    return audited.select(F.coalesce("resumed", F.struct(*LEDGER.columns)).alias("row")).select("row.*")
+    return audited.select(F.coalesce("resumed", _ledger_row()).alias("row")).select("row.*")
 
 
 def awaiting_publish(ledger: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def receipt_chains(settlements: DataFrame) -> DataFrame:
     chains = placed.groupBy(F.col("root_sjh").alias(KEY)).agg(
         F.count("*").alias("chain_receipts"), total("zje").alias("chain_net")
     )
-    return lookup(placed, F.col("root_sjh"), chains, into="chain", spread_by="sjh").select(
+    return lookup(placed, "root_sjh", chains, into="chain", spread_by="sjh").select(
         "sjh", "root_sjh", "depth", "chain.*", F.isnull("root_sjh").alias("looped")
     )
 
@@ -47,24 +47,23 @@ def identity_groups(encounters: DataFrame) -> DataFrame:
     """
     people = encounters.select("mdtrt_type", "xh", "patid", _identity_number().alias("number"))
     cards = people.groupBy(F.col("patid").alias(KEY)).agg(F.min("number").alias("number"))
-    with_card = lookup(people, F.col("patid"), cards, into="card", spread_by="xh")
+    with_card = lookup(people, "patid", cards, into="card", spread_by="xh")
     people = materialize(with_card.withColumn("card_number", F.col("card.number")).drop("card"))
 
     components = connected_components(people, "number", "card_number").withColumnRenamed("node", KEY)
-    number = F.coalesce("number", "card_number")
     group = F.coalesce(
-        F.concat(F.lit("number "), F.coalesce("linked.component", number)),
+        F.concat(F.lit("number "), F.coalesce("linked.component", "number", "card_number")),
         F.concat(F.lit("card "), "patid"),
         F.concat_ws(" ", F.lit("alone"), "xh", "mdtrt_type"),
     )
-    grouped = lookup(people, number, components, into="linked", spread_by="xh").withColumn("label", group)
+    grouped = lookup(people, "coalesce(number, card_number)", components, into="linked", spread_by="xh").withColumn("label", group)
     groups = grouped.groupBy(F.col("label").alias(KEY)).agg(
         F.min(F.struct("mdtrt_type", "xh")).alias("first"),
         F.count("*").alias("size"),
         F.count_distinct("patid").alias("cards"),
         F.count_distinct("number").alias("numbers"),
     )
-    return lookup(grouped, F.col("label"), groups, into="members", spread_by="xh").selectExpr(
+    return lookup(grouped, "label", groups, into="members", spread_by="xh").selectExpr(
         "mdtrt_type",
         "xh",
         "members.first.mdtrt_type AS group_mdtrt_type",

@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress about eightfold. Without the factor Spark would broadcast sides that are too big.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # A job has some hundred generated classes, and every window and micro-batch uses the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # No stream drops late rows, so its state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -68,8 +68,8 @@ class Layout:
     ) -> DataFrame:
         """Shape ``rows`` into this layout, followed by the columns named in ``keep``.
 
-        ``values`` gives a column an expression, the name of another column, or None for no value. Columns
-        it leaves out are copied by name. Null text becomes '' except in the ``nullable`` columns.
+        ``values`` gives a column its value as a Column or an SQL expression, or None for no value.
+        Columns it leaves out are copied by name. Null text becomes '' except in the ``nullable`` columns.
         """
         computed, selected = {}, []
         for name, sql_type in self.types.items():

@@ -35,6 +35,7 @@ from billrelay.sources.staging_layouts import (
     VISIT_ID,
 )
 
+_MONTH = r"\A[0-9]{4}-[0-9]{2}"
 _UNDATED = "undated"
 
 
@@ -49,7 +50,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, which must have the table's columns with their types."""
-        month = F.when(F.col(BILL_DAY).rlike(r"\A[0-9]{4}-[0-9]{2}"), month_of(BILL_DAY)).otherwise(_UNDATED)
+        month = F.when(F.col(BILL_DAY).rlike(_MONTH), month_of(BILL_DAY)).otherwise(_UNDATED)
         rows = self._layout.check(rows.withColumn("bill_month", month)).selectExpr(*self._layout.columns)
         rows.write.mode("append").partitionBy(*self._partitions).parquet(self.path)
 
@@ -72,10 +73,12 @@ class Ledger:
         self.journal = MonthlyTable(spark, path, f"{LEDGER.ddl}, run_id string, found_stas string")
 
     def read(self, window: DayWindow = ALL_DATES) -> DataFrame:
-        """One row per bill of the window, in its present state. A bill has about one entry per state."""
-        furthest_first = Window.partitionBy(BILL_ID).orderBy(F.desc("upload_stas"), F.desc("updt_time"))
-        entries = self.journal.read(window).withColumn("_place", F.row_number().over(furthest_first))
-        return entries.where(F.col("_place") == 1).drop("_place")
+        """One row per bill of the window, in its present state."""
+        return _furthest_entries(self.journal.read(window))
+
+    def left_by(self, run_id: str, window: DayWindow = ALL_DATES) -> DataFrame:
+        """One row per bill that a run took, in the state in which the run left it."""
+        return _furthest_entries(self.journal.read(window).where(F.col("run_id") == run_id))
 
     def add(self, rows: DataFrame) -> None:
         """Take in ledger rows as they are. Adding a row again, or an older state of it, changes nothing."""
@@ -96,6 +99,12 @@ class Ledger:
         self.journal.append(rows.withColumns({**changes, BILL_DAY: day_of("bill_time")}))
 
 
+def _furthest_entries(entries: DataFrame) -> DataFrame:
+    """A bill has about one entry per state, so no window here is large."""
+    furthest_first = Window.partitionBy(BILL_ID).orderBy(F.desc("upload_stas"), F.desc("updt_time"))
+    return entries.withColumn("_place", F.row_number().over(furthest_first)).where("_place = 1").drop("_place")
+
+
 class BillStore:
     """A folder of tables whose rows belong to bills and can be replaced bill by bill.
 
