@@ -1 +1,25 @@
 """Stage a hospital's settled bills and publish them to its medical insurer, on Apache Spark."""
+
+from billrelay.jobs.generate import generate
+from billrelay.jobs.publish import publish
+from billrelay.jobs.relay import Relay
+from billrelay.parameters import DayWindow, Institution, Scope
+from billrelay.runtime import build_session
+from billrelay.sources.database import Database, ExchangeDatabase
+from billrelay.sources.extracts import Extracts
+from billrelay.sources.stores import ExchangeStore, StagingStore
+
+__all__ = [
+    "Database",
+    "DayWindow",
+    "ExchangeDatabase",
+    "ExchangeStore",
+    "Extracts",
+    "Institution",
+    "Relay",
+    "Scope",
+    "StagingStore",
+    "build_session",
+    "generate",
+    "publish",
+]

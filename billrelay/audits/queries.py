@@ -11,6 +11,16 @@ def blocked_settlements(spark: SparkSession, folder: str) -> DataFrame:
     return source_data.blocked_settlements(Extracts(spark, folder))
 
 
+def missing_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly which insurer answer or invoice each held-up settlement is waiting for."""
+    return source_data.missing_evidence(Extracts(spark, folder))
+
+
+def repeated_insurer_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that the insurer sent more than once. They multiply fee lines or contradict each other."""
+    return source_data.repeated_answers(Extracts(spark, folder))
+
+
 def source_time_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each source time column can be read, and the range of its readable values."""
     return source_data.time_quality(Extracts(spark, folder))
@@ -42,6 +52,12 @@ def staged_width_violations(spark: SparkSession, folder: str) -> DataFrame:
     return staged_data.width_violations(StagingDump(spark, folder).read)
 
 
+def stray_staged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged records that will never be delivered, because their bill is unknown or half staged."""
+    dump = StagingDump(spark, folder)
+    return staged_data.stray_records(dump.ledger, dump.read)
+
+
 def ledger_duplicate_bills(spark: SparkSession, folder: str) -> DataFrame:
     """Bills that the ledger holds more than once and that risk being delivered twice."""
     return staged_data.duplicate_bills(StagingDump(spark, folder).ledger)

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, NEVER_REVERSED, OUTPATIENT, SETTLED
-from billrelay.functions import money
 from billrelay.functions.money import TOTAL, negated_if, or_zero, total
 from billrelay.functions.times import day_of
 from billrelay.operators.intervals import Within, covering_periods, period_totals
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.rows import first_that_applies, stack
+from billrelay.plans.inpatient import HOSPITAL_SIDE, INSURER_SIDE
+from billrelay.plans.pricing import priced_lines
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 
-# Each side's view of an inpatient fee line: its time and its amount.
-_FEE_SIDES = {"hospital": ("zxrq", "zje"), "insurer": ("cfrq", "det_item_fee_sumamt")}
+_FEE_SIDES = {"hospital": HOSPITAL_SIDE, "insurer": INSURER_SIDE}
 
 # The payments of an insurer settlement that together make up the bill.
 _PAYMENTS = ("hifp_pay", "oth_pay", "acct_pay", "psn_cash_pay")
@@ -27,7 +27,7 @@ def inpatient_totals(extracts: Extracts) -> DataFrame:
         extracts["inpatient_fees"].selectExpr(
             "syxh AS admission", f"{time} AS time", f"1 AS {side}_lines", f"{amount} AS {side}_total"
         )
-        for side, (time, amount) in _FEE_SIDES.items()
+        for side, (time, _, _, amount) in _FEE_SIDES.items()
     )
     counts, totals = ([f"{side}_{measure}" for side in _FEE_SIDES] for measure in ("lines", "total"))
     sums = period_totals(lines, settlements, Within("admission", "time"), "settlement", counts + totals)
@@ -81,8 +81,7 @@ def outpatient_line_problems(extracts: Extracts) -> DataFrame:
         .agg(F.min("insurer_xh").alias("first_xh"), F.count("*").alias("sent"))
         .where(F.col("sent") > 1)
     )
-    amount = F.when(F.col("kind") == "registration", money.registration_amount()).otherwise(money.prescription_amount())
-    lines = extracts["outpatient_lines"].select("xh", amount.try_cast(money.AMOUNT).alias("hospital_amount"))
+    lines = priced_lines(extracts).selectExpr("xh", "amount AS hospital_amount")
     problem = first_that_applies(
         {
             "unknown_line": F.isnull("xh"),

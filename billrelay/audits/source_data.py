@@ -12,10 +12,11 @@ from billrelay.functions.text import code_or_null, whole_number
 from billrelay.functions.times import standard_time
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.ordered import number_gaps, number_rows
-from billrelay.operators.rows import first_that_applies, stack
+from billrelay.operators.rows import all_that_apply, first_that_applies, stack
 from billrelay.operators.summaries import labelled_aggregates, sums_where
 from billrelay.plans.catalogue import with_catalogue_entry
-from billrelay.plans.discovery import classify_inpatient, classify_outpatient
+from billrelay.plans.discovery import INSURED_NEEDS, REVERSAL_NEEDS, classify_inpatient, classify_outpatient
+from billrelay.plans.records import INSURER_AMOUNTS, INSURER_VISIT_COLUMNS
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.hospital_layouts import SOURCE_TIME_COLUMNS
@@ -43,12 +44,18 @@ LINKS = {
 }
 
 
+def _classified(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
+    return (
+        classify_outpatient(extracts, outpatient_settlements(extracts).where("is_settled")),
+        classify_inpatient(extracts, inpatient_settlements(extracts).where("is_settled")),
+    )
+
+
 def blocked_settlements(extracts: Extracts) -> DataFrame:
     """The settled settlements that no window would ever find due, each with the first ``reason`` why."""
     receipts = extracts.registrations.select(F.rtrim("jssjh").alias(KEY)).distinct()
     admissions = extracts.admissions.select(F.col("xh").alias(KEY))
-    outpatient = classify_outpatient(extracts, outpatient_settlements(extracts).where("is_settled"))
-    inpatient = classify_inpatient(extracts, inpatient_settlements(extracts).where("is_settled"))
+    outpatient, inpatient = _classified(extracts)
     settlements = stack(
         [
             lookup(outpatient, "registration_receipt", receipts, into="encounter", spread_by="receipt"),
@@ -59,7 +66,7 @@ def blocked_settlements(extracts: Extracts) -> DataFrame:
         {
             "bad_time": F.isnull("settled_at"),
             "no_encounter": F.isnull("encounter") & F.isnull("admitted"),
-            "no_invoice": ~F.col("has_invoice"),
+            "no_invoice": ~F.col("has_invoice") & ~F.col("original_has_invoice"),
             "incomplete_evidence": ~F.col("has_evidence"),
         }
     )
@@ -70,6 +77,50 @@ def blocked_settlements(extracts: Extracts) -> DataFrame:
     )
 
 
+def missing_evidence(extracts: Extracts) -> DataFrame:
+    """One row per settled settlement that fits no class and piece of evidence that is ``missing``.
+
+    The pieces are those of the class that the settlement's own payer and status codes suggest.
+    """
+
+    def absent(*needs: str) -> Column:
+        return all_that_apply({need.replace("has_", ""): ~F.col(need) for need in needs})
+
+    pieces = (
+        F.when(F.col("is_self_funded"), absent("has_invoice"))
+        .when(F.col("is_reversal"), absent(*REVERSAL_NEEDS))
+        .otherwise(absent(*INSURED_NEEDS))
+    )
+    return (
+        stack(_classified(extracts))
+        .where(~F.col("has_evidence"))
+        .withColumn("missing", F.explode(pieces))
+        .selectExpr("mdtrt_type", "receipt AS sjh", "settlement AS xh", "missing", "settled_at", "bill_total AS zje")
+    )
+
+
+def repeated_answers(extracts: Extracts) -> DataFrame:
+    """The visits, settlements and cancellations that the insurer sent more than once for the same thing.
+
+    Staging takes the values of ``first_xh``, and repeats an outpatient's fee lines once per answer.
+    ``conflicting`` is true where the answers are not all alike.
+    """
+    subject = ("kind", "rtrim(sjh) AS sjh", "syxh", "jsxh")
+    content = F.struct(*INSURER_VISIT_COLUMNS.values(), "ybdjzt", "setl_id", *INSURER_AMOUNTS.values())
+    return (
+        extracts.insurer("visit", "settlement", "cancellation")
+        .dropna(how="all", subset=["sjh", "syxh", "jsxh"])
+        .withColumn("content", F.xxhash64(F.to_json(content)))
+        .groupBy(*map(F.expr, subject))
+        .agg(
+            F.count("*").alias("answers"),
+            F.min("xh").alias("first_xh"),
+            (F.min("content") != F.max("content")).alias("conflicting"),
+        )
+        .where(F.col("answers") > 1)
+    )
+
+
 def time_quality(extracts: Extracts) -> DataFrame:
     """For every source time column, how many values are usable and the range of those. One scan per table."""
 

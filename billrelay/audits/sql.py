@@ -220,3 +220,50 @@ REVERSAL_PAIRS = " UNION ALL ".join(
         ("inpatient_settlements", "xh", "jsrq", 1, "'2', NULL, s.xh", "o.xh = s.hcxh", "c.jsxh = s.hcxh"),
     )
 )
+
+MISSING_EVIDENCE = f"""
+WITH pieces AS (
+    SELECT kind, {trim("sjh")} AS sjh, jsxh FROM insurer_records UNION ALL
+    SELECT 'invoice', {trim("sjh")}, jsxh FROM invoices
+), settlements AS (
+    SELECT '1' AS mdtrt_type, {trim("s.sjh")} AS sjh, NULL::BIGINT AS xh, {standard("sfrq")} AS settled_at,
+        zje, {trim("ybdm")} = '001' AS self_funded, jlzt = 2 AS reversal,
+        ARRAY(SELECT kind FROM pieces p WHERE p.sjh = {trim("s.sjh")})
+        || ARRAY(SELECT 'original_' || kind FROM pieces p WHERE p.sjh = {trim("s.tsjh")}) AS present
+    FROM outpatient_settlements s WHERE ybjszt = 2
+    UNION ALL
+    SELECT '2', NULL, xh, {standard("jsrq")}, zje, {trim("ybdm")} = '101', jlzt = 1,
+        ARRAY(SELECT kind FROM pieces p WHERE p.jsxh = s.xh AND kind <> 'visit')
+        || ARRAY(SELECT 'original_' || kind FROM pieces p WHERE p.jsxh = s.hcxh AND kind <> 'visit')
+        || if(EXISTS (FROM insurer_records v WHERE kind = 'visit' AND v.syxh = s.syxh AND ybdjzt <> 2),
+            ['visit', 'original_visit'], [])
+    FROM inpatient_settlements s WHERE ybjszt = 2
+), needs AS (
+    SELECT *, ['visit', 'settlement', 'invoice'] AS as_insured,
+        ['original_visit', 'original_cancellation', 'original_invoice'] AS as_reversal
+    FROM settlements
+)
+SELECT mdtrt_type, sjh, xh, missing, settled_at, zje FROM (
+    SELECT *, unnest(if(self_funded, ['invoice'], if(reversal, as_reversal, as_insured))) AS missing
+    FROM needs WHERE NOT list_has_all(present, as_insured) AND NOT list_has_all(present, as_reversal)
+) WHERE NOT list_contains(present, missing)"""
+
+REPEATED_ANSWERS = f"""
+SELECT kind, {trim("a.sjh")} AS sjh, syxh, jsxh, count(*) AS answers, min(xh) AS first_xh,
+    count(DISTINCT (
+        mdtrt_id, insutype, psn_no, insuplc_admdvs, begntime, med_type, matn_type, birctrl_type, ybdjzt,
+        setl_id, fulamt_ownpay_amt, hifp_pay, oth_pay, acct_pay, psn_cash_pay, psn_part_amt, inscp_scp_amt
+    )) > 1 AS conflicting
+FROM insurer_records a
+WHERE kind IN ('visit', 'settlement', 'cancellation') AND (a.sjh NOTNULL OR syxh NOTNULL OR jsxh NOTNULL)
+GROUP BY ALL HAVING count(*) > 1"""
+
+STRAY_RECORDS = """
+SELECT record_id, kind, owner_id, if(state IS NULL, 'orphan', 'leftover') AS reason FROM (
+    SELECT *, if(
+        kind IN ('bill', 'fee'),
+        (SELECT upload_stas FROM ledger WHERE setl_bill_id = owner_id),
+        (SELECT upload_stas FROM ledger WHERE bill_mdtrt_info_id = owner_id)
+    ) AS state
+    FROM (SELECT *, if(kind IN ('visit', 'bill'), record_id, parent_id) AS owner_id FROM staged_records)
+) WHERE kind IN ('visit', 'bill', 'diagnosis', 'fee', 'surgery') AND coalesce(state, '1') = '1'"""

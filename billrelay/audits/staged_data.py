@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.codes import FULLY_STAGED, PUBLISHED, YES
+from billrelay.codes import FULLY_STAGED, PUBLISHED, STAGING, YES
 from billrelay.functions.money import TOTAL, or_zero, total
 from billrelay.functions.text import is_blank
 from billrelay.operators.rows import all_that_apply, first_that_applies, stack
@@ -63,6 +63,22 @@ def width_violations(records: RecordReader) -> DataFrame:
     return columns.where(F.col("actual_length") > F.col("declared_width"))
 
 
+def stray_records(ledger: DataFrame, records: RecordReader) -> DataFrame:
+    """The records that no run will deliver: an 'orphan' has no ledger row, a 'leftover' a half-staged one."""
+
+    def with_state(owner: str) -> DataFrame:
+        ids = stack(
+            records(table).selectExpr(f"{layout.key} AS record_id", f"'{table}' AS kind", f"{owner} AS owner_id")
+            for table, layout in RECORD_LAYOUTS.items()
+            if layout.owner == owner
+        )
+        return ids.join(ledger.selectExpr(f"{owner} AS owner_id", "upload_stas"), "owner_id", "left")
+
+    reason = first_that_applies({"orphan": F.isnull("upload_stas"), "leftover": F.col("upload_stas") == STAGING})
+    strays = stack(map(with_state, (BILL_ID, VISIT_ID))).withColumn("reason", reason)
+    return strays.where(F.isnotnull("reason")).select("record_id", "kind", "owner_id", "reason")
+
+
 def duplicate_bills(ledger: DataFrame) -> DataFrame:
     """The source keys that the ledger holds more than once, with the entry that has come furthest."""
     per_state = (
@@ -93,10 +109,12 @@ def source_drift(extracts: Extracts, ledger: DataFrame) -> DataFrame:
     """The staged or published bills whose settlement has changed since. No later run looks at them again."""
     done = ledger.where(F.col("upload_stas").isin(*FULLY_STAGED))
     outpatient, inpatient = (done.where(scope.holds_bill()) for scope in (Scope.OUTPATIENT, Scope.INPATIENT))
+    receipts = outpatient_settlements(extracts).drop("mdtrt_type")
+    periods = inpatient_settlements(extracts).drop("mdtrt_type")
     compared = stack(
         [
-            outpatient.join(outpatient_settlements(extracts).drop("mdtrt_type"), F.rtrim("his_jssjh") == F.col("receipt"), "left"),
-            inpatient.join(inpatient_settlements(extracts).drop("mdtrt_type"), F.col("his_jsxh") == F.col("settlement"), "left"),
+            outpatient.join(receipts, F.rtrim("his_jssjh") == F.col("receipt"), "left"),
+            inpatient.join(periods, F.col("his_jsxh") == F.col("settlement"), "left"),
         ]
     )
     drift = first_that_applies(

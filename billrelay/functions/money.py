@@ -1,4 +1,4 @@
-"""Exact decimal arithmetic for amounts. Rounding is to cents, halves away from zero, and happens once."""
+"""The decimal types of money, and sums and signs that treat null as the billing rules do."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +8,6 @@ QUANTITY = "decimal(16,4)"
 PRICE = "decimal(16,6)"
 TOTAL = "decimal(26,2)"
 
-# Decimal places of the prices and quantities on outpatient lines.
-_LINE_SCALE = 4
-
 
 def or_zero(number: Column | str) -> Column:
     """The number, or 0 for null."""
@@ -25,55 +22,3 @@ def total(amount: Column | str) -> Column:
 def negated_if(condition: Column, number: Column) -> Column:
     """The number with its sign turned where the condition holds; null stays null."""
     return F.when(condition, -number).otherwise(number)
-
-
-def _as_integer(number: Column, places: int) -> Column:
-    return (number * 10**places).cast("decimal(26,0)")
-
-
-def _rounded_ratio(dividend: Column, divisor: Column) -> Column:
-    """``dividend / (1000 * divisor)`` in cents for two integers; null for a zero divisor.
-
-    Spark rounds a decimal quotient to as few as six places, and rounding that again would turn
-    0.00499999 into 0.01. Taking off the remainder first cuts the quotient exactly at the third place.
-    """
-    cut = dividend - F.try_mod(dividend, divisor)
-    return F.round(F.try_divide(cut, divisor * 1000), 2)
-
-
-def _share_of_pack(value: Column, times: Column) -> Column:
-    """``value * times / ykxs`` in cents, worked out on integers, which Spark multiplies without loss."""
-    places = 2 * _LINE_SCALE
-    dividend = F.try_multiply(_as_integer(value, places), times)
-    return _rounded_ratio(dividend, _as_integer(F.col("ykxs"), places - 3))
-
-
-def _net_pack_price() -> Column:
-    return F.col("ylsj") - F.col("yhdj")
-
-
-def _doses() -> Column:
-    return F.col("ts").cast("bigint") * F.col("cfts")
-
-
-def registration_amount() -> Column:
-    """What a registration line costs: price times quantity."""
-    return F.round(F.col("xmdj") * F.col("xmsl"), 2)
-
-
-def prescription_price() -> Column:
-    """A prescription line's unit price: the discounted pack price over the units in a pack."""
-    return _share_of_pack(_net_pack_price(), F.lit(1))
-
-
-def prescription_quantity() -> Column:
-    """The units that a prescription line hands out: quantity times days times repeats."""
-    return F.round(F.col("ypsl") * _doses(), 2)
-
-
-def prescription_amount() -> Column:
-    """What a prescription line costs, from the unrounded unit price and quantity.
-
-    Null for a null input or an empty pack, and for amounts far beyond any column (over 10^22).
-    """
-    return _share_of_pack(_net_pack_price() * F.col("ypsl"), _doses())

@@ -1,4 +1,4 @@
-"""Moving an existing staging store, given as a dump, into a new one."""
+"""Moving a staging dump into a new staging store, and a store out into a dump."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.operators.rows import mark_faults
+from billrelay.operators.rows import mark_faults, stack
+from billrelay.parameters import ALL_DATES, DayWindow
 from billrelay.runtime import in_parallel
-from billrelay.sources.extracts import StagingDump
-from billrelay.sources.staging_layouts import BILL_DAY, RECORD_LAYOUTS
+from billrelay.sources.extracts import STACKED_RECORDS, StagingDump, dump_ids, table_path
+from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 from billrelay.sources.stores import StagingStore
 
 
@@ -17,7 +18,8 @@ def import_dump(
     dump: StagingDump, folder: str, *, check_required: bool = False, tables: Sequence[str] = tuple(RECORD_LAYOUTS)
 ) -> StagingStore:
     """Create a staging store in ``folder`` that holds the dump. It appears whole or not at all."""
-    return StagingStore.create(dump.spark, folder, partial(load_dump, dump, check_required=check_required, tables=tables))
+    fill = partial(load_dump, dump, check_required=check_required, tables=tables)
+    return StagingStore.create(dump.spark, folder, fill)
 
 
 def load_dump(
@@ -36,6 +38,16 @@ def load_dump(
     in_parallel(dump.spark, [partial(staging.ledger.add, dump.ledger), *(partial(load, table) for table in tables)])
 
 
+def export_dump(staging: StagingStore, folder: str, window: DayWindow = ALL_DATES) -> None:
+    """Write the window's ledger rows and records as a dump into ``folder``, which must not hold one yet."""
+    records = stack(
+        staging.read(table, window).withColumnsRenamed(dump_ids(layout)).withColumn("kind", F.lit(table))
+        for table, layout in RECORD_LAYOUTS.items()
+    )
+    records.write.parquet(table_path(folder, STACKED_RECORDS))
+    staging.ledger.read(window).select(*LEDGER.columns).write.parquet(table_path(folder, LEDGER.name))
+
+
 def _with_bill_day(dump: StagingDump, table: str) -> DataFrame:
     """Records without a ledger row are kept, with no day."""
     owner = RECORD_LAYOUTS[table].owner

@@ -44,7 +44,7 @@ def publish(
 ) -> Run:
     """Deliver the scope's staged bills of the window and mark them published; a second run writes nothing.
 
-    Bills that lack the records for a header are listed in ``staging.headerless``. ``records`` reads the
+    Bills that lack the records for a header are listed in ``staging.headerless_bills()``. ``records`` reads the
     staged records from elsewhere, so that a staging dump can be published without copying more than its
     ledger into the store.
     """
@@ -55,9 +55,8 @@ def publish(
             rows = ExchangeRows(pending, records or partial(staging.read, window=window), institution, now)
             tables = [table for table in EXCHANGE_LAYOUTS if table != "surgery" or run.bills(Scope.INPATIENT)]
             begin_delivery(staging, exchange, pending, run, now)
-            in_parallel(
-                staging.spark, [partial(deliver, exchange, rows, tables), partial(_list_headerless, staging, rows, run)]
-            )
+            writes = [partial(deliver, exchange, rows, tables), lambda: staging.note_headerless(rows.headerless())]
+            in_parallel(staging.spark, writes)
             staging.ledger.advance(pending, PUBLISHED, run.id, updated=now)
     return run
 
@@ -83,7 +82,3 @@ def deliver(exchange: Exchange, rows: ExchangeRows, tables: Sequence[str] = tupl
         exchange.append(table, rows.table(table))
 
     in_parallel(rows.ledger_rows.sparkSession, [partial(write, table) for table in tables])
-
-
-def _list_headerless(staging: StagingStore, rows: ExchangeRows, run: Run) -> None:
-    staging.headerless.append(rows.headerless().withColumn("run_id", F.lit(run.id)))

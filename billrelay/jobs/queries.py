@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrelay import defaults
+from billrelay.audits.delivery import delivery_findings
 from billrelay.codes import NEW, STAGING
 from billrelay.defaults import INSTITUTION, RUN_TIME, WINDOW
 from billrelay.functions.money import total
@@ -20,7 +21,6 @@ from billrelay.jobs.migrate import import_dump, load_dump
 from billrelay.jobs.publish import deliver, publish
 from billrelay.jobs.relay import Relay
 from billrelay.jobs.run import Run
-from billrelay.jobs.tallies import per_scope, summed, with_tallies
 from billrelay.operators.rows import rejected, stack
 from billrelay.operators.summaries import labelled_aggregates
 from billrelay.parameters import DayWindow, Scope, audit_time
@@ -29,6 +29,7 @@ from billrelay.plans.exchange import ExchangeRows
 from billrelay.plans.records import is_reversal, is_self_funded
 from billrelay.plans.staging import build_records
 from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
+from billrelay.reports.tallies import per_scope, summed, with_tallies
 from billrelay.runtime import materialize, materialized, scratch_path
 from billrelay.sources.database import ExchangeDatabase, embedded_database
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
@@ -42,7 +43,7 @@ from billrelay.sources.staging_layouts import (
     SOURCE_KEY,
     VISIT_ID,
 )
-from billrelay.sources.stores import ExchangeStore, StagingStore, as_rejects
+from billrelay.sources.stores import ExchangeStore, StagingStore, as_rejects, with_source_key
 
 _BILL_CONTENT = ("header", "diagnosis", "fee", "surgery")
 
@@ -141,8 +142,7 @@ def generate_rejects(
             as_rejects(table, rejected(build_records(extracts, work, table)))
             for table in ("visit", "bill", "fee", "surgery")
         )
-        owners = work.select(*SOURCE_KEY, F.explode(F.array(BILL_ID, VISIT_ID)).alias("owner_id"))
-        stored = materialize(owners.join(rejects, "owner_id"), rejects_path)
+        stored = materialize(with_source_key(rejects, work), rejects_path)
     return stored.groupBy(*SOURCE_KEY, "reason").agg(F.count("*").alias("rejected_rows"))
 
 
@@ -187,26 +187,25 @@ def staging_init_and_load(spark: SparkSession, folder: str) -> DataFrame:
     return after_init.join(_table_sizes(staging), "staging_table")
 
 
-def _published_bills(
-    spark: SparkSession, folder: str, scope: Scope, window: DayWindow, tables: Sequence[str]
-) -> DataFrame:
+def _publish_dump(spark: SparkSession, folder: str, scope: Scope, window: DayWindow) -> tuple[DataFrame, ExchangeStore]:
+    """The ledger rows that the run took, and its exchange. Only the ledger changes, so only it is copied."""
     dump, exchange = StagingDump(spark, folder), _new_exchange(spark)
     staging = import_dump(dump, scratch_path(spark, "staging"), tables=())
     run = publish(staging, exchange, scope, window, INSTITUTION, run_time=RUN_TIME, records=dump.read)
-    return with_tallies(staging.ledger.left_by(run.id, window), exchange, tables, window)
+    return staging.ledger.left_by(run.id, window), exchange
 
 
 def publish_outpatient(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """Publish the window's staged outpatient bills; one row per bill with what was delivered for it."""
     tables = ("header", "file", "status", "relation", "diagnosis", "fee")
-    bills = _published_bills(spark, folder, Scope.OUTPATIENT, window, tables)
+    bills = with_tallies(*_publish_dump(spark, folder, Scope.OUTPATIENT, window), tables)
     return bills.select(BILL_ID, "upload_stas", "updt_time", *_row_counts(tables), "fee_total")
 
 
 def publish_inpatient(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """Publish the window's staged inpatient bills; one row per bill with what was delivered for it."""
     tables = ("header", "file", "status", "relation", "diagnosis", "surgery", "fee")
-    bills = _published_bills(spark, folder, Scope.INPATIENT, window, tables)
+    bills = with_tallies(*_publish_dump(spark, folder, Scope.INPATIENT, window), tables)
     return bills.select(BILL_ID, "upload_stas", "updt_time", *_row_counts(tables), "fee_total")
 
 
@@ -226,10 +225,15 @@ def publish_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WIN
         )
         for table in EXCHANGE_LAYOUTS
     )
-    bills = _published_bills(spark, folder, Scope.ALL, window, list(EXCHANGE_LAYOUTS))
+    bills = with_tallies(*_publish_dump(spark, folder, Scope.ALL, window), list(EXCHANGE_LAYOUTS))
     return per_scope(bills, measures).select("scope", F.inline(F.array(*per_table)))
 
 
+def verify_delivery(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
+    """Publish the window's staged bills, then list those that did not reach the exchange in full."""
+    return delivery_findings(*_publish_dump(spark, folder, Scope.ALL, window), window)
+
+
 def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the staged bills to an embedded database, retry them all, and count its rows both times."""
     dump = StagingDump(spark, folder)

@@ -139,6 +139,12 @@ PUBLISHED_PER_SCOPE = f"WITH published AS MATERIALIZED ({_PUBLISHED}) " + " UNIO
     for table in _EXCHANGE_TABLES
 )
 
+INCOMPLETE_DELIVERIES = f"WITH published AS MATERIALIZED ({_PUBLISHED}) " + " UNION ALL ".join(
+    f"""SELECT setl_bill_id, mdtrt_type, upload_stas, 'no_{table}' AS finding FROM published
+    WHERE {table}_rows = 0"""
+    for table in ("header", "file", "status", "relation")
+)
+
 DATABASE_TOTALS = " UNION ALL ".join(
     f"""SELECT '{table}' AS exchange_table, count(*) AS rows_first, count(*) AS rows_after_retry,
         {total(amount)} AS amount_total FROM ({rows})"""

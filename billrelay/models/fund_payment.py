@@ -24,6 +24,9 @@ VISIT_CODES = ("insutype", "insuplc_admdvs", "med_type")
 _HASHED_FEATURES = 512
 _RIDGE = 1e-3
 
+# Shares are rounded so that predictions do not depend on the order in which tasks added up their rows.
+_SHARE_PLACES = 6
+
 
 def paid_receipts(extracts: Extracts) -> DataFrame:
     """The examples: positive receipts with their visit's codes and the fund's payment ``hifp_pay``."""
@@ -81,5 +84,5 @@ class FundPaymentModel:
         return scored.select(
             *receipts.columns,
             (bill * self.overall_share).alias("baseline_pay"),
-            (bill * _as_share(F.col("share"))).alias("predicted_pay"),
+            (bill * _as_share(F.round("share", _SHARE_PLACES))).alias("predicted_pay"),
         )

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.functions.text import is_blank
-
 KEY = "key"
 
 _BLANK_KEY_LANES = 1024

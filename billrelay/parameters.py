@@ -45,6 +45,14 @@ class DayWindow:
         if self.first_day and self.last_day and self.first_day > self.last_day:
             raise ValueError(f"the first day {self.first_day} is after the last day {self.last_day}")
 
+    def split(self, days: int) -> list[DayWindow]:
+        """A closed window as consecutive windows of at most ``days`` days."""
+        if not (self.first_day and self.last_day and days > 0):
+            raise ValueError("only a window with both ends can be split, into parts of one day or more")
+        offsets = range(0, (self.last_day - self.first_day).days + 1, days)
+        starts = (self.first_day + timedelta(offset) for offset in offsets)
+        return [DayWindow(start, min(start + timedelta(days - 1), self.last_day)) for start in starts]
+
     def bounds(self, separator: str = "-") -> tuple[str | None, str | None]:
         """The first day and the day after the last as text, None where the window is open."""
         day_after = None if self.last_day in (None, date.max) else self.last_day + timedelta(days=1)

@@ -11,55 +11,57 @@ All evidence is first folded into one bit set per receipt or settlement. That ta
 of one per kind of evidence, and answers that were sent many times shrink before they are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.codes import INPATIENT, NO, OUTPATIENT, VISIT_WITHDRAWN, YES
-from billrelay.functions.money import or_zero
+from billrelay.codes import INPATIENT, NO, OUTPATIENT, VISIT_WITHDRAWN
 from billrelay.functions.text import flag
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.rows import stack
 from billrelay.parameters import DayWindow, Scope
-from billrelay.plans.settlements import (
-    INPATIENT_FACTS,
-    OUTPATIENT_FACTS,
-    inpatient_settlements,
-    outpatient_settlements,
-)
+from billrelay.plans.settlements import INPATIENT_FACTS, OUTPATIENT_FACTS, inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import SOURCE_KEY
 
+# The evidence that the two insured classes need, as columns of a classified settlement.
+INSURED_NEEDS = ("has_visit", "has_settlement", "has_invoice")
+REVERSAL_NEEDS = ("original_has_visit", "original_has_cancellation", "original_has_invoice")
+
 _EVIDENCE_BITS = {"visit": 1, "settlement": 2, "cancellation": 4, "invoice": 8}
 _CLASS_COLUMNS = ("bill_time", "self_funded_flag", "rhred_flag")
 
 
-def _evidence(extracts: Extracts, key: Column, *insurer_kinds: str) -> DataFrame:
-    bit = F.coalesce(*(F.when(F.col("kind") == kind, _EVIDENCE_BITS[kind]) for kind in insurer_kinds))
-    answers = extracts.insurer(*insurer_kinds).select(key.alias(KEY), bit.alias("evidence"))
-    invoices = extracts["invoices"].select(key.alias(KEY), F.lit(_EVIDENCE_BITS["invoice"]).alias("evidence"))
-    pieces = answers.unionByName(invoices).where(F.col(KEY).isNotNull())
-    return pieces.groupBy(KEY).agg(F.bit_or("evidence").alias("evidence"))
+def _evidence(extracts: Extracts, key: str, *insurer_kinds: str) -> DataFrame:
+    bits = " ".join(f"WHEN '{kind}' THEN {bit}" for kind, bit in _EVIDENCE_BITS.items())
+    answers = extracts.insurer(*insurer_kinds).selectExpr(f"{key} AS {KEY}", "kind")
+    invoices = extracts["invoices"].selectExpr(f"{key} AS {KEY}", "'invoice' AS kind")
+    pieces = answers.unionByName(invoices).where(F.isnotnull(KEY))
+    return pieces.groupBy(KEY).agg(F.expr(f"bit_or(CASE kind {bits} END) AS evidence"))
 
 
-def _has(evidence: str, *kinds: str) -> Column:
-    wanted = sum(_EVIDENCE_BITS[kind] for kind in kinds)
-    return or_zero(evidence).bitwiseAND(wanted) == wanted
+def _has(evidence: str, kind: str) -> str:
+    return f"coalesce({evidence}, 0) & {_EVIDENCE_BITS[kind]} > 0"
 
 
-def _with_evidence(settlements: DataFrame, evidence: DataFrame, own: str, original: str) -> DataFrame:
+def _classify(
+    settlements: DataFrame, evidence: DataFrame, own: str, original: str, visits: tuple[str, str]
+) -> DataFrame:
+    """``visits`` are the SQL conditions that the insurer knows the settlement's and the original's visit."""
     with_own = settlements.join(evidence.withColumnRenamed(KEY, own), own, "left")
-    return lookup(with_own, original, evidence, into="original", spread_by=own)
-
-
-def _classify(settlements: DataFrame, visit_known: Column, original_visit_known: Column) -> DataFrame:
-    insured = visit_known & _has("evidence", "settlement", "invoice")
-    cancelled = original_visit_known & _has("original.evidence", "cancellation", "invoice")
-    self_funded = F.col("is_self_funded") & _has("evidence", "invoice")
-    return settlements.withColumns(
+    rows = lookup(with_own, original, evidence, into="original", spread_by=own).selectExpr(
+        "* EXCEPT (evidence, original)",
+        f"{visits[0]} AS has_visit",
+        f"{_has('evidence', 'settlement')} AS has_settlement",
+        f"{_has('evidence', 'invoice')} AS has_invoice",
+        f"{visits[1]} AS original_has_visit",
+        f"{_has('original.evidence', 'cancellation')} AS original_has_cancellation",
+        f"{_has('original.evidence', 'invoice')} AS original_has_invoice",
+    )
+    insured, cancelled = (F.expr(" AND ".join(needs)) for needs in (INSURED_NEEDS, REVERSAL_NEEDS))
+    return rows.withColumns(
         {
-            "has_evidence": insured | cancelled | self_funded,
-            "has_invoice": _has("evidence", "invoice") | _has("original.evidence", "invoice"),
-            "self_funded_flag": F.when(insured | cancelled, NO).otherwise(YES),
+            "has_evidence": insured | cancelled | F.expr("is_self_funded AND has_invoice"),
+            "self_funded_flag": flag(~insured & ~cancelled),
             "rhred_flag": flag(~insured & (cancelled | F.col("is_reversal"))),
             "bill_time": F.col("settled_at"),
         }
@@ -72,19 +74,19 @@ def standing_insurer_visits(extracts: Extracts) -> DataFrame:
 
 
 def classify_outpatient(extracts: Extracts, settlements: DataFrame) -> DataFrame:
-    """Add ``has_invoice``, ``has_evidence`` and the two flags, which count only where the latter holds."""
-    evidence = _evidence(extracts, F.rtrim("sjh"), "visit", "settlement", "cancellation")
-    rows = _with_evidence(settlements, evidence, "receipt", "original_receipt")
-    return _classify(rows, _has("evidence", "visit"), _has("original.evidence", "visit"))
+    """Add each piece of evidence as a column, ``has_evidence`` if a class fits, and that class's flags."""
+    evidence = _evidence(extracts, "rtrim(sjh)", "visit", "settlement", "cancellation")
+    visits = (_has("evidence", "visit"), _has("original.evidence", "visit"))
+    return _classify(settlements, evidence, "receipt", "original_receipt", visits)
 
 
 def classify_inpatient(extracts: Extracts, settlements: DataFrame) -> DataFrame:
     """As :func:`classify_outpatient`, except that the insurer's visit is that of the whole admission."""
-    evidence = _evidence(extracts, F.col("jsxh"), "settlement", "cancellation")
-    covered = standing_insurer_visits(extracts).select(F.col("syxh").alias(KEY)).distinct()
-    rows = _with_evidence(settlements, evidence, "settlement", "original_settlement")
-    rows = lookup(rows, "admission", covered, into="cover", spread_by="settlement")
-    return _classify(rows, F.col("cover").isNotNull(), F.col("cover").isNotNull())
+    evidence = _evidence(extracts, "jsxh", "settlement", "cancellation")
+    covered = standing_insurer_visits(extracts).selectExpr(f"syxh AS {KEY}").distinct()
+    rows = lookup(settlements, "admission", covered, into="cover", spread_by="settlement")
+    visits = ("cover IS NOT NULL", "cover IS NOT NULL")
+    return _classify(rows, evidence, "settlement", "original_settlement", visits).drop("cover")
 
 
 def _settled_in(settlements: DataFrame, window: DayWindow) -> DataFrame:

@@ -4,6 +4,8 @@ A stay may be settled in several periods. Each bill gets its own copy of the sta
 surgeries, and the fee lines of its period.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ from billrelay.plans.settlements import INPATIENT_FACTS, inpatient_settlements
 from billrelay.sources.extracts import SOURCE_ROW, Extracts
 from billrelay.sources.staging_layouts import SURGERY, VISIT_ID
 
+
+class FeeSide(NamedTuple):
+    """The columns in which the hospital or the insurer keeps the numbers of a fee line."""
+
+    time: str
+    quantity: str
+    price: str
+    amount: str
+
+
+HOSPITAL_SIDE = FeeSide("zxrq", "ypsl", "ypdj", "zje")
+INSURER_SIDE = FeeSide("cfrq", "cnt", "pric", "det_item_fee_sumamt")
+
 _INSURER_VISIT_COLUMNS = {
     **records.INSURER_VISIT_COLUMNS,
     "endtime": "endtime",
@@ -97,10 +112,9 @@ def diagnoses(extracts: Extracts, bills: DataFrame) -> DataFrame:
     return records.diagnosis_records(extracts, bills, at_discharge, F.col("syxh") == F.col("his_syxh"))
 
 
-def _period_fees(
-    extracts: Extracts, bills: DataFrame, text: records.Values, *, time: str, quantity: str, price: str, amount: str
-) -> DataFrame:
-    """Fee records of the lines whose ``time`` lies in each bill's period, negated on reversals."""
+def _period_fees(extracts: Extracts, bills: DataFrame, side: FeeSide, text: records.Values) -> DataFrame:
+    """Fee records of the lines whose time lies in each bill's period, negated on reversals."""
+    time, quantity, price, amount = side
     fees = extracts["inpatient_fees"].withColumnRenamed("syxh", "admission")
     periods = bills.where(_settles_own_admission())
     lines = interval_join(fees, periods, Within("admission", time)).selectExpr(
@@ -119,15 +133,13 @@ def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         "chrgitm_lv": "chrgitm_lv",
         "hosp_appr_flag": "ybshbz",
     }
-    bills = bills.where(records.is_insured())
-    return _period_fees(extracts, bills, text, time="cfrq", quantity="cnt", price="pric", amount="det_item_fee_sumamt")
+    return _period_fees(extracts, bills.where(records.is_insured()), INSURER_SIDE, text)
 
 
 def self_funded_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Fee records of the lines as the hospital has them, by the time at which they were performed."""
     text = {"medlist_codg": "ypdm", "medlist_name": "ypmc", "spec": "ypgg", "hosp_appr_flag": F.lit("")}
-    bills = bills.where(records.is_self_funded())
-    return _period_fees(extracts, bills, text, time="zxrq", quantity="ypsl", price="ypdj", amount="zje")
+    return _period_fees(extracts, bills.where(records.is_self_funded()), HOSPITAL_SIDE, text)
 
 
 def _team_members(role: str) -> Column:

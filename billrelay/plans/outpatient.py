@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.codes import OUTPATIENT
-from billrelay.functions import money
+from billrelay.functions.money import AMOUNT, PRICE, QUANTITY, negated_if
 from billrelay.operators.keyed import KEY, first_per_key
 from billrelay.operators.rows import repeat_rows, stack
-from billrelay.plans import records
+from billrelay.plans import pricing, records
 from billrelay.plans.catalogue import with_catalogue_entry
 from billrelay.plans.settlements import OUTPATIENT_FACTS, outpatient_settlements
 from billrelay.sources.extracts import Extracts
@@ -131,8 +131,8 @@ def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         _confirmed_sides(extracts, bills.where(records.is_insured()))
         .join(_receipt_lines(extracts), ["receipt", "is_refund"])
         .join(results, ["insurer_receipt", "feedetl_sn"])
-        .withColumn("quantity", money.negated_if(F.col("is_refund"), F.col("cnt")))
-        .withColumn("amount", money.negated_if(F.col("is_refund"), F.col("det_item_fee_sumamt")))
+        .withColumn("quantity", negated_if(F.col("is_refund"), F.col("cnt")))
+        .withColumn("amount", negated_if(F.col("is_refund"), F.col("det_item_fee_sumamt")))
     )
     lines = with_catalogue_entry(extracts, lines, "rtrim(xmdm)", spread_by="line")
     return records.fee_records(
@@ -157,10 +157,11 @@ def _priced_registration_lines(extracts: Extracts, bills: DataFrame) -> DataFram
         .select(
             *bills.columns,
             *(F.rtrim(text).alias(text) for text in ("xmdm", "xmmc")),
+            "kind",
             F.col("xh").alias("line"),
-            F.col("xmdj").cast(money.PRICE).alias("price"),
-            F.col("xmsl").cast(money.QUANTITY).alias("quantity"),
-            money.registration_amount().try_cast(money.AMOUNT).alias("amount"),
+            F.col("xmdj").cast(PRICE).alias("price"),
+            F.col("xmsl").cast(QUANTITY).alias("quantity"),
+            pricing.registration_amount().try_cast(AMOUNT).alias("amount"),
         )
     )
 
@@ -170,21 +171,21 @@ def _merged_prescription_lines(extracts: Extracts, bills: DataFrame) -> DataFram
     priced = bills.join(extracts.lines("prescription"), F.col("receipt") == F.rtrim("jssjh")).withColumns(
         {
             **{text: F.rtrim(text) for text in item},
-            "price": money.prescription_price(),
-            "quantity": money.prescription_quantity(),
-            "amount": money.prescription_amount(),
+            "price": pricing.prescription_price(),
+            "quantity": pricing.prescription_quantity(),
+            "amount": pricing.prescription_amount(),
         }
     )
     # A sum skips nulls, so an amount too large to compute has to spoil its group explicitly.
     too_large = F.col("price").isNotNull() & F.col("quantity").isNotNull() & F.col("amount").isNull()
     return (
-        priced.groupBy(*bills.columns, *item, "price")
+        priced.groupBy(*bills.columns, "kind", *item, "price")
         .agg(
             F.min("xh").alias("line"),
-            F.try_sum("quantity").try_cast(money.QUANTITY).alias("quantity"),
-            F.when(~F.bool_or(too_large), F.try_sum("amount").try_cast(money.AMOUNT)).alias("amount"),
+            F.try_sum("quantity").try_cast(QUANTITY).alias("quantity"),
+            F.when(~F.bool_or(too_large), F.try_sum("amount").try_cast(AMOUNT)).alias("amount"),
         )
-        .withColumn("price", F.col("price").try_cast(money.PRICE))
+        .withColumn("price", F.col("price").try_cast(PRICE))
     )
 
 
@@ -197,6 +198,6 @@ def self_funded_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
     bills = bills.where(records.is_self_funded()).select(BILL_ID, BILL_DAY, "receipt", "settled_at")
     return records.fee_records(
         stack([_priced_registration_lines(extracts, bills), _merged_prescription_lines(extracts, bills)]),
-        ("line",),
+        ("kind", "line"),
         {"fee_ocur_time": "settled_at", "medlist_codg": "xmdm", "medlist_name": "xmmc", "spec": "ypgg"},
     )

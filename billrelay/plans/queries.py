@@ -5,8 +5,6 @@ ledger, whatever the state, and return those that can be stored. The ``exchange_
 exchange rows of its bills that await publishing.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,8 @@ from billrelay.plans import inpatient, outpatient
 from billrelay.plans.catalogue import map_items
 from billrelay.plans.discovery import discover_bills
 from billrelay.plans.exchange import ExchangeRows
+from billrelay.plans.pricing import priced_lines
+from billrelay.plans.staging import Builder
 from billrelay.plans.worklist import awaiting_publish, plan_publishing, plan_staging
 from billrelay.runtime import scratch_path
 from billrelay.sources.extracts import Extracts, StagingDump
@@ -33,8 +33,6 @@ from billrelay.sources.staging_layouts import (
 )
 from billrelay.sources.stores import StagingStore
 
-Builder = Callable[[Extracts, DataFrame], DataFrame]
-
 _CLASS = ("bill_time", "self_funded_flag", "rhred_flag")
 
 
@@ -70,6 +68,11 @@ def catalogue_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return map_items(Extracts(spark, folder))
 
 
+def priced_outpatient_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outpatient line with its exact unit price, quantity and amount, as the hospital charges it."""
+    return priced_lines(Extracts(spark, folder))
+
+
 def _build(spark: SparkSession, folder: str, find_bills: Builder, build: Builder) -> DataFrame:
     extracts = Extracts(spark, folder)
     return build(extracts, find_bills(extracts, StagingDump(spark, folder).ledger))

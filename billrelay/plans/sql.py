@@ -109,6 +109,15 @@ QUALIFY row_number() OVER (
     PARTITION BY item_code ORDER BY c.code IS NULL, m.kind DESC, {trim("c.code")}, coalesce(c.name, '')
 ) = 1"""
 
+PRICED_LINES = f"""
+SELECT xh, kind, {trim("xmdm")} AS item_code, CAST(xmdj AS DECIMAL(16, 6)) AS price,
+    CAST(xmsl AS DECIMAL(16, 4)) AS quantity, TRY_CAST({REGISTRATION_AMOUNT} AS DECIMAL(16, 2)) AS amount
+FROM outpatient_lines l WHERE kind = 'registration'
+UNION ALL
+SELECT xh, kind, {trim("xmdm")}, TRY_CAST({PRESCRIPTION_PRICE} AS DECIMAL(16, 6)),
+    TRY_CAST({PRESCRIPTION_QUANTITY} AS DECIMAL(16, 4)), TRY_CAST({PRESCRIPTION_AMOUNT} AS DECIMAL(16, 2))
+FROM outpatient_lines l WHERE kind <> 'registration'"""
+
 # The statements from here to the surgeries read the bills from a relation called ``bills``.
 
 _PATIENT = f"""{texts(cert_no="r.sfzh", psn_name="r.hzxm")}, if({trim("r.sex")} = '男', '1', '2') AS gend"""

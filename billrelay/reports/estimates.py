@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billrelay.functions.money import AMOUNT
 from billrelay.functions.text import is_blank, or_blank
 from billrelay.functions.times import month_of
 
@@ -13,6 +14,9 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
+# The quantile sketch holds doubles. Centred on zero, every sixteen-digit number of cents is exact as one.
+_CENTS_OFFSET = 5 * 10**15
+
 
 def insured_persons(visits: DataFrame) -> DataFrame:
     """Insurer visits and the estimated number of different persons, per scheme and month and per scheme."""
@@ -31,7 +35,8 @@ def insured_persons(visits: DataFrame) -> DataFrame:
 
 def fee_amount_quantiles(fees: DataFrame) -> DataFrame:
     """The usual and the extreme positive line amounts of each inpatient item."""
-    estimates = F.percentile_approx("zje", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    cents = (F.col("zje") * 100).cast("bigint") - _CENTS_OFFSET
+    estimates = F.percentile_approx(cents, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     per_item = (
         fees.where(~is_blank("ypdm") & (F.col("zje") > 0))
         .groupBy(F.rtrim("ypdm").alias("item_code"))
@@ -42,5 +47,8 @@ def fee_amount_quantiles(fees: DataFrame) -> DataFrame:
             F.max("zje").alias("max_amount"),
         )
     )
-    quantiles = (F.col("quantiles")[place].alias(name) for place, name in enumerate(_QUANTILES))
+    quantiles = (
+        F.expr(f"CAST((quantiles[{place}] + {_CENTS_OFFSET}) * 0.01 AS {AMOUNT}) AS {name}")
+        for place, name in enumerate(_QUANTILES)
+    )
     return per_item.select("item_code", "fee_lines", "min_amount", *quantiles, "max_amount")

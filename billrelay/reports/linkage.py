@@ -56,7 +56,8 @@ def identity_groups(encounters: DataFrame) -> DataFrame:
         F.concat(F.lit("card "), "patid"),
         F.concat_ws(" ", F.lit("alone"), "xh", "mdtrt_type"),
     )
-    grouped = lookup(people, "coalesce(number, card_number)", components, into="linked", spread_by="xh").withColumn("label", group)
+    linked = lookup(people, "coalesce(number, card_number)", components, into="linked", spread_by="xh")
+    grouped = linked.withColumn("label", group)
     groups = grouped.groupBy(F.col("label").alias(KEY)).agg(
         F.min(F.struct("mdtrt_type", "xh")).alias("first"),
         F.count("*").alias("size"),

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from billrelay.codes import AWAITING_PUBLISH, NEW, PUBLISHED, STAGING
 from billrelay.functions.money import total
 from billrelay.functions.times import audit_timestamp, day_of, month_of, standard_timestamp
-from billrelay.jobs.tallies import per_scope
 from billrelay.operators.ordered import exact_percentiles
 from billrelay.operators.rows import stack
 from billrelay.parameters import DayWindow, Scope
 from billrelay.plans.discovery import discover_bills
 from billrelay.plans.worklist import compare_with_ledger
+from billrelay.reports.tallies import per_scope
 from billrelay.sources.extracts import Extracts
 
 

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     # A job has some hundred generated classes, and every window and micro-batch uses the same ones again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No stream drops late rows, so its state grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

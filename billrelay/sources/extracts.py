@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
 from billrelay.functions.times import day_of
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
+from billrelay.sources.layout import Layout
 from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 
 # Rows of these tables have no key and may be exact copies. Their place in the extract tells them apart:
@@ -17,6 +18,8 @@ from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 _KEYLESS_TABLES = ("inpatient_fees", "diagnoses", "code_lists")
 SOURCE_ROW = ("source_file", "source_row")
 
+STACKED_RECORDS = "staged_records"
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a folder of extracts keeps a table."""
@@ -72,6 +75,11 @@ class Extracts:
         return self["code_lists"].where(F.col("kind").isin(*kinds))
 
 
+def dump_ids(layout: Layout) -> dict[str, str]:
+    """What a record table's id columns are called in a dump. A record that is its own owner has no parent."""
+    return {layout.owner: "parent_id", layout.key: "record_id"}
+
+
 class StagingDump:
     """An existing staging store, exported as ``ledger`` and the stacked table ``staged_records``."""
 
@@ -87,11 +95,11 @@ class StagingDump:
 
     @cached_property
     def _stacked(self) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, "staged_records"))
+        return self.spark.read.parquet(table_path(self.folder, STACKED_RECORDS))
 
     def read(self, table: str) -> DataFrame:
         """The records of one kind, in the layout of their staging table."""
         layout = RECORD_LAYOUTS[table]
-        ids = {"record_id": layout.key} | ({} if layout.owner == layout.key else {"parent_id": layout.owner})
+        ids = {dumped: name for name, dumped in dump_ids(layout).items()}
         rows = self._stacked.where(F.col("kind") == table).withColumnsRenamed(ids)
         return layout.check(rows).selectExpr(*layout.columns)

@@ -32,6 +32,7 @@ from billrelay.sources.staging_layouts import (
     LEDGER,
     RECORD_LAYOUTS,
     REJECT_REASONS,
+    SOURCE_KEY,
     VISIT_ID,
 )
 
@@ -134,10 +135,14 @@ class BillStore:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """The store that was last created in ``folder``."""
-        edition = _highest_number(spark, f"{folder}/edition=*/_complete")
-        if not edition:
+        if not cls.exists(spark, folder):
             raise FileNotFoundError(f"{folder} holds no store; create one first")
-        return cls(spark, folder, edition)
+        return cls(spark, folder, _highest_number(spark, f"{folder}/edition=*/_complete"))
+
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds a completely created store."""
+        return bool(matching_paths(spark, f"{folder}/edition=*/_complete"))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns and their ``bill_day``."""
@@ -204,9 +209,7 @@ class StagingStore(BillStore):
     def __init__(self, spark: SparkSession, folder: str, edition: int) -> None:
         super().__init__(spark, folder, edition)
         self.ledger = Ledger(spark, f"{self.path}/ledger")
-        self.headerless = MonthlyTable(
-            spark, f"{self.path}/headerless", f"{BILL_ID} string, reason string, run_id string"
-        )
+        self._headerless = MonthlyTable(spark, f"{self.path}/headerless", f"{BILL_ID} string, reason string")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns, ``bill_day`` and ``fault``; faulty ones become rejects."""
@@ -220,15 +223,27 @@ class StagingStore(BillStore):
         """The rejected rows of all tables, as :func:`as_rejects` lays them out."""
         return stack(as_rejects(table, self._present(table, window).where("rejected")) for table in self.layouts)
 
+    def rejects_with_bills(self, window: DayWindow = ALL_DATES) -> DataFrame:
+        """The rejects, each with the source key of its bill, which is where it has to be corrected."""
+        return with_source_key(self.rejects(window), self.ledger.read(window))
+
+    def note_headerless(self, bills: DataFrame) -> None:
+        """List bills, with their ``reason`` and ``bill_day``, as published without a header."""
+        self._headerless.append(bills)
+
+    def headerless_bills(self, window: DayWindow = ALL_DATES) -> DataFrame:
+        """The bills that were published without a header, once each however often that was tried."""
+        return self._headerless.read(window).distinct()
+
     def _table(self, table: str) -> MonthlyTable:
         ddl = f"{self.layouts[table].ddl}, attempt int, {FAULT} string, rejected boolean"
         return MonthlyTable(self.spark, f"{self.path}/{table}", ddl, partitions=("rejected",))
 
     def _tables(self) -> list[MonthlyTable]:
-        return [*super()._tables(), self.ledger.journal, self.headerless]
+        return [*super()._tables(), self.ledger.journal, self._headerless]
 
     def _contents(self) -> list[DataFrame]:
-        return [*super()._contents(), self.ledger.read(), self.headerless.read()]
+        return [*super()._contents(), self.ledger.read(), self.headerless_bills()]
 
 
 def as_rejects(table: str, rows: DataFrame) -> DataFrame:
@@ -247,6 +262,12 @@ def as_rejects(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def with_source_key(rejects: DataFrame, bills: DataFrame) -> DataFrame:
+    """Put the source key of the bill that owns it before each reject; it is null for an orphan."""
+    owners = bills.select(*SOURCE_KEY, F.explode(F.array_distinct(F.array(BILL_ID, VISIT_ID))).alias("owner_id"))
+    return rejects.join(owners, "owner_id", "left").select(*SOURCE_KEY, *rejects.columns)
+
+
 def _highest_number(spark: SparkSession, pattern: str) -> int:
     """The highest n among the paths ``…=n`` or ``…=n/…`` that match the pattern, 0 if none does."""
     numbers = (path.rpartition("=")[2].partition("/")[0] for path in matching_paths(spark, pattern))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billrelay.defaults import INSTITUTION, RUN_TIME
 from billrelay.jobs.relay import Relay
-from billrelay.jobs.tallies import summed, with_tallies
+from billrelay.reports.tallies import summed, with_tallies
 from billrelay.runtime import scratch_path
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.staging_layouts import BILL_DAY, SOURCE_KEY
@@ -55,10 +55,8 @@ def stream_settlement_sync(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staged bills as their ledger rows arrive; delivery totals per visit type and bill day."""
     dump, (staging, exchange) = StagingDump(spark, folder), _new_stores(spark)
-    job = partial(
-        publish_ledger, records=dump.read, staging=staging, exchange=exchange, institution=INSTITUTION, run_time=RUN_TIME
-    )
-    replay(spark, {"ledger": dump.ledger}, job)
+    route = {"records": dump.read, "staging": staging, "exchange": exchange, "institution": INSTITUTION}
+    replay(spark, {"ledger": dump.ledger}, partial(publish_ledger, **route, run_time=RUN_TIME))
 
     delivered = staging.ledger.read().where(F.col("run_id").isNotNull())
     return (
