@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billrelay.functions.money import negated_if, or_zero
 from billrelay.functions.times import leading_date
-from billrelay.operators.keyed import KEY, lookup
+from billrelay.operators.keyed import KEY, lookup, splittable_join
 from billrelay.operators.ordered import running_totals
 from billrelay.operators.rows import stack
 
@@ -124,7 +124,7 @@ def _by_crowding(facts: DataFrame, periods: DataFrame, on: Within, paired: _Meth
     if crowded.isEmpty():
         return paired(facts, periods)
     return stack(
-        method(facts.join(crowded, on.key, side), periods.join(crowded, on.key, side))
+        method(*(splittable_join(rows, crowded, on.key, side) for rows in (facts, periods)))
         for method, side in ((paired, "left_anti"), (swept, "left_semi"))
     )
 

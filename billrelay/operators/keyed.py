@@ -1,4 +1,4 @@
-"""Choosing one row per key, and looking such rows up. Keys, orders and columns are SQL expressions."""
+"""Choosing and joining rows by key. Keys, orders and columns are SQL expressions."""
 
 from collections.abc import Sequence
 
@@ -24,6 +24,17 @@ def first_per_key(
     return keyed.groupBy(KEY).agg(first, *counts).selectExpr("* EXCEPT (_first)", "_first.*")
 
 
+def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner", also: str = "true") -> DataFrame:
+    """Join on the column ``key``, of one type on both sides, and on ``also``, in a way that survives a hot key.
+
+    Adaptive execution splits a hot partition only if the join reads two shuffles directly and no later
+    step relies on its partitioning. Next to another join or an aggregation on the same key, Spark would
+    share one shuffle, and one task would get the whole key. Joining on the key's hash as well prevents that.
+    """
+    matches = F.expr(f"{key} = _other_key AND hash({key}) = hash(_other_key) AND {also}")
+    return rows.join(other.withColumnRenamed(key, "_other_key"), matches, how).drop("_other_key")
+
+
 def lookup(rows: DataFrame, key: str, table: DataFrame, *, into: str, spread_by: str) -> DataFrame:
     """Give each row the row of ``table`` with its key as the struct ``into``, null if there is none.
 
@@ -31,8 +42,7 @@ def lookup(rows: DataFrame, key: str, table: DataFrame, *, into: str, spread_by:
     broadcasts it only if it is small enough.
 
     Optional links are mostly null or blank. Those rows are salted over many lanes by ``spread_by``, any
-    column with many values. Because the lane is part of the join key, the join also gets shuffles of its
-    own; adaptive execution can split other hot keys only then, not on top of a reused aggregation.
+    column with many values. As a second join key, the lane also makes this a :func:`splittable_join`.
     """
     is_text = dict(table.dtypes)[KEY] == "string"
 

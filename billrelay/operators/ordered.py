@@ -14,7 +14,7 @@ from billrelay.operators.rows import stack
 from billrelay.runtime import materialize
 
 _VALUE_BLOCK_BITS = 16
-_GAP_LEVEL_BITS = (21, 42, 63)
+_GAP_LEVEL_BITS = (16, 40, 63)
 
 
 def running_totals(
@@ -76,8 +76,8 @@ def exact_percentiles(
 def number_gaps(used: DataFrame, key: str, number: str) -> DataFrame:
     """The runs of unused numbers between a key's used ones, as ``first_number`` and ``last_number``.
 
-    ``used`` has one row per key and non-negative number. Each level finds the gaps inside blocks of 2^21
-    spans and hands the next level one span per block, so no window holds more rows than that.
+    ``used`` has one row per key and non-negative number. Each of three levels finds the gaps inside its
+    blocks and hands the next one span per block. However the numbers lie, no window exceeds 2^24 rows.
     """
     spans = used.select(key, F.col(number).alias("low"), F.col(number).alias("high"))
     gaps = []

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from billrelay.codes import INPATIENT, NO, YES
 from billrelay.functions.text import count_from_text, or_blank, unless_blank
 from billrelay.functions.times import split_bill_time
+from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import first_that_applies
 from billrelay.parameters import Institution
 from billrelay.plans.records import is_insured
@@ -135,7 +136,7 @@ class ExchangeRows:
         return self.records(table).groupBy(RECORD_LAYOUTS[table].owner).agg(F.count("*").alias(name))
 
     def _children(self, table: str, bills: DataFrame) -> DataFrame:
-        return self._conform(table, self.records(table).join(bills, RECORD_LAYOUTS[table].owner))
+        return self._conform(table, splittable_join(self.records(table), bills, RECORD_LAYOUTS[table].owner))
 
     def _conform(
         self,

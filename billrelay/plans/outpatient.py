@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import OUTPATIENT
 from billrelay.functions.money import AMOUNT, PRICE, QUANTITY, negated_if
-from billrelay.operators.keyed import KEY, first_per_key
+from billrelay.operators.keyed import KEY, first_per_key, splittable_join
 from billrelay.operators.rows import repeat_rows, stack
 from billrelay.plans import pricing, records
 from billrelay.plans.catalogue import with_catalogue_entry
@@ -168,7 +168,8 @@ def _priced_registration_lines(extracts: Extracts, bills: DataFrame) -> DataFram
 
 def _merged_prescription_lines(extracts: Extracts, bills: DataFrame) -> DataFrame:
     item = ("xmdm", "xmmc", "ypgg")
-    priced = bills.join(extracts.lines("prescription"), F.col("receipt") == F.rtrim("jssjh")).withColumns(
+    lines = extracts.lines("prescription").withColumn("receipt", F.rtrim("jssjh"))
+    priced = splittable_join(lines, bills, "receipt").withColumns(
         {
             **{text: F.rtrim(text) for text in item},
             "price": pricing.prescription_price(),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billrelay.functions.times import day_of, month_of
+from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import FAULT, stack
 from billrelay.parameters import ALL_DATES, DayWindow
 from billrelay.runtime import in_parallel, make_folder, matching_paths
@@ -186,9 +187,9 @@ class BillStore:
             self.spark.read.schema(f"{owner} string, {BILL_DAY} string, attempt int")
             .parquet(self._withdrawn)
             .where(window.holds(BILL_DAY))
+            .selectExpr(owner, "attempt AS next_attempt")
         )
-        is_void = (rows[owner] == withdrawn[owner]) & (rows["attempt"] < withdrawn["attempt"])
-        return rows.join(withdrawn, is_void, "left_anti")
+        return splittable_join(rows, withdrawn, owner, "left_anti", also="attempt < next_attempt")
 
 
 class ExchangeStore(BillStore):

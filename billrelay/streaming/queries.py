@@ -15,12 +15,7 @@ from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.invoices import match_invoices, read_matches
 from billrelay.streaming.landing import replay
 from billrelay.streaming.sync import publish_ledger, sync_settlements
-from billrelay.streaming.totals import (
-    daily_settlement_totals,
-    daily_totals_table,
-    period_fee_totals,
-    period_totals_table,
-)
+from billrelay.streaming.totals import daily_totals_table, keep_daily_totals, keep_period_totals, period_totals_table
 
 _SETTLEMENTS = ("outpatient_settlements", "inpatient_settlements")
 
@@ -77,20 +72,13 @@ def stream_invoice_match(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_settlement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and net amount of the settlements of each day, late ones included."""
     table = daily_totals_table(spark, scratch_path(spark, "totals"))
-    replay(
-        spark,
-        _tables(Extracts(spark, folder), *_SETTLEMENTS),
-        lambda landing, checkpoint: table.follow(daily_settlement_totals(landing), checkpoint),
-    )
+    replay(spark, _tables(Extracts(spark, folder), *_SETTLEMENTS), partial(keep_daily_totals, table=table))
     return table.read()
 
 
 def stream_period_fee_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each inpatient settlement's fee lines, counted and summed as they arrive."""
     extracts, table = Extracts(spark, folder), period_totals_table(spark, scratch_path(spark, "totals"))
-    replay(
-        spark,
-        {"inpatient_fees": extracts["inpatient_fees"].select("syxh", "zxrq", "zje")},
-        lambda landing, checkpoint: table.follow(period_fee_totals(landing, extracts), checkpoint),
-    )
+    fees = extracts["inpatient_fees"].select("syxh", "zxrq", "zje")
+    replay(spark, {"inpatient_fees": fees}, partial(keep_period_totals, extracts=extracts, table=table))
     return table.read()

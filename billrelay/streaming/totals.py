@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billrelay.functions.money import negated_if, total
+from billrelay.functions.money import TOTAL, negated_if, or_zero, total
 from billrelay.functions.times import day_of, standard_time
 from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.rows import stack
@@ -20,7 +20,7 @@ from billrelay.streaming.landing import Landing, start
 
 
 class TotalsTable:
-    """The stored result of a streaming aggregation.
+    """Running totals by key.
 
     Each micro-batch appends only the totals that it changed, and a key's latest batch counts. A replayed
     batch appends the same values again, which changes nothing.
@@ -33,39 +33,36 @@ class TotalsTable:
         self._keys = keys
         make_folder(spark, path)
 
-    def follow(self, totals: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Start keeping the table up to date with a streaming aggregation."""
-        return start(totals.writeStream.outputMode("update").foreachBatch(self._append), checkpoint, every)
-
-    def read(self) -> DataFrame:
-        """The present totals."""
-        values = [name for name in self._layout.columns if name not in (*self._keys, "batch")]
-        return (
-            self.spark.read.schema(self._layout.schema)
-            .parquet(self.path)
-            .groupBy(*self._keys)
-            .agg(F.max_by(F.struct(*values), "batch").alias("latest"))
-            .select(*self._keys, "latest.*")
-        )
-
-    def _append(self, changed: DataFrame, batch: int) -> None:
+    def update(self, changed: DataFrame, batch: int) -> None:
+        """Store the totals that a micro-batch changed."""
         rows = self._layout.check(changed.withColumn("batch", F.lit(batch).cast("bigint")))
         rows.write.mode("append").parquet(self.path)
 
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The present totals, or those that held before a micro-batch."""
+        rows = self.spark.read.schema(self._layout.schema).parquet(self.path)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        values = [name for name in self._layout.columns if name not in (*self._keys, "batch")]
+        latest = F.max_by(F.struct(*values), "batch").alias("latest")
+        return rows.groupBy(*self._keys).agg(latest).select(*self._keys, "latest.*")
+
 
 def daily_totals_table(spark: SparkSession, path: str) -> TotalsTable:
-    """The table for :func:`daily_settlement_totals`."""
+    """The table that :func:`keep_daily_totals` fills."""
     ddl = """mdtrt_type string, bill_day string, settlements bigint, reversals bigint, self_funded bigint,
         net_amount decimal(26,2)"""
     return TotalsTable(spark, path, ddl, keys=("mdtrt_type", "bill_day"))
 
 
-def daily_settlement_totals(landing: Landing) -> DataFrame:
-    """Settlements and their net amount per visit type and day, which is each daily run's load.
+def keep_daily_totals(
+    landing: Landing, checkpoint: str, *, table: TotalsTable, every: str | None = None
+) -> StreamingQuery:
+    """Count and sum arriving settlements per visit type and day, which is each daily run's load.
 
-    The state is two rows per calendar day. Unreadable times are counted under the day 'unreadable'.
+    The stream's state is two rows per calendar day. Unreadable times count under the day 'unreadable'.
     """
-    return (
+    totals = (
         stack([outpatient_settlements(landing), inpatient_settlements(landing)])
         .where("is_settled")
         .groupBy("mdtrt_type", F.coalesce(day_of("settled_at"), F.lit("unreadable")).alias("bill_day"))
@@ -76,28 +73,43 @@ def daily_settlement_totals(landing: Landing) -> DataFrame:
             total("bill_total").alias("net_amount"),
         )
     )
+    return start(totals.writeStream.outputMode("update").foreachBatch(table.update), checkpoint, every)
 
 
 def period_totals_table(spark: SparkSession, path: str) -> TotalsTable:
-    """The table for :func:`period_fee_totals`."""
+    """The table that :func:`keep_period_totals` fills."""
     ddl = "xh bigint, syxh bigint, fee_lines bigint, fee_total decimal(26,2), last_fee_time string"
     return TotalsTable(spark, path, ddl, keys=("xh", "syxh"))
 
 
-def period_fee_totals(landing: Landing, extracts: Extracts) -> DataFrame:
-    """The fee lines that have arrived for each settled period of ``extracts``, so that late lines show up.
+def keep_period_totals(
+    landing: Landing, checkpoint: str, *, extracts: Extracts, table: TotalsTable, every: str | None = None
+) -> StreamingQuery:
+    """Add arriving fee lines to the totals of the settled periods of ``extracts``, so that late lines show.
 
-    The state is one row per settlement. Lines are added up before the shuffle into that state, so a
-    ward account with a large share of the lines is no hot spot.
+    The stored table is the only state. A stateful stream would have to do without adaptive execution, and
+    so would leave all of a busy ward account's lines of the day to one task.
     """
-    fees = landing["inpatient_fees"].selectExpr("syxh AS admission", "zxrq", "zje")
     periods = inpatient_settlements(extracts).where("is_settled")
-    return (
-        interval_join(fees, periods, Within("admission", "zxrq"))
-        .groupBy(F.col("settlement").alias("xh"), F.col("admission").alias("syxh"))
-        .agg(
-            F.count("*").alias("fee_lines"),
-            total(negated_if(F.col("is_reversal"), F.col("zje"))).alias("fee_total"),
-            F.max(standard_time("zxrq").cast("timestamp_ntz")).cast("string").alias("last_fee_time"),
+
+    def add_batch(fees: DataFrame, batch: int) -> None:
+        arrived = (
+            interval_join(fees, periods, Within("admission", "zxrq"))
+            .groupBy(F.col("settlement").alias("xh"), F.col("admission").alias("syxh"))
+            .agg(
+                F.count("*").alias("new_lines"),
+                total(negated_if(F.col("is_reversal"), F.col("zje"))).alias("new_total"),
+                F.max(standard_time("zxrq").cast("timestamp_ntz")).cast("string").alias("new_time"),
+            )
         )
-    )
+        totals = arrived.join(table.read(before_batch=batch), ["xh", "syxh"], "left").select(
+            "xh",
+            "syxh",
+            (or_zero("fee_lines") + F.col("new_lines")).alias("fee_lines"),
+            (or_zero("fee_total") + F.col("new_total")).cast(TOTAL).alias("fee_total"),
+            F.greatest("last_fee_time", "new_time").alias("last_fee_time"),
+        )
+        table.update(totals, batch)
+
+    lines = landing["inpatient_fees"].selectExpr("syxh AS admission", "zxrq", "zje")
+    return start(lines.writeStream.foreachBatch(add_batch), checkpoint, every)
