@@ -94,7 +94,8 @@ class Commands:
         """Stage and publish settlements as they land."""
         landing = Landing(self.spark, self._settings.folder("landing"), self._settings.codes)
         progress = self._settings.folder("progress")
-        sync_settlements(landing, progress, relay=self._relay, every=self.args.every).awaitTermination()
+        timing = {"every": self.args.every, "look_back_days": self.args.look_back}
+        sync_settlements(landing, progress, relay=self._relay, **timing).awaitTermination()
 
     def status(self) -> None:
         """Count the bills of a range of days that are still to be staged, to be published, and done."""
@@ -180,6 +181,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="billrelay", description="Stage settled bills and publish them to the insurer.")
     parser.add_argument("--settings", default="billrelay.toml", help="default: %(default)s")
     parser.add_argument("--extracts", help="a folder of extracts to use instead of the one in the settings")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Commands], None], *parents: ArgumentParser) -> ArgumentParser:
@@ -197,7 +199,9 @@ def _parser() -> ArgumentParser:
     add(Commands.publish, days, bills)
     add(Commands.daily, funding).add_argument("--run-date", type=date.fromisoformat, default=date.today())
     add(Commands.backfill, days, funding).add_argument("--days", type=int, default=31, help="days at a time")
-    add(Commands.sync, funding).add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
+    sync = add(Commands.sync, funding)
+    sync.add_argument("--look-back", type=int, default=3, metavar="DAYS", help="how long to wait for late evidence")
+    sync.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
     add(Commands.status, days, output)
     add(Commands.rejects, days, output)
     add(Commands.verify, days, output)
@@ -214,6 +218,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        args.command(Commands(build_session(), args))
+        args.command(Commands(build_session(settings=dict(item.split("=", 1) for item in args.conf)), args))
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -16,13 +16,14 @@ from billrelay.codes import NEW, STAGED, STAGING
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
-from billrelay.plans.staging import build_records, rules_for
+from billrelay.plans.staging import SOURCES, build_records, rules_for
 from billrelay.plans.worklist import ledger_rows, plan_staging
 from billrelay.runtime import in_parallel, materialized
 from billrelay.sources.extracts import Extracts
-from billrelay.sources.staging_layouts import RECORD_LAYOUTS
 from billrelay.sources.stores import StagingStore
 
+_SLOWEST_FIRST = ("fee", "visit", "bill", "diagnosis", "surgery")
+
 
 def generate(
     extracts: Extracts,
@@ -51,7 +52,8 @@ def generate(
 def find_work(
     extracts: Extracts, staging: StagingStore, scope: Scope, window: DayWindow, self_funded: bool
 ) -> DataFrame:
-    """The worklist against the stored ledger. Materialize it, as every later step reads it."""
+    """The worklist against the stored ledger. A source with a wrong layout fails here, before any write."""
+    extracts.check(table for visit_type in scope.visit_types for table in SOURCES[visit_type])
     bills = discover_bills(extracts, scope, window, self_funded)
     return plan_staging(bills, staging.ledger.journal.read(window).where(scope.holds_bill()), window)
 
@@ -66,14 +68,15 @@ def open_bills(staging: StagingStore, work: DataFrame, run: Run, now: str) -> No
 
 
 def write_records(
-    extracts: Extracts, staging: StagingStore, work: DataFrame, run: Run, tables: Sequence[str] = tuple(RECORD_LAYOUTS)
+    extracts: Extracts, staging: StagingStore, work: DataFrame, run: Run, tables: Sequence[str] = _SLOWEST_FIRST
 ) -> None:
     """Build and store the bills' records and rejects, with one write per table."""
-
-    def write(table: str) -> None:
-        staging.append(table, build_records(extracts, work, table, run.classes))
-
-    in_parallel(staging.spark, [partial(write, table) for table in tables if rules_for(table, run.classes)])
+    writes = (
+        partial(staging.append, table, build_records(extracts, work, table, run.classes))
+        for table in tables
+        if rules_for(table, run.classes)
+    )
+    in_parallel(staging.spark, writes)
 
 
 def mark_staged(staging: StagingStore, work: DataFrame, run: Run, now: str) -> None:

@@ -6,7 +6,7 @@ state 3 may be half delivered, so its exchange rows are withdrawn and written ag
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from billrelay.codes import PUBLISHED, PUBLISHING, STAGED
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Institution, Scope, audit_time
-from billrelay.plans.exchange import ExchangeRows, RecordReader
+from billrelay.plans.exchange import ExchangeRows, RecordReader, with_bill_record
 from billrelay.plans.worklist import plan_publishing
 from billrelay.runtime import in_parallel, materialized
-from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.stores import StagingStore
 
+_SLOWEST_FIRST = ("fee", "header", "relation", "diagnosis", "surgery", "file", "status")
+
 
 class Exchange(Protocol):
     """Where bills are delivered: an ``ExchangeStore`` or an ``ExchangeDatabase``."""
@@ -48,12 +49,25 @@ def publish(
     staged records from elsewhere, so that a staging dump can be published without copying more than its
     ledger into the store.
     """
-    now = audit_time(run_time)
-    with materialized(find_pending(staging, scope, window)) as pending:
+    records = records or partial(staging.read, window=window)
+    return publish_bills(staging, exchange, find_pending(staging, scope, window), records, institution, run_time)
+
+
+def publish_bills(
+    staging: StagingStore,
+    exchange: Exchange,
+    worklist: DataFrame,
+    records: RecordReader,
+    institution: Institution,
+    run_time: datetime | None = None,
+) -> Run:
+    """Deliver the bills of a worklist, which holds their present ledger rows, and mark them published."""
+    now, records = audit_time(run_time), cache(records)
+    with materialized(with_bill_record(worklist, records)) as pending:
         run = Run.over(pending)
         if run.had_work:
-            rows = ExchangeRows(pending, records or partial(staging.read, window=window), institution, now)
-            tables = [table for table in EXCHANGE_LAYOUTS if table != "surgery" or run.bills(Scope.INPATIENT)]
+            rows = ExchangeRows(pending, records, institution, now)
+            tables = [table for table in _SLOWEST_FIRST if table != "surgery" or run.bills(Scope.INPATIENT)]
             begin_delivery(staging, exchange, pending, run, now)
             writes = [partial(deliver, exchange, rows, tables), lambda: staging.note_headerless(rows.headerless())]
             in_parallel(staging.spark, writes)
@@ -62,7 +76,7 @@ def publish(
 
 
 def find_pending(staging: StagingStore, scope: Scope, window: DayWindow) -> DataFrame:
-    """The publishing worklist from the stored ledger. Materialize it, as every later step reads it."""
+    """The publishing worklist from the stored ledger."""
     return plan_publishing(staging.ledger.read(window), scope, window)
 
 
@@ -75,10 +89,6 @@ def begin_delivery(staging: StagingStore, exchange: Exchange, pending: DataFrame
     in_parallel(staging.spark, [step for state, step in steps.items() if run.bills(state=state)])
 
 
-def deliver(exchange: Exchange, rows: ExchangeRows, tables: Sequence[str] = tuple(EXCHANGE_LAYOUTS)) -> None:
+def deliver(exchange: Exchange, rows: ExchangeRows, tables: Sequence[str] = _SLOWEST_FIRST) -> None:
     """Write the bills' rows, with one write per table."""
-
-    def write(table: str) -> None:
-        exchange.append(table, rows.table(table))
-
-    in_parallel(rows.ledger_rows.sparkSession, [partial(write, table) for table in tables])
+    in_parallel(rows.bills.sparkSession, (partial(exchange.append, table, rows.table(table)) for table in tables))

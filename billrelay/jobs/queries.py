@@ -25,7 +25,7 @@ from billrelay.operators.rows import rejected, stack
 from billrelay.operators.summaries import labelled_aggregates
 from billrelay.parameters import DayWindow, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
-from billrelay.plans.exchange import ExchangeRows
+from billrelay.plans.exchange import ExchangeRows, with_bill_record
 from billrelay.plans.records import is_reversal, is_self_funded
 from billrelay.plans.staging import build_records
 from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
@@ -237,13 +237,14 @@ def verify_delivery(spark: SparkSession, folder: str, window: DayWindow = WINDOW
 def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Deliver the staged bills to an embedded database, retry them all, and count its rows both times."""
     dump = StagingDump(spark, folder)
-    rows = ExchangeRows(awaiting_publish(dump.ledger), dump.read, INSTITUTION, audit_time(RUN_TIME))
+    bills = materialize(with_bill_record(awaiting_publish(dump.ledger), dump.read))
+    rows = ExchangeRows(bills, dump.read, INSTITUTION, audit_time(RUN_TIME))
     amounts = {"header": "medfee_amt", "relation": "medfee_amt", "fee": "detitem_fee_sumamt"}
     with embedded_database(spark) as database:
         exchange = ExchangeDatabase.create(spark, database)
         deliver(exchange, rows)
         first = materialize(exchange.totals({}).selectExpr("exchange_table", "row_count AS rows_first"))
-        exchange.withdraw(rows.ledger_rows)
+        exchange.withdraw(bills)
         deliver(exchange, rows)
         retried = materialize(exchange.totals(amounts).withColumnRenamed("row_count", "rows_after_retry"))
     return first.join(retried, "exchange_table")

@@ -152,14 +152,15 @@ DATABASE_TOTALS = " UNION ALL ".join(
 )
 
 _LAST_DAY = ("2025-06-30", "2025-07-01")
+_STORED_KEY = ", ".join(f"if(l.setl_bill_id IS NULL, b.{name}, l.{name}) AS {name}" for name in SOURCE_KEY.split(", "))
 
 PUBLISHED_BY_DAILY_RUN = f"""
-SELECT {SOURCE_KEY}, upload_stas, staged_now, bill_no, medfee_amt, header_rows, diagnosis_rows, fee_rows,
+SELECT {_STORED_KEY}, b.upload_stas, staged_now, bill_no, medfee_amt, header_rows, diagnosis_rows, fee_rows,
     surgery_rows
 FROM (
     SELECT *, true AS staged_now FROM ({delivered(staged_bills(_LAST_DAY))}) UNION ALL
     SELECT *, false FROM ({delivered(waiting_bills(within("bill_time", _LAST_DAY)))})
-)"""
+) b LEFT JOIN ledger l USING (setl_bill_id)"""
 
 BACKFILL_TOTALS = f"""
 SELECT bill_time[1:7] AS bill_month, mdtrt_type, count(*) AS bills, {count("rhred_flag = '1'")} AS reversals,

@@ -42,22 +42,21 @@ def lookup(rows: DataFrame, key: str, table: DataFrame, *, into: str, spread_by:
     broadcasts it only if it is small enough.
 
     Optional links are mostly null or blank. Those rows are salted over many lanes by ``spread_by``, any
-    column with many values. As a second join key, the lane also makes this a :func:`splittable_join`.
+    column with many values. Any other key's lane is its hash, as in :func:`splittable_join`.
     """
-    is_text = dict(table.dtypes)[KEY] == "string"
+    key_type = dict(table.dtypes)[KEY]
 
-    def if_missing(value: str, lane: str | int) -> str:
-        is_missing = f"coalesce(rtrim({value}), '') = ''" if is_text else f"({value}) IS NULL"
-        return f"if({is_missing}, {lane}, 0)"
+    def is_missing(value: str) -> str:
+        return f"coalesce(rtrim({value}), '') = ''" if key_type == "string" else f"({value}) IS NULL"
 
     columns = [name for name in table.columns if name != KEY] or [KEY]
     entries = table.selectExpr(
         f"{KEY} AS _key",
-        f"explode(sequence(0, {if_missing(KEY, _BLANK_KEY_LANES - 1)})) AS _lane",
+        f"explode(if({is_missing(KEY)}, sequence(0, {_BLANK_KEY_LANES - 1}), array(hash({KEY})))) AS _lane",
         f"struct({', '.join(columns)}) AS {into}",
     )
-    own_lane = if_missing(key, f"pmod(hash({spread_by}), {_BLANK_KEY_LANES})")
-    return rows.join(entries, F.expr(f"_key = ({key}) AND _lane = {own_lane}"), "left").drop("_key", "_lane")
+    lane = f"if({is_missing(key)}, pmod(hash({spread_by}), {_BLANK_KEY_LANES}), hash(CAST({key} AS {key_type})))"
+    return rows.join(entries, F.expr(f"_key = ({key}) AND _lane = {lane}"), "left").drop("_key", "_lane")
 
 
 def flag_first(rows: DataFrame, key: str, order: Sequence[str], row_id: str, into: str) -> DataFrame:

@@ -36,15 +36,15 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         counted = lookup(bigram_rows(texts, text), "bigram", frequencies, into="seen", spread_by=text)
         ordered = counted.groupBy(text).agg(F.sort_array(F.collect_list(F.struct("seen", "bigram"))).alias("all"))
         needed = F.floor(F.size("all") * (1 - threshold) + 1e-9).cast("int") + 1
-        return ordered.select(text, F.explode(F.slice("all.bigram", 1, needed)).alias("bigram"))
+        rarest = F.explode(F.slice("all.bigram", 1, needed)).alias("bigram")
+        return ordered.select(text, F.col("all.bigram").alias(f"{text}_bigrams"), rarest)
 
-    shared = F.size(F.array_intersect("_left", "_right"))
+    both = (f"{left_text}_bigrams", f"{right_text}_bigrams")
+    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
     return (
         rarest_bigrams(left, left_text)
         .join(rarest_bigrams(right, right_text), "bigram")
-        .select(left_text, right_text)
-        .distinct()
-        .withColumns({"_left": _bigrams(left_text), "_right": _bigrams(right_text)})
-        .select(left_text, right_text, (shared / (F.size("_left") + F.size("_right") - shared)).alias("similarity"))
+        .select(left_text, right_text, similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .distinct()
     )

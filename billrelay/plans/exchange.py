@@ -26,15 +26,24 @@ _FIXED_VALUES = {"bill_type": "1", "reim_flag": YES, "read_stas": NO, "rept_upld
 _INSURED, _SELF_FUNDED = "1", "2"
 
 
+def with_bill_record(ledger_rows: DataFrame, records: RecordReader) -> DataFrame:
+    """Ledger rows with the columns of their bill record; ``has_bill`` is null where there is none.
+
+    Every exchange table needs these, so a job joins them once.
+    """
+    bills = records("bill").drop("bill_date", "bill_time").withColumn("has_bill", F.lit(True))
+    return ledger_rows.join(bills, BILL_ID, "left")
+
+
 @dataclass(frozen=True)
 class ExchangeRows:
-    """The exchange rows of some ledger rows, each followed by its bill's ``bill_day``.
+    """The exchange rows of ``bills`` from :func:`with_bill_record`, each followed by its bill's ``bill_day``.
 
     Every row carries its bill's invoice, so a bill without a bill record gets no rows at all. The header
     and the relation also need the visit record.
     """
 
-    ledger_rows: DataFrame
+    bills: DataFrame
     records: RecordReader
     institution: Institution
     published_at: str
@@ -119,18 +128,16 @@ class ExchangeRows:
 
     def headerless(self) -> DataFrame:
         """The bills that get no header, with the ``reason``: 'no_bill' or else 'no_visit'."""
-        bills = self.records("bill").select(BILL_ID, F.lit(True).alias("has_bill"))
         visits = self.records("visit").select(VISIT_ID, F.lit(True).alias("has_visit"))
         reason = first_that_applies({"no_bill": F.isnull("has_bill"), "no_visit": F.isnull("has_visit")})
         return (
-            self.ledger_rows.join(bills, BILL_ID, "left")
-            .join(visits, VISIT_ID, "left")
+            self.bills.join(visits, VISIT_ID, "left")
             .select(BILL_ID, reason.alias("reason"), BILL_DAY)
             .where(F.col("reason").isNotNull())
         )
 
     def _invoiced(self) -> DataFrame:
-        return self.ledger_rows.join(self.records("bill").drop("bill_date", "bill_time"), BILL_ID)
+        return self.bills.where("has_bill")
 
     def _counts(self, table: str, name: str) -> DataFrame:
         return self.records(table).groupBy(RECORD_LAYOUTS[table].owner).agg(F.count("*").alias(name))

@@ -4,6 +4,8 @@ Every figure is computed exactly from the unrounded inputs and then rounded once
 from zero.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,21 +20,23 @@ def _as_integer(number: Column, places: int) -> Column:
     return (number * 10**places).cast("decimal(26,0)")
 
 
-def _rounded_ratio(dividend: Column, divisor: Column) -> Column:
-    """``dividend / (1000 * divisor)`` in cents for two integers; null for a zero divisor.
+def _share_of_pack(value: Column, times: Column) -> Column:
+    """``value * times / ykxs`` in cents, null for an empty pack.
 
-    Spark rounds a decimal quotient to as few as six places, and rounding that again would turn
-    0.00499999 into 0.01. Taking off the remainder first cuts the quotient exactly at the third place.
+    Spark keeps as few as six places of a decimal product or quotient, and rounding that again would turn
+    0.00499999 into 0.01. So the quotient is taken of integers and cut, exactly, after the third place.
+    Everyday figures fit into 64 bits; only the others pay for arithmetic on 38 digits.
     """
-    cut = dividend - F.try_mod(dividend, divisor)
-    return F.round(F.try_divide(cut, divisor * 1000), 2)
-
-
-def _share_of_pack(value: Column, times: Column) -> Column:
-    """``value * times / ykxs`` in cents, worked out on integers, which Spark multiplies without loss."""
     places = 2 * _LINE_SCALE
-    dividend = F.try_multiply(_as_integer(value, places), times)
-    return _rounded_ratio(dividend, _as_integer(F.col("ykxs"), places - 3))
+    scaled, divisor = _as_integer(value, places), F.nullif(_as_integer(F.col("ykxs"), places - 3), F.lit(0))
+
+    narrow = F.try_multiply(scaled.try_cast("bigint"), times)
+    wide = F.try_multiply(scaled, times)
+    cut = F.coalesce(
+        F.call_function("div", narrow, divisor.cast("bigint")) * Decimal("0.001"),
+        F.try_divide(wide - wide % divisor, divisor * 1000),
+    )
+    return F.round(cut, 2)
 
 
 def _net_pack_price() -> Column:

@@ -47,6 +47,13 @@ RULES = (
     Rule("surgery", INPATIENT, _EITHER, inpatient.surgeries),
 )
 
+# The extracts that each visit type's bills are built from.
+_SHARED_SOURCES = ("encounters", "insurer_records", "invoices", "diagnoses", "code_lists")
+SOURCES = {
+    OUTPATIENT: ("outpatient_settlements", "outpatient_lines", *_SHARED_SOURCES),
+    INPATIENT: ("inpatient_settlements", "inpatient_fees", "surgeries", *_SHARED_SOURCES),
+}
+
 
 def rules_for(table: str, classes: Collection[BillClass]) -> list[Rule]:
     """The table's rules that apply to any of these classes of bill."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
 from billrelay.functions.times import day_of
+from billrelay.runtime import in_parallel
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
 from billrelay.sources.layout import Layout
 from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
@@ -40,6 +42,10 @@ class Extracts:
             self._tables[table] = self._read(table)
         return self._tables[table]
 
+    def check(self, tables: Iterable[str]) -> None:
+        """Open these tables now, all at once, and fail if one does not have its layout."""
+        in_parallel(self.spark, [partial(self.__getitem__, table) for table in set(tables) - set(self._tables)])
+
     def _read(self, table: str) -> DataFrame:
         layout = HOSPITAL_LAYOUTS[table]
         rows = layout.check(self.spark.read.parquet(table_path(self.folder, table)))

@@ -78,6 +78,10 @@ class Ledger:
         """One row per bill of the window, in its present state."""
         return _furthest_entries(self.journal.read(window))
 
+    def rows_of(self, bills: DataFrame) -> DataFrame:
+        """The present rows of some bills, given by their id."""
+        return _furthest_entries(self.journal.read().join(bills, BILL_ID, "left_semi"))
+
     def left_by(self, run_id: str, window: DayWindow = ALL_DATES) -> DataFrame:
         """One row per bill that a run took, in the state in which the run left it."""
         return _furthest_entries(self.journal.read(window).where(F.col("run_id") == run_id))

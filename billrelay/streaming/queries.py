@@ -53,9 +53,8 @@ def stream_ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
     route = {"records": dump.read, "staging": staging, "exchange": exchange, "institution": INSTITUTION}
     replay(spark, {"ledger": dump.ledger}, partial(publish_ledger, **route, run_time=RUN_TIME))
 
-    delivered = staging.ledger.read().where(F.col("run_id").isNotNull())
     return (
-        with_tallies(delivered, exchange, ("file", "header", "fee"))
+        with_tallies(staging.ledger.read(), exchange, ("file", "header", "fee"))
         .groupBy("mdtrt_type", BILL_DAY)
         .agg(F.count("*").alias("bills"), *summed("file_rows", "header_rows", "fee_rows", "medfee_total", "fee_total"))
     )

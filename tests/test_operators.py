@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billrelay.operators.graphs import connected_components, follow_to_roots
 from billrelay.operators.intervals import MAX_PAIRED_PERIODS, Within, covering_periods, interval_join, period_totals
-from billrelay.operators.keyed import first_per_key, flag_first, lookup
+from billrelay.operators.keyed import first_per_key, flag_first, lookup, splittable_join
 from billrelay.operators.ordered import exact_percentiles, number_gaps, number_rows
 from billrelay.operators.rows import repeat_rows
 from billrelay.operators.similarity import similar_texts
@@ -23,13 +23,14 @@ ON = Within("account", "time", "start", "end")
 
 @contextmanager
 def settings(spark, values):
+    before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def test_first_per_key_sorts_nulls_first_and_skips_null_keys(spark):
@@ -49,17 +50,27 @@ def test_lookup_matches_a_blank_key_but_never_null(spark):
     assert bag(found, "link", "found.value") == {("", 1): 1000, (None, None): 1000, ("a", 3): 1000}
 
 
-def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark):
-    rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "if(id % 2 = 0, 7, id) AS link")
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, table: lookup(rows, "key", table, into="found", spread_by="id").select("id", "key", "found.*"),
+        lambda rows, table: splittable_join(rows, table, "key", "left"),
+    ],
+    ids=["lookup", "splittable_join"],
+)
+def test_spark_can_split_a_hot_key_even_between_two_aggregates(spark, join):
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
     table = spark.range(1000).groupBy(F.col("id").alias("key")).count()
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_scale):
-        found = lookup(rows, "link", table, into="found", spread_by="id").agg(F.sum("found.count"), F.sum("id"))
+        per_key = join(rows, table).groupBy("key").agg(F.sum("count").alias("count"), F.sum("id").alias("id"))
+        found = per_key.agg(F.sum("count"), F.sum("id"))
         assert found.collect() == [(100_500, sum(range(200_000)))]
     assert "skew=true" in physical_plan(found)
 
