@@ -6,6 +6,7 @@ them. The folder of extracts, including its staging dump, is never changed.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,11 @@ from billrelay.plans.records import is_reversal, is_self_funded
 from billrelay.plans.staging import build_records
 from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
 from billrelay.reports.tallies import per_scope, summed, with_tallies
-from billrelay.runtime import materialize, materialized, scratch_path
+from billrelay.runtime import in_parallel, materialize, materialized, scratch_path
 from billrelay.sources.database import ExchangeDatabase, embedded_database
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.extracts import Extracts, StagingDump
+from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
 from billrelay.sources.staging_layouts import (
     BILL_ID,
     INPATIENT_KEY,
@@ -135,14 +137,17 @@ def generate_rejects(
 
     Nothing is staged. The rejected rows themselves are written to the new table ``rejects_path``.
     """
-    extracts = Extracts(spark, folder)
+    extracts, path = Extracts(spark, folder), rejects_path or scratch_path(spark, "rejects")
+    extracts.check(HOSPITAL_LAYOUTS)
     bills = discover_bills(extracts, Scope.ALL, window)
     with materialized(plan_staging(bills, StagingDump(spark, folder).ledger, window)) as work:
-        rejects = stack(
-            as_rejects(table, rejected(build_records(extracts, work, table)))
-            for table in ("visit", "bill", "fee", "surgery")
-        )
-        stored = materialize(with_source_key(rejects, work), rejects_path)
+
+        def rejects(table: str) -> DataFrame:
+            return with_source_key(as_rejects(table, rejected(build_records(extracts, work, table))), work)
+
+        tables = ("fee", "visit", "bill", "surgery")
+        writes = (partial(materialize, rejects(table), f"{path}/part={table}") for table in tables)
+        stored = stack(in_parallel(spark, writes))
     return stored.groupBy(*SOURCE_KEY, "reason").agg(F.count("*").alias("rejected_rows"))
 
 

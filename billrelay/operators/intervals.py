@@ -21,6 +21,9 @@ from billrelay.operators.rows import stack
 _DAY_SLOTS = 256
 _UNDATED_SLOT = -1
 
+# A period's row is ids and times, some 200 bytes, so this many of its days come to about 100 MB.
+MAX_BROADCAST_DAYS = 500_000
+
 # Totals and counts pair a fact with its key's periods up to this many periods, and sweep beyond it.
 MAX_PAIRED_PERIODS = 64
 
@@ -49,11 +52,14 @@ def _non_empty(periods: DataFrame, on: Within) -> DataFrame:
 
 
 def interval_join(facts: DataFrame, periods: DataFrame, on: Within) -> DataFrame:
-    """One row for each fact and each period of its key that holds it. ``facts`` may be a stream.
+    """One row for each fact and each period of its key that holds it.
 
     The join runs on the key and the day, which splits a hot key and compares a fact only with the periods
     that touch its day. A period with an undated end takes every day, and an undated fact meets every
     period of its key, so the result is exact for any text.
+
+    Spark's size estimate knows nothing of the days into which the periods unfold. They are therefore
+    counted here, and broadcast only if they are few; otherwise both sides are shuffled and merged.
     """
     first_day, last_day = F.col("_first_day"), F.col("_last_day")
     own_days = F.when((last_day - first_day).between(0, _DAY_SLOTS - 1), F.sequence(first_day, last_day))
@@ -64,10 +70,11 @@ def interval_join(facts: DataFrame, periods: DataFrame, on: Within) -> DataFrame
         .withColumn("_day", F.explode(F.array_append(days, F.lit(None).cast("int"))))
         .withColumn("_slot", _slot(F.col("_day")))
     )
+    strategy = "broadcast" if period_days.count() <= MAX_BROADCAST_DAYS else "merge"
     time = F.rtrim(on.time)
     return (
         facts.withColumn("_slot", _slot(_day_number(on.time)))
-        .join(period_days, [on.key, "_slot"])
+        .join(period_days.hint(strategy), [on.key, "_slot"])
         .where(F.isnotnull(on.time) & (F.rtrim(on.start) <= time) & (time < F.rtrim(on.end)))
         .drop("_slot", "_day", "_first_day", "_last_day")
     )

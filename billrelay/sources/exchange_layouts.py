@@ -83,6 +83,14 @@ EXCHANGE_LAYOUTS = {
     layout.name: layout for layout in (HEADER, FILE, DIAGNOSIS, FEE, SURGERY, STATUS, RELATION)
 }
 
+
+def _by_own_id(layout: Layout, own_id: str) -> Layout:
+    return Layout(layout.name, layout.ddl.removeprefix(f"{BILL_ID} string, "), key=own_id, owner=own_id)
+
+
+# An insurer's status and relation tables may lack the bill's id. The ids of the bill record then stand in.
+WITHOUT_BILL_ID = {"status": _by_own_id(STATUS, "bill_stas_id"), "relation": _by_own_id(RELATION, "setl_rlts_id")}
+
 # What the tables are called in the insurer's database.
 DATABASE_TABLES = {
     "header": "mid_bsw_bill_mdtrt_info",

@@ -64,7 +64,7 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
     """The rows are those of the SQL, under the same column names."""
     columns, expected = run_sql(folder, sql)
     assert rows.columns == columns
-    assert bag(rows) == Counter(expected)
+    assert bag(rows) == Counter(expected), f"on the tables in {folder}"
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -11,7 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from billrelay.operators.graphs import connected_components, follow_to_roots
-from billrelay.operators.intervals import MAX_PAIRED_PERIODS, Within, covering_periods, interval_join, period_totals
+from billrelay.operators.intervals import (
+    MAX_BROADCAST_DAYS,
+    MAX_PAIRED_PERIODS,
+    Within,
+    covering_periods,
+    interval_join,
+    period_totals,
+)
 from billrelay.operators.keyed import first_per_key, flag_first, lookup, splittable_join
 from billrelay.operators.ordered import exact_percentiles, number_gaps, number_rows
 from billrelay.operators.rows import repeat_rows
@@ -107,10 +114,14 @@ def timeline(request, spark):
     )
 
 
-def test_interval_join_finds_exactly_the_pairs(timeline):
+@pytest.mark.parametrize("limit, strategy", [(MAX_BROADCAST_DAYS, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_interval_join_finds_exactly_the_pairs(timeline, monkeypatch, limit, strategy):
+    monkeypatch.setattr("billrelay.operators.intervals.MAX_BROADCAST_DAYS", limit)
     facts, periods, matches = timeline
     expected = Counter((period, *fact) for fact, holding in matches for period in holding)
-    assert bag(interval_join(facts, periods, ON), "period", *facts.columns) == expected
+    pairs = interval_join(facts, periods, ON)
+    assert bag(pairs, "period", *facts.columns) == expected
+    assert strategy in physical_plan(pairs)
 
 
 def test_period_totals_equal_the_sums_over_the_pairs(timeline):
