@@ -1,7 +1,7 @@
 """Following links to any depth in a logarithmic number of passes.
 
-Every pass is a join whose result is written to the shared scratch folder, which cuts the lineage.
-Neighbours are never collected into a list, so a node may have any number of them.
+Every pass is a join whose result is written to the shared scratch folder, which cuts the lineage, and
+is removed once it is superseded. Neighbours are never collected into a list, so a node may have any number.
 """
 
 from pyspark.sql import DataFrame
@@ -10,38 +10,41 @@ from pyspark.sql import functions as F
 from billrelay.functions.money import or_zero
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.rows import stack
-from billrelay.runtime import materialize
+from billrelay.runtime import Scratch
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for links of ``node`` and ``parent``, one link per node at most.
 
     A root is a parent that has no link itself. Root and depth are null for nodes whose path runs into
-    a loop. Each pass doubles the distance covered and rewrites only the nodes that are still under way.
+    a loop. Each pass doubles the distance covered by the nodes that are still under way.
     """
-    under_way = materialize(
-        links.select(
-            "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
-        )
+    first_steps = links.select(
+        "node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"), F.lit(False).alias("done")
     )
-    arrived: list[DataFrame] = []
-    waiting = under_way.count()
-    while True:
-        ahead = stack([under_way, *arrived]).select(F.struct("*").alias("ahead"))
-        moved = materialize(
-            under_way.join(ahead, F.col("root") == F.col("ahead.node"), "left").select(
-                "node",
-                F.coalesce("ahead.root", "root").alias("root"),
-                (F.col("depth") + or_zero("ahead.depth")).alias("depth"),
-                F.coalesce("ahead.done", F.lit(True)).alias("done"),
-            )
-        )
-        arrived.append(moved.where("done"))
-        under_way = moved.where(~F.col("done"))
-        waiting_before, waiting = waiting, under_way.count()
+    with Scratch(links.sparkSession) as scratch:
+        paths = scratch.keep(first_steps)
+        waiting_before, waiting = 0, paths.count()
         # A path to a root has a node at every depth, so after a pass without arrivals only loops are left.
-        if waiting in (0, waiting_before):
-            return stack([*arrived, under_way.select("node")]).drop("done")
+        while waiting not in (0, waiting_before):
+            paths = scratch.keep(stack([paths.where("done"), _twice_as_far(paths)]), instead_of=paths)
+            waiting_before, waiting = waiting, paths.where("NOT done").count()
+        ends = [F.when(F.col("done"), F.col(name)).alias(name) for name in ("root", "depth")]
+        return scratch.hand_over(paths).select("node", *ends)
+
+
+def _twice_as_far(paths: DataFrame) -> DataFrame:
+    ahead = paths.select(F.struct("*").alias("ahead"))
+    return (
+        paths.where("NOT done")
+        .join(ahead, F.col("root") == F.col("ahead.node"), "left")
+        .select(
+            "node",
+            F.coalesce("ahead.root", "root").alias("root"),
+            (F.col("depth") + or_zero("ahead.depth")).alias("depth"),
+            F.coalesce("ahead.done", F.lit(True)).alias("done"),
+        )
+    )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -77,11 +80,12 @@ def connected_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), until every component is a star around its smallest node.
     """
-    edges = materialize(
-        pairs.where(F.col(left) != F.col(right))
-        .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .distinct()
-    )
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with Scratch(pairs.sparkSession) as scratch:
+        edges = scratch.keep(
+            pairs.where(F.col(left) != F.col(right))
+            .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+            .distinct()
+        )
+        while not _only_stars(edges):
+            edges = scratch.keep(_small_star(_large_star(edges)), instead_of=edges)
+        return scratch.hand_over(edges).select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -7,13 +7,18 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+#: The most rows of keys that are sent to every executor; some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -81,15 +86,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder when all tasks run in this process, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="billrelay-", ignore_cleanup_errors=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="billrelay-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder().name
     return f"{shared.rstrip('/')}/billrelay-{purpose}-{uuid.uuid4().hex}"
 
 
@@ -105,13 +114,53 @@ def materialize(rows: DataFrame, path: str | None = None, reader: SparkSession |
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one block of work. Each gets a new shared folder, which goes when the block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._own_folders: dict[str, DataFrame | None] = {}
+
+    def keep(self, rows: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+        """:func:`materialize` rows, then release the table that they supersede, if it was made here."""
+        folder = scratch_path(self._spark, "step")
+        self._own_folders[folder] = None
+        table = self._own_folders[folder] = materialize(rows, folder, self._spark)
+        if instead_of is not None:
+            self.release(instead_of)
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that :meth:`keep` returned. Any other table is left alone."""
+        for folder, kept in list(self._own_folders.items()):
+            if kept is table:
+                self._remove(folder)
+
+    def hand_over(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because a result is read from it."""
+        self._own_folders = {folder: kept for folder, kept in self._own_folders.items() if kept is not table}
+        return table
+
+    def _remove(self, own_folder: str) -> None:
+        del self._own_folders[own_folder]
+        file_system, path = _file_system(self._spark, own_folder)
+        file_system.delete(path, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in list(self._own_folders):
+            self._remove(folder)
+
+
 @contextmanager
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, after which the folder made here is removed."""
-    spark = reader or rows.sparkSession
-    own_folder = scratch_path(spark, "step")
-    try:
-        yield materialize(rows, own_folder, spark)
-    finally:
-        file_system, path = _file_system(spark, own_folder)
-        file_system.delete(path, True)
+    with Scratch(reader or rows.sparkSession) as scratch:
+        yield scratch.keep(rows)
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Hint a table of keys for broadcast if ``count``, a bound on its rows, allows it; else it is shuffled."""
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
