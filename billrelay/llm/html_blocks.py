@@ -12,13 +12,15 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # HTML elements by how they hold text.
-_CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section".split())
+_CONTAINERS = frozenset(
+    "article aside center details dialog div fieldset footer form header main nav section td".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = (
     _CONTAINERS
     | _HEADINGS
     | set("address blockquote caption dd dl dt figcaption figure hgroup legend li menu ol p pre summary ul".split())
-    | set("table tbody td tfoot th thead tr".split())
+    | set("table tbody tfoot th thead tr".split())
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -42,6 +44,7 @@ _HEADER_WORDS = frozenset({"header"})
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -143,7 +146,9 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """A tag or comment that the page cuts off is still markup, where the base class would make it text."""
+        if not _MARKUP.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _step(self, parent: TagPath, tag: str, names: str) -> TagPath:
