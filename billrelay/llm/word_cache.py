@@ -35,10 +35,10 @@ def split_into_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The words of all texts, each with the white space before it, and the offsets of each text's words."""
     data, text_offsets = unpack(texts, np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
-    here, before, two_before = data[2:], data[1:-1], data[:-2]
-    cuts[2:-1] = ((here == _SPACE) | (here == _NEWLINE)) & (before > _SPACE)
-    doubtful = np.flatnonzero(cuts[2:-1] & (before >= 0x80))
-    cuts[doubtful + 2] = ~_IN_WIDE_SPACE[two_before[doubtful]]
+    here, before = data[1:], data[:-1]
+    cuts[1:-1] = ((here == _SPACE) | (here == _NEWLINE)) & (before > _SPACE)
+    doubtful = 1 + np.flatnonzero(cuts[1:-1] & (before >= 0x80))
+    cuts[doubtful] = ~_IN_WIDE_SPACE[data[doubtful - 2]]
     cuts[text_offsets] = True
     word_offsets = np.flatnonzero(cuts)
     return pack(data, word_offsets), np.searchsorted(word_offsets, text_offsets)
