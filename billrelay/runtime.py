@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -61,29 +62,45 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list
     return [action.result() for action in started]
 
 
-def _file_system(spark: SparkSession, folder: str):
+def file_system(spark: SparkSession, folder: str):
+    """The Hadoop file system that a path names, and the path as that file system takes it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder, with its parents, on whichever file system the path names."""
-    file_system, path = _file_system(spark, folder)
-    if not file_system.mkdirs(path):
+    files, path = file_system(spark, folder)
+    if not files.mkdirs(path):
         raise OSError(f"cannot create {folder}")
 
 
 def move_folder(spark: SparkSession, folder: str, target: str) -> None:
     """Give a folder a new, unused name on the same file system."""
-    file_system, path = _file_system(spark, folder)
-    if not file_system.rename(path, _file_system(spark, target)[1]):
+    files, path = file_system(spark, folder)
+    if not files.rename(path, file_system(spark, target)[1]):
         raise OSError(f"cannot move {folder} to {target}")
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, path = _file_system(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    files, path = file_system(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(path) or []]
+
+
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, float]:
+    """The names that match a glob pattern, each with the second at which it was last written."""
+    files, path = file_system(spark, pattern)
+    return {status.getPath().getName(): status.getModificationTime() / 1000 for status in files.globStatus(path) or []}
+
+
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when one of the files or folders is replaced, or gains or loses data."""
+    facts = []
+    for name in paths:
+        files, path = file_system(spark, name)
+        facts.append((name, files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()))
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
 
 
 @cache
@@ -143,8 +160,8 @@ class Scratch:
 
     def _remove(self, own_folder: str) -> None:
         del self._own_folders[own_folder]
-        file_system, path = _file_system(self._spark, own_folder)
-        file_system.delete(path, True)
+        files, path = file_system(self._spark, own_folder)
+        files.delete(path, True)
 
     def __enter__(self) -> Scratch:
         return self
