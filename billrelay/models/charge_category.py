@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,16 +50,22 @@ class ChargeCategoryModel:
     pipeline: PipelineModel | None
 
     @classmethod
-    def fit(cls, items: DataFrame) -> ChargeCategoryModel:
-        """Learn from those of :func:`charged_items` that have a ``known_category``."""
-        known = items.where(F.isnotnull("known_category"))
-        categories = StringIndexer(inputCol="known_category", outputCol="label").fit(known)
-        if not categories.labels:
+    def fit(cls, items: DataFrame, max_categories: int = 100) -> ChargeCategoryModel:
+        """Learn from those of :func:`charged_items` that have a ``known_category``.
+
+        The model takes 256 KB per category, and a dirty column may have any number. So it learns the
+        ``max_categories`` that have the most items; an insurer's own list has a dozen or two.
+        """
+        counts = items.where(F.isnotnull("known_category")).groupBy("known_category").count()
+        labels = [row[0] for row in counts.orderBy(F.desc("count"), "known_category").take(max_categories)]
+        if not labels:
             return cls(None)
+        known = items.where(F.col("known_category").isin(labels))
+        categories = StringIndexerModel.from_labels(labels, inputCol="known_category", outputCol="label")
         stages = [
             HashingTF(inputCol="grams", outputCol="features", numFeatures=_HASHED_GRAMS, binary=True),
             NaiveBayes(smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
+            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
         ]
         return cls(Pipeline(stages=stages).fit(_with_grams(categories.transform(known))))
 

@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.operators.keyed import KEY, lookup
+from billrelay.operators.keyed import KEY, lookup, splittable_join
+from billrelay.operators.rows import stack
+from billrelay.runtime import materialize
+
+_LONGEST_PAIRED = 64
+_ROUNDING = 1e-9
 
 
 def character_grams(text: Column, length: int) -> Column:
@@ -21,30 +26,53 @@ def _bigrams(text: str) -> Column:
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every pair of a left and a right text whose bigrams have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    Each side is one column of text. Copies are removed first. With bigrams ordered rarest first, two
-    texts can only reach the threshold if they share one of their first few, so just those are joined on
-    (the prefix filter of Chaudhuri et al., 2006). The filter is exact: no pair is missed.
+    Each side is one column of text. Copies are removed first. With bigrams ordered rarest first, two similar
+    texts have their first two common bigrams among their first few, so they are joined on pairs of those, which
+    far fewer texts share than single ones. A match must also leave both texts enough bigrams to reach the
+    threshold (the prefix, length and position filters of Xiao et al., 2008). Each pair that is left is scored
+    once. The filters are exact: no pair is missed.
     """
     (left_text,), (right_text,) = left.columns, right.columns
+    texts = stack(rows.toDF("text").withColumn("side", F.lit(side)) for side, rows in enumerate((left, right)))
+    bigrams = texts.distinct().withColumn("bigram", F.explode(_bigrams("text")))
+    frequencies = bigrams.groupBy(F.col("bigram").alias(KEY)).count()
+    ordered = materialize(
+        lookup(bigrams, "bigram", frequencies, into="seen", spread_by="text")
+        .groupBy("side", "text")
+        .agg(F.sort_array(F.collect_list(F.struct("seen", "bigram")))["bigram"].alias("bigrams"))
+    )
+    lefts, rights = (ordered.where(F.col("side") == side).select("text", "bigrams") for side in (0, 1))
 
-    def bigram_rows(texts: DataFrame, text: str) -> DataFrame:
-        return texts.distinct().select(text, F.explode(_bigrams(text)).alias("bigram"))
+    needed = threshold / (1 + threshold) * (F.col("left_size") + F.col("right_size")) - _ROUNDING
+    pairs = (
+        _signatures(lefts, threshold)
+        .toDF("signature", left_text, "left_size", "left_reach")
+        .join(_signatures(rights, threshold).toDF("signature", right_text, "right_size", "right_reach"), "signature")
+        .where(F.least("left_reach", "right_reach") >= needed)
+        .select(left_text, right_text)
+        .distinct()
+    )
+    pairs = splittable_join(pairs, lefts.toDF(left_text, "left_bigrams"), left_text)
+    pairs = splittable_join(pairs, rights.toDF(right_text, "right_bigrams"), right_text)
+    both = ("left_bigrams", "right_bigrams")
+    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
+    return pairs.select(left_text, right_text, similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 
-    frequencies = bigram_rows(right, right_text).groupBy(F.col("bigram").alias(KEY)).count()
 
-    def rarest_bigrams(texts: DataFrame, text: str) -> DataFrame:
-        counted = lookup(bigram_rows(texts, text), "bigram", frequencies, into="seen", spread_by=text)
-        ordered = counted.groupBy(text).agg(F.sort_array(F.collect_list(F.struct("seen", "bigram"))).alias("all"))
-        needed = F.floor(F.size("all") * (1 - threshold) + 1e-9).cast("int") + 1
-        rarest = F.explode(F.slice("all.bigram", 1, needed)).alias("bigram")
-        return ordered.select(text, F.col("all.bigram").alias(f"{text}_bigrams"), rarest)
+def _signatures(texts: DataFrame, threshold: float) -> DataFrame:
+    """Each text's signatures, with its size and the most bigrams that it can share if the signature's come first.
 
-    both = (f"{left_text}_bigrams", f"{right_text}_bigrams")
-    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
+    A text that is short enough to match on one bigram also signs with single ones. So does one that could match
+    a very long text, which has too many pairs and signs with single bigrams only.
+    """
+    size, first, second = F.size("bigrams"), F.col("first"), F.col("second")
+    fewest_shared = F.greatest(F.ceil(size * threshold - _ROUNDING).cast("int"), F.lit(1))
+    may_skip = size - fewest_shared
+    signs_singly = (fewest_shared == 1) | (size >= _LONGEST_PAIRED * threshold)
+    seconds = F.slice("bigrams", first + 2, F.when(size <= _LONGEST_PAIRED, may_skip - first + 1).otherwise(0))
     return (
-        rarest_bigrams(left, left_text)
-        .join(rarest_bigrams(right, right_text), "bigram")
-        .select(left_text, right_text, similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .distinct()
+        texts.select("*", F.posexplode(F.slice("bigrams", 1, may_skip + 1)).alias("first", "lead"))
+        .select("*", F.posexplode(F.array_prepend(seconds, "")).alias("second", "follower"))
+        .where((second > 0) | signs_singly)
+        .select(F.concat_ws(" ", "lead", "follower"), "text", size, size - first - F.greatest(second - 1, F.lit(0)))
     )
