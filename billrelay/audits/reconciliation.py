@@ -14,8 +14,6 @@ from billrelay.plans.pricing import priced_lines
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 
-_FEE_SIDES = {"hospital": HOSPITAL_SIDE, "insurer": INSURER_SIDE}
-
 # The payments of an insurer settlement that together make up the bill.
 _PAYMENTS = ("hifp_pay", "oth_pay", "acct_pay", "psn_cash_pay")
 
@@ -23,13 +21,11 @@ _PAYMENTS = ("hifp_pay", "oth_pay", "acct_pay", "psn_cash_pay")
 def inpatient_totals(extracts: Extracts) -> DataFrame:
     """Each settled inpatient bill's total beside the hospital's and the insurer's lines of its period."""
     settlements = inpatient_settlements(extracts).where("is_settled")
-    lines = stack(
-        extracts["inpatient_fees"].selectExpr(
-            "syxh AS admission", f"{time} AS time", f"1 AS {side}_lines", f"{amount} AS {side}_total"
-        )
-        for side, (time, _, _, amount) in _FEE_SIDES.items()
-    )
-    counts, totals = ([f"{side}_{measure}" for side in _FEE_SIDES] for measure in ("lines", "total"))
+    counts, totals = ["hospital_lines", "insurer_lines"], ["hospital_total", "insurer_total"]
+    as_hospital_has_it = f"{HOSPITAL_SIDE.time}, 1, 0, {HOSPITAL_SIDE.amount}, NULL"
+    as_insurer_has_it = f"{INSURER_SIDE.time}, 0, 1, NULL, {INSURER_SIDE.amount}"
+    both_sides = f"stack(2, {as_hospital_has_it}, {as_insurer_has_it}) AS (time, {', '.join(counts + totals)})"
+    lines = extracts["inpatient_fees"].selectExpr("syxh AS admission", both_sides)
     sums = period_totals(lines, settlements, Within("admission", "time"), "settlement", counts + totals)
     return (
         settlements.join(sums, "settlement", "left")
