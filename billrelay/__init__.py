@@ -3,10 +3,12 @@
 from billrelay.jobs.generate import generate
 from billrelay.jobs.publish import publish
 from billrelay.jobs.relay import Relay
+from billrelay.jobs.repair import repair
 from billrelay.parameters import DayWindow, Institution, Scope
 from billrelay.runtime import build_session
 from billrelay.sources.database import Database, ExchangeDatabase
 from billrelay.sources.extracts import Extracts
+from billrelay.sources.hospital_systems import SystemDatabase, SystemExport
 from billrelay.sources.stores import ExchangeStore, StagingStore
 
 __all__ = [
@@ -19,7 +21,10 @@ __all__ = [
     "Relay",
     "Scope",
     "StagingStore",
+    "SystemDatabase",
+    "SystemExport",
     "build_session",
     "generate",
     "publish",
+    "repair",
 ]

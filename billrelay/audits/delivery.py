@@ -1,42 +1,124 @@
-"""Checking the exchange tables against each other and against the ledger, after bills were published."""
+"""Checking what the exchange holds against the ledger and the staged records, row by row and in both directions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.codes import PUBLISHED
 from billrelay.functions.money import or_zero
-from billrelay.operators.rows import all_that_apply
-from billrelay.parameters import DayWindow
-from billrelay.reports.tallies import with_tallies
-from billrelay.sources.staging_layouts import BILL_ID
-from billrelay.sources.stores import ExchangeStore
+from billrelay.operators.keyed import KEY, lookup
+from billrelay.operators.rows import all_that_apply, stack
+from billrelay.parameters import ALL_DATES, DayWindow, Institution
+from billrelay.plans.exchange import ExchangeRows, RecordReader, with_bill_record
+from billrelay.sources.exchange_layouts import AMOUNTS, ANNOUNCED_COUNTS, CONTROL, EXCHANGE_LAYOUTS, ROW_IDS
+from billrelay.sources.staging_layouts import BILL_ID, VISIT_ID
+
+_BY_BILL_RECORD = ("status", "relation")
+_INVOICE = "if(rtrim(bill_code) != '' AND rtrim(bill_no) != '', to_json(array(bill_code, bill_no)), NULL)"
+_SPREAD = "row_id, bill_no, amount, crte_time"
+# No control column depends on who delivers.
+_ANYONE = Institution("", "", "", "")
+
+
+def control_rows(read: Callable[[str], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """The seven exchange tables' control columns, stacked, and the bill's id where a table has it."""
+
+    def of(table: str) -> DataFrame:
+        rows = read(table)
+        absent = {name: F.lit(None).cast("string") for name in (*CONTROL.columns, BILL_ID) if name not in rows.columns}
+        values = {"exchange_table": f"'{table}'", "row_id": ROW_IDS[table], "amount": AMOUNTS.get(table)}
+        return CONTROL.conform(rows.withColumns(absent), values, nullable=CONTROL.columns, keep=(BILL_ID, *keep))
 
-# Each child table with the header column that announces its number of rows.
-_ANNOUNCED = {"diagnosis": "diag_info_count", "fee": "fee_detl_count", "surgery": "oprn_info_count"}
-_ONE_PER_BILL = ("header", "file", "status", "relation")
+    return stack(map(of, EXCHANGE_LAYOUTS))
 
 
-def delivery_findings(ledger: DataFrame, exchange: ExchangeStore, window: DayWindow) -> DataFrame:
-    """One row per bill of the window and ``finding``; a bill that was delivered in full has none.
+def with_owner(delivered: DataFrame, ledger: DataFrame, records: RecordReader) -> DataFrame:
+    """Control rows with ``setl_bill_id``, that of the ledger row which owns them; null for an orphan.
 
-    * 'no_header', 'no_file', 'no_status', 'no_relation': a published bill lacks that row;
-    * 'doubled': the bill has one of those rows more than once;
-    * 'diagnosis_count', 'fee_count', 'surgery_count': its header announces another number of rows;
-    * 'unfinished': the exchange has rows of a bill that the ledger does not show as published.
+    A row belongs to the bill whose id or visit id it carries. A status or relation row with neither belongs to
+    the bill whose bill record names it or, failing that, to the owner of a file row with its invoice. Among
+    several, the smallest id wins.
     """
-    announced = exchange.read("header", window).groupBy(BILL_ID).agg(*(F.max(c).alias(c) for c in _ANNOUNCED.values()))
-    bills = ledger.where(window.holds("bill_time")).join(announced, BILL_ID, "left")
+    table = F.col("exchange_table")
+    label = F.col(BILL_ID) if BILL_ID in delivered.columns else F.lit(None).cast("string")
+    reference = (
+        F.when(table.isin(*ANNOUNCED_COUNTS), F.concat(F.lit("visit:"), VISIT_ID))
+        .when(~table.isin(*_BY_BILL_RECORD), F.concat(F.lit("bill:"), "row_id"))
+        .otherwise(F.coalesce(F.concat(F.lit("bill:"), label), F.concat(table, F.lit(":"), "row_id")))
+    )
+    ids = {"bill": BILL_ID, "visit": VISIT_ID, **{name: ROW_IDS[name] for name in _BY_BILL_RECORD}}
+    references = F.explode(F.array(*(F.concat(F.lit(f"{kind}:"), column) for kind, column in ids.items())))
+    owners = with_bill_record(ledger, records).select(references.alias(KEY), BILL_ID)
+    files = delivered.where(table == "file").selectExpr(f"{_INVOICE} AS {KEY}", f"row_id AS {BILL_ID}")
+
+    def smallest(candidates: DataFrame) -> DataFrame:
+        return candidates.where(F.isnotnull(KEY)).groupBy(KEY).agg(F.min(BILL_ID).alias("owner"))
+
+    rows = delivered.where(table.isin(*EXCHANGE_LAYOUTS)).select(*CONTROL.columns, reference.alias("reference"))
+    rows = lookup(rows, "reference", smallest(owners), into="named", spread_by=_SPREAD)
+    unclaimed_invoice = f"if(named IS NULL AND exchange_table IN {_BY_BILL_RECORD}, {_INVOICE}, NULL)"
+    filed = smallest(files.join(ledger, BILL_ID, "left_semi"))
+    rows = lookup(rows, unclaimed_invoice, filed, into="filed", spread_by=_SPREAD)
+    return rows.select(*CONTROL.columns, F.coalesce("named.owner", "filed.owner").alias(BILL_ID))
+
 
+def delivery_findings(
+    ledger: DataFrame, records: RecordReader, owned: DataFrame, window: DayWindow = ALL_DATES
+) -> DataFrame:
+    """One row per bill, exchange table, row id and ``finding``, for delivered rows from :func:`with_owner`.
+
+    A published bill that still has its bill record is *due* the rows that publishing it again would give.
+
+    * 'missing': a due row is not there;
+    * 'unexpected': such a bill has a row that is not due;
+    * 'changed': a copy of a due row has another amount, invoice code or invoice number;
+    * 'doubled': a row is there more than once;
+    * 'miscounted': a published bill's header announces other numbers of rows than are due or, if its staged
+      records are gone, than were delivered;
+    * 'unfinished': the row's bill is not published according to the ledger;
+    * 'orphan': no ledger row owns the row. Orphans are listed whatever the window.
+    """
+    bills = with_bill_record(ledger.where(window.holds("bill_time")), records)
     published = F.col("upload_stas") == PUBLISHED
+    due = control_rows(ExchangeRows(bills.where(published), records, _ANYONE, "").table)
+
+    content = F.xxhash64(F.to_json(F.struct("bill_code", "bill_no", "amount")))
+    announced = _counts_digest([or_zero(name) for name in ANNOUNCED_COUNTS.values()])
+    copies = (
+        stack([owned.withColumn("is_due", F.lit(False)), due.withColumn("is_due", F.lit(True))])
+        .groupBy(BILL_ID, "exchange_table", "row_id")
+        .agg(
+            F.count_if("is_due").alias("due_rows"),
+            F.count_if(~F.col("is_due")).alias("delivered_rows"),
+            (F.min(content) != F.max(content)).alias("contents_differ"),
+            (F.min(announced) != F.max(announced)).alias("counts_differ"),
+            F.min(announced).alias("announced"),
+        )
+    )
+    children = _counts_digest([F.count_if(F.col("exchange_table") == table) for table in ANNOUNCED_COUNTS])
+    facts = bills.join(owned.groupBy(BILL_ID).agg(children.alias("children")), BILL_ID, "left")
+    facts = facts.select(F.col(BILL_ID).alias(KEY), "upload_stas", "has_bill", "children")
+
+    is_due = F.col("due_rows") > 0
+    miscounted = F.col("counts_differ") | (F.isnull("has_bill") & (F.col("announced") != F.col("children")))
     findings = {
-        **{f"no_{table}": published & (F.col(f"{table}_rows") == 0) for table in _ONE_PER_BILL},
-        "doubled": F.greatest(*(f"{table}_rows" for table in _ONE_PER_BILL)) > 1,
-        **{
-            f"{table}_count": (F.col("header_rows") > 0) & (or_zero(count) != F.col(f"{table}_rows"))
-            for table, count in _ANNOUNCED.items()
-        },
-        "unfinished": ~published & (F.greatest(*(f"{table}_rows" for table in exchange.layouts)) > 0),
+        "missing": F.col("delivered_rows") == 0,
+        "unexpected": published & F.col("has_bill") & ~is_due,
+        "changed": is_due & F.col("contents_differ"),
+        "doubled": F.col("delivered_rows") > 1,
+        "miscounted": published & (F.col("exchange_table") == "header") & miscounted,
+        "unfinished": ~published,
+        "orphan": F.isnull(BILL_ID),
     }
-    return with_tallies(bills, exchange, list(exchange.layouts), window).select(
-        BILL_ID, "mdtrt_type", "upload_stas", F.explode(all_that_apply(findings)).alias("finding")
+    return (
+        lookup(copies, BILL_ID, facts, into="bill", spread_by="row_id")
+        .where(F.isnotnull("bill") | F.isnull(BILL_ID))
+        .select("*", "bill.*")
+        .withColumn("finding", F.explode(all_that_apply(findings)))
+        .select(BILL_ID, "upload_stas", "exchange_table", "row_id", "finding", "due_rows", "delivered_rows")
     )
+
+
+def _counts_digest(counts: Sequence[Column]) -> Column:
+    return F.xxhash64(*(count.cast("bigint") for count in counts))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billrelay.audits import reconciliation, source_data, staged_data
-from billrelay.sources.extracts import Extracts, StagingDump
+from billrelay.audits import delivery, reconciliation, source_data, staged_data
+from billrelay.runtime import materialize
+from billrelay.sources.extracts import Extracts, StagingDump, read_delivered_rows
 
 
 def blocked_settlements(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +69,13 @@ def ledger_source_drift(spark: SparkSession, folder: str) -> DataFrame:
     return staged_data.source_drift(Extracts(spark, folder), StagingDump(spark, folder).ledger)
 
 
+def verify_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the folder's exchange that are missing, doubled, changed, miscounted or should not be there."""
+    dump = StagingDump(spark, folder)
+    owned = materialize(delivery.with_owner(read_delivered_rows(spark, folder), dump.ledger, dump.read))
+    return delivery.delivery_findings(dump.ledger, dump.read, owned)
+
+
 def reconcile_inpatient_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each inpatient settlement's total against the hospital's and the insurer's lines of its period."""
     return reconciliation.inpatient_totals(Extracts(spark, folder))

@@ -1,22 +1,24 @@
 """Checks on the hospital's extracts, before anything is staged."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.codes import INPATIENT, OUTPATIENT
+from billrelay.codes import INPATIENT, OUTPATIENT, VISIT_WITHDRAWN
 from billrelay.functions.money import total
-from billrelay.functions.text import code_or_null, whole_number
+from billrelay.functions.text import code_or_null, is_blank, whole_number
 from billrelay.functions.times import standard_time
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.ordered import number_gaps, number_rows
 from billrelay.operators.rows import all_that_apply, first_that_applies, stack
 from billrelay.operators.summaries import labelled_aggregates, sums_where
+from billrelay.plans import inpatient, outpatient
 from billrelay.plans.catalogue import with_catalogue_entry
 from billrelay.plans.discovery import INSURED_NEEDS, REVERSAL_NEEDS, classify_inpatient, classify_outpatient
-from billrelay.plans.records import INSURER_AMOUNTS, INSURER_VISIT_COLUMNS
+from billrelay.plans.records import INSURER_AMOUNTS
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.hospital_layouts import SOURCE_TIME_COLUMNS
@@ -55,11 +57,11 @@ def blocked_settlements(extracts: Extracts) -> DataFrame:
     """The settled settlements that no window would ever find due, each with the first ``reason`` why."""
     receipts = extracts.registrations.select(F.rtrim("jssjh").alias(KEY)).distinct()
     admissions = extracts.admissions.select(F.col("xh").alias(KEY))
-    outpatient, inpatient = _classified(extracts)
+    at_clinic, on_ward = _classified(extracts)
     settlements = stack(
         [
-            lookup(outpatient, "registration_receipt", receipts, into="encounter", spread_by="receipt"),
-            lookup(inpatient, "admission", admissions, into="admitted", spread_by="settlement"),
+            lookup(at_clinic, "registration_receipt", receipts, into="encounter", spread_by="receipt"),
+            lookup(on_ward, "admission", admissions, into="admitted", spread_by="settlement"),
         ]
     )
     reason = first_that_applies(
@@ -80,42 +82,65 @@ def blocked_settlements(extracts: Extracts) -> DataFrame:
 def missing_evidence(extracts: Extracts) -> DataFrame:
     """One row per settled settlement that fits no class and piece of evidence that is ``missing``.
 
-    The pieces are those of the class that the settlement's own payer and status codes suggest.
+    The pieces are those of the class that the settlement's own payer and status codes suggest. A reversal's are
+    filed under its original, ``original_sjh`` or ``original_xh``, and an inpatient's visit under ``syxh``. A
+    reversal that names no original can never get them, and misses 'no_original' instead.
     """
 
     def absent(*needs: str) -> Column:
         return all_that_apply({need.replace("has_", ""): ~F.col(need) for need in needs})
 
+    names_no_original = is_blank("original_receipt") & F.isnull("original_settlement")
     pieces = (
         F.when(F.col("is_self_funded"), absent("has_invoice"))
+        .when(F.col("is_reversal") & names_no_original, F.array(F.lit("no_original")))
         .when(F.col("is_reversal"), absent(*REVERSAL_NEEDS))
         .otherwise(absent(*INSURED_NEEDS))
     )
+    keys = ("receipt AS sjh", "settlement AS xh", "admission AS syxh")
+    originals = ("nullif(original_receipt, '') AS original_sjh", "original_settlement AS original_xh")
     return (
         stack(_classified(extracts))
         .where(~F.col("has_evidence"))
         .withColumn("missing", F.explode(pieces))
-        .selectExpr("mdtrt_type", "receipt AS sjh", "settlement AS xh", "missing", "settled_at", "bill_total AS zje")
+        .selectExpr("mdtrt_type", *keys, *originals, "missing", "settled_at", "bill_total AS zje")
     )
 
 
 def repeated_answers(extracts: Extracts) -> DataFrame:
     """The visits, settlements and cancellations that the insurer sent more than once for the same thing.
 
-    Staging takes the values of ``first_xh``, and repeats an outpatient's fee lines once per answer.
-    ``conflicting`` is true where the answers are not all alike.
+    The thing is what staging looks an answer up by: a receipt, a visit's admission, or else a settlement. Staging
+    takes the values of ``first_xh``, and repeats an outpatient's fee lines once per answer. It skips the inpatient
+    visits that are withdrawn or have no status; ``skipped`` counts them. ``conflicting`` is true where the
+    other answers differ in any column that staging copies.
     """
-    subject = ("kind", "rtrim(sjh) AS sjh", "syxh", "jsxh")
-    content = F.struct(*INSURER_VISIT_COLUMNS.values(), "ybdjzt", "setl_id", *INSURER_AMOUNTS.values())
+    kind = F.col("kind")
+    is_visit, payments = kind == "visit", ("setl_id", *INSURER_AMOUNTS.values())
+
+    def subject(key: str, applies: Column, visit_columns: Iterable[str], counts: Column) -> Column:
+        keys = {"sjh": F.rtrim("sjh"), "syxh": F.col("syxh"), "jsxh": F.col("jsxh")}
+        copied = F.when(is_visit, F.to_json(F.struct(*dict.fromkeys(visit_columns))))
+        copied = copied.when(kind == "settlement", F.to_json(F.struct(*payments)))
+        own_key = (F.when(applies & F.lit(name == key), value).alias(name) for name, value in keys.items())
+        return F.struct(*own_key, F.when(counts, F.xxhash64(copied)).alias("content"))
+
+    always, stay_columns = F.lit(True), inpatient.INSURER_VISIT_COLUMNS.values()
+    subjects = F.array(
+        subject("sjh", always, outpatient.INSURER_VISIT_COLUMNS.values(), always),
+        subject("syxh", is_visit, stay_columns, F.col("ybdjzt") != VISIT_WITHDRAWN),
+        subject("jsxh", ~is_visit, stay_columns, always),
+    )
     return (
         extracts.insurer("visit", "settlement", "cancellation")
+        .select("kind", "xh", F.inline(subjects))
         .dropna(how="all", subset=["sjh", "syxh", "jsxh"])
-        .withColumn("content", F.xxhash64(F.to_json(content)))
-        .groupBy(*map(F.expr, subject))
+        .groupBy("kind", "sjh", "syxh", "jsxh")
         .agg(
             F.count("*").alias("answers"),
-            F.min("xh").alias("first_xh"),
-            (F.min("content") != F.max("content")).alias("conflicting"),
+            F.count_if(F.isnull("content")).alias("skipped"),
+            F.min(F.when(F.isnotnull("content"), F.col("xh"))).alias("first_xh"),
+            (~F.min("content").eqNullSafe(F.max("content"))).alias("conflicting"),
         )
         .where(F.col("answers") > 1)
     )

@@ -226,13 +226,14 @@ WITH pieces AS (
     SELECT kind, {trim("sjh")} AS sjh, jsxh FROM insurer_records UNION ALL
     SELECT 'invoice', {trim("sjh")}, jsxh FROM invoices
 ), settlements AS (
-    SELECT '1' AS mdtrt_type, {trim("s.sjh")} AS sjh, NULL::BIGINT AS xh, {standard("sfrq")} AS settled_at,
+    SELECT '1' AS mdtrt_type, {trim("s.sjh")} AS sjh, NULL::BIGINT AS xh, NULL::BIGINT AS syxh,
+        nullif({trim("s.tsjh")}, '') AS original_sjh, NULL::BIGINT AS original_xh, {standard("sfrq")} AS settled_at,
         zje, {trim("ybdm")} = '001' AS self_funded, jlzt = 2 AS reversal,
         ARRAY(SELECT kind FROM pieces p WHERE p.sjh = {trim("s.sjh")})
         || ARRAY(SELECT 'original_' || kind FROM pieces p WHERE p.sjh = {trim("s.tsjh")}) AS present
     FROM outpatient_settlements s WHERE ybjszt = 2
     UNION ALL
-    SELECT '2', NULL, xh, {standard("jsrq")}, zje, {trim("ybdm")} = '101', jlzt = 1,
+    SELECT '2', NULL, xh, syxh, NULL, hcxh, {standard("jsrq")}, zje, {trim("ybdm")} = '101', jlzt = 1,
         ARRAY(SELECT kind FROM pieces p WHERE p.jsxh = s.xh AND kind <> 'visit')
         || ARRAY(SELECT 'original_' || kind FROM pieces p WHERE p.jsxh = s.hcxh AND kind <> 'visit')
         || if(EXISTS (FROM insurer_records v WHERE kind = 'visit' AND v.syxh = s.syxh AND ybdjzt <> 2),
@@ -243,20 +244,109 @@ WITH pieces AS (
         ['original_visit', 'original_cancellation', 'original_invoice'] AS as_reversal
     FROM settlements
 )
-SELECT mdtrt_type, sjh, xh, missing, settled_at, zje FROM (
-    SELECT *, unnest(if(self_funded, ['invoice'], if(reversal, as_reversal, as_insured))) AS missing
+SELECT mdtrt_type, sjh, xh, syxh, original_sjh, original_xh, missing, settled_at, zje FROM (
+    SELECT *, unnest(CASE
+        WHEN self_funded THEN ['invoice']
+        WHEN reversal AND original_sjh IS NULL AND original_xh IS NULL THEN ['no_original']
+        WHEN reversal THEN as_reversal ELSE as_insured END) AS missing
     FROM needs WHERE NOT list_has_all(present, as_insured) AND NOT list_has_all(present, as_reversal)
 ) WHERE NOT list_contains(present, missing)"""
 
-REPEATED_ANSWERS = f"""
-SELECT kind, {trim("a.sjh")} AS sjh, syxh, jsxh, count(*) AS answers, min(xh) AS first_xh,
-    count(DISTINCT (
-        mdtrt_id, insutype, psn_no, insuplc_admdvs, begntime, med_type, matn_type, birctrl_type, ybdjzt,
-        setl_id, fulamt_ownpay_amt, hifp_pay, oth_pay, acct_pay, psn_cash_pay, psn_part_amt, inscp_scp_amt
-    )) > 1 AS conflicting
-FROM insurer_records a
-WHERE kind IN ('visit', 'settlement', 'cancellation') AND (a.sjh NOTNULL OR syxh NOTNULL OR jsxh NOTNULL)
-GROUP BY ALL HAVING count(*) > 1"""
+_VISIT = "mdtrt_id, insutype, psn_no, insuplc_admdvs, begntime, med_type, matn_type, birctrl_type"
+_PAID = """if(kind = 'settlement', (
+    setl_id, fulamt_ownpay_amt, hifp_pay, oth_pay, acct_pay, psn_cash_pay, psn_part_amt, inscp_scp_amt
+), NULL)"""
+
+REPEATED_ANSWERS = " UNION ALL ".join(
+    f"""SELECT kind, {keys}, count(*) AS answers, count(*) - {count(taken)} AS skipped,
+        min(xh) FILTER ({taken}) AS first_xh, count(DISTINCT row({copied})) FILTER ({taken}) > 1 AS conflicting
+    FROM insurer_records a WHERE kind IN ({kinds}) AND a.{key} IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+    for key, keys, kinds, taken, copied in (
+        (
+            "sjh",
+            f"{trim('a.sjh')} AS sjh, NULL::BIGINT AS syxh, NULL::BIGINT AS jsxh",
+            "'visit', 'settlement', 'cancellation'",
+            "true",
+            f"if(kind = 'visit', ({_VISIT}, ipt_otp_no), NULL), {_PAID}",
+        ),
+        (
+            "syxh",
+            "NULL, syxh, NULL",
+            "'visit'",
+            "ybdjzt <> 2",
+            f"""{_VISIT}, endtime, fetts, geso_val, fetus_cnt, dscg_way, die_date, ipt_no, medrcdno, atddr_no,
+                chfpdr_name, adm_dept_codg, dscg_dept_codg""",
+        ),
+        ("jsxh", "NULL, NULL, jsxh", "'settlement', 'cancellation'", "true", _PAID),
+    )
+)
+
+OWNED_ROWS = f"""
+SELECT d.*, CASE
+    WHEN exchange_table IN ('header', 'file') THEN (SELECT l.setl_bill_id FROM ledger l WHERE l.setl_bill_id = row_id)
+    WHEN exchange_table IN ('status', 'relation') THEN coalesce(
+        (SELECT min(l.setl_bill_id) FROM ledger l JOIN (
+            SELECT record_id, 'status' AS names, bill_stas_id AS id FROM staged_records WHERE kind = 'bill' UNION ALL
+            SELECT record_id, 'relation', setl_rlts_id FROM staged_records WHERE kind = 'bill'
+        ) ON record_id = l.setl_bill_id WHERE names = d.exchange_table AND id = d.row_id),
+        (SELECT min(l.setl_bill_id) FROM delivered_rows f JOIN ledger l ON l.setl_bill_id = f.row_id
+        WHERE f.exchange_table = 'file' AND f.bill_code = d.bill_code AND f.bill_no = d.bill_no
+            AND NOT {blank("f.bill_code")} AND NOT {blank("f.bill_no")}))
+    ELSE (SELECT l.setl_bill_id FROM ledger l WHERE l.bill_mdtrt_info_id = d.bill_mdtrt_info_id) END AS setl_bill_id
+FROM delivered_rows d WHERE exchange_table IN ('header', 'file', 'diagnosis', 'fee', 'surgery', 'status', 'relation')"""
+
+
+def due_rows(condition: str) -> str:
+    """The control columns of the exchange rows that publishing the ledger rows ``l`` that meet a condition gives."""
+    return f"""
+    WITH invoiced AS (
+        SELECT l.setl_bill_id, l.bill_mdtrt_info_id, l.mdtrt_type, coalesce(b.bill_code, '') AS bill_code,
+            coalesce(b.bill_no, '') AS bill_no, b.bill_stas_id, b.setl_rlts_id, b.medfee_amt,
+            l.bill_mdtrt_info_id IN (SELECT record_id FROM staged_records WHERE kind = 'visit') AS visited
+        FROM ledger l JOIN staged_records b ON b.kind = 'bill' AND b.record_id = l.setl_bill_id WHERE {condition}
+    )
+    SELECT setl_bill_id, bill_code, bill_no, unnest(['header', 'relation']) AS exchange_table,
+        unnest([setl_bill_id, coalesce(setl_rlts_id, '')]) AS row_id, medfee_amt AS amount
+    FROM invoiced WHERE visited
+    UNION ALL
+    SELECT setl_bill_id, bill_code, bill_no, unnest(['file', 'status']),
+        unnest([setl_bill_id, coalesce(bill_stas_id, '')]), NULL
+    FROM invoiced
+    UNION ALL
+    SELECT setl_bill_id, i.bill_code, i.bill_no, kind, record_id, if(kind = 'fee', detitem_fee_sumamt, NULL)
+    FROM invoiced i JOIN staged_records ON kind = 'fee' AND parent_id = setl_bill_id
+    UNION ALL
+    SELECT setl_bill_id, i.bill_code, i.bill_no, kind, record_id, NULL
+    FROM invoiced i JOIN staged_records ON parent_id = bill_mdtrt_info_id
+    WHERE kind = 'diagnosis' OR kind = 'surgery' AND mdtrt_type = '2'"""
+
+
+DELIVERY_FINDINGS = f"""
+WITH owned AS MATERIALIZED ({OWNED_ROWS}), due AS MATERIALIZED ({due_rows("l.upload_stas = '4'")}),
+children AS (
+    SELECT setl_bill_id, [{count("exchange_table = 'diagnosis'")}, {count("exchange_table = 'fee'")},
+        {count("exchange_table = 'surgery'")}] AS counts
+    FROM (FROM due UNION ALL BY NAME FROM owned ANTI JOIN due USING (setl_bill_id)) GROUP BY ALL
+), compared AS (
+    SELECT setl_bill_id, exchange_table, row_id, least(count(d.exchange_table), 1) AS due_rows,
+        count(o.exchange_table) AS delivered_rows,
+        bool_or((o.bill_code, o.bill_no, o.amount) IS DISTINCT FROM (d.bill_code, d.bill_no, d.amount)) AS differs,
+        bool_or([coalesce(n, 0) FOR n IN [diag_info_count, fee_detl_count, oprn_info_count]] <> counts) AS miscounts
+    FROM owned o FULL JOIN due d USING (setl_bill_id, exchange_table, row_id) LEFT JOIN children USING (setl_bill_id)
+    GROUP BY ALL
+)
+FROM (
+    SELECT setl_bill_id, upload_stas, exchange_table, row_id, unnest([
+        if(delivered_rows = 0, 'missing', NULL),
+        if(due_rows = 0 AND setl_bill_id IN (SELECT setl_bill_id FROM due), 'unexpected', NULL),
+        if(due_rows > 0 AND delivered_rows > 0 AND differs, 'changed', NULL),
+        if(delivered_rows > 1, 'doubled', NULL),
+        if(upload_stas = '4' AND exchange_table = 'header' AND delivered_rows > 0 AND miscounts, 'miscounted', NULL),
+        if(upload_stas <> '4', 'unfinished', NULL),
+        if(setl_bill_id IS NULL, 'orphan', NULL)
+    ]) AS finding, due_rows, delivered_rows
+    FROM compared LEFT JOIN ledger USING (setl_bill_id)
+) WHERE finding IS NOT NULL"""
 
 STRAY_RECORDS = """
 SELECT record_id, kind, owner_id, if(state IS NULL, 'orphan', 'leftover') AS reason FROM (

@@ -7,28 +7,31 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billrelay.audits.delivery import delivery_findings
+from billrelay.audits.delivery import control_rows, delivery_findings, with_owner
 from billrelay.codes import PUBLISHING, STAGING
-from billrelay.jobs.extract import extract_hospital
+from billrelay.jobs.extract import extract_hospital, update_extracts
 from billrelay.jobs.generate import generate
 from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.jobs.publish import Exchange, publish
 from billrelay.jobs.relay import Relay, RelayRuns
+from billrelay.jobs.repair import repair
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Scope
 from billrelay.reports.progress import work_counts
-from billrelay.runtime import build_session
+from billrelay.runtime import build_session, materialized
 from billrelay.settings import Settings
 from billrelay.sources.database import ExchangeDatabase
 from billrelay.sources.extracts import Extracts, StagingDump
+from billrelay.sources.hospital_systems import BillingSystem, SystemDatabase, SystemExport
+from billrelay.sources.lease import WriterConflict
 from billrelay.sources.stores import BillStore, ExchangeStore, StagingStore
 from billrelay.streaming.landing import Landing
-from billrelay.streaming.sync import sync_settlements
+from billrelay.streaming.sync import sync_settlements, sync_systems
 
 _QUERY_PACKAGES = ("plans", "jobs", "audits", "reports", "models", "streaming")
 
@@ -66,15 +69,16 @@ class Commands:
             print(f"created {folder}")
 
     def extract(self) -> None:
-        """Extract the billing systems' tables into a new folder."""
-        databases = (self._settings.database(role) for role in ("outpatient", "inpatient"))
-        extract_hospital(self.spark, *databases, self._window, self._extracts.folder)
+        """Bring the extracts up to date with the billing systems."""
+        if self.args.snapshot:
+            extract_hospital(self.spark, *self._systems, self._extracts.folder)
+        else:
+            update_extracts(self.spark, *self._systems, self._extracts.folder, self.args.before)
 
     def generate(self) -> None:
         """Stage the due bills of a range of days."""
-        args = self.args
-        run = generate(self._extracts, self._staging, args.scope, self._window, self_funded=args.self_funded)
-        print(_describe("staged", run))
+        route = (self._extracts, self._staging, self.args.scope, self._window, self._settings.institution)
+        print(_describe("staged", generate(*route, self_funded=self.args.self_funded)))
 
     def publish(self) -> None:
         """Deliver the staged bills of a range of days."""
@@ -82,8 +86,11 @@ class Commands:
         print(_describe("published", run))
 
     def daily(self) -> None:
-        """Stage and publish the day before the run date."""
-        _report(self._relay.run_previous_day(self.args.run_date))
+        """Fetch what is new, if the settings name the billing systems; then stage and publish the day before."""
+        if "systems" in self._settings.folders or "inpatient" in self._settings.databases:
+            _report(self._relay.run_from_systems(*self._systems, self.args.run_date))
+        else:
+            _report(self._relay.run_previous_day(self.args.run_date))
 
     def backfill(self) -> None:
         """Stage and publish a long range of days, a few days at a time."""
@@ -91,11 +98,12 @@ class Commands:
             _report(runs)
 
     def sync(self) -> None:
-        """Stage and publish settlements as they land."""
+        """Stage and publish settlements as they and their evidence land."""
         landing = Landing(self.spark, self._settings.folder("landing"), self._settings.codes)
-        progress = self._settings.folder("progress")
-        timing = {"every": self.args.every, "look_back_days": self.args.look_back}
-        sync_settlements(landing, progress, relay=self._relay, **timing).awaitTermination()
+        start = sync_settlements
+        if self.args.from_systems:
+            start = partial(sync_systems, lists_folder=self._settings.folder("systems"))
+        start(landing, self._settings.folder("progress"), relay=self._relay, every=self.args.every).awaitTermination()
 
     def status(self) -> None:
         """Count the bills of a range of days that are still to be staged, to be published, and done."""
@@ -106,9 +114,16 @@ class Commands:
         self._output(self._staging.rejects_with_bills(self._window))
 
     def verify(self) -> None:
-        """List the bills of a range of days that the exchange store does not hold as the ledger says."""
-        exchange = ExchangeStore.open(self.spark, self._settings.folder("exchange"))
-        self._output(delivery_findings(self._staging.ledger.read(self._window), exchange, self._window))
+        """List the exchange rows of a range of days that are not what the staging store says they should be."""
+        staging, window = self._staging, self._window
+        ledger, delivered = staging.ledger.read(), control_rows(partial(self._exchange.read, window=window))
+        with materialized(with_owner(delivered, ledger, staging.read)) as owned:
+            self._output(delivery_findings(ledger, partial(staging.read, window=window), owned, window))
+
+    def repair(self) -> None:
+        """Deliver every bill again whose exchange rows are faulty."""
+        run = repair(self._staging, self._exchange, self._settings.institution, self.args.unrepaired)
+        print(_describe("repaired", run))
 
     def export(self) -> None:
         """Write a range of days of the staging store as a dump, which the ready-made queries can read."""
@@ -136,6 +151,12 @@ class Commands:
     def _extracts(self) -> Extracts:
         return Extracts(self.spark, self.args.extracts or self._settings.folder("extracts"), self._settings.codes)
 
+    @property
+    def _systems(self) -> list[BillingSystem]:
+        if "systems" in self._settings.folders:
+            return [SystemExport.in_folder(self.spark, self._settings.folder("systems"))] * 2
+        return [SystemDatabase(self.spark, self._settings.database(role)) for role in ("outpatient", "inpatient")]
+
     @property
     def _staging(self) -> StagingStore:
         return StagingStore.open(self.spark, self._settings.folder("staging"))
@@ -194,17 +215,20 @@ def _parser() -> ArgumentParser:
     init = add(Commands.init)
     init.add_argument("--dump", help="a folder with an existing staging store to load")
     init.add_argument("--replace", action="store_true", help="start anew even where a store exists")
-    add(Commands.extract, days)
+    extract = add(Commands.extract)
+    extract.add_argument("--before", type=date.fromisoformat, default=date.today(), help="default: today")
+    extract.add_argument("--snapshot", action="store_true", help="copy the whole tables once, into a new folder")
     add(Commands.generate, days, funding)
     add(Commands.publish, days, bills)
     add(Commands.daily, funding).add_argument("--run-date", type=date.fromisoformat, default=date.today())
     add(Commands.backfill, days, funding).add_argument("--days", type=int, default=31, help="days at a time")
     sync = add(Commands.sync, funding)
-    sync.add_argument("--look-back", type=int, default=3, metavar="DAYS", help="how long to wait for late evidence")
+    sync.add_argument("--from-systems", action="store_true", help="the systems' own rows land, not extracts")
     sync.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
     add(Commands.status, days, output)
     add(Commands.rejects, days, output)
     add(Commands.verify, days, output)
+    add(Commands.repair).add_argument("unrepaired", help="a new folder for the findings that cannot be repaired")
     add(Commands.export, days).add_argument("folder")
     add(Commands.compact)
     query = add(Commands.query, output)
@@ -219,5 +243,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.command(Commands(build_session(settings=dict(item.split("=", 1) for item in args.conf)), args))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, WriterConflict) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -10,7 +10,13 @@ BACKFILL_WINDOWS = (
     DayWindow(date(2025, 4, 1), date(2025, 6, 30)),
 )
 RUN_DATE = date(2025, 7, 1)
+DAILY_RUN_DATES = (RUN_DATE, date(2025, 7, 2))
+#: A replay of the billing systems delivers the rows that arrived before each of these days, and then the rest.
+DELIVERY_DATES = (date(2025, 4, 1), date(2025, 7, 15))
 RUN_TIME = datetime(2025, 7, 2, 2, 0, 0)
 INSTITUTION = Institution(
     code="H0001", name="Example Hospital", region_code="990100", supervisor_code="S0001"
 )
+SECOND_INSTITUTION = Institution(
+    code="H0002", name="Second Example Hospital", region_code="990100", supervisor_code="S0001"
+)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import NEW, STAGED, STAGING
 from billrelay.jobs.run import Run
-from billrelay.parameters import DayWindow, Scope, audit_time
+from billrelay.parameters import DayWindow, Institution, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
+from billrelay.plans.narrowing import EVIDENCE_TABLES, NarrowedExtracts, narrowed
 from billrelay.plans.staging import SOURCES, build_records, rules_for
 from billrelay.plans.worklist import ledger_rows, plan_staging
-from billrelay.runtime import in_parallel, materialized
+from billrelay.runtime import Scratch, in_parallel
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.stores import StagingStore
 
@@ -30,6 +31,7 @@ def generate(
     staging: StagingStore,
     scope: Scope,
     window: DayWindow,
+    institution: Institution,
     *,
     self_funded: bool = False,
     run_time: datetime | None = None,
@@ -37,25 +39,36 @@ def generate(
     """Stage the scope's due bills of the window that are not staged yet; a second run finds no work.
 
     Only insured bills are taken unless ``self_funded`` is set. Rows that cannot be stored do not hold
-    their bill back; ``staging.rejects()`` lists them with their reasons.
+    their bill back; ``staging.rejects()`` lists them with their reasons. A source with a wrong layout, or another
+    job that is writing to the store, stops the run before any write.
     """
-    now = audit_time(run_time)
-    with materialized(find_work(extracts, staging, scope, window, self_funded)) as work:
+    now, sources = audit_time(run_time), [table for visit_type in scope.visit_types for table in SOURCES[visit_type]]
+    extracts.check(sources)
+    with staging.writing() as staging, Scratch(staging.spark) as scratch:
+        extracts = narrowed(extracts, scope, window, scratch.keep)
+        work = scratch.keep(find_work(extracts, staging, scope, window, institution, self_funded))
         run = Run.over(work)
         if run.had_work:
-            open_bills(staging, work, run, now)
+            in_parallel(staging.spark, [partial(open_bills, staging, work, run, now), partial(extracts.check, sources)])
             write_records(extracts, staging, work, run)
             mark_staged(staging, work, run, now)
     return run
 
 
 def find_work(
-    extracts: Extracts, staging: StagingStore, scope: Scope, window: DayWindow, self_funded: bool
+    extracts: Extracts,
+    staging: StagingStore,
+    scope: Scope,
+    window: DayWindow,
+    institution: Institution,
+    self_funded: bool,
 ) -> DataFrame:
-    """The worklist against the stored ledger. A source with a wrong layout fails here, before any write."""
-    extracts.check(table for visit_type in scope.visit_types for table in SOURCES[visit_type])
-    bills = discover_bills(extracts, scope, window, self_funded)
-    return plan_staging(bills, staging.ledger.journal.read(window).where(scope.holds_bill()), window)
+    """The worklist against the stored ledger."""
+    extracts.check(EVIDENCE_TABLES)
+    journal = staging.ledger.journal.read(window).where(scope.holds_bill())
+    if isinstance(extracts, NarrowedExtracts):
+        journal = extracts.own_entries(journal)
+    return plan_staging(discover_bills(extracts, scope, window, self_funded), journal, window, institution)
 
 
 def open_bills(staging: StagingStore, work: DataFrame, run: Run, now: str) -> None:

@@ -1,4 +1,4 @@
-"""Moving a staging dump into a new staging store, and a store out into a dump."""
+"""Moving dumps of a staging store or an exchange into new stores, and a staging store out into a dump."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,12 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billrelay.audits.delivery import with_owner
+from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import mark_faults, stack
 from billrelay.parameters import ALL_DATES, DayWindow
-from billrelay.runtime import in_parallel
+from billrelay.runtime import in_parallel, materialized
+from billrelay.sources.exchange_layouts import AMOUNTS, EXCHANGE_LAYOUTS, ROW_IDS
 from billrelay.sources.extracts import STACKED_RECORDS, StagingDump, dump_ids, table_path
-from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
-from billrelay.sources.stores import StagingStore
+from billrelay.sources.staging_layouts import BILL_DAY, BILL_ID, LEDGER, RECORD_LAYOUTS
+from billrelay.sources.stores import ExchangeStore, StagingStore
 
 
 def import_dump(
@@ -38,6 +41,27 @@ def load_dump(
     in_parallel(dump.spark, [partial(staging.ledger.add, dump.ledger), *(partial(load, table) for table in tables)])
 
 
+def import_exchange(delivered: DataFrame, dump: StagingDump, folder: str) -> ExchangeStore:
+    """Create an exchange store in ``folder`` from the control columns of earlier deliveries; the others are null.
+
+    Each row is filed under the bill of the dump that owns it, so that it goes when that bill is delivered again.
+    """
+    owned = with_owner(delivered, dump.ledger, dump.read)
+    with materialized(splittable_join(owned, dump.ledger.select(BILL_ID, BILL_DAY), BILL_ID, "left")) as rows:
+
+        def load(exchange: ExchangeStore, table: str) -> None:
+            layout = EXCHANGE_LAYOUTS[table]
+            values = {name: name if name in rows.columns else None for name in layout.columns}
+            values |= {ROW_IDS[table]: "row_id"} | ({AMOUNTS[table]: "amount"} if table in AMOUNTS else {})
+            own = rows.where(F.col("exchange_table") == table)
+            exchange.append(table, layout.conform(own, values, nullable=layout.columns, keep=(BILL_DAY,)))
+
+        def fill(exchange: ExchangeStore) -> None:
+            in_parallel(dump.spark, [partial(load, exchange, table) for table in EXCHANGE_LAYOUTS])
+
+        return ExchangeStore.create(dump.spark, folder, fill)
+
+
 def export_dump(staging: StagingStore, folder: str, window: DayWindow = ALL_DATES) -> None:
     """Write the window's ledger rows and records as a dump into ``folder``, which must not hold one yet."""
     records = stack(
@@ -51,4 +75,4 @@ def export_dump(staging: StagingStore, folder: str, window: DayWindow = ALL_DATE
 def _with_bill_day(dump: StagingDump, table: str) -> DataFrame:
     """Records without a ledger row are kept, with no day."""
     owner = RECORD_LAYOUTS[table].owner
-    return dump.read(table).join(dump.ledger.select(owner, BILL_DAY), owner, "left")
+    return splittable_join(dump.read(table), dump.ledger.select(owner, BILL_DAY), owner, "left")

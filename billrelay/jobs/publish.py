@@ -5,16 +5,17 @@ state 3 may be half delivered, so its exchange rows are withdrawn and written ag
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import cache, partial
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.codes import PUBLISHED, PUBLISHING, STAGED
 from billrelay.jobs.run import Run
-from billrelay.parameters import DayWindow, Institution, Scope, audit_time
+from billrelay.parameters import ALL_DATES, DayWindow, Institution, Scope, audit_time
 from billrelay.plans.exchange import ExchangeRows, RecordReader, with_bill_record
 from billrelay.plans.worklist import plan_publishing
 from billrelay.runtime import in_parallel, materialized
@@ -26,6 +27,12 @@ _SLOWEST_FIRST = ("fee", "header", "relation", "diagnosis", "surgery", "file", "
 class Exchange(Protocol):
     """Where bills are delivered: an ``ExchangeStore`` or an ``ExchangeDatabase``."""
 
+    def writing(self) -> AbstractContextManager[Self]:
+        """The exchange as one job writes to it, for the length of a block."""
+
+    def read(self, table: str, window: DayWindow = ALL_DATES) -> DataFrame:
+        """One table's rows: at least those of the window's bills."""
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add the rows of some bills to one table."""
 
@@ -50,7 +57,8 @@ def publish(
     ledger into the store.
     """
     records = records or partial(staging.read, window=window)
-    return publish_bills(staging, exchange, find_pending(staging, scope, window), records, institution, run_time)
+    with staging.writing() as staging, exchange.writing() as exchange:
+        return publish_bills(staging, exchange, find_pending(staging, scope, window), records, institution, run_time)
 
 
 def publish_bills(
@@ -61,17 +69,16 @@ def publish_bills(
     institution: Institution,
     run_time: datetime | None = None,
 ) -> Run:
-    """Deliver the bills of a worklist, which holds their present ledger rows, and mark them published."""
+    """Deliver the bills of a worklist, which holds their present ledger rows, and mark them published.
+
+    The caller takes both stores for writing before it reads the worklist.
+    """
     now, records = audit_time(run_time), cache(records)
     with materialized(with_bill_record(worklist, records)) as pending:
         run = Run.over(pending)
         if run.had_work:
-            rows = ExchangeRows(pending, records, institution, now)
-            tables = [table for table in _SLOWEST_FIRST if table != "surgery" or run.bills(Scope.INPATIENT)]
             begin_delivery(staging, exchange, pending, run, now)
-            writes = [partial(deliver, exchange, rows, tables), lambda: staging.note_headerless(rows.headerless())]
-            in_parallel(staging.spark, writes)
-            staging.ledger.advance(pending, PUBLISHED, run.id, updated=now)
+            finish_delivery(staging, exchange, ExchangeRows(pending, records, institution, now), run)
     return run
 
 
@@ -89,6 +96,14 @@ def begin_delivery(staging: StagingStore, exchange: Exchange, pending: DataFrame
     in_parallel(staging.spark, [step for state, step in steps.items() if run.bills(state=state)])
 
 
+def finish_delivery(staging: StagingStore, exchange: Exchange, rows: ExchangeRows, run: Run) -> None:
+    """Write all rows of bills that have none in the exchange, and then move the bills to state 4."""
+    tables = [table for table in _SLOWEST_FIRST if table != "surgery" or run.bills(Scope.INPATIENT)]
+    writes = [partial(deliver, exchange, rows, tables), lambda: staging.note_headerless(rows.headerless())]
+    in_parallel(staging.spark, writes)
+    staging.ledger.advance(rows.bills, PUBLISHED, run.id, updated=rows.published_at)
+
+
 def deliver(exchange: Exchange, rows: ExchangeRows, tables: Sequence[str] = _SLOWEST_FIRST) -> None:
     """Write the bills' rows, with one write per table."""
     in_parallel(rows.bills.sparkSession, (partial(exchange.append, table, rows.table(table)) for table in tables))

@@ -4,27 +4,29 @@ Each runs the real job against new stores in the shared scratch folder and retur
 them. The folder of extracts, including its staging dump, is never changed.
 """
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrelay import defaults
-from billrelay.audits.delivery import delivery_findings
+from billrelay.audits.delivery import control_rows
 from billrelay.codes import NEW, STAGING
 from billrelay.defaults import INSTITUTION, RUN_TIME, WINDOW
 from billrelay.functions.money import total
-from billrelay.functions.times import month_of
+from billrelay.functions.times import day_of, month_of
+from billrelay.jobs.extract import extract_hospital
 from billrelay.jobs.generate import find_work, generate, mark_staged, open_bills, write_records
-from billrelay.jobs.migrate import import_dump, load_dump
+from billrelay.jobs.migrate import import_dump, import_exchange, load_dump
 from billrelay.jobs.publish import deliver, publish
 from billrelay.jobs.relay import Relay
+from billrelay.jobs.repair import repair
 from billrelay.jobs.run import Run
 from billrelay.operators.rows import rejected, stack
 from billrelay.operators.summaries import labelled_aggregates
-from billrelay.parameters import DayWindow, Scope, audit_time
+from billrelay.parameters import DayWindow, Institution, Scope, audit_time
 from billrelay.plans.discovery import discover_bills
 from billrelay.plans.exchange import ExchangeRows, with_bill_record
 from billrelay.plans.records import is_reversal, is_self_funded
@@ -33,9 +35,10 @@ from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
 from billrelay.reports.tallies import per_scope, summed, with_tallies
 from billrelay.runtime import in_parallel, materialize, materialized, scratch_path
 from billrelay.sources.database import ExchangeDatabase, embedded_database
-from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
-from billrelay.sources.extracts import Extracts, StagingDump
+from billrelay.sources.exchange_layouts import AMOUNTS, EXCHANGE_LAYOUTS
+from billrelay.sources.extracts import Extracts, StagingDump, read_delivered_rows
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
+from billrelay.sources.hospital_systems import SystemExport
 from billrelay.sources.staging_layouts import (
     BILL_ID,
     INPATIENT_KEY,
@@ -48,6 +51,9 @@ from billrelay.sources.staging_layouts import (
 from billrelay.sources.stores import ExchangeStore, StagingStore, as_rejects, with_source_key
 
 _BILL_CONTENT = ("header", "diagnosis", "fee", "surgery")
+_HEADER_FACTS = ("psn_name", "chfpdr_name", "medfee_amt")
+_EXTRACT_FACTS = """kind mdtrt_type xh sjh jssjh ghxh syxh jsxh has_patient sfzh hzxm ysdm xmdm xmmc zdrq pjhm zje
+    det_item_fee_sumamt hifp_pay team_size code name dydm_si21""".split()
 
 
 def _row_counts(tables: Sequence[str]) -> list[str]:
@@ -62,11 +68,16 @@ def _new_exchange(spark: SparkSession) -> ExchangeStore:
     return ExchangeStore.create(spark, scratch_path(spark, "exchange"))
 
 
+def _new_relay(extracts: Extracts, exchange: ExchangeStore, institution: Institution = INSTITUTION) -> Relay:
+    staging = StagingStore.create(extracts.spark, scratch_path(extracts.spark, "staging"))
+    return Relay(extracts, staging, exchange, institution, self_funded=True)
+
+
 def _staged_bills(
     spark: SparkSession, folder: str, scope: Scope, window: DayWindow, key: Sequence[str], children: Sequence[str]
 ) -> DataFrame:
     staging = _copy_of_staging(spark, folder)
-    run = generate(Extracts(spark, folder), staging, scope, window, self_funded=True, run_time=RUN_TIME)
+    run = generate(Extracts(spark, folder), staging, scope, window, INSTITUTION, self_funded=True, run_time=RUN_TIME)
 
     amounts = ("bill_no", "medfee_amt", "hifp_pay_amt")
     bills = (
@@ -94,7 +105,7 @@ def generate_inpatient(spark: SparkSession, folder: str, window: DayWindow = WIN
 def generate_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """Stage the insured bills of both systems in one run, and report what each scope did."""
     staging = _copy_of_staging(spark, folder)
-    run = generate(Extracts(spark, folder), staging, Scope.ALL, window, run_time=RUN_TIME)
+    run = generate(Extracts(spark, folder), staging, Scope.ALL, window, INSTITUTION, run_time=RUN_TIME)
 
     measures = {
         "new_bills": F.count_if(F.col("found_stas") == NEW),
@@ -109,7 +120,7 @@ def generate_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WI
 def generate_restart(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """A recovery drill: stop staging after the visit and fee tables, start afresh, and check every bill."""
     extracts, stopped = Extracts(spark, folder), _copy_of_staging(spark, folder)
-    work = materialize(find_work(extracts, stopped, Scope.ALL, window, self_funded=True))
+    work = materialize(find_work(extracts, stopped, Scope.ALL, window, INSTITUTION, self_funded=True))
     attempt = Run.over(work)
     open_bills(stopped, work, attempt, audit_time(RUN_TIME))
     write_records(extracts, stopped, work, attempt, ["visit", "fee"])
@@ -120,7 +131,7 @@ def generate_restart(spark: SparkSession, folder: str, window: DayWindow = WINDO
     )
 
     staging = StagingStore.open(spark, stopped.folder)
-    run = generate(extracts, staging, Scope.ALL, window, self_funded=True, run_time=RUN_TIME)
+    run = generate(extracts, staging, Scope.ALL, window, INSTITUTION, self_funded=True, run_time=RUN_TIME)
 
     at_end = staging.ledger.left_by(run.id, window).select(*source_key(), BILL_ID, VISIT_ID, "upload_stas")
     return (
@@ -140,7 +151,7 @@ def generate_rejects(
     extracts, path = Extracts(spark, folder), rejects_path or scratch_path(spark, "rejects")
     extracts.check(HOSPITAL_LAYOUTS)
     bills = discover_bills(extracts, Scope.ALL, window)
-    with materialized(plan_staging(bills, StagingDump(spark, folder).ledger, window)) as work:
+    with materialized(plan_staging(bills, StagingDump(spark, folder).ledger, window, INSTITUTION)) as work:
 
         def rejects(table: str) -> DataFrame:
             return with_source_key(as_rejects(table, rejected(build_records(extracts, work, table))), work)
@@ -154,7 +165,8 @@ def generate_rejects(
 def ledger_upsert(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """The ledger's part of a staging run: the whole ledger afterwards, each row 'added', 'resumed' or 'kept'."""
     staging = import_dump(StagingDump(spark, folder), scratch_path(spark, "staging"), tables=())
-    with materialized(find_work(Extracts(spark, folder), staging, Scope.ALL, window, self_funded=True)) as work:
+    extracts = Extracts(spark, folder)
+    with materialized(find_work(extracts, staging, Scope.ALL, window, INSTITUTION, self_funded=True)) as work:
         run, now = Run.over(work), audit_time(RUN_TIME)
         open_bills(staging, work, run, now)
         mark_staged(staging, work, run, now)
@@ -234,9 +246,18 @@ def publish_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WIN
     return per_scope(bills, measures).select("scope", F.inline(F.array(*per_table)))
 
 
-def verify_delivery(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
-    """Publish the window's staged bills, then list those that did not reach the exchange in full."""
-    return delivery_findings(*_publish_dump(spark, folder, Scope.ALL, window), window)
+def repair_delivery(spark: SparkSession, folder: str, unrepaired_path: str | None = None) -> DataFrame:
+    """Mend a copy of the folder's exchange from its staging dump; all rows afterwards, and which are ``repaired``.
+
+    The findings that remain are written to the new table ``unrepaired_path``.
+    """
+    dump, delivered = StagingDump(spark, folder), read_delivered_rows(spark, folder)
+    copy_exchange = partial(import_exchange, delivered, dump, scratch_path(spark, "exchange"))
+    staging, exchange = in_parallel(spark, [partial(_copy_of_staging, spark, folder), copy_exchange])
+    repair(staging, exchange, INSTITUTION, unrepaired_path or scratch_path(spark, "unrepaired"), RUN_TIME)
+    return control_rows(exchange.present, keep=["attempt"]).selectExpr(
+        "exchange_table", "row_id", "bill_code", "bill_no", "amount", "crte_time", "attempt > 0 AS repaired"
+    )
 
 
 def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,14 +265,13 @@ def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     dump = StagingDump(spark, folder)
     bills = materialize(with_bill_record(awaiting_publish(dump.ledger), dump.read))
     rows = ExchangeRows(bills, dump.read, INSTITUTION, audit_time(RUN_TIME))
-    amounts = {"header": "medfee_amt", "relation": "medfee_amt", "fee": "detitem_fee_sumamt"}
     with embedded_database(spark) as database:
         exchange = ExchangeDatabase.create(spark, database)
         deliver(exchange, rows)
         first = materialize(exchange.totals({}).selectExpr("exchange_table", "row_count AS rows_first"))
         exchange.withdraw(bills)
         deliver(exchange, rows)
-        retried = materialize(exchange.totals(amounts).withColumnRenamed("row_count", "rows_after_retry"))
+        retried = materialize(exchange.totals(AMOUNTS).withColumnRenamed("row_count", "rows_after_retry"))
     return first.join(retried, "exchange_table")
 
 
@@ -280,10 +300,10 @@ def full_backfill(
     spark: SparkSession, folder: str, windows: Sequence[DayWindow] = defaults.BACKFILL_WINDOWS
 ) -> DataFrame:
     """Load history into empty stores window by window, and give control totals per month and visit type."""
-    staging, exchange = StagingStore.create(spark, scratch_path(spark, "staging")), _new_exchange(spark)
-    Relay(Extracts(spark, folder), staging, exchange, INSTITUTION, self_funded=True).backfill(windows, RUN_TIME)
+    relay = _new_relay(Extracts(spark, folder), _new_exchange(spark))
+    relay.backfill(windows, RUN_TIME)
     return (
-        with_tallies(staging.ledger.read(), exchange, _BILL_CONTENT)
+        with_tallies(relay.staging.ledger.read(), relay.exchange, _BILL_CONTENT)
         .groupBy(month_of("bill_time").alias("bill_month"), "mdtrt_type")
         .agg(
             F.count("*").alias("bills"),
@@ -292,3 +312,72 @@ def full_backfill(
             *summed(*_row_counts(_BILL_CONTENT), "medfee_total", "fund_total", "fee_total"),
         )
     )
+
+
+def _folded_systems(spark: SparkSession, folder: str) -> Extracts:
+    systems, target = SystemExport.in_folder(spark, folder), scratch_path(spark, "extracts")
+    extract_hospital(spark, systems, systems, target)
+    return Extracts(spark, target)
+
+
+def hospital_database_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the folder's systems export into the ten extracts; every written row with its main columns."""
+    extracts = _folded_systems(spark, folder)
+    extracts.check(HOSPITAL_LAYOUTS)
+
+    def facts(table: str) -> DataFrame:
+        rows = extracts[table].withColumns({"team_size": F.size("team")} if table == "surgeries" else {})
+        return rows.select(F.lit(table).alias("extract_table"), *(set(_EXTRACT_FACTS) & set(rows.columns)))
+
+    return stack(map(facts, HOSPITAL_LAYOUTS)).select("extract_table", *_EXTRACT_FACTS)
+
+
+def _with_delivery(bills: DataFrame, exchange: ExchangeStore) -> DataFrame:
+    headers = exchange.read("header").select(BILL_ID, *_HEADER_FACTS)
+    return with_tallies(bills.join(headers, BILL_ID, "left"), exchange, _BILL_CONTENT)
+
+
+def daily_runs_from_systems(
+    spark: SparkSession, folder: str, run_dates: Sequence[date] = defaults.DAILY_RUN_DATES
+) -> DataFrame:
+    """Daily runs from empty extracts and stores, each fetching what is new; one row per bill with its ``run_date``."""
+    relay = _new_relay(Extracts(spark, scratch_path(spark, "extracts")), _new_exchange(spark))
+    for run_date in run_dates:
+        systems = SystemExport.in_folder(spark, folder)
+        relay.run_from_systems(systems, systems, run_date, datetime.combine(run_date, RUN_TIME.time()))
+    return _with_delivery(relay.staging.ledger.read(), relay.exchange).select(
+        *SOURCE_KEY,
+        day_of("crte_time").alias("run_date"),
+        "upload_stas",
+        *_HEADER_FACTS,
+        *_row_counts(_BILL_CONTENT),
+        "fee_total",
+    )
+
+
+def multi_hospital_delivery(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
+    """Deliver the extracts' and the systems export's hospital to one exchange, and then retry all of the second.
+
+    One row per bill of either hospital, with what the exchange holds for it at the end.
+    """
+    exchange = _new_exchange(spark)
+
+    def staged(open_extracts: Callable[[SparkSession, str], Extracts], institution: Institution) -> Relay:
+        relay = _new_relay(open_extracts(spark, folder), exchange, institution)
+        relay.stage(window, RUN_TIME)
+        return relay
+
+    hospitals = [partial(staged, Extracts, INSTITUTION), partial(staged, _folded_systems, defaults.SECOND_INSTITUTION)]
+    first, second = relays = in_parallel(spark, hospitals)
+    first.publish(window, RUN_TIME)
+    delivery = second.publish(window, RUN_TIME)
+    with second.staging.writing() as staging:
+        staging.ledger.reopen(staging.ledger.read(), delivery.id, audit_time(RUN_TIME))
+    second.publish(window, RUN_TIME)
+
+    bills = stack(
+        relay.staging.ledger.read().withColumn("fixmedins_code", F.lit(relay.institution.code)) for relay in relays
+    )
+    return _with_delivery(bills, exchange).select(
+        "fixmedins_code", *SOURCE_KEY, BILL_ID, "upload_stas", *_HEADER_FACTS, *_row_counts(_BILL_CONTENT)
+    )

@@ -1,5 +1,6 @@
 """What the jobs' rehearsals must read back, as plain DuckDB SQL. See :mod:`billrelay.functions.sql`."""
 
+from billrelay.audits.sql import DELIVERY_FINDINGS, OWNED_ROWS, due_rows
 from billrelay.functions.sql import count, total
 from billrelay.plans import sql as rules
 from billrelay.plans.sql import HALF_YEAR, RUN_TIME, SOURCE_KEY, Days, within, worklist
@@ -10,7 +11,8 @@ SCOPES = """(VALUES ('outpatient', '1'), ('inpatient', '2'), ('all', '1'), ('all
 _KINDS = ("visit", "bill", "diagnosis", "fee", "surgery")
 _RECORD_ROWS = ", ".join(f"{kind}_rows" for kind in _KINDS)
 _DUMPED_OUTLINES = """SELECT kind, if(kind IN ('visit', 'bill'), record_id, parent_id) AS owner, true AS sound,
-    coalesce(bill_no, '') AS bill_no, medfee_amt, hifp_pay_amt, detitem_fee_sumamt FROM staged_records"""
+    coalesce(bill_no, '') AS bill_no, medfee_amt, hifp_pay_amt, detitem_fee_sumamt, psn_name, chfpdr_name
+    FROM staged_records"""
 
 
 def sums(*names: str) -> str:
@@ -22,9 +24,10 @@ def _with_records(bills: str, outlines: str) -> str:
     """The bills, each with its records and rejects counted and with the amounts of its bill record."""
     stored = ", ".join(f"""{count(f"kind = '{kind}' AND sound")} AS {kind}_rows""" for kind in _KINDS)
     of_bill = (f"min({name}) FILTER (kind = 'bill') AS {name}" for name in ("bill_no", "medfee_amt", "hifp_pay_amt"))
+    of_visit = (f"min({name}) FILTER (kind = 'visit') AS {name}" for name in ("psn_name", "chfpdr_name"))
     return f"""
     WITH bills AS MATERIALIZED ({bills})
-    SELECT b.*, {stored}, {", ".join(of_bill)},
+    SELECT b.*, {stored}, {", ".join(of_bill)}, {", ".join(of_visit)},
         {total("detitem_fee_sumamt", "kind = 'fee' AND sound")} AS fee_total,
         {count("kind = 'fee' AND NOT sound")} AS bad_fee, {count("kind = 'surgery' AND NOT sound")} AS bad_surgery
     FROM bills b LEFT JOIN (
@@ -36,9 +39,9 @@ def _with_records(bills: str, outlines: str) -> str:
     GROUP BY ALL"""
 
 
-def staged_bills(days: Days, ledger: str = "ledger") -> str:
+def staged_bills(days: Days, ledger: str = "ledger", hospital: str = "H0001") -> str:
     """The bills that a staging run over a window takes, with their records counted."""
-    return _with_records(worklist(days, ledger), rules.RECORD_OUTLINES)
+    return _with_records(worklist(days, ledger, hospital), rules.RECORD_OUTLINES)
 
 
 def waiting_bills(condition: str) -> str:
@@ -55,7 +58,8 @@ def delivered(bills: str) -> str:
         header_rows AS relation_rows, bill_rows * diagnosis_rows AS diagnosis_rows,
         if(mdtrt_type = '2', bill_rows * surgery_rows, 0) AS surgery_rows, bill_rows * fee_rows AS fee_rows,
         if(bill_rows = 1, fee_total, 0) AS fee_total, if(header_rows = 1, bill_no, NULL) AS bill_no,
-        if(header_rows = 1, medfee_amt, NULL) AS medfee_amt, if(header_rows = 1, hifp_pay_amt, NULL) AS hifp_pay_amt
+        if(header_rows = 1, medfee_amt, NULL) AS medfee_amt, if(header_rows = 1, hifp_pay_amt, NULL) AS hifp_pay_amt,
+        if(header_rows = 1, psn_name, NULL) AS psn_name, if(header_rows = 1, chfpdr_name, NULL) AS chfpdr_name
     FROM ({bills})"""
 
 
@@ -139,11 +143,18 @@ PUBLISHED_PER_SCOPE = f"WITH published AS MATERIALIZED ({_PUBLISHED}) " + " UNIO
     for table in _EXCHANGE_TABLES
 )
 
-INCOMPLETE_DELIVERIES = f"WITH published AS MATERIALIZED ({_PUBLISHED}) " + " UNION ALL ".join(
-    f"""SELECT setl_bill_id, mdtrt_type, upload_stas, 'no_{table}' AS finding FROM published
-    WHERE {table}_rows = 0"""
-    for table in ("header", "file", "status", "relation")
+REPAIRED_EXCHANGE = f"""
+WITH mended AS MATERIALIZED (
+    SELECT setl_bill_id FROM ledger SEMI JOIN ({DELIVERY_FINDINGS}) USING (setl_bill_id)
+        SEMI JOIN staged_records ON kind = 'bill' AND record_id = setl_bill_id
+    WHERE upload_stas IN ('2', '3', '4')
 )
+SELECT exchange_table, row_id, bill_code, bill_no,
+    if(exchange_table IN ('header', 'relation', 'fee'), amount, NULL) AS amount, crte_time, false AS repaired
+FROM ({OWNED_ROWS}) ANTI JOIN mended USING (setl_bill_id)
+UNION ALL
+SELECT exchange_table, row_id, bill_code, bill_no, amount, {RUN_TIME}, true
+FROM ({due_rows("true")}) SEMI JOIN mended USING (setl_bill_id)"""
 
 DATABASE_TOTALS = " UNION ALL ".join(
     f"""SELECT '{table}' AS exchange_table, count(*) AS rows_first, count(*) AS rows_after_retry,
@@ -168,3 +179,101 @@ SELECT bill_time[1:7] AS bill_month, mdtrt_type, count(*) AS bills, {count("rhre
     {sums("header_rows", "diagnosis_rows", "fee_rows", "surgery_rows")}, {total("medfee_amt")} AS medfee_total,
     {total("hifp_pay_amt")} AS fund_total, {total("fee_total")} AS fee_total
 FROM ({delivered(staged_bills(HALF_YEAR, NO_LEDGER))}) GROUP BY ALL"""
+
+
+def _folded(before: str, staff_of: str = "'1', '2'") -> str:
+    """A WITH clause that gives the ten extracts from the system rows that arrived before a day."""
+
+    def rows(*tables: str) -> str:
+        return f"(FROM system_rows WHERE source_table IN {[*tables]} AND arrived < '{before}')"
+
+    visit = "mdtrt_id, insutype, psn_no, insuplc_admdvs, begntime, med_type, matn_type, birctrl_type"
+    paid = "setl_id, fulamt_ownpay_amt, hifp_pay, oth_pay, acct_pay, psn_cash_pay, psn_part_amt, inscp_scp_amt"
+    return f"""
+    WITH encounters AS MATERIALIZED (
+        SELECT '1' AS mdtrt_type, r.xh, r.txh, r.jssjh, r.ysdm, p.sfzh, p.hzxm, p.sex, p.blh,
+            p.xh IS NOT NULL AS has_patient
+        FROM {rows("clinic_registrations")} r LEFT JOIN {rows("clinic_patients")} p ON p.xh = r.patid
+        UNION ALL BY NAME SELECT '2' AS mdtrt_type, xh, sfzh, hzxm, sex, rqrq, cqrq, ysdm FROM {rows("ward_admissions")}
+    ), outpatient_settlements AS MATERIALIZED (
+        FROM clinic_settlements WHERE arrived < '{before}'
+    ), inpatient_settlements AS MATERIALIZED (
+        SELECT xh, syxh, hcxh, jsrq, ksrq, jzrq, ybjszt, ybdm, jlzt, zje FROM {rows("ward_settlements")}
+    ), outpatient_lines AS MATERIALIZED (
+        SELECT 'registration' AS kind, xh, ghxh, xmdm, xmmc, xmdj, xmsl FROM {rows("clinic_registration_lines")}
+        UNION ALL BY NAME
+        SELECT 'prescription' AS kind, l.xh, p.jssjh, l.tmxxh, l.ypdm AS xmdm, l.ypmc AS xmmc, l.ypgg, l.ts, l.cfts,
+            l.ylsj, l.yhdj, l.ykxs, l.cf_ypsl AS ypsl
+        FROM {rows("clinic_prescription_lines")} l LEFT JOIN {rows("clinic_prescriptions")} p ON p.xh = l.cfxh
+    ), inpatient_fees AS MATERIALIZED (
+        SELECT coalesce(h.syxh, i.syxh) AS syxh, h.zxrq, h.ypsl, h.ypdj, h.zje, h.ypdm, h.ypmc, h.ypgg, i.cfrq, i.cnt,
+            i.pric, i.det_item_fee_sumamt, i.med_chrgitm_type, i.dydm, i.xmmc, i.xmgg, i.chrgitm_lv, i.ybshbz
+        FROM {rows("ward_fees")} h FULL JOIN {rows("ward_insurer_fees")} i ON i.xh = h.xh AND i.syxh = h.syxh
+    ), insurer_records AS MATERIALIZED (
+        SELECT 'visit' AS kind, xh, sjh, {visit}, ipt_otp_no FROM {rows("clinic_insurer_visits")}
+        UNION ALL BY NAME SELECT 'settlement' AS kind, xh, sjh, {paid} FROM {rows("clinic_insurer_settlements")}
+        UNION ALL BY NAME SELECT 'cancellation' AS kind, xh, sjh FROM {rows("clinic_cancellations")}
+        UNION ALL BY NAME
+        SELECT 'line' AS kind, xh, sjh, feedetl_sn, med_chrgitm_type, pric, cnt, det_item_fee_sumamt, chrgitm_lv
+        FROM {rows("clinic_insurer_lines")}
+        UNION ALL BY NAME
+        SELECT 'visit' AS kind, xh, syxh, {visit}, ybdjzt, endtime, fetts, geso_val, fetus_cnt, dscg_way, die_date,
+            ipt_no, medrcdno, atddr_no, chfpdr_name, adm_dept_codg, dscg_dept_codg
+        FROM {rows("ward_insurer_visits")}
+        UNION ALL BY NAME SELECT 'settlement' AS kind, xh, jsxh, {paid} FROM {rows("ward_insurer_settlements")}
+        UNION ALL BY NAME SELECT 'cancellation' AS kind, xh, jsxh FROM {rows("ward_cancellations")}
+    ), invoices AS MATERIALIZED (
+        SELECT xh, sjh, hcxh, pjdm, pjhm, jym, kpd, url FROM {rows("clinic_invoices")}
+        UNION ALL BY NAME SELECT xh, jsxh, pjdm, pjhm, jym, kpd, url FROM {rows("ward_invoices")}
+    ), diagnoses AS MATERIALIZED (
+        SELECT ghxh, zdlb, zdlx, zddm, zdmc, lrrq AS zdrq, ysdm FROM {rows("clinic_diagnoses")}
+        UNION ALL BY NAME SELECT syxh, zdlb, zdlx, zddm, zdmc, zdrq, zdysdm AS ysdm FROM {rows("ward_diagnoses")}
+    ), surgeries AS MATERIALIZED (
+        SELECT xh, syxh, jlzt, ssdj, ssmc, ssdm, kssj, jssj, mzkssj, mzjssj,
+            ARRAY(SELECT struct_pack(m.rylb, m.ryxm, m.rydm) FROM {rows("ward_surgical_teams")} m WHERE m.ssxh = s.xh)
+                AS team
+        FROM {rows("ward_surgeries")} s
+    ), code_lists AS MATERIALIZED (
+        SELECT 'staff' AS kind, id AS code, name, if(source_table = 'clinic_staff', '1', '2') AS mdtrt_type
+        FROM system_lists WHERE source_table IN ('clinic_staff', 'ward_staff') AND mdtrt_type IN ({staff_of})
+        UNION ALL BY NAME
+        SELECT 'drug' AS kind, ypdm AS code, dydm_si21 FROM system_lists WHERE source_table = 'clinic_drugs'
+        UNION ALL BY NAME
+        SELECT 'service' AS kind, id AS code, dydm_si21 FROM system_lists WHERE source_table = 'clinic_services'
+        UNION ALL BY NAME
+        SELECT 'catalogue' AS kind, hilist_code AS code, hilist_name AS name
+        FROM system_lists WHERE source_table = 'clinic_catalogue'
+    )"""
+
+
+def relayed_from_systems(before: str, days: Days, hospital: str = "H0001") -> str:
+    """A window's bills as they are delivered from the system rows that arrived before a day."""
+    bills = delivered(staged_bills(days, NO_LEDGER, hospital))
+    headed = ", ".join(f"if(has_patient, {name}, NULL) AS {name}" for name in ("psn_name", "chfpdr_name", "medfee_amt"))
+    return f"""
+    FROM (
+        {_folded(before, "'1'")} SELECT b.* REPLACE (if(has_patient, header_rows, 0) AS header_rows, {headed})
+        FROM ({bills}) b JOIN encounters r ON b.mdtrt_type = '1' AND r.mdtrt_type = '1' AND r.xh = b.his_ghxh
+    ) UNION ALL FROM ({_folded(before, "'2'")} FROM ({bills}) WHERE mdtrt_type = '2')"""
+
+
+_EXTRACTS = """encounters outpatient_settlements inpatient_settlements outpatient_lines inpatient_fees insurer_records
+    invoices diagnoses surgeries code_lists""".split()
+_DELIVERY = "upload_stas, psn_name, chfpdr_name, medfee_amt, header_rows, diagnosis_rows, fee_rows, surgery_rows"
+
+FOLDED_EXTRACTS = f"""
+{_folded("infinity")}
+SELECT extract_table, kind, mdtrt_type, xh, sjh, jssjh, ghxh, syxh, jsxh, has_patient, sfzh, hzxm, ysdm, xmdm, xmmc,
+    zdrq, pjhm, zje, det_item_fee_sumamt, hifp_pay, len(team)::INTEGER AS team_size, code, name, dydm_si21
+FROM ({" UNION ALL BY NAME ".join(f"SELECT '{table}' AS extract_table, * FROM {table}" for table in _EXTRACTS)})"""
+
+BILLS_OF_TWO_DAILY_RUNS = " UNION ALL ".join(
+    f"SELECT {SOURCE_KEY}, '{day}' AS run_date, {_DELIVERY}, fee_total FROM ({relayed_from_systems(day, (eve, day))})"
+    for eve, day in (_LAST_DAY, ("2025-07-01", "2025-07-02"))
+)
+
+BILLS_OF_TWO_HOSPITALS = f"""
+SELECT 'H0001' AS fixmedins_code, {SOURCE_KEY}, setl_bill_id, {_DELIVERY}
+FROM ({delivered(staged_bills(HALF_YEAR, NO_LEDGER))})
+UNION ALL
+SELECT 'H0002', {SOURCE_KEY}, setl_bill_id, {_DELIVERY} FROM ({relayed_from_systems("infinity", HALF_YEAR, "H0002")})"""

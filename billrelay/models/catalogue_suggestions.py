@@ -57,7 +57,7 @@ def suggest_entries(extracts: Extracts, suggestions: int = 3, min_score: float =
     known_names = stack(
         [
             catalogue.selectExpr("name AS known_name", "code", "'catalogue_name' AS basis"),
-            items.selectExpr("item_name AS known_name", "entry.medlist_codg AS code", "'mapped_item' AS basis"),
+            items.selectExpr("item_name AS known_name", "entry.catalogue_code AS code", "'mapped_item' AS basis"),
         ]
     )
     known_names = known_names.dropna().groupBy("known_name", "code").agg(F.min("basis").alias("basis"))

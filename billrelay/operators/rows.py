@@ -1,4 +1,4 @@
-"""Operators that work row by row and need no shuffle."""
+"""Operators that work row by row."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -44,16 +44,19 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(FAULT).isNotNull())
 
 
-def repeat_rows(rows: DataFrame, times: str, number_as: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, number_as: str, spread_by: str) -> DataFrame:
     """Each row as often as its column ``times`` says, the copies numbered from 1.
 
-    Copies are made a batch at a time, so a large count never has to fit into one array.
+    Copies are made a batch at a time, and the batches are first dealt out by their number and ``spread_by``, any
+    column with many values. So neither one array nor one task has to hold a large count. The number of
+    partitions is stated, because adaptive execution would merge them by the size that they have before copying.
     """
     count, batch_start = F.col(times), F.col("_batch_start")
     batch_end = F.least(batch_start + (_COPIES_PER_ARRAY - 1), count)
     return (
         rows.where(count > 0)
         .withColumn("_batch_start", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_ARRAY))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), spread_by, batch_start)
         .withColumn(number_as, F.explode(F.sequence(batch_start, batch_end)))
         .drop("_batch_start")
     )

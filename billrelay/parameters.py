@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ class DayWindow:
         if self.first_day and self.last_day and self.first_day > self.last_day:
             raise ValueError(f"the first day {self.first_day} is after the last day {self.last_day}")
 
+    @property
+    def days(self) -> float:
+        """How many days the window has; infinitely many if an end is open."""
+        return (self.last_day - self.first_day).days + 1 if self.first_day and self.last_day else inf
+
     def split(self, days: int) -> list[DayWindow]:
         """A closed window as consecutive windows of at most ``days`` days."""
         if not (self.first_day and self.last_day and days > 0):
@@ -63,6 +69,11 @@ class DayWindow:
         """True where text that starts with ``yyyy-MM-dd`` falls in the window."""
         return _from_until(column, *self.bounds())
 
+    def touches_month(self, column: str) -> Column:
+        """True where a time in the window can begin with the month ``yyyy-MM``."""
+        low, high = self.bounds()
+        return F.col(column).between((low or "0000-00")[:7], (high or "9999-99")[:7])
+
     def holds_source_time(self, column: str) -> Column:
         """True where text that starts with ``yyyyMMdd`` falls in the window."""
         return _from_until(column, *self.bounds(separator=""))

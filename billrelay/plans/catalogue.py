@@ -25,6 +25,7 @@ def map_items(extracts: Extracts) -> DataFrame:
 
     A service mapping overrides a drug mapping, and ``mapped_by`` says which was used. Among several
     entries the smallest code wins. An item that leads nowhere is 'none' with a blank code and name.
+    ``medlist_codg`` and ``medlist_name`` are cut to fit a fee record; ``catalogue_code`` is the whole code.
     """
     catalogue = catalogue_entries(extracts).withColumn(KEY, F.col("code"))
     mappings = lookup(
@@ -36,11 +37,12 @@ def map_items(extracts: Extracts) -> DataFrame:
         F.when(F.col("entry").isNull(), UNMAPPED).otherwise(F.col("kind")).alias("mapped_by"),
         or_blank(F.substring("entry.code", 1, CODE_WIDTH)).alias("medlist_codg"),
         or_blank(F.substring("entry.name", 1, NAME_WIDTH)).alias("medlist_name"),
+        F.col("entry.code").alias("catalogue_code"),
     )
 
 
 def with_catalogue_entry(extracts: Extracts, rows: DataFrame, item_code: str, spread_by: str) -> DataFrame:
-    """Add the struct ``entry`` with the item's ``medlist_codg`` and ``medlist_name``, null if it has none."""
+    """Add the struct ``entry`` with the item's codes and name as in :func:`map_items`, null if it has none."""
     mapped = map_items(extracts).where(F.col("mapped_by") != UNMAPPED)
-    entries = mapped.select(F.col("item_code").alias(KEY), "medlist_codg", "medlist_name")
+    entries = mapped.select(F.col("item_code").alias(KEY), "medlist_codg", "medlist_name", "catalogue_code")
     return lookup(rows, item_code, entries, into="entry", spread_by=spread_by)

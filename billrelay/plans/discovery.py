@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, NO, OUTPATIENT, VISIT_WITHDRAWN
 from billrelay.functions.text import flag
-from billrelay.operators.keyed import KEY, lookup
+from billrelay.operators.keyed import KEY, lookup, splittable_join
 from billrelay.operators.rows import stack
 from billrelay.parameters import DayWindow, Scope
+from billrelay.plans.narrowing import narrowed
 from billrelay.plans.settlements import INPATIENT_FACTS, OUTPATIENT_FACTS, inpatient_settlements, outpatient_settlements
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import SOURCE_KEY
@@ -98,10 +99,9 @@ def _settled_in(settlements: DataFrame, window: DayWindow) -> DataFrame:
 def _outpatient_bills(extracts: Extracts, window: DayWindow) -> DataFrame:
     registrations = extracts.registrations.selectExpr("xh AS his_ghxh", "rtrim(jssjh) AS registration_receipt")
     zero = F.lit(0).cast("bigint")
+    due = classify_outpatient(extracts, _settled_in(outpatient_settlements(extracts), window)).where("has_evidence")
     return (
-        classify_outpatient(extracts, _settled_in(outpatient_settlements(extracts), window))
-        .where("has_evidence")
-        .join(registrations, "registration_receipt")
+        splittable_join(due, registrations, "registration_receipt")
         .withColumns({"his_jssjh": F.col("receipt"), "his_syxh": zero, "his_jsxh": zero})
         .select(*SOURCE_KEY, *_CLASS_COLUMNS, *OUTPATIENT_FACTS)
     )
@@ -129,6 +129,7 @@ def discover_bills(extracts: Extracts, scope: Scope, window: DayWindow, self_fun
 
     An outpatient receipt gives one bill for each registration on its registration receipt.
     """
+    extracts = narrowed(extracts, scope, window)
     finders = {OUTPATIENT: _outpatient_bills, INPATIENT: _inpatient_bills}
     bills = stack(finders[visit_type](extracts, window) for visit_type in scope.visit_types)
     return bills if self_funded else bills.where(F.col("self_funded_flag") == NO)

@@ -11,6 +11,7 @@ from billrelay.functions.text import count_from_text, or_blank, unless_blank
 from billrelay.functions.times import split_bill_time
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import first_that_applies
+from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import Institution
 from billrelay.plans.records import is_insured
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
@@ -26,6 +27,17 @@ _FIXED_VALUES = {"bill_type": "1", "reim_flag": YES, "read_stas": NO, "rept_upld
 _INSURED, _SELF_FUNDED = "1", "2"
 
 
+def records_of(bills: DataFrame, records: RecordReader) -> RecordReader:
+    """A reader that drops the records of nearly all other bills as it scans, for bills that are few among many."""
+    sieve = Sieve.of(bills.selectExpr(*(hashed(name, name) for name in (BILL_ID, VISIT_ID))))
+
+    def read(table: str) -> DataFrame:
+        owner = RECORD_LAYOUTS[table].owner
+        return sieve.keep(records(table), hashed(owner, owner))
+
+    return read
+
+
 def with_bill_record(ledger_rows: DataFrame, records: RecordReader) -> DataFrame:
     """Ledger rows with the columns of their bill record; ``has_bill`` is null where there is none.
 
@@ -37,7 +49,7 @@ def with_bill_record(ledger_rows: DataFrame, records: RecordReader) -> DataFrame
 
 @dataclass(frozen=True)
 class ExchangeRows:
-    """The exchange rows of ``bills`` from :func:`with_bill_record`, each followed by its bill's ``bill_day``.
+    """The exchange rows of ``bills`` from :func:`with_bill_record`, each with its bill's id and ``bill_day``.
 
     Every row carries its bill's invoice, so a bill without a bill record gets no rows at all. The header
     and the relation also need the visit record.
@@ -165,7 +177,8 @@ class ExchangeRows:
         }
         common = {name: F.lit(value) for name, value in stamps.items() if name in layout.columns}
         common["setl_type"] = F.when(is_insured(), _INSURED).otherwise(_SELF_FUNDED)
-        return layout.conform(rows, {**common, **(values or {})}, nullable=nullable, keep=(BILL_DAY,))
+        of_bill = [name for name in (BILL_ID, BILL_DAY) if name not in layout.columns]
+        return layout.conform(rows, {**common, **(values or {})}, nullable=nullable, keep=of_bill)
 
 
 def _is_inpatient() -> Column:

@@ -34,7 +34,7 @@ class FeeSide(NamedTuple):
 HOSPITAL_SIDE = FeeSide("zxrq", "ypsl", "ypdj", "zje")
 INSURER_SIDE = FeeSide("cfrq", "cnt", "pric", "det_item_fee_sumamt")
 
-_INSURER_VISIT_COLUMNS = {
+INSURER_VISIT_COLUMNS = {
     **records.INSURER_VISIT_COLUMNS,
     "endtime": "endtime",
     "fetts": "fetts",
@@ -68,12 +68,12 @@ def _with_admission(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def insured_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Visit records from the insurer's visit. If that has no end yet, the discharge time stands in."""
-    answers = records.first_answers(standing_insurer_visits(extracts), "syxh", _INSURER_VISIT_COLUMNS)
+    answers = records.first_answers(standing_insurer_visits(extracts), "syxh", INSURER_VISIT_COLUMNS)
     visits = _with_admission(extracts, bills.where(records.is_insured()))
     return records.visit_records(
         records.attach(visits, "his_syxh", answers, "answer"),
         {
-            **{name: f"answer.{name}" for name in _INSURER_VISIT_COLUMNS},
+            **{name: f"answer.{name}" for name in INSURER_VISIT_COLUMNS},
             "endtime": unless_blank("answer.endtime", standard_time("cqrq")),
         },
         {"no_admission": F.col("xh").isNull(), "no_insurer_visit": F.col("answer").isNull()},
@@ -82,8 +82,9 @@ def insured_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def self_funded_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Visit records from the admission alone, which must name a doctor on the staff list."""
+    visits = _with_admission(extracts, bills.where(records.is_self_funded()))
     return records.visit_records(
-        records.with_doctor(extracts, _with_admission(extracts, bills.where(records.is_self_funded()))),
+        records.with_doctor(extracts.staff(INPATIENT), visits),
         {
             "biz_sn": "xh",
             "begntime": standard_time("rqrq"),
@@ -109,7 +110,7 @@ def bill_records(extracts: Extracts, bills: DataFrame) -> DataFrame:
 def diagnoses(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Diagnosis records: the admission's discharge diagnoses."""
     at_discharge = extracts["diagnoses"].where(F.col("zdlb") == DISCHARGE_DIAGNOSIS)
-    return records.diagnosis_records(extracts, bills, at_discharge, F.col("syxh") == F.col("his_syxh"))
+    return records.diagnosis_records(extracts.staff(INPATIENT), bills, at_discharge, F.col("syxh") == F.col("his_syxh"))
 
 
 def _period_fees(extracts: Extracts, bills: DataFrame, side: FeeSide, text: records.Values) -> DataFrame:

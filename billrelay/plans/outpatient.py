@@ -14,7 +14,7 @@ from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import BILL_DAY, BILL_ID, STAY_COLUMNS
 
 # An outpatient visit has no duration, so it ends when it begins.
-_INSURER_VISIT_COLUMNS = {**records.INSURER_VISIT_COLUMNS, "endtime": "begntime", "ipt_otp_no": "ipt_otp_no"}
+INSURER_VISIT_COLUMNS = {**records.INSURER_VISIT_COLUMNS, "endtime": "begntime", "ipt_otp_no": "ipt_otp_no"}
 _INSURER_RECEIPT = records.own_or_original("receipt", "original_receipt")
 _DOCTOR = {"chfpdr_code": "ysdm", "chfpdr_name": "doctor.name"}
 
@@ -26,19 +26,23 @@ def with_settlement(extracts: Extracts, ledger: DataFrame) -> DataFrame:
 
 
 def _with_registration(extracts: Extracts, bills: DataFrame) -> DataFrame:
-    registrations = extracts.registrations.select("xh", "jssjh", "sfzh", "hzxm", "sex", "blh", "ysdm")
+    registrations = extracts.registrations.select("xh", "jssjh", "sfzh", "hzxm", "sex", "blh", "ysdm", "has_patient")
     is_own = (F.col("his_ghxh") == F.col("xh")) & (F.col("registration_receipt") == F.rtrim("jssjh"))
-    return records.with_doctor(extracts, bills.join(registrations, is_own, "left"))
+    return records.with_doctor(extracts.staff(OUTPATIENT), bills.join(registrations, is_own, "left"))
+
+
+def _registration_faults() -> dict[str, Column]:
+    return {"no_registration": F.col("xh").isNull(), "no_patient": ~F.col("has_patient")}
 
 
 def insured_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Visit records from the registration and the insurer's visit; a reversal uses the original's visit."""
-    answers = records.first_answers(extracts.insurer("visit"), "rtrim(sjh)", _INSURER_VISIT_COLUMNS)
+    answers = records.first_answers(extracts.insurer("visit"), "rtrim(sjh)", INSURER_VISIT_COLUMNS)
     visits = _with_registration(extracts, bills.where(records.is_insured()))
     return records.visit_records(
         records.attach(visits, _INSURER_RECEIPT, answers, "answer"),
-        {**{name: f"answer.{name}" for name in _INSURER_VISIT_COLUMNS}, "medrcdno": "blh", **_DOCTOR},
-        {"no_registration": F.col("xh").isNull(), "no_insurer_visit": F.col("answer").isNull()},
+        {**{name: f"answer.{name}" for name in INSURER_VISIT_COLUMNS}, "medrcdno": "blh", **_DOCTOR},
+        {**_registration_faults(), "no_insurer_visit": F.col("answer").isNull()},
         nullable=STAY_COLUMNS,
     )
 
@@ -48,7 +52,7 @@ def self_funded_visits(extracts: Extracts, bills: DataFrame) -> DataFrame:
     return records.visit_records(
         _with_registration(extracts, bills.where(records.is_self_funded())),
         {"biz_sn": "xh", "begntime": "settled_at", "endtime": "settled_at", **_DOCTOR},
-        {"no_registration": F.col("xh").isNull()},
+        _registration_faults(),
         nullable=STAY_COLUMNS,
     )
 
@@ -66,7 +70,8 @@ def bill_records(extracts: Extracts, bills: DataFrame) -> DataFrame:
 
 def diagnoses(extracts: Extracts, bills: DataFrame) -> DataFrame:
     """Diagnosis records: each bill gets its own copy of its registration's diagnoses."""
-    return records.diagnosis_records(extracts, bills, extracts["diagnoses"], F.col("ghxh") == F.col("his_ghxh"))
+    belongs = F.col("ghxh") == F.col("his_ghxh")
+    return records.diagnosis_records(extracts.staff(OUTPATIENT), bills, extracts["diagnoses"], belongs)
 
 
 def _charge_and_refund(name: str, charged: str, refunded: str) -> Column:
@@ -135,13 +140,14 @@ def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:
         .withColumn("amount", negated_if(F.col("is_refund"), F.col("det_item_fee_sumamt")))
     )
     lines = with_catalogue_entry(extracts, lines, "rtrim(xmdm)", spread_by="line")
+    lines = lines.selectExpr("* EXCEPT (entry)", "entry.medlist_codg", "entry.medlist_name")
     return records.fee_records(
-        repeat_rows(lines, "copies", number_as="copy"),
+        repeat_rows(lines, "copies", number_as="copy", spread_by="result"),
         ("result", "line", "registration", "is_refund", "copy"),
         {
             "fee_ocur_time": "settled_at",
-            "medlist_codg": "entry.medlist_codg",
-            "medlist_name": "entry.medlist_name",
+            "medlist_codg": "medlist_codg",
+            "medlist_name": "medlist_name",
             "spec": "ypgg",
             "med_chrgitm_type": "med_chrgitm_type",
             "chrgitm_lv": "chrgitm_lv",

@@ -19,7 +19,8 @@ from billrelay.plans.exchange import ExchangeRows, with_bill_record
 from billrelay.plans.pricing import priced_lines
 from billrelay.plans.staging import Builder
 from billrelay.plans.worklist import awaiting_publish, plan_publishing, plan_staging
-from billrelay.runtime import scratch_path
+from billrelay.runtime import materialize, scratch_path
+from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.staging_layouts import (
     BILL_DAY,
@@ -50,7 +51,7 @@ def plan_work(spark: SparkSession, folder: str, window: DayWindow = defaults.WIN
     """The staging worklist: new bills in state '0', and half-staged ones in state '1' with their old ids."""
     bills = discover_bills(Extracts(spark, folder), Scope.ALL, window)
     old_ids = (F.col(f"resumed.{name}").alias(f"resumed_{name}") for name in (BILL_ID, VISIT_ID))
-    work = plan_staging(bills, StagingDump(spark, folder).ledger, window)
+    work = plan_staging(bills, StagingDump(spark, folder).ledger, window, defaults.INSTITUTION)
     return work.select(*SOURCE_KEY, *_CLASS, "upload_stas", *old_ids)
 
 
@@ -65,7 +66,7 @@ def pending_publish(spark: SparkSession, folder: str, window: DayWindow = defaul
 
 def catalogue_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Each hospital item code with the one insurance catalogue entry that it is delivered under."""
-    return map_items(Extracts(spark, folder))
+    return map_items(Extracts(spark, folder)).drop("catalogue_code")
 
 
 def priced_outpatient_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +160,7 @@ def stage_inpatient_fees_self_funded(spark: SparkSession, folder: str, store: st
 def stage_inpatient_surgeries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Surgery records of inpatient bills by source number. Rejects go to a staging store made in ``store``."""
     bills = StagingDump(spark, folder).ledger.where(Scope.INPATIENT.holds_bill())
-    surgeries = inpatient.surgeries(Extracts(spark, folder), bills)
+    surgeries = materialize(inpatient.surgeries(Extracts(spark, folder), bills))
     _stored("surgery", rejected(surgeries), store)
     details = (name for name in SURGERY.columns if name not in (SURGERY.key, VISIT_ID))
     return accepted(surgeries).select(VISIT_ID, "surgery_xh", *details)
@@ -169,7 +170,7 @@ def _exchange_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     dump = StagingDump(spark, folder)
     bills = with_bill_record(awaiting_publish(dump.ledger), dump.read)
     rows = ExchangeRows(bills, dump.read, defaults.INSTITUTION, audit_time(defaults.RUN_TIME))
-    return rows.table(table).drop(BILL_DAY)
+    return rows.table(table).selectExpr(*EXCHANGE_LAYOUTS[table].columns)
 
 
 def exchange_headers(spark: SparkSession, folder: str) -> DataFrame:

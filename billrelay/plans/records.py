@@ -83,9 +83,9 @@ def first_answers(answers: DataFrame, key: str, columns: Mapping[str, str]) -> D
     return first_per_key(answers, key, ["xh"], [f"{source} AS {name}" for name, source in columns.items()])
 
 
-def with_doctor(extracts: Extracts, visits: DataFrame) -> DataFrame:
+def with_doctor(staff: DataFrame, visits: DataFrame) -> DataFrame:
     """Add the struct ``doctor`` for the staff code ``ysdm``, null if the staff list lacks it."""
-    doctors = extracts.code_list("staff").groupBy(F.rtrim("code").alias(KEY)).agg(F.min("name").alias("name"))
+    doctors = staff.groupBy(F.rtrim("code").alias(KEY)).agg(F.min("name").alias("name"))
     return attach(visits, "rtrim(ysdm)", doctors, "doctor")
 
 
@@ -151,11 +151,9 @@ def with_insurer_settlement(extracts: Extracts, bills: DataFrame, bill_key: str,
     return attach(bills, f"if(self_funded_flag = '{NO}', {bill_key}, NULL)", answers, "answer")
 
 
-def diagnosis_records(extracts: Extracts, bills: DataFrame, diagnoses: DataFrame, belongs: Column) -> DataFrame:
+def diagnosis_records(staff: DataFrame, bills: DataFrame, diagnoses: DataFrame, belongs: Column) -> DataFrame:
     """A record for each bill, diagnosis that ``belongs`` to it, and staff entry of the diagnosing doctor."""
-    staff = extracts.code_list("staff").select(
-        F.rtrim("code").alias("staff_code"), "name", F.concat_ws("|", *SOURCE_ROW).alias("staff_row")
-    )
+    staff = staff.select(F.rtrim("code").alias("staff_code"), "name", F.concat_ws("|", *SOURCE_ROW).alias("staff_row"))
     rows = diagnoses.join(bills, belongs).join(staff, F.rtrim("ysdm") == F.col("staff_code"))
     values = {
         "diag_info_id": derived_id("diag_info_id", *SOURCE_ROW, "staff_row", VISIT_ID),

@@ -65,12 +65,12 @@ def due_bills(days: Days) -> str:
     ) WHERE flags IS NOT NULL AND {within("bill_time", days)}"""
 
 
-def worklist(days: Days, ledger: str = "ledger") -> str:
+def worklist(days: Days, ledger: str = "ledger", hospital: str = "H0001") -> str:
     """The due bills that a ledger does not hold as staged, with their old or new ids."""
     matches = f"""FROM {ledger} l WHERE l.mdtrt_type = b.mdtrt_type AND {within("l.bill_time", days)}
         AND if(l.mdtrt_type = '1', l.his_ghxh, l.his_syxh) = b.his_ghxh + b.his_syxh
         AND if(l.mdtrt_type = '1', {same("l.his_jssjh", "b.his_jssjh")}, l.his_jsxh = b.his_jsxh)"""
-    key = ("mdtrt_type", "his_ghxh", "his_syxh", "his_jsxh", "bill_time", "his_jssjh")
+    key = (f"lower(hex('{hospital}'))", "mdtrt_type", "his_ghxh", "his_syxh", "his_jsxh", "bill_time", "his_jssjh")
     return f"""
     SELECT *, if(resumed_setl_bill_id IS NULL, '0', '1') AS upload_stas,
         coalesce(resumed_setl_bill_id, {derived_id("setl_bill_id", *key)}) AS setl_bill_id,
@@ -316,7 +316,7 @@ def _outline(columns: str, *statements: str) -> str:
 RECORD_OUTLINES = " UNION ALL BY NAME ".join(
     [
         _outline(
-            "'visit' AS kind, bill_mdtrt_info_id AS owner, true AS sound",
+            "'visit' AS kind, bill_mdtrt_info_id AS owner, true AS sound, psn_name, chfpdr_name",
             _OUTPATIENT_VISITS_INSURED,
             _OUTPATIENT_VISITS_SELF_FUNDED,
             _INPATIENT_VISITS_INSURED,

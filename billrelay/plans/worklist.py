@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billrelay.codes import AWAITING_PUBLISH, FULLY_STAGED, NEW, OUTPATIENT, STAGING
 from billrelay.functions.ids import derived_id
 from billrelay.functions.times import day_of
-from billrelay.parameters import DayWindow, Scope
+from billrelay.parameters import DayWindow, Institution, Scope
 from billrelay.sources.staging_layouts import BILL_DAY, BILL_ID, LEDGER, SOURCE_KEY, VISIT_ID
 
 
@@ -43,15 +43,17 @@ def compare_with_ledger(bills: DataFrame, ledger: DataFrame, window: DayWindow)
     return bills.join(known, list(SOURCE_KEY), "left").withColumn("upload_stas", planned_state).drop("furthest")
 
 
-def plan_staging(bills: DataFrame, ledger: DataFrame, window: DayWindow) -> DataFrame:
+def plan_staging(bills: DataFrame, ledger: DataFrame, window: DayWindow, institution: Institution) -> DataFrame:
     """The staging worklist: the bills that are new or half staged, with their two ids and ``bill_day``.
 
     A resumed bill keeps the ids and the day of its ledger row. New ids include the bill's time, because
-    a bill that was re-dated out of the window is entered a second time.
+    a bill that was re-dated out of the window is entered a second time. They also include the institution's
+    code, because hospitals that share an exchange number their bills independently.
     """
+    namespace = f"'{institution.code.encode().hex()}'"
 
     def own_id(name: str) -> Column:
-        new = derived_id(name, "mdtrt_type", "his_ghxh", "his_syxh", "his_jsxh", "bill_time", "his_jssjh")
+        new = derived_id(name, namespace, "mdtrt_type", "his_ghxh", "his_syxh", "his_jsxh", "bill_time", "his_jssjh")
         return F.coalesce(f"resumed.{name}", new)
 
     return (

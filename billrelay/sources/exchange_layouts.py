@@ -83,6 +83,18 @@ EXCHANGE_LAYOUTS = {
     layout.name: layout for layout in (HEADER, FILE, DIAGNOSIS, FEE, SURGERY, STATUS, RELATION)
 }
 
+# The control columns, by which a delivery is checked: of every table its row id, invoice and amount, and of a
+# header the numbers of rows that it announces.
+ROW_IDS = {name: layout.key for name, layout in EXCHANGE_LAYOUTS.items()}
+ROW_IDS |= {"status": "bill_stas_id", "relation": "setl_rlts_id"}
+AMOUNTS = {"header": "medfee_amt", "relation": "medfee_amt", "fee": "detitem_fee_sumamt"}
+ANNOUNCED_COUNTS = {"diagnosis": "diag_info_count", "fee": "fee_detl_count", "surgery": "oprn_info_count"}
+CONTROL = Layout(
+    "delivered_rows",
+    """exchange_table string, row_id string, bill_mdtrt_info_id string, bill_code string, bill_no string,
+    amount decimal(16,2), diag_info_count int, fee_detl_count int, oprn_info_count int, crte_time string""",
+)
+
 
 def _by_own_id(layout: Layout, own_id: str) -> Layout:
     return Layout(layout.name, layout.ddl.removeprefix(f"{BILL_ID} string, "), key=own_id, owner=own_id)

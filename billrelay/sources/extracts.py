@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
+from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,13 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
 from billrelay.functions.times import day_of
-from billrelay.runtime import in_parallel
-from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
+from billrelay.operators.keyed import splittable_join
+from billrelay.operators.rows import stack
+from billrelay.runtime import in_parallel, make_folder, matching_paths
+from billrelay.sources.exchange_layouts import CONTROL
+from billrelay.sources.hospital_layouts import CODE_LISTS, HOSPITAL_LAYOUTS, OPTIONAL_COLUMNS
 from billrelay.sources.layout import Layout
+from billrelay.sources.lease import Lease
 from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 
 # Rows of these tables have no key and may be exact copies. Their place in the extract tells them apart:
@@ -20,6 +26,9 @@ from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 _KEYLESS_TABLES = ("inpatient_fees", "diagnoses", "code_lists")
 SOURCE_ROW = ("source_file", "source_row")
 
+# The columns of extracts that are kept up to date; see Fetches.
+FETCH, ROW_KEY, REPLACES = _VERSION_COLUMNS = ("fetch_number", "row_key", "replaces")
+
 STACKED_RECORDS = "staged_records"
 
 
@@ -28,6 +37,45 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+@dataclass(frozen=True)
+class Fetches:
+    """The steps in which a folder of extracts has grown. Adding one takes the folder's ``lease``.
+
+    Each fetch adds a numbered partition to every table, and counts once it is marked complete. A row that
+    ``replaces`` hides the earlier rows with its ``row_key``, and the code lists are those of the last fetch.
+    """
+
+    spark: SparkSession
+    folder: str
+    lease: Lease | None = None
+
+    def complete(self) -> dict[int, str]:
+        """The label of each complete fetch, by its number."""
+        marks = (path.split("/")[-2:] for path in matching_paths(self.spark, f"{self.folder}/_fetches/*/*"))
+        return {int(number): label for number, label in marks}
+
+    def begin(self) -> int:
+        """Take the next number. Those of fetches that were cut off are never used again."""
+        begun = matching_paths(self.spark, f"{self.folder}/_fetches/*")
+        if not begun and any(matching_paths(self.spark, table_path(self.folder, name)) for name in HOSPITAL_LAYOUTS):
+            raise ValueError(f"{self.folder} holds extracts that were not fetched step by step; use a new folder")
+        make_folder(self.spark, f"{self.folder}/_fetches/{len(begun) + 1}")
+        return len(begun) + 1
+
+    def finish(self, number: int, label: str) -> None:
+        """Mark a fetch complete, which shows its rows in all tables at once."""
+        self.lease.check()
+        make_folder(self.spark, f"{self.folder}/_fetches/{number}/{label}")
+
+    def path(self, table: str, number: int) -> str:
+        """Where a fetch keeps its rows of a table."""
+        return f"{table_path(self.folder, table)}/{FETCH}={number}"
+
+    def read(self, table: str, number: int) -> DataFrame:
+        """The rows that one fetch added to a table or changed."""
+        return self.spark.read.schema(HOSPITAL_LAYOUTS[table].schema).parquet(self.path(table, number))
+
+
 class Extracts:
     """The hospital's source tables. Each is opened and checked against its layout on first use."""
 
@@ -35,27 +83,63 @@ class Extracts:
         self.spark = spark
         self.folder = folder
         self.codes = codes
+        self.has_chosen_settlements = False
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        return self.some(table, lambda rows: rows)
+
+    def some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The table's rows that ``choose`` keeps. It works on the bare scan, before replaced rows are taken out."""
         if table not in self._tables:
             self._tables[table] = self._read(table)
-        return self._tables[table]
+        rows = choose(self._tables[table])
+        if REPLACES not in rows.columns:
+            return rows
+        replacements = rows.where(REPLACES).select(ROW_KEY, F.col(FETCH).alias("later"))
+        return splittable_join(rows, replacements, ROW_KEY, "left_anti", f"{FETCH} < later").drop(*_VERSION_COLUMNS)
 
     def check(self, tables: Iterable[str]) -> None:
         """Open these tables now, all at once, and fail if one does not have its layout."""
         in_parallel(self.spark, [partial(self.__getitem__, table) for table in set(tables) - set(self._tables)])
 
+    @cached_property
+    def fetches(self) -> list[int]:
+        """The fetches that this view of the folder holds; none if the extracts were written all at once."""
+        return sorted(Fetches(self.spark, self.folder).complete())
+
     def _read(self, table: str) -> DataFrame:
-        layout = HOSPITAL_LAYOUTS[table]
+        layout, fetches = HOSPITAL_LAYOUTS[table], self.fetches
         rows = layout.check(self.spark.read.parquet(table_path(self.folder, table)))
-        place = ("xxhash64(_metadata.file_path) AS source_file", "_metadata.row_index AS source_row")
-        return rows.selectExpr(*layout.columns, *(place if table in _KEYLESS_TABLES else ()))
+        further = [
+            name if name in rows.columns else f"CAST(NULL AS {sql_type}) AS {name}"
+            for name, sql_type in OPTIONAL_COLUMNS.get(table, {}).items()
+        ]
+        if table in _KEYLESS_TABLES:
+            further += ["xxhash64(_metadata.file_path) AS source_file", "_metadata.row_index AS source_row"]
+        if FETCH in rows.columns:
+            rows = rows.where(F.col(FETCH).isin(fetches[-1:] if layout is CODE_LISTS else fetches))
+            further += _VERSION_COLUMNS if REPLACES in rows.columns and len(fetches) > 1 else ()
+        return rows.selectExpr(*layout.columns, *further)
+
+    def afresh(self) -> Extracts:
+        """The folder as it is now. A table that has been opened does not see files that were added since."""
+        return Extracts(self.spark, self.folder, self.codes)
+
+    def with_more(self, tables: Mapping[str, DataFrame]) -> Extracts:
+        """A view with more rows in some of the tables."""
+        self.check(tables)
+        return self._view({table: stack([self._tables[table], rows]) for table, rows in tables.items()})
+
+    def with_settlements(self, tables: Mapping[str, DataFrame]) -> Extracts:
+        """A view in which the given rows stand for the two settlement tables."""
+        view = self._view(tables)
+        view.has_chosen_settlements = True
+        return view
 
-    def with_settlements(self, outpatient: DataFrame, inpatient: DataFrame) -> Extracts:
-        """A fresh view of the folder in which the given rows stand for the two settlement tables."""
-        view = Extracts(self.spark, self.folder, self.codes)
-        view._tables.update(outpatient_settlements=outpatient, inpatient_settlements=inpatient)
+    def _view(self, tables: Mapping[str, DataFrame]) -> Extracts:
+        view = copy(self)
+        view._tables = {**self._tables, **tables}
         return view
 
     @property
@@ -80,6 +164,10 @@ class Extracts:
         """The code list entries of the given kinds: 'staff', 'catalogue', 'drug' or 'service'."""
         return self["code_lists"].where(F.col("kind").isin(*kinds))
 
+    def staff(self, visit_type: str) -> DataFrame:
+        """The staff list of one system. A code may name different people in the two."""
+        return self.code_list("staff").where(F.coalesce(F.col("mdtrt_type") == visit_type, F.lit(True)))
+
 
 def dump_ids(layout: Layout) -> dict[str, str]:
     """What a record table's id columns are called in a dump. A record that is its own owner has no parent."""
@@ -109,3 +197,8 @@ class StagingDump:
         ids = {dumped: name for name, dumped in dump_ids(layout).items()}
         rows = self._stacked.where(F.col("kind") == table).withColumnsRenamed(ids)
         return layout.check(rows).selectExpr(*layout.columns)
+
+
+def read_delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """An existing exchange, exported as one stacked table of its control columns."""
+    return CONTROL.check(spark.read.parquet(table_path(folder, CONTROL.name))).selectExpr(*CONTROL.columns)

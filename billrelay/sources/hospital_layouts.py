@@ -67,6 +67,8 @@ SURGERIES = Layout(
     mzkssj string, mzjssj string, team array<struct<rylb: string, ryxm: string, rydm: string>>""",
 )
 
+TEAM_MEMBER = ("rylb", "ryxm", "rydm")
+
 CODE_LISTS = Layout("code_lists", "kind string, code string, name string, dydm_si21 string")
 
 HOSPITAL_LAYOUTS = {
@@ -85,6 +87,10 @@ HOSPITAL_LAYOUTS = {
     )
 }
 
+# Extracts that were folded from the systems' own tables also say whether a registration's patient is known, and
+# whose staff list an entry is on. Without these columns, every patient is known and one list serves both systems.
+OPTIONAL_COLUMNS = {"encounters": {"has_patient": "boolean"}, "code_lists": {"mdtrt_type": "string"}}
+
 # The columns that hold source time, by table.
 SOURCE_TIME_COLUMNS = {
     "outpatient_settlements": ("sfrq",),

@@ -3,30 +3,37 @@
 Parquet has no update or delete, and rewriting a table would make every daily run cost as much as all
 history. So runs only ever append:
 
-* The ledger is a journal. A change of state appends the bill's row again, and the furthest state counts.
+* The ledger is a journal. A change of state appends the bill's row again, and the furthest state counts,
+  from the last time that the bill was reopened.
 * Before a bill is written again, its id is appended to ``withdrawn`` under the next attempt number.
   Reading leaves out its rows of earlier attempts.
 
 A write that is cut off therefore damages nothing. Its bills stay in state 1 or 3, and the next run
-withdraws whatever was written for them. A store takes one writing job at a time.
+withdraws whatever was written for them. Jobs write through :meth:`BillStore.writing`, which refuses a second one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billrelay.codes import PUBLISHING
+from billrelay.functions.money import or_zero
 from billrelay.functions.times import day_of, month_of
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import FAULT, stack
+from billrelay.operators.sieve import rows_with_keys
 from billrelay.parameters import ALL_DATES, DayWindow
 from billrelay.runtime import in_parallel, make_folder, matching_paths
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.layout import Layout
+from billrelay.sources.lease import Lease, WriterConflict
 from billrelay.sources.staging_layouts import (
     BILL_DAY,
     BILL_ID,
@@ -39,28 +46,54 @@ from billrelay.sources.staging_layouts import (
 
 _MONTH = r"\A[0-9]{4}-[0-9]{2}"
 _UNDATED = "undated"
+# Small pages let a reader skip the other days inside a file, too.
+_PAGE_ROWS = 2048
+
+
+@dataclass(frozen=True)
+class SomeDays:
+    """Single days ``yyyy-MM-dd``, which a store reads in place of a window without touching those between."""
+
+    days: frozenset[str]
+
+    def holds(self, column: str) -> Column:
+        """True where the column is one of the days."""
+        return F.col(column).isin(sorted(self.days))
+
+    def touches_month(self, column: str) -> Column:
+        """True where the column is the month of one of the days."""
+        return F.col(column).isin(sorted({day[:7] for day in self.days}))
+
+
+Days = DayWindow | SomeDays
 
 
 class MonthlyTable:
     """An append-only Parquet table whose rows have a ``bill_day`` and are partitioned by its month."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, partitions: tuple[str, ...] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, lease: Lease | None = None, partitions: tuple[str, ...] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._layout = Layout(path, f"{ddl}, {BILL_DAY} string, bill_month string")
+        self._lease = lease
         self._partitions = (*partitions, "bill_month")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, which must have the table's columns with their types."""
+        """Add rows, which must have the table's columns with their types. A day's rows are stored together."""
         month = F.when(F.col(BILL_DAY).rlike(_MONTH), month_of(BILL_DAY)).otherwise(_UNDATED)
         rows = self._layout.check(rows.withColumn("bill_month", month)).selectExpr(*self._layout.columns)
-        rows.write.mode("append").partitionBy(*self._partitions).parquet(self.path)
-
-    def read(self, window: DayWindow = ALL_DATES) -> DataFrame:
-        """The window's rows. Other months are pruned as partitions, other days by file statistics."""
+        clustered = rows.hint("rebalance", BILL_DAY).sortWithinPartitions(*self._partitions, BILL_DAY)
+        if self._lease:
+            self._lease.check()
+        writer = clustered.write.mode("append").option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.partitionBy(*self._partitions).parquet(self.path)
+
+    def read(self, window: Days = ALL_DATES) -> DataFrame:
+        """The window's rows. Other months are pruned as partitions, other days by file and page statistics."""
         rows = self.spark.read.schema(self._layout.schema).parquet(self.path)
-        month, (low, high) = F.col("bill_month"), window.bounds()
-        in_months = month.between((low or "0000-00")[:7], (high or "9999-99")[:7]) | (month == _UNDATED)
+        in_months = window.touches_month("bill_month") | (F.col("bill_month") == _UNDATED)
         return rows.where(in_months & window.holds(BILL_DAY)).drop("bill_month")
 
 
@@ -68,19 +101,20 @@ class Ledger:
     """Each bill's state, kept as a journal of its changes.
 
     Besides the ledger's columns an entry has ``run_id``, the run that wrote it, and ``found_stas``, the
-    state in which that run found the bill. Both are null on imported rows.
+    state in which that run found the bill. Both are null on imported rows. ``reopened`` counts how often the
+    bill has been sent back for another delivery.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.journal = MonthlyTable(spark, path, f"{LEDGER.ddl}, run_id string, found_stas string")
+    def __init__(self, spark: SparkSession, path: str, lease: Lease | None = None) -> None:
+        self.journal = MonthlyTable(spark, path, f"{LEDGER.ddl}, run_id string, found_stas string, reopened int", lease)
 
-    def read(self, window: DayWindow = ALL_DATES) -> DataFrame:
+    def read(self, window: Days = ALL_DATES) -> DataFrame:
         """One row per bill of the window, in its present state."""
         return _furthest_entries(self.journal.read(window))
 
-    def rows_of(self, bills: DataFrame) -> DataFrame:
-        """The present rows of some bills, given by their id."""
-        return _furthest_entries(self.journal.read().join(bills, BILL_ID, "left_semi"))
+    def rows_with(self, key: str, keys: DataFrame) -> DataFrame:
+        """The present rows of the bills whose ``key``, an SQL expression, is in the one column of ``keys``."""
+        return _furthest_entries(rows_with_keys(self.journal.read(), key, keys))
 
     def left_by(self, run_id: str, window: DayWindow = ALL_DATES) -> DataFrame:
         """One row per bill that a run took, in the state in which the run left it."""
@@ -93,22 +127,36 @@ class Ledger:
 
     def advance(self, rows: DataFrame, state: str, run_id: str, updated: str | None) -> None:
         """Move ledger rows on to ``state``. Rows that are already there or further are left alone."""
-        self._append(
-            rows.where(F.col("upload_stas") < state),
-            run_id=F.lit(run_id),
-            found_stas=F.col("upload_stas"),
-            upload_stas=F.lit(state),
-            updt_time=F.lit(updated).cast("string"),
-        )
+        self._append(rows.where(F.col("upload_stas") < state), **_change_to(state, run_id, updated))
 
-    def _append(self, rows: DataFrame, **changes: Column) -> None:
-        self.journal.append(rows.withColumns({**changes, BILL_DAY: day_of("bill_time")}))
+    def reopen(self, rows: DataFrame, run_id: str, updated: str) -> DataFrame:
+        """Put bills, given by their present rows, into state 3 even if they are published; their new rows.
+
+        The next delivery of such a bill replaces all its exchange rows.
+        """
+        return self._append(rows, reopened=or_zero("reopened") + 1, **_change_to(PUBLISHING, run_id, updated))
+
+    def _append(self, rows: DataFrame, **changes: Column) -> DataFrame:
+        first_time = {} if "reopened" in rows.columns else {"reopened": F.lit(0)}
+        entries = rows.withColumns({**first_time, **changes, BILL_DAY: day_of("bill_time")})
+        self.journal.append(entries)
+        return entries
+
+
+def _change_to(state: str, run_id: str, updated: str | None) -> dict[str, Column]:
+    return {
+        "run_id": F.lit(run_id),
+        "found_stas": F.col("upload_stas"),
+        "upload_stas": F.lit(state),
+        "updt_time": F.lit(updated).cast("string"),
+    }
 
 
 def _furthest_entries(entries: DataFrame) -> DataFrame:
     """A bill has about one entry per state, so no window here is large."""
-    furthest_first = Window.partitionBy(BILL_ID).orderBy(F.desc("upload_stas"), F.desc("updt_time"))
-    return entries.withColumn("_place", F.row_number().over(furthest_first)).where("_place = 1").drop("_place")
+    order = (or_zero("reopened").desc(), F.desc("upload_stas"), F.desc("updt_time"))
+    place = F.row_number().over(Window.partitionBy(BILL_ID).orderBy(*order))
+    return entries.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 class BillStore:
@@ -120,21 +168,25 @@ class BillStore:
 
     layouts: ClassVar[Mapping[str, Layout]]
 
-    def __init__(self, spark: SparkSession, folder: str, edition: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, edition: int, lease: Lease | None = None) -> None:
         self.spark = spark
         self.folder = folder
         self.path = f"{folder}/edition={edition}"
+        self._edition = edition
         self._withdrawn = f"{self.path}/withdrawn"
+        self._lease = lease
+        self._own_attempt = self._last_attempt() if lease else None
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str, fill: Callable[[Self], object] | None = None) -> Self:
         """Create the tables, empty or filled by ``fill``. Only then do they replace any that exist."""
-        store = cls(spark, folder, _highest_number(spark, f"{folder}/edition=*") + 1)
-        for table in store._tables():
-            make_folder(spark, table.path)
-        if fill:
-            fill(store)
-        make_folder(spark, f"{store.path}/_complete")
+        with Lease(spark, folder):
+            store = cls(spark, folder, _highest_number(spark, f"{folder}/edition=*") + 1)
+            for table in store._tables():
+                make_folder(spark, table.path)
+            if fill:
+                fill(store)
+            make_folder(spark, f"{store.path}/_complete")
         return store
 
     @classmethod
@@ -149,52 +201,71 @@ class BillStore:
         """Whether ``folder`` holds a completely created store."""
         return bool(matching_paths(spark, f"{folder}/edition=*/_complete"))
 
+    @contextmanager
+    def writing(self) -> Iterator[Self]:
+        """The store for the one job that may write to it. Raises ``WriterConflict`` while another job does.
+
+        The job keeps its attempt number throughout. Should a write of a job that was given up for dead still
+        land, the withdrawals of the job that took over void it.
+        """
+        if self._lease:
+            yield self
+            return
+        with Lease(self.spark, self.folder) as lease:
+            if _highest_number(self.spark, f"{self.folder}/edition=*/_complete") != self._edition:
+                raise WriterConflict(f"{self.folder} has been compacted or replaced; open it again")
+            yield type(self)(self.spark, self.folder, self._edition, lease)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns and their ``bill_day``."""
-        self._table(table).append(rows.withColumn("attempt", F.lit(self._attempt())))
+        attempt = self._own_attempt if self._lease else self._last_attempt()
+        self._table(table).append(rows.withColumn("attempt", F.lit(attempt)))
 
     def withdraw(self, bills: DataFrame) -> None:
         """Void every row that any table holds so far for these bills, so that they can be written again."""
-        ids = bills.select(BILL_ID, VISIT_ID, BILL_DAY)
-        ids.write.parquet(f"{self._withdrawn}/attempt={self._attempt() + 1}")
+        if self._lease:
+            self._lease.check()
+        self._own_attempt = self._last_attempt() + 1
+        bills.select(BILL_ID, VISIT_ID, BILL_DAY).write.parquet(f"{self._withdrawn}/attempt={self._own_attempt}")
 
-    def read(self, table: str, window: DayWindow = ALL_DATES) -> DataFrame:
+    def read(self, table: str, window: Days = ALL_DATES) -> DataFrame:
         """The table's present rows for the bills of the window."""
-        return self._present(table, window).selectExpr(*self.layouts[table].columns)
+        return self.present(table, window).selectExpr(*self.layouts[table].columns)
+
+    def present(self, table: str, window: Days = ALL_DATES) -> DataFrame:
+        """The rows that are not withdrawn, as they are stored: with their ``bill_day`` and their ``attempt``."""
+        rows, owner = self._table(table).read(window), self.layouts[table].owner
+        if not self._last_attempt():
+            return rows
+        withdrawn = (
+            self.spark.read.schema(f"{owner} string, {BILL_DAY} string, attempt int")
+            .parquet(self._withdrawn)
+            .where(window.holds(BILL_DAY))
+            .selectExpr(owner, "attempt AS next_attempt")
+        )
+        return splittable_join(rows, withdrawn, owner, "left_anti", also="attempt < next_attempt")
 
     def compact(self) -> Self:
         """Copy the present rows into a new edition, in few large files and with nothing withdrawn."""
 
         def fill(edition: Self) -> None:
             copies = zip(edition._tables(), self._contents(), strict=True)
-            in_parallel(self.spark, [partial(table.append, rows.hint("rebalance", BILL_DAY)) for table, rows in copies])
+            in_parallel(self.spark, [partial(table.append, rows) for table, rows in copies])
 
         return self.create(self.spark, self.folder, fill)
 
     def _table(self, table: str) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.path}/{table}", f"{self.layouts[table].ddl}, attempt int")
+        return MonthlyTable(self.spark, f"{self.path}/{table}", f"{self.layouts[table].ddl}, attempt int", self._lease)
 
     def _tables(self) -> list[MonthlyTable]:
         return [self._table(table) for table in self.layouts]
 
     def _contents(self) -> list[DataFrame]:
-        return [self._present(table, ALL_DATES).withColumn("attempt", F.lit(0)) for table in self.layouts]
+        return [self.present(table).withColumn("attempt", F.lit(0)) for table in self.layouts]
 
-    def _attempt(self) -> int:
+    def _last_attempt(self) -> int:
         return _highest_number(self.spark, f"{self._withdrawn}/attempt=*")
 
-    def _present(self, table: str, window: DayWindow) -> DataFrame:
-        rows, owner = self._table(table).read(window), self.layouts[table].owner
-        if not self._attempt():
-            return rows
-        withdrawn = (
-            self.spark.read.schema(f"{owner} string, {BILL_DAY} string, attempt int")
-            .parquet(self._withdrawn)
-            .where(window.holds(BILL_DAY))
-            .selectExpr(owner, "attempt AS next_attempt")
-        )
-        return splittable_join(rows, withdrawn, owner, "left_anti", also="attempt < next_attempt")
-
 
 class ExchangeStore(BillStore):
     """The seven exchange tables."""
@@ -211,22 +282,22 @@ class StagingStore(BillStore):
 
     layouts = RECORD_LAYOUTS
 
-    def __init__(self, spark: SparkSession, folder: str, edition: int) -> None:
-        super().__init__(spark, folder, edition)
-        self.ledger = Ledger(spark, f"{self.path}/ledger")
-        self._headerless = MonthlyTable(spark, f"{self.path}/headerless", f"{BILL_ID} string, reason string")
+    def __init__(self, spark: SparkSession, folder: str, edition: int, lease: Lease | None = None) -> None:
+        super().__init__(spark, folder, edition, lease)
+        self.ledger = Ledger(spark, f"{self.path}/ledger", lease)
+        self._headerless = MonthlyTable(spark, f"{self.path}/headerless", f"{BILL_ID} string, reason string", lease)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns, ``bill_day`` and ``fault``; faulty ones become rejects."""
         super().append(table, rows.withColumn("rejected", F.col(FAULT).isNotNull()))
 
-    def read(self, table: str, window: DayWindow = ALL_DATES) -> DataFrame:
+    def read(self, table: str, window: Days = ALL_DATES) -> DataFrame:
         """The table's present records for the bills of the window."""
-        return self._present(table, window).where("NOT rejected").selectExpr(*self.layouts[table].columns)
+        return self.present(table, window).where("NOT rejected").selectExpr(*self.layouts[table].columns)
 
     def rejects(self, window: DayWindow = ALL_DATES) -> DataFrame:
         """The rejected rows of all tables, as :func:`as_rejects` lays them out."""
-        return stack(as_rejects(table, self._present(table, window).where("rejected")) for table in self.layouts)
+        return stack(as_rejects(table, self.present(table, window).where("rejected")) for table in self.layouts)
 
     def rejects_with_bills(self, window: DayWindow = ALL_DATES) -> DataFrame:
         """The rejects, each with the source key of its bill, which is where it has to be corrected."""
@@ -242,7 +313,7 @@ class StagingStore(BillStore):
 
     def _table(self, table: str) -> MonthlyTable:
         ddl = f"{self.layouts[table].ddl}, attempt int, {FAULT} string, rejected boolean"
-        return MonthlyTable(self.spark, f"{self.path}/{table}", ddl, partitions=("rejected",))
+        return MonthlyTable(self.spark, f"{self.path}/{table}", ddl, self._lease, partitions=("rejected",))
 
     def _tables(self) -> list[MonthlyTable]:
         return [*super()._tables(), self.ledger.journal, self._headerless]
@@ -268,9 +339,15 @@ def as_rejects(table: str, rows: DataFrame) -> DataFrame:
 
 
 def with_source_key(rejects: DataFrame, bills: DataFrame) -> DataFrame:
-    """Put the source key of the bill that owns it before each reject; it is null for an orphan."""
-    owners = bills.select(*SOURCE_KEY, F.explode(F.array_distinct(F.array(BILL_ID, VISIT_ID))).alias("owner_id"))
-    return rejects.join(owners, "owner_id", "left").select(*SOURCE_KEY, *rejects.columns)
+    """Put the source key of the bill that owns it before each reject; it is null for an orphan.
+
+    One bill's id may equal another's visit id, so a reject is matched only with the id that its table hangs on.
+    """
+    hangs_on = F.create_map(*(F.lit(text) for name, layout in RECORD_LAYOUTS.items() for text in (name, layout.owner)))
+    owned = rejects.withColumn("owner", F.concat(hangs_on[F.col("staging_table")], "owner_id"))
+    ids = F.array(*(F.concat(F.lit(name), name) for name in (BILL_ID, VISIT_ID)))
+    owners = bills.select(*SOURCE_KEY, F.explode(ids).alias("owner"))
+    return splittable_join(owned, owners, "owner", "left").select(*SOURCE_KEY, *rejects.columns)
 
 
 def _highest_number(spark: SparkSession, pattern: str) -> int:

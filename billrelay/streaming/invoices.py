@@ -1,40 +1,61 @@
-"""Releasing outpatient settlements as soon as their invoice has arrived too."""
+"""Releasing outpatient settlements as soon as their invoice has arrived too.
+
+Either side may come first by any length of time. What must wait is kept in two stored tables and not in the
+stream's state: each settlement once, and the invoices that came before their settlement. A batch looks up only
+its own receipts in them, with ordinary joins that adaptive execution can split at a hot receipt.
+"""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billrelay.plans.settlements import outpatient_settlements
-from billrelay.streaming.landing import Landing, start
+from billrelay.codes import SETTLED
+from billrelay.functions.times import standard_time
+from billrelay.operators.keyed import KEY, first_per_key, splittable_join
+from billrelay.operators.rows import stack
+from billrelay.operators.sieve import Sieve, hashed
+from billrelay.runtime import Scratch, in_parallel
+from billrelay.streaming.landing import BatchTable, Landing
 
+_SETTLEMENTS = "sjh string, bill_time string, zje decimal(16,2)"
+_INVOICES = "invoice_xh bigint, sjh string, pjdm string, pjhm string"
 _MATCHES = "invoice_xh bigint, sjh string, bill_time string, zje decimal(16,2), pjdm string, pjhm string"
-
-
-def match_invoices(
-    landing: Landing, checkpoint: str, *, path: str, lanes: int = 4, every: str | None = None
-) -> StreamingQuery:
-    """Append each pair of a settled receipt and one of its invoices to the table ``path``, exactly once.
-
-    Either side may come first by any length of time, so both wait in the join's state for good. Adaptive
-    execution cannot split the state of a hot receipt. Its invoices are therefore salted over ``lanes``,
-    and every settlement waits in each of them. ``lanes`` must stay the same for the life of a checkpoint.
-    """
-    settlements = (
-        outpatient_settlements(landing)
-        .where("is_settled")
-        .selectExpr("receipt AS sjh", "settled_at AS bill_time", "bill_total AS zje")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
-    invoices = (
-        landing["invoices"]
-        .selectExpr("rtrim(sjh) AS sjh", "xh AS invoice_xh", "pjdm", "pjhm")
-        .where(F.col("sjh").isNotNull())
-        .withColumn("lane", F.pmod(F.hash("invoice_xh"), lanes))
-    )
-    matches = settlements.join(invoices, ["sjh", "lane"]).drop("lane")
-    return start(matches.writeStream.format("parquet").option("path", path), checkpoint, every)
+_RECEIPT = hashed("receipt", "sjh")
+
+
+def match_invoices(landing: Landing, checkpoint: str, *, path: str, every: str | None = None) -> StreamingQuery:
+    """Append each pair of a settled receipt and one of its invoices to the table ``path``, exactly once."""
+    spark = landing.spark
+    matches = BatchTable(spark, path, _MATCHES)
+    known = BatchTable(spark, f"{checkpoint}/settlements", _SETTLEMENTS)
+    waiting = BatchTable(spark, f"{checkpoint}/early_invoices", _INVOICES)
+
+    def match_batch(arrived: Mapping[str, DataFrame], batch: int) -> None:
+        settled = arrived["outpatient_settlements"].where(F.col("ybjszt") == SETTLED)
+        settled = first_per_key(settled, "rtrim(sjh)", ["sfrq", "zje"], ["sfrq", "zje"]).select(
+            F.col(KEY).alias("sjh"), standard_time("sfrq").alias("bill_time"), "zje"
+        )
+        invoices = arrived["invoices"].selectExpr("xh AS invoice_xh", "rtrim(sjh) AS sjh", "pjdm", "pjhm")
+        invoices = invoices.where(F.isnotnull("sjh"))
+        receipts = Sieve.of(settled.selectExpr(_RECEIPT), invoices.selectExpr(_RECEIPT))
+        with Scratch(spark) as scratch:
+            earlier = scratch.keep(receipts.keep(known.read(batch), _RECEIPT))
+            new = scratch.keep(settled.join(earlier, "sjh", "left_anti"))
+            so_far = stack([earlier, new])
+            woken = Sieve.of(new.selectExpr(_RECEIPT)).keep(waiting.read(batch), _RECEIPT)
+            additions = {
+                matches: stack([splittable_join(invoices, so_far, "sjh"), splittable_join(woken, new, "sjh")]),
+                waiting: splittable_join(invoices, so_far, "sjh", "left_anti"),
+                known: new,
+            }
+            in_parallel(spark, [partial(table.append, rows, batch) for table, rows in additions.items()])
+
+    return landing.for_each_batch(("outpatient_settlements", "invoices"), match_batch, checkpoint, every)
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     """The pairs that :func:`match_invoices` has committed so far."""
-    return spark.read.schema(_MATCHES).parquet(path)
+    return BatchTable(spark, path, _MATCHES).read()

@@ -1,20 +1,22 @@
 """Rehearsals of the streaming jobs: a folder's tables are replayed through a job, and its output is returned."""
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrelay.defaults import INSTITUTION, RUN_TIME
+from billrelay.defaults import DELIVERY_DATES, INSTITUTION, RUN_TIME
 from billrelay.jobs.relay import Relay
 from billrelay.reports.tallies import summed, with_tallies
 from billrelay.runtime import scratch_path
 from billrelay.sources.extracts import Extracts, StagingDump
+from billrelay.sources.hospital_systems import ROWS_FILE, SETTLEMENTS_FILE, SystemExport
 from billrelay.sources.staging_layouts import BILL_DAY, SOURCE_KEY
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.invoices import match_invoices, read_matches
-from billrelay.streaming.landing import replay
-from billrelay.streaming.sync import publish_ledger, sync_settlements
+from billrelay.streaming.landing import deliveries, replay
+from billrelay.streaming.sync import publish_ledger, sync_settlements, sync_systems
 from billrelay.streaming.totals import daily_totals_table, keep_daily_totals, keep_period_totals, period_totals_table
 
 _SETTLEMENTS = ("outpatient_settlements", "inpatient_settlements")
@@ -29,24 +31,41 @@ def _new_stores(spark: SparkSession) -> tuple[StagingStore, ExchangeStore]:
     return staging, ExchangeStore.create(spark, scratch_path(spark, "exchange"))
 
 
-def stream_settlement_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage and publish all settlements as they arrive; one row per bill with what was delivered for it."""
-    extracts, (staging, exchange) = Extracts(spark, folder), _new_stores(spark)
-    relay = Relay(extracts, staging, exchange, INSTITUTION, self_funded=True)
-    replay(spark, _tables(extracts, *_SETTLEMENTS), partial(sync_settlements, relay=relay, run_time=RUN_TIME))
-
+def _relayed_bills(relay: Relay, *further: Column) -> DataFrame:
     tables = ("header", "diagnosis", "fee", "surgery")
-    return with_tallies(staging.ledger.read(), exchange, tables).select(
+    return with_tallies(relay.staging.ledger.read(), relay.exchange, tables).select(
         *SOURCE_KEY,
         "bill_time",
         "self_funded_flag",
         "rhred_flag",
         "upload_stas",
+        *further,
         *(f"{table}_rows" for table in tables),
         "fee_total",
     )
 
 
+def stream_settlement_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage and publish all settlements as they arrive; one row per bill with what was delivered for it."""
+    relay = Relay(Extracts(spark, folder), *_new_stores(spark), INSTITUTION, self_funded=True)
+    replay(spark, _tables(relay.extracts, *_SETTLEMENTS), partial(sync_settlements, relay=relay, run_time=RUN_TIME))
+    return _relayed_bills(relay)
+
+
+def stream_late_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the systems export in order of arrival; one row per bill with the ``delivery`` that released it.
+
+    The deliveries are run a day apart, so the time at which a bill entered the ledger tells its delivery.
+    """
+    relay = Relay(Extracts(spark, scratch_path(spark, "extracts")), *_new_stores(spark), INSTITUTION, self_funded=True)
+    files = {name: SystemExport.in_folder(spark, folder).open_file(name) for name in (ROWS_FILE, SETTLEMENTS_FILE)}
+    turn = sum((F.col("arrived") >= day).cast("int") for day in DELIVERY_DATES)
+    for days_later, (landing, checkpoint) in enumerate(deliveries(spark, files, len(DELIVERY_DATES) + 1, turn)):
+        run_time = RUN_TIME + timedelta(days_later)
+        sync_systems(landing, checkpoint, lists_folder=folder, relay=relay, run_time=run_time).awaitTermination()
+    return _relayed_bills(relay, (F.datediff(F.to_date("crte_time"), F.lit(RUN_TIME.date())) + 1).alias("delivery"))
+
+
 def stream_ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staged bills as their ledger rows arrive; delivery totals per visit type and bill day."""
     dump, (staging, exchange) = StagingDump(spark, folder), _new_stores(spark)

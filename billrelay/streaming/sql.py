@@ -1,7 +1,7 @@
 """What the streams must end with, as plain DuckDB SQL. See :mod:`billrelay.functions.sql`."""
 
 from billrelay.functions.sql import count, in_period, same, standard, total, trim
-from billrelay.jobs.sql import NO_LEDGER, delivered, staged_bills, sums, waiting_bills
+from billrelay.jobs.sql import NO_LEDGER, delivered, relayed_from_systems, staged_bills, sums, waiting_bills
 from billrelay.plans.sql import ALL_DAYS, SOURCE_KEY
 
 SYNCED_BILLS = f"""
@@ -9,6 +9,16 @@ SELECT {SOURCE_KEY}, bill_time, self_funded_flag, rhred_flag, upload_stas, heade
     surgery_rows, fee_total
 FROM ({delivered(staged_bills(ALL_DAYS, NO_LEDGER))})"""
 
+_AFTER_EACH_DELIVERY = " UNION ALL ".join(
+    f"SELECT {delivery} AS delivery, * FROM ({relayed_from_systems(before, ALL_DAYS)})"
+    for delivery, before in enumerate(("2025-04-01", "2025-07-15", "infinity"), 1)
+)
+
+BILLS_AS_FIRST_RELEASED = f"""
+SELECT {SOURCE_KEY}, bill_time, self_funded_flag, rhred_flag, upload_stas, delivery, header_rows, diagnosis_rows,
+    fee_rows, surgery_rows, fee_total
+FROM ({_AFTER_EACH_DELIVERY}) QUALIFY delivery = min(delivery) OVER (PARTITION BY {SOURCE_KEY})"""
+
 DAILY_DELIVERIES = f"""
 SELECT mdtrt_type, bill_time[1:10] AS bill_day, count(*) AS bills, {sums("file_rows", "header_rows", "fee_rows")},
     {total("medfee_amt")} AS medfee_total, {total("fee_total")} AS fee_total

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from billrelay.functions.money import TOTAL, negated_if, or_zero, total
 from billrelay.functions.times import day_of, standard_time
 from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.rows import stack
+from billrelay.operators.sieve import Sieve, hashed
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
-from billrelay.runtime import make_folder
+from billrelay.runtime import Scratch, make_folder
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.layout import Layout
 from billrelay.streaming.landing import Landing, start
@@ -38,9 +39,11 @@ class TotalsTable:
         rows = self._layout.check(changed.withColumn("batch", F.lit(batch).cast("bigint")))
         rows.write.mode("append").parquet(self.path)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The present totals, or those that held before a micro-batch."""
-        rows = self.spark.read.schema(self._layout.schema).parquet(self.path)
+    def read(
+        self, before_batch: int | None = None, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The present totals, or those that held before a micro-batch, of the keys that ``choose`` keeps."""
+        rows = choose(self.spark.read.schema(self._layout.schema).parquet(self.path))
         if before_batch is not None:
             rows = rows.where(F.col("batch") < before_batch)
         values = [name for name in self._layout.columns if name not in (*self._keys, "batch")]
@@ -88,13 +91,21 @@ def keep_period_totals(
     """Add arriving fee lines to the totals of the settled periods of ``extracts``, so that late lines show.
 
     The stored table is the only state. A stateful stream would have to do without adaptive execution, and
-    so would leave all of a busy ward account's lines of the day to one task.
+    so would leave all of a busy ward account's lines of the day to one task. A batch works only on the periods and
+    totals of its own admissions.
     """
     periods = inpatient_settlements(extracts).where("is_settled")
+    admission = hashed("admission", "admission")
 
-    def add_batch(fees: DataFrame, batch: int) -> None:
+    def add_batch(lines: DataFrame, batch: int) -> None:
+        with Scratch(landing.spark) as scratch:
+            fees = scratch.keep(lines)
+            add_lines(fees, Sieve(scratch.keep(Sieve.of(fees.selectExpr(admission)).words)), batch)
+
+    def add_lines(fees: DataFrame, admissions: Sieve, batch: int) -> None:
+        earlier = table.read(batch, lambda totals: admissions.keep(totals, hashed("admission", "syxh")))
         arrived = (
-            interval_join(fees, periods, Within("admission", "zxrq"))
+            interval_join(fees, admissions.keep(periods, admission), Within("admission", "zxrq"))
             .groupBy(F.col("settlement").alias("xh"), F.col("admission").alias("syxh"))
             .agg(
                 F.count("*").alias("new_lines"),
@@ -102,7 +113,7 @@ def keep_period_totals(
                 F.max(standard_time("zxrq").cast("timestamp_ntz")).cast("string").alias("new_time"),
             )
         )
-        totals = arrived.join(table.read(before_batch=batch), ["xh", "syxh"], "left").select(
+        totals = arrived.join(earlier, ["xh", "syxh"], "left").select(
             "xh",
             "syxh",
             (or_zero("fee_lines") + F.col("new_lines")).alias("fee_lines"),

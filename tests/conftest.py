@@ -1,13 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from billrelay.runtime import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import Hospital, bag
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +28,18 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def hospital():
+    return Hospital()
+
+
+@pytest.fixture
+def gives(spark, hospital, tmp_path):
+    """Asserts a query's rows, or some of their columns, on the hospital as it is by then."""
+
+    def check(query, expected, columns=""):
+        assert bag(query(spark, hospital.write(tmp_path)), *columns.split()) == Counter(expected)
+
+    return check

@@ -1,7 +1,10 @@
 """Building small folders of extracts, and comparing results."""
 
+import json
+import shutil
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -9,29 +12,35 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from billrelay.sources.exchange_layouts import CONTROL
 from billrelay.sources.extracts import STACKED_RECORDS
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
+from billrelay.sources.hospital_systems import LISTS_FILE, ROWS_FILE, SETTLEMENTS_FILE, export_layout
 from billrelay.sources.staging_layouts import LEDGER, RECORD_LAYOUTS
+from billrelay.sources.stores import MonthlyTable
+from billrelay.streaming.landing import Landing
 
 
 def arrow_schemas() -> dict[str, pa.Schema]:
-    """The schema of every table in a folder of extracts with a staging dump."""
+    """The schema of every table in a folder of extracts with a staging dump, an exchange and a systems export."""
     stacked = StructType.fromDDL("record_id string, kind string, parent_id string")
     for layout in RECORD_LAYOUTS.values():
         for field in layout.schema:
             if field.name not in (layout.key, layout.owner):
                 stacked.add(field)
     schemas = {name: layout.schema for name, layout in HOSPITAL_LAYOUTS.items()}
-    schemas |= {LEDGER.name: LEDGER.schema, STACKED_RECORDS: stacked}
+    schemas |= {LEDGER.name: LEDGER.schema, STACKED_RECORDS: stacked, CONTROL.name: CONTROL.schema}
+    schemas |= {file: export_layout(file).schema for file in (ROWS_FILE, SETTLEMENTS_FILE, LISTS_FILE)}
     return {name: to_arrow_schema(schema) for name, schema in schemas.items()}
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
-    """Write all twelve tables. Those not given are empty, and columns not given are null."""
+    """Write all sixteen tables. Those not given are empty, and columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in arrow_schemas().items():
         rows = [
@@ -72,6 +81,78 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_rows(spark, folder: Path) -> Iterator[Counter]:
+    """The rows that the block's tasks 'read' and 'shuffled', from an event log that is kept in a new folder."""
+    folder.mkdir()
+    context, jvm, rows = spark._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield rows
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open() as events:
+        for line in events:
+            if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
+                rows["read"] += metrics["Input Metrics"]["Records Read"]
+                rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopped_while_writing(table):
+    """Lets a write to the table store about half of its rows, and then stops the job."""
+    append = MonthlyTable.append
+
+    def cut_off(self, rows):
+        if self.path.endswith(f"/{table}"):
+            append(self, rows.sample(0.5, seed=1))
+            raise Stopped
+        append(self, rows)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(MonthlyTable, "append", cut_off)
+        yield
+
+
+class Dock:
+    """A landing folder with a checkpoint, for driving a stream by hand."""
+
+    def __init__(self, spark, folder: Path) -> None:
+        self.folder = folder
+        self.landing = Landing(spark, str(folder / "landing"))
+        self.checkpoint = str(folder / "checkpoint")
+        self._deliveries = count()
+
+    def land(self, **tables) -> None:
+        """Let one more file arrive for every table."""
+        delivery = str(next(self._deliveries))
+        for path in Path(write_tables(self.folder / delivery, tables)).iterdir():
+            target = Path(self.landing.folder, path.name)
+            target.mkdir(parents=True, exist_ok=True)
+            shutil.copy(path, target / f"{delivery}.parquet")
+
+    def lose_last_commit(self) -> None:
+        """Go on with progress in which the last batch was written out but never confirmed."""
+        last = max(int(path.name) for path in Path(self.checkpoint, "commits").glob("[0-9]*"))
+
+        def unconfirmed(folder, _names):
+            return [str(last), f".{last}.crc"] if folder.endswith("commits") else []
+
+        self.checkpoint = shutil.copytree(self.checkpoint, f"{self.checkpoint}-crashed", ignore=unconfirmed)
+
+
 class Hospital:
     """Collects hand-written rows. All names and numbers in the tests that use it are made up."""
 

@@ -5,10 +5,13 @@ null, blank, padded, malformed or extreme. Only the tables' own row numbers and
 """
 
 import random
+from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
 
+from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
+from billrelay.sources.hospital_systems import SYSTEM_TABLES
 from tests.support import arrow_schemas
 
 _RECEIPTS, _ENCOUNTERS, _SETTLEMENTS, _LINES, _BILLS = 60, 40, 60, 400, 160
@@ -19,12 +22,13 @@ _ODD_TIMES = (
     *("", "  ", "2025", "20250229", "2025030924:00:00", "2025030902:30", "2025-03-09 02:30:00", " 20250309"),
     *("00000101", "00010101", "15821010", "99991231", "2025030902:30:00\n", "２０２５０３０９", "unknown"),
 )
+_ARRIVALS = (*[date(2025, 3, 31)] * 8, date(2025, 4, 1), date(2025, 6, 30), date(2025, 7, 1), date(2025, 7, 15))
 _TEXTS = ("a", "a ", "A", "b", "O'Neil", "𠮷田", "ｚ", "", " ", "a　", "7", "38+2", "1234567890", "长" * 300)
 _NUMBERS = ("0", "1", "2", "3", "-1", "0.01", "0.05", "2.5", "10", "33.33", "-7.77", "99999999")
 
 
 def tangled_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables."""
+    """The rows of all sixteen tables."""
     dice = random.Random(seed)
 
     def one_of(*values):
@@ -161,7 +165,7 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
             yield row("staged_records", kind=kind, record_id=ledger_id("R", number), parent_id=parent())
 
     codes = {"staff": doctor, "catalogue": entry, "drug": item, "service": item}
-    return {
+    tables = {
         "encounters": encounters,
         "outpatient_settlements": receipts,
         "inpatient_settlements": periods,
@@ -177,3 +181,29 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "ledger": [ledger_row(n) for n in range(_BILLS)],
         "staged_records": list(records()),
     }
+
+    usual |= {"cfxh": up_to(_RECEIPTS), "ssxh": up_to(_RECEIPTS), "lrrq": time, "zdysdm": doctor, "hilist_code": entry}
+    usual |= {"arrived": one_of(*_ARRIVALS), "id": one_of("D1", "D2", "I1", "I2")}
+
+    def system_rows():
+        """Every row has values in all columns, also in those that its table lacks."""
+        for place, name in enumerate([*SYSTEM_TABLES, "ward_fees ", "other"]):
+            own_numbers = SYSTEM_TABLES[name].extract in ("insurer_records", "invoices") if name in SYSTEM_TABLES else 0
+            first = 1000 * place if own_numbers else 100 if name == "clinic_registration_lines" else 0
+            for number in range(first, first + (_ENCOUNTERS if name == "clinic_patients" else 100)):
+                admission = {"syxh": number % 9} if name.endswith("fees") and dice.random() < 0.8 else {}
+                yield row("system_rows", source_table=name, xh=number, arrived=usual["arrived"](), **admission)
+
+    def delivered_row():
+        record = dice.choice(tables["staged_records"])
+        own_id = dice.choice((record["record_id"], record["bill_stas_id"], ledger_id("B", dice.randint(0, _BILLS))))
+        visit = ledger_id("V", dice.randint(0, _BILLS))
+        table = dice.choice([*EXCHANGE_LAYOUTS, "other"])
+        return row("delivered_rows", exchange_table=table, row_id=own_id or "", bill_mdtrt_info_id=visit)
+
+    return tables | {
+        "system_rows": list(system_rows()),
+        "clinic_settlements": [receipt | {"arrived": usual["arrived"]()} for receipt in receipts],
+        "system_lists": with_repeats([row("system_lists", source_table=name) for name in [*SYSTEM_TABLES] * 4]),
+        "delivered_rows": with_repeats([delivered_row() for _ in range(300)]),
+    }

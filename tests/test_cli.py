@@ -52,7 +52,10 @@ def test_a_day_from_extracts_to_exchange(spark, settings, tmp_path, capsys):
     assert run("init") == ""
     assert "staged 0 bills" in (report := run("daily --run-date 2025-03-02")) and "published 2 bills" in report
     assert "no_total" in run("rejects 2025-03-01 2025-03-31")
-    assert "no_header" in run("verify 2025-03-01 2025-03-31")
+    assert "missing" not in run("verify 2025-03-01 2025-03-31")
+    ExchangeStore.create(spark, str(tmp_path / "exchange"))
+    assert "missing" in run("verify 2025-03-01 2025-03-31")
+    assert "repaired 1 bills" in run(f"repair {tmp_path}/unrepaired")
     run(f"status 2025-03-01 2025-03-31 --output {tmp_path}/counts")
     run(f"export 2025-03-01 2025-03-31 {tmp_path}/dump")
     assert "2025-03" in run(f"query publish_delay {tmp_path}/dump")

@@ -107,6 +107,16 @@ def test_each_kind_of_evidence_gives_a_suggestion(spark, tmp_path):
     ]
 
 
+def test_a_mapping_to_a_code_too_long_for_a_fee_record_is_still_evidence(spark, tmp_path):
+    hospital, code = Hospital(), "C" * 51
+    hospital.add("code_lists", kind="catalogue", code=code, name="Chest radiograph")
+    hospital.add("code_lists", kind="service", code="mapped", dydm_si21=code)
+    for item in ("mapped", "twin"):
+        hospital.add("outpatient_lines", kind="prescription", xmdm=item, xmmc="X-ray")
+    suggestions = queries.suggest_catalogue_entries(spark, hospital.write(tmp_path))
+    assert bag(suggestions, "item_code", "medlist_codg", "score") == {("twin", code, 1.0): 1}
+
+
 def test_the_models_cope_with_tangled_rows(spark, tmp_path):
     folder = write_tables(tmp_path, tangled_tables(seed=5))
     receipts = queries.learned_fund_payment(spark, folder).collect()

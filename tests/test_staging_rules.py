@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from billrelay.defaults import INSTITUTION
 from billrelay.operators.rows import accepted, rejected
 from billrelay.parameters import DayWindow, Scope
 from billrelay.plans import inpatient, outpatient, queries
@@ -12,23 +13,19 @@ from billrelay.plans.discovery import discover_bills
 from billrelay.plans.worklist import plan_staging
 from billrelay.runtime import materialize
 from billrelay.sources.extracts import Extracts, StagingDump
-from tests.support import Hospital, bag
+from tests.support import bag
 
 MARCH = DayWindow(date(2025, 3, 1), date(2025, 3, 31))
 
 
-@pytest.fixture
-def hospital():
-    return Hospital()
-
-
 @pytest.fixture
 def build(spark, hospital, tmp_path):
     """Runs a builder over the due bills of the hospital as it is by then."""
 
     def run(builder, scope):
         extracts = Extracts(spark, hospital.write(tmp_path))
-        work = plan_staging(discover_bills(extracts, scope, MARCH), StagingDump(spark, extracts.folder).ledger, MARCH)
+        ledger = StagingDump(spark, extracts.folder).ledger
+        work = plan_staging(discover_bills(extracts, scope, MARCH), ledger, MARCH, INSTITUTION)
         return builder(extracts, materialize(work))
 
     return run

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.parameters import DayWindow
-from billrelay.runtime import in_parallel, materialized, scratch_path
+from billrelay.runtime import Scratch, in_parallel, materialized, scratch_path
+from billrelay.sources import lease
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.layout import SchemaMismatch
 from billrelay.sources.staging_layouts import LEDGER, RECORD_LAYOUTS
@@ -95,6 +96,33 @@ def test_withdrawing_voids_only_the_earlier_rows_of_those_bills(staging, dump):
     assert compacted.read("fee").count() == 2
 
 
+def test_a_job_that_has_gone_silent_is_taken_over_and_can_do_no_harm(staging, dump, monkeypatch):
+    def fee(name):
+        changes = {"medlist_name": F.lit(name), "fault": F.lit(None).cast("string")}
+        return dump.read("fee").join(june, "setl_bill_id").withColumns(changes)
+
+    june = dump.ledger.where("setl_bill_id = 'bill-june'")
+    monkeypatch.setattr(lease, "RENEWAL_SECONDS", 3600)
+    with staging.writing() as silent:
+        monkeypatch.setattr(lease, "RENEWAL_SECONDS", 0.2)
+        monkeypatch.setattr(lease, "STALE_SECONDS", 5)
+        with staging.writing() as successor:
+            successor.withdraw(june)
+            successor.append("fee", fee("successor"))
+            with pytest.raises(lease.WriterConflict):
+                silent.append("fee", fee("refused"))
+            # A write that was already under way when the job went silent.
+            monkeypatch.setattr(lease.Lease, "check", lambda _: None)
+            silent.append("fee", fee("late"))
+    assert bag(staging.read("fee"), "medlist_name") == {("march",): 1, ("undated",): 1, ("successor",): 1}
+
+
+def test_a_store_that_was_compacted_meanwhile_takes_no_writes(staging):
+    StagingStore.create(staging.spark, staging.folder)
+    with pytest.raises(lease.WriterConflict, match="open it again"), staging.writing():
+        pass
+
+
 def test_a_window_does_not_touch_the_files_of_other_months(staging):
     for path in Path(staging.path).glob("fee/*/bill_month=2025-06/*.parquet"):
         # Made-up damage: reading this file would fail.
@@ -111,6 +139,19 @@ def test_a_materialized_step_lies_in_the_shared_folder_and_is_cleaned_up(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_scratch_removes_only_its_own_superseded_tables(spark, tmp_path):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    spark.range(1).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    with Scratch(spark) as scratch:
+        first = scratch.keep(given, instead_of=given)
+        result = scratch.hand_over(scratch.keep(first, instead_of=first))
+        assert not exists(first)
+    assert exists(given) and exists(result)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
