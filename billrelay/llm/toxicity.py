@@ -33,11 +33,11 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]{1,2}\b)?")
 _TOKEN = re.compile(rf"{_WORD.pattern}|[.!?;,:\"“”„«»]")
 _STEM_LENGTHS = range(4, 9)
 _BUILT_IN_WEIGHT, _BUILT_IN_BIAS = 2.5, -4.0
-_USUAL_LENGTH = 1000
+_USUAL_LENGTH, _GREAT_LENGTH = 1_000, 10_000
 
 # A candidate cue is in this many toxic documents, and multiplies the odds of being toxic by this much.
 _FEWEST_TOXIC_DOCUMENTS, _LEAST_ODDS_RATIO = 2, 4.0
-_PULL_TO_BUILT_IN, _COST_OF_NEW_CUE = 0.05, 0.3
+_PULL_TO_BUILT_IN, _COST_OF_NEW_CUE = 0.3, 1.1
 _SWEEPS = 40
 
 
@@ -152,7 +152,7 @@ def _candidate_cues(sample: DataFrame, odds: float, max_cues: int) -> list[str]:
 def _regress(rows: Sequence[Row], start: ToxicityModel) -> ToxicityModel:
     """Logistic regression by coordinate descent. Cue weights stay non-negative, and are pulled towards ``start``.
 
-    A new cue has a price, so a word that merely stands in documents which real cues already explain gets none.
+    A new cue has a price that one occurrence cannot pay, so a word that merely stands in toxic documents gets none.
     """
     uses: dict[str, list[tuple[int, float]]] = {}
     for number, row in enumerate(rows):
@@ -165,11 +165,12 @@ def _regress(rows: Sequence[Row], start: ToxicityModel) -> ToxicityModel:
     for cue, (documents, amounts) in columns.items():
         log_odds[documents] += start.weights[cue] * amounts
 
-    def improve(weight: float, documents, amounts, prior: float, price: float = 0.0, lowest: float = -np.inf) -> float:
+    def improve(weight: float, column: tuple, prior: float, bounds: tuple[float, float], price: float = 0.0) -> float:
+        documents, amounts = column
         scores = 0.5 + 0.5 * np.tanh(log_odds[documents] / 2)
         slope = amounts @ (scores - labels[documents]) + _PULL_TO_BUILT_IN * (weight - prior) + price
         curvature = amounts**2 @ (scores * (1 - scores)) + _PULL_TO_BUILT_IN
-        better = max(lowest, weight - float(np.clip(slope / curvature, -longest_step, longest_step)))
+        better = float(np.clip(weight - np.clip(slope / curvature, -longest_step, longest_step), *bounds))
         log_odds[documents] += (better - weight) * amounts
         return better
 
@@ -178,15 +179,15 @@ def _regress(rows: Sequence[Row], start: ToxicityModel) -> ToxicityModel:
         longest_step = 4 / (4 + sweep)
         for cue, column in columns.items():
             prior = start.weights[cue]
-            weights[cue] = improve(weights[cue], *column, prior, 0.0 if prior else _COST_OF_NEW_CUE, lowest=0.0)
-        bias = improve(bias, everyone, np.ones(len(rows)), start.bias)
-        length_weight = improve(length_weight, everyone, lengths, 0.0, lowest=0.0)
+            weights[cue] = improve(weights[cue], column, prior, (0, np.inf), 0.0 if prior else _COST_OF_NEW_CUE)
+        bias = improve(bias, (everyone, np.ones(len(rows))), start.bias, (-np.inf, np.inf))
+        length_weight = improve(length_weight, (everyone, lengths), 0.0, (0, 1))
     return ToxicityModel({cue: weight for cue, weight in weights.items() if weight > 0}, bias, length_weight)
 
 
 def _length_term(characters: int) -> float:
-    """Long texts meet ambiguous cues by chance, so length may lower the odds. It never raises them."""
-    return -log1p(characters / _USUAL_LENGTH)
+    """Long texts meet ambiguous cues by chance, so length lowers the odds; but padding must not hide abuse."""
+    return -log1p(min(characters, _GREAT_LENGTH) / _USUAL_LENGTH)
 
 
 def _folded(text: str) -> str:

@@ -79,6 +79,8 @@ def test_learned_stems_carry_over_to_held_out_documents(spark):
     assert model == fit(documents(spark, texts).repartition(3), labels, max_documents=300)
     held_out = results(spark, texts[400:], assess("text", model))
     assert [row.score >= 0.3 for row in held_out] == [number % 6 == 0 for number in range(400, 600)]
+    padded = " ".join(chance.choices(ordinary, k=200_000)) + f" {texts[402]}"
+    assert results(spark, [padded], assess("text", model))[0].score >= 0.3
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None), (None, 1), (2, 1), (0, 0), (9, 1)]])
