@@ -159,21 +159,21 @@ class _Codec:
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         lengths = id_lists.value_lengths().fill_null(0).to_numpy()
-        decoded = [b"" if length == 0 else None for length in id_lists.value_lengths().to_pylist()]
-        for rows in slices(lengths, _ROWS_PER_QUERY):
-            tokens = id_lists[rows].flatten()
-            columns = {
-                "sequence": np.repeat(np.arange(rows.start, rows.stop, dtype=np.int32), lengths[rows]),
-                "place": np.arange(len(tokens), dtype=np.int32),
-                "token": tokens,
-            }
-            self._database.register("sequence_tokens", pa.table(columns))
-            for sequence, text, known in self._database.execute(DECODE_TOKENS).fetchall():
-                decoded[sequence] = text if known == lengths[sequence] else None
-        return pa.array(decoded, pa.binary())
+        sequences = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        places = np.arange(len(sequences), dtype=np.int32)
+        rows = pa.table({"sequence": sequences, "place": places, "token": id_lists.flatten()})
+        parts, unknown = [[] for _ in lengths], lengths.copy()
+        for start in range(0, len(rows), _ROWS_PER_QUERY):
+            self._database.register("sequence_tokens", rows.slice(start, _ROWS_PER_QUERY))
+            for sequence, decoded, known in self._database.execute(DECODE_TOKENS).fetchall():
+                parts[sequence].append(decoded)
+                unknown[sequence] -= known
+        undecodable = (unknown > 0) | id_lists.is_null().to_numpy(zero_copy_only=False)
+        return pa.array(list(map(b"".join, parts)), pa.binary(), mask=undecodable)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        pieces = pa.array(list(chain.from_iterable(map(self._split, words.to_numpy(False)))), pa.binary())
+        split_words = map(self._split, words.to_numpy(zero_copy_only=False))
+        pieces = pa.array(list(chain.from_iterable(split_words)), pa.binary())
         coded = pieces.dictionary_encode()
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
         return regroup(ids, np.searchsorted(unpack(pieces, np.uint8)[1], unpack(words, np.uint8)[1]))

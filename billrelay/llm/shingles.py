@@ -82,7 +82,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     word_lists = pc.ascii_split_whitespace(trimmed)
     words = word_lists.flatten().cast(pa.binary()).dictionary_encode()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
 
     # Zeros after each text complete its shingle if it is short.
     lengths = word_lists.value_lengths().to_numpy()
