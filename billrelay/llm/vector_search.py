@@ -47,7 +47,7 @@ def top_k(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k highest inner products.
 
     Ties go to the smaller id. Scores are longs, exact up to the limits of that type, if both sides hold
-    integers, and doubles otherwise. A block has about ``block_values`` components.
+    integers, and doubles otherwise. A block has about ``block_values`` components, or fewer to keep all cores busy.
 
     Rows with a null id, or a vector that is not :func:`is_finite_vector`, take no part. Rows that repeat an id
     count once, with the smallest of their vectors. A shorter vector is padded with zeros. Other columns are
@@ -62,6 +62,8 @@ def top_k(
     shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides]
     dimensions = max(1, min(longest or 0 for _, longest in shapes))
     query_blocks, candidate_blocks = (max(1, ceil(rows * dimensions / block_values)) for rows, _ in shapes)
+    cores, strips = queries.sparkSession.sparkContext.defaultParallelism, shapes[1][0] // _WIDEST_STRIP
+    candidate_blocks = max(candidate_blocks, min(ceil(cores / query_blocks), strips))
 
     def in_tiles(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         zeros = F.array_repeat(F.lit(0), dimensions - F.size("vector"))
