@@ -1,7 +1,8 @@
 """Reading a page as blocks of text, each on a root-to-leaf tag path.
 
-A step of a path is a block element with its class and id. The paths of a page form a tree in which all elements
-with the same path share a node, so that any depth of nesting takes linear time and space.
+A step of a path is a block element with its class and id; layout containers that have neither are told apart by
+their place. The paths of a page form a tree in which all elements with the same path share a node, so that any
+depth of nesting takes linear time and space.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from html.parser import HTMLParser
 _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main nav section td".split()
 )
+_ANONYMOUS_CONTAINERS = frozenset("div td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = (
     _CONTAINERS
@@ -54,6 +56,7 @@ class TagPath:
 
     parent: TagPath | None = field(default=None, repr=False)
     tag: str = ""
+    is_anonymous: bool = False
     is_furniture: bool = False
     in_article: bool = False
     in_main: bool = False
@@ -152,7 +155,8 @@ class _BlockReader(HTMLParser):
         self._end_block()
 
     def _step(self, parent: TagPath, tag: str, names: str) -> TagPath:
-        key = (parent, tag, names)
+        is_anonymous = tag in _ANONYMOUS_CONTAINERS and names.isspace()
+        key = (parent, tag, len(self.paths) if is_anonymous else names)
         if key not in self.paths:
             words = _furniture_words(names) | ({tag} & _FURNITURE_TAGS)
             is_main = tag == "main" or "main" in names.split()
@@ -160,6 +164,7 @@ class _BlockReader(HTMLParser):
             self.paths[key] = TagPath(
                 parent,
                 tag,
+                is_anonymous,
                 is_furniture=tag != "main" and (parent.is_furniture or (bool(words) and not is_article_header)),
                 in_article=parent.in_article or tag == "article" or "articleBody" in names,
                 in_main=parent.in_main or is_main,

@@ -4,7 +4,8 @@ An article's paragraphs share a root-to-leaf tag path that has much text and muc
 footers have little of either. So:
 
 1. *Aggregate.* Each path gets a text ratio and a punctuation ratio from all its blocks. Link text does not
-   count, nor does a path that names itself as furniture or lies outside the page's marked-up article.
+   count, nor does a path that names itself as furniture or lies outside the page's marked-up article. Text far
+   from the headline counts less.
 2. *Smooth.* A path lends its ratios to nearby paths, fading with each layout container in between. This keeps
    the article's headings, lists and short paragraphs.
 3. *Fuse* the two ratios into one score, relative to the page's best path.
@@ -14,6 +15,7 @@ After Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios" (2013). Each page
 is shuffled and no host is a hot key.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from math import sqrt
 
@@ -23,8 +25,10 @@ from pyspark.sql import Column
 from billrelay.llm.batches import map_texts
 from billrelay.llm.html_blocks import TagPath, read_blocks
 
-#: What is left of a ratio beyond one layout container. Inside an article element nothing fades.
-_FADING = 0.6
+# What is left of a ratio beyond a layout container, and beyond a nameless wrapper of a single block.
+# Inside an article element nothing fades.
+_FADING, _WRAPPER_FADING = 0.6, 0.8
+_FAR_AWAY = 0.2
 _TEXT_SHARE = 0.7
 _MOSTLY_LINKS = 0.8
 
@@ -47,10 +51,15 @@ def content_blocks(html: Column | str, threshold: float = 0.5) -> Column:
 def _main_blocks(html: str, threshold: float) -> list[str]:
     paths, blocks = read_blocks(html)
     candidates = _candidates(paths)
+    steps = _steps(paths)
+    near_headline = _smoothed(steps, {path: 1.0 for path in candidates if path.tag == "h1"})
     # Halfway between a path's total and its mean per block: neither many scraps nor one long notice can win.
-    text = {path: (path.characters - path.link_characters) / sqrt(path.blocks) for path in candidates}
+    text = {
+        path: (path.characters - path.link_characters) / sqrt(path.blocks) * max(near_headline[path], _FAR_AWAY)
+        for path in candidates
+    }
     punctuation = {path: path.punctuation * text[path] / path.characters for path in candidates}
-    text, punctuation = _smoothed(paths, text), _smoothed(paths, punctuation)
+    text, punctuation = _smoothed(steps, text), _smoothed(steps, punctuation)
     scores = {path: _TEXT_SHARE * text[path] + (1 - _TEXT_SHARE) * punctuation[path] for path in candidates}
     lowest = threshold * max(scores.values(), default=0)
     return [block for path, block in blocks if path in scores and scores[path] >= lowest]
@@ -60,7 +69,7 @@ def _candidates(paths: Sequence[TagPath]) -> list[TagPath]:
     """The paths with text that the markup itself does not rule out."""
 
     def is_link_list(path: TagPath) -> bool:
-        is_prose = path.in_article and not path.is_container and path.tag != "li"
+        is_prose = path.in_article and path.tag not in ("li", "div", "section")
         return path.link_characters > _MOSTLY_LINKS * path.characters and not is_prose
 
     candidates = [path for path in paths if path.blocks and path.may_be_content and not is_link_list(path)]
@@ -69,13 +78,23 @@ def _candidates(paths: Sequence[TagPath]) -> list[TagPath]:
     return in_article if any(path.characters > path.link_characters for path in in_article) else candidates
 
 
-def _smoothed(paths: Sequence[TagPath], ratios: Mapping[TagPath, float]) -> dict[TagPath, float]:
+def _steps(paths: Sequence[TagPath]) -> list[tuple[TagPath, float]]:
+    """Each path, children first, with the fading between it and its parent."""
+    blocks_within, steps = Counter(), []
+    for path in reversed(paths[1:]):
+        blocks_within[path] += path.blocks
+        blocks_within[path.parent] += blocks_within[path]
+        fading = _WRAPPER_FADING if path.is_anonymous and blocks_within[path] == 1 else _FADING
+        steps.append((path, fading if path.is_container and not path.parent.in_article else 1))
+    return steps
+
+
+def _smoothed(steps: Sequence[tuple[TagPath, float]], ratios: Mapping[TagPath, float]) -> Mapping[TagPath, float]:
     """Each path's largest ratio, its own or another's after fading, as a share of the page's largest."""
     largest = max(ratios.values(), default=0) or 1
-    smoothed = {path: ratios.get(path, 0) / largest for path in paths}
-    steps = [(path, _FADING if path.is_container and not path.parent.in_article else 1) for path in paths[1:]]
-    for path, fading in reversed(steps):
-        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * fading)
+    smoothed = defaultdict(float, {path: ratio / largest for path, ratio in ratios.items()})
     for path, fading in steps:
+        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * fading)
+    for path, fading in reversed(steps):
         smoothed[path] = max(smoothed[path], smoothed[path.parent] * fading)
     return smoothed

@@ -25,6 +25,12 @@ PAGES = {
         '<div class="e">Made by nobody, 2020.</div>',
         ["Ferry", *STORY_BLOCKS, "Later", "onions", "jokes"],
     ),
+    "nothing but nameless boxes, with comments as long as the article": (
+        f"<div><div><ul>{MENU}</ul></div><div><h1>Ferry</h1><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>"
+        f"<div><div><p>Ann</p><p>{CHATTER[:120]}</p></div><div><p>Bo</p><p>{CHATTER[:90]}</p></div></div>"
+        "<div>Made by nobody, 2020.</div></div>",
+        ["Ferry", *STORY_BLOCKS],
+    ),
     "a layout table": (
         f"<table><tr><td class='l'><ul>{MENU}</ul><p>Visitors today 12</p><td class='m'>{STORY}"
         "<tr><td>Made by nobody</table>",
