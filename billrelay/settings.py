@@ -39,7 +39,7 @@ class Settings:
         return cls(institution, codes, document.get("folders", {}), document.get("databases", {}))
 
     def folder(self, role: str) -> str:
-        """The folder for 'extracts', 'staging', 'exchange', 'landing' or 'progress'."""
+        """The folder for 'systems', 'extracts', 'staging', 'exchange', 'landing' or 'progress'."""
         if role not in self.folders:
             raise SettingsError(f"the settings have no folders.{role}")
         return self.folders[role]
