@@ -85,6 +85,7 @@ class Extracts:
         self.codes = codes
         self.has_chosen_settlements = False
         self._tables: dict[str, DataFrame] = {}
+        self._may_repeat: frozenset[str] = frozenset()
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.some(table, lambda rows: rows)
@@ -94,10 +95,12 @@ class Extracts:
         if table not in self._tables:
             self._tables[table] = self._read(table)
         rows = choose(self._tables[table])
-        if REPLACES not in rows.columns:
-            return rows
-        replacements = rows.where(REPLACES).select(ROW_KEY, F.col(FETCH).alias("later"))
-        return splittable_join(rows, replacements, ROW_KEY, "left_anti", f"{FETCH} < later").drop(*_VERSION_COLUMNS)
+        if REPLACES in rows.columns:
+            later = rows.where(REPLACES).select(ROW_KEY, F.col(FETCH).alias("later"))
+            rows = splittable_join(rows, later, ROW_KEY, "left_anti", f"{FETCH} < later").drop(*_VERSION_COLUMNS)
+        if table in self._may_repeat:
+            rows = rows.dropDuplicates([name for name in ("mdtrt_type", "xh") if name in rows.columns])
+        return rows
 
     def check(self, tables: Iterable[str]) -> None:
         """Open these tables now, all at once, and fail if one does not have its layout."""
@@ -127,9 +130,11 @@ class Extracts:
         return Extracts(self.spark, self.folder, self.codes)
 
     def with_more(self, tables: Mapping[str, DataFrame]) -> Extracts:
-        """A view with more rows in some of the tables."""
+        """A view with more rows in some of the numbered tables. A row that is there already counts once."""
         self.check(tables)
-        return self._view({table: stack([self._tables[table], rows]) for table, rows in tables.items()})
+        view = self._view({table: stack([self._tables[table], rows]) for table, rows in tables.items()})
+        view._may_repeat = self._may_repeat.union(tables)
+        return view
 
     def with_settlements(self, tables: Mapping[str, DataFrame]) -> Extracts:
         """A view in which the given rows stand for the two settlement tables."""

@@ -2,8 +2,8 @@
 
 A writer keeps a file of its own in the folder's ``_writers`` fresh, and removes it when it ends. A newcomer
 announces itself the same way and then watches the other files. One that is being renewed belongs to a live
-writer, and the newcomer is refused. One that has gone stale belongs to a killed job, and the newcomer goes ahead.
-A writer that was paused for so long notices before its next write, and stops.
+writer, and the newcomer is refused. One that has gone stale belongs to a killed job: the newcomer marks it
+as ousted and goes ahead. If that job was only paused, it finds the mark before its next write, and stops.
 
 This needs neither an atomic rename nor clocks that agree.
 """
@@ -16,7 +16,7 @@ from threading import Event, Thread
 
 from pyspark.sql import SparkSession
 
-from billrelay.runtime import file_system, modification_times
+from billrelay.runtime import file_system, make_folder, matching_paths, modification_times
 
 RENEWAL_SECONDS = 2.0
 STALE_SECONDS = 60.0
@@ -36,11 +36,10 @@ class Lease:
         self._file_system, self._own_file = file_system(spark, f"{folder}/_writers/{self._name}")
         self._ended = Event()
         self._renewer = Thread(target=self._keep_fresh, daemon=True)
-        self._renewed_at = 0.0
 
     def check(self) -> None:
         """Raise unless the lease still holds."""
-        if not self._holds():
+        if self._ended.is_set() or matching_paths(self._spark, f"{self._folder}/_ousted/{self._name}"):
             raise WriterConflict(f"this job no longer has the right to write to {self._folder}")
 
     def __enter__(self) -> Lease:
@@ -58,16 +57,11 @@ class Lease:
         self._renewer.join()
         self._file_system.delete(self._own_file, False)
 
-    def _holds(self) -> bool:
-        return not self._ended.is_set() and time.time() - self._renewed_at < STALE_SECONDS
-
     def _renew(self) -> None:
-        began = time.time()
         self._file_system.create(self._own_file, True).close()
-        self._renewed_at = began
 
     def _keep_fresh(self) -> None:
-        while not self._ended.wait(RENEWAL_SECONDS) and self._holds():
+        while not self._ended.wait(RENEWAL_SECONDS):
             self._renew()
 
     def _outwait_killed_writers(self) -> None:
@@ -76,9 +70,10 @@ class Lease:
             others = modification_times(self._spark, f"{self._folder}/_writers/*")
             now = others.pop(self._name)
             if all(now - renewed >= STALE_SECONDS for renewed in others.values()):
-                return
+                break
             if seen is not None and not others.items() <= seen.items():
                 raise WriterConflict(f"another job is writing to {self._folder}")
             seen = others
             time.sleep(RENEWAL_SECONDS / 2)
-            self.check()
+        for name in others:
+            make_folder(self._spark, f"{self._folder}/_ousted/{name}")

@@ -180,12 +180,13 @@ class BillStore:
     @classmethod
     def create(cls, spark: SparkSession, folder: str, fill: Callable[[Self], object] | None = None) -> Self:
         """Create the tables, empty or filled by ``fill``. Only then do they replace any that exist."""
-        with Lease(spark, folder):
+        with Lease(spark, folder) as lease:
             store = cls(spark, folder, _highest_number(spark, f"{folder}/edition=*") + 1)
             for table in store._tables():
                 make_folder(spark, table.path)
             if fill:
                 fill(store)
+            lease.check()
             make_folder(spark, f"{store.path}/_complete")
         return store
 
