@@ -36,7 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: which are not words of any language, are contracted by the same rule with a heap.
 LONGEST_RECURSIVE_PIECE = 1024
 
-_ROWS_PER_QUERY = 1 << 19
+_BATCH_BYTES = 1 << 20
+_ROWS_PER_QUERY = 1 << 18
 
 # A row carries the token to its right, so a step needs no sort. The pair's right row becomes the merged token.
 CONTRACT_PIECES = """
@@ -109,7 +110,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     Like all functions here this is a column expression: repeated rows get equal results, an empty table stays
     empty, and other columns play no part.
     """
-    return map_texts(text, lambda: _Codec(vocabulary).encode, "array<int>")
+    return map_texts(text, lambda: _Codec(vocabulary).encode, "array<int>", _BATCH_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -136,7 +137,7 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
 
         return there_and_back
 
-    return map_texts(text, start_task, "struct<ids: array<int>, decoded: binary>")
+    return map_texts(text, start_task, "struct<ids: array<int>, decoded: binary>", _BATCH_BYTES)
 
 
 class _Codec:
