@@ -1,8 +1,8 @@
 """Reading a page as blocks of text, each on a root-to-leaf tag path.
 
-A step of a path is a block element with its class and id; layout containers that have neither are told apart by
-their place. The paths of a page form a tree in which all elements with the same path share a node, so that any
-depth of nesting takes linear time and space.
+A step of a path is a block element with its class and id; layout containers that are nameless or merely numbered
+are told apart by their place. The paths of a page form a tree in which all elements with the same path share a
+node, so that any depth of nesting takes linear time and space.
 """
 
 from __future__ import annotations
@@ -34,16 +34,17 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead"}}
 
 # Elements, and words in a class, id or role, by which authors say that something is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header masthead menu modal
     nav navbar navigation newsletter notice pager pagination popup promo related replies reply share side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_HEADER_WORDS = frozenset({"header"})
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's state or subject, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+_NUMBER = re.compile(r"\d+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP = re.compile(r"<[A-Za-z/!?]")
@@ -61,6 +62,7 @@ class TagPath:
     in_article: bool = False
     in_main: bool = False
     in_article_header: bool = False
+    in_form: bool = False
     blocks: int = 0
     characters: int = 0
     link_characters: int = 0
@@ -74,7 +76,7 @@ class TagPath:
     @property
     def may_be_content(self) -> bool:
         """Of an article's own header, only the headline belongs to the text."""
-        return not self.is_furniture and (not self.in_article_header or self.tag in _HEADINGS)
+        return not (self.is_furniture or self.in_form) and (not self.in_article_header or self.tag in _HEADINGS)
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
@@ -116,13 +118,14 @@ class _BlockReader(HTMLParser):
 
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
-        # A heading's id is usually its own text, and numbers in an id only tell equal elements apart.
-        names += "" if tag in _HEADINGS or "id" not in values else " " + re.sub(r"\d+", "", values["id"])
+        is_anonymous = tag in _ANONYMOUS_CONTAINERS and names.isspace() and bool(_NUMBER.search(values.get("id", "0")))
+        # A heading's id is usually its own text.
+        names += "" if tag in _HEADINGS or "id" not in values else " " + _NUMBER.sub("", values["id"])
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
         if tag in _BLOCKS:
-            path = self._step(outer.path, tag, names)
+            path = self._step(outer.path, tag, names, is_anonymous)
         else:
-            path, unseen = outer.path, unseen or _furniture_words(names)
+            path, unseen = outer.path, unseen or _words(names) & _FURNITURE_WORDS
         self._open.append(_OpenElement(tag, path, bool(unseen), outer.in_link or (tag == "a" and "href" in values)))
         self._open_tags[tag] += 1
 
@@ -154,21 +157,23 @@ class _BlockReader(HTMLParser):
             super().close()
         self._end_block()
 
-    def _step(self, parent: TagPath, tag: str, names: str) -> TagPath:
-        is_anonymous = tag in _ANONYMOUS_CONTAINERS and names.isspace()
+    def _step(self, parent: TagPath, tag: str, names: str, is_anonymous: bool) -> TagPath:
         key = (parent, tag, len(self.paths) if is_anonymous else names)
         if key not in self.paths:
-            words = _furniture_words(names) | ({tag} & _FURNITURE_TAGS)
-            is_main = tag == "main" or "main" in names.split()
-            is_article_header = parent.in_article and words == _HEADER_WORDS
+            words = _words(names)
+            furniture = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+            content = (words | {tag}) & _CONTENT_WORDS
+            is_article_header = furniture == {"header"} and (parent.in_article or bool(content - {"main"}))
             self.paths[key] = TagPath(
                 parent,
                 tag,
                 is_anonymous,
-                is_furniture=tag != "main" and (parent.is_furniture or (bool(words) and not is_article_header)),
+                is_furniture=tag != "main" and (parent.is_furniture or (bool(furniture) and not is_article_header)),
                 in_article=parent.in_article or tag == "article" or "articleBody" in names,
-                in_main=parent.in_main or is_main,
+                in_main=parent.in_main or tag == "main" or "main" in names.split(),
                 in_article_header=parent.in_article_header or is_article_header,
+                # Some sites wrap the whole page in one form.
+                in_form=tag == "form" or (parent.in_form and not content),
             )
         return self.paths[key]
 
@@ -183,7 +188,5 @@ class _BlockReader(HTMLParser):
         self._pieces, self._link_characters = [], 0
 
 
-def _furniture_words(names: str) -> frozenset[str]:
-    if names.isspace():
-        return frozenset()
-    return _FURNITURE_WORDS.intersection(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))
+def _words(names: str) -> set[str]:
+    return set() if names.isspace() else set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))

@@ -31,6 +31,7 @@ _FADING, _WRAPPER_FADING = 0.6, 0.8
 _FAR_AWAY = 0.2
 _TEXT_SHARE = 0.7
 _MOSTLY_LINKS = 0.8
+_LINK_PENALTY = 0.8
 
 
 def content_blocks(html: Column | str, threshold: float = 0.5) -> Column:
@@ -62,7 +63,15 @@ def _main_blocks(html: str, threshold: float) -> list[str]:
     text, punctuation = _smoothed(steps, text), _smoothed(steps, punctuation)
     scores = {path: _TEXT_SHARE * text[path] + (1 - _TEXT_SHARE) * punctuation[path] for path in candidates}
     lowest = threshold * max(scores.values(), default=0)
-    return [block for path, block in blocks if path in scores and scores[path] >= lowest]
+    kept = {path for path, score in scores.items() if score * _leeway(path) >= lowest}
+    return [block for path, block in blocks if path in kept]
+
+
+def _leeway(path: TagPath) -> float:
+    """A headline may stand one container further off. Outside an article element, links count against a path."""
+    if path.tag == "h1":
+        return 1 / _FADING
+    return 1 if path.in_article else 1 - _LINK_PENALTY * path.link_characters / path.characters
 
 
 def _candidates(paths: Sequence[TagPath]) -> list[TagPath]:
@@ -75,7 +84,10 @@ def _candidates(paths: Sequence[TagPath]) -> list[TagPath]:
     candidates = [path for path in paths if path.blocks and path.may_be_content and not is_link_list(path)]
     candidates = [path for path in candidates if path.in_main] or candidates
     in_article = [path for path in candidates if path.in_article]
-    return in_article if any(path.characters > path.link_characters for path in in_article) else candidates
+    # Teasers and comments are marked up as articles too, but they do not hold the headline.
+    headlines = [path.in_article for path in candidates if path.tag == "h1"]
+    has_prose = any(path.characters > path.link_characters for path in in_article)
+    return in_article if has_prose and (any(headlines) or not headlines) else candidates
 
 
 def _steps(paths: Sequence[TagPath]) -> list[tuple[TagPath, float]]:

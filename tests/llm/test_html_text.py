@@ -31,6 +31,18 @@ PAGES = {
         "<div>Made by nobody, 2020.</div></div>",
         ["Ferry", *STORY_BLOCKS],
     ),
+    "teasers that are marked up as articles": (
+        f'<div class="a"><h1>Ferry</h1>{STORY}</div><div class="b"><article><p>{CHATTER[:80]}</p></article></div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "numbered boxes, with the headline in one of its own": (
+        f'<div id="x0"><h1>Ferry</h1></div><div id="x1">{STORY}</div><div id="x2"><p>Made by nobody.</p></div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "a page inside one form": (
+        f'<form><p>Search</p><div class="post"><div class="post-header"><h1>Ferry</h1>By nobody</div>{STORY}</div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
     "a layout table": (
         f"<table><tr><td class='l'><ul>{MENU}</ul><p>Visitors today 12</p><td class='m'>{STORY}"
         "<tr><td>Made by nobody</table>",
