@@ -15,7 +15,7 @@ from billrelay.parameters import DayWindow, Scope, audit_time
 from billrelay.plans import inpatient, outpatient
 from billrelay.plans.catalogue import map_items
 from billrelay.plans.discovery import discover_bills
-from billrelay.plans.exchange import ExchangeRows, with_bill_record
+from billrelay.plans.exchange import ExchangeRows, records_of, with_bill_record
 from billrelay.plans.pricing import priced_lines
 from billrelay.plans.staging import Builder
 from billrelay.plans.worklist import awaiting_publish, plan_publishing, plan_staging
@@ -168,8 +168,11 @@ def stage_inpatient_surgeries(spark: SparkSession, folder: str, store: str | Non
 
 def _exchange_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     dump = StagingDump(spark, folder)
-    bills = with_bill_record(awaiting_publish(dump.ledger), dump.read)
-    rows = ExchangeRows(bills, dump.read, defaults.INSTITUTION, audit_time(defaults.RUN_TIME))
+    pending = awaiting_publish(dump.ledger)
+    # These two tables aggregate child records, which is wasted on bills that are not pending.
+    records = records_of(pending, dump.read) if table in ("header", "relation") else dump.read
+    bills = with_bill_record(pending, dump.read)
+    rows = ExchangeRows(bills, records, defaults.INSTITUTION, audit_time(defaults.RUN_TIME))
     return rows.table(table).selectExpr(*EXCHANGE_LAYOUTS[table].columns)
 
 

@@ -1,11 +1,14 @@
 """The command line, from empty folders to delivered bills."""
 
+from datetime import date
+
 import pytest
 
 from billrelay.cli import main
 from billrelay.settings import Settings, SettingsError
+from billrelay.sources.extracts import Extracts
 from billrelay.sources.stores import ExchangeStore
-from tests.support import Hospital, bag
+from tests.support import Hospital, bag, write_tables
 
 SETTINGS = """
 [institution]
@@ -65,6 +68,15 @@ def test_a_day_from_extracts_to_exchange(spark, settings, tmp_path, capsys):
     assert bag(spark.read.parquet(f"{tmp_path}/counts").where("scope = 'all'"), "published") == {(2,): 1}
 
 
+def test_extract_adds_what_has_arrived_since_the_last_time(spark, tmp_path):
+    invoices = [{"source_table": "ward_invoices", "xh": day, "arrived": date(2025, 3, day)} for day in (1, 2, 3)]
+    systems, settings = write_tables(tmp_path / "systems", {"system_rows": invoices}), tmp_path / "billrelay.toml"
+    settings.write_text(SETTINGS.format(root=tmp_path).replace("[folders]", f'[folders]\nsystems = "{systems}"'))
+    for day in ("2025-03-02", "2025-03-03"):
+        main(["--settings", str(settings), "extract", "--before", day])
+    assert bag(Extracts(spark, f"{tmp_path}/extracts")["invoices"], "xh") == {(1,): 1, (2,): 1}
+
+
 def test_a_missing_store_is_reported_plainly(spark, settings, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["--settings", settings, "publish", "2025-03-01", "2025-03-01"])
