@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
 1. ``shingles`` puts every set into one global order and finds the few that can have a link at all.
-2. Documents with equal sets become one *node*, so any number of copies costs what one does.
+2. Documents whose sets are equal but for shingles of their own become one *node*, so any number of copies, or of
+   pages from one template, costs what one does.
 3. Each prefix token elects the smallest node that has it as its *leader*, and a node goes to the leaders of its
    prefix tokens. Two linked nodes meet under the leader of their first common token, and are joined only there.
    Near copies have most leaders in common, so a set travels a few times and not once per token.

@@ -45,8 +45,11 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, chunk_bytes:
 
     Two sets that reach the threshold have their first common token within the first ``size - ceil(threshold *
     size) + 1`` tokens of each. ``prefix`` holds those of them that other documents have too. If there is none,
-    as for most documents, the set links with nothing and its ``digest`` is null. ``tokens``, the whole ordered
-    set as 64-bit integers, and ``prefix`` are given on the first row of each digest in a chunk only.
+    as for most documents, the set links with nothing and its ``digest`` is null.
+
+    Sets with one digest are linked to each other and alike to all others: they are equal, or they are of one size
+    and differ only in a few shingles that no other document has, as pages made from a template do. ``tokens``, the
+    whole ordered set as 64-bit integers, and ``prefix`` are given on the first row of each digest in a chunk only.
     """
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
     buckets = chunks = max(1, ceil((total_bytes or 0) / chunk_bytes))
@@ -146,9 +149,11 @@ def _ordered(docs: pa.Table, answers: pa.Table, width: int, buckets: int, thresh
         counters = _counters(hashes, buckets)
         at = np.searchsorted(repeated, counters)
         is_shared = repeated[at] == counters
-        prefix = slice(size - np.count_nonzero(is_shared), size - ceil(threshold * size) + 1)
+        shared = int(np.count_nonzero(is_shared))
+        prefix = slice(size - shared, size - ceil(threshold * size) + 1)
         if size and prefix.start < prefix.stop:
-            digest = row["digest"] = xxhash.xxh3_128_digest(hashes)
+            links_with_its_like = shared >= threshold * (2 * size - shared)
+            digest = row["digest"] = xxhash.xxh3_128_digest(hashes[is_shared] if links_with_its_like else hashes, size)
             if digest not in digests_seen:
                 digests_seen.add(digest)
                 tokens = np.sort((levels[at] * is_shared) << _HASH_BITS | hashes)

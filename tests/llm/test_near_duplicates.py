@@ -94,6 +94,12 @@ def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     assert sorted(bag(groups, "doc_id", "component_id")) == list(enumerate([0, 0, 2, 3, 3, 5]))
 
 
+def test_a_huge_family_from_one_template_is_joined_as_one_node(spark):
+    template = " ".join(made_up_words(random.Random(13), 40))
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"'{template} no.' || id AS text")
+    assert bag(group_near_duplicates(docs), "component_id", "n_links") == {(0, 59_999): 60_000}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     rows = [(5, "a b"), (3, "A  B"), (3, "A  B"), (None, "a b"), (3, "other"), (None, "no id"), (7, None), (8, None)]
     clashing = {name: F.lit(name) for name in ("id", "key", "row", "rows", "text_key", "is_first", "chunk")}
