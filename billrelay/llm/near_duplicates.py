@@ -3,35 +3,24 @@
 1. ``shingles`` puts every set into one global order and finds the few that can have a link at all.
 2. Documents whose sets are equal but for shingles of their own become one *node*, so any number of copies, or of
    pages from one template, costs what one does.
-3. Each prefix token elects the smallest node that has it as its *leader*, and a node goes to the leaders of its
-   prefix tokens. Two linked nodes meet under the leader of their first common token, and are joined only there.
-   Near copies have most leaders in common, so a set travels a few times and not once per token.
-4. A leader's group is cut into blocks of bounded size, and a task joins two blocks in a ``prefix_tree``. It
-   returns one row per node: a node that it is connected to, and its number of links. Pairs are never listed.
-5. Connected components over those rows give the groups.
+3. ``leader_groups`` brings nodes with a common prefix token together in blocks, and joins them in prefix trees.
+4. Connected components over the links give the groups.
 
 No candidate is capped or sampled. The only approximation is that shingles are compared by 56-bit hashes.
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.money import or_zero
-from billrelay.llm.arrays import unpack
-from billrelay.llm.prefix_tree import SetJoin
+from billrelay.llm.leader_groups import LeaderGroups
 from billrelay.llm.shingles import ordered_sets, text_key
-from billrelay.operators.graphs import connected_components
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import stack
 from billrelay.runtime import Scratch, broadcast_if_few, materialize
 
-# A set weighs this many tokens more than it has, which bounds the number of sets in a block as well.
-_SET_OVERHEAD_TOKENS = 512
-
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -40,6 +29,7 @@ def group_near_duplicates(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
     chunk_bytes: int = 8 << 20,
     block_tokens: int = 1 << 19,
 ) -> DataFrame:
@@ -49,6 +39,7 @@ def group_near_duplicates(
     texts, is ``threshold`` or more. The columns are ``doc_id``; ``n_shingles``; ``component_id``, the smallest
     id that links lead to; ``n_links``, the number of documents it is linked to; and ``is_first``, true on one
     document of each group. ``text_key`` and ``rows`` say which input rows it stands for, and how many.
+    Without ``count_links`` there is no ``n_links``. The groups are the same, and a large one costs far less.
 
     A null, empty or blank text has no shingles and no links. Rows that are equal in id and text are one document.
     Rows that share only an id, or have none, are separate documents; a null id is never a group's smallest
@@ -69,8 +60,9 @@ def group_near_duplicates(
             .agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min(seniority).alias("first"))
         )
         node_sets = sets.where(F.col("digest").isNotNull()).join(nodes.select("node", "copies"), "node")
-        joined = scratch.keep(_join_groups(scratch.keep(_memberships(node_sets)), node_sets, ratio, block_tokens))
-        groups = scratch.keep(_groups(nodes, joined))
+        join = LeaderGroups(node_sets, ratio, block_tokens, scratch)
+        linked = join.components_and_links() if count_links else join.components().withColumn("links", F.lit(0))
+        groups = scratch.keep(_groups(nodes, linked))
 
         documents = sets.select("doc_id", "text_key", "rows", "size", "digest")
         alone = documents.where(F.col("digest").isNull()).withColumns({"first": seniority, "n_links": F.lit(0)})
@@ -80,7 +72,7 @@ def group_near_duplicates(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 F.col("first.doc_id").alias("component_id"),
-                "n_links",
+                *(["n_links"] if count_links else []),
                 F.col("first").eqNullSafe(seniority).alias("is_first"),
                 "text_key",
                 "rows",
@@ -95,7 +87,7 @@ def drop_near_duplicates(
 
     Documents without words all stay. Of rows that are equal in id and text, one stays.
     """
-    groups = group_near_duplicates(docs, threshold, width, id_col=id_col, text_col=text_col)
+    groups = group_near_duplicates(docs, threshold, width, id_col=id_col, text_col=text_col, count_links=False)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(text_col).alias("key"))
     same_document = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
 
@@ -108,60 +100,10 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _memberships(node_sets: DataFrame) -> DataFrame:
-    """Each ``node`` under each of its leaders, with the tokens of its prefix that have that ``leader``."""
-    postings = node_sets.select("node", "size", F.explode("prefix").alias("token"))
-    holders = postings.groupBy("token").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    return (
-        splittable_join(postings, holders.where(F.col("nodes") > 1).select("token", "leader"), "token")
-        .groupBy("leader", "node", "size")
-        .agg(F.collect_list("token").alias("led_tokens"))
-    )
-
-
-def _join_groups(memberships: DataFrame, node_sets: DataFrame, threshold: Fraction, block_tokens: int) -> DataFrame:
-    """Rows of a ``node``, a ``root`` that it is connected to, and some of its ``links``."""
-    weight = F.sum(F.col("size") + _SET_OVERHEAD_TOKENS)
-    blocks = memberships.groupBy("leader").agg(F.least(F.ceil(weight / block_tokens), F.count("*")).alias("blocks"))
-
-    def join_blocks(members: pa.Table) -> pa.Table:
-        return _join_blocks(members, threshold)
-
-    return (
-        splittable_join(memberships, blocks, "leader")
-        .join(node_sets.select("node", "copies", "tokens"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
-        .select("leader", "low", "high", "block", "node", "copies", "tokens", "led_tokens")
-        .groupBy("leader", "low", "high")
-        .applyInArrow(join_blocks, "node long, root long, links long")
-    )
-
-
-def _join_blocks(members: pa.Table, threshold: Fraction) -> pa.Table:
-    """Store the higher block in a tree and probe it with the lower one, or with itself."""
-    node, copies, block, low, high = (members[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-    probes = None if low[0] == high[0] else np.flatnonzero(block == low)
-    led_tokens = members["led_tokens"].combine_chunks().flatten().to_numpy()
-    join = SetJoin(*unpack(members["tokens"], np.int64), threshold)
-
-    root, links = node.copy(), np.zeros(len(node), np.int64)
-    for member, partners in join.links(np.flatnonzero(block == high), probes, led_tokens):
-        links[member] += copies[partners].sum()
-        links[partners] += copies[member]
-        roots = np.append(root[partners], root[member])
-        if roots.min() < roots.max():
-            root[np.isin(root, roots[roots > roots.min()])] = roots.min()
-    return pa.table({"node": node[links > 0], "root": root[links > 0], "links": links[links > 0]})
-
-
-def _groups(nodes: DataFrame, joined: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """For each ``digest``: the ``first`` document of its group, and the ``n_links`` of each of its documents."""
-    placed = (
-        nodes.join(connected_components(joined, "node", "root"), "node", "left")
-        .join(joined.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumns({"component": F.coalesce("component", "node"), "n_links": or_zero("links") + F.col("copies") - 1})
+    placed = nodes.join(linked, "node", "left").withColumns(
+        {"component": F.coalesce("component", "node"), "n_links": or_zero("links") + F.col("copies") - 1}
     )
     firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
     return splittable_join(placed.drop("first"), firsts, "component").select("digest", "first", "n_links")

@@ -26,7 +26,9 @@ from pyspark.sql.types import StructType
 from billrelay.llm.arrays import distinct, offsets_of, pack, ranges, run_starts, unpack
 from billrelay.llm.batches import whole_text
 
-SETS_SCHEMA = "doc_id long, text_key long, rows long, size long, digest binary, tokens binary, prefix array<long>"
+SETS_SCHEMA = (
+    "doc_id long, text_key long, rows long, size long, digest binary, tokens binary, prefix array<long>, n_early long"
+)
 
 _HASH_BITS = 56
 _MIXING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +47,8 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, chunk_bytes:
 
     Two sets that reach the threshold have their first common token within the first ``size - ceil(threshold *
     size) + 1`` tokens of each. ``prefix`` holds those of them that other documents have too. If there is none,
-    as for most documents, the set links with nothing and its ``digest`` is null.
+    as for most documents, the set links with nothing and its ``digest`` is null. A link to a set that is no
+    smaller takes a larger overlap, so it must begin within the first ``n_early`` tokens of ``prefix``.
 
     Sets with one digest are linked to each other and alike to all others: they are equal, or they are of one size
     and differ only in a few shingles that no other document has, as pages made from a template do. ``tokens``, the
@@ -152,10 +155,11 @@ def _ordered(docs: pa.Table, answers: pa.Table, width: int, buckets: int, thresh
         shared = int(np.count_nonzero(is_shared))
         prefix = slice(size - shared, size - ceil(threshold * size) + 1)
         if size and prefix.start < prefix.stop:
-            links_with_its_like = shared >= threshold * (2 * size - shared)
-            digest = row["digest"] = xxhash.xxh3_128_digest(hashes[is_shared] if links_with_its_like else hashes, size)
+            overlap_with_its_like = ceil(2 * threshold / (1 + threshold) * size)
+            n_early = max(0, shared - overlap_with_its_like + 1)
+            digest = row["digest"] = xxhash.xxh3_128_digest(hashes[is_shared] if n_early else hashes, size)
             if digest not in digests_seen:
                 digests_seen.add(digest)
                 tokens = np.sort((levels[at] * is_shared) << _HASH_BITS | hashes)
-                row |= {"tokens": tokens.tobytes(), "prefix": tokens[prefix]}
+                row |= {"tokens": tokens.tobytes(), "prefix": tokens[prefix], "n_early": n_early}
         yield row

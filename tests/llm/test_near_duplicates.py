@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billrelay.llm.arrays import offsets_of
+from billrelay.llm.leader_groups import LeaderGroups
 from billrelay.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from billrelay.llm.prefix_tree import SetJoin
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, made_up_words
@@ -63,6 +64,48 @@ def test_groups_and_link_counts_match_brute_force(spark, threshold, width, sizes
     assert bag(groups, *COLUMNS) == brute_force(texts, threshold, width)
 
 
+@pytest.mark.parametrize("block_tokens", [600, 3_000])
+def test_groups_are_the_same_when_links_are_not_counted(spark, block_tokens):
+    texts = corpus(random.Random(6))
+    groups = group_near_duplicates(documents(spark, texts), count_links=False, block_tokens=block_tokens)
+    assert "n_links" not in groups.columns
+    assert bag(groups, *COLUMNS[:3]) == {row[:3]: 1 for row in brute_force(texts, 0.75, 5)}
+
+
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """How many sets each pass sends to its tasks."""
+    counts, join = [], LeaderGroups._join
+
+    def counting_join(self, members, partners):
+        counts.append(members.select(F.explode(partners)).count())
+        return join(self, members, partners)
+
+    monkeypatch.setattr(LeaderGroups, "_join", counting_join)
+    return counts
+
+
+def test_texts_that_only_share_a_passage_do_not_meet_each_other(spark, sets_sent):
+    passage = made_up_words(random.Random(7), 84)
+    texts = [" ".join(passage + [f"{n}.{word}" for word in range(15 + n % 10)]) for n in range(600)]
+    # This text is short enough to link with some of them, though no two of those are linked.
+    texts.append(" ".join([*passage, *"and seven more words of its own".split()]))
+    groups = group_near_duplicates(documents(spark, texts), block_tokens=9_000)
+    assert bag(groups, *COLUMNS) == brute_force(texts, 0.75, 5)
+    assert groups.where("doc_id = 600").first().n_links == 300
+    assert sum(sets_sent) < 2 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_connected_without_joining_all_its_blocks(spark, sets_sent):
+    original = made_up_words(random.Random(8), 200)
+    edits = list(combinations(range(0, 200, 4), 2))
+    texts = [" ".join("changed" if at in places else word for at, word in enumerate(original)) for places in edits]
+    groups = group_near_duplicates(documents(spark, texts), count_links=False, block_tokens=15_000)
+    assert bag(groups, "component_id") == {(0,): len(texts)}
+    assert sum(sets_sent) < 20 * len(texts)
+    assert sets_sent[1:] == [0]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_tree_finds_every_pair_once(seed):
     chance = random.Random(seed)
