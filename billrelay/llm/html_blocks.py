@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -44,6 +45,8 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's state or subject, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+# Fewer characters than this around a headline are a site's name and motto, not an article.
+_SHORTEST_WRAPPED_ARTICLE = 200
 _NUMBER = re.compile(r"\d+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,6 +61,7 @@ class TagPath:
     parent: TagPath | None = field(default=None, repr=False)
     tag: str = ""
     is_anonymous: bool = False
+    opens_furniture: bool = False
     is_furniture: bool = False
     in_article: bool = False
     in_main: bool = False
@@ -84,7 +88,41 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("�", html))
     reader.close()
-    return list(reader.paths.values()), reader.blocks
+    paths = list(reader.paths.values())
+    _mark_furniture(paths)
+    return paths, reader.blocks
+
+
+def _mark_furniture(paths: list[TagPath]) -> None:
+    """Mark what lies in furniture. A name such as "content-sidebar-wrap" does not count on a box around the article.
+
+    Such boxes show by hiding every headline, and around one of them more text than the rest of the page has.
+    """
+    furniture = _furniture(paths, spared=set())
+    headlines = [path for path in paths if path.tag == "h1" and path.blocks]
+    if headlines and furniture.issuperset(headlines):
+        wrappers, box = set(), next((path for path in headlines if path.in_article), headlines[-1])
+        while box := box.parent:
+            if box.tag not in _FURNITURE_TAGS:
+                wrappers.add(box)
+        wrapped, outside = furniture - _furniture(paths, spared=wrappers), set(paths) - furniture
+        has_article = _prose(path for path in outside if path.in_article)
+        if not has_article and _prose(wrapped) > max(_prose(outside), _SHORTEST_WRAPPED_ARTICLE):
+            furniture -= wrapped
+    for path in furniture:
+        path.is_furniture = True
+
+
+def _furniture(paths: list[TagPath], spared: set[TagPath]) -> set[TagPath]:
+    found = set()
+    for path in paths:
+        if path.tag != "main" and (path.parent in found or (path.opens_furniture and path not in spared)):
+            found.add(path)
+    return found
+
+
+def _prose(paths: Iterable[TagPath]) -> int:
+    return sum(path.characters - path.link_characters for path in paths)
 
 
 @dataclass
@@ -168,7 +206,7 @@ class _BlockReader(HTMLParser):
                 parent,
                 tag,
                 is_anonymous,
-                is_furniture=tag != "main" and (parent.is_furniture or (bool(furniture) and not is_article_header)),
+                opens_furniture=bool(furniture) and not is_article_header,
                 in_article=parent.in_article or tag == "article" or "articleBody" in names,
                 in_main=parent.in_main or tag == "main" or "main" in names.split(),
                 in_article_header=parent.in_article_header or is_article_header,

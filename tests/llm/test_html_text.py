@@ -59,6 +59,21 @@ PAGES = {
         f'<div class="page has-sidebar"><div class="text">{STORY}</div><div class="sidebar">{CHATTER}</div></div>',
         STORY_BLOCKS,
     ),
+    "wrappers that are named after the furniture beside the article": (
+        '<div id="header"><h1>Site</h1></div><div class="content-sidebar-wrap"><article class="post comments-open">'
+        f'<h1>Ferry</h1>{STORY}<div class="comments">{CHATTER}</div></article><div class="sidebar">{CHATTER}</div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "such a wrapper without an article element": (
+        f'<div class="page nav-closed"><div class="a"><h1>Ferry</h1>{STORY}</div><div class="ad">{CHATTER}</div></div>'
+        '<div class="b">Made by nobody.</div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "the only headline is the site's name": (
+        f'<div id="header"><h1>Site</h1><p>Boats, daily.</p></div><div class="a"><h2>Ferry</h2>{STORY}</div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "a site's name and no article": ('<div id="header"><h1>Site</h1><p>Boats, daily.</p></div>', []),
     "references, white space, inline markup and nested blocks": (
         "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F389;&nbsp;un<i>bro</i>ken <a href='x'>link</a> </p>"
         "<blockquote>before<p>inside</p>after</blockquote><pre>x\n  y</pre><table><tr><td>1<td>2</table></article>",
