@@ -15,15 +15,16 @@ from html.parser import HTMLParser
 
 # HTML elements by how they hold text.
 _CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form header main nav section td".split()
+    "article aside center details dialog div fieldset footer form header main nav search section td".split()
 )
 _ANONYMOUS_CONTAINERS = frozenset("div td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TABLE_PARTS = frozenset("caption tbody tfoot th thead tr".split())
 _BLOCKS = (
     _CONTAINERS
     | _HEADINGS
-    | set("address blockquote caption dd dl dt figcaption figure hgroup legend li menu ol p pre summary ul".split())
-    | set("table tbody tfoot th thead tr".split())
+    | _TABLE_PARTS
+    | set("address blockquote dd dl dt figcaption figure hgroup legend li menu ol p pre summary table ul".split())
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -35,18 +36,21 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead"}}
 
 # Elements, and words in a class, id or role, by which authors say that something is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr
+    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
+    reply share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 # Classes such as "has-sidebar" or "tag-cookies" describe an element's state or subject, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 # Fewer characters than this around a headline are a site's name and motto, not an article.
-_SHORTEST_WRAPPED_ARTICLE = 200
+_SHORTEST_ARTICLE = 200
+# A section's id of more words than this spells its heading, as in "social-life-on-board".
+_MOST_WORDS_IN_NAME = 3
 _NUMBER = re.compile(r"\d+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,6 +69,7 @@ class TagPath:
     is_furniture: bool = False
     in_article: bool = False
     in_main: bool = False
+    in_story: bool = False
     in_article_header: bool = False
     in_form: bool = False
     blocks: int = 0
@@ -107,7 +112,7 @@ def _mark_furniture(paths: list[TagPath]) -> None:
                 wrappers.add(box)
         wrapped, outside = furniture - _furniture(paths, spared=wrappers), set(paths) - furniture
         has_article = _prose(path for path in outside if path.in_article)
-        if not has_article and _prose(wrapped) > max(_prose(outside), _SHORTEST_WRAPPED_ARTICLE):
+        if not has_article and _prose(wrapped) > max(_prose(outside), _SHORTEST_ARTICLE):
             furniture -= wrapped
     for path in furniture:
         path.is_furniture = True
@@ -142,6 +147,7 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_characters = 0
+        self._article_prose = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _FRAME:
@@ -157,13 +163,13 @@ class _BlockReader(HTMLParser):
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
         is_anonymous = tag in _ANONYMOUS_CONTAINERS and names.isspace() and bool(_NUMBER.search(values.get("id", "0")))
-        # A heading's id is usually its own text.
-        names += "" if tag in _HEADINGS or "id" not in values else " " + _NUMBER.sub("", values["id"])
+        if "id" in values and not _spells_heading(tag, values["id"]):
+            names += " " + _NUMBER.sub("", values["id"])
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
         if tag in _BLOCKS:
             path = self._step(outer.path, tag, names, is_anonymous)
         else:
-            path, unseen = outer.path, unseen or _words(names) & _FURNITURE_WORDS
+            path, unseen = outer.path, unseen or self._is_inline_furniture(names)
         self._open.append(_OpenElement(tag, path, bool(unseen), outer.in_link or (tag == "a" and "href" in values)))
         self._open_tags[tag] += 1
 
@@ -195,20 +201,29 @@ class _BlockReader(HTMLParser):
             super().close()
         self._end_block()
 
+    def _is_inline_furniture(self, names: str) -> bool:
+        """In program code a class such as "comment" picks a colour, and an inline "header" is a title."""
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        return not in_code and bool((_words(names) - {"header"}) & _FURNITURE_WORDS)
+
     def _step(self, parent: TagPath, tag: str, names: str, is_anonymous: bool) -> TagPath:
         key = (parent, tag, len(self.paths) if is_anonymous else names)
         if key not in self.paths:
             words = _words(names)
-            furniture = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+            furniture = _furniture_names(parent, tag, names)
             content = (words | {tag}) & _CONTENT_WORDS
-            is_article_header = furniture == {"header"} and (parent.in_article or bool(content - {"main"}))
+            is_article_header = furniture == {"header"} and (parent.in_story or bool(content - {"main"}))
+            # HTML's way to mark a reader's comment is an article inside the one that it answers.
+            follows_article = parent.in_article and self._article_prose > _SHORTEST_ARTICLE
+            is_comment = tag == "article" and follows_article and not words & _CONTENT_WORDS
             self.paths[key] = TagPath(
                 parent,
                 tag,
                 is_anonymous,
-                opens_furniture=bool(furniture) and not is_article_header,
+                opens_furniture=is_comment or (bool(furniture) and not is_article_header),
                 in_article=parent.in_article or tag == "article" or "articleBody" in names,
                 in_main=parent.in_main or tag == "main" or "main" in names.split(),
+                in_story=parent.in_story or tag == "main" or bool(content & _STORY_WORDS),
                 in_article_header=parent.in_article_header or is_article_header,
                 # Some sites wrap the whole page in one form.
                 in_form=tag == "form" or (parent.in_form and not content),
@@ -217,14 +232,28 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            path = self._open[-1].path
+            path, link_characters = self._open[-1].path, min(self._link_characters, len(text))
             path.blocks += 1
             path.characters += len(text)
-            path.link_characters += min(self._link_characters, len(text))
+            path.link_characters += link_characters
             path.punctuation += sum(map(text.count, ".,;:!?。，、；！？"))
+            self._article_prose += len(text) - link_characters if path.in_article else 0
             self.blocks.append((path, text))
         self._pieces, self._link_characters = [], 0
 
 
+def _spells_heading(tag: str, element_id: str) -> bool:
+    """Whether an id repeats a heading's text, and so says nothing about what the element is."""
+    return tag in _HEADINGS or (tag == "section" and len(_NAME_WORD.findall(element_id)) > _MOST_WORDS_IN_NAME)
+
+
+def _furniture_names(parent: TagPath, tag: str, names: str) -> set[str]:
+    """What an element calls itself that is not the article. On a heading or in a story's table, "header" is a title."""
+    words = _words(names)
+    found = (words & _FURNITURE_WORDS) | ({tag, *names.split()} & _FURNITURE_TAGS)
+    heads_a_box = tag in _HEADINGS and parent.is_container and "site" not in words
+    return found - {"header"} if heads_a_box or (tag in _TABLE_PARTS and parent.in_story) else found
+
+
 def _words(names: str) -> set[str]:
     return set() if names.isspace() else set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))

@@ -79,6 +79,41 @@ PAGES = {
         "<blockquote>before<p>inside</p>after</blockquote><pre>x\n  y</pre><table><tr><td>1<td>2</table></article>",
         ["a&b <p> é🎉 unbroken link", "before", "inside", "after", "x y", "1", "2"],
     ),
+    "highlighted code, a table's header row and a linked heading": (
+        '<article><h1><a class="header" href="#t">Ferry</a></h1><span class="comment-count">3</span>'
+        '<pre><code>x = 1 <span class="hljs-comment"># why</span></code></pre>'
+        '<table><tr class="header"><th>Port<tr class="odd"><td>Oban</table></article>',
+        ["Ferry", "x = 1 # why", "Port", "Oban"],
+    ),
+    "a headline in the header of the main element": (
+        f"<header><h1>Site</h1></header><main><header><h1>Ferry</h1><p>By nobody</p></header>{STORY}</main>",
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "a post's own header, and a heading that is called one": (
+        f'<div class="post"><header><h1>Ferry</h1></header><h2 class="section-header">Dawn</h2>{STORY}</div>',
+        ["Ferry", "Dawn", *STORY_BLOCKS],
+    ),
+    "the site's name and the headline are both called header": (
+        f'<div class="a"><h1 class="site-header">Site</h1><h1 class="page-header">Ferry</h1>{STORY}</div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "a section whose id spells its heading": (
+        f'<article>{STORY}<section id="social-life-on-board"><h2>Social life on board</h2><p>Cards.</p></section>'
+        '<section id="social-links"><p>Follow us.</p></section></article>',
+        [*STORY_BLOCKS, "Social life on board", "Cards."],
+    ),
+    "nameless comments as articles inside the article": (
+        f"<article><h1>Ferry</h1>{STORY}<section><article>{CHATTER}</article><article>Nice.</article></section>",
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "an article whose body is an article again": (
+        f"<article><h1>Ferry</h1><article>{STORY}</article></article>",
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "search boxes and a dialog inside the article": (
+        f'<article>{STORY}<div role="search">Find</div><search>Look</search><div role="alertdialog">Agree?</div>',
+        STORY_BLOCKS,
+    ),
     "paths that tie": (
         '<div class="x"><p>One, two.</p></div><div class="y"><p>Six, ten.</p></div>',
         ["One, two.", "Six, ten."],
