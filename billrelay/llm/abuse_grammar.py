@@ -1,5 +1,6 @@
-"""A weighted grammar of abusive clauses, composed of five transducers over word classes.
+"""A weighted grammar of abusive clauses, composed of six transducers over word classes.
 
+The speaker machine tells what writers say of themselves from what they predict or report of others.
 The insult and threat machines recognise abuse. The target machine raises the weight of an insult that is aimed
 at someone, and the negation and reported-speech machines lower the weight of abuse that is denied or quoted.
 Every machine starts afresh at the end of a clause, except inside a quotation.
@@ -11,11 +12,11 @@ from billrelay.llm.transducers import Arc, Transducer
 
 WORD, STOP, PAUSE, QUOTE = "word", "stop", "pause", "quote"
 INSULT, INTENSIFIER, INTENT, VIOLENCE = "insult", "intensifier", "intent", "violence"
-TARGET, NEGATION, REPORT = "target", "negation", "report"
+SPEAKER, FUTURE, TARGET, NEGATION, REPORT = _CONTEXT = ("speaker", "future", "target", "negation", "report")
 #: The symbols that the grammar writes where it has matched.
 ABUSE, AIMED_ABUSE, THREAT = FINDINGS = ("abuse", "aimed abuse", "threat")
 
-ALPHABET = (WORD, STOP, PAUSE, QUOTE, INSULT, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, *FINDINGS)
+ALPHABET = (WORD, STOP, PAUSE, QUOTE, INSULT, INTENSIFIER, INTENT, VIOLENCE, *_CONTEXT, *FINDINGS)
 
 # The tokens of each class, in English, German, French and Spanish.
 _TOKENS = {
@@ -28,7 +29,9 @@ _TOKENS = {
         abruti connard crétin imbécile salaud
         escoria estúpido gilipollas idiota imbécil""",
     INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter espèce maldito pedazo",
-    INTENT: "will i'll we'll gonna going werde werden vais allons voy vamos",
+    SPEAKER: "i i'm we we're ich wir je j'ai",
+    FUTURE: "will going werden",
+    INTENT: "i'll we'll gonna werde vais allons voy vamos",
     VIOLENCE: """beat hurt kill murder shoot stab strangle
         erschießen töten umbringen frapper tuer golpear matar""",
     TARGET: "you you're your yourself du dich dir euch tu toi te vous eres usted",
@@ -48,6 +51,15 @@ def _countdown(left: int, symbol: str, restarted_by: str) -> int:
     return _REACH if symbol == restarted_by else 0 if symbol == STOP else max(0, left - 1)
 
 
+def _speaker(left: int, symbol: str) -> Arc:
+    """Soon after "I" or "we", the future is an intent; straight after them, a verb of saying reports nobody else."""
+    if symbol == FUTURE and left:
+        return 0, INTENT, 1.0
+    if symbol == REPORT and left == _REACH:
+        return 0, WORD, 1.0
+    return _countdown(left, symbol, SPEAKER) if symbol in (SPEAKER, WORD, INTENSIFIER, NEGATION) else 0, symbol, 1.0
+
+
 def _insult(intensified: bool, symbol: str) -> Arc:
     """An insult is abuse, and more so straight after an intensifier or another insult."""
     if symbol == INSULT:
@@ -91,6 +103,13 @@ def _reported_speech(voice: str, symbol: str) -> Arc:
 
 
 def abuse_grammar() -> Transducer:
-    """The five machines composed into one."""
-    machines = ((False, _insult), ((0, None), _threat), (0, _target), (0, _negation), ("own", _reported_speech))
+    """The six machines composed into one."""
+    machines = (
+        (0, _speaker),
+        (False, _insult),
+        ((0, None), _threat),
+        (0, _target),
+        (0, _negation),
+        ("own", _reported_speech),
+    )
     return reduce(Transducer.then, (Transducer.explore(ALPHABET, start, step) for start, step in machines))

@@ -21,6 +21,13 @@ SENTENCES = {
     "Ich werde dich töten!": True,
     "You are not clever, you idiot.": True,
     'She said "hello". You are an idiot.': True,
+    "I am really going to hurt you.": True,
+    "Wir werden euch umbringen.": True,
+    "I said you are an idiot.": True,
+    "Smoking will kill you.": False,
+    "I am sorry, this is going to hurt you a little.": False,
+    "I am not going to hurt you.": False,
+    "I was called a stupid idiot.": False,
     "You are not an idiot.": False,
     "I will never hurt you.": False,
     "He said you are an idiot.": False,
