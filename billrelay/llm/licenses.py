@@ -69,7 +69,9 @@ NOTICES = (
     Notice("gfdl", "free documentation license", 2),
     Notice("gpl", "general public license", 2),
     Notice("lgpl", "lesser general public license", 2),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit licence"),
+    Notice("mit", "mit license"),
+    Notice("mit", "under the mit license", 1),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
     Notice("public-domain", "released into the public domain", 3),

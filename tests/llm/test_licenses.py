@@ -55,6 +55,18 @@ def test_every_exact_place_counts_and_parts_of_words_do_not(spark):
     assert [[found.word for found in scan.notices] for scan in scans] == [[400_000, 400_002], [], [0, 1, 2]]
 
 
+def test_a_word_that_is_one_edit_from_a_short_name_is_no_notice(spark):
+    expected = {
+        "Our IT license costs rose.": set(),
+        "Enter the 64-bit license key.": set(),
+        "Released under the MPL license.": set(),
+        "MIT Licence": {"mit"},
+        "Released under the MIT Lcense.": {"mit"},
+    }
+    scans = results(spark, list(expected), scan_notices("text"))
+    assert [{found.label for found in scan.notices} for scan in scans] == list(expected.values())
+
+
 def test_odd_texts_and_tables(spark):
     scans = results(spark, AWKWARD_TEXTS * 2, scan_notices("text"))
     assert [scan.n_words for scan in scans[:5]] == [0, 0, 0, 0, 1]
