@@ -11,6 +11,9 @@
 ``bpe``               byte-level BPE in both directions, by recursive DuckDB queries
 ``token_store``       token files with Elias-Fano document boundaries
 ``sharding``          even shards that keep linked documents together, by label propagation
+``clustering``        k-means, with bounds that are loosened by geometry instead of whole drift
+``mixing``            sources mixed to target weights, by weighted fair queueing
+``whitening``         whitened embeddings, by shifted CholeskyQR
 ====================  ==========================================================================
 """
 

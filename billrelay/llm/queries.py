@@ -6,11 +6,13 @@ Every query takes a session and a folder that holds one ``<table>.parquet`` per
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrelay.llm import bpe, toxicity
+from billrelay.llm import bpe, mixing, toxicity, whitening
 from billrelay.llm.chat import format_conversations
+from billrelay.llm.clustering import cluster_vectors
 from billrelay.llm.decontamination import mark_leaks
 from billrelay.llm.html_text import content_blocks
 from billrelay.llm.licenses import scan_notices
+from billrelay.llm.matrices import quantized
 from billrelay.llm.near_duplicates import group_near_duplicates
 from billrelay.llm.sharding import assign_shards, copy_links
 from billrelay.llm.token_store import read_tokens, write_tokens
@@ -28,6 +30,9 @@ TOKENIZER_FILE, END_OF_DOCUMENT_ID = "byte_bpe_50k.json", 2
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.3
 FOLDS, HELD_OUT_FOLD = 4, 2
+CLUSTERS, DIMENSIONS, CLUSTERING_ROUNDS, CLUSTERING_SEED = 40, 64, 5, 2
+SOURCE_WEIGHTS, MAX_EPOCHS = (1, 2, 3), 3
+WHITENED_COMPONENTS, WHITENING_STEPS, WHITENING_OFFSET = 16, 64, 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,11 +55,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def _integer_vectors(spark: SparkSession, folder: str, steps: int, offset: int = 0) -> DataFrame:
+    embeddings = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
+    return embeddings.select("vec_id", quantized("embedding", steps, offset).alias("embedding"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest quantized inner product."""
-    quantized = F.transform("embedding", lambda x: F.floor(x.cast("double") * QUANTIZATION_STEPS))
-    embeddings = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
-    vectors = embeddings.select("vec_id", quantized.alias("embedding"))
+    vectors = _integer_vectors(spark, folder, QUANTIZATION_STEPS)
     return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
@@ -155,3 +163,49 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation in ChatML, with the repairs that its roles needed and the spans to train on."""
     return format_conversations(read_table(spark, folder, "conversations"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster of 40 after five rounds of k-means, with its distance, the inertias and a digest."""
+    vectors = _integer_vectors(spark, folder, QUANTIZATION_STEPS)
+    found = cluster_vectors(vectors, CLUSTERS, DIMENSIONS, CLUSTERING_ROUNDS, seed=CLUSTERING_SEED)
+    centroids = F.lit([",".join(map(str, centroid)) for centroid in found.centroids]).cast("array<string>")
+    return found.members.select(
+        "*",
+        F.lit(found.inertias).cast("array<long>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(centroids[F.col("cluster")], 256).alias("centroid_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix as large as the corpus, in which sources weigh 1, 2 and 3."""
+    measured = mixing.measure(read_table(spark, folder, "documents"))
+    mix = mixing.mix_sources(measured, mixing.cycled_weights(measured, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
+    return mix.per_document().select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened value on each of the 16 strongest components, with the figures of the fit.
+
+    ``deviation`` is the exact squared distance to the mean, times n squared; null if a long cannot hold it. It and
+    ``whitened`` are null for a vector of another length than those of the fit.
+    """
+    vectors = _integer_vectors(spark, folder, WHITENING_STEPS, WHITENING_OFFSET)
+    fitted = whitening.fit(vectors, WHITENED_COMPONENTS)
+    n, sums = F.lit(fitted.count).cast("long"), F.lit(list(map(str, fitted.sums))).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        vectors.select("vec_id", deviation.alias("deviation"), fitted.whiten("embedding").alias("values"))
+        .select("*", F.posexplode(F.lit(fitted.explained.tolist()).cast("array<double>")).alias("place", "explained"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("values")[F.col("place")].alias("whitened"),
+            "explained",
+            F.lit(fitted.identity_error).alias("identity_error"),
+        )
+    )

@@ -1,10 +1,12 @@
 """What some of the queries must return, as plain DuckDB SQL that compares everything with everything."""
 
-NEAREST_VECTORS = """
+_IS_FINITE = "embedding IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0"
+
+NEAREST_VECTORS = f"""
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS steps
     FROM embeddings
-    WHERE embedding IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+    WHERE {_IS_FINITE}
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
         coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.steps, c.steps)]), 0)::BIGINT AS score
@@ -55,3 +57,56 @@ SELECT doc_id, len(w) AS n_words, count(label) AS n_base, min(place) AS first_wo
 FROM words LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+
+def _assigned(step: int) -> str:
+    return f"""assigned_{step} AS MATERIALIZED (
+        SELECT vec_id, cluster, sum((p.x - c.x) * (p.x - c.x))::BIGINT AS distance
+        FROM points p JOIN centroids_{step} c USING (dimension) GROUP BY vec_id, cluster
+        QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+    )"""
+
+
+def _moved(step: int) -> str:
+    return f"""centroids_{step + 1} AS MATERIALIZED (
+        SELECT cluster, dimension, coalesce((total - (total % n + n) % n) // n, x) AS x
+        FROM centroids_{step} LEFT JOIN (
+            SELECT cluster, dimension, sum(x) AS total, count(*) AS n
+            FROM points JOIN assigned_{step} USING (vec_id) GROUP BY ALL
+        ) USING (cluster, dimension)
+    )"""
+
+
+VECTOR_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS dimension, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings WHERE {_IS_FINITE} AND len(embedding) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT (dense_rank() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster, dimension, x
+    FROM points QUALIFY cluster < 40
+), {", ".join(f"{_assigned(step)}, {_moved(step)}" for step in range(5))}, {_assigned(5)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_5 JOIN (
+    SELECT cluster, sha256(string_agg(x::VARCHAR, ',' ORDER BY dimension)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster
+) USING (cluster)
+"""
+
+SOURCE_SIZES = r"""
+SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size,
+    (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
+FROM documents
+"""
+
+VECTOR_DEVIATIONS = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT + 1000000 FOR x IN embedding] AS v FROM embeddings WHERE {_IS_FINITE}
+), sums AS (
+    SELECT dimension, count(*) AS n, sum(x) AS total
+    FROM (SELECT unnest(range(len(v))) AS dimension, unnest(v) AS x FROM (SELECT DISTINCT v FROM vectors)) GROUP BY ALL
+)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM (SELECT vec_id, unnest(range(len(v))) AS dimension, unnest(v) AS x FROM vectors) JOIN sums USING (dimension)
+GROUP BY ALL
+"""

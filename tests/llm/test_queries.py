@@ -12,7 +12,7 @@ import pytest
 
 from billrelay.llm import bpe, queries, sql
 from billrelay.llm.word_cache import vocabulary_path
-from tests.llm import test_bpe, test_token_store
+from tests.llm import test_bpe, test_mixing, test_token_store
 from tests.support import assert_matches_sql, bag, run_sql
 
 
@@ -108,3 +108,42 @@ def test_formatted_chats(spark, folder):
         || if(arg_max(role, turn) = 'user', '<|im_start|>assistant' || chr(10) || '<|im_end|>' || chr(10), '')
     FROM conversations GROUP BY conv_id"""
     assert bag(queries.formatted_chats(spark, folder), "conv_id", "text") == Counter(rows_of(folder, rendered))
+
+
+def test_vector_clusters(spark, folder):
+    assert_matches_sql(queries.vector_clusters(spark, folder), folder, sql.VECTOR_CLUSTERS)
+
+
+def test_source_mix(spark, folder):
+    mix = queries.source_mix(spark, folder)
+    assert_matches_sql(mix.select("doc_id", "size", "source_size"), folder, sql.SOURCE_SIZES)
+    rows = mix.collect()
+    sizes = {row.source: row.source_size for row in rows}
+    weights = {source: place % 3 + 1 for place, source in enumerate(sorted(sizes))}
+    for source, target in test_mixing.reshared_targets(sizes, weights, sum(sizes.values()), 3).items():
+        own = [row for row in rows if row.source == source]
+        assert [row.target for row in own] == pytest.approx([target] * len(own))
+        assert abs(sum(row.taken for row in own) - target) < max(row.size for row in own)
+    assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
+
+
+def test_whitened_vectors(spark, folder):
+    result = queries.whitened_vectors(spark, folder)
+    assert_matches_sql(result.select("vec_id", "n", "deviation").distinct(), folder, sql.VECTOR_DEVIATIONS)
+    vectors = np.floor(64 * np.concatenate(rows_of(folder, "SELECT embedding FROM embeddings ORDER BY vec_id")))
+    fit_list = np.unique(vectors, axis=0)
+    variances, components = (found[..., :-17:-1] for found in np.linalg.eigh(np.cov(fit_list.T, bias=True)))
+    expected = (vectors - fit_list.mean(axis=0)) @ components / np.sqrt(variances)
+
+    columns = result.orderBy("vec_id", "component").select("whitened", "explained", "identity_error").collect()
+    whitened, explained, errors = np.array(columns).T.reshape(3, -1, 16)
+    assert whitened * np.sign(whitened[0] * expected[0]) == pytest.approx(expected, abs=1e-9)
+    assert explained[0] == pytest.approx(variances / fit_list.var(axis=0).sum(), rel=1e-12)
+    assert errors.max() < 1e-12
+
+
+@pytest.mark.parametrize("query", [queries.vector_clusters, queries.source_mix, queries.whitened_vectors])
+def test_empty_tables_give_empty_results(spark, folder, tmp_path, query):
+    for table in ("documents", "embeddings"):
+        queries.read_table(spark, folder, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
