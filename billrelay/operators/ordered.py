@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billrelay.functions.money import or_zero
 from billrelay.operators.rows import stack
-from billrelay.runtime import materialize
+from billrelay.runtime import Scratch, materialize
 
 _VALUE_BLOCK_BITS = 16
 _GAP_LEVEL_BITS = (16, 40, 63)
@@ -42,6 +42,17 @@ def running_totals(
     )
 
 
+def totals_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], scratch: Scratch
+) -> DataFrame:
+    """:func:`running_totals` whose blocks are range partitions, and so are even whatever the values.
+
+    They are written down in ``scratch``, because Spark picks their bounds by sampling.
+    """
+    ranges = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return running_totals(ranges, keys, order, F.col("_range"), sums).drop("_range")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], into: str) -> DataFrame:
     """Number all rows from 1 by ``order``, which must leave no ties.
 
