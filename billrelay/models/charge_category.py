@@ -1,25 +1,25 @@
 """Learning an item's charge category from its name.
 
 A name says its dosage form or kind of service in a character or two, with no spaces around them. Naive
-Bayes over hashed character n-grams picks those up in one pass, with a model of fixed size per category.
+Bayes over character n-grams picks those up in one pass. The model is a table of counts and is applied by a
+join, so it may have any number of categories.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.functions.text import code_or_null, is_blank, or_blank
+from billrelay.operators.keyed import splittable_join
 from billrelay.operators.similarity import character_grams
+from billrelay.runtime import materialize
 
 _GRAM_LENGTHS = (1, 2, 3)
-_HASHED_GRAMS = 2**15
-_SMOOTHING = 0.3
+# Every category is taken to have seen each of so many grams a fraction of a time, besides those that it has.
+_POSSIBLE_GRAMS, _SMOOTHING = 2**15, 0.3
 
 
 def charged_items(fees: DataFrame) -> DataFrame:
@@ -37,40 +37,51 @@ def charged_items(fees: DataFrame) -> DataFrame:
     )
 
 
-def _with_grams(items: DataFrame) -> DataFrame:
-    """The name gets an end mark, since what an item is usually stands last."""
+def _grams() -> Column:
+    """The distinct grams of ``item_name``. It gets an end mark, since what an item is usually stands last."""
     name = F.concat("item_name", F.lit("$"))
-    return items.withColumn("grams", F.concat(*(character_grams(name, length) for length in _GRAM_LENGTHS)))
+    return F.array_remove(F.array_distinct(F.concat(*(character_grams(name, size) for size in _GRAM_LENGTHS))), "$")
 
 
 @dataclass(frozen=True)
 class ChargeCategoryModel:
-    """Predicts one of the categories seen in training from ``item_name`` alone."""
+    """Predicts one of the categories seen in training from ``item_name`` alone.
 
-    pipeline: PipelineModel | None
+    ``weights`` has a row for each ``gram`` and ``category`` that were seen together: the log of the category's
+    ``prior``, that of the likelihood of a gram that is ``unseen`` in it, and what this gram's likelihood ``adds``.
+    """
 
-    @classmethod
-    def fit(cls, items: DataFrame, max_categories: int = 100) -> ChargeCategoryModel:
-        """Learn from those of :func:`charged_items` that have a ``known_category``.
+    weights: DataFrame
+    commonest: str | None
 
-        The model takes 256 KB per category, and a dirty column may have any number. So it learns the
-        ``max_categories`` that have the most items; an insurer's own list has a dozen or two.
-        """
-        counts = items.where(F.isnotnull("known_category")).groupBy("known_category").count()
-        labels = [row[0] for row in counts.orderBy(F.desc("count"), "known_category").take(max_categories)]
-        if not labels:
-            return cls(None)
-        known = items.where(F.col("known_category").isin(labels))
-        categories = StringIndexerModel.from_labels(labels, inputCol="known_category", outputCol="label")
-        stages = [
-            HashingTF(inputCol="grams", outputCol="features", numFeatures=_HASHED_GRAMS, binary=True),
-            NaiveBayes(smoothing=_SMOOTHING),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-        ]
-        return cls(Pipeline(stages=stages).fit(_with_grams(categories.transform(known))))
+    @classmethod
+    def fit(cls, items: DataFrame) -> ChargeCategoryModel:
+        """Learn from all those of :func:`charged_items` that have a ``known_category``."""
+        known = items.select(F.col("known_category").alias("category"), _grams().alias("grams")).dropna()
+        categories = known.groupBy("category").agg(
+            F.log(F.count("*")).alias("prior"),
+            F.log(_SMOOTHING / (F.sum(F.size("grams")) + _SMOOTHING * _POSSIBLE_GRAMS)).alias("unseen"),
+        )
+        pairs = known.select("category", F.explode("grams").alias("gram")).groupBy("category", "gram")
+        weights = splittable_join(pairs.agg(F.log1p(F.count("*") / _SMOOTHING).alias("adds")), categories, "category")
+        commonest = categories.orderBy(F.desc("prior"), "category").first()
+        return cls(materialize(weights), commonest and commonest.category)
 
     def predict(self, items: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, which is null only if there was nothing to learn from."""
-        if not self.pipeline:
-            return items.withColumn("predicted_category", F.lit(None).cast("string"))
-        return self.pipeline.transform(_with_grams(items)).select(*items.columns, "predicted_category")
+        """Add ``predicted_category``: the likeliest that shares a gram with the name, or else the commonest.
+
+        It is null only if there was nothing to learn from.
+        """
+        names = items.select("item_name").distinct().withColumn("grams", _grams())
+        grams = names.select("item_name", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+        # Summed as decimals, so that the order of the rows cannot tip a tie.
+        score = F.sum(F.col("adds").cast("decimal(18,12)")) + F.max(F.expr("prior + size * unseen"))
+        best = (
+            splittable_join(grams, self.weights, "gram")
+            .groupBy("item_name", "category")
+            .agg(score.alias("score"))
+            .groupBy("item_name")
+            .agg(F.min_by("category", F.struct(-F.col("score"), "category")).alias("predicted_category"))
+        )
+        predicted = F.coalesce("predicted_category", F.lit(self.commonest))
+        return splittable_join(items, best, "item_name", "left").withColumn("predicted_category", predicted)

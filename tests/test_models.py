@@ -76,6 +76,13 @@ def test_held_out_categories_are_never_learned(spark, tmp_path):
     assert bag(untrained, "predicted_category") == {(None,): 3}
 
 
+def test_every_category_is_learned_however_many_there_are(spark, tmp_path):
+    kinds = [chr(0x4E00 + number) for number in range(130)]
+    fees = [{"ypdm": f"{kind}{n}", "ypmc": f"药{n}{kind}", "med_chrgitm_type": kind} for kind in kinds for n in "01234"]
+    items = queries.learned_charge_category(spark, write_tables(tmp_path, {"inpatient_fees": fees}))
+    assert bag(items, "known_category", "predicted_category") == {(kind, kind): 5 for kind in kinds}
+
+
 def test_names_alone_recover_hidden_mappings(spark, data_dir, tmp_path):
     given = data_dir / "sf0.01"
     mapped = catalogue_mapping(spark, str(given)).where("mapped_by != 'none' AND item_code LIKE '%3'")
