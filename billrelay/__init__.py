@@ -1,9 +1,13 @@
 """Stage a hospital's settled bills and publish them to its medical insurer, on Apache Spark."""
 
+from billrelay.jobs.extract import update_extracts
+from billrelay.jobs.fetch import fetch_sources, store_extracts
 from billrelay.jobs.generate import generate
 from billrelay.jobs.publish import publish
+from billrelay.jobs.refresh import refresh_extracts
 from billrelay.jobs.relay import Relay
 from billrelay.jobs.repair import repair
+from billrelay.jobs.restage import restage
 from billrelay.parameters import DayWindow, Institution, Scope
 from billrelay.runtime import build_session
 from billrelay.sources.database import Database, ExchangeDatabase
@@ -24,7 +28,12 @@ __all__ = [
     "SystemDatabase",
     "SystemExport",
     "build_session",
+    "fetch_sources",
     "generate",
     "publish",
+    "refresh_extracts",
     "repair",
+    "restage",
+    "store_extracts",
+    "update_extracts",
 ]

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from billrelay.audits.delivery import control_rows, delivery_findings, with_owner
 from billrelay.codes import PUBLISHING, STAGING
 from billrelay.jobs.extract import extract_hospital, update_extracts
+from billrelay.jobs.fetch import fetch_sources, store_extracts
 from billrelay.jobs.generate import generate
 from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.jobs.publish import Exchange, publish
+from billrelay.jobs.refresh import logged_changes, refresh_extracts
 from billrelay.jobs.relay import Relay, RelayRuns
 from billrelay.jobs.repair import repair
+from billrelay.jobs.restage import restage
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Scope
 from billrelay.reports.progress import work_counts
@@ -72,9 +75,24 @@ class Commands:
         """Bring the extracts up to date with the billing systems."""
         if self.args.snapshot:
             extract_hospital(self.spark, *self._systems, self._extracts.folder)
+        elif self.args.compare:
+            logged = refresh_extracts(self.spark, *self._systems, self._extracts.folder, whole=self.args.whole)
+            print(f"logged {logged.count()} changes")
         else:
             update_extracts(self.spark, *self._systems, self._extracts.folder, self.args.before)
 
+    def changes(self) -> None:
+        """List the inserted, updated and deleted rows that comparing the billing systems has found."""
+        self._output(logged_changes(self.spark, self._extracts.folder))
+
+    def store(self) -> None:
+        """Copy extracts that were made elsewhere into key order, so that runs read only their own bills' rows."""
+        store_extracts(self._extracts, self.args.folder)
+
+    def fetch(self) -> None:
+        """Write just the source rows behind the settlements of a range of days, as extracts of their own."""
+        fetch_sources(self._extracts, self._window, self.args.folder, self.args.scope)
+
     def generate(self) -> None:
         """Stage the due bills of a range of days."""
         route = (self._extracts, self._staging, self.args.scope, self._window, self._settings.institution)
@@ -88,7 +106,7 @@ class Commands:
     def daily(self) -> None:
         """Fetch what is new, if the settings name the billing systems; then stage and publish the day before."""
         if "systems" in self._settings.folders or "inpatient" in self._settings.databases:
-            _report(self._relay.run_from_systems(*self._systems, self.args.run_date))
+            _report(self._relay.run_from_systems(*self._systems, self.args.run_date, compare=self.args.compare))
         else:
             _report(self._relay.run_previous_day(self.args.run_date))
 
@@ -125,15 +143,21 @@ class Commands:
         run = repair(self._staging, self._exchange, self._settings.institution, self.args.unrepaired)
         print(_describe("repaired", run))
 
+    def restage(self) -> None:
+        """Build the published bills of a range of days anew, and deliver those again whose records have changed."""
+        route = (self._extracts, self._staging, self._exchange, self.args.scope, self._window)
+        run = restage(*route, self._settings.institution, keep_archived=self.args.keep_archived)
+        print(_describe("corrected", run))
+
     def export(self) -> None:
         """Write a range of days of the staging store as a dump, which the ready-made queries can read."""
         export_dump(self._staging, self.args.folder, self._window)
 
     def compact(self) -> None:
-        """Rewrite the stores in few large files."""
+        """Rewrite some months of the stores in few large files, and without the rows that were withdrawn."""
         for store in (self._staging, self._exchange):
             if isinstance(store, BillStore):
-                print(f"compacted into {store.compact().path}")
+                print(f"{store.folder}: compacted {', '.join(store.compact(self.args.months or None)) or 'nothing'}")
 
     def query(self) -> None:
         """Run a ready-made query on a folder of extracts."""
@@ -165,7 +189,7 @@ class Commands:
     def _exchange(self) -> Exchange:
         if "exchange" in self._settings.databases:
             return ExchangeDatabase(self.spark, self._settings.database("exchange"))
-        return ExchangeStore.open(self.spark, self._settings.folder("exchange"))
+        return ExchangeStore.open(self.spark, self._settings.folder("exchange")).of(self._settings.institution)
 
     @property
     def _relay(self) -> Relay:
@@ -216,11 +240,19 @@ def _parser() -> ArgumentParser:
     init.add_argument("--dump", help="a folder with an existing staging store to load")
     init.add_argument("--replace", action="store_true", help="start anew even where a store exists")
     extract = add(Commands.extract)
-    extract.add_argument("--before", type=date.fromisoformat, default=date.today(), help="default: today")
-    extract.add_argument("--snapshot", action="store_true", help="copy the whole tables once, into a new folder")
+    method, by_checksums = extract.add_mutually_exclusive_group(), "find changes by checksums, not by day of arrival"
+    method.add_argument("--before", type=date.fromisoformat, default=date.today(), help="default: today")
+    method.add_argument("--snapshot", action="store_true", help="copy the whole tables once, into a new folder")
+    method.add_argument("--compare", action="store_true", help=by_checksums)
+    extract.add_argument("--whole", action="store_true", help="with --compare, also compare ranges that look unchanged")
+    add(Commands.changes, output)
+    add(Commands.store).add_argument("folder", help="a new folder")
+    add(Commands.fetch, days, bills).add_argument("folder", help="a new folder")
     add(Commands.generate, days, funding)
     add(Commands.publish, days, bills)
-    add(Commands.daily, funding).add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    daily = add(Commands.daily, funding)
+    daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    daily.add_argument("--compare", action="store_true", help=by_checksums)
     add(Commands.backfill, days, funding).add_argument("--days", type=int, default=31, help="days at a time")
     sync = add(Commands.sync, funding)
     sync.add_argument("--from-systems", action="store_true", help="the systems' own rows land, not extracts")
@@ -229,8 +261,10 @@ def _parser() -> ArgumentParser:
     add(Commands.rejects, days, output)
     add(Commands.verify, days, output)
     add(Commands.repair).add_argument("unrepaired", help="a new folder for the findings that cannot be repaired")
+    again = add(Commands.restage, days, bills)
+    again.add_argument("--keep-archived", action="store_true", help="leave bills alone whose settlement is gone")
     add(Commands.export, days).add_argument("folder")
-    add(Commands.compact)
+    add(Commands.compact).add_argument("months", nargs="*", help="yyyy-mm; by default those with withdrawn rows")
     query = add(Commands.query, output)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s")
     query.add_argument("folder")

@@ -9,6 +9,8 @@ BACKFILL_WINDOWS = (
     DayWindow(date(2025, 1, 1), date(2025, 3, 31)),
     DayWindow(date(2025, 4, 1), date(2025, 6, 30)),
 )
+LAST_MONTH = DayWindow(date(2025, 6, 1), date(2025, 6, 30))
+LAST_DAY = DayWindow(date(2025, 6, 30), date(2025, 6, 30))
 RUN_DATE = date(2025, 7, 1)
 DAILY_RUN_DATES = (RUN_DATE, date(2025, 7, 2))
 #: A replay of the billing systems delivers the rows that arrived before each of these days, and then the rest.

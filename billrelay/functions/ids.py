@@ -1,4 +1,6 @@
-"""The 26-character ids of bills and their records."""
+"""The 26-character ids of bills and their records, and checksums of rows."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,13 @@ def derived_id(kind: str, *parts: str) -> Column:
     """
     digest = f"sha2(concat_ws('|', '{kind}', {', '.join(parts)}), 256)"
     return F.expr(f"'0' || upper(substr({digest}, 1, {ID_LENGTH - 1}))")
+
+
+def content(columns: Iterable[str]) -> str:
+    """An SQL expression for the columns' values as one text, which differs whenever one of them does."""
+    return " || ',' || ".join(f"coalesce(length(string({name})) || ':' || {name}, '')" for name in columns)
+
+
+def row_checksum(columns: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns' values and nulls. Its sum is a checksum of rows in any order, repeats counted."""
+    return F.expr(f"CAST(xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)}) AS decimal(28,0))")

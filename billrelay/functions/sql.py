@@ -69,6 +69,13 @@ def derived_id(kind: str, *parts: str) -> str:
     return f"'0' || upper(sha256(concat_ws('|', '{kind}', {', '.join(parts)}))[1:25])"
 
 
+def with_content_ids(kind: str, columns: str, records: str) -> str:
+    """The records, each after an id made of its ``columns`` and its number among its exact copies."""
+    content = " || ',' || ".join(f"coalesce(length({c}::VARCHAR) || ':' || {c}, '')" for c in columns.split())
+    copy = f"row_number() OVER (PARTITION BY {content})"
+    return f"SELECT {derived_id(kind, copy, content)} AS {kind}, * FROM ({records})"
+
+
 def _integer(number: str) -> str:
     return f"CAST(CAST({number} AS DECIMAL(30, 4)) * 10000 AS HUGEINT)"
 

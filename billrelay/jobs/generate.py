@@ -35,17 +35,21 @@ def generate(
     *,
     self_funded: bool = False,
     run_time: datetime | None = None,
+    by_key: bool = False,
 ) -> Run:
     """Stage the scope's due bills of the window that are not staged yet; a second run finds no work.
 
     Only insured bills are taken unless ``self_funded`` is set. Rows that cannot be stored do not hold
     their bill back; ``staging.rejects()`` lists them with their reasons. A source with a wrong layout, or another
     job that is writing to the store, stops the run before any write.
+
+    The sources of a short window are fetched by key. ``by_key`` asks for that with a long window too, which pays
+    if the extracts are longer still.
     """
     now, sources = audit_time(run_time), [table for visit_type in scope.visit_types for table in SOURCES[visit_type]]
     extracts.check(sources)
     with staging.writing() as staging, Scratch(staging.spark) as scratch:
-        extracts = narrowed(extracts, scope, window, scratch.keep)
+        extracts = narrowed(extracts, scope, window, scratch.keep, always=by_key)
         work = scratch.keep(find_work(extracts, staging, scope, window, institution, self_funded))
         run = Run.over(work)
         if run.had_work:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.audits.delivery import with_owner
+from billrelay.operators.key_ranges import write_in_order
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import mark_faults, stack
-from billrelay.parameters import ALL_DATES, DayWindow
+from billrelay.parameters import ALL_DATES, DayWindow, Institution
 from billrelay.runtime import in_parallel, materialized
 from billrelay.sources.exchange_layouts import AMOUNTS, EXCHANGE_LAYOUTS, ROW_IDS
 from billrelay.sources.extracts import STACKED_RECORDS, StagingDump, dump_ids, table_path
@@ -41,8 +42,8 @@ def load_dump(
     in_parallel(dump.spark, [partial(staging.ledger.add, dump.ledger), *(partial(load, table) for table in tables)])
 
 
-def import_exchange(delivered: DataFrame, dump: StagingDump, folder: str) -> ExchangeStore:
-    """Create an exchange store in ``folder`` from the control columns of earlier deliveries; the others are null.
+def import_exchange(delivered: DataFrame, dump: StagingDump, folder: str, institution: Institution) -> ExchangeStore:
+    """Create an exchange store in ``folder`` from the control columns of a hospital's deliveries; others are null.
 
     Each row is filed under the bill of the dump that owns it, so that it goes when that bill is delivered again.
     """
@@ -57,7 +58,7 @@ def import_exchange(delivered: DataFrame, dump: StagingDump, folder: str) -> Exc
             exchange.append(table, layout.conform(own, values, nullable=layout.columns, keep=(BILL_DAY,)))
 
         def fill(exchange: ExchangeStore) -> None:
-            in_parallel(dump.spark, [partial(load, exchange, table) for table in EXCHANGE_LAYOUTS])
+            in_parallel(dump.spark, [partial(load, exchange.of(institution), table) for table in EXCHANGE_LAYOUTS])
 
         return ExchangeStore.create(dump.spark, folder, fill)
 
@@ -68,7 +69,7 @@ def export_dump(staging: StagingStore, folder: str, window: DayWindow = ALL_DATE
         staging.read(table, window).withColumnsRenamed(dump_ids(layout)).withColumn("kind", F.lit(table))
         for table, layout in RECORD_LAYOUTS.items()
     )
-    records.write.parquet(table_path(folder, STACKED_RECORDS))
+    write_in_order(records, table_path(folder, STACKED_RECORDS), ("kind", "parent_id", "record_id"))
     staging.ledger.read(window).select(*LEDGER.columns).write.parquet(table_path(folder, LEDGER.name))
 
 

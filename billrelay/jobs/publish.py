@@ -27,8 +27,11 @@ _SLOWEST_FIRST = ("fee", "header", "relation", "diagnosis", "surgery", "file", "
 class Exchange(Protocol):
     """Where bills are delivered: an ``ExchangeStore`` or an ``ExchangeDatabase``."""
 
+    def of(self, institution: Institution) -> Self:
+        """The part that one hospital writes to. Other hospitals may write to theirs at the same time."""
+
     def writing(self) -> AbstractContextManager[Self]:
-        """The exchange as one job writes to it, for the length of a block."""
+        """That part as one job writes to it, for the length of a block."""
 
     def read(self, table: str, window: DayWindow = ALL_DATES) -> DataFrame:
         """One table's rows: at least those of the window's bills."""
@@ -57,7 +60,7 @@ def publish(
     ledger into the store.
     """
     records = records or partial(staging.read, window=window)
-    with staging.writing() as staging, exchange.writing() as exchange:
+    with staging.writing() as staging, exchange.of(institution).writing() as exchange:
         return publish_bills(staging, exchange, find_pending(staging, scope, window), records, institution, run_time)
 
 

@@ -4,8 +4,12 @@ Each runs the real job against new stores in the shared scratch folder and retur
 them. The folder of extracts, including its staging dump, is never changed.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +22,7 @@ from billrelay.defaults import INSTITUTION, RUN_TIME, WINDOW
 from billrelay.functions.money import total
 from billrelay.functions.times import day_of, month_of
 from billrelay.jobs.extract import extract_hospital
+from billrelay.jobs.fetch import fetch_sources, store_extracts
 from billrelay.jobs.generate import find_work, generate, mark_staged, open_bills, write_records
 from billrelay.jobs.migrate import import_dump, import_exchange, load_dump
 from billrelay.jobs.publish import deliver, publish
@@ -37,7 +42,7 @@ from billrelay.runtime import in_parallel, materialize, materialized, scratch_pa
 from billrelay.sources.database import ExchangeDatabase, embedded_database
 from billrelay.sources.exchange_layouts import AMOUNTS, EXCHANGE_LAYOUTS
 from billrelay.sources.extracts import Extracts, StagingDump, read_delivered_rows
-from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
+from billrelay.sources.hospital_layouts import CODE_LISTS, HOSPITAL_LAYOUTS
 from billrelay.sources.hospital_systems import SystemExport
 from billrelay.sources.staging_layouts import (
     BILL_ID,
@@ -54,6 +59,7 @@ _BILL_CONTENT = ("header", "diagnosis", "fee", "surgery")
 _HEADER_FACTS = ("psn_name", "chfpdr_name", "medfee_amt")
 _EXTRACT_FACTS = """kind mdtrt_type xh sjh jssjh ghxh syxh jsxh has_patient sfzh hzxm ysdm xmdm xmmc zdrq pjhm zje
     det_item_fee_sumamt hifp_pay team_size code name dydm_si21""".split()
+_SOURCE_FACTS = "kind mdtrt_type xh sjh jssjh ghxh syxh jsxh zddm zdrq ypdm zxrq cfrq zje det_item_fee_sumamt".split()
 
 
 def _row_counts(tables: Sequence[str]) -> list[str]:
@@ -252,7 +258,7 @@ def repair_delivery(spark: SparkSession, folder: str, unrepaired_path: str | Non
     The findings that remain are written to the new table ``unrepaired_path``.
     """
     dump, delivered = StagingDump(spark, folder), read_delivered_rows(spark, folder)
-    copy_exchange = partial(import_exchange, delivered, dump, scratch_path(spark, "exchange"))
+    copy_exchange = partial(import_exchange, delivered, dump, scratch_path(spark, "exchange"), INSTITUTION)
     staging, exchange = in_parallel(spark, [partial(_copy_of_staging, spark, folder), copy_exchange])
     repair(staging, exchange, INSTITUTION, unrepaired_path or scratch_path(spark, "unrepaired"), RUN_TIME)
     return control_rows(exchange.present, keep=["attempt"]).selectExpr(
@@ -320,16 +326,26 @@ def _folded_systems(spark: SparkSession, folder: str) -> Extracts:
     return Extracts(spark, target)
 
 
-def hospital_database_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the folder's systems export into the ten extracts; every written row with its main columns."""
-    extracts = _folded_systems(spark, folder)
-    extracts.check(HOSPITAL_LAYOUTS)
+def _stacked_extracts(extracts: Extracts, tables: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    extracts.check(tables)
 
     def facts(table: str) -> DataFrame:
         rows = extracts[table].withColumns({"team_size": F.size("team")} if table == "surgeries" else {})
-        return rows.select(F.lit(table).alias("extract_table"), *(set(_EXTRACT_FACTS) & set(rows.columns)))
+        return rows.select(F.lit(table).alias("extract_table"), *(set(columns) & set(rows.columns)))
+
+    return stack(map(facts, tables)).select("extract_table", *columns)
+
+
+def hospital_database_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the folder's systems export into the ten extracts; every written row with its main columns."""
+    return _stacked_extracts(_folded_systems(spark, folder), list(HOSPITAL_LAYOUTS), _EXTRACT_FACTS)
 
-    return stack(map(facts, HOSPITAL_LAYOUTS)).select("extract_table", *_EXTRACT_FACTS)
+
+def fetch_bill_sources(spark: SparkSession, folder: str, window: DayWindow = defaults.LAST_DAY) -> DataFrame:
+    """Store the extracts in key order and fetch the window's sources; every fetched row with its main columns."""
+    stored = store_extracts(Extracts(spark, folder), scratch_path(spark, "extracts"))
+    fetched = fetch_sources(stored, window, scratch_path(spark, "sources"))
+    return _stacked_extracts(fetched, [table for table in HOSPITAL_LAYOUTS if table != CODE_LISTS.name], _SOURCE_FACTS)
 
 
 def _with_delivery(bills: DataFrame, exchange: ExchangeStore) -> DataFrame:
@@ -355,29 +371,85 @@ def daily_runs_from_systems(
     )
 
 
+def _ledgers_of(relays: Sequence[Relay]) -> DataFrame:
+    return stack(own.staging.ledger.read().withColumn("fixmedins_code", F.lit(own.institution.code)) for own in relays)
+
+
 def multi_hospital_delivery(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
-    """Deliver the extracts' and the systems export's hospital to one exchange, and then retry all of the second.
+    """Deliver the extracts' and the systems export's hospital to one exchange at once, the second with a retry.
 
     One row per bill of either hospital, with what the exchange holds for it at the end.
     """
     exchange = _new_exchange(spark)
 
-    def staged(open_extracts: Callable[[SparkSession, str], Extracts], institution: Institution) -> Relay:
-        relay = _new_relay(open_extracts(spark, folder), exchange, institution)
-        relay.stage(window, RUN_TIME)
+    def first_hospital() -> Relay:
+        relay = _new_relay(Extracts(spark, folder), exchange)
+        relay.run(window, RUN_TIME)
         return relay
 
-    hospitals = [partial(staged, Extracts, INSTITUTION), partial(staged, _folded_systems, defaults.SECOND_INSTITUTION)]
-    first, second = relays = in_parallel(spark, hospitals)
-    first.publish(window, RUN_TIME)
-    delivery = second.publish(window, RUN_TIME)
-    with second.staging.writing() as staging:
-        staging.ledger.reopen(staging.ledger.read(), delivery.id, audit_time(RUN_TIME))
-    second.publish(window, RUN_TIME)
+    def second_hospital() -> Relay:
+        relay = _new_relay(_folded_systems(spark, folder), exchange, defaults.SECOND_INSTITUTION)
+        delivery = relay.run(window, RUN_TIME).published
+        with relay.staging.writing() as staging:
+            staging.ledger.reopen(staging.ledger.read(), delivery.id, audit_time(RUN_TIME))
+        relay.publish(window, RUN_TIME)
+        return relay
 
-    bills = stack(
-        relay.staging.ledger.read().withColumn("fixmedins_code", F.lit(relay.institution.code)) for relay in relays
-    )
-    return _with_delivery(bills, exchange).select(
+    relays = in_parallel(spark, [first_hospital, second_hospital])
+    return _with_delivery(_ledgers_of(relays), exchange).select(
         "fixmedins_code", *SOURCE_KEY, BILL_ID, "upload_stas", *_HEADER_FACTS, *_row_counts(_BILL_CONTENT)
     )
+
+
+class _RunFailed(Exception):
+    """Ends a run in a recovery drill."""
+
+
+@dataclass(frozen=True)
+class _StallingExchange:
+    """An exchange on which a run gets no further than its headers. It stalls for ``meanwhile``, and then fails."""
+
+    store: ExchangeStore
+    meanwhile: Callable[[], object]
+
+    def of(self, institution: Institution) -> _StallingExchange:
+        return replace(self, store=self.store.of(institution))
+
+    @contextmanager
+    def writing(self) -> Iterator[_StallingExchange]:
+        with self.store.writing() as store:
+            yield replace(self, store=store)
+
+    def withdraw(self, bills: DataFrame) -> None:
+        self.store.withdraw(bills)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        if table == "header":
+            self.store.append(table, rows)
+            self.meanwhile()
+            raise _RunFailed
+
+
+def overlapping_hospital_runs(spark: SparkSession, folder: str, window: DayWindow = defaults.LAST_MONTH) -> DataFrame:
+    """A recovery drill for two hospitals on one exchange; every bill with its ``state_at_failure`` and its rows.
+
+    The extracts' hospital stalls after its headers, while the systems export's hospital delivers the same window.
+    Then the stalled run fails and starts afresh, and at the same time the other hospital takes the next day.
+    """
+    exchange, next_day = _new_exchange(spark), window.last_day + timedelta(days=1)
+    first = _new_relay(Extracts(spark, folder), exchange)
+    _, folded = in_parallel(spark, [partial(first.stage, window, RUN_TIME), partial(_folded_systems, spark, folder)])
+    second = _new_relay(folded, exchange, defaults.SECOND_INSTITUTION)
+    other_run = partial(second.run, window, RUN_TIME)
+    with suppress(_RunFailed):
+        replace(first, exchange=_StallingExchange(exchange, other_run)).publish(window, RUN_TIME)
+        # A run without bills has nothing to stall on.
+        other_run()
+    at_failure = materialize(_ledgers_of([first, second]).selectExpr(BILL_ID, "upload_stas AS state_at_failure"))
+    days = ((first, window), (second, DayWindow(next_day, next_day)))
+    in_parallel(spark, [partial(relay.run, own_days, RUN_TIME) for relay, own_days in days])
+
+    tables = ("header", "file", "status", "relation", "diagnosis", "fee", "surgery")
+    return with_tallies(_ledgers_of([first, second]).join(at_failure, BILL_ID, "left"), exchange, tables).select(
+        "fixmedins_code", *SOURCE_KEY, "state_at_failure", "upload_stas", *_row_counts(tables), "fee_total"
+    )

@@ -32,8 +32,8 @@ def repair(
     the next repair or publishing run finishes them. The findings that no delivery can mend, such as orphans and
     bills whose records are gone, are written to the new table ``unrepaired_path``; their rows stay as they are.
     """
-    now = audit_time(run_time)
-    with staging.writing() as staging, exchange.writing() as exchange, Scratch(staging.spark) as scratch:
+    now, spark = audit_time(run_time), staging.spark
+    with staging.writing() as staging, exchange.of(institution).writing() as exchange, Scratch(spark) as scratch:
         ledger = scratch.keep(staging.ledger.read())
         owned = scratch.keep(with_owner(control_rows(exchange.read), ledger, staging.read))
         findings = scratch.keep(delivery_findings(ledger, staging.read, owned))

@@ -11,8 +11,8 @@ SCOPES = """(VALUES ('outpatient', '1'), ('inpatient', '2'), ('all', '1'), ('all
 _KINDS = ("visit", "bill", "diagnosis", "fee", "surgery")
 _RECORD_ROWS = ", ".join(f"{kind}_rows" for kind in _KINDS)
 _DUMPED_OUTLINES = """SELECT kind, if(kind IN ('visit', 'bill'), record_id, parent_id) AS owner, true AS sound,
-    coalesce(bill_no, '') AS bill_no, medfee_amt, hifp_pay_amt, detitem_fee_sumamt, psn_name, chfpdr_name
-    FROM staged_records"""
+    coalesce(bill_no, '') AS bill_no, medfee_amt, hifp_pay_amt, detitem_fee_sumamt, psn_name, chfpdr_name,
+    record_id AS record FROM staged_records"""
 
 
 def sums(*names: str) -> str:
@@ -20,8 +20,8 @@ def sums(*names: str) -> str:
     return ", ".join(f"CAST(coalesce(sum({name}), 0) AS BIGINT) AS {name}" for name in names)
 
 
-def _with_records(bills: str, outlines: str) -> str:
-    """The bills, each with its records and rejects counted and with the amounts of its bill record."""
+def with_records(bills: str, outlines: str) -> str:
+    """The bills, each with its records and rejects counted, the amounts of its bill record and all ``records``."""
     stored = ", ".join(f"""{count(f"kind = '{kind}' AND sound")} AS {kind}_rows""" for kind in _KINDS)
     of_bill = (f"min({name}) FILTER (kind = 'bill') AS {name}" for name in ("bill_no", "medfee_amt", "hifp_pay_amt"))
     of_visit = (f"min({name}) FILTER (kind = 'visit') AS {name}" for name in ("psn_name", "chfpdr_name"))
@@ -29,6 +29,7 @@ def _with_records(bills: str, outlines: str) -> str:
     WITH bills AS MATERIALIZED ({bills})
     SELECT b.*, {stored}, {", ".join(of_bill)}, {", ".join(of_visit)},
         {total("detitem_fee_sumamt", "kind = 'fee' AND sound")} AS fee_total,
+        list_sort(list(record::VARCHAR) FILTER (sound)) AS records,
         {count("kind = 'fee' AND NOT sound")} AS bad_fee, {count("kind = 'surgery' AND NOT sound")} AS bad_surgery
     FROM bills b LEFT JOIN (
         SELECT x.setl_bill_id AS bill, r.* FROM ({outlines}) r JOIN (
@@ -41,13 +42,13 @@ def _with_records(bills: str, outlines: str) -> str:
 
 def staged_bills(days: Days, ledger: str = "ledger", hospital: str = "H0001") -> str:
     """The bills that a staging run over a window takes, with their records counted."""
-    return _with_records(worklist(days, ledger, hospital), rules.RECORD_OUTLINES)
+    return with_records(worklist(days, ledger, hospital), rules.RECORD_OUTLINES)
 
 
 def waiting_bills(condition: str) -> str:
     """The dump's bills that await publishing and meet a condition, with their records counted."""
     pending = f"FROM ledger WHERE mdtrt_type IN ('1', '2') AND upload_stas IN ('2', '3') AND {condition}"
-    return _with_records(pending, _DUMPED_OUTLINES)
+    return with_records(pending, _DUMPED_OUTLINES)
 
 
 def delivered(bills: str) -> str:
@@ -181,11 +182,11 @@ SELECT bill_time[1:7] AS bill_month, mdtrt_type, count(*) AS bills, {count("rhre
 FROM ({delivered(staged_bills(HALF_YEAR, NO_LEDGER))}) GROUP BY ALL"""
 
 
-def _folded(before: str, staff_of: str = "'1', '2'") -> str:
-    """A WITH clause that gives the ten extracts from the system rows that arrived before a day."""
+def folded(before: str, staff_of: str = "'1', '2'", only_if: str = "true") -> str:
+    """A WITH clause that gives the ten extracts from the system rows that arrived before a day and meet a condition."""
 
     def rows(*tables: str) -> str:
-        return f"(FROM system_rows WHERE source_table IN {[*tables]} AND arrived < '{before}')"
+        return f"(FROM system_rows WHERE source_table IN {[*tables]} AND arrived < '{before}' AND {only_if})"
 
     visit = "mdtrt_id, insutype, psn_no, insuplc_admdvs, begntime, med_type, matn_type, birctrl_type"
     paid = "setl_id, fulamt_ownpay_amt, hifp_pay, oth_pay, acct_pay, psn_cash_pay, psn_part_amt, inscp_scp_amt"
@@ -252,9 +253,9 @@ def relayed_from_systems(before: str, days: Days, hospital: str = "H0001") -> st
     headed = ", ".join(f"if(has_patient, {name}, NULL) AS {name}" for name in ("psn_name", "chfpdr_name", "medfee_amt"))
     return f"""
     FROM (
-        {_folded(before, "'1'")} SELECT b.* REPLACE (if(has_patient, header_rows, 0) AS header_rows, {headed})
+        {folded(before, "'1'")} SELECT b.* REPLACE (if(has_patient, header_rows, 0) AS header_rows, {headed})
         FROM ({bills}) b JOIN encounters r ON b.mdtrt_type = '1' AND r.mdtrt_type = '1' AND r.xh = b.his_ghxh
-    ) UNION ALL FROM ({_folded(before, "'2'")} FROM ({bills}) WHERE mdtrt_type = '2')"""
+    ) UNION ALL FROM ({folded(before, "'2'")} FROM ({bills}) WHERE mdtrt_type = '2')"""
 
 
 _EXTRACTS = """encounters outpatient_settlements inpatient_settlements outpatient_lines inpatient_fees insurer_records
@@ -262,7 +263,7 @@ _EXTRACTS = """encounters outpatient_settlements inpatient_settlements outpatien
 _DELIVERY = "upload_stas, psn_name, chfpdr_name, medfee_amt, header_rows, diagnosis_rows, fee_rows, surgery_rows"
 
 FOLDED_EXTRACTS = f"""
-{_folded("infinity")}
+{folded("infinity")}
 SELECT extract_table, kind, mdtrt_type, xh, sjh, jssjh, ghxh, syxh, jsxh, has_patient, sfzh, hzxm, ysdm, xmdm, xmmc,
     zdrq, pjhm, zje, det_item_fee_sumamt, hifp_pay, len(team)::INTEGER AS team_size, code, name, dydm_si21
 FROM ({" UNION ALL BY NAME ".join(f"SELECT '{table}' AS extract_table, * FROM {table}" for table in _EXTRACTS)})"""
@@ -277,3 +278,14 @@ SELECT 'H0001' AS fixmedins_code, {SOURCE_KEY}, setl_bill_id, {_DELIVERY}
 FROM ({delivered(staged_bills(HALF_YEAR, NO_LEDGER))})
 UNION ALL
 SELECT 'H0002', {SOURCE_KEY}, setl_bill_id, {_DELIVERY} FROM ({relayed_from_systems("infinity", HALF_YEAR, "H0002")})"""
+
+_JUNE = ("2025-06-01", "2025-07-01")
+_ALL_TALLIES = """upload_stas, header_rows, file_rows, status_rows, header_rows AS relation_rows, diagnosis_rows,
+    fee_rows, surgery_rows, fee_total"""
+
+BILLS_OF_OVERLAPPING_RUNS = f"""
+SELECT 'H0001' AS fixmedins_code, {SOURCE_KEY}, '3' AS state_at_failure, {_ALL_TALLIES}
+FROM ({delivered(staged_bills(_JUNE, NO_LEDGER))})
+UNION ALL
+SELECT 'H0002', {SOURCE_KEY}, if({within("bill_time", _JUNE)}, '4', NULL), {_ALL_TALLIES}
+FROM ({relayed_from_systems("infinity", (_JUNE[0], "2025-07-02"), "H0002")})"""

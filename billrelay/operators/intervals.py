@@ -51,8 +51,8 @@ def _non_empty(periods: DataFrame, on: Within) -> DataFrame:
     return periods.where(F.isnotnull(on.key) & (F.rtrim(on.start) < F.rtrim(on.end)))
 
 
-def interval_join(facts: DataFrame, periods: DataFrame, on: Within) -> DataFrame:
-    """One row for each fact and each period of its key that holds it.
+def interval_join(facts: DataFrame, periods: DataFrame, on: Within, how: str = "inner") -> DataFrame:
+    """One row for each fact and each period of its key that holds it; ``how`` may also ask for a semi or anti join.
 
     The join runs on the key and the day, which splits a hot key and compares a fact only with the periods
     that touch its day. A period with an undated end takes every day, and an undated fact meets every
@@ -72,11 +72,13 @@ def interval_join(facts: DataFrame, periods: DataFrame, on: Within) -> DataFrame
     )
     strategy = "broadcast" if period_days.count() <= MAX_BROADCAST_DAYS else "merge"
     time = F.rtrim(on.time)
+    period_days = period_days.withColumnRenamed(on.key, "_period_key").hint(strategy)
+    same_day = (F.col(on.key) == F.col("_period_key")) & (F.col("_fact_slot") == F.col("_slot"))
+    holds = F.isnotnull(on.time) & (F.rtrim(on.start) <= time) & (time < F.rtrim(on.end))
     return (
-        facts.withColumn("_slot", _slot(_day_number(on.time)))
-        .join(period_days.hint(strategy), [on.key, "_slot"])
-        .where(F.isnotnull(on.time) & (F.rtrim(on.start) <= time) & (time < F.rtrim(on.end)))
-        .drop("_slot", "_day", "_first_day", "_last_day")
+        facts.withColumn("_fact_slot", _slot(_day_number(on.time)))
+        .join(period_days, same_day & holds, how)
+        .drop("_period_key", "_fact_slot", "_slot", "_day", "_first_day", "_last_day")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 FAULT = "fault"
 
-_COPIES_PER_ARRAY = 65_536
+_COPIES_IN_PLACE, _COPIES_PER_ARRAY = 64, 65_536
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,16 +47,17 @@ def rejected(rows: DataFrame) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str, number_as: str, spread_by: str) -> DataFrame:
     """Each row as often as its column ``times`` says, the copies numbered from 1.
 
-    Copies are made a batch at a time, and the batches are first dealt out by their number and ``spread_by``, any
-    column with many values. So neither one array nor one task has to hold a large count. The number of
-    partitions is stated, because adaptive execution would merge them by the size that they have before copying.
+    Nearly all rows have a few copies, which are made where the row is. Larger counts are cut into batches, and those
+    are first dealt out by their number and ``spread_by``, any column with many values. So neither one array nor one
+    task has to hold a large count. The number of partitions is stated, because adaptive execution would merge them
+    by the size that they have before copying.
     """
     count, batch_start = F.col(times), F.col("_batch_start")
-    batch_end = F.least(batch_start + (_COPIES_PER_ARRAY - 1), count)
-    return (
-        rows.where(count > 0)
+    few = rows.where(count.between(1, _COPIES_IN_PLACE)).withColumn("_batch_start", F.lit(1))
+    many = (
+        rows.where(count > _COPIES_IN_PLACE)
         .withColumn("_batch_start", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_ARRAY))))
         .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), spread_by, batch_start)
-        .withColumn(number_as, F.explode(F.sequence(batch_start, batch_end)))
-        .drop("_batch_start")
     )
+    numbers = F.sequence(batch_start, F.least(batch_start + (_COPIES_PER_ARRAY - 1), count))
+    return stack([few, many]).withColumn(number_as, F.explode(numbers)).drop("_batch_start")

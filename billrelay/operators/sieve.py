@@ -1,16 +1,19 @@
-"""Reducing a large table to the rows that a few keys ask for, before anything is shuffled."""
+"""Reducing a large table to the rows that many keys ask for, before anything is shuffled."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.operators.rows import stack
 
-#: A sieve has at most this many rows of two longs, however many keys it holds, so it is always safe to broadcast.
-SIEVE_WORDS = 1 << 20
+#: A sieve grows with its keys up to this many. It then has four million rows of two longs, and is still broadcast.
+MAX_SIEVE_KEYS = 1 << 24
+
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 5
 
 
 def hashed(kind: str, value: str) -> str:
@@ -18,45 +21,40 @@ def hashed(kind: str, value: str) -> str:
     return f"if(({value}) IS NULL, NULL, xxhash64('{kind}', {value}))"
 
 
-def _word(key: str) -> str:
-    return f"({key} & {SIEVE_WORDS - 1})"
+def _bits(key: str) -> str:
+    places = (f"int(shiftright({key}, {32 + 6 * bit}) & 63)" for bit in range(_BITS_PER_KEY))
+    return f"({' | '.join(f'shiftleft(1L, {place})' for place in places)})"
 
 
-def _bits(key: str) -> str:
-    return f"(shiftleft(1L, int(shiftright({key}, 32) & 63)) | shiftleft(1L, int(shiftright({key}, 40) & 63)))"
+def _word(key: str, size: int) -> str:
+    return f"({key} & 4294967295) % {size}"
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A blocked Bloom filter, kept as a table of 64-bit words.
+    """A blocked Bloom filter, kept as a table of at most ``size`` 64-bit words.
 
-    It lets every row with one of its keys through, and a few others: about one in 500 at a million keys, and one
-    in 14 at ten million. So it saves work for a later join or aggregation, but does not replace it.
+    It lets every row with one of its keys through, and about one in 200 of the others. So it saves work for a later
+    join, but does not replace it.
     """
 
     words: DataFrame
+    size: int
 
     @classmethod
-    def of(cls, *tables: DataFrame) -> Sieve:
-        """The sieve of all keys in these tables, every column of which holds :func:`hashed` keys."""
+    def of(cls, *tables: DataFrame, count: int | None = None) -> Sieve:
+        """The sieve of these tables' :func:`hashed` keys, sized for ``count`` of them; by default they are counted."""
         keys = stack(rows.select(F.explode(F.array("*")).alias("key")) for rows in tables).where("key IS NOT NULL")
-        return cls(keys.groupBy(F.expr(_word("key")).alias("word")).agg(F.expr(f"bit_or({_bits('key')}) AS bits")))
+        size = max(1, ceil(min(keys.count() if count is None else count, MAX_SIEVE_KEYS) / _KEYS_PER_WORD))
+        words = keys.groupBy(F.expr(_word("key", size)).alias("word")).agg(F.expr(f"bit_or({_bits('key')}) AS bits"))
+        return cls(words, size)
 
     def keep(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The rows for which the sieve may hold any of the :func:`hashed` ``keys``."""
-        tests = [f"(_bits_{n} & {_bits(key)}) = {_bits(key)}" for n, key in enumerate(keys)]
-        if len(keys) == 1:
-            words = F.broadcast(self.words.toDF("_word", "_bits_0"))
-            return rows.join(words, F.expr(f"_word = {_word(keys[0])} AND {tests[0]}"), "left_semi")
-        probed = rows
+        probed, tests = rows, []
         for n, key in enumerate(keys):
             words = F.broadcast(self.words.toDF(f"_word_{n}", f"_bits_{n}"))
-            probed = probed.join(words, F.expr(f"_word_{n} = {_word(key)}"), "left")
+            probed = probed.withColumn(f"_key_{n}", F.expr(key))
+            probed = probed.join(words, F.expr(f"_word_{n} = {_word(f'_key_{n}', self.size)}"), "left")
+            tests.append(f"({_bits(f'_key_{n}')} & ~_bits_{n}) = 0")
         return probed.where(" OR ".join(tests)).select(*rows.columns)
-
-
-def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Exactly the rows whose ``key`` is in the one column of ``keys``. Hardly any others are shuffled."""
-    keys = keys.toDF("_wanted")
-    likely = Sieve.of(keys.selectExpr(hashed("key", "_wanted"))).keep(rows, hashed("key", key))
-    return likely.join(keys, F.expr(f"({key}) = _wanted"), "left_semi")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from billrelay.codes import INPATIENT, NO, YES
 from billrelay.functions.text import count_from_text, or_blank, unless_blank
 from billrelay.functions.times import split_bill_time
+from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import first_that_applies
-from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import Institution
 from billrelay.plans.records import is_insured
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
@@ -28,14 +28,10 @@ _INSURED, _SELF_FUNDED = "1", "2"
 
 
 def records_of(bills: DataFrame, records: RecordReader) -> RecordReader:
-    """A reader that drops the records of nearly all other bills as it scans, for bills that are few among many."""
-    sieve = Sieve.of(bills.selectExpr(*(hashed(name, name) for name in (BILL_ID, VISIT_ID))))
-
-    def read(table: str) -> DataFrame:
-        owner = RECORD_LAYOUTS[table].owner
-        return sieve.keep(records(table), hashed(owner, owner))
-
-    return read
+    """A reader of just these bills' records, for bills that are stored and are few among many."""
+    owners = {name: Link(name, name) for name in (BILL_ID, VISIT_ID)}
+    ids = KeySet(keys_of(bills, *owners.values()))
+    return lambda table: ids.rows_of(records(table), owners[RECORD_LAYOUTS[table].owner])
 
 
 def with_bill_record(ledger_rows: DataFrame, records: RecordReader) -> DataFrame:

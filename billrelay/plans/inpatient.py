@@ -18,7 +18,7 @@ from billrelay.operators.keyed import first_per_key, flag_first
 from billrelay.plans import records
 from billrelay.plans.discovery import standing_insurer_visits
 from billrelay.plans.settlements import INPATIENT_FACTS, inpatient_settlements
-from billrelay.sources.extracts import SOURCE_ROW, Extracts
+from billrelay.sources.extracts import Extracts
 from billrelay.sources.staging_layouts import SURGERY, VISIT_ID
 
 
@@ -51,10 +51,10 @@ INSURER_VISIT_COLUMNS = {
 }
 
 
-def with_settlement(extracts: Extracts, ledger: DataFrame) -> DataFrame:
-    """The inpatient ledger rows whose settlement is in the extracts, as bills that the builders take."""
+def with_settlement(extracts: Extracts, ledger: DataFrame, how: str = "inner") -> DataFrame:
+    """The inpatient ledger rows, joined to their settlements in the extracts, as bills that the builders take."""
     facts = inpatient_settlements(extracts).select(F.col("settlement").alias("his_jsxh"), *INPATIENT_FACTS)
-    return ledger.where(F.col("mdtrt_type") == INPATIENT).join(facts, "his_jsxh")
+    return ledger.where(F.col("mdtrt_type") == INPATIENT).join(facts, "his_jsxh", how)
 
 
 def _settles_own_admission() -> Column:
@@ -121,7 +121,7 @@ def _period_fees(extracts: Extracts, bills: DataFrame, side: FeeSide, text: reco
     lines = interval_join(fees, periods, Within("admission", time)).selectExpr(
         "*", f"{records.signed(quantity)} AS quantity", f"{price} AS price", f"{records.signed(amount)} AS amount"
     )
-    return records.fee_records(lines, SOURCE_ROW, {"fee_ocur_time": standard_time(time), **text})
+    return records.fee_records(lines, None, {"fee_ocur_time": standard_time(time), **text})
 
 
 def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:

@@ -1,22 +1,30 @@
-"""Cutting the extracts down to what a few settlements can refer to.
+"""Fetching by key just the source rows that some settlements can refer to.
 
-A bill may point at rows of any age, so the sources cannot be read by date. Without narrowing, a run over one
-day would group and shuffle the answers and invoices of all history. With it, each source is scanned through a
-sieve of the settlements' keys, and all later work follows the number of bills. The rules give the same rows
-either way, since every row of a key that they can ask for is kept.
+A bill may point at rows of any age, so only the settlements can be read by date. Their receipts, admissions and
+numbers ask for encounters, answers, invoices, lines and fees. The registrations and invoices among those ask for
+some more. Each step hands the ranges of its keys to the scans. On extracts that are stored in key order, what is
+read therefore follows the bills and not the history; on others, at least what is shuffled does.
+
+The staging rules give the same records as on the whole extracts, since every row that they can ask for is kept.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-
-from billrelay.codes import INPATIENT, OUTPATIENT
-from billrelay.operators.sieve import Sieve, hashed
+from pyspark.sql import functions as F
+
+from billrelay.codes import INPATIENT, OUTPATIENT, SETTLED
+from billrelay.functions.times import standard_time
+from billrelay.operators.intervals import Within, interval_join
+from billrelay.operators.key_sets import KeySet, Link, keys_of
+from billrelay.operators.keyed import splittable_join
+from billrelay.operators.rows import stack
 from billrelay.parameters import DayWindow, Scope
+from billrelay.runtime import broadcast_if_few, in_parallel
 from billrelay.sources.extracts import Extracts
 
-#: A longer window takes so much of the extracts that narrowing them does not pay.
+#: A longer window is taken to hold so much of the extracts that fetching by key does not pay.
 LONGEST_NARROW_WINDOW_DAYS = 62
 
 SETTLEMENT_TABLES = {OUTPATIENT: "outpatient_settlements", INPATIENT: "inpatient_settlements"}
@@ -24,78 +32,135 @@ SETTLEMENT_TIMES = {"outpatient_settlements": "sfrq", "inpatient_settlements": "
 #: The tables that decide whether a settlement is due.
 EVIDENCE_TABLES = ("encounters", "insurer_records", "invoices")
 
-_admission, _settlement = partial(hashed, "admission"), partial(hashed, "settlement")
-_registration, _invoice = partial(hashed, "registration"), partial(hashed, "invoice")
-
-
-def _receipt(column: str) -> str:
-    return hashed("receipt", f"rtrim({column})")
-
-
-# The keys by which a settlement refers to other rows, its own first.
-_SETTLEMENT_KEYS = {
-    "outpatient_settlements": (_receipt("sjh"), _receipt("tsjh"), _receipt("ghsjh")),
-    "inpatient_settlements": (_settlement("xh"), _settlement("hcxh"), _admission("syxh")),
-}
-# The keys by which a settlement reaches a table's rows, and those by which its registrations and invoices do.
-_DIRECT_KEYS = {
-    "encounters": (_receipt("jssjh"), _admission(f"if(mdtrt_type = '{INPATIENT}', xh, NULL)")),
-    "insurer_records": (_receipt("sjh"), _settlement("jsxh"), _admission("syxh")),
-    "invoices": (_receipt("sjh"), _settlement("jsxh")),
-    "outpatient_lines": (_receipt("jssjh"),),
-    "inpatient_fees": (_admission("syxh"),),
-    "diagnoses": (_admission("syxh"),),
-    "surgeries": (_admission("syxh"),),
+_IS_OUTPATIENT, _IS_INPATIENT = f"mdtrt_type = '{OUTPATIENT}'", f"mdtrt_type = '{INPATIENT}'"
+_FEE_TIMES = ("zxrq", "cfrq")
+
+#: What identifies a settlement in its own table, and in the ledger.
+OWN_KEYS = {"outpatient_settlements": Link("receipt", "sjh"), "inpatient_settlements": Link("settlement", "xh")}
+LEDGER_KEYS = (Link("receipt", "his_jssjh", _IS_OUTPATIENT), Link("settlement", "his_jsxh", _IS_INPATIENT))
+
+#: The keys by which a settlement asks for its encounter, and for its own and its original's answers and invoices.
+EVIDENCE_KEYS = {
+    "outpatient_settlements": (
+        *(Link("registered receipt", column) for column in ("sjh", "ghsjh")),
+        *(Link("answered receipt", column) for column in ("sjh", "tsjh")),
+    ),
+    "inpatient_settlements": (
+        Link("admission", "syxh", period=("ksrq", "jzrq")),
+        *(Link("answered settlement", column) for column in ("xh", "hcxh")),
+    ),
 }
-_INDIRECT_KEYS = {
-    "invoices": (_invoice("xh"),),
-    "outpatient_lines": (_registration("ghxh"),),
-    "diagnoses": (_registration("ghxh"),),
+# The keys by which a fetched registration, a fetched invoice and a ledger row ask for further rows.
+_REGISTRATION_KEYS = (
+    Link("registration", "xh", _IS_OUTPATIENT),
+    *(Link("charged registration", column, _IS_OUTPATIENT) for column in ("xh", "txh")),
+)
+_CANCELLED_INVOICE = Link("invoice", "hcxh")
+_BILL_KEYS = (Link("registration", "his_ghxh", _IS_OUTPATIENT), Link("admission", "his_syxh", _IS_INPATIENT))
+
+_ANSWERED = (Link("answered receipt", "sjh"), Link("answered settlement", "jsxh"))
+OF_ADMISSION = Link("admission", "syxh")
+#: The keys under which each table's rows are asked for.
+ASKED_BY = {
+    "encounters": (Link("registered receipt", "jssjh", _IS_OUTPATIENT), Link("admission", "xh", _IS_INPATIENT)),
+    "insurer_records": (*_ANSWERED, OF_ADMISSION),
+    "invoices": _ANSWERED,
+    "outpatient_lines": (
+        Link("receipt", "jssjh", "kind = 'prescription'"),
+        Link("charged registration", "ghxh", "kind = 'registration'"),
+    ),
+    "diagnoses": (OF_ADMISSION, Link("registration", "ghxh")),
+    "surgeries": (OF_ADMISSION,),
 }
 
 Keep = Callable[[DataFrame], DataFrame]
 
 
 class NarrowedExtracts(Extracts):
-    """The rows that the scope's settlements of a window can reach. ``keep`` stores each table on first use."""
+    """The scope's settled settlements of a window, or the chosen ones of ``whole``, and the rows that they reach.
 
-    def __init__(self, whole: Extracts, scope: Scope, window: DayWindow, keep: Keep) -> None:
+    ``keep`` stores each table on first use. Ledger rows may be given as ``bills``. They reach their encounter's
+    diagnoses and surgeries even if their settlement is gone, or names another encounter by now.
+    """
+
+    def __init__(
+        self, whole: Extracts, scope: Scope, window: DayWindow, keep: Keep, bills: DataFrame | None = None
+    ) -> None:
         super().__init__(whole.spark, whole.folder, whole.codes)
-        self._whole, self._keep = whole, keep
-        keys = [
-            whole[table].where(window.holds_source_time(SETTLEMENT_TIMES[table])).selectExpr(*_SETTLEMENT_KEYS[table])
-            for table in map(SETTLEMENT_TABLES.get, scope.visit_types)
-        ]
+        self._whole, self._window, self._keep = whole, window, keep
+        self._in_scope = [SETTLEMENT_TABLES[visit_type] for visit_type in scope.visit_types]
+        self.check(self._in_scope)
+        keys = [keys_of(self[table], OWN_KEYS[table], *EVIDENCE_KEYS[table]) for table in self._in_scope]
+        keys += [] if bills is None else [keys_of(bills, *_BILL_KEYS)]
+        self._keys = KeySet(*keys)
+
+        first_step = [partial(self.__getitem__, "encounters"), lambda: keep(self._asked_for("invoices"))]
+        encounters, self._own_invoices = in_parallel(self.spark, first_step)
         if OUTPATIENT in scope.visit_types:
-            direct = Sieve.of(*keys)
-            registrations = whole.some("encounters", lambda rows: direct.keep(rows, _receipt("jssjh")))
-            keys.append(registrations.selectExpr(_registration("xh"), _registration("txh")))
-            keys.append(direct.keep(whole["invoices"], _receipt("sjh")).selectExpr(_invoice("hcxh")))
-        self._sieve = Sieve(keep(Sieve.of(*keys).words))
+            keys += [keys_of(encounters, *_REGISTRATION_KEYS), keys_of(self._own_invoices, _CANCELLED_INVOICE)]
+            self._keys = KeySet(*keys)
 
     def own_entries(self, journal: DataFrame) -> DataFrame:
-        """The ledger entries that may be about these settlements."""
-        outpatient = f"mdtrt_type = '{OUTPATIENT}'"
-        keys = (_receipt(f"if({outpatient}, his_jssjh, NULL)"), _settlement(f"if({outpatient}, NULL, his_jsxh)"))
-        return self._sieve.keep(journal, *keys)
+        """The ledger entries about these settlements."""
+        return self._keys.rows_of(journal, *LEDGER_KEYS)
+
+    def fees_of_periods(self) -> DataFrame:
+        """Just the fee lines with a time inside one of their admission's periods, and none from between two."""
+        fees, periods = self["inpatient_fees"], self["inpatient_settlements"].select("syxh", "ksrq", "jzrq")
+        performed, ordered = (Within("syxh", time, "ksrq", "jzrq") for time in _FEE_TIMES)
+        inside, outside = (interval_join(fees, periods, performed, how) for how in ("left_semi", "left_anti"))
+        return stack([inside, interval_join(outside, periods, ordered, "left_semi")])
 
     def _read(self, table: str) -> DataFrame:
-        if table not in _DIRECT_KEYS:
+        if table in SETTLEMENT_TIMES:
+            return self._settlements(table)
+        if table == "invoices":
+            return self._invoices()
+        if table == "inpatient_fees":
+            return self._keep(self._whole.some(table, self._fees_of_stays))
+        return self._keep(self._asked_for(table)) if table in ASKED_BY else self._whole[table]
+
+    def _settlements(self, table: str) -> DataFrame:
+        if table not in self._in_scope:
+            return self._whole[table].limit(0)
+        if self._whole.has_chosen_settlements:
             return self._whole[table]
-        keys = (*_DIRECT_KEYS[table], *_INDIRECT_KEYS.get(table, ()))
-        return self._keep(self._whole.some(table, lambda rows: self._sieve.keep(rows, *keys)))
-
-
-def narrowed(extracts: Extracts, scope: Scope, window: DayWindow, keep: Keep = lambda rows: rows) -> Extracts:
-    """:class:`NarrowedExtracts` for a short window or for chosen settlements; otherwise the extracts as they are."""
-    pays = extracts.has_chosen_settlements or window.days <= LONGEST_NARROW_WINDOW_DAYS
+        time = SETTLEMENT_TIMES[table]
+        settled = (F.col("ybjszt") == SETTLED) & self._window.holds_source_time(time) & standard_time(time).isNotNull()
+        return self._keep(self._whole.some(table, lambda rows: rows.where(settled)))
+
+    def _asked_for(self, table: str) -> DataFrame:
+        return self._whole.some(table, lambda rows: self._keys.rows_of(rows, *ASKED_BY[table]))
+
+    def _invoices(self) -> DataFrame:
+        if _CANCELLED_INVOICE.kind not in self._keys:
+            return self._own_invoices
+        by_number = _CANCELLED_INVOICE._replace(column="xh")
+        cancelled = self._whole.some("invoices", lambda rows: self._keys.rows_of(rows, by_number), second_order=True)
+        return self._keep(stack([self._own_invoices, cancelled.join(self._own_invoices, "xh", "left_anti")]))
+
+    def _fees_of_stays(self, fees: DataFrame) -> DataFrame:
+        """The lines from the start of an admission's first period to the end of its last.
+
+        A standing account has lines from all of history, so the scan needs the times as well as the admissions.
+        """
+        stays = (
+            self["inpatient_settlements"]
+            .where("rtrim(ksrq) < rtrim(jzrq)")
+            .groupBy("syxh")
+            .agg(F.min(F.rtrim("ksrq")).alias("since"), F.max(F.rtrim("jzrq")).alias("until"))
+        )
+        likely = fees.where(self._keys.near(OF_ADMISSION, times=_FEE_TIMES))
+        during = " OR ".join(f"since <= rtrim({time}) AND rtrim({time}) < until" for time in _FEE_TIMES)
+        stays = broadcast_if_few(stays, self._keys.count(OF_ADMISSION.kind))
+        return splittable_join(likely, stays, "syxh", "left_semi", f"({during})")
+
+
+def narrowed(
+    extracts: Extracts, scope: Scope, window: DayWindow, keep: Keep = lambda rows: rows, always: bool = False
+) -> Extracts:
+    """:class:`NarrowedExtracts` for a short window, chosen settlements or ``always``; else the extracts as they are."""
+    pays = always or extracts.has_chosen_settlements or window.days <= LONGEST_NARROW_WINDOW_DAYS
     if isinstance(extracts, NarrowedExtracts) or not pays:
         return extracts
     return NarrowedExtracts(extracts, scope, window, keep)
-
-
-def affected_settlements(settlements: Mapping[str, DataFrame], news: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Of both tables of ``settlements``, those that new settlements and evidence, by table, may have made due."""
-    own_keys = {table: keys[:1] for table, keys in _SETTLEMENT_KEYS.items()} | _DIRECT_KEYS
-    sieve = Sieve.of(*(rows.selectExpr(*own_keys[table]) for table, rows in news.items()))
-    return {table: sieve.keep(rows, *_SETTLEMENT_KEYS[table]) for table, rows in settlements.items()}

@@ -19,10 +19,10 @@ _INSURER_RECEIPT = records.own_or_original("receipt", "original_receipt")
 _DOCTOR = {"chfpdr_code": "ysdm", "chfpdr_name": "doctor.name"}
 
 
-def with_settlement(extracts: Extracts, ledger: DataFrame) -> DataFrame:
-    """The outpatient ledger rows whose receipt is in the extracts, as bills that the builders take."""
+def with_settlement(extracts: Extracts, ledger: DataFrame, how: str = "inner") -> DataFrame:
+    """The outpatient ledger rows, joined to their receipts in the extracts, as bills that the builders take."""
     facts = outpatient_settlements(extracts).select(*OUTPATIENT_FACTS)
-    return ledger.where(F.col("mdtrt_type") == OUTPATIENT).join(facts, F.rtrim("his_jssjh") == F.col("receipt"))
+    return ledger.where(F.col("mdtrt_type") == OUTPATIENT).join(facts, F.rtrim("his_jssjh") == F.col("receipt"), how)
 
 
 def _with_registration(extracts: Extracts, bills: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.codes import MAIN_DIAGNOSIS, MALE, NO, YES
-from billrelay.functions.ids import derived_id
+from billrelay.functions.ids import content, derived_id
 from billrelay.functions.text import flag
 from billrelay.functions.times import split_bill_time, standard_time
 from billrelay.operators.keyed import KEY, first_per_key, lookup
-from billrelay.operators.rows import FAULT, mark_faults
-from billrelay.sources.extracts import SOURCE_ROW, Extracts
+from billrelay.operators.rows import FAULT, mark_faults, repeat_rows
+from billrelay.sources.extracts import Extracts
 from billrelay.sources.layout import Layout
 from billrelay.sources.staging_layouts import BILL, BILL_DAY, BILL_ID, DIAGNOSIS, FEE, VISIT, VISIT_ID
 
@@ -101,6 +101,18 @@ def as_records(
     return layout.conform(mark_faults(rows, faults), values, nullable=nullable, keep=(BILL_DAY, FAULT, *keep))
 
 
+def with_content_ids(layout: Layout, records: DataFrame) -> DataFrame:
+    """Give ids to the records of source rows that have no key, from their values and a number for each exact copy.
+
+    The same rows thus get the same ids wherever and however they are stored. Copies are counted and made anew
+    instead of being numbered in a window, so no task has to hold them, however many there are.
+    """
+    values = [name for name in layout.columns if name != layout.key]
+    counted = records.groupBy(*values, BILL_DAY, FAULT).agg(F.count("*").alias("copies"))
+    copies = repeat_rows(counted, "copies", number_as="copy", spread_by=layout.owner)
+    return copies.withColumn(layout.key, derived_id(layout.key, "copy", content(values))).select(*records.columns)
+
+
 def visit_records(
     visits: DataFrame, values: Values, faults: Mapping[str, Column], nullable: Collection[str] = ()
 ) -> DataFrame:
@@ -153,10 +165,10 @@ def with_insurer_settlement(extracts: Extracts, bills: DataFrame, bill_key: str,
 
 def diagnosis_records(staff: DataFrame, bills: DataFrame, diagnoses: DataFrame, belongs: Column) -> DataFrame:
     """A record for each bill, diagnosis that ``belongs`` to it, and staff entry of the diagnosing doctor."""
-    staff = staff.select(F.rtrim("code").alias("staff_code"), "name", F.concat_ws("|", *SOURCE_ROW).alias("staff_row"))
+    staff = staff.select(F.rtrim("code").alias("staff_code"), "name")
     rows = diagnoses.join(bills, belongs).join(staff, F.rtrim("ysdm") == F.col("staff_code"))
     values = {
-        "diag_info_id": derived_id("diag_info_id", *SOURCE_ROW, "staff_row", VISIT_ID),
+        "diag_info_id": None,
         "diag_type": "zdlb",
         "maindiag_flag": flag(F.rtrim("zdlx") == MAIN_DIAGNOSIS),
         "diag_code": "zddm",
@@ -165,17 +177,17 @@ def diagnosis_records(staff: DataFrame, bills: DataFrame, diagnoses: DataFrame,
         "diag_dr_code": "ysdm",
         "diag_dr_name": "name",
     }
-    return as_records(DIAGNOSIS, rows, values, faults={})
+    return with_content_ids(DIAGNOSIS, as_records(DIAGNOSIS, rows, values, faults={}))
 
 
-def fee_records(lines: DataFrame, line_key: Collection[str], values: Values) -> DataFrame:
+def fee_records(lines: DataFrame, line_key: Collection[str] | None, values: Values) -> DataFrame:
     """Fee records of lines that have ``quantity``, ``price`` and ``amount``; a null among them is a fault.
 
-    ``line_key`` tells a bill's lines apart. Text columns that ``values`` omits are blank, except for the
-    approval flag, which stays null unless it is mentioned.
+    ``line_key`` tells a bill's lines apart, if they have a key. Text columns that ``values`` omits are blank,
+    except for the approval flag, which stays null unless it is mentioned.
     """
     own = {
-        "fee_detl_id": derived_id("fee_detl_id", *line_key, BILL_ID),
+        "fee_detl_id": derived_id("fee_detl_id", *line_key, BILL_ID) if line_key else None,
         BILL_ID: BILL_ID,
         "cnt": "quantity",
         "pric": "price",
@@ -183,4 +195,5 @@ def fee_records(lines: DataFrame, line_key: Collection[str], values: Values) ->
     }
     faults = {f"bad_{number}": F.col(number).isNull() for number in ("quantity", "price", "amount")}
     nullable = {"hosp_appr_flag"} - set(values)
-    return as_records(FEE, lines, {**dict.fromkeys(FEE.columns), **own, **values}, faults, nullable)
+    fees = as_records(FEE, lines, {**dict.fromkeys(FEE.columns), **own, **values}, faults, nullable)
+    return fees if line_key else with_content_ids(FEE, fees)

@@ -15,6 +15,7 @@ from billrelay.functions.sql import (
     standard,
     texts,
     trim,
+    with_content_ids,
 )
 
 Days = tuple[str, str]
@@ -301,18 +302,23 @@ INPATIENT_VISITS_SELF_FUNDED = _of_ledger(_INPATIENT_VISITS_SELF_FUNDED)
 INPATIENT_BILLS = _of_ledger(_INPATIENT_BILLS)
 INPATIENT_SURGERIES = _of_ledger(_SURGERIES, "NOT crowded", "* EXCLUDE (crowded)")
 
-# The ids of these records depend on a row's place in its file, which a view does not show.
-OUTPATIENT_DIAGNOSES_WITHOUT_IDS = _of_ledger(_OUTPATIENT_DIAGNOSES)
-INPATIENT_DIAGNOSES_WITHOUT_IDS = _of_ledger(_INPATIENT_DIAGNOSES)
-INPATIENT_FEES_INSURED_WITHOUT_IDS = _of_ledger(_INPATIENT_FEES_INSURED, _NUMBERS_PRESENT)
-INPATIENT_FEES_SELF_FUNDED_WITHOUT_IDS = _of_ledger(_INPATIENT_FEES_SELF_FUNDED, _NUMBERS_PRESENT)
+_DIAGNOSIS = "bill_mdtrt_info_id diag_type maindiag_flag diag_code diag_name diag_time diag_dr_code diag_dr_name"
+_FEE = """setl_bill_id fee_ocur_time cnt pric detitem_fee_sumamt medlist_codg medlist_name spec med_chrgitm_type
+    chrgitm_lv hosp_appr_flag"""
+
+OUTPATIENT_DIAGNOSES = with_content_ids("diag_info_id", _DIAGNOSIS, _of_ledger(_OUTPATIENT_DIAGNOSES))
+INPATIENT_DIAGNOSES = with_content_ids("diag_info_id", _DIAGNOSIS, _of_ledger(_INPATIENT_DIAGNOSES))
+INPATIENT_FEES_INSURED = with_content_ids("fee_detl_id", _FEE, _of_ledger(_INPATIENT_FEES_INSURED, _NUMBERS_PRESENT))
+INPATIENT_FEES_SELF_FUNDED = with_content_ids(
+    "fee_detl_id", _FEE, _of_ledger(_INPATIENT_FEES_SELF_FUNDED, _NUMBERS_PRESENT)
+)
 
 
 def _outline(columns: str, *statements: str) -> str:
-    return " UNION ALL BY NAME ".join(f"SELECT {columns} FROM ({statement})" for statement in statements)
+    return " UNION ALL BY NAME ".join(f"SELECT {columns}, to_json(r) AS record FROM ({rows}) r" for rows in statements)
 
 
-# Every record that ``bills`` give, as its kind, the id it hangs on, whether it is sound, and its amounts.
+# Every record that ``bills`` give, as its kind, the id it hangs on, whether it is sound, its amounts and its JSON.
 RECORD_OUTLINES = " UNION ALL BY NAME ".join(
     [
         _outline(
@@ -433,3 +439,33 @@ SELECT l.setl_bill_id, {copied("b", "setl_rlts_id bill_code bill_no bill_chkcode
     {_first_diagnosis("diag_name", "<> '1'")} AS scddiag_name,
     '0' AS read_stas, '0' AS rept_upld_flag, {_AUDIT}
 FROM {_VISITED}"""
+
+_FETCHED_COLUMNS = "kind, mdtrt_type, xh, sjh, jssjh, ghxh, syxh, jsxh, zddm, zdrq, ypdm, zxrq, cfrq, zje"
+_ANSWERED = f"""EXISTS (FROM receipts s WHERE {same("f.sjh", "s.sjh")} OR {same("f.sjh", "s.tsjh")})
+    OR EXISTS (FROM periods s WHERE f.jsxh IN (s.xh, s.hcxh))"""
+_OF_STAY = "syxh IN (SELECT syxh FROM periods)"
+_FETCHED_IF = {
+    "encounters": """mdtrt_type = '1' AND xh IN (SELECT xh FROM registrations)
+        OR mdtrt_type = '2' AND xh IN (SELECT syxh FROM periods)""",
+    "outpatient_settlements": "sjh IN (SELECT sjh FROM receipts)",
+    "inpatient_settlements": "xh IN (SELECT xh FROM periods)",
+    "outpatient_lines": f"""kind = 'prescription' AND EXISTS (FROM receipts s WHERE {same("f.jssjh", "s.sjh")})
+        OR kind = 'registration' AND EXISTS (FROM registrations r WHERE f.ghxh IN (r.xh, r.txh))""",
+    "inpatient_fees": f"""EXISTS (
+        FROM periods s WHERE s.syxh = f.syxh AND ({in_period("f.zxrq")} OR {in_period("f.cfrq")})
+    )""",
+    "insurer_records": f"{_ANSWERED} OR {_OF_STAY}",
+    "invoices": f"{_ANSWERED} OR xh IN (SELECT hcxh FROM invoices f WHERE {_ANSWERED})",
+    "diagnoses": f"{_OF_STAY} OR ghxh IN (SELECT xh FROM registrations)",
+    "surgeries": _OF_STAY,
+}
+_FETCHED = [f"SELECT '{name}' AS extract_table, * FROM {name} f WHERE {asked}" for name, asked in _FETCHED_IF.items()]
+
+SOURCES_OF_ONE_DAY = f"""
+WITH receipts AS (FROM outpatient_settlements WHERE ybjszt = 2 AND {standard("sfrq")}[1:10] = '2025-06-30'),
+periods AS (FROM inpatient_settlements WHERE ybjszt = 2 AND {standard("jsrq")}[1:10] = '2025-06-30'),
+registrations AS (
+    FROM encounters r
+    WHERE mdtrt_type = '1' AND EXISTS (FROM receipts s WHERE {same("r.jssjh", "s.sjh")} OR {same("r.jssjh", "s.ghsjh")})
+)
+SELECT extract_table, {_FETCHED_COLUMNS}, det_item_fee_sumamt FROM ({" UNION ALL BY NAME ".join(_FETCHED)})"""

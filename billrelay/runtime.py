@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -94,15 +93,6 @@ def modification_times(spark: SparkSession, pattern: str) -> dict[str, float]:
     return {status.getPath().getName(): status.getModificationTime() / 1000 for status in files.globStatus(path) or []}
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest that changes when one of the files or folders is replaced, or gains or loses data."""
-    facts = []
-    for name in paths:
-        files, path = file_system(spark, name)
-        facts.append((name, files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()
-
-
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """Stands in for the shared folder when all tasks run in this process, and goes when the process ends."""

@@ -12,6 +12,7 @@ from typing import Any
 from billrelay.codes import SettlementCodes
 from billrelay.parameters import Institution
 from billrelay.sources.database import Database
+from billrelay.sources.hospital_systems import ChecksumSql
 
 
 class SettingsError(ValueError):
@@ -20,12 +21,13 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
-    """The institution, its codes, and its folders and databases by role."""
+    """The institution, its codes, its folders and databases by role, and its billing systems' checksum SQL."""
 
     institution: Institution
     codes: SettlementCodes
     folders: Mapping[str, str]
     databases: Mapping[str, Mapping[str, Any]]
+    checksum_sql: ChecksumSql | None = None
 
     @classmethod
     def load(cls, path: str) -> Settings:
@@ -34,9 +36,10 @@ class Settings:
         try:
             institution = Institution(**document.get("institution", {}))
             codes = SettlementCodes(**document.get("codes", {}))
+            checksum_sql = _checksum_sql(**document["checksums"]) if "checksums" in document else None
         except TypeError as error:
             raise SettingsError(f"{path}: {error}") from error
-        return cls(institution, codes, document.get("folders", {}), document.get("databases", {}))
+        return cls(institution, codes, document.get("folders", {}), document.get("databases", {}), checksum_sql)
 
     def folder(self, role: str) -> str:
         """The folder for 'systems', 'extracts', 'staging', 'exchange', 'landing' or 'progress'."""
@@ -58,3 +61,11 @@ class Settings:
             entry["password"] = os.environ[variable]
         url, connections = entry.pop("url"), entry.pop("connections", Database.connections)
         return Database(url, {name: str(value) for name, value in entry.items()}, connections)
+
+
+def _checksum_sql(row_hash: str, key_stem: str) -> ChecksumSql:
+    """From two templates, with the fields ``{columns}``, and ``{column}`` and ``{digits}``."""
+    return ChecksumSql(
+        lambda columns: row_hash.format(columns=", ".join(columns)),
+        lambda column, digits: key_stem.format(column=column, digits=digits),
+    )

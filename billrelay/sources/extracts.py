@@ -1,4 +1,4 @@
-"""Reading a folder of extracts, which holds one Parquet file or folder ``<table>.parquet`` per table."""
+"""Reading and writing a folder of extracts, which holds one Parquet file or folder ``<table>.parquet`` per table."""
 
 from __future__ import annotations
 
@@ -11,44 +11,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
-from billrelay.functions.times import day_of
+from billrelay.functions.times import day_of, standard_time
+from billrelay.operators.key_ranges import write_in_order
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import stack
 from billrelay.runtime import in_parallel, make_folder, matching_paths
 from billrelay.sources.exchange_layouts import CONTROL
-from billrelay.sources.hospital_layouts import CODE_LISTS, HOSPITAL_LAYOUTS, OPTIONAL_COLUMNS
+from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS, KEY_ORDERS, OPTIONAL_COLUMNS, SECOND_ORDERS
 from billrelay.sources.layout import Layout
 from billrelay.sources.lease import Lease
 from billrelay.sources.staging_layouts import BILL_DAY, LEDGER, RECORD_LAYOUTS
 
-# Rows of these tables have no key and may be exact copies. Their place in the extract tells them apart:
-# it costs no shuffle and is the same when a task is run again.
-_KEYLESS_TABLES = ("inpatient_fees", "diagnoses", "code_lists")
-SOURCE_ROW = ("source_file", "source_row")
-
-# The columns of extracts that are kept up to date; see Fetches.
-FETCH, ROW_KEY, REPLACES = _VERSION_COLUMNS = ("fetch_number", "row_key", "replaces")
+# The further columns of extracts that are kept up to date; see Fetches.
+FETCH, ROW_KEY = "fetch_number", "row_key"
+# What a fetch names a row by when it removes it, if not by xh. The two extracts without a key have a ``row_key``:
+# a fee line's number in its system, and the system that a diagnosis comes from.
+_ROW_IDENTITIES = {
+    "encounters": ("mdtrt_type", "xh"),
+    "outpatient_settlements": ("sjh",),
+    "inpatient_fees": (ROW_KEY, "syxh"),
+    "diagnoses": (ROW_KEY, "ghxh", "syxh", "zdlb", "zdlx", "zddm", "zdmc", "zdrq", "ysdm"),
+    "code_lists": ("kind", "mdtrt_type", "code", "name", "dydm_si21"),
+}
+# Folders inside a table's own, which its readers pass over.
+_SECOND_COPY, _REMOVED = "_second_order/rows", "_removed/rows"
 
 STACKED_RECORDS = "staged_records"
 
+#: Picks some of the rows of a scan.
+Choice = Callable[[DataFrame], DataFrame]
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a folder of extracts keeps a table."""
     return f"{folder}/{table}.parquet"
 
 
+def write_extract(rows: DataFrame, folder: str, table: str, *, fetch: int | None = None, mode: str = "error") -> None:
+    """Store a table, or the rows that a ``fetch`` adds to it, in key order and in its second order if it has one."""
+    path, part, order = table_path(folder, table), f"/{FETCH}={fetch}" if fetch else "", list(KEY_ORDERS[table])
+    if table == "inpatient_fees":
+        # One unreadable time would stretch the range of times of its whole page.
+        order.insert(1, F.isnotnull("cfrq") & standard_time("cfrq").isNull())
+    if table in SECOND_ORDERS:
+        write_in_order(rows.withColumn("has_copy", F.lit(True)), f"{path}{part}", order, mode)
+        write_in_order(rows, f"{path}/{_SECOND_COPY}{part}", SECOND_ORDERS[table], mode)
+    else:
+        write_in_order(rows, f"{path}{part}", order, mode)
+
+
 @dataclass(frozen=True)
 class Fetches:
     """The steps in which a folder of extracts has grown. Adding one takes the folder's ``lease``.
 
-    Each fetch adds a numbered partition to every table, and counts once it is marked complete. A row that
-    ``replaces`` hides the earlier rows with its ``row_key``, and the code lists are those of the last fetch.
+    Each fetch adds a numbered partition to the tables that it changes, and counts once it is marked complete. It
+    may also list rows of earlier fetches as removed. They are listed with all their values, so that whoever asks
+    for a row, by any key, finds its removal in the same way.
     """
 
     spark: SparkSession
     folder: str
     lease: Lease | None = None
 
+    def begun(self) -> int:
+        """How many fetches have been begun."""
+        return len(matching_paths(self.spark, f"{self.folder}/_fetches/*"))
+
     def complete(self) -> dict[int, str]:
         """The label of each complete fetch, by its number."""
         marks = (path.split("/")[-2:] for path in matching_paths(self.spark, f"{self.folder}/_fetches/*/*"))
@@ -56,24 +84,28 @@ class Fetches:
 
     def begin(self) -> int:
         """Take the next number. Those of fetches that were cut off are never used again."""
-        begun = matching_paths(self.spark, f"{self.folder}/_fetches/*")
-        if not begun and any(matching_paths(self.spark, table_path(self.folder, name)) for name in HOSPITAL_LAYOUTS):
+        number = self.begun() + 1
+        if number == 1 and any(matching_paths(self.spark, table_path(self.folder, name)) for name in HOSPITAL_LAYOUTS):
             raise ValueError(f"{self.folder} holds extracts that were not fetched step by step; use a new folder")
-        make_folder(self.spark, f"{self.folder}/_fetches/{len(begun) + 1}")
-        return len(begun) + 1
+        make_folder(self.spark, f"{self.folder}/_fetches/{number}")
+        return number
+
+    def remove(self, rows: DataFrame, table: str, number: int) -> None:
+        """List rows of earlier fetches as removed by this one."""
+        write_in_order(rows, f"{table_path(self.folder, table)}/{_REMOVED}/{FETCH}={number}", KEY_ORDERS[table])
 
     def finish(self, number: int, label: str) -> None:
-        """Mark a fetch complete, which shows its rows in all tables at once."""
+        """Mark a fetch complete, which shows its changes in all tables at once."""
         self.lease.check()
         make_folder(self.spark, f"{self.folder}/_fetches/{number}/{label}")
 
-    def path(self, table: str, number: int) -> str:
-        """Where a fetch keeps its rows of a table."""
-        return f"{table_path(self.folder, table)}/{FETCH}={number}"
 
-    def read(self, table: str, number: int) -> DataFrame:
-        """The rows that one fetch added to a table or changed."""
-        return self.spark.read.schema(HOSPITAL_LAYOUTS[table].schema).parquet(self.path(table, number))
+def read_fetched(spark: SparkSession, path: str, ddl: str, fetches: Iterable[int]) -> DataFrame:
+    """The rows that some fetches added to a table, if any has, with their ``fetch_number``."""
+    layout = Layout(path, f"{ddl}, {FETCH} int")
+    if not matching_paths(spark, path):
+        return layout.empty(spark)
+    return spark.read.schema(layout.ddl).parquet(path).where(F.col(FETCH).isin(list(fetches)))
 
 
 class Extracts:
@@ -85,21 +117,23 @@ class Extracts:
         self.codes = codes
         self.has_chosen_settlements = False
         self._tables: dict[str, DataFrame] = {}
-        self._may_repeat: frozenset[str] = frozenset()
+        self._more: dict[str, Extracts] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.some(table, lambda rows: rows)
 
-    def some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The table's rows that ``choose`` keeps. It works on the bare scan, before replaced rows are taken out."""
+    def some(self, table: str, choose: Choice, second_order: bool = False) -> DataFrame:
+        """The table's rows that ``choose`` keeps. It works on the bare scan, before removed rows are taken out.
+
+        ``second_order`` scans the copy that is stored in that order instead, if the folder has one.
+        """
         if table not in self._tables:
             self._tables[table] = self._read(table)
-        rows = choose(self._tables[table])
-        if REPLACES in rows.columns:
-            later = rows.where(REPLACES).select(ROW_KEY, F.col(FETCH).alias("later"))
-            rows = splittable_join(rows, later, ROW_KEY, "left_anti", f"{FETCH} < later").drop(*_VERSION_COLUMNS)
-        if table in self._may_repeat:
-            rows = rows.dropDuplicates([name for name in ("mdtrt_type", "xh") if name in rows.columns])
+        rows = choose(self._second_copy(table) if second_order else self._tables[table])
+        if FETCH in rows.columns:
+            rows = self._without_removed(table, rows, choose).drop(FETCH, ROW_KEY)
+        if table in self._more:
+            rows = stack([rows, self._more[table].some(table, choose, second_order)]).dropDuplicates(_identity(table))
         return rows
 
     def check(self, tables: Iterable[str]) -> None:
@@ -107,37 +141,62 @@ class Extracts:
         in_parallel(self.spark, [partial(self.__getitem__, table) for table in set(tables) - set(self._tables)])
 
     @cached_property
-    def fetches(self) -> list[int]:
-        """The fetches that this view of the folder holds; none if the extracts were written all at once."""
-        return sorted(Fetches(self.spark, self.folder).complete())
+    def fetches(self) -> list[int] | None:
+        """The fetches that this view of the folder holds; None if the extracts were written all at once."""
+        steps = Fetches(self.spark, self.folder)
+        return sorted(steps.complete()) if steps.begun() else None
+
+    def files(self, table: str) -> DataFrame | None:
+        """The ``path``, ``length`` and ``modificationTime`` of each of a table's files, none of which is opened."""
+        path = table_path(self.folder, table)
+        if not matching_paths(self.spark, path):
+            return None
+        files = self.spark.read.format("binaryFile").load(path)
+        files = files.where(F.col(FETCH).isin(self.fetches)) if FETCH in files.columns else files
+        return files.select("path", "length", "modificationTime")
 
     def _read(self, table: str) -> DataFrame:
-        layout, fetches = HOSPITAL_LAYOUTS[table], self.fetches
-        rows = layout.check(self.spark.read.parquet(table_path(self.folder, table)))
-        further = [
-            name if name in rows.columns else f"CAST(NULL AS {sql_type}) AS {name}"
-            for name, sql_type in OPTIONAL_COLUMNS.get(table, {}).items()
-        ]
-        if table in _KEYLESS_TABLES:
-            further += ["xxhash64(_metadata.file_path) AS source_file", "_metadata.row_index AS source_row"]
-        if FETCH in rows.columns:
-            rows = rows.where(F.col(FETCH).isin(fetches[-1:] if layout is CODE_LISTS else fetches))
-            further += _VERSION_COLUMNS if REPLACES in rows.columns and len(fetches) > 1 else ()
+        return self._scan(table, table_path(self.folder, table))
+
+    def _scan(self, table: str, path: str) -> DataFrame:
+        layout, optional = HOSPITAL_LAYOUTS[table], OPTIONAL_COLUMNS.get(table, {})
+        if self.fetches is not None:
+            columns = [layout.ddl, *(f"{name} {sql_type}" for name, sql_type in optional.items()), f"{ROW_KEY} bigint"]
+            return read_fetched(self.spark, path, ", ".join(columns), self.fetches)
+        rows = layout.check(self.spark.read.parquet(path))
+        further = (name if name in rows.columns else f"CAST(NULL AS {optional[name]}) AS {name}" for name in optional)
         return rows.selectExpr(*layout.columns, *further)
 
+    def _second_copy(self, table: str) -> DataFrame:
+        """Files that someone else has added to the table have no copy, so their rows are read where they are."""
+        layout, path = HOSPITAL_LAYOUTS[table], table_path(self.folder, table)
+        if self.fetches is not None:
+            return self._scan(table, f"{path}/{_SECOND_COPY}")
+        if not matching_paths(self.spark, f"{path}/{_SECOND_COPY}/_SUCCESS"):
+            return self._tables[table]
+        added = self.spark.read.schema(f"{layout.ddl}, has_copy boolean").parquet(path).where("has_copy IS NULL")
+        return stack([self._scan(table, f"{path}/{_SECOND_COPY}"), added.drop("has_copy")])
+
+    def _without_removed(self, table: str, rows: DataFrame, choose: Choice) -> DataFrame:
+        path, identity = f"{table_path(self.folder, table)}/{_REMOVED}", F.struct(*_identity(table))
+        if not matching_paths(self.spark, path):
+            return rows
+        removed = choose(self._scan(table, path)).select(identity.alias("row"), F.col(FETCH).alias("removed_by"))
+        rows = rows.withColumn("row", identity)
+        return splittable_join(rows, removed, "row", "left_anti", f"{FETCH} < removed_by").drop("row")
+
     def afresh(self) -> Extracts:
         """The folder as it is now. A table that has been opened does not see files that were added since."""
         return Extracts(self.spark, self.folder, self.codes)
 
-    def with_more(self, tables: Mapping[str, DataFrame]) -> Extracts:
-        """A view with more rows in some of the numbered tables. A row that is there already counts once."""
-        self.check(tables)
-        view = self._view({table: stack([self._tables[table], rows]) for table, rows in tables.items()})
-        view._may_repeat = self._may_repeat.union(tables)
+    def with_more(self, more: Extracts, tables: Iterable[str]) -> Extracts:
+        """A view with the rows of other extracts in some of the numbered tables. A row in both counts once."""
+        view = self._view({})
+        view._more = {**self._more, **dict.fromkeys(tables, more)}
         return view
 
     def with_settlements(self, tables: Mapping[str, DataFrame]) -> Extracts:
-        """A view in which the given rows stand for the two settlement tables."""
+        """A view in which the given rows stand for the settlement tables."""
         view = self._view(tables)
         view.has_chosen_settlements = True
         return view
@@ -174,6 +233,10 @@ class Extracts:
         return self.code_list("staff").where(F.coalesce(F.col("mdtrt_type") == visit_type, F.lit(True)))
 
 
+def _identity(table: str) -> list[str]:
+    return list(_ROW_IDENTITIES.get(table, ("xh",)))
+
+
 def dump_ids(layout: Layout) -> dict[str, str]:
     """What a record table's id columns are called in a dump. A record that is its own owner has no parent."""
     return {layout.owner: "parent_id", layout.key: "record_id"}

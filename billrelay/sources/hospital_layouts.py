@@ -91,6 +91,23 @@ HOSPITAL_LAYOUTS = {
 # whose staff list an entry is on. Without these columns, every patient is known and one list serves both systems.
 OPTIONAL_COLUMNS = {"encounters": {"has_patient": "boolean"}, "code_lists": {"mdtrt_type": "string"}}
 
+# The order in which each extract is stored: settlements by time, and all other rows by the keys that bills ask for.
+# A row normally has one such key, and the rows in which a key is null come first, so each key gets a run of its own.
+KEY_ORDERS = {
+    "encounters": ("mdtrt_type", "jssjh", "xh"),
+    "outpatient_settlements": ("sfrq", "sjh"),
+    "inpatient_settlements": ("jsrq", "xh"),
+    "outpatient_lines": ("kind", "jssjh", "ghxh", "xh"),
+    "inpatient_fees": ("syxh", "zxrq", "cfrq", "ypdm"),
+    "insurer_records": ("sjh", "jsxh", "syxh", "xh"),
+    "invoices": ("sjh", "jsxh", "xh"),
+    "diagnoses": ("ghxh", "syxh", "zdrq"),
+    "surgeries": ("syxh", "xh"),
+    "code_lists": ("kind", "code"),
+}
+# Two narrow tables are also asked for by another key, and are stored a second time in its order.
+SECOND_ORDERS = {"invoices": ("xh",), "inpatient_settlements": ("syxh", "xh")}
+
 # The columns that hold source time, by table.
 SOURCE_TIME_COLUMNS = {
     "outpatient_settlements": ("sfrq",),

@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -43,6 +43,11 @@ class Layout:
         """The column names, in the table's order."""
         return self.schema.fieldNames()
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """A table of this layout without rows."""
+        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.types.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
     def check(self, rows: DataFrame) -> DataFrame:
         """Return ``rows`` if they have every declared column with its type; further columns may be there.
 

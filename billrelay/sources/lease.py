@@ -5,6 +5,8 @@ announces itself the same way and then watches the other files. One that is bein
 writer, and the newcomer is refused. One that has gone stale belongs to a killed job: the newcomer marks it
 as ousted and goes ahead. If that job was only paused, it finds the mark before its next write, and stops.
 
+A writer may ask for one part of the folder only. It then takes no notice of those that write other parts.
+
 This needs neither an atomic rename nor clocks that agree.
 """
 
@@ -27,12 +29,13 @@ class WriterConflict(RuntimeError):
 
 
 class Lease:
-    """The right to write to ``folder`` for the length of a block."""
+    """The right to write to ``folder``, or to the named ``part`` of it, for the length of a block."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, part: str = "") -> None:
         self._spark = spark
         self._folder = folder
-        self._name = uuid.uuid4().hex
+        self._part = part.encode().hex()
+        self._name = f"{uuid.uuid4().hex}-{self._part}"
         self._file_system, self._own_file = file_system(spark, f"{folder}/_writers/{self._name}")
         self._ended = Event()
         self._renewer = Thread(target=self._keep_fresh, daemon=True)
@@ -64,11 +67,14 @@ class Lease:
         while not self._ended.wait(RENEWAL_SECONDS):
             self._renew()
 
+    def _is_rival(self, name: str) -> bool:
+        return name != self._name and (not self._part or name.partition("-")[2] in ("", self._part))
+
     def _outwait_killed_writers(self) -> None:
         seen = None
         while True:
-            others = modification_times(self._spark, f"{self._folder}/_writers/*")
-            now = others.pop(self._name)
+            writers = modification_times(self._spark, f"{self._folder}/_writers/*")
+            now, others = writers[self._name], {name: writers[name] for name in filter(self._is_rival, writers)}
             if all(now - renewed >= STALE_SECONDS for renewed in others.values()):
                 break
             if seen is not None and not others.items() <= seen.items():

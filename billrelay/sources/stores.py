@@ -14,9 +14,10 @@ withdraws whatever was written for them. Jobs write through :meth:`BillStore.wri
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 from typing import ClassVar, Self
 
@@ -25,15 +26,15 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import PUBLISHING
 from billrelay.functions.money import or_zero
-from billrelay.functions.times import day_of, month_of
+from billrelay.functions.times import day_of
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import FAULT, stack
-from billrelay.operators.sieve import rows_with_keys
-from billrelay.parameters import ALL_DATES, DayWindow
+from billrelay.parameters import ALL_DATES, DayWindow, Institution
 from billrelay.runtime import in_parallel, make_folder, matching_paths
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.layout import Layout
 from billrelay.sources.lease import Lease, WriterConflict
+from billrelay.sources.monthly import UNDATED, Days, MonthlyTable, Section, SomeMonths, bill_month
 from billrelay.sources.staging_layouts import (
     BILL_DAY,
     BILL_ID,
@@ -44,57 +45,8 @@ from billrelay.sources.staging_layouts import (
     VISIT_ID,
 )
 
-_MONTH = r"\A[0-9]{4}-[0-9]{2}"
-_UNDATED = "undated"
-# Small pages let a reader skip the other days inside a file, too.
-_PAGE_ROWS = 2048
-
-
-@dataclass(frozen=True)
-class SomeDays:
-    """Single days ``yyyy-MM-dd``, which a store reads in place of a window without touching those between."""
-
-    days: frozenset[str]
-
-    def holds(self, column: str) -> Column:
-        """True where the column is one of the days."""
-        return F.col(column).isin(sorted(self.days))
-
-    def touches_month(self, column: str) -> Column:
-        """True where the column is the month of one of the days."""
-        return F.col(column).isin(sorted({day[:7] for day in self.days}))
-
-
-Days = DayWindow | SomeDays
-
-
-class MonthlyTable:
-    """An append-only Parquet table whose rows have a ``bill_day`` and are partitioned by its month."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, ddl: str, lease: Lease | None = None, partitions: tuple[str, ...] = ()
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self._layout = Layout(path, f"{ddl}, {BILL_DAY} string, bill_month string")
-        self._lease = lease
-        self._partitions = (*partitions, "bill_month")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, which must have the table's columns with their types. A day's rows are stored together."""
-        month = F.when(F.col(BILL_DAY).rlike(_MONTH), month_of(BILL_DAY)).otherwise(_UNDATED)
-        rows = self._layout.check(rows.withColumn("bill_month", month)).selectExpr(*self._layout.columns)
-        clustered = rows.hint("rebalance", BILL_DAY).sortWithinPartitions(*self._partitions, BILL_DAY)
-        if self._lease:
-            self._lease.check()
-        writer = clustered.write.mode("append").option("parquet.page.row.count.limit", _PAGE_ROWS)
-        writer.partitionBy(*self._partitions).parquet(self.path)
-
-    def read(self, window: Days = ALL_DATES) -> DataFrame:
-        """The window's rows. Other months are pruned as partitions, other days by file and page statistics."""
-        rows = self.spark.read.schema(self._layout.schema).parquet(self.path)
-        in_months = window.touches_month("bill_month") | (F.col("bill_month") == _UNDATED)
-        return rows.where(in_months & window.holds(BILL_DAY)).drop("bill_month")
+_WITHDRAWN = "withdrawn"
+_WITHDRAWAL = f"{BILL_ID} string, {VISIT_ID} string, {BILL_DAY} string, only_rejects boolean, attempt int"
 
 
 class Ledger:
@@ -105,16 +57,16 @@ class Ledger:
     bill has been sent back for another delivery.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lease: Lease | None = None) -> None:
-        self.journal = MonthlyTable(spark, path, f"{LEDGER.ddl}, run_id string, found_stas string, reopened int", lease)
+    def __init__(self, section: Section) -> None:
+        ddl = f"{LEDGER.ddl}, run_id string, found_stas string, reopened int"
+        self.journal = MonthlyTable(section, "ledger", ddl, order=("mdtrt_type", "his_jsxh", "his_jssjh", BILL_ID))
 
-    def read(self, window: Days = ALL_DATES) -> DataFrame:
-        """One row per bill of the window, in its present state."""
-        return _furthest_entries(self.journal.read(window))
+    def read(self, window: Days = ALL_DATES, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """One row per bill of the window, in its present state.
 
-    def rows_with(self, key: str, keys: DataFrame) -> DataFrame:
-        """The present rows of the bills whose ``key``, an SQL expression, is in the one column of ``keys``."""
-        return _furthest_entries(rows_with_keys(self.journal.read(), key, keys))
+        ``choose`` picks bills from the bare scan by their settlements or ids, in whose order the journal is stored.
+        """
+        return _furthest_entries(choose(self.journal.read(window)))
 
     def left_by(self, run_id: str, window: DayWindow = ALL_DATES) -> DataFrame:
         """One row per bill that a run took, in the state in which the run left it."""
@@ -129,12 +81,12 @@ class Ledger:
         """Move ledger rows on to ``state``. Rows that are already there or further are left alone."""
         self._append(rows.where(F.col("upload_stas") < state), **_change_to(state, run_id, updated))
 
-    def reopen(self, rows: DataFrame, run_id: str, updated: str) -> DataFrame:
-        """Put bills, given by their present rows, into state 3 even if they are published; their new rows.
+    def reopen(self, rows: DataFrame, run_id: str, updated: str, state: str = PUBLISHING) -> DataFrame:
+        """Put bills, given by their present rows, back into a state even if they are published; their new rows.
 
-        The next delivery of such a bill replaces all its exchange rows.
+        From state 3, the next delivery of such a bill replaces all its exchange rows.
         """
-        return self._append(rows, reopened=or_zero("reopened") + 1, **_change_to(PUBLISHING, run_id, updated))
+        return self._append(rows, reopened=or_zero("reopened") + 1, **_change_to(state, run_id, updated))
 
     def _append(self, rows: DataFrame, **changes: Column) -> DataFrame:
         first_time = {} if "reopened" in rows.columns else {"reopened": F.lit(0)}
@@ -162,26 +114,26 @@ def _furthest_entries(entries: DataFrame) -> DataFrame:
 class BillStore:
     """A folder of tables whose rows belong to bills and can be replaced bill by bill.
 
-    The tables lie in a numbered edition of the folder. Creating the store anew or compacting it fills the
-    next edition and marks it complete last. Older editions are left for the operator to remove.
+    The tables lie in a numbered edition of the folder. Creating the store anew fills the next edition and marks it
+    complete last. Older editions are left for the operator to remove.
     """
 
     layouts: ClassVar[Mapping[str, Layout]]
+    _shared: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, folder: str, edition: int, lease: Lease | None = None) -> None:
-        self.spark = spark
+    def __init__(self, folder: str, section: Section) -> None:
+        self.spark = section.spark
         self.folder = folder
-        self.path = f"{folder}/edition={edition}"
-        self._edition = edition
-        self._withdrawn = f"{self.path}/withdrawn"
-        self._lease = lease
-        self._own_attempt = self._last_attempt() if lease else None
+        self.path = section.path
+        self._section = section
+        self._own_attempt = self._last_attempt() if section.lease else None
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str, fill: Callable[[Self], object] | None = None) -> Self:
         """Create the tables, empty or filled by ``fill``. Only then do they replace any that exist."""
         with Lease(spark, folder) as lease:
-            store = cls(spark, folder, _highest_number(spark, f"{folder}/edition=*") + 1)
+            edition = _highest_number(spark, f"{folder}/edition=*") + 1
+            store = cls(folder, Section(spark, f"{folder}/edition={edition}", cls._shared))
             for table in store._tables():
                 make_folder(spark, table.path)
             if fill:
@@ -195,7 +147,8 @@ class BillStore:
         """The store that was last created in ``folder``."""
         if not cls.exists(spark, folder):
             raise FileNotFoundError(f"{folder} holds no store; create one first")
-        return cls(spark, folder, _highest_number(spark, f"{folder}/edition=*/_complete"))
+        edition = _highest_number(spark, f"{folder}/edition=*/_complete")
+        return cls(folder, Section(spark, f"{folder}/edition={edition}", cls._shared))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -209,25 +162,24 @@ class BillStore:
         The job keeps its attempt number throughout. Should a write of a job that was given up for dead still
         land, the withdrawals of the job that took over void it.
         """
-        if self._lease:
+        if self._section.lease:
             yield self
             return
-        with Lease(self.spark, self.folder) as lease:
-            if _highest_number(self.spark, f"{self.folder}/edition=*/_complete") != self._edition:
-                raise WriterConflict(f"{self.folder} has been compacted or replaced; open it again")
-            yield type(self)(self.spark, self.folder, self._edition, lease)
+        with Lease(self.spark, self.folder, self._section.institution or "") as lease:
+            if self.open(self.spark, self.folder).path != self.path:
+                raise WriterConflict(f"{self.folder} has been replaced; open it again")
+            yield type(self)(self.folder, replace(self._section, lease=lease))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns and their ``bill_day``."""
-        attempt = self._own_attempt if self._lease else self._last_attempt()
-        self._table(table).append(rows.withColumn("attempt", F.lit(attempt)))
+        self._table(table).append(self._with_attempt(rows))
 
-    def withdraw(self, bills: DataFrame) -> None:
+    def withdraw(self, bills: DataFrame, only_rejects: Column | bool = False) -> None:
         """Void every row that any table holds so far for these bills, so that they can be written again."""
-        if self._lease:
-            self._lease.check()
+        folder = self._section.folder_to_write(_WITHDRAWN)
         self._own_attempt = self._last_attempt() + 1
-        bills.select(BILL_ID, VISIT_ID, BILL_DAY).write.parquet(f"{self._withdrawn}/attempt={self._own_attempt}")
+        listed = bills.select(BILL_ID, VISIT_ID, BILL_DAY, F.lit(only_rejects).alias("only_rejects"))
+        listed.write.parquet(f"{folder}/attempt={self._own_attempt}")
 
     def read(self, table: str, window: Days = ALL_DATES) -> DataFrame:
         """The table's present rows for the bills of the window."""
@@ -235,43 +187,83 @@ class BillStore:
 
     def present(self, table: str, window: Days = ALL_DATES) -> DataFrame:
         """The rows that are not withdrawn, as they are stored: with their ``bill_day`` and their ``attempt``."""
-        rows, owner = self._table(table).read(window), self.layouts[table].owner
-        if not self._last_attempt():
-            return rows
-        withdrawn = (
-            self.spark.read.schema(f"{owner} string, {BILL_DAY} string, attempt int")
-            .parquet(self._withdrawn)
-            .where(window.holds(BILL_DAY))
-            .selectExpr(owner, "attempt AS next_attempt")
-        )
-        return splittable_join(rows, withdrawn, owner, "left_anti", also="attempt < next_attempt")
+        return self._not_withdrawn(self._table(table).read(window), self.layouts[table].owner, window)
 
-    def compact(self) -> Self:
-        """Copy the present rows into a new edition, in few large files and with nothing withdrawn."""
+    def compact(self, months: Collection[str] | None = None) -> list[str]:
+        """Rewrite some months ``yyyy-MM`` in few large files and with nothing withdrawn; the months that it rewrote.
 
-        def fill(edition: Self) -> None:
-            copies = zip(edition._tables(), self._contents(), strict=True)
-            in_parallel(self.spark, [partial(table.append, rows) for table, rows in copies])
+        By default they are those with withdrawals since they were last compacted. No other month is read. The
+        rows go into a new revision, to which a month switches only when all tables have it, so a compaction that
+        is cut off changes nothing. The folders of older revisions are left for the operator to remove.
+        """
+        if months is not None and not all(re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month) for month in months):
+            raise ValueError(f"a month is yyyy-mm or '{UNDATED}'")
+        with self.writing() as store:
+            months = sorted(store._months_with_withdrawals() if months is None else set(months))
+            if months:
+                # Revisions count on from the attempts, so that a month's revision tells which withdrawals it has seen.
+                revision = store._own_attempt = store._last_attempt() + 1
+                make_folder(self.spark, f"{store._section.folder_to_write(_WITHDRAWN)}/attempt={revision}")
+                copies = zip(store._tables(), store._contents(SomeMonths(frozenset(months))), strict=True)
+                in_parallel(self.spark, [partial(table.append, rows, revision) for table, rows in copies])
+                for month in months:
+                    store._section.switch(month, revision)
+        return months
+
+    def _withdrawals(self) -> DataFrame:
+        """Those that no compaction has carried out yet."""
+        listed = self._section.read(_WITHDRAWN, _WITHDRAWAL)
+        return listed.where(F.col("attempt") > self._section.revision(bill_month()))
+
+    def _months_with_withdrawals(self) -> list[str]:
+        months = self._withdrawals().select(bill_month()).distinct().collect() if self._last_attempt() else []
+        return [month for (month,) in months]
+
+    def _not_withdrawn(self, rows: DataFrame, owner: str, window: Days) -> DataFrame:
+        if not self._last_attempt():
+            return rows
+        withdrawn = self._withdrawals().where(window.holds(BILL_DAY))
+        withdrawn = withdrawn.selectExpr(owner, "attempt AS next_attempt", "institution AS own", "only_rejects")
+        voids = ["attempt < next_attempt", *(["institution = own"] if self._shared else [])]
+        voids.append("(rejected OR NOT only_rejects)" if "rejected" in rows.columns else "NOT only_rejects")
+        return splittable_join(rows, withdrawn, owner, "left_anti", also=" AND ".join(voids))
 
-        return self.create(self.spark, self.folder, fill)
+    def _with_attempt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("attempt", F.lit(self._own_attempt if self._section.lease else self._last_attempt()))
 
     def _table(self, table: str) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.path}/{table}", f"{self.layouts[table].ddl}, attempt int", self._lease)
+        return MonthlyTable(self._section, table, f"{self.layouts[table].ddl}, attempt int")
 
     def _tables(self) -> list[MonthlyTable]:
         return [self._table(table) for table in self.layouts]
 
-    def _contents(self) -> list[DataFrame]:
-        return [self.present(table).withColumn("attempt", F.lit(0)) for table in self.layouts]
+    def _contents(self, window: Days) -> list[DataFrame]:
+        return [self.present(table, window) for table in self.layouts]
 
     def _last_attempt(self) -> int:
-        return _highest_number(self.spark, f"{self._withdrawn}/attempt=*")
+        return _highest_number(self.spark, f"{self._section.pattern(_WITHDRAWN)}/attempt=*")
 
 
 class ExchangeStore(BillStore):
-    """The seven exchange tables."""
+    """The seven exchange tables, which hospitals share.
+
+    Every table is partitioned by institution. The store reads all hospitals' rows, and :meth:`of` gives one
+    hospital's part, with a writer, withdrawals and compactions of its own. So hospitals deliver at the same time,
+    and one whose run stalls or fails holds up no other.
+    """
 
     layouts = EXCHANGE_LAYOUTS
+    _shared = True
+
+    def of(self, institution: Institution) -> Self:
+        """The part of the exchange that holds one hospital's rows."""
+        if not institution.code:
+            raise ValueError("an institution needs a code")
+        # A code may hold any character, but a folder's name may not.
+        name = re.sub("[^A-Za-z0-9-]", lambda found: f"_{found[0].encode().hex()}", institution.code)
+        if name == self._section.institution:
+            return self
+        return type(self)(self.folder, replace(self._section, institution=name, lease=None))
 
 
 class StagingStore(BillStore):
@@ -283,10 +275,10 @@ class StagingStore(BillStore):
 
     layouts = RECORD_LAYOUTS
 
-    def __init__(self, spark: SparkSession, folder: str, edition: int, lease: Lease | None = None) -> None:
-        super().__init__(spark, folder, edition, lease)
-        self.ledger = Ledger(spark, f"{self.path}/ledger", lease)
-        self._headerless = MonthlyTable(spark, f"{self.path}/headerless", f"{BILL_ID} string, reason string", lease)
+    def __init__(self, folder: str, section: Section) -> None:
+        super().__init__(folder, section)
+        self.ledger = Ledger(section)
+        self._headerless = MonthlyTable(section, "headerless", f"{BILL_ID} string, reason string, attempt int")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows that have the table's columns, ``bill_day`` and ``fault``; faulty ones become rejects."""
@@ -306,21 +298,25 @@ class StagingStore(BillStore):
 
     def note_headerless(self, bills: DataFrame) -> None:
         """List bills, with their ``reason`` and ``bill_day``, as published without a header."""
-        self._headerless.append(bills)
+        self._headerless.append(self._with_attempt(bills))
 
     def headerless_bills(self, window: DayWindow = ALL_DATES) -> DataFrame:
-        """The bills that were published without a header, once each however often that was tried."""
-        return self._headerless.read(window).distinct()
+        """The bills that were published without a header and not staged again since, once each."""
+        return self._present_headerless(window).drop("attempt").distinct()
+
+    def _present_headerless(self, window: Days) -> DataFrame:
+        return self._not_withdrawn(self._headerless.read(window), BILL_ID, window)
 
     def _table(self, table: str) -> MonthlyTable:
-        ddl = f"{self.layouts[table].ddl}, attempt int, {FAULT} string, rejected boolean"
-        return MonthlyTable(self.spark, f"{self.path}/{table}", ddl, self._lease, partitions=("rejected",))
+        layout = self.layouts[table]
+        ddl = f"{layout.ddl}, attempt int, {FAULT} string, rejected boolean"
+        return MonthlyTable(self._section, table, ddl, partitions=("rejected",), order=(layout.owner,))
 
     def _tables(self) -> list[MonthlyTable]:
         return [*super()._tables(), self.ledger.journal, self._headerless]
 
-    def _contents(self) -> list[DataFrame]:
-        return [*super()._contents(), self.ledger.read(), self.headerless_bills()]
+    def _contents(self, window: Days) -> list[DataFrame]:
+        return [*super()._contents(window), self.ledger.read(window), self._present_headerless(window)]
 
 
 def as_rejects(table: str, rows: DataFrame) -> DataFrame:

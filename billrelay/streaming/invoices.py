@@ -1,8 +1,8 @@
 """Releasing outpatient settlements as soon as their invoice has arrived too.
 
 Either side may come first by any length of time. What must wait is kept in two stored tables and not in the
-stream's state: each settlement once, and the invoices that came before their settlement. A batch looks up only
-its own receipts in them, with ordinary joins that adaptive execution can split at a hot receipt.
+stream's state: each settlement once, and the invoices that came before their settlement. They are in the order
+of their receipts, so a batch reads only the pages of its own, and joins them in a way that survives a hot receipt.
 """
 
 from collections.abc import Mapping
@@ -14,24 +14,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billrelay.codes import SETTLED
 from billrelay.functions.times import standard_time
+from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.keyed import KEY, first_per_key, splittable_join
 from billrelay.operators.rows import stack
-from billrelay.operators.sieve import Sieve, hashed
 from billrelay.runtime import Scratch, in_parallel
 from billrelay.streaming.landing import BatchTable, Landing
 
 _SETTLEMENTS = "sjh string, bill_time string, zje decimal(16,2)"
 _INVOICES = "invoice_xh bigint, sjh string, pjdm string, pjhm string"
 _MATCHES = "invoice_xh bigint, sjh string, bill_time string, zje decimal(16,2), pjdm string, pjhm string"
-_RECEIPT = hashed("receipt", "sjh")
+_RECEIPT = Link("receipt", "sjh")
 
 
 def match_invoices(landing: Landing, checkpoint: str, *, path: str, every: str | None = None) -> StreamingQuery:
-    """Append each pair of a settled receipt and one of its invoices to the table ``path``, exactly once."""
+    """Append each pair of a settled receipt and one of its invoices to the table ``path``, exactly once.
+
+    A settlement or an invoice that lands again changes nothing.
+    """
     spark = landing.spark
-    matches = BatchTable(spark, path, _MATCHES)
-    known = BatchTable(spark, f"{checkpoint}/settlements", _SETTLEMENTS)
-    waiting = BatchTable(spark, f"{checkpoint}/early_invoices", _INVOICES)
+    matches = BatchTable(spark, path, _MATCHES, order=("sjh", "invoice_xh"))
+    known = BatchTable(spark, f"{checkpoint}/settlements", _SETTLEMENTS, order=("sjh",))
+    waiting = BatchTable(spark, f"{checkpoint}/early_invoices", _INVOICES, order=("sjh", "invoice_xh"))
 
     def match_batch(arrived: Mapping[str, DataFrame], batch: int) -> None:
         settled = arrived["outpatient_settlements"].where(F.col("ybjszt") == SETTLED)
@@ -40,14 +43,16 @@ def match_invoices(landing: Landing, checkpoint: str, *, path: str, every: str |
         )
         invoices = arrived["invoices"].selectExpr("xh AS invoice_xh", "rtrim(sjh) AS sjh", "pjdm", "pjhm")
         invoices = invoices.where(F.isnotnull("sjh"))
-        receipts = Sieve.of(settled.selectExpr(_RECEIPT), invoices.selectExpr(_RECEIPT))
+        receipts = KeySet(keys_of(settled, _RECEIPT), keys_of(invoices, _RECEIPT))
         with Scratch(spark) as scratch:
-            earlier = scratch.keep(receipts.keep(known.read(batch), _RECEIPT))
+            stored = (receipts.rows_of(table.read(batch), _RECEIPT) for table in (known, waiting, matches))
+            earlier, early, matched = in_parallel(spark, [partial(scratch.keep, rows) for rows in stored])
+            seen = stack([early, matched]).select("invoice_xh")
+            invoices = scratch.keep(invoices.dropDuplicates(["invoice_xh"]).join(seen, "invoice_xh", "left_anti"))
             new = scratch.keep(settled.join(earlier, "sjh", "left_anti"))
             so_far = stack([earlier, new])
-            woken = Sieve.of(new.selectExpr(_RECEIPT)).keep(waiting.read(batch), _RECEIPT)
             additions = {
-                matches: stack([splittable_join(invoices, so_far, "sjh"), splittable_join(woken, new, "sjh")]),
+                matches: stack([splittable_join(invoices, so_far, "sjh"), splittable_join(early, new, "sjh")]),
                 waiting: splittable_join(invoices, so_far, "sjh", "left_anti"),
                 known: new,
             }

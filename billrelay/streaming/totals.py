@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from billrelay.functions.money import TOTAL, negated_if, or_zero, total
 from billrelay.functions.times import day_of, standard_time
 from billrelay.operators.intervals import Within, interval_join
+from billrelay.operators.key_ranges import write_in_order
+from billrelay.operators.key_sets import KeySet, keys_of
 from billrelay.operators.rows import stack
-from billrelay.operators.sieve import Sieve, hashed
+from billrelay.plans.narrowing import OF_ADMISSION
 from billrelay.plans.settlements import inpatient_settlements, outpatient_settlements
 from billrelay.runtime import Scratch, make_folder
-from billrelay.sources.extracts import Extracts
+from billrelay.sources.extracts import Choice, Extracts
 from billrelay.sources.layout import Layout
 from billrelay.streaming.landing import Landing, start
 
@@ -24,24 +26,25 @@ class TotalsTable:
     """Running totals by key.
 
     Each micro-batch appends only the totals that it changed, and a key's latest batch counts. A replayed
-    batch appends the same values again, which changes nothing.
+    batch appends the same values again, which changes nothing. Totals that are looked up are stored in an ``order``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self._layout = Layout(path, f"{ddl}, batch bigint")
         self._keys = keys
+        self._order = order
         make_folder(spark, path)
 
     def update(self, changed: DataFrame, batch: int) -> None:
         """Store the totals that a micro-batch changed."""
         rows = self._layout.check(changed.withColumn("batch", F.lit(batch).cast("bigint")))
-        rows.write.mode("append").parquet(self.path)
+        write_in_order(rows, self.path, self._order, mode="append")
 
-    def read(
-        self, before_batch: int | None = None, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def read(self, before_batch: int | None = None, choose: Choice = lambda rows: rows) -> DataFrame:
         """The present totals, or those that held before a micro-batch, of the keys that ``choose`` keeps."""
         rows = choose(self.spark.read.schema(self._layout.schema).parquet(self.path))
         if before_batch is not None:
@@ -82,7 +85,7 @@ def keep_daily_totals(
 def period_totals_table(spark: SparkSession, path: str) -> TotalsTable:
     """The table that :func:`keep_period_totals` fills."""
     ddl = "xh bigint, syxh bigint, fee_lines bigint, fee_total decimal(26,2), last_fee_time string"
-    return TotalsTable(spark, path, ddl, keys=("xh", "syxh"))
+    return TotalsTable(spark, path, ddl, keys=("xh", "syxh"), order=("syxh", "xh"))
 
 
 def keep_period_totals(
@@ -91,21 +94,25 @@ def keep_period_totals(
     """Add arriving fee lines to the totals of the settled periods of ``extracts``, so that late lines show.
 
     The stored table is the only state. A stateful stream would have to do without adaptive execution, and
-    so would leave all of a busy ward account's lines of the day to one task. A batch works only on the periods and
+    so would leave all of a busy ward account's lines of the day to one task. A batch fetches only the periods and
     totals of its own admissions.
     """
-    periods = inpatient_settlements(extracts).where("is_settled")
-    admission = hashed("admission", "admission")
 
     def add_batch(lines: DataFrame, batch: int) -> None:
         with Scratch(landing.spark) as scratch:
             fees = scratch.keep(lines)
-            add_lines(fees, Sieve(scratch.keep(Sieve.of(fees.selectExpr(admission)).words)), batch)
+            admissions = KeySet(keys_of(fees, OF_ADMISSION))
 
-    def add_lines(fees: DataFrame, admissions: Sieve, batch: int) -> None:
-        earlier = table.read(batch, lambda totals: admissions.keep(totals, hashed("admission", "syxh")))
+            def own(rows: DataFrame) -> DataFrame:
+                return admissions.rows_of(rows, OF_ADMISSION)
+
+            settlements = scratch.keep(extracts.some("inpatient_settlements", own, second_order=True))
+            periods = inpatient_settlements(extracts.with_settlements({"inpatient_settlements": settlements}))
+            add_lines(fees.withColumnRenamed("syxh", "admission"), periods, table.read(batch, own), batch)
+
+    def add_lines(fees: DataFrame, periods: DataFrame, earlier: DataFrame, batch: int) -> None:
         arrived = (
-            interval_join(fees, admissions.keep(periods, admission), Within("admission", "zxrq"))
+            interval_join(fees, periods.where("is_settled"), Within("admission", "zxrq"))
             .groupBy(F.col("settlement").alias("xh"), F.col("admission").alias("syxh"))
             .agg(
                 F.count("*").alias("new_lines"),
@@ -122,5 +129,5 @@ def keep_period_totals(
         )
         table.update(totals, batch)
 
-    lines = landing["inpatient_fees"].selectExpr("syxh AS admission", "zxrq", "zje")
+    lines = landing["inpatient_fees"].select("syxh", "zxrq", "zje")
     return start(lines.writeStream.foreachBatch(add_batch), checkpoint, every)

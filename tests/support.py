@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -17,12 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from billrelay.defaults import INSTITUTION
+from billrelay.jobs.relay import Relay
+from billrelay.parameters import Scope
+from billrelay.runtime import in_parallel
 from billrelay.sources.exchange_layouts import CONTROL
-from billrelay.sources.extracts import STACKED_RECORDS
+from billrelay.sources.extracts import STACKED_RECORDS, Extracts
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
 from billrelay.sources.hospital_systems import LISTS_FILE, ROWS_FILE, SETTLEMENTS_FILE, export_layout
+from billrelay.sources.monthly import MonthlyTable
 from billrelay.sources.staging_layouts import LEDGER, RECORD_LAYOUTS
-from billrelay.sources.stores import MonthlyTable
+from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.landing import Landing
 
 
@@ -69,6 +75,26 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def bags(tables: Mapping[str, DataFrame]) -> dict[str, Counter]:
+    """The rows of several tables as JSON, by name."""
+    spark = next(iter(tables.values())).sparkSession
+    reads = [partial(bag, rows.selectExpr("to_json(struct(*))")) for rows in tables.values()]
+    return dict(zip(tables, in_parallel(spark, reads), strict=True))
+
+
+def extract_contents(spark, folder: str) -> dict[str, Counter]:
+    """The rows of a folder's ten extracts."""
+    extracts = Extracts(spark, folder)
+    return bags({table: extracts[table] for table in HOSPITAL_LAYOUTS})
+
+
+def new_relay(spark, extracts: str, stores: Path, scope: Scope = Scope.ALL) -> Relay:
+    """A relay for all kinds of funding, from a folder of extracts to new stores."""
+    staging = StagingStore.create(spark, f"{stores}/staging")
+    exchange = ExchangeStore.create(spark, f"{stores}/exchange")
+    return Relay(Extracts(spark, extracts), staging, exchange, INSTITUTION, scope, self_funded=True)
+
+
 def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
     """The rows are those of the SQL, under the same column names."""
     columns, expected = run_sql(folder, sql)
@@ -115,11 +141,11 @@ def stopped_while_writing(table):
     """Lets a write to the table store about half of its rows, and then stops the job."""
     append = MonthlyTable.append
 
-    def cut_off(self, rows):
+    def cut_off(self, rows, *revision):
         if self.path.endswith(f"/{table}"):
-            append(self, rows.sample(0.5, seed=1))
+            append(self, rows.sample(0.5, seed=1), *revision)
             raise Stopped
-        append(self, rows)
+        append(self, rows, *revision)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(MonthlyTable, "append", cut_off)
