@@ -2,14 +2,14 @@
 
 A step of a path is a block element with its class and id; layout containers that are nameless or merely numbered
 are told apart by their place. The paths of a page form a tree in which all elements with the same path share a
-node, so that any depth of nesting takes linear time and space.
+node, so that any depth of nesting takes linear time and space. An inline element is part of its block's text. Only
+if it has a name and holds all of that text is it the last step of the block's path.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -18,12 +18,11 @@ _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main nav search section td".split()
 )
 _ANONYMOUS_CONTAINERS = frozenset("div td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TABLE_PARTS = frozenset("caption tbody tfoot th thead tr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = (
     _CONTAINERS
-    | _HEADINGS
-    | _TABLE_PARTS
+    | HEADINGS
+    | set("caption tbody tfoot th thead tr".split())
     | set("address blockquote dd dl dt figcaption figure hgroup legend li menu ol p pre summary table ul".split())
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,24 +34,7 @@ _FRAME = frozenset("html head body".split())
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead"}}
 
-# Elements, and words in a class, id or role, by which authors say that something is not the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
-    reply share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_STORY_WORDS = frozenset("article entry post story".split())
-_CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
-# Classes such as "has-sidebar" or "tag-cookies" describe an element's state or subject, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
-# Fewer characters than this around a headline are a site's name and motto, not an article.
-_SHORTEST_ARTICLE = 200
-# A section's id of more words than this spells its heading, as in "social-life-on-board".
-_MOST_WORDS_IN_NAME = 3
 _NUMBER = re.compile(r"\d+")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -60,18 +42,16 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root, what its elements say that they are, and the totals of the blocks that end on it."""
+    """A path from the root, what its last element is called, and the totals of the blocks that end on it.
+
+    ``names`` are the classes, role and id. A section's id is its ``anchor`` instead, and often spells its heading.
+    """
 
     parent: TagPath | None = field(default=None, repr=False)
     tag: str = ""
+    names: str = ""
+    anchor: str = ""
     is_anonymous: bool = False
-    opens_furniture: bool = False
-    is_furniture: bool = False
-    in_article: bool = False
-    in_main: bool = False
-    in_story: bool = False
-    in_article_header: bool = False
-    in_form: bool = False
     blocks: int = 0
     characters: int = 0
     link_characters: int = 0
@@ -83,9 +63,9 @@ class TagPath:
         return self.tag in _CONTAINERS
 
     @property
-    def may_be_content(self) -> bool:
-        """Of an article's own header, only the headline belongs to the text."""
-        return not (self.is_furniture or self.in_form) and (not self.in_article_header or self.tag in _HEADINGS)
+    def prose(self) -> int:
+        """The characters that are not in links."""
+        return self.characters - self.link_characters
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
@@ -93,41 +73,7 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("�", html))
     reader.close()
-    paths = list(reader.paths.values())
-    _mark_furniture(paths)
-    return paths, reader.blocks
-
-
-def _mark_furniture(paths: list[TagPath]) -> None:
-    """Mark what lies in furniture. A name such as "content-sidebar-wrap" does not count on a box around the article.
-
-    Such boxes show by hiding every headline, and around one of them more text than the rest of the page has.
-    """
-    furniture = _furniture(paths, spared=set())
-    headlines = [path for path in paths if path.tag == "h1" and path.blocks]
-    if headlines and furniture.issuperset(headlines):
-        wrappers, box = set(), next((path for path in headlines if path.in_article), headlines[-1])
-        while box := box.parent:
-            if box.tag not in _FURNITURE_TAGS:
-                wrappers.add(box)
-        wrapped, outside = furniture - _furniture(paths, spared=wrappers), set(paths) - furniture
-        has_article = _prose(path for path in outside if path.in_article)
-        if not has_article and _prose(wrapped) > max(_prose(outside), _SHORTEST_ARTICLE):
-            furniture -= wrapped
-    for path in furniture:
-        path.is_furniture = True
-
-
-def _furniture(paths: list[TagPath], spared: set[TagPath]) -> set[TagPath]:
-    found = set()
-    for path in paths:
-        if path.tag != "main" and (path.parent in found or (path.opens_furniture and path not in spared)):
-            found.add(path)
-    return found
-
-
-def _prose(paths: Iterable[TagPath]) -> int:
-    return sum(path.characters - path.link_characters for path in paths)
+    return list(reader.paths.values()), reader.blocks
 
 
 @dataclass
@@ -136,6 +82,7 @@ class _OpenElement:
     path: TagPath
     unseen: bool = False
     in_link: bool = False
+    inline_names: str = ""
 
 
 class _BlockReader(HTMLParser):
@@ -147,7 +94,7 @@ class _BlockReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_characters = 0
-        self._article_prose = 0
+        self._inline_names: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in _FRAME:
@@ -161,16 +108,18 @@ class _BlockReader(HTMLParser):
             self.handle_endtag("a")
 
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
-        is_anonymous = tag in _ANONYMOUS_CONTAINERS and names.isspace() and bool(_NUMBER.search(values.get("id", "0")))
-        if "id" in values and not _spells_heading(tag, values["id"]):
-            names += " " + _NUMBER.sub("", values["id"])
+        names = " ".join(values[name] for name in ("class", "role", "itemprop") if name in values).strip()
+        is_anonymous = tag in _ANONYMOUS_CONTAINERS and not names and bool(_NUMBER.search(values.get("id", "0")))
+        own_id = "" if tag in HEADINGS else _NUMBER.sub("", values.get("id", ""))
+        names, anchor = (names, own_id) if tag == "section" else (f"{names} {own_id}".strip(), "")
         unseen = outer.unseen or tag in _UNSEEN or "hidden" in values or _HIDDEN_STYLE.search(values.get("style", ""))
+        element = _OpenElement(tag, outer.path, bool(unseen), outer.in_link or (tag == "a" and "href" in values))
         if tag in _BLOCKS:
-            path = self._step(outer.path, tag, names, is_anonymous)
-        else:
-            path, unseen = outer.path, unseen or self._is_inline_furniture(names)
-        self._open.append(_OpenElement(tag, path, bool(unseen), outer.in_link or (tag == "a" and "href" in values)))
+            element.path = self._step(outer.path, tag, names, anchor, is_anonymous)
+        elif not (self._open_tags["pre"] or self._open_tags["code"] or outer.path.tag in HEADINGS):
+            # In program code a class such as "comment" only picks a colour.
+            element.inline_names = outer.inline_names or names
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -190,6 +139,8 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append(data)
             self._link_characters += len(data) if self._open[-1].in_link else 0
+            if data and not data.isspace():
+                self._inline_names.add(self._open[-1].inline_names)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...`` as a comment, where the base class may raise."""
@@ -201,59 +152,20 @@ class _BlockReader(HTMLParser):
             super().close()
         self._end_block()
 
-    def _is_inline_furniture(self, names: str) -> bool:
-        """In program code a class such as "comment" picks a colour, and an inline "header" is a title."""
-        in_code = self._open_tags["pre"] or self._open_tags["code"]
-        return not in_code and bool((_words(names) - {"header"}) & _FURNITURE_WORDS)
-
-    def _step(self, parent: TagPath, tag: str, names: str, is_anonymous: bool) -> TagPath:
-        key = (parent, tag, len(self.paths) if is_anonymous else names)
+    def _step(self, parent: TagPath, tag: str, names: str, anchor: str = "", is_anonymous: bool = False) -> TagPath:
+        key = (parent, tag, len(self.paths) if is_anonymous else names, anchor)
         if key not in self.paths:
-            words = _words(names)
-            furniture = _furniture_names(parent, tag, names)
-            content = (words | {tag}) & _CONTENT_WORDS
-            is_article_header = furniture == {"header"} and (parent.in_story or bool(content - {"main"}))
-            # HTML's way to mark a reader's comment is an article inside the one that it answers.
-            follows_article = parent.in_article and self._article_prose > _SHORTEST_ARTICLE
-            is_comment = tag == "article" and follows_article and not words & _CONTENT_WORDS
-            self.paths[key] = TagPath(
-                parent,
-                tag,
-                is_anonymous,
-                opens_furniture=is_comment or (bool(furniture) and not is_article_header),
-                in_article=parent.in_article or tag == "article" or "articleBody" in names,
-                in_main=parent.in_main or tag == "main" or "main" in names.split(),
-                in_story=parent.in_story or tag == "main" or bool(content & _STORY_WORDS),
-                in_article_header=parent.in_article_header or is_article_header,
-                # Some sites wrap the whole page in one form.
-                in_form=tag == "form" or (parent.in_form and not content),
-            )
+            self.paths[key] = TagPath(parent, tag, names, anchor, is_anonymous)
         return self.paths[key]
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            path, link_characters = self._open[-1].path, min(self._link_characters, len(text))
+            path = self._open[-1].path
+            if len(self._inline_names) == 1 and "" not in self._inline_names:
+                path = self._step(path, "li" if path.tag == "li" else "span", *self._inline_names)
             path.blocks += 1
             path.characters += len(text)
-            path.link_characters += link_characters
+            path.link_characters += min(self._link_characters, len(text))
             path.punctuation += sum(map(text.count, ".,;:!?。，、；！？"))
-            self._article_prose += len(text) - link_characters if path.in_article else 0
             self.blocks.append((path, text))
-        self._pieces, self._link_characters = [], 0
-
-
-def _spells_heading(tag: str, element_id: str) -> bool:
-    """Whether an id repeats a heading's text, and so says nothing about what the element is."""
-    return tag in _HEADINGS or (tag == "section" and len(_NAME_WORD.findall(element_id)) > _MOST_WORDS_IN_NAME)
-
-
-def _furniture_names(parent: TagPath, tag: str, names: str) -> set[str]:
-    """What an element calls itself that is not the article. On a heading or in a story's table, "header" is a title."""
-    words = _words(names)
-    found = (words & _FURNITURE_WORDS) | ({tag, *names.split()} & _FURNITURE_TAGS)
-    heads_a_box = tag in _HEADINGS and parent.is_container and "site" not in words
-    return found - {"header"} if heads_a_box or (tag in _TABLE_PARTS and parent.in_story) else found
-
-
-def _words(names: str) -> set[str]:
-    return set() if names.isspace() else set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))
+        self._pieces, self._link_characters, self._inline_names = [], 0, set()

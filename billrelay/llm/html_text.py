@@ -3,13 +3,13 @@
 An article's paragraphs share a root-to-leaf tag path that has much text and much punctuation; menus and
 footers have little of either. So:
 
-1. *Aggregate.* Each path gets a text ratio and a punctuation ratio from all its blocks. Link text does not
-   count, nor does a path that names itself as furniture or lies outside the page's marked-up article. Text far
-   from the headline counts less.
+1. *Aggregate.* Each path gets a text ratio and a punctuation ratio from all its blocks. Link text does not count.
+   The ratios are weighted by what the markup says (``html_hints``) and by the distance from the headline.
 2. *Smooth.* A path lends its ratios to nearby paths, fading with each layout container in between. This keeps
    the article's headings, lists and short paragraphs.
 3. *Fuse* the two ratios into one score, relative to the page's best path.
-4. *Threshold.* The blocks of the paths that score high enough are the main text.
+4. *Threshold.* The blocks of the paths that score high enough are the main text. Nothing else removes any text
+   that a reader would see.
 
 After Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios" (2013). Each page is judged by itself, so nothing
 is shuffled and no host is a hot key.
@@ -24,14 +24,21 @@ from pyspark.sql import Column
 
 from billrelay.llm.batches import map_texts
 from billrelay.llm.html_blocks import TagPath, read_blocks
+from billrelay.llm.html_hints import OUTSIDE_ARTICLE, Hints
+
+#: What is left of a ratio beyond a layout container, and beyond a nameless wrapper of a single block.
+#: Inside an article element nothing fades.
+FADING, WRAPPER_FADING = 0.6, 0.8
+#: In the fused score a punctuation mark is worth this many characters.
+MARK_WORTH = 10
+#: The share of its score that a path loses if all its text is links.
+LINK_PENALTY = 0.8
 
-# What is left of a ratio beyond a layout container, and beyond a nameless wrapper of a single block.
-# Inside an article element nothing fades.
-_FADING, _WRAPPER_FADING = 0.6, 0.8
 _FAR_AWAY = 0.2
-_TEXT_SHARE = 0.7
-_MOSTLY_LINKS = 0.8
-_LINK_PENALTY = 0.8
+# Text that stands bare in a box of its own, away from the headline, counts half at this many characters.
+_SCRAP_CHARACTERS = 2000
+
+_Steps = Sequence[tuple[TagPath, float, float]]
 
 
 def content_blocks(html: Column | str, threshold: float = 0.5) -> Column:
@@ -51,62 +58,60 @@ def content_blocks(html: Column | str, threshold: float = 0.5) -> Column:
 
 def _main_blocks(html: str, threshold: float) -> list[str]:
     paths, blocks = read_blocks(html)
-    candidates = _candidates(paths)
-    steps = _steps(paths)
-    near_headline = _smoothed(steps, {path: 1.0 for path in candidates if path.tag == "h1"})
+    hints, leaves = Hints(paths), [path for path in paths if path.blocks]
+    steps = _steps(paths, hints)
+    placement = _placement(paths, steps, hints)
     # Halfway between a path's total and its mean per block: neither many scraps nor one long notice can win.
-    text = {
-        path: (path.characters - path.link_characters) / sqrt(path.blocks) * max(near_headline[path], _FAR_AWAY)
-        for path in candidates
-    }
-    punctuation = {path: path.punctuation * text[path] / path.characters for path in candidates}
+    text = {path: path.prose / sqrt(path.blocks) * hints.weight[path] * placement[path] for path in leaves}
+    punctuation = {path: path.punctuation * text[path] / path.characters for path in leaves}
     text, punctuation = _smoothed(steps, text), _smoothed(steps, punctuation)
-    scores = {path: _TEXT_SHARE * text[path] + (1 - _TEXT_SHARE) * punctuation[path] for path in candidates}
-    lowest = threshold * max(scores.values(), default=0)
-    kept = {path for path, score in scores.items() if score * _leeway(path) >= lowest}
+    scores = {path: text[path] + MARK_WORTH * punctuation[path] for path in leaves}
+    # One character of undoubted text is the least that can be a page's best.
+    lowest = threshold * max([1, *scores.values()])
+    kept = {path for path, score in scores.items() if score * _leeway(path, hints) >= lowest}
     return [block for path, block in blocks if path in kept]
 
 
-def _leeway(path: TagPath) -> float:
-    """A headline may stand one container further off. Outside an article element, links count against a path."""
-    if path.tag == "h1":
-        return 1 / _FADING
-    return 1 if path.in_article else 1 - _LINK_PENALTY * path.link_characters / path.characters
-
-
-def _candidates(paths: Sequence[TagPath]) -> list[TagPath]:
-    """The paths with text that the markup itself does not rule out."""
-
-    def is_link_list(path: TagPath) -> bool:
-        is_prose = path.in_article and path.tag not in ("li", "div", "section")
-        return path.link_characters > _MOSTLY_LINKS * path.characters and not is_prose
-
-    candidates = [path for path in paths if path.blocks and path.may_be_content and not is_link_list(path)]
-    candidates = [path for path in candidates if path.in_main] or candidates
-    in_article = [path for path in candidates if path.in_article]
-    # Teasers and comments are marked up as articles too, but they do not hold the headline.
-    headlines = [path.in_article for path in candidates if path.tag == "h1"]
-    has_prose = any(path.characters > path.link_characters for path in in_article)
-    return in_article if has_prose and (any(headlines) or not headlines) else candidates
-
-
-def _steps(paths: Sequence[TagPath]) -> list[tuple[TagPath, float]]:
-    """Each path, children first, with the fading between it and its parent."""
+def _steps(paths: Sequence[TagPath], hints: Hints) -> _Steps:
+    """Each path, children first, with what is left of a ratio on its way out to the parent, and in from there."""
     blocks_within, steps = Counter(), []
     for path in reversed(paths[1:]):
         blocks_within[path] += path.blocks
         blocks_within[path.parent] += blocks_within[path]
-        fading = _WRAPPER_FADING if path.is_anonymous and blocks_within[path] == 1 else _FADING
-        steps.append((path, fading if path.is_container and not path.parent.in_article else 1))
+        fading = WRAPPER_FADING if path.is_anonymous and blocks_within[path] == 1 else FADING
+        fading = fading if path.is_container and path.parent not in hints.in_article else 1
+        steps.append((path, OUTSIDE_ARTICLE if path in hints.declared else fading, fading * hints.step[path]))
     return steps
 
 
-def _smoothed(steps: Sequence[tuple[TagPath, float]], ratios: Mapping[TagPath, float]) -> Mapping[TagPath, float]:
-    """Each path's largest ratio, its own or another's after fading, as a share of the page's largest."""
-    largest = max(ratios.values(), default=0) or 1
-    smoothed = defaultdict(float, {path: ratio / largest for path, ratio in ratios.items()})
-    for path, fading in steps:
-        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * fading)
-    for path, fading in reversed(steps):
-        smoothed[path] = max(smoothed[path], smoothed[path.parent] * fading)
+def _smoothed(steps: _Steps, ratios: Mapping[TagPath, float]) -> Mapping[TagPath, float]:
+    """Each path's largest ratio: its own, or another's after fading."""
+    smoothed = defaultdict(float, ratios)
+    for path, outwards, _ in steps:
+        smoothed[path.parent] = max(smoothed[path.parent], smoothed[path] * outwards)
+    for path, _, inwards in reversed(steps):
+        smoothed[path] = max(smoothed[path], smoothed[path.parent] * inwards)
     return smoothed
+
+
+def _placement(paths: Sequence[TagPath], steps: _Steps, hints: Hints) -> Mapping[TagPath, float]:
+    """The weight of each path's place: 1 beside a headline and on a page without one, and less further off."""
+    if not hints.headlines:
+        return dict.fromkeys(paths, 1.0)
+    nearness = _smoothed(steps, dict.fromkeys(hints.headlines, 1.0))
+
+    def weight(path: TagPath) -> float:
+        is_scrap = path.is_container and nearness[path] < FADING
+        return max(nearness[path], _FAR_AWAY) * (path.prose / (path.prose + _SCRAP_CHARACTERS) if is_scrap else 1)
+
+    return {path: weight(path) for path in paths}
+
+
+def _leeway(path: TagPath, hints: Hints) -> float:
+    """A headline may stand one container further off. Links count against a path, but not in an article's prose."""
+    if path.tag == "h1":
+        return 1 / FADING
+    links = path.link_characters / path.characters
+    if path in hints.in_article:
+        links = links**3 if path.tag == "li" or path.is_container else 0
+    return (1 - LINK_PENALTY * links) * hints.own_text_weight(path)

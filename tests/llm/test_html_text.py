@@ -1,9 +1,14 @@
 """Main text from made-up pages, with and without markup that says what is what."""
 
+import random
+from math import sqrt
+from os.path import commonprefix
+
 import pytest
+from pyspark.sql import functions as F
 
-from billrelay.llm.html_text import content_blocks
-from tests.llm.support import results
+from billrelay.llm.html_text import FADING, LINK_PENALTY, MARK_WORTH, content_blocks
+from tests.llm.support import documents, made_up_words, results
 
 FIRST = "The ferry left at dawn, as it always did, and the gulls, being gulls, followed it. Nobody on board minded."
 SECOND = "By noon, with the coast gone, the cook had run out of onions, patience and jokes. Lunch was quiet, but hot."
@@ -102,10 +107,45 @@ PAGES = {
         '<section id="social-links"><p>Follow us.</p></section></article>',
         [*STORY_BLOCKS, "Social life on board", "Cards."],
     ),
-    "nameless comments as articles inside the article": (
-        f"<article><h1>Ferry</h1>{STORY}<section><article>{CHATTER}</article><article>Nice.</article></section>",
+    "comments as articles inside the article": (
+        f'<article><h1>Ferry</h1>{STORY}<section><article class="comment">{CHATTER}</article></section>'
+        '<section id="comments"><article>Nice.</article></section>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    **{
+        f"a live blog after {length} paragraphs": (
+            f"<article><h1>Live</h1>{f'<p>{FIRST}</p>' * length}<article><p>Goal.</p></article><article>{SECOND}",
+            ["Live", *[FIRST] * length, "Goal.", SECOND],
+        )
+        for length in (0, 9)
+    },
+    **{
+        f"a short article with an {title} in a wrapper that is named after the sidebar": (
+            f'<div class="content-sidebar-wrap"><article><{title}>Ferry</{title}><p>It left.</p></article>'
+            f'<div class="sidebar">{CHATTER}</div></div><div>Made by nobody.</div>',
+            ["Ferry", "It left."],
+        )
+        for title in ("h1", "h2")
+    },
+    "inline elements with the names of furniture": (
+        '<article><p>Closed at <span class="share-price">$41.20</span>.</p>'
+        '<p>See <a class="related-link" href="x">the report</a> now.</p></article>',
+        ["Closed at $41.20.", "See the report now."],
+    ),
+    "sections whose ids have everyday words": (
+        f'<article>{STORY}<section id="side-effects"><h2>Side effects</h2><p>Nausea.</p></section>'
+        '<section id="social-impact"><p>Few spoke at dinner.</p></section></article>',
+        [*STORY_BLOCKS, "Side effects", "Nausea.", "Few spoke at dinner."],
+    ),
+    "an article that is open for comments and has no headline": (
+        f'<article class="post comments-open"><h2>Ferry</h2>{STORY}</article><div>Made by nobody.</div>',
         ["Ferry", *STORY_BLOCKS],
     ),
+    "a lead in the article's own header": (
+        f"<article><header><h1>Ferry</h1><p>A crossing without onions.</p></header>{STORY * 20}</article>",
+        ["Ferry", "A crossing without onions.", *STORY_BLOCKS * 20],
+    ),
+    "a page-wide form around a nameless box": (f"<form><div>{STORY}</div></form><footer>Bye.</footer>", STORY_BLOCKS),
     "an article whose body is an article again": (
         f"<article><h1>Ferry</h1><article>{STORY}</article></article>",
         ["Ferry", *STORY_BLOCKS],
@@ -140,3 +180,54 @@ def test_main_text(extracted, case):
 
 def test_an_empty_table(spark):
     assert results(spark, [], content_blocks("text")) == []
+
+
+def test_other_columns_play_no_part(spark):
+    pages = documents(spark, [STORY] * 2).withColumns({"html": F.lit("<p>Other</p>"), "blocks": F.lit(1)})
+    assert [row[0] for row in pages.select(content_blocks("text")).collect()] == [STORY_BLOCKS] * 2
+
+
+def test_nothing_but_the_threshold_removes_visible_text(spark):
+    page = f'<nav><a href="x">Home</a></nav><div class="ad">Buy</div><article>{STORY}</article><form>Find</form>'
+    assert results(spark, [page], content_blocks("text", threshold=0)) == [["Home", "Buy", *STORY_BLOCKS, "Find"]]
+
+
+def random_page(chance, path=()):
+    """Boxes whose classes say nothing, and their blocks as path, text and whether they are links."""
+    html, blocks = "", []
+    for _ in range(chance.randint(1, 4)):
+        if len(path) < 3 and chance.random() < 0.6:
+            name = chance.choice("xyz")
+            inner, its_blocks = random_page(chance, (*path, name))
+            html, blocks = f'{html}<div class="{name}">{inner}</div>', blocks + its_blocks
+        else:
+            tag, is_link = chance.choice(("p", "h2")), chance.random() < 0.2
+            text = chance.choice((" ", ", ")).join(made_up_words(chance, chance.choice((1, 8, 40))))
+            html += f"<{tag}>{f'<a href=x>{text}</a>' if is_link else text}</{tag}>"
+            blocks.append(((*path, tag), text, is_link))
+    return html, blocks
+
+
+def plain_ratios(blocks):
+    """Aggregate per path, smooth by comparing every path with every other, fuse and threshold."""
+    text, marks, links = {}, {}, {}
+    for path in {path for path, _, _ in blocks}:
+        own = [(words, is_link) for its_path, words, is_link in blocks if its_path == path]
+        links[path] = sum(len(words) * is_link for words, is_link in own) / sum(len(words) for words, _ in own)
+        text[path] = sum(len(words) for words, _ in own) * (1 - links[path]) / sqrt(len(own))
+        marks[path] = sum(words.count(",") for words, _ in own) * (1 - links[path]) / sqrt(len(own))
+
+    def smoothed(ratios, path):
+        apart = {other: len(path) + len(other) - 2 - 2 * len(commonprefix([path[:-1], other[:-1]])) for other in ratios}
+        return max(ratios[other] * FADING**boxes for other, boxes in apart.items())
+
+    fused = {path: smoothed(text, path) + MARK_WORTH * smoothed(marks, path) for path in text}
+    kept = {path for path in fused if fused[path] * (1 - LINK_PENALTY * links[path]) >= max(1, *fused.values()) / 2}
+    return [words for path, words, _ in blocks if path in kept]
+
+
+def test_a_plain_version_of_the_ratios_agrees(spark):
+    pages, blocks = zip(*(random_page(random.Random(seed)) for seed in range(300)))
+    expected = list(map(plain_ratios, blocks))
+    assert 0.2 < sum(map(len, expected)) / sum(map(len, blocks)) < 0.8
+    assert results(spark, pages, content_blocks("text")) == expected
