@@ -1,8 +1,8 @@
-"""A weighted grammar of abusive clauses, composed of six transducers over word classes.
+"""A weighted grammar of abusive clauses, composed of seven transducers over word classes.
 
 The speaker machine tells what writers say of themselves from what they predict or report of others.
-The insult and threat machines recognise abuse. The target machine raises the weight of an insult that is aimed
-at someone, and the negation and reported-speech machines lower the weight of abuse that is denied or quoted.
+The insult, command and threat machines recognise abuse. The target machine raises the weight of an insult that is
+aimed at someone, and the negation and reported-speech machines lower the weight of abuse that is denied or quoted.
 Every machine starts afresh at the end of a clause, except inside a quotation.
 """
 
@@ -12,35 +12,40 @@ from billrelay.llm.transducers import Arc, Transducer
 
 WORD, STOP, PAUSE, QUOTE = "word", "stop", "pause", "quote"
 INSULT, INTENSIFIER, INTENT, VIOLENCE = "insult", "intensifier", "intent", "violence"
-SPEAKER, FUTURE, TARGET, NEGATION, REPORT = _CONTEXT = ("speaker", "future", "target", "negation", "report")
+EVERYDAY_NOUN, URGING, SELF, POSSESSIVE, LINK = "everyday noun", "urging", "self", "possessive", "link"
+SPEAKER, FUTURE, TARGET, NEGATION, REPORT = "speaker", "future", "target", "negation", "report"
 #: The symbols that the grammar writes where it has matched.
-ABUSE, AIMED_ABUSE, THREAT = FINDINGS = ("abuse", "aimed abuse", "threat")
-
-ALPHABET = (WORD, STOP, PAUSE, QUOTE, INSULT, INTENSIFIER, INTENT, VIOLENCE, *_CONTEXT, *FINDINGS)
+ABUSE, AIMED_ABUSE, THREAT, POSSIBLE_ABUSE = FINDINGS = ("abuse", "aimed abuse", "threat", "possible abuse")
 
 # The tokens of each class, in English, German, French and Spanish.
 _TOKENS = {
     STOP: ". ! ? ;",
     PAUSE: ", : but aber sondern mais pero sino",
     QUOTE: '" “ ” „ « »',
-    INSULT: """asshole bastard bitch clown cretin disgusting dumb dumbass fool idiot idiots imbecile jerk loser losers
-        moron morons pathetic scum scumbag stupid trash vermin worthless
+    INSULT: """asshole bastard bitch cretin disgusting dumb dumbass fool idiot idiots imbecile jerk loser losers
+        moron morons pathetic scum scumbag stupid worthless
         abschaum arschloch dummkopf trottel vollidiot
         abruti connard crétin imbécile salaud
         escoria estúpido gilipollas idiota imbécil""",
+    EVERYDAY_NOUN: "clown garbage trash vermin müll ordure basura payaso",
     INTENSIFIER: "absolute bloody complete damn fucking total utter verdammter espèce maldito pedazo",
     SPEAKER: "i i'm we we're ich wir je j'ai",
     FUTURE: "will going werden",
     INTENT: "i'll we'll gonna werde vais allons voy vamos",
     VIOLENCE: """beat hurt kill murder shoot stab strangle
         erschießen töten umbringen frapper tuer golpear matar""",
-    TARGET: "you you're your yourself du dich dir euch tu toi te vous eres usted",
+    TARGET: "you you're du dich dir euch tu toi te vous eres usted",
+    SELF: "yourself yourselves",
+    POSSESSIVE: "your",
+    LINK: "are were a an such so bist seid ein eine es êtes un une una",
+    URGING: "go just please should",
     NEGATION: """not never no nobody isn't aren't wasn't don't won't wouldn't
         nicht nie kein keine pas jamais nunca""",
     REPORT: """said says wrote called shouted yelled claimed quoted
         sagte schrieb nannte dit écrit traité dijo escribió llamó""",
 }
 TOKEN_CLASSES = {token: symbol for symbol, tokens in _TOKENS.items() for token in tokens.split()}
+ALPHABET = (WORD, *_TOKENS, *FINDINGS)
 
 #: For how many tokens a word colours what follows it.
 _REACH = 4
@@ -57,16 +62,26 @@ def _speaker(left: int, symbol: str) -> Arc:
         return 0, INTENT, 1.0
     if symbol == REPORT and left == _REACH:
         return 0, WORD, 1.0
-    return _countdown(left, symbol, SPEAKER) if symbol in (SPEAKER, WORD, INTENSIFIER, NEGATION) else 0, symbol, 1.0
+    goes_on = symbol in (SPEAKER, WORD, LINK, URGING, INTENSIFIER, NEGATION)
+    return _countdown(left, symbol, SPEAKER) if goes_on else 0, symbol, 1.0
 
 
 def _insult(intensified: bool, symbol: str) -> Arc:
     """An insult is abuse, and more so straight after an intensifier or another insult."""
-    if symbol == INSULT:
-        return True, ABUSE, _INTENSIFIED if intensified else 1.0
+    if symbol in (INSULT, EVERYDAY_NOUN):
+        return symbol == INSULT, ABUSE if symbol == INSULT else POSSIBLE_ABUSE, _INTENSIFIED if intensified else 1.0
     return symbol == INTENSIFIER, symbol, 1.0
 
 
+def _command(state: str, symbol: str) -> Arc:
+    """A verb of violence that opens a clause, or is urged, and that takes "yourself" is a threat."""
+    if symbol == SELF:
+        return ("inside", THREAT, _THREATENED) if state == "commanding" else ("inside", TARGET, 1.0)
+    if symbol == VIOLENCE and state == "opening":
+        return "commanding", symbol, 1.0
+    return "opening" if symbol in (STOP, PAUSE, QUOTE, URGING) else "inside", symbol, 1.0
+
+
 def _threat(state: tuple[int, str | None], symbol: str) -> Arc:
     """A threat is an intent, followed by a verb of violence and a target in either order."""
     left, seen = state
@@ -76,18 +91,23 @@ def _threat(state: tuple[int, str | None], symbol: str) -> Arc:
     return (left, seen if left else None), symbol, 1.0
 
 
-def _target(left: int, symbol: str) -> Arc:
-    """Abuse soon after a word for the reader is aimed at them."""
-    if left and symbol == ABUSE:
-        return left, AIMED_ABUSE, _AIMED
-    return _countdown(left, symbol, TARGET), symbol, 1.0
+def _target(state: tuple[int, bool], symbol: str) -> Arc:
+    """Abuse soon after a word for the reader is aimed at them. An everyday noun must be what they are called."""
+    left, is_called = state
+    if (left and symbol == ABUSE) or (is_called and symbol == POSSIBLE_ABUSE):
+        return state, AIMED_ABUSE, _AIMED
+    left = _REACH if symbol == POSSESSIVE else _countdown(left, symbol, TARGET)
+    return (left, symbol == TARGET or (is_called and symbol in (LINK, INTENSIFIER, NEGATION))), symbol, 1.0
 
 
-def _negation(left: int, symbol: str) -> Arc:
-    """A negation denies what follows it closely, up to the next comma or "but"."""
-    if left and symbol in FINDINGS:
-        return left, symbol, _DENIED
-    return 0 if symbol == PAUSE else _countdown(left, symbol, NEGATION), symbol, 1.0
+def _negation(state: tuple[int, bool], symbol: str) -> Arc:
+    """A negation denies what follows it closely, up to the next comma or "but". It cannot deny calling a name."""
+    left, addressing = state
+    if left and symbol in FINDINGS and not (addressing and symbol == AIMED_ABUSE):
+        return (left, False), symbol, _DENIED
+    left = 0 if symbol == PAUSE else left if symbol == LINK else _countdown(left, symbol, NEGATION)
+    addressing = symbol == TARGET or (addressing and symbol in (INTENSIFIER, AIMED_ABUSE))
+    return (left, bool(left) and addressing), symbol, 1.0
 
 
 def _reported_speech(voice: str, symbol: str) -> Arc:
@@ -102,14 +122,18 @@ def _reported_speech(voice: str, symbol: str) -> Arc:
     return changes.get((voice, symbol), voice), symbol, weight
 
 
+#: Each machine's first state and its step, in the order in which they read each other's output.
+MACHINES = (
+    (0, _speaker),
+    (False, _insult),
+    ("opening", _command),
+    ((0, None), _threat),
+    ((0, False), _target),
+    ((0, False), _negation),
+    ("own", _reported_speech),
+)
+
+
 def abuse_grammar() -> Transducer:
-    """The six machines composed into one."""
-    machines = (
-        (0, _speaker),
-        (False, _insult),
-        ((0, None), _threat),
-        (0, _target),
-        (0, _negation),
-        ("own", _reported_speech),
-    )
-    return reduce(Transducer.then, (Transducer.explore(ALPHABET, start, step) for start, step in machines))
+    """The seven machines composed into one."""
+    return reduce(Transducer.then, (Transducer.explore(ALPHABET, start, step) for start, step in MACHINES))

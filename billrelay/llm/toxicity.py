@@ -1,9 +1,13 @@
 """Scoring documents for toxicity by the clauses that a weighted finite-state grammar matches.
 
-A *cue* is an insulting or violent word, or a word beginning (written ``stem*``), and has a weight. Every line
+A *cue* is an insulting or violent word, or a word beginning (written ``stem*``), and has a weight. Every clause
 that has a cue runs through ``abuse_grammar``. Each match weighs its cue's weight times that of the grammar's
 arc, so "you are an idiot" outweighs "she said he was no idiot". A clause weighs what its matches do, and the
-document's score is a logistic function of its clauses' weights and its length.
+document's score is a logistic function of its clauses' weights and its length. A line break is a space, so
+wrapping a text anew changes nothing; an empty line ends a clause and a quotation.
+
+An everyday noun such as "trash" or "clown" is abuse if someone is called it. Elsewhere it counts only as far as
+the text is abusive anyway.
 
 The built-in cues work without any labels. :func:`fit` finds further cues in labelled documents, in any
 language, and learns all cue weights through the grammar. Scoring shuffles nothing.
@@ -11,7 +15,7 @@ language, and learns all cue weights through the grammar. Scoring shuffles nothi
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
 from math import log1p, tanh
@@ -19,18 +23,33 @@ from math import log1p, tanh
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billrelay.llm.abuse_grammar import FINDINGS, INSULT, STOP, THREAT, TOKEN_CLASSES, VIOLENCE, WORD, abuse_grammar
-from billrelay.llm.batches import map_texts, text_slices, whole_text
+from billrelay.llm.abuse_grammar import (
+    EVERYDAY_NOUN,
+    FINDINGS,
+    INSULT,
+    POSSIBLE_ABUSE,
+    STOP,
+    THREAT,
+    TOKEN_CLASSES,
+    VIOLENCE,
+    WORD,
+    abuse_grammar,
+)
+from billrelay.llm.batches import BatchFunction, map_texts, text_slices, whole_text
 from billrelay.llm.transducers import Transducer
 from billrelay.runtime import broadcast_if_few, materialized
 
 ASSESSMENT_TYPE = "struct<score: double, clauses: array<struct<start: int, end: int, kind: string, weight: double>>>"
+_EVIDENCE_TYPE = "struct<length_term: double, cues: array<int>, amounts: array<double>>"
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]{1,2}\b)?")
 _TOKEN = re.compile(rf"{_WORD.pattern}|[.!?;,:\"“”„«»]")
+_CLAUSE = re.compile(r"[^.!?;]+[.!?;]?")
+_QUOTE = re.compile("[\"“”„«»]")
+_PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n|\Z")
 _STEM_LENGTHS = range(4, 9)
 _BUILT_IN_WEIGHT, _BUILT_IN_BIAS = 2.5, -4.0
 _USUAL_LENGTH, _GREAT_LENGTH = 1_000, 10_000
@@ -42,7 +61,8 @@ _SWEEPS = 40
 
 
 def _built_in_weights() -> dict[str, float]:
-    return {word: _BUILT_IN_WEIGHT for word, symbol in TOKEN_CLASSES.items() if symbol in (INSULT, VIOLENCE)}
+    cue_classes = (INSULT, EVERYDAY_NOUN, VIOLENCE)
+    return {word: _BUILT_IN_WEIGHT for word, symbol in TOKEN_CLASSES.items() if symbol in cue_classes}
 
 
 @dataclass(frozen=True)
@@ -66,8 +86,14 @@ def assess(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(assess(text_col, model)["score"] < threshold)
+    """The rows that score below ``threshold`` or have no abusive clause at all, with all their columns."""
+    grammar = abuse_grammar()
+
+    def start_task() -> BatchFunction:
+        reader = _Reader(grammar, model)
+        return lambda texts: [found["score"] < threshold or not found["clauses"] for found in reader.assess(texts)]
+
+    return docs.where(map_texts(text_col, start_task, "boolean"))
 
 
 def fit(
@@ -78,12 +104,11 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
     max_documents: int = 20_000,
-    max_cues: int = 1_000,
 ) -> ToxicityModel:
     """Learn cues and weights from the texts of labelled documents; label 1 is toxic and 0 is not.
 
-    The sample is bounded: at most ``max_documents`` documents, chosen by a hash of the id, and ``max_cues``
-    candidates besides the built-in cues. Only the sample's matches are collected, never its texts.
+    The sample is bounded: at most ``max_documents`` documents, chosen by a hash of the id. Every word and stem
+    that leans to its toxic documents is a candidate cue. Only the sample's matches are collected, never its texts.
 
     Rows with a null id, text or label are not used. An id or a text that is repeated counts once, as toxic if
     any of its labels is. If the sample lacks either class, the result is the built-in model.
@@ -109,12 +134,12 @@ def fit(
         documents, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
         if not toxic or toxic == documents:
             return ToxicityModel()
-        candidates = _candidate_cues(sample, toxic / (documents - toxic), max_cues)
+        candidates = _candidate_cues(sample, toxic / (documents - toxic))
         start = ToxicityModel(dict.fromkeys(candidates, 0.0) | _built_in_weights())
         grammar = abuse_grammar()
-        evidence = map_texts("text", lambda: _Reader(grammar, start).evidence, "map<string, double>")
-        columns = [F.xxhash64("text").alias("key"), F.length("text").alias("length"), evidence.alias("evidence")]
-        return _regress(sorted(sample.select("toxic", *columns).collect(), key=lambda row: row.key), start)
+        evidence = map_texts("text", lambda: _Reader(grammar, start).evidence, _EVIDENCE_TYPE)
+        found = sample.select(F.xxhash64("text").alias("key"), "toxic", evidence.alias("found"))
+        return _regress(found.select("key", "toxic", "found.*").toArrow().sort_by("key"), start)
 
 
 def _cues_of(word: str) -> list[str]:
@@ -122,8 +147,8 @@ def _cues_of(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length < len(word))]
 
 
-def _candidate_cues(sample: DataFrame, odds: float, max_cues: int) -> list[str]:
-    """The words and stems that lean most clearly to the toxic documents of the sample."""
+def _candidate_cues(sample: DataFrame, odds: float) -> list[str]:
+    """The words and stems that lean to the toxic documents of the sample, the clearest first."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,21 +171,20 @@ def _candidate_cues(sample: DataFrame, odds: float, max_cues: int) -> list[str]:
         .where((toxic >= _FEWEST_TOXIC_DOCUMENTS) & (toxic >= _LEAST_ODDS_RATIO * odds * clean))
         .orderBy(F.desc((toxic - share * F.col("all")) / F.sqrt("all")), "cue")
     )
-    return [row.cue for row in leaning.limit(max_cues).collect()]
+    return [row.cue for row in leaning.select("cue").collect()]
 
 
-def _regress(rows: Sequence[Row], start: ToxicityModel) -> ToxicityModel:
+def _regress(rows: pa.Table, start: ToxicityModel) -> ToxicityModel:
     """Logistic regression by coordinate descent. Cue weights stay non-negative, and are pulled towards ``start``.
 
     A new cue has a price that one occurrence cannot pay, so a word that merely stands in toxic documents gets none.
     """
-    uses: dict[str, list[tuple[int, float]]] = {}
-    for number, row in enumerate(rows):
-        for cue, amount in row.evidence.items():
-            uses.setdefault(cue, []).append((number, amount))
-    columns = {cue: tuple(map(np.array, zip(*uses[cue]))) for cue in start.weights if cue in uses}
-    labels, everyone = np.array([row.toxic for row in rows]), np.arange(len(rows))
-    lengths = np.array([_length_term(row.length) for row in rows])
+    cues = rows["cues"].combine_chunks()
+    numbers, holders = cues.flatten().to_numpy(), cues.value_parent_indices().to_numpy()
+    all_amounts, order = rows["amounts"].combine_chunks().flatten().to_numpy(), np.argsort(numbers, kind="stable")
+    uses = np.split(order, np.searchsorted(numbers[order], np.arange(1, len(start.weights))))
+    columns = {cue: (holders[own], all_amounts[own]) for cue, own in zip(start.weights, uses) if len(own)}
+    labels, lengths, everyone = rows["toxic"].to_numpy(), rows["length_term"].to_numpy(), np.arange(len(rows))
     log_odds = np.full(len(rows), start.bias)
     for cue, (documents, amounts) in columns.items():
         log_odds[documents] += start.weights[cue] * amounts
@@ -177,16 +201,21 @@ def _regress(rows: Sequence[Row], start: ToxicityModel) -> ToxicityModel:
     weights, bias, length_weight = dict(start.weights), start.bias, 0.0
     for sweep in range(_SWEEPS):
         longest_step = 4 / (4 + sweep)
-        for cue, column in columns.items():
-            prior = start.weights[cue]
-            weights[cue] = improve(weights[cue], column, prior, (0, np.inf), 0.0 if prior else _COST_OF_NEW_CUE)
+        # Most candidates have no weight and cannot pay their price, which one product shows for all of them.
+        unexplained = labels - 0.5 - 0.5 * np.tanh(log_odds / 2)
+        gains = np.bincount(numbers, all_amounts * unexplained[holders], len(weights))
+        for (cue, prior), gain in zip(start.weights.items(), gains.tolist()):
+            if cue in columns and (prior or weights[cue] or gain > _COST_OF_NEW_CUE):
+                price = 0.0 if prior else _COST_OF_NEW_CUE
+                weights[cue] = improve(weights[cue], columns[cue], prior, (0, np.inf), price)
         bias = improve(bias, (everyone, np.ones(len(rows))), start.bias, (-np.inf, np.inf))
         length_weight = improve(length_weight, (everyone, lengths), 0.0, (0, 1))
     return ToxicityModel({cue: weight for cue, weight in weights.items() if weight > 0}, bias, length_weight)
 
 
-def _length_term(characters: int) -> float:
+def _length_term(text: str) -> float:
     """Long texts meet ambiguous cues by chance, so length lowers the odds; but padding must not hide abuse."""
+    characters = len(text) - sum(map(text.count, " \t\r\n"))
     return -log1p(min(characters, _GREAT_LENGTH) / _USUAL_LENGTH)
 
 
@@ -201,6 +230,7 @@ class _Reader:
     def __init__(self, grammar: Transducer, model: ToxicityModel) -> None:
         self._grammar, self._model = grammar, model
         self._classify = lru_cache(maxsize=1 << 18)(self._class_and_cues)
+        self._numbers = {cue: number for number, cue in enumerate(model.weights)}
         self._spotter = ahocorasick.Automaton()
         for cue in model.weights:
             self._spotter.add_word(cue.rstrip("*"), len(cue.rstrip("*")))
@@ -214,19 +244,19 @@ class _Reader:
                 weighed = [(factor * sum(map(model.weights.get, cues)), kind) for kind, factor, cues in matches]
                 weight = sum(weight for weight, _ in weighed)
                 clauses.append({"start": start, "end": end, "kind": max(weighed)[1], "weight": weight})
-            log_odds = model.bias + model.length_weight * _length_term(len(text)) + sum(c["weight"] for c in clauses)
+            log_odds = model.bias + model.length_weight * _length_term(text) + sum(c["weight"] for c in clauses)
             results.append({"score": 0.5 + 0.5 * tanh(log_odds / 2), "clauses": clauses})
         return results
 
-    def evidence(self, texts: pa.Array) -> list[dict[str, float]]:
-        """For each text and cue, the grammar's weights of the matches that the cue is in."""
+    def evidence(self, texts: pa.Array) -> list[tuple]:
+        """For each text: its length term, its cues by number, and the grammar's weights of each one's matches."""
         results = []
         for text in texts.to_pylist():
             amounts = Counter()
             for _, _, matches in self._clauses(text):
                 for _, factor, cues in matches:
                     amounts.update(dict.fromkeys(cues, factor))
-            results.append(dict(amounts))
+            results.append((_length_term(text), list(map(self._numbers.get, amounts)), list(amounts.values())))
         return results
 
     def _class_and_cues(self, token: str) -> tuple[str, list[str]]:
@@ -234,21 +264,26 @@ class _Reader:
         cues = [cue for cue in ([token] if known else _cues_of(token)) if cue in self._model.weights]
         return TOKEN_CLASSES.get(token, INSULT if cues else WORD), cues
 
-    def _has_cue(self, line: str) -> bool:
+    def _has_cue(self, text: str) -> bool:
         """Whether some word may begin with a cue. Without one, the grammar has nothing to weigh."""
-        places = self._spotter.iter(line) if self._model.weights else ()
-        return any(last < length or not line[last - length].isalpha() for last, length in places)
+        places = self._spotter.iter(text) if self._model.weights else ()
+        return any(last < length or not text[last - length].isalpha() for last, length in places)
 
     def _clauses(self, text: str) -> Iterator[tuple[int, int, list[tuple[str, float, list[str]]]]]:
         """The start, end and matches of each matched clause. A match has a kind, a weight and its word's cues."""
-        offset = 0
-        for line in _folded(text).split("\n"):
-            if self._has_cue(line):
-                yield from ((offset + start, offset + end, found) for start, end, found in self._clauses_of_line(line))
-            offset += len(line) + 1
-
-    def _clauses_of_line(self, line: str) -> Iterator[tuple[int, int, list]]:
-        tokens = list(_TOKEN.finditer(line))
+        text, start, clauses = _folded(text), 0, []
+        for paragraph_end in _PARAGRAPH_END.finditer(text) if self._has_cue(text) else ():
+            # A clause without a cue or a quotation mark leaves the grammar as it found it.
+            own = _CLAUSE.finditer(text, start, paragraph_end.start())
+            telling = (clause for clause in own if self._has_cue(clause[0]) or _QUOTE.search(clause[0]))
+            clauses += self._matched([token for clause in telling for token in _TOKEN.finditer(text, *clause.span())])
+            start = paragraph_end.end()
+        sure = [factor for _, _, matches in clauses for kind, factor, _ in matches if kind != POSSIBLE_ABUSE]
+        shares = dict.fromkeys(FINDINGS, 1.0) | {POSSIBLE_ABUSE: min(1.0, max(sure, default=0.0))}
+        for start, end, matches in clauses if sure else ():
+            yield start, end, [(kind, factor * shares[kind], cues) for kind, factor, cues in matches]
+
+    def _matched(self, tokens: list[re.Match]) -> Iterator[tuple[int, int, list]]:
         classes = [self._classify(token[0]) for token in tokens]
         written = self._grammar.run(symbol for symbol, _ in classes)
         start, matches, violence = None, [], []

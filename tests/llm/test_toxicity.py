@@ -1,11 +1,14 @@
 """The grammar weighs clauses by their context, and cues are learned from labels. All texts are made up."""
 
 import random
-from math import prod
+import re
+import textwrap
+from math import exp, prod
 
 import pytest
 from pyspark.sql import functions as F
 
+from billrelay.llm.abuse_grammar import FINDINGS, MACHINES, POSSIBLE_ABUSE, TOKEN_CLASSES, WORD
 from billrelay.llm.toxicity import ToxicityModel, assess, drop_toxic, fit
 from billrelay.llm.transducers import Transducer
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, made_up_words, results
@@ -24,6 +27,19 @@ SENTENCES = {
     "I am really going to hurt you.": True,
     "Wir werden euch umbringen.": True,
     "I said you are an idiot.": True,
+    "I will\nkill you.": True,
+    "No you idiot.": True,
+    "Kill yourself.": True,
+    "You should just kill yourself": True,
+    "You are such a clown.": True,
+    'She said "hello\n\nYou idiot.': True,
+    "Put your trash in the bin.": False,
+    "The clown juggled. Children love the clown.": False,
+    "Can you take the trash out?": False,
+    "Please don't hurt yourself.": False,
+    "You might hurt yourself.": False,
+    "I don't think you are an idiot.": False,
+    "I will\n\nkill you.": False,
     "Smoking will kill you.": False,
     "I am sorry, this is going to hurt you a little.": False,
     "I am not going to hurt you.": False,
@@ -52,6 +68,32 @@ def test_clauses_are_reported_with_their_place_however_long_the_text(spark):
     ]
 
 
+def plain_score(text):
+    """Take all words of a one-paragraph text through each machine's rules in turn, and weigh every finding alike."""
+    symbols = [TOKEN_CLASSES.get(token, WORD) for token in re.findall(r"[\w']+|\S", text.lower())]
+    factors = [1.0] * len(symbols)
+    for state, step in MACHINES:
+        for place, symbol in enumerate(symbols):
+            state, symbols[place], weight = step(state, symbol)
+            factors[place] *= weight
+    sure = [factor for symbol, factor in zip(symbols, factors) if symbol in FINDINGS and symbol != POSSIBLE_ABUSE]
+    possible = sum(factor for symbol, factor in zip(symbols, factors) if symbol == POSSIBLE_ABUSE)
+    return 1 / (1 + exp(4 - 2.5 * (sum(sure) + possible * min(1, max(sure, default=0)))))
+
+
+def test_a_plain_scorer_agrees_however_the_lines_are_wrapped(spark):
+    chance = random.Random(13)
+    words = """I will you are a not no said kill yourself idiot clown total your go boat sea wind . . , " """.split()
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 30))) for _ in range(1500)]
+    scores = [row.score for row in results(spark, texts, assess("text", ToxicityModel()))]
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+    assert 300 < sum(score >= 0.3 for score in scores) < 1200
+
+    by_length = assess("text", ToxicityModel(length_weight=1.0))["score"]
+    wrapped = [textwrap.fill(text, 12, subsequent_indent="  ") for text in texts]
+    assert results(spark, wrapped, by_length) == results(spark, texts, by_length)
+
+
 def test_a_composition_does_what_its_machines_do_in_turn():
     chance, alphabet = random.Random(9), "abc"
 
@@ -102,3 +144,8 @@ def test_odd_rows_are_scored_and_kept(spark):
     assert bag(drop_toxic(docs, ToxicityModel())) == bag(docs.where("text IS DISTINCT FROM 'You idiot.'"))
     assert all(0 < row.score < 0.1 for row in results(spark, [None, ""], assess("text", ToxicityModel({}))))
     assert drop_toxic(documents(spark, []), ToxicityModel()).collect() == []
+
+
+def test_a_text_without_an_abusive_clause_stays_however_high_the_bias(spark):
+    docs = documents(spark, [None, "", "Fine.", "Idiot."])
+    assert bag(drop_toxic(docs, ToxicityModel(bias=0.0)), "doc_id") == {(0,): 1, (1,): 1, (2,): 1}
