@@ -9,23 +9,31 @@ its q-grams, and they lie on k + 1 neighbouring diagonals. So shared q-grams are
 that overlap by k, and only windows that reach the bound in a band are aligned, inside that band. No leak is
 missed. After Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches" (2006).
 
-The corpus is never shuffled: the benchmark goes to the documents, in blocks of a checked size.
+The benchmark goes to the documents, in blocks of a checked size. With one block the corpus is not shuffled. With
+more, only what each block finds is stored, and joined to the documents once.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import chain, islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.llm.arrays import distinct, offsets_of, ranges, slices
-from billrelay.llm.batches import map_texts, whole_text
+from billrelay.llm.batches import BatchFunction, map_texts, whole_text
+from billrelay.operators.keyed import splittable_join
 from billrelay.operators.ordered import running_totals
-from billrelay.runtime import Scratch, materialized
+from billrelay.operators.rows import stack
+from billrelay.runtime import Scratch, materialize, materialized
 
 LEAKS_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
+_FINDINGS = ("leaks", "short_items")
 
 #: The most benchmark text that is indexed at once; the index takes about 50 bytes per character.
 BLOCK_CHARS = 4_000_000
@@ -43,7 +51,8 @@ class LeakRule:
     """What counts as a leak. By default about a dozen words of an item, with one character in ten changed.
 
     Windows of ``window`` characters start every ``step`` characters of an item, and the last one ends with it.
-    A shorter item is one window. One of under ``shortest`` characters occurs by chance, and is no evidence.
+    A shorter item is one window. One of under ``shortest`` characters also occurs by chance. It is matched
+    exactly, and reported apart from the leaks.
     """
 
     q: int = 8
@@ -71,29 +80,32 @@ def mark_leaks(
     rule: LeakRule = LeakRule(),
     *,
     text_col: str = "text",
-    into: str = "leaks",
+    into: Sequence[str] = _FINDINGS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """Add ``into``: the leaks of each whole text, in order of ``item_id`` and ``start``.
+    """Add the two columns ``into``: each whole text's leaks and its short items, by ``item_id`` and ``start``.
 
     ``benchmark`` has ``item_id`` and ``text``. Matches of one item that overlap are one leak; ``start`` and
-    ``end`` count code points of the original text from 0, and ``edits`` is that of its best window. A benchmark
-    of over ``block_chars`` characters takes one pass over the documents for each such block.
+    ``end`` count code points of the original text from 0, and ``edits`` is that of its best window. A short item
+    is given at the first place where it stands, and not inside a longer word. A benchmark of over ``block_chars``
+    characters takes one pass over the documents for each such block.
 
     A null or empty text has no leaks and, as an item, causes none. Repeated items count once, and a null
-    ``item_id`` is reported as it is. Every row is kept, repeated or not, with all columns but one named ``into``.
+    ``item_id`` is reported as it is. Every row is kept, repeated or not, with all columns but those named in ``into``.
     """
-    marked = docs.select(F.struct("*").alias("row"), F.array().cast(LEAKS_TYPE).alias("leaks"))
-    with Scratch(docs.sparkSession) as scratch:
-        earlier = None
-        for number, items in enumerate(_item_blocks(benchmark, rule, block_chars)):
-            if number:
-                marked = earlier = scratch.keep(marked, instead_of=earlier)
-            marked = marked.withColumn("leaks", F.concat("leaks", _leaks(F.col("row")[text_col], items, rule)))
-        if earlier is not None:
-            scratch.hand_over(earlier)
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != into.lower()]
-    return marked.select(*others, F.sort_array("leaks").alias(into))
+    rows, share = docs.select(F.struct("*").alias("row")), docs.sparkSession.sparkContext.broadcast
+    text = F.col("row")[text_col]
+    with closing(_item_blocks(benchmark, block_chars)) as blocks:
+        first_two = list(islice(blocks, 2))
+        if len(first_two) == 1:
+            marked = rows.withColumn("found", _findings(text, share(first_two[0]), rule))
+        else:
+            keyed = rows.withColumn("text_key", F.unhex(F.sha2(whole_text(text), 256)))
+            found = _findings_by_text(keyed, text, map(share, chain(first_two, blocks)), rule)
+            marked = splittable_join(keyed, found, "text_key", "left")
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in map(str.lower, into)]
+    lists = (F.sort_array(F.coalesce(F.col("found")[kind], F.array().cast(LEAKS_TYPE))) for kind in _FINDINGS)
+    return marked.select(*others, *(found.alias(name) for found, name in zip(lists, into, strict=True)))
 
 
 def drop_contaminated(
@@ -102,35 +114,61 @@ def drop_contaminated(
     rule: LeakRule = LeakRule(),
     *,
     text_col: str = "text",
+    short_items_too: bool = False,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows in which :func:`mark_leaks` finds nothing, unchanged whatever their columns are called."""
+    """The rows in which :func:`mark_leaks` finds no leak, unchanged whatever their columns are called.
+
+    A short item such as "yes" drops a row only with ``short_items_too``.
+    """
     rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    return mark_leaks(rows, benchmark, rule, block_chars=block_chars).where(F.size("leaks") == 0).select("document.*")
+    found = F.size("leaks") + (F.size("short_items") if short_items_too else 0)
+    return mark_leaks(rows, benchmark, rule, block_chars=block_chars).where(found == 0).select("document.*")
 
 
-def _item_blocks(benchmark: DataFrame, rule: LeakRule, block_chars: int) -> Iterator[list[tuple]]:
-    """The items, a block at a time. A block has ``block_chars`` characters at most, plus the rest of one item."""
+def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[dict]:
+    """The ``items``, a block at a time. A block has ``block_chars`` characters at most, plus the rest of one item."""
     items = (
         benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
         .withColumn("size", F.length("text"))
-        .where(F.col("size") >= rule.shortest)
+        .where(F.col("size") > 0)
         .distinct()
     )
     total = items.agg(F.sum("size")).first()[0] or 0
     if total <= block_chars:
-        yield list(map(tuple, items.select("item_id", "text").collect()))
+        yield {"items": list(map(tuple, items.select("item_id", "text").collect()))}
         return
     lane = F.pmod(F.hash("item_id", "text"), F.lit(total // block_chars + 1))
     with materialized(running_totals(items, [], ["item_id", "text"], lane, {"through": "size"})) as laid_out:
         for start in range(0, total, block_chars):
             block = laid_out.where((F.col("through") - F.col("size")).between(start, start + block_chars - 1))
             if rows := block.select("item_id", "text").collect():
-                yield list(map(tuple, rows))
+                yield {"items": list(map(tuple, rows))}
+
+
+def _findings(text: Column, items: Broadcast, rule: LeakRule) -> Column:
+    """A struct of the text's ``leaks`` and ``short_items`` among one block of items."""
+
+    def start_task() -> BatchFunction:
+        # A worker keeps a broadcast value between its tasks, and with it the index that the first one builds.
+        block = items.value
+        block["index"] = block.get("index") or _GramIndex(block["items"], rule)
+        return block["index"].findings
 
+    return map_texts(text, start_task, f"struct<leaks: {LEAKS_TYPE}, short_items: {LEAKS_TYPE}>", _BATCH_BYTES)
 
-def _leaks(text: Column, items: list[tuple], rule: LeakRule) -> Column:
-    return map_texts(text, lambda: _GramIndex(items, rule).leaks, LEAKS_TYPE, _BATCH_BYTES)
+
+def _findings_by_text(rows: DataFrame, text: Column, blocks: Iterator[Broadcast], rule: LeakRule) -> DataFrame:
+    """A stored table of what all blocks have ``found`` in each text that has anything, by its ``text_key``."""
+    with Scratch(rows.sparkSession) as scratch:
+        passes = []
+        for items in blocks:
+            # Exploding keeps the filter from running the search a second time.
+            found = rows.select("text_key", F.inline(F.array(_findings(text, items, rule))))
+            passes.append(scratch.keep(found.where("size(leaks) + size(short_items) > 0").distinct()))
+            items.unpersist()
+        merged = F.struct(*(F.flatten(F.collect_list(kind)).alias(kind) for kind in _FINDINGS))
+        return materialize(stack(passes).groupBy("text_key").agg(merged.alias("found")))
 
 
 def _folding_table() -> np.ndarray:
@@ -143,6 +181,11 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+def _in_one_word(text: str, place: int) -> bool:
+    """Whether a word runs on across a place. In scripts without case, such as Chinese, one may end anywhere."""
+    return all(character.islower() or character.isdigit() for character in text[place - 1 : place + 1])
+
+
 class _FoldedTexts:
     """Texts as one array of folded characters, with gaps between them that no alignment can afford to cross."""
 
@@ -158,6 +201,10 @@ class _FoldedTexts:
         self.ends -= self.symbols[self.ends - 1] == _SPACE
         self.symbols[self.ends] = gap_symbol
 
+    def as_text(self) -> str:
+        """All symbols as one string."""
+        return self.symbols.tobytes().decode("utf-32-le")
+
     def gram_hashes(self, q: int, bits: int) -> np.ndarray:
         """A hash of the q-gram at every place. Grams that collide only add candidates."""
         count = max(0, len(self.symbols) - q + 1)
@@ -204,8 +251,34 @@ class _GramIndex:
         self._window_start = folded.starts[item] + np.minimum(ranges(0 * windows, windows) * rule.step, slack[item])
         self._window_end = self._window_start + np.minimum(lengths[item], rule.window)
 
-    def leaks(self, texts: pa.Array) -> list[list[dict]]:
+        self._short_items, all_items = ahocorasick.Automaton(), folded.as_text()
+        for number in np.flatnonzero((lengths > 0) & ~long_enough).tolist():
+            short = all_items[folded.starts[number] : folded.ends[number]]
+            if short not in self._short_items:
+                self._short_items.add_word(short, (len(short), []))
+            self._short_items.get(short)[1].append(self._item_ids[number])
+        self._short_items.make_automaton()
+
+    def findings(self, texts: pa.Array) -> list[tuple[list[dict], list[dict]]]:
         docs = _FoldedTexts(texts.to_pylist(), self._folding, self._most_edits + 1, _DOCUMENT_GAP)
+        return list(zip(self._leaks(docs), self._exact_matches(docs), strict=True))
+
+    def _exact_matches(self, docs: _FoldedTexts) -> list[list[dict]]:
+        found: list[list[dict]] = [[] for _ in docs.starts]
+        if not len(self._short_items):
+            return found
+        joined = docs.as_text()
+        for own, start, end in zip(found, docs.starts.tolist(), docs.ends.tolist()):
+            seen = set()
+            for last, (length, item_ids) in self._short_items.iter(joined[start:end]):
+                first, stop = start + last + 1 - length, start + last + 1
+                if joined[first:stop] not in seen and not any(_in_one_word(joined, at) for at in (first, stop)):
+                    seen.add(joined[first:stop])
+                    _, (begins,), (ends,) = docs.locate(np.array([first]), np.array([stop]))
+                    own += [{"item_id": item_id, "start": begins, "end": ends, "edits": 0} for item_id in item_ids]
+        return found
+
+    def _leaks(self, docs: _FoldedTexts) -> list[list[dict]]:
         matches = set()
         for bands, windows in self._candidates(docs):
             for first in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
@@ -214,7 +287,7 @@ class _GramIndex:
                     text, starts, ends = docs.locate(starts, ends)
                     matches.update(zip(*(x.tolist() for x in (text, self._window_item[window], starts, ends, edits))))
 
-        leaks: list[list[dict]] = [[] for _ in range(len(texts))]
+        leaks: list[list[dict]] = [[] for _ in docs.starts]
         current, leak = None, {}
         for text, item, start, end, edits in sorted(matches):
             if (text, item) == current and start <= leak["end"]:

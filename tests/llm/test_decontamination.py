@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billrelay.llm.decontamination import LeakRule, drop_contaminated, mark_leaks
+from billrelay.runtime import Scratch
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, edit_distances, made_up_words, with_typos
 from tests.support import bag
 
@@ -73,6 +74,29 @@ def test_a_repetitive_text_with_millions_of_shared_grams_is_one_leak(spark):
     assert [(leak.start, leak.end) for leak in row.leaks] == [(0, 40_000)]
 
 
+def test_short_items_are_reported_apart_where_they_stand_exactly(spark):
+    question = "九个月亮中哪一个每晚升起两次？"
+    docs = documents(spark, [f"他问{question}没人知道", "Her eyes say YES, yes.", "Her eyes.", None])
+    items = benchmark(spark, [(1, question), (2, " Yes!"), (3, "yes")])
+    found = [
+        [(item.item_id, row.text[item.start : item.end]) for item in row.short_items + row.leaks]
+        for row in mark_leaks(docs, items).orderBy("doc_id").collect()
+    ]
+    assert found == [[(1, question[:-1])], [(2, "YES"), (3, "YES")], [], []]
+    assert [drop_contaminated(docs, items, short_items_too=strict).count() for strict in (False, True)] == [4, 2]
+
+
+def test_many_blocks_find_what_one_does_and_store_no_text(spark, monkeypatch):
+    chance, keep, stored = random.Random(3), Scratch.keep, set()
+    texts = [" ".join(made_up_words(chance, 12)) for _ in range(10)] + ["short"]
+    docs = documents(spark, [*(f"{a} and {b}" for a, b in zip(texts, texts[3:])), "Clean.", None] * 2)
+    docs, items = docs.withColumnRenamed("text", "body"), benchmark(spark, enumerate(texts))
+    monkeypatch.setattr(Scratch, "keep", lambda self, rows: stored.update(rows.columns) or keep(self, rows))
+    in_blocks, at_once = (mark_leaks(docs, items, text_col="body", block_chars=size) for size in (90, 10**6))
+    assert sorted(in_blocks.collect()) == sorted(at_once.collect())
+    assert "leaks" in stored and not stored & {"body", "row"}
+
+
 def test_a_leak_cannot_span_two_documents(spark):
     halves = documents(spark, [QUESTION[:50], QUESTION[50:]], partitions=1)
     assert drop_contaminated(halves, benchmark(spark, [(1, QUESTION)])).count() == 2
@@ -86,7 +110,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert kept.columns == docs.columns
     assert bag(kept) == bag(docs.where(~F.col("text").eqNullSafe(QUESTION)))
     marked = mark_leaks(docs.where(F.col("text") == QUESTION).coalesce(1), items)
-    assert marked.columns == ["doc_id", "text", "row", "a.b", "leaks"]
+    assert marked.columns == ["doc_id", "text", "row", "a.b", "leaks", "short_items"]
     assert [[leak.item_id for leak in row.leaks] for row in marked.collect()] == [[None], [None]]
 
 
