@@ -2,8 +2,9 @@
 
 A conversation of usual length is gathered into one row and repaired there. A longer one is never gathered. It
 is cut into parts; each part reports its cheapest way from every state to every other; the same dynamic program
-over those reports fixes the states between the parts; and the parts are rendered side by side. Their texts, in
-order, are exactly the text that the whole conversation would have had.
+over those reports fixes the states between the parts; and the parts are rendered side by side. A message that
+runs on into the next part is finished where it began, so every part is well formed. Their texts, in order, are
+the text that the whole conversation would have had.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,16 +18,17 @@ from pyspark.sql.types import DataType
 
 from billrelay.llm.batches import whole_text
 from billrelay.llm.role_repair import START, Move, TurnRules, cheapest_moves, shortcuts
-from billrelay.operators.ordered import number_rows
+from billrelay.operators.ordered import totals_in_order
 from billrelay.operators.rows import stack
-from billrelay.runtime import broadcast_if_few, materialize
+from billrelay.runtime import Scratch, broadcast_if_few, materialize
 
 _RENDERED_TYPE = (
     "struct<text: string, n_turns: int, roles: array<string>, cost: long, "
     "repairs: array<struct<turn: long, action: string, role: string>>, "
-    "reply_spans: array<struct<start: int, end: int>>>"
+    "reply_spans: array<struct<start: int, end: int>>, continued: boolean>"
 )
 _SHORTCUTS_TYPE = "array<struct<entry: string, target: string, cost: long>>"
+_PART = ("turns", "entry", "exit")
 
 
 @dataclass(frozen=True)
@@ -46,60 +48,84 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, rules: TurnRules = TurnRules(), template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
+    turns: DataFrame,
+    rules: TurnRules = TurnRules(),
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = 1024,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Repair and render the conversations in a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    There is one row per conversation and ``part`` (from 0) of at most ``part_turns`` turns. It has the ``text``;
-    the ``n_turns`` that went into it; the ``roles`` of its messages; the ``repairs`` (``merge``, ``relabel`` or
-    ``insert``, at or before a ``turn`` that is null at the end) and their ``cost``; and ``reply_spans``, the code
-    points of the assistant's turns, to train on. Inserted messages are empty and have no span. Merged turns are
-    joined by an empty line.
+    There is one row per conversation and ``part`` (from 0). It has the ``text``; the ``n_turns`` that went into
+    it; the ``roles`` of its messages; the ``repairs`` (``merge``, ``relabel`` or ``insert``, at or before a ``turn``
+    that is null at the end) and their ``cost``; and ``reply_spans``, the code points of the assistant's turns, to
+    train on. Inserted messages are empty and have no span. Merged turns are joined by an empty line.
+
+    A part ends with the first message that reaches ``part_turns`` turns or ``part_bytes`` bytes, and has only whole,
+    closed messages. A single message that is longer than a whole part is ``continued`` as a new one of its role.
 
     Turns are ordered by ``turn``, null last; ties by a hash of role and text. Rows that are equal in all four
     columns count once. A null text is empty, a null or unknown role is given one, and the rows without a
     ``conv_id`` are one conversation. Other columns are ignored, and an empty table gives an empty result.
     """
-    if part_turns < 1 or set(rules.endings()) != set(rules.follows):
-        raise ValueError("part_turns must be positive, and the rules must let every conversation end")
+    if min(part_turns, part_bytes) < 1 or set(rules.endings()) != set(rules.follows):
+        raise ValueError("the sizes of a part must be positive, and the rules must let every conversation end")
     rows = turns.select(
         "conv_id", F.col("turn").cast("long"), whole_text("role").alias("role"), whole_text("text").alias("text")
     ).withColumns({"no_turn": F.col("turn").isNull(), "tie": F.xxhash64("role", "text")})
     gathered = F.sort_array(F.collect_set(F.struct("no_turn", "turn", "tie", "role", "text"))).alias("turns")
     formatter = _Formatter(rules, template)
 
-    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ones = materialize(sizes.where(F.col("count") > part_turns).select("long_id"))
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*"), F.sum(F.octet_length("text")))
+    too_long = sizes.toDF("long_id", "turns", "bytes").where(f"turns > {part_turns} OR bytes > {part_bytes}")
+    long_ones = materialize(too_long.select("long_id"))
     n_long = long_ones.count()
     long_ones, is_long = broadcast_if_few(long_ones, n_long), F.col("conv_id").eqNullSafe(F.col("long_id"))
     usual = rows.join(long_ones, is_long, "left_anti").groupBy("conv_id").agg(gathered)
     parts = usual.withColumns({"part": F.lit(0), "entry": F.lit(START), "exit": F.lit(None).cast("string")})
+    parts = parts.withColumn("following", F.when(F.lit(False), F.struct(*_PART)))
     if n_long:
-        long_parts = _cut(rows.join(long_ones, is_long, "left_semi"), n_long, part_turns, gathered)
-        parts = stack([parts, _with_states(long_parts, formatter)])
-    rendered = _map_values(F.struct("turns", "entry", "exit"), formatter.render, _RENDERED_TYPE)
+        long_parts = _cut(rows.join(long_ones, is_long, "left_semi"), n_long, part_turns, part_bytes, gathered)
+        parts = stack([parts, _with_following(_with_states(long_parts, formatter))])
+    rendered = _map_values(F.struct(*_PART, "following"), formatter.render, _RENDERED_TYPE)
     return parts.select("conv_id", "part", rendered.alias("rendered")).select("conv_id", "part", "rendered.*")
 
 
-def _cut(rows: DataFrame, conversations: int, part_turns: int, gathered: Column) -> DataFrame:
-    """``conv_id``, ``part`` and ``turns``, however the turn numbers lie."""
-    numbered = number_rows(rows.distinct(), ["conv_id", "no_turn", "turn", "tie"], "number")
-    firsts = numbered.groupBy(F.col("conv_id").alias("first_id")).agg(F.min("number").alias("first"))
-    return materialize(
-        numbered.join(broadcast_if_few(firsts, conversations), F.col("conv_id").eqNullSafe(F.col("first_id")))
-        .groupBy("conv_id", F.expr(f"int((number - first) DIV {part_turns})").alias("part"))
-        .agg(gathered)
-    )
+def _cut(rows: DataFrame, conversations: int, part_turns: int, part_bytes: int, gathered: Column) -> DataFrame:
+    """``conv_id``, ``turns`` and ``place``, which rises from part to part, however the turn numbers lie."""
+    rows = rows.distinct().withColumns({"one": F.lit(1), "bytes": F.octet_length("text")})
+    with Scratch(rows.sparkSession) as scratch:
+        order, sums = ["conv_id", "no_turn", "turn", "tie"], {"number": "one", "through": "bytes"}
+        numbered = totals_in_order(rows, [], order, sums, scratch).withColumn("offset", F.expr("through - bytes"))
+        firsts = numbered.groupBy("conv_id").agg(F.min("number"), F.min("offset")).toDF("first_id", "first", "origin")
+        place = F.expr(f"(number - first) DIV {part_turns} + (offset - origin) DIV {part_bytes}")
+        return materialize(
+            numbered.join(broadcast_if_few(firsts, conversations), F.col("conv_id").eqNullSafe(F.col("first_id")))
+            .groupBy("conv_id", place.alias("place"))
+            .agg(gathered)
+        )
 
 
 def _with_states(parts: DataFrame, formatter: "_Formatter") -> DataFrame:
-    """Add the states ``entry`` and ``exit`` of each part. The last part's exit is null: it ends as it best can."""
-    reports = parts.select("conv_id", "part", _map_values(F.col("turns.role"), formatter.report, _SHORTCUTS_TYPE))
-    chains = reports.toDF("id", "part", "ways").groupBy("id").agg(F.collect_list(F.struct("part", "ways")).alias("all"))
-    states = _map_values(F.sort_array("all")["ways"], formatter.chain, "array<struct<entry: string, exit: string>>")
-    between = chains.select("id", states.alias("states")).select("id", F.posexplode("states").alias("place", "state"))
-    same_part = F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("part") == F.col("place"))
-    return parts.join(between, same_part).select("conv_id", "part", "turns", "state.*")
+    """Number each ``part``, and add its states ``entry`` and ``exit``. The last exit is null: it is the best one."""
+    reports = parts.select("conv_id", "place", _map_values(F.col("turns.role"), formatter.report, _SHORTCUTS_TYPE))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ways"))).alias("all")
+    chains = reports.toDF("id", "place", "ways").groupBy("id").agg(in_order)
+    states = _map_values(F.col("all.ways"), formatter.chain, "array<struct<entry: string, exit: string>>")
+    chains = chains.select("id", F.col("all.place").alias("at"), states.alias("state"))
+    between = chains.select("id", F.posexplode(F.arrays_zip("at", "state")).alias("part", "own"))
+    same_part = F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("place") == F.col("own.at"))
+    return parts.join(between, same_part).select("conv_id", "part", "turns", "own.state.*")
+
+
+def _with_following(parts: DataFrame) -> DataFrame:
+    """Give each part the next one as ``following``, from which it may have to take the end of its last message."""
+    own = F.struct(*_PART)
+    twice = parts.select("conv_id", own.alias("own"), F.explode(F.array("part", F.col("part") - 1)).alias("to"), "part")
+    paired = twice.where("`to` >= 0").groupBy("conv_id", "to").agg(
+        *(F.any_value(F.when(F.col("part") == F.col("to") + ahead, F.col("own")), True) for ahead in (0, 1))
+    )
+    return paired.toDF("conv_id", "part", "own", "following").select("conv_id", "part", "own.*", "following")
 
 
 def _map_values(column: Column, function: Callable, result_type: str) -> Column:
@@ -134,13 +160,18 @@ class _Formatter:
         between = [move.target for move in cheapest_moves(steps, START, self._final_costs)[:-1]]
         return list(zip([START, *between], [*between, None]))
 
+    def _repaired(self, part: dict) -> tuple[list[tuple[dict, Move]], int]:
+        """Each turn with its move, and how many of them end the previous part's message; none if all would."""
+        final_costs = self._final_costs if part["exit"] is None else {part["exit"]: 0}
+        moves = cheapest_moves(self._steps([turn["role"] for turn in part["turns"]]), part["entry"], final_costs)
+        return list(zip(part["turns"], moves)), next((at for at, move in enumerate(moves) if not move.merged), 0)
+
     def render(self, part: dict) -> dict:
-        turns, is_last, template = part["turns"], part["exit"] is None, self._template
-        final_costs = self._final_costs if is_last else {part["exit"]: 0}
-        moves = cheapest_moves(self._steps([turn["role"] for turn in turns]), part["entry"], final_costs)
-        ending = self._endings[moves[-1].target] if is_last else ()
+        own, given_back = self._repaired(part)
+        following, taken_over = self._repaired(part["following"]) if part["following"] else ([], 0)
+        turns, moves = zip(*own[given_back:], *following[:taken_over])
+        ending, template = self._endings[moves[-1].target] if part["exit"] is None else (), self._template
 
-        # A message is closed only when the next one opens, since a later part may still merge a turn into it.
         pieces, roles, spans, length = [], [], [], 0
 
         def write(piece: str) -> None:
@@ -150,13 +181,13 @@ class _Formatter:
 
         def open_messages(*new_roles: str) -> None:
             for role in new_roles:
-                write(template.closing if roles or part["entry"] != START else "")
+                write(template.closing if roles else "")
                 write(template.opening.format(role=role))
                 roles.append(role)
 
         for turn, move in zip(turns, moves):
             text = template.defused(turn["text"])
-            if move.merged:
+            if move.merged and roles:
                 write("\n\n" if text else "")
             else:
                 open_messages(*move.inserted, move.target)
@@ -164,17 +195,18 @@ class _Formatter:
                 spans.append((length, length + len(text)))
             write(text)
         open_messages(*ending)
-        write(template.closing if is_last else "")
+        write(template.closing)
         return {
             "text": "".join(pieces),
             "n_turns": len(turns),
             "roles": roles,
-            "cost": sum(move.cost for move in moves) + final_costs[moves[-1].target],
+            "cost": sum(move.cost for move in moves) + self._rules.insert * len(ending),
             "repairs": [*self._repairs(turns, moves), *((None, "insert", role) for role in ending)],
             "reply_spans": spans,
+            "continued": moves[0].merged,
         }
 
-    def _repairs(self, turns: list[dict], moves: list[Move]) -> Iterator[tuple[int | None, str, str]]:
+    def _repairs(self, turns: Sequence[dict], moves: Sequence[Move]) -> Iterator[tuple[int | None, str, str]]:
         for turn, move in zip(turns, moves):
             yield from ((turn["turn"], "insert", role) for role in move.inserted)
             if move.target != self._rules.known_role(turn["role"]):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import reduce
 from itertools import pairwise, product
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from billrelay.llm.role_repair import START, TurnRules
 
 TURNS = "conv_id long, turn long, role string, text string"
 RULES = TurnRules()
+WELL_FORMED = re.compile(r"(<\|im_start\|>\w+\n[^<]*<\|im_end\|>\n)+")
 
 
 def formatted(spark, rows, **options):
@@ -63,16 +65,37 @@ def test_each_kind_of_repair_is_rendered_and_reported(spark):
     assert [chat.text[start:end] for start, end in chat.reply_spans] == ["Yés."]
 
 
+def joined(text, part):
+    """A conversation's text so far with one more part, whose first message may continue the last."""
+    if part.continued:
+        return text.removesuffix("<|im_end|>\n") + "\n\n" + part.text.partition("\n")[2]
+    return text + part.text
+
+
+def test_parts_are_bounded_by_bytes_too_even_inside_one_endless_message(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], "x" * (900 if turn == 2 else 60)) for turn in range(6)]
+    rows += [(2, turn, "system", "y" * 50) for turn in range(6)]
+    parts = formatted(spark, rows, part_bytes=100)
+    assert all(WELL_FORMED.fullmatch(part.text) for part in parts)
+    assert [(part.conv_id, part.part, part.n_turns, part.continued) for part in parts] == [
+        *((1, number, turns, False) for number, turns in enumerate((2, 1, 2, 1))),
+        (2, 0, 2, False),
+        (2, 1, 2, True),
+        (2, 2, 2, False),
+    ]
+
+
 def test_long_conversations_are_rendered_in_parts_that_add_up_to_the_whole(spark):
     chance = random.Random(11)
     roles = ["user", "assistant"] * 3 + ["system", "tool", None]
     rows = conversations(chance.choices(roles, k=length) for length in (3, 8, 15, 60, 400))
     rows += [(None, None, chance.choice(roles), f"no number {n}") for n in range(30)]
     parts = formatted(spark, rows, part_turns=7)
-    assert max(part.n_turns for part in parts) == 7
+    assert len(parts) > 70 and max(part.n_turns for part in parts) < 14
+    assert all(WELL_FORMED.fullmatch(part.text) for part in parts)
     for whole in formatted(spark, rows):
         own = [part for part in parts if part.conv_id == whole.conv_id]
-        assert "".join(part.text for part in own) == whole.text
+        assert reduce(joined, own, "") == whole.text
         assert sum(part.cost for part in own) == whole.cost
         assert [repair for part in own for repair in part.repairs] == whole.repairs
 
