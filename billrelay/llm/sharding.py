@@ -1,8 +1,9 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Linked documents start out dealt evenly over the shards. In each round a document wishes to move to the shard
-that holds most of its neighbours. Wishes are granted, greatest gain first, up to a quota for each pair of
-shards: equal numbers may swap, and more may go where there is room. So no shard ever exceeds its capacity.
+A linked document starts out with its lowest neighbour, and those groups are dealt to the shards whole, the
+largest first. In each round a document then wishes to move to the shard that holds most of its neighbours.
+Wishes are granted, greatest gain first, up to a quota for each pair of shards: equal numbers may swap, and more
+may go where there is room. So no shard ever exceeds its capacity.
 Documents without links gain nothing anywhere; they sit the rounds out and then fill the room that is left.
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
 
@@ -10,13 +11,14 @@ Only ids are shuffled, no Python runs on the executors, and nothing but counts i
 """
 
 from collections.abc import Sequence
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billrelay.functions.money import or_zero
 from billrelay.operators.keyed import splittable_join
-from billrelay.operators.ordered import running_totals
+from billrelay.operators.ordered import running_totals, totals_in_order
 from billrelay.operators.rows import stack
 from billrelay.runtime import Scratch, materialize
 
@@ -26,10 +28,14 @@ MAX_SHARDS = 100_000
 # Rows are ranked in blocks, so that no window holds a whole shard.
 _ROWS_PER_BLOCK = 200_000
 _FEWEST_BLOCKS = 64
+_BY_GROUP = ("rank", "node")
 
 
 def copy_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Links (``left``, ``right``) from the first document of each text to its copies. Null texts have none."""
+    """Links (``left``, ``right``) from the first document of each text to its copies. Null texts have none.
+
+    Whole texts are compared, however long, by their SHA-256.
+    """
     digests = materialize(
         docs.select(F.col(id_col).alias("right"), F.unhex(F.sha2(text_col, 256)).alias("digest")).dropna()
     )
@@ -49,7 +55,7 @@ def assign_shards(
 
     Rows that repeat an id are one document, and so are the rows without an id. Links that are repeated count
     once; those with a null or unknown end, or from a document to itself, do not count. Other columns are
-    ignored. An empty table gives an empty result.
+    ignored, so a text counts alike whether it is null, empty or very long. An empty table gives an empty result.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be between 1 and {MAX_SHARDS}")
@@ -64,17 +70,14 @@ def assign_shards(
             (total // shards + (F.col("id") < total % shards).cast("long")).alias("capacity"),
         )
 
-        linked = _numbered(arcs.select("node").distinct(), [], blocks)
-        placed = scratch.keep(linked.select("node", (F.col("number") % shards).cast("int").alias("shard")))
-        idle_rounds = 0
-        for round_number in range(max_rounds):
-            wishes = scratch.keep(_wishes(arcs, placed, follow_lower_ids=round_number % 2 == 0))
+        placed = _seeds(arcs, capacities, shards, total // shards + 1, scratch)
+        for follow_lower_ids in islice(cycle((None, True, None, False)), max_rounds):
+            wishes, is_free = scratch.keep(_wishes(arcs, placed, follow_lower_ids)), follow_lower_ids is None
             if wishes.where("could_gain").isEmpty():
                 break
-            placed = scratch.keep(_grant(wishes, _rooms(placed, capacities), blocks), instead_of=placed)
+            placed = scratch.keep(_grant(wishes, _rooms(placed, capacities), blocks, is_free), instead_of=placed)
             scratch.release(wishes)
-            idle_rounds = idle_rounds + 1 if placed.where("moved").isEmpty() else 0
-            if idle_rounds == 2:
+            if is_free and placed.where("moved").isEmpty():
                 break
 
         unlinked = _numbered(nodes.join(placed, "node", "left_anti"), [], blocks)
@@ -124,11 +127,33 @@ def _numbered(rows: DataFrame, keys: Sequence[str], blocks: int, first_by: Colum
     return counted.withColumn("number", F.col("number") - 1).drop("one")
 
 
-def _wishes(arcs: DataFrame, placed: DataFrame, follow_lower_ids: bool) -> DataFrame:
+def _seeds(arcs: DataFrame, capacities: DataFrame, shards: int, largest_room: int, scratch: Scratch) -> DataFrame:
+    """A stored table of every linked ``node`` with the ``shard`` that it starts in.
+
+    Groups are dealt back and forth by falling size, so the loads differ by no more than the largest group. What a
+    shard then has too much of is its smallest groups, or the rest of a huge one, and fills the room of the others.
+    """
+    members = scratch.keep(arcs.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("leader")))
+    groups = members.groupBy("leader").agg((-F.count("*")).alias("largest_first"), F.lit(1).alias("one"))
+    ranked = totals_in_order(groups, [], ["largest_first", "leader"], {"rank": "one"}, scratch)
+    turn = (F.col("rank") - 1) % (2 * shards)
+    dealt = ranked.select("leader", "rank", "one", F.least(turn, 2 * shards - 1 - turn).cast("int").alias("shard"))
+    queued = totals_in_order(splittable_join(members, dealt, "leader"), ["shard"], _BY_GROUP, {"load": "one"}, scratch)
+    queued = scratch.keep(queued.join(F.broadcast(capacities), "shard"))
+    surplus = queued.where("load > capacity").select(*_BY_GROUP, "one")
+    if surplus.isEmpty():
+        return queued.select("node", "shard")
+    numbered = totals_in_order(surplus, [], _BY_GROUP, {"number": "one"}, scratch)
+    spilled = _fill(numbered.selectExpr("node", "number - 1 AS number"), _rooms(queued, capacities), largest_room)
+    return scratch.keep(stack([queued.where("load <= capacity").select("node", "shard"), spilled]))
+
+
+def _wishes(arcs: DataFrame, placed: DataFrame, follow_lower_ids: bool | None) -> DataFrame:
     """Every placed node with its ``shard``, and the ``target`` and ``gain`` of its move if it wants one.
 
-    Two neighbours that each moved to the other's shard would stay apart for ever. So the rounds alternate:
-    in one a node may only join a neighbour with a lower id, in the next only a shard without one.
+    Two neighbours that each moved to the other's shard would stay apart for ever. So in some rounds a node may
+    only join a neighbour with a lower id, and in others only a shard without one. The rounds between are free,
+    because a full shard takes a node only in a swap, whose partners may well go opposite ways.
     """
     seen = splittable_join(arcs, placed.select(F.col("node").alias("neighbour"), "shard"), "neighbour")
     votes = (
@@ -140,7 +165,7 @@ def _wishes(arcs: DataFrame, placed: DataFrame, follow_lower_ids: bool) -> DataF
             F.bool_or(F.col("neighbour") < F.col("node")).alias("has_lower_id"),
         )
     )
-    allowed = ~F.col("own") & (F.col("has_lower_id") == follow_lower_ids)
+    allowed = ~F.col("own") & (follow_lower_ids is None or F.col("has_lower_id") == follow_lower_ids)
     choice = F.struct("neighbours", F.xxhash64("node", "shard").alias("lot"), "shard")
     choices = votes.groupBy("node").agg(
         F.max(F.when(F.col("own"), F.col("shard"))).alias("shard"),
@@ -179,11 +204,14 @@ def _quotas(movers: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-def _grant(wishes: DataFrame, rooms: DataFrame, blocks: int) -> DataFrame:
-    """Every node with its ``shard`` after the round, and whether it ``moved``."""
+def _grant(wishes: DataFrame, rooms: DataFrame, blocks: int, is_free: bool) -> DataFrame:
+    """Every node with its ``shard`` after the round, and whether it ``moved``.
+
+    A free round uses the better half of each quota, or two halves of a group would merely change places.
+    """
     movers = wishes.where(F.col("target").isNotNull())
     queues = _numbered(movers, ["shard", "target"], blocks, first_by=-F.col("gain"))
-    moved = F.col("number") < F.col("quota")
+    moved = F.col("number") * (2 if is_free else 1) < F.col("quota")
     answered = queues.join(_quotas(movers, rooms), ["shard", "target"]).select(
         "node", F.when(moved, F.col("target")).otherwise(F.col("shard")).alias("shard"), moved.alias("moved")
     )
@@ -191,7 +219,7 @@ def _grant(wishes: DataFrame, rooms: DataFrame, blocks: int) -> DataFrame:
     return stack([answered, content])
 
 
-def _fill(unlinked: DataFrame, rooms: DataFrame, largest_room: int) -> DataFrame:
+def _fill(numbered: DataFrame, rooms: DataFrame, largest_room: int) -> DataFrame:
     """Give each shard as many of the numbered nodes as it has room for.
 
     A shard's run of numbers touches at most two cells of ``largest_room`` numbers, so this is an equi-join.
@@ -202,5 +230,5 @@ def _fill(unlinked: DataFrame, rooms: DataFrame, largest_room: int) -> DataFrame
         .withColumn("start", F.col("stop") - F.col("room"))
         .withColumn("cell", F.expr(f"explode(sequence(start DIV {largest_room}, (stop - 1) DIV {largest_room}))"))
     )
-    cells = unlinked.withColumn("cell", F.expr(f"number DIV {largest_room}"))
+    cells = numbered.withColumn("cell", F.expr(f"number DIV {largest_room}"))
     return cells.join(F.broadcast(runs), "cell").where("start <= number AND number < stop").select("node", "shard")

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +39,28 @@ def test_copies_share_a_shard_and_a_hot_group_spills_over(spark):
     assert 100 <= Counter(shards[n] for n in range(401, 601)).most_common(1)[0][1] <= 121
 
 
+def test_groups_that_nearly_fill_the_shards_stay_whole(spark):
+    long_text = "long " * 400_000
+    texts = [f"group {n % 96}" for n in range(9600)] + [f"single {n}" for n in range(2397)]
+    texts += [long_text, long_text, f"{long_text}!"]
+    docs = documents(spark, texts)
+    links = copy_links(docs)
+    shards = shard_of(assign_shards(docs, links, shards=24), 24)
+    assert len({(text, shards[number]) for number, text in enumerate(texts)}) == len(set(texts))
+    assert links.count() == 96 * 99 + 1
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_small_graphs_are_cut_as_little_as_trying_every_split_allows(spark, seed):
+    chance = random.Random(seed)
+    side = dict(zip(chance.sample(range(12), 12), [0, 1] * 6))
+    pairs = [(a, b) for a, b in combinations(range(12), 2) if chance.random() < (0.8 if side[a] == side[b] else 0.1)]
+    fewest = min(sum((a in half) != (b in half) for a, b in pairs) for half in combinations(range(12), 6))
+    links = spark.createDataFrame(pairs, LINKS).coalesce(1)
+    shards = shard_of(assign_shards(spark.range(12).toDF("doc_id"), links, shards=2), 2)
+    assert sum(shards[a] != shards[b] for a, b in pairs) == fewest > 0
+
+
 def test_propagation_cuts_far_fewer_links_even_when_every_shard_is_full(spark):
     chance = random.Random(1)
     pairs = [(n, n // 60 * 60 + chance.randrange(60)) for n in range(240) for _ in range(8)]
