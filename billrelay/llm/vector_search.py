@@ -11,9 +11,11 @@ Neither side is broadcast or collected, and a task sends on k rows per query.
 """
 
 from math import ceil
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -50,8 +52,8 @@ def top_k(
     integers, and doubles otherwise. A block has about ``block_values`` components, or fewer to keep all cores busy.
 
     Rows with a null id, or a vector that is not :func:`is_finite_vector`, take no part. Rows that repeat an id
-    count once, with the smallest of their vectors. A shorter vector is padded with zeros. Other columns are
-    ignored, and the result is empty if either side is.
+    count once, with the smallest of their vectors. A shorter vector counts as padded with zeros, and a very long
+    one counts whole without making the others longer. Other columns are ignored; an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -59,15 +61,15 @@ def top_k(
     integers = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in sides)
     score_type = "long" if integers else "double"
     sides = [side.where(F.col("id").isNotNull() & is_finite_vector("vector")) for side in sides]
-    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides]
-    dimensions = max(1, min(longest or 0 for _, longest in shapes))
+    shapes = [side.agg(F.count("*"), F.ceil(F.avg(F.size("vector")))).first() for side in sides]
+    dimensions = max(1, min(usual or 0 for _, usual in shapes))
     query_blocks, candidate_blocks = (max(1, ceil(rows * dimensions / block_values)) for rows, _ in shapes)
     cores, strips = queries.sparkSession.sparkContext.defaultParallelism, shapes[1][0] // _WIDEST_STRIP
     candidate_blocks = max(candidate_blocks, min(ceil(cores / query_blocks), strips))
 
     def in_tiles(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         zeros = F.array_repeat(F.lit(0), dimensions - F.size("vector"))
-        padded = F.slice(F.concat(F.col("vector").cast(f"array<{score_type}>"), zeros), 1, dimensions)
+        padded = F.concat(F.col("vector").cast(f"array<{score_type}>"), zeros)
         return (
             side.groupBy("id")
             .agg(F.min(padded).alias("vector"))
@@ -89,17 +91,25 @@ def top_k(
 
 
 class _Block:
-    """Vectors in vertical layout, with the norm that each has left before every step."""
+    """Vectors in vertical layout, with the norm that each has left before every step.
+
+    What a vector has beyond the usual ``dimensions`` is its tail. It is in the norms, but is never read in a step.
+    """
 
     def __init__(self, table: pa.Table, dimensions: int, order: np.ndarray | None = None) -> None:
         self.ids = table["id"].to_numpy()
-        self.rows = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+        vectors = table["vector"].combine_chunks()
+        self.rows = pc.list_slice(vectors, 0, dimensions).flatten().to_numpy().reshape(-1, dimensions)
+        self.has_tail = vectors.value_lengths().to_numpy() > dimensions
+        self.whole = {row: vectors[row].values.to_numpy() for row in np.flatnonzero(self.has_tail).tolist()}
+        tails = np.zeros(len(self.ids))
+        tails[self.has_tail] = [np.square(whole[dimensions:], dtype=np.float64).sum() for whole in self.whole.values()]
         squares = np.square(self.rows, dtype=np.float64).T
         # The dimensions with the most mass come first, so that the bounds tighten early.
         self.order = np.argsort(-squares.sum(axis=1)) if order is None else order
         self.columns = np.ascontiguousarray(self.rows.T[self.order], np.float64)
         masses = np.add.reduceat(squares[self.order], np.arange(0, dimensions, _DIMENSIONS_PER_STEP))
-        self.norms_left = np.sqrt(np.vstack([masses[::-1].cumsum(axis=0)[::-1], np.zeros(len(self.ids))]))
+        self.norms_left = np.sqrt(np.vstack([masses[::-1].cumsum(axis=0)[::-1], np.zeros(len(self.ids))]) + tails)
 
 
 def _search(queries: pa.Table, candidates: pa.Table, dimensions: int, k: int, skip_own_id: bool) -> pa.Table:
@@ -164,4 +174,7 @@ def _exact_scores(queries: _Block, candidates: _Block, query: np.ndarray, candid
             scores[some] = np.clip((left.astype(object) * right).sum(axis=1), -largest, largest)
         else:
             scores[some] = (left * right).sum(axis=1)
+    for pair in np.flatnonzero(queries.has_tail[query] & candidates.has_tail[candidate]):
+        score = sum(map(mul, queries.whole[query[pair]].tolist(), candidates.whole[candidate[pair]].tolist()))
+        scores[pair] = min(max(score, -largest), largest) if scores.dtype == np.int64 else score
     return scores

@@ -51,6 +51,12 @@ def test_integer_scores_are_exact_beyond_doubles_and_stop_at_the_largest_long(sp
     assert bag(top_k(rows.where("vec_id = 0"), rows, 3), "rank", "vec_id", "score") == expected
 
 
+def test_very_long_vectors_count_whole_among_many_short_ones(spark):
+    short = [(number, [number % 100, 1]) for number in range(2, 3000)]
+    rows = table(spark, [(0, [1] * 300_000), (1, [0] * 199_999 + [500]), *short])
+    assert bag(top_k(rows.where("vec_id IN (0, 2)"), rows, 1)) == {(0, 1, 1, 500): 1, (2, 1, 99, 199): 1}
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = table(spark, [(0, [1])]), table(spark, [])
     assert top_k(some, none, 5).collect() == top_k(none, some, 5).collect() == top_k(some, some, 5).collect() == []
