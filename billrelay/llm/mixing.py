@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from billrelay.functions.money import or_zero
 from billrelay.llm.batches import as_column
 from billrelay.operators.keyed import splittable_join
-from billrelay.operators.ordered import running_totals
+from billrelay.operators.ordered import totals_in_order
 from billrelay.runtime import Scratch, broadcast_if_few, materialize
 
 # A source as text that is never null and sorts like the source, with the null source last.
@@ -65,7 +65,7 @@ def cycled_weights(measured: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight``: those of ``cycle`` over and over, in order of code points and null last."""
     with Scratch(measured.sparkSession) as scratch:
         sources = measured.selectExpr("source", f"{_QUEUE} AS queue", "1 AS one").distinct()
-        placed = _summed_in_order(sources, [], ["queue"], {"place": "one"}, scratch)
+        placed = totals_in_order(sources, [], ["queue"], {"place": "one"}, scratch)
         weight = F.lit([float(weight) for weight in cycle])[((F.col("place") - 1) % len(cycle)).cast("int")]
         return materialize(placed.select("source", weight.alias("weight")))
 
@@ -137,9 +137,9 @@ def mix_sources(
             .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_key"))
         )
         ties = ["draw", "doc_id", "size", "row"]
-        served = _summed_in_order(queued, ["queue"], ["epoch", *ties], {"served": "size"}, scratch)
+        served = totals_in_order(queued, ["queue"], ["epoch", *ties], {"served": "size"}, scratch)
         timed = served.select(*measured.columns, "epoch", "draw", (F.col("served") / F.col("target")).alias("finish"))
-        merged = _summed_in_order(timed, [], ["finish", "draw", "source", "row"], {"end": "size"}, scratch)
+        merged = totals_in_order(timed, [], ["finish", "draw", "source", "row"], {"end": "size"}, scratch)
         schedule = merged.where(F.col("end") <= budget).withColumn("start", F.col("end") - F.col("size"))
         return Mix(measured, sources, materialize(schedule.select(*measured.columns, "epoch", "start")))
 
@@ -163,7 +163,7 @@ def _with_targets(supplies: DataFrame, budget: int, max_epochs: int, scratch: Sc
     limited = supplies.withColumns({"limit": F.col("source_size") * max_epochs, "queue": F.expr(_QUEUE)})
     giving = limited.where("weight > 0").withColumn("headroom", -F.col("limit") / F.col("weight"))
     from_here_on = {"later_limits": "limit", "later_weights": "weight"}
-    summed = scratch.keep(_summed_in_order(giving, [], ["headroom", "queue"], from_here_on, scratch))
+    summed = scratch.keep(totals_in_order(giving, [], ["headroom", "queue"], from_here_on, scratch))
     earlier_limits = summed.agg(F.sum("limit")).scalar() - F.col("later_limits")
     level = summed.select(((budget - earlier_limits) / F.col("later_weights")).alias("level")).agg(F.max("level"))
     target = F.least(F.col("limit").cast("double"), F.col("weight") * or_zero(level.scalar()))
@@ -174,11 +174,3 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """The rows of these sources, with the sources' columns and their ``queue``."""
     figures = broadcast_if_few(sources.withColumn("queue", F.expr(_QUEUE)).drop("source"), sources.count())
     return splittable_join(rows.withColumn("queue", F.expr(_QUEUE)), figures, "queue")
-
-
-def _summed_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], scratch: Scratch
-) -> DataFrame:
-    """Running totals over range partitions. These are written down first, because Spark samples their bounds."""
-    ranges = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()))
-    return running_totals(ranges, keys, order, F.col("range"), sums).drop("range")

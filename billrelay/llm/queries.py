@@ -67,11 +67,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, whether it holds a passage of the benchmark, and which items leak where."""
+    """For every document, whether it holds a passage of the benchmark, and which items leak where.
+
+    Items that are too short to be evidence are listed in ``short_items`` wherever they stand exactly.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     marked = mark_leaks(docs, read_table(spark, folder, "benchmark"))
-    n_leaks = F.size("leaks")
-    return marked.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
+    n_leaks = F.size("leaks").alias("n_leaks")
+    return marked.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks, "leaks", "short_items")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,9 +103,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group and number of links, by five-word shingles and a similarity of 0.75 or more."""
-    groups = group_near_duplicates(read_table(spark, folder, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Every document's group of near duplicates, by five-word shingles and a similarity of 0.75 or more."""
+    groups = group_near_duplicates(read_table(spark, folder, "documents"), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ The order needs each shingle's frequency in the whole corpus, and there are abou
 documents are dealt into *chunks* and shingles into *buckets*, both of bounded size. A chunk counts its own
 shingles and sends each bucket one packed row, about four bytes per distinct shingle. The bucket adds up, and
 answers only for the shingles that occur more than once. A passage that a third of all documents share thus
-costs one entry per chunk, and no table of shingles is ever broadcast.
+costs one entry per chunk, and no table of shingles is ever broadcast. Where the chunks are so many that those rows
+would be tiny, they travel in bundles over a few hops (see ``relays``).
 
 A shingle is a 56-bit hash. Counting looks at part of those bits, which can make a shingle seem more frequent
 than it is, but equally so in every document: the order stays consistent and no link is lost.
@@ -12,6 +13,7 @@ than it is, but equally so in every document: the order stays consistent and no
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -25,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from billrelay.llm.arrays import distinct, offsets_of, pack, ranges, run_starts, unpack
 from billrelay.llm.batches import whole_text
+from billrelay.llm.relays import Route, unbundled
 
 SETS_SCHEMA = (
     "doc_id long, text_key long, rows long, size long, digest binary, tokens binary, prefix array<long>, n_early long"
@@ -35,6 +38,8 @@ _MIXING_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Frequencies are ordered on a logarithmic scale that fits the seven bits above a hash.
 _LEVELS_PER_DOUBLING, _HIGHEST_LEVEL = 3, 127
 _ROW_OVERHEAD_BYTES = 64
+# A chunk sends one bundle of counts for so many bytes of its text, and may always send a few.
+_BYTES_PER_BUNDLE, _FEWEST_BUNDLES = 8 << 10, 8
 
 
 def text_key(text: Column | str) -> Column:
@@ -58,12 +63,18 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, chunk_bytes:
     buckets = chunks = max(1, ceil((total_bytes or 0) / chunk_bytes))
     schema = StructType.fromDDL(SETS_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
+    between = partial(Route.between, chunks, max(_FEWEST_BUNDLES, chunk_bytes // _BYTES_PER_BUNDLE))
+    there = between("chunk long, bucket long, cells binary, counts binary", "chunk", "bucket")
+    back = between("chunk long, bucket long, cells binary, levels binary", "bucket", "chunk")
 
     def count_chunk(docs: pa.Table) -> pa.Table:
-        return _counts(docs, width, buckets)
+        return there.bundle(_counts(docs, width, buckets))
+
+    def answer_bucket(counts: pa.Table) -> pa.Table:
+        return back.bundle(_answers(unbundled(counts)))
 
     def order_chunk(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_ordered(docs, answers, width, buckets, threshold)), arrow_schema)
+        return pa.Table.from_pylist(list(_ordered(docs, unbundled(answers), width, buckets, threshold)), arrow_schema)
 
     # Both passes over the chunks read the same shuffle.
     by_chunk = (
@@ -75,9 +86,8 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, chunk_bytes:
         .withColumn("text_key", F.xxhash64("text"))
         .groupBy("chunk")
     )
-    counts = by_chunk.applyInArrow(count_chunk, "chunk long, bucket long, cells binary, counts binary")
-    answers = counts.groupBy("bucket").applyInArrow(_answers, "chunk long, bucket long, cells binary, levels binary")
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(order_chunk, schema)
+    answers = there.deliver(by_chunk.applyInArrow(count_chunk, there.schema)).applyInArrow(answer_bucket, back.schema)
+    return by_chunk.cogroup(back.deliver(answers)).applyInArrow(order_chunk, schema)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

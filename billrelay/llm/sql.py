@@ -37,8 +37,7 @@ WITH RECURSIVE words AS (
 ), reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

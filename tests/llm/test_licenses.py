@@ -72,6 +72,8 @@ def test_odd_texts_and_tables(spark):
     assert [scan.n_words for scan in scans[:5]] == [0, 0, 0, 0, 1]
     assert not any(scan.notices for scan in scans) and scans[: len(AWKWARD_TEXTS)] == scans[len(AWKWARD_TEXTS) :]
     assert results(spark, [], scan_notices("text")) == []
+    clashing = documents(spark, ["cc by"]).withColumns({"notices": F.lit(1), "n_words": F.lit(9)})
+    assert clashing.select(scan_notices("text")).first()[0].n_words == 2
     # Made-up damage: a byte that is not UTF-8.
     broken = F.concat(F.unhex(F.lit("ff")).cast("string"), F.col("text"))
     assert documents(spark, [" cc by"]).select(scan_notices(broken)).first()[0].notices[0].word == 1

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from billrelay.llm.arrays import offsets_of
 from billrelay.llm.leader_groups import LeaderGroups
 from billrelay.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from billrelay.llm.prefix_tree import SetJoin
+from billrelay.llm.relays import Route, unbundled
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, made_up_words
 from tests.support import bag
 
@@ -56,7 +58,8 @@ def corpus(chance):
 
 
 @pytest.mark.parametrize(
-    "threshold, width, sizes", [(0.75, 5, {"chunk_bytes": 20_000, "block_tokens": 9_000}), (0.4, 2, {})]
+    "threshold, width, sizes",
+    [(0.75, 5, {"chunk_bytes": 20_000, "block_tokens": 9_000}), (0.75, 5, {"chunk_bytes": 2_000}), (0.4, 2, {})],
 )
 def test_groups_and_link_counts_match_brute_force(spark, threshold, width, sizes):
     texts = corpus(random.Random(4))
@@ -156,3 +159,16 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
 def test_tables_without_words(spark, texts):
     expected = {(n, 0, n, 0): 1 for n in range(len(texts))}
     assert bag(group_near_duplicates(documents(spark, texts)), *COLUMNS) == expected
+
+
+@pytest.mark.parametrize("groups, hops", [(1, 1), (8, 1), (50, 2), (200, 3)])
+def test_rows_between_all_pairs_of_chunks_arrive_in_few_bundles_for_each(groups, hops):
+    route = Route.between(groups, 8, "chunk long, bucket long", "chunk", "bucket")
+    held = {chunk: pa.table({"chunk": [chunk] * groups, "bucket": range(groups)}) for chunk in range(groups)}
+    for hop in range(1, hops + 1):
+        bundles = pa.concat_tables(route.bundle(rows, hop) for rows in held.values()).combine_chunks()
+        assert len(bundles) <= 8 * groups
+        stops = bundles["stop"].to_numpy()
+        held = {stop: unbundled(bundles.filter(stops == stop)) for stop in set(stops.tolist())}
+    arrived = {stop: sorted(zip(*rows.to_pydict().values())) for stop, rows in held.items()}
+    assert arrived == {bucket: [(chunk, bucket) for chunk in range(groups)] for bucket in range(groups)}

@@ -27,6 +27,7 @@ def write_folder(spark, path, docs, item):
 def planted(spark, tmp_path_factory):
     chance = random.Random(12)
     first, second, third, item = (" ".join(made_up_words(chance, words)) for words in (200, 200, 200, 20))
+    long_text = " ".join(made_up_words(chance, 150_000))
     docs = [
         (1, f"{first} You stupid idiot."),
         (2, first),
@@ -38,6 +39,8 @@ def planted(spark, tmp_path_factory):
         (8, ""),
         (9, "twice"),
         (9, "twice"),
+        (10, long_text),
+        (11, f"{long_text[::-1]} {item}"),
     ]
     return write_folder(spark, tmp_path_factory.mktemp("planted"), docs, item), dict(docs)
 
@@ -45,7 +48,7 @@ def planted(spark, tmp_path_factory):
 def test_each_stage_works_on_what_the_one_before_kept(spark, planted, tmp_path):
     folder, _ = planted
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    survivors = [[2, 3, 4, 5, 6, 7, 8, 9, 9], [2, 3, 6, 7, 8, 9], [2, 3, 7, 8, 9]]
+    survivors = [[2, 3, 4, 5, 6, 7, 8, 9, 9, 10, 11], [2, 3, 6, 7, 8, 9, 10, 11], [2, 3, 7, 8, 9, 10]]
     for (name, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         stage(spark, docs, folder).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
@@ -55,7 +58,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, planted, tmp_path):
 
 def test_a_run_encodes_the_survivors(spark, planted):
     folder, texts = planted
-    expected = {(n, hashlib.sha256((texts[n] or "").encode()).hexdigest()): 1 for n in (2, 3, 7, 8, 9)}
+    expected = {(n, hashlib.sha256((texts[n] or "").encode()).hexdigest()): 1 for n in (2, 3, 7, 8, 9, 10)}
     assert bag(corpus_pipeline.run(spark, folder), "doc_id", "decoded_sha256") == expected
 
 

@@ -9,10 +9,14 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from billrelay.llm import bpe, queries, sql
+from billrelay.llm.html_text import content_blocks
+from billrelay.llm.toxicity import assess
 from billrelay.llm.word_cache import vocabulary_path
 from tests.llm import test_bpe, test_mixing, test_token_store
+from tests.llm.support import results
 from tests.support import assert_matches_sql, bag, run_sql
 
 
@@ -69,6 +73,13 @@ def test_page_main_texts(spark, folder):
     assert bag(queries.page_main_texts(spark, folder)) == expected
 
 
+def test_the_ratios_alone_find_the_articles_when_no_element_says_what_it_is(spark, folder):
+    nameless = F.regexp_replace(F.regexp_replace("html", r"(</?)(article|nav|footer)\b", "$1div"), ' class="[^"]*"', "")
+    found = [content_blocks("html"), content_blocks(nameless), content_blocks(nameless, threshold=0)]
+    pages = queries.read_table(spark, folder, "pages").select(*found).collect()
+    assert all(marked == by_ratios != everything for marked, by_ratios, everything in pages)
+
+
 def test_stored_token_ids(spark, folder, texts):
     ids = test_token_store.library_ids(queries.TOKENIZER_FILE, texts.values(), 2)
     checksums = (zlib.crc32(np.array(own, "<u4")) for own in ids)
@@ -94,6 +105,14 @@ def test_toxicity_scores_on_the_held_out_fold(spark, data_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.95
 
 
+def test_the_fitted_model_still_goes_by_clauses(spark, data_dir):
+    # Made-up sentences.
+    abusive = ["I will kill you.", "I will\nkill you.", "No you idiot.", "Kill yourself."]
+    harmless = ["Put your trash in the bin.", "The clown juggled. Children love the clown.", "You are not an idiot."]
+    scores = assess("text", queries.fit_toxicity(spark, str(data_dir / "sf0.1")))["score"]
+    assert results(spark, abusive + harmless, scores >= queries.TOXIC_FROM) == [True] * 4 + [False] * 3
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir, tmp_path):
     given = str(data_dir / "sf0.001")
     queries.read_table(spark, given, "documents").write.parquet(str(tmp_path / "documents.parquet"))
