@@ -2,8 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables,
 where it finds ``labels`` and ``benchmark``. The first three return whole rows of the documents, whatever their
-columns. A document with a null or empty text passes them all and has no tokens. Of rows that are equal in id
-and text, one gets past the second stage. An empty table gives an empty result.
+columns. A document with a null or empty text passes them all and has no tokens, and a very long text is read and
+encoded whole. Of rows that are equal in id and text, one gets past the second stage. An empty table gives an empty
+result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
