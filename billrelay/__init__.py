@@ -9,7 +9,7 @@ from billrelay.jobs.relay import Relay
 from billrelay.jobs.repair import repair
 from billrelay.jobs.restage import restage
 from billrelay.parameters import DayWindow, Institution, Scope
-from billrelay.runtime import build_session
+from billrelay.runtime import build_session, workspace
 from billrelay.sources.database import Database, ExchangeDatabase
 from billrelay.sources.extracts import Extracts
 from billrelay.sources.hospital_systems import SystemDatabase, SystemExport
@@ -36,4 +36,5 @@ __all__ = [
     "restage",
     "store_extracts",
     "update_extracts",
+    "workspace",
 ]

@@ -26,7 +26,7 @@ from billrelay.jobs.restage import restage
 from billrelay.jobs.run import Run
 from billrelay.parameters import DayWindow, Scope
 from billrelay.reports.progress import work_counts
-from billrelay.runtime import build_session, materialized
+from billrelay.runtime import build_session, materialized, workspace
 from billrelay.settings import Settings
 from billrelay.sources.database import ExchangeDatabase
 from billrelay.sources.extracts import Extracts, StagingDump
@@ -161,7 +161,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query on a folder of extracts."""
-        self._output(ready_made_queries()[self.args.name](self.spark, self.args.folder))
+        with workspace(self.spark):
+            self._output(ready_made_queries()[self.args.name](self.spark, self.args.folder))
 
     @cached_property
     def _settings(self) -> Settings:
@@ -179,7 +180,8 @@ class Commands:
     def _systems(self) -> list[BillingSystem]:
         if "systems" in self._settings.folders:
             return [SystemExport.in_folder(self.spark, self._settings.folder("systems"))] * 2
-        return [SystemDatabase(self.spark, self._settings.database(role)) for role in ("outpatient", "inpatient")]
+        databases = map(self._settings.database, ("outpatient", "inpatient"))
+        return [SystemDatabase(self.spark, database, self._settings.checksum_sql) for database in databases]
 
     @property
     def _staging(self) -> StagingStore:

@@ -19,6 +19,8 @@ T = TypeVar("T")
 #: The most rows of keys that are sent to every executor; some tens of megabytes.
 BROADCAST_KEYS = 500_000
 
+_WORKSPACE = "billrelay.workspace"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -100,8 +102,10 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names, inside any open :func:`workspace`."""
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = context.getLocalProperty(_WORKSPACE) or shared
     if not shared:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
@@ -109,6 +113,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/billrelay-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new shared folder for all its scratch files, and remove that folder when the block ends.
+
+    A result that is returned as a DataFrame may be read from a scratch table, which therefore outlives the call.
+    Write or show such results inside a workspace, and nothing is left behind.
+    """
+    context, own_folder = spark.sparkContext, scratch_path(spark, "workspace")
+    outer = context.getLocalProperty(_WORKSPACE)
+    context.setLocalProperty(_WORKSPACE, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_WORKSPACE, outer)
+        files, path = file_system(spark, own_folder)
+        files.delete(path, True)
+
+
 def materialize(rows: DataFrame, path: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to a new shared folder and read them back, by default in the same session.
 
