@@ -96,7 +96,7 @@ class Section:
         return self.spark.read.schema(ddl).option("basePath", root).parquet(folder)
 
     def revision(self, month: Column) -> Column:
-        """The present revision of a month, for rows that have an ``institution``."""
+        """The present revision of a month. It needs only partition columns, so older revisions are never opened."""
         latest: dict[str, int] = {}
         for mark in matching_paths(self.spark, f"{self.pattern('_revisions')}/*/*"):
             owner, its_month, number = mark.split("/")[-3:]
@@ -105,7 +105,7 @@ class Section:
         if not latest:
             return F.lit(0)
         revisions = F.expr(f"map({', '.join(f'{name!r}, {number}' for name, number in latest.items())})")
-        return or_zero(F.try_element_at(revisions, F.concat_ws("/", "institution", month)))
+        return or_zero(F.try_element_at(revisions, F.concat_ws("/", "institution", month) if self.shared else month))
 
     def switch(self, month: str, revision: int) -> None:
         """Let a month of all tables be read and written in another revision from now on."""

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.parameters import DayWindow
-from billrelay.runtime import Scratch, in_parallel, materialized, scratch_path
+from billrelay.runtime import Scratch, in_parallel, materialize, materialized, scratch_path, workspace
 from billrelay.sources import lease
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.layout import SchemaMismatch
 from billrelay.sources.staging_layouts import LEDGER, RECORD_LAYOUTS
 from billrelay.sources.stores import StagingStore
-from tests.support import Hospital, bag, write_tables
+from tests.support import Hospital, bag, stopped_while_writing, write_tables
 from tests.tangled import tangled_tables
 
 
@@ -41,7 +41,9 @@ def test_a_missing_or_retyped_column_is_reported(spark, tmp_path):
 
 def test_a_dump_survives_the_trip_through_a_store(spark, tmp_path):
     given = StagingDump(spark, write_tables(tmp_path / "given", tangled_tables(seed=2)))
-    export_dump(import_dump(given, str(tmp_path / "staging")).compact(), str(tmp_path / "exported"))
+    staging = import_dump(given, str(tmp_path / "staging"))
+    staging.compact(["2025-01", "2025-03", "2025-06", "undated"])
+    export_dump(staging, str(tmp_path / "exported"))
     exported = StagingDump(spark, str(tmp_path / "exported"))
     assert bag(exported.ledger) == bag(given.ledger)
     for table in RECORD_LAYOUTS:
@@ -90,10 +92,34 @@ def test_withdrawing_voids_only_the_earlier_rows_of_those_bills(staging, dump):
     expected = {("march",): 1, ("undated",): 1, ("third",): 1}
     assert bag(staging.read("fee"), "medlist_name") == expected
 
-    compacted = staging.compact()
-    assert bag(compacted.read("fee"), "medlist_name") == expected
-    compacted.withdraw(june)
-    assert compacted.read("fee").count() == 2
+    assert [staging.compact(), staging.compact()] == [["2025-06"], []]
+    assert bag(staging.read("fee"), "medlist_name") == expected
+    staging.withdraw(june)
+    assert staging.read("fee").count() == 2
+
+
+def damage(staging, pattern):
+    """Made-up damage: reading any of the fee files that match would fail."""
+    paths = list(Path(staging.path).glob(f"fee/*/{pattern}/*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not parquet")
+
+
+def test_compacting_a_month_reads_no_other_and_loses_nothing_if_it_is_cut_off(staging, dump):
+    june, its_days = dump.ledger.where("setl_bill_id = 'bill-june'"), DayWindow(date(2025, 6, 1), date(2025, 6, 30))
+    fees = dump.read("fee").join(june, "setl_bill_id").withColumn("fault", F.lit(None).cast("string"))
+    staging.withdraw(june)
+    staging.append("fee", fees.withColumn("copy", F.expr("explode(sequence(1, 20))")))
+    damage(staging, "bill_month=2025-03/*")
+
+    with stopped_while_writing("fee"):
+        staging.compact()
+    assert staging.read("fee", its_days).count() == 20
+    assert staging.compact() == ["2025-06"]
+    damage(staging, "bill_month=2025-06/revision=0")
+    staging.append("fee", fees)
+    assert (staging.read("fee", its_days).count(), staging.ledger.read().count()) == (21, 3)
 
 
 def test_a_job_that_has_gone_silent_is_taken_over_and_can_do_no_harm(staging, dump, monkeypatch):
@@ -117,16 +143,14 @@ def test_a_job_that_has_gone_silent_is_taken_over_and_can_do_no_harm(staging, du
     assert bag(staging.read("fee"), "medlist_name") == {("march",): 1, ("undated",): 1, ("successor",): 1}
 
 
-def test_a_store_that_was_compacted_meanwhile_takes_no_writes(staging):
+def test_a_store_that_was_replaced_meanwhile_takes_no_writes(staging):
     StagingStore.create(staging.spark, staging.folder)
     with pytest.raises(lease.WriterConflict, match="open it again"), staging.writing():
         pass
 
 
 def test_a_window_does_not_touch_the_files_of_other_months(staging):
-    for path in Path(staging.path).glob("fee/*/bill_month=2025-06/*.parquet"):
-        # Made-up damage: reading this file would fail.
-        path.write_bytes(b"not parquet")
+    damage(staging, "bill_month=2025-06/*")
     march = DayWindow(date(2025, 3, 1), date(2025, 3, 1))
     assert bag(staging.read("fee", march), "medlist_name") == {("march",): 1}
 
@@ -152,8 +176,16 @@ def test_scratch_removes_only_its_own_superseded_tables(spark, tmp_path):
     assert exists(given) and exists(result)
 
 
+def test_a_workspace_takes_along_what_results_left_behind_and_nothing_else(spark):
+    outside = materialize(spark.range(1))
+    with workspace(spark):
+        inside = [materialize(spark.range(1)), *in_parallel(spark, [lambda: materialize(spark.range(1))])]
+    exist = [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in (outside, *inside)]
+    assert exist == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
 
