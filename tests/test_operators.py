@@ -22,7 +22,6 @@ from billrelay.operators.intervals import (
 from billrelay.operators.keyed import first_per_key, flag_first, lookup, splittable_join
 from billrelay.operators.ordered import exact_percentiles, number_gaps, number_rows
 from billrelay.operators.rows import repeat_rows
-from billrelay.operators.sieve import Sieve, hashed, rows_with_keys
 from billrelay.operators.similarity import similar_texts
 from tests.support import bag, physical_plan
 
@@ -95,17 +94,6 @@ def test_the_millions_of_copies_of_one_row_are_made_by_many_tasks(spark):
     assert sum(per_task) == 4_000_000 and max(per_task) < 1_200_000
 
 
-def test_a_sieve_keeps_every_wanted_row_once_and_hardly_any_other(spark):
-    rows = spark.range(200_000).selectExpr("id", "nullif(id % 50000, 7) AS a", "id DIV 2 AS b")
-    wanted = spark.range(0, 50_000, 7)
-    sieve = Sieve.of(wanted.selectExpr(hashed("a", "id"), hashed("b", "nullif(id, 0)")))
-    kept = sieve.keep(rows, hashed("a", "a"), hashed("b", "b"))
-    is_wanted = "a % 7 = 0 OR b % 7 = 0 AND b BETWEEN 1 AND 49999"
-    assert bag(kept.where(is_wanted)) == bag(rows.where(is_wanted))
-    assert kept.count() < rows.where(is_wanted).count() + 100
-    assert bag(rows_with_keys(rows, "a", wanted)) == bag(rows.where("a % 7 = 0"))
-
-
 @pytest.fixture(scope="module", params=[MAX_PAIRED_PERIODS // 2, MAX_PAIRED_PERIODS * 4], ids=["few", "crowded"])
 def timeline(request, spark):
     """Facts, periods, and the pairs of them that match. Account 0 is hot."""

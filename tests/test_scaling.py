@@ -6,40 +6,25 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from billrelay.defaults import INSTITUTION, RUN_TIME
-from billrelay.jobs.generate import generate
+from billrelay.defaults import INSTITUTION
+from billrelay.jobs.fetch import store_extracts
+from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.jobs.relay import Relay
+from billrelay.operators.key_ranges import PAGE_ROWS
 from billrelay.parameters import DayWindow, Scope
-from billrelay.plans import narrowing
 from billrelay.sources.extracts import Extracts, StagingDump
-from billrelay.sources.stores import ExchangeStore, MonthlyTable, StagingStore
+from billrelay.sources.monthly import MonthlyTable, Section
+from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.invoices import match_invoices
 from billrelay.streaming.sync import publish_ledger, sync_settlements
 from billrelay.streaming.totals import keep_period_totals, period_totals_table
 from tests.support import Dock, Hospital, bag, counted_rows
 
-HISTORY, BATCH = 3_000, 5
-
-
-def test_one_day_shuffles_a_small_part_of_the_extracts_and_stages_the_same(spark, data_dir, tmp_path, monkeypatch):
-    day = DayWindow(date(2025, 3, 12), date(2025, 3, 12))
-
-    def staged(name):
-        staging, extracts = StagingStore.create(spark, f"{tmp_path}/{name}"), Extracts(spark, str(data_dir / "sf0.1"))
-        with counted_rows(spark, tmp_path / f"{name}-events") as rows:
-            run = generate(extracts, staging, Scope.ALL, day, INSTITUTION, self_funded=True, run_time=RUN_TIME)
-        assert run.bills() > 100
-        return rows["shuffled"], [bag(staging.rejects()), *(bag(staging.read(table)) for table in staging.layouts)]
-
-    shuffled, records = staged("narrowed")
-    monkeypatch.setattr(narrowing, "LONGEST_NARROW_WINDOW_DAYS", 0)
-    shuffled_whole, expected = staged("whole")
-    assert records == expected
-    assert shuffled < shuffled_whole / 10
+HISTORY, BATCH = 50_000, 5
 
 
 def test_reading_one_day_skips_the_rest_of_its_month(spark, tmp_path):
-    table = MonthlyTable(spark, f"{tmp_path}/table", "id bigint")
+    table = MonthlyTable(Section(spark, str(tmp_path)), "table", "id bigint")
     table.append(spark.range(310_000).withColumn("bill_day", F.format_string("2025-03-%02d", F.col("id") % 31 + 1)))
     with counted_rows(spark, tmp_path / "events") as rows:
         assert len(table.read(DayWindow(date(2025, 3, 12), date(2025, 3, 12))).collect()) == 10_000
@@ -48,7 +33,7 @@ def test_reading_one_day_skips_the_rest_of_its_month(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def stays(spark, tmp_path_factory):
-    """Many made-up stays and receipts, each with a fee line and a staged bill; their tables and their folder."""
+    """Many made-up stays and receipts, each with a fee line and a staged bill; their tables, and them stored."""
     hospital = Hospital()
     for number in range(1, HISTORY + BATCH + 1):
         hospital.stay(number, insured=False)
@@ -58,11 +43,15 @@ def stays(spark, tmp_path_factory):
         hospital.ledger_row(str(number), "2")
         for kind in ("visit", "bill", "fee"):
             hospital.record(str(number), kind)
-    return hospital.tables, hospital.write(tmp_path_factory.mktemp("stays"))
+    root = tmp_path_factory.mktemp("stays")
+    given, stored = hospital.write(root / "given"), f"{root}/stored"
+    store_extracts(Extracts(spark, given), stored)
+    export_dump(import_dump(StagingDump(spark, given), f"{root}/staging"), stored)
+    return hospital.tables, stored
 
 
 @pytest.mark.parametrize("stream", ["settlements", "ledger", "invoices", "fees"])
-def test_a_small_batch_shuffles_little_after_a_long_history(spark, stays, tmp_path, stream):
+def test_a_small_batch_reads_and_shuffles_little_after_a_long_history(spark, stays, tmp_path, stream):
     # Without automatic broadcasts, as on tables of real size, every joined table would be shuffled whole.
     spark, (tables, folder) = spark.newSession(), stays
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -84,4 +73,5 @@ def test_a_small_batch_shuffles_little_after_a_long_history(spark, stays, tmp_pa
     dock.land(**{table: tables[table][HISTORY:] for table in landed})
     with counted_rows(spark, tmp_path / "events") as rows:
         job(dock.landing, dock.checkpoint).awaitTermination()
-    assert BATCH <= rows["shuffled"] < HISTORY / 3
+    # Bill ids are scattered, so each scan of the staged records reads one page for each bill.
+    assert BATCH <= rows["shuffled"] < 1_000 and rows["read"] < 8 * BATCH * PAGE_ROWS < HISTORY / 2
