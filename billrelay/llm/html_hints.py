@@ -41,27 +41,33 @@ OUTSIDE_ARTICLE = 0.002
 class Hints:
     """The weights of a page's paths, which are given parents first.
 
-    ``step`` is the weight of a path's last element, and ``weight`` that of the whole path. ``prose`` counts the
-    characters outside links in and below a path. ``in_article`` are the paths inside an article element, ``declared``
-    those of the elements that are believed to be the article or the main part, and ``headlines`` the believable ones.
+    ``step`` is the weight of a path's last element, and ``weight`` that of the whole path. ``blocks`` and ``prose``
+    count what is in and below a path. Some paths are ``wrappers`` of a headline, some lie ``in_article``, and some
+    ``in_furniture`` that is called nothing else. ``declared`` are the elements that are believed to be the article
+    or the main part, and ``headlines`` the believable ones.
     """
 
     def __init__(self, paths: Sequence[TagPath]) -> None:
-        self.prose, self._wrappers = Counter(), set()
+        self.blocks, self.prose, self.wrappers, self._around_article = Counter(), Counter(), set(), set()
         for path in reversed(paths):
-            self.prose[path] += path.prose
-            self.prose[path.parent] += self.prose[path]
-            if path in self._wrappers or path.tag == "h1" or _is_main(path):
-                self._wrappers.add(path.parent)
+            for totals, own in ((self.blocks, path.blocks), (self.prose, path.prose)):
+                totals[path] += own
+                totals[path.parent] += totals[path]
+            if path in self._around_article or _is_main(path) or (_is_article(path) and path in self.wrappers):
+                self._around_article |= {path, path.parent}
+            if path in self.wrappers or path.tag == "h1":
+                self.wrappers.add(path.parent)
 
         root = paths[0]
         self.step, self.weight = {root: 1.0}, {root: 1.0}
-        self.in_article, self._in_story, self._label_boxes = set(), set(), set()
+        self.in_article, self.in_furniture, self._in_story, self._label_boxes = set(), set(), set(), set()
         for path in paths[1:]:
             if path.parent in self.in_article or _is_article(path):
                 self.in_article.add(path)
             if path.parent in self._in_story or path in self.in_article or _is_main(path) or _says(path, _STORY_WORDS):
                 self._in_story.add(path)
+            if path.parent in self.in_furniture:
+                self.in_furniture.add(path)
             self.step[path] = (self.prose[path] + 1) / (self.prose[path] + 1 + self._doubt(path))
             self.weight[path] = self.weight[path.parent] * self.step[path]
 
@@ -74,19 +80,23 @@ class Hints:
         if path.tag == "form":
             # Some sites wrap the whole page in one form.
             self._label_boxes.add(path)
-            return 0 if path in self._wrappers else SLIGHT_DOUBT * (self.prose[None] - self.prose[path])
+            is_page = path in self.wrappers or path in self._around_article
+            return 0 if is_page else SLIGHT_DOUBT * (self.prose[None] - self.prose[path])
         sure, likely, possible = _furniture_words(path)
         is_title = path in self._in_story or path.tag in HEADINGS
         if sure | likely == {"header"} and is_title and not _says(path, {"site"}):
             self._label_boxes.update([path] if path.is_container else [])
             return 0
+        if path in self._around_article:
+            return 0
+        if sure:
+            self.in_furniture.add(path)
         # A wrapper or an article is often also named after what stands beside it.
-        is_content = path in self._wrappers or _is_main(path) or _is_article(path) and "comment" not in likely
-        if sure or likely and not (is_content or likely == {"sidebar"} and _says(path, {"content"})):
+        if sure or (likely and path not in self.wrappers and not _is_also_content(path, likely)):
             return GRAVE_DOUBT
         # Such a form, and a story's own header, may hold a lead beside the title, or only labels and a byline.
-        beside_title = path.parent in self._label_boxes and path.tag not in HEADINGS and path not in self._wrappers
-        return SLIGHT_DOUBT if possible - likely or beside_title else 0
+        beside_title = path.parent in self._label_boxes and path.tag not in HEADINGS and path not in self.wrappers
+        return SLIGHT_DOUBT if (possible - likely and path.tag != "span") or beside_title else 0
 
     def _believable(self, paths: Iterable[TagPath]) -> set[TagPath]:
         return {path for path in paths if (path.blocks or self.prose[path]) and self.weight[path] > 0.5}
@@ -124,13 +134,22 @@ def _says(path: TagPath, words: Set[str]) -> bool:
     return not words.isdisjoint(_words(path.names))
 
 
+def _is_also_content(path: TagPath, furniture: set[str]) -> bool:
+    """Whether an element with a word of furniture in a longer name calls itself the content as well."""
+    if furniture == {"sidebar"} and _says(path, {"content"}):
+        return True
+    return "comment" not in furniture and (_is_article(path) or not _STORY_WORDS.isdisjoint(path.names.split()))
+
+
 def _furniture_words(path: TagPath) -> tuple[set[str], set[str], set[str]]:
     """The element's words that surely, that likely and that possibly call it furniture. An anchor is less telling."""
     sure, likely, possible = {path.tag} & _FURNITURE_TAGS, set(), set()
     for name, is_anchor in (*((name, False) for name in path.names.split()), (path.anchor, True)):
         words = _words(name) - _LAYOUT_WORDS
         says_nothing_else = not words - _FURNITURE_WORDS - _EVERYDAY_WORDS
-        sure |= words if says_nothing_else and not is_anchor else set()
-        likely |= words & _FURNITURE_WORDS if says_nothing_else or not is_anchor else set()
-        possible |= words & _FURNITURE_WORDS | words & _EVERYDAY_WORDS
+        if says_nothing_else or not is_anchor:
+            likely |= words & _FURNITURE_WORDS
+            possible |= words & _FURNITURE_WORDS | words & _EVERYDAY_WORDS
+        if says_nothing_else and not is_anchor:
+            sure |= words
     return sure, likely, possible

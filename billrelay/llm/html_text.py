@@ -15,7 +15,7 @@ After Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios" (2013). Each page
 is shuffled and no host is a hot key.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from math import sqrt
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from billrelay.llm.batches import map_texts
-from billrelay.llm.html_blocks import TagPath, read_blocks
+from billrelay.llm.html_blocks import HEADINGS, TagPath, read_blocks
 from billrelay.llm.html_hints import OUTSIDE_ARTICLE, Hints
 
 #: What is left of a ratio beyond a layout container, and beyond a nameless wrapper of a single block.
@@ -35,7 +35,7 @@ MARK_WORTH = 10
 LINK_PENALTY = 0.8
 
 _FAR_AWAY = 0.2
-# Text that stands bare in a box of its own, away from the headline, counts half at this many characters.
+# One bare block in a box of its own, away from a headline that has its text, counts half at this many characters.
 _SCRAP_CHARACTERS = 2000
 
 _Steps = Sequence[tuple[TagPath, float, float]]
@@ -66,19 +66,18 @@ def _main_blocks(html: str, threshold: float) -> list[str]:
     punctuation = {path: path.punctuation * text[path] / path.characters for path in leaves}
     text, punctuation = _smoothed(steps, text), _smoothed(steps, punctuation)
     scores = {path: text[path] + MARK_WORTH * punctuation[path] for path in leaves}
-    # One character of undoubted text is the least that can be a page's best.
-    lowest = threshold * max([1, *scores.values()])
+    # The best of mere furniture is no article. It has to measure up to one character of undoubted text.
+    has_content = any(score and path not in hints.in_furniture for path, score in scores.items())
+    lowest = threshold * max([0 if has_content else 1, *scores.values()])
     kept = {path for path, score in scores.items() if score * _leeway(path, hints) >= lowest}
     return [block for path, block in blocks if path in kept]
 
 
 def _steps(paths: Sequence[TagPath], hints: Hints) -> _Steps:
     """Each path, children first, with what is left of a ratio on its way out to the parent, and in from there."""
-    blocks_within, steps = Counter(), []
+    steps = []
     for path in reversed(paths[1:]):
-        blocks_within[path] += path.blocks
-        blocks_within[path.parent] += blocks_within[path]
-        fading = WRAPPER_FADING if path.is_anonymous and blocks_within[path] == 1 else FADING
+        fading = WRAPPER_FADING if path.is_anonymous and hints.blocks[path] == 1 else FADING
         fading = fading if path.is_container and path.parent not in hints.in_article else 1
         steps.append((path, OUTSIDE_ARTICLE if path in hints.declared else fading, fading * hints.step[path]))
     return steps
@@ -99,9 +98,11 @@ def _placement(paths: Sequence[TagPath], steps: _Steps, hints: Hints) -> Mapping
     if not hints.headlines:
         return dict.fromkeys(paths, 1.0)
     nearness = _smoothed(steps, dict.fromkeys(hints.headlines, 1.0))
+    text_is_near = any(path.prose and path.tag not in HEADINGS and nearness[path] >= FADING for path in paths)
 
     def weight(path: TagPath) -> float:
-        is_scrap = path.is_container and nearness[path] < FADING
+        stands_alone = path.is_container and hints.blocks[path] == 1 and path.parent in hints.wrappers
+        is_scrap = stands_alone and text_is_near and nearness[path] < FADING
         return max(nearness[path], _FAR_AWAY) * (path.prose / (path.prose + _SCRAP_CHARACTERS) if is_scrap else 1)
 
     return {path: weight(path) for path in paths}

@@ -141,6 +141,22 @@ PAGES = {
         f'<article class="post comments-open"><h2>Ferry</h2>{STORY}</article><div>Made by nobody.</div>',
         ["Ferry", *STORY_BLOCKS],
     ),
+    "such an article as a plain box, and a box that is all there is": (
+        f'<div class="cookie-recipes"><div class="post comments-open"><h2>Ferry</h2>{STORY}</div></div>',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "an article with its headline inside furniture that was never closed": (
+        f'<div id="header"><ul>{MENU}</ul><article class="sponsored"><h1>Ferry</h1>{STORY}</article><p>Bye.',
+        ["Ferry", *STORY_BLOCKS],
+    ),
+    "bare paragraphs in a box after the headline": (
+        f"<h1>Ferry</h1><div><div>{FIRST}</div><div>{SECOND}</div></div><div><p>Made by nobody.</p></div>",
+        ["Ferry", FIRST, SECOND],
+    ),
+    "a short price and a short section with everyday names": (
+        f'<article>{STORY}<td><span class="share-price">$4</span></td><section id="side-effects">None.</section>',
+        [*STORY_BLOCKS, "$4", "None."],
+    ),
     "a lead in the article's own header": (
         f"<article><header><h1>Ferry</h1><p>A crossing without onions.</p></header>{STORY * 20}</article>",
         ["Ferry", "A crossing without onions.", *STORY_BLOCKS * 20],
