@@ -42,7 +42,8 @@ def test_each_row_behind_a_day_is_fetched_once_and_no_other(spark, hospital, tmp
     stored = store_extracts(Extracts(spark, hospital.write(tmp_path / "given")), f"{tmp_path}/stored")
     # Someone else adds a file to the stored extracts.
     late = stored["invoices"].where("xh = 1").selectExpr("2L AS xh", "3L AS hcxh", "'cancelled' AS pjhm")
-    late.unionByName(stored["invoices"].limit(0), True).write.mode("append").parquet(f"{stored.folder}/invoices.parquet")
+    late = late.unionByName(stored["invoices"].limit(0), allowMissingColumns=True)
+    late.write.mode("append").parquet(f"{stored.folder}/invoices.parquet")
 
     fetched = fetch_sources(stored.afresh(), DAY, f"{tmp_path}/fetched")
 
