@@ -30,6 +30,10 @@ url = "jdbc:example://billing"
 user = "relay"
 password_variable = "BILLING_PASSWORD"
 connections = 2
+
+[checksums]
+row_hash = "HASH({{columns}})"
+key_stem = "STEM({{column}}, {{digits}})"
 """
 
 
@@ -59,6 +63,10 @@ def test_a_day_from_extracts_to_exchange(spark, settings, tmp_path, capsys):
     ExchangeStore.create(spark, str(tmp_path / "exchange"))
     assert "missing" in run("verify 2025-03-01 2025-03-31")
     assert "repaired 1 bills" in run(f"repair {tmp_path}/unrepaired")
+    run(f"store {tmp_path}/stored")
+    run(f"--extracts {tmp_path}/stored fetch 2025-03-01 2025-03-01 {tmp_path}/day")
+    assert "corrected 0 bills" in run(f"--extracts {tmp_path}/day restage 2025-03-01 2025-03-01 --scope outpatient")
+    assert "staging: compacted nothing" in (report := run("compact")) and "exchange: compacted 2025-03" in report
     run(f"status 2025-03-01 2025-03-31 --output {tmp_path}/counts")
     run(f"export 2025-03-01 2025-03-31 {tmp_path}/dump")
     assert "2025-03" in run(f"query publish_delay {tmp_path}/dump")
@@ -68,7 +76,7 @@ def test_a_day_from_extracts_to_exchange(spark, settings, tmp_path, capsys):
     assert bag(spark.read.parquet(f"{tmp_path}/counts").where("scope = 'all'"), "published") == {(2,): 1}
 
 
-def test_extract_adds_what_has_arrived_since_the_last_time(spark, tmp_path):
+def test_extract_adds_what_has_arrived_since_the_last_time_or_what_comparing_finds(spark, tmp_path):
     invoices = [{"source_table": "ward_invoices", "xh": day, "arrived": date(2025, 3, day)} for day in (1, 2, 3)]
     systems, settings = write_tables(tmp_path / "systems", {"system_rows": invoices}), tmp_path / "billrelay.toml"
     settings.write_text(SETTINGS.format(root=tmp_path).replace("[folders]", f'[folders]\nsystems = "{systems}"'))
@@ -76,6 +84,10 @@ def test_extract_adds_what_has_arrived_since_the_last_time(spark, tmp_path):
         main(["--settings", str(settings), "extract", "--before", day])
     assert bag(Extracts(spark, f"{tmp_path}/extracts")["invoices"], "xh") == {(1,): 1, (2,): 1}
 
+    main(["--settings", str(settings), "extract", "--compare"])
+    main(["--settings", str(settings), "changes", "--output", f"{tmp_path}/changes"])
+    assert bag(spark.read.parquet(f"{tmp_path}/changes"), "change", "xh") == {("insert", 3): 1}
+
 
 def test_a_missing_store_is_reported_plainly(spark, settings, capsys):
     with pytest.raises(SystemExit) as stop:
@@ -92,3 +104,8 @@ def test_a_password_comes_from_the_environment_and_is_never_shown(settings, monk
     database = Settings.load(settings).database("outpatient")
     assert (database.properties, database.connections) == ({"user": "relay", "password": "not-a-secret"}, 2)
     assert "not-a-secret" not in repr(database)
+
+
+def test_checksum_sql_comes_from_templates(settings):
+    sql = Settings.load(settings).checksum_sql
+    assert (sql.row_hash(["a", "b"]), sql.key_stem("a", 3)) == ("HASH(a, b)", "STEM(a, 3)")
