@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billrelay.audits.delivery import control_rows, delivery_findings, with_owner
 from billrelay.codes import PUBLISHING, STAGING
-from billrelay.jobs.extract import extract_hospital, update_extracts
+from billrelay.jobs.extract import consolidate_extracts, extract_hospital, update_extracts
 from billrelay.jobs.fetch import fetch_sources, store_extracts
 from billrelay.jobs.generate import generate
 from billrelay.jobs.migrate import export_dump, import_dump
@@ -86,8 +86,11 @@ class Commands:
         self._output(logged_changes(self.spark, self._extracts.folder))
 
     def store(self) -> None:
-        """Copy extracts that were made elsewhere into key order, so that runs read only their own bills' rows."""
-        store_extracts(self._extracts, self.args.folder)
+        """Copy extracts that were made elsewhere, or have grown by many fetches, into one key order."""
+        if self._extracts.fetches:
+            consolidate_extracts(self.spark, self._extracts.folder, self.args.folder)
+        else:
+            store_extracts(self._extracts, self.args.folder)
 
     def fetch(self) -> None:
         """Write just the source rows behind the settlements of a range of days, as extracts of their own."""
