@@ -7,6 +7,9 @@ to broadcast, a sieve drops nearly all other rows before they are shuffled. A jo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,10 +63,19 @@ class KeySet:
     """
 
     def __init__(self, *keys: DataFrame) -> None:
-        self._keys = stack(keys)
+        table = stack(keys)
         key = f"coalesce(text, {sortable('number', is_number=True)})"
         spans = ("kind", "text IS NULL AS is_number", f"{key} AS low", f"{key} AS high", "since", "until")
-        self._covers = cover(self._keys.selectExpr(*spans))
+        self._covers = cover(table.selectExpr(*spans))
+        self._tables = dict.fromkeys(self._covers, table)
+
+    def __or__(self, other: KeySet) -> KeySet:
+        """The keys of both sets, which must be of different kinds."""
+        if common := self._covers.keys() & other._covers.keys():
+            raise ValueError(f"both sets have keys of the kinds {sorted(common)}")
+        both = copy(self)
+        both._tables, both._covers = self._tables | other._tables, self._covers | other._covers
+        return both
 
     def __contains__(self, kind: str) -> bool:
         return kind in self._covers
@@ -88,24 +100,24 @@ class KeySet:
         counts = [self.count(link.kind) for link in wanted]
         if not wanted:
             return likely
-        if max(counts) > runtime.BROADCAST_KEYS and sum(counts) <= MAX_SIEVE_KEYS:
+        are_many = max(counts) > runtime.BROADCAST_KEYS
+        if are_many and sum(counts) <= MAX_SIEVE_KEYS:
             hashes = (keys.selectExpr(hashed(link.kind, KEY)) for link, keys in wanted.items())
             asked = (hashed(link.kind, self._typed(link, rows)) for link in wanted)
             likely = Sieve.of(*hashes, count=sum(counts)).keep(likely, *asked)
-        if len(wanted) == 1:
-            ((link, keys),) = wanted.items()
-            keys = runtime.broadcast_if_few(keys.toDF("_wanted"), counts[0])
-            return likely.join(keys, F.expr(f"{link.key(rows)} = _wanted"), "left_semi")
+        if not are_many or len(wanted) == 1:
+            hinted = {link: runtime.broadcast_if_few(keys, max(counts)) for link, keys in wanted.items()}
+            return likely.where(reduce(or_, (F.expr(link.key(rows)).isin(keys) for link, keys in hinted.items())))
 
+        # Most rows lack all but one of the links, and shuffled by the others they would meet in one task.
         any_link, marks = ", ".join(link.column for link in links), [f"_found_{n}" for n in range(len(wanted))]
-        for (link, keys), count, mark in zip(wanted.items(), counts, marks, strict=True):
-            keys = runtime.broadcast_if_few(keys.distinct(), count)
-            likely = lookup(likely, link.key(rows), keys, into=mark, spread_by=any_link)
+        for (link, keys), mark in zip(wanted.items(), marks, strict=True):
+            likely = lookup(likely, link.key(rows), keys.distinct(), into=mark, spread_by=any_link)
         return likely.where(" OR ".join(f"{mark} IS NOT NULL" for mark in marks)).drop(*marks)
 
     def _of_kind(self, kind: str) -> DataFrame:
         column = "number" if self._covers[kind].is_number else "text"
-        return self._keys.where(F.col("kind") == kind).selectExpr(f"{column} AS {KEY}")
+        return self._tables[kind].where(F.col("kind") == kind).selectExpr(f"{column} AS {KEY}")
 
     @staticmethod
     def _typed(link: Link, rows: DataFrame) -> str:

@@ -55,8 +55,9 @@ _REGISTRATION_KEYS = (
     Link("registration", "xh", _IS_OUTPATIENT),
     *(Link("charged registration", column, _IS_OUTPATIENT) for column in ("xh", "txh")),
 )
-_CANCELLED_INVOICE = Link("invoice", "hcxh")
-_BILL_KEYS = (Link("registration", "his_ghxh", _IS_OUTPATIENT), Link("admission", "his_syxh", _IS_INPATIENT))
+_CANCELLED = Link("invoice", "hcxh")
+_BILLED_REGISTRATION = Link("registration", "his_ghxh", _IS_OUTPATIENT)
+_BILLED_ADMISSION = Link("admission", "his_syxh", _IS_INPATIENT)
 
 _ANSWERED = (Link("answered receipt", "sjh"), Link("answered settlement", "jsxh"))
 OF_ADMISSION = Link("admission", "syxh")
@@ -79,8 +80,9 @@ Keep = Callable[[DataFrame], DataFrame]
 class NarrowedExtracts(Extracts):
     """The scope's settled settlements of a window, or the chosen ones of ``whole``, and the rows that they reach.
 
-    ``keep`` stores each table on first use. Ledger rows may be given as ``bills``. They reach their encounter's
-    diagnoses and surgeries even if their settlement is gone, or names another encounter by now.
+    ``keep`` stores each table: the settlements and their evidence at once, the others on first use.
+    Ledger rows may be given as ``bills``. They reach their encounter's diagnoses and surgeries even if their
+    settlement is gone, or names another encounter by now.
     """
 
     def __init__(
@@ -91,14 +93,14 @@ class NarrowedExtracts(Extracts):
         self._in_scope = [SETTLEMENT_TABLES[visit_type] for visit_type in scope.visit_types]
         self.check(self._in_scope)
         keys = [keys_of(self[table], OWN_KEYS[table], *EVIDENCE_KEYS[table]) for table in self._in_scope]
-        keys += [] if bills is None else [keys_of(bills, *_BILL_KEYS)]
-        self._keys = KeySet(*keys)
+        self._keys = KeySet(*keys, *([] if bills is None else [keys_of(bills, _BILLED_ADMISSION)]))
 
-        first_step = [partial(self.__getitem__, "encounters"), lambda: keep(self._asked_for("invoices"))]
-        encounters, self._own_invoices = in_parallel(self.spark, first_step)
-        if OUTPATIENT in scope.visit_types:
-            keys += [keys_of(encounters, *_REGISTRATION_KEYS), keys_of(self._own_invoices, _CANCELLED_INVOICE)]
-            self._keys = KeySet(*keys)
+        evidence = [partial(self._fetch, table) for table in EVIDENCE_TABLES]
+        self._tables |= zip(EVIDENCE_TABLES, in_parallel(self.spark, evidence), strict=True)
+        keys = [keys_of(self["encounters"], *_REGISTRATION_KEYS), keys_of(self["invoices"], _CANCELLED)]
+        self._keys |= KeySet(*keys, *([] if bills is None else [keys_of(bills, _BILLED_REGISTRATION)]))
+        if _CANCELLED.kind in self._keys:
+            self._tables["invoices"] = self._with_cancelled(self["invoices"])
 
     def own_entries(self, journal: DataFrame) -> DataFrame:
         """The ledger entries about these settlements."""
@@ -114,11 +116,9 @@ class NarrowedExtracts(Extracts):
     def _read(self, table: str) -> DataFrame:
         if table in SETTLEMENT_TIMES:
             return self._settlements(table)
-        if table == "invoices":
-            return self._invoices()
         if table == "inpatient_fees":
             return self._keep(self._whole.some(table, self._fees_of_stays))
-        return self._keep(self._asked_for(table)) if table in ASKED_BY else self._whole[table]
+        return self._fetch(table) if table in ASKED_BY else self._whole[table]
 
     def _settlements(self, table: str) -> DataFrame:
         if table not in self._in_scope:
@@ -129,15 +129,13 @@ class NarrowedExtracts(Extracts):
         settled = (F.col("ybjszt") == SETTLED) & self._window.holds_source_time(time) & standard_time(time).isNotNull()
         return self._keep(self._whole.some(table, lambda rows: rows.where(settled)))
 
-    def _asked_for(self, table: str) -> DataFrame:
-        return self._whole.some(table, lambda rows: self._keys.rows_of(rows, *ASKED_BY[table]))
+    def _fetch(self, table: str) -> DataFrame:
+        return self._keep(self._whole.some(table, lambda rows: self._keys.rows_of(rows, *ASKED_BY[table])))
 
-    def _invoices(self) -> DataFrame:
-        if _CANCELLED_INVOICE.kind not in self._keys:
-            return self._own_invoices
-        by_number = _CANCELLED_INVOICE._replace(column="xh")
+    def _with_cancelled(self, invoices: DataFrame) -> DataFrame:
+        by_number = _CANCELLED._replace(column="xh")
         cancelled = self._whole.some("invoices", lambda rows: self._keys.rows_of(rows, by_number), second_order=True)
-        return self._keep(stack([self._own_invoices, cancelled.join(self._own_invoices, "xh", "left_anti")]))
+        return self._keep(stack([invoices, cancelled.join(invoices, "xh", "left_anti")]))
 
     def _fees_of_stays(self, fees: DataFrame) -> DataFrame:
         """The lines from the start of an admission's first period to the end of its last.

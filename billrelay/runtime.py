@@ -23,6 +23,8 @@ _WORKSPACE = "billrelay.workspace"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan anew after every stage, by default in its longest form.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then has to shuffle again.

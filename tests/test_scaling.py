@@ -12,13 +12,14 @@ from billrelay.jobs.migrate import export_dump, import_dump
 from billrelay.jobs.relay import Relay
 from billrelay.operators.key_ranges import PAGE_ROWS
 from billrelay.parameters import DayWindow, Scope
+from billrelay.plans import outpatient
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.monthly import MonthlyTable, Section
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.invoices import match_invoices
 from billrelay.streaming.sync import publish_ledger, sync_settlements
 from billrelay.streaming.totals import keep_period_totals, period_totals_table
-from tests.support import Dock, Hospital, bag, counted_rows
+from tests.support import Dock, Hospital, counted_rows, physical_plan
 
 HISTORY, BATCH = 50_000, 5
 
@@ -31,6 +32,26 @@ def test_reading_one_day_skips_the_rest_of_its_month(spark, tmp_path):
     assert rows["read"] < 31_000
 
 
+@pytest.mark.parametrize("build", [outpatient.diagnoses, outpatient.insured_fees, outpatient.self_funded_fees])
+def test_a_registration_with_half_of_all_lines_is_split_over_tasks(spark, tmp_path, build):
+    spark, hospital = spark.newSession(), Hospital()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        spark.conf.set(f"spark.sql.adaptive.{size}", "10k")
+    key = {"his_ghxh": 1, "his_jssjh": hospital.receipt(1)}
+    hospital.add("insurer_records", kind="line", sjh="S1", feedetl_sn=0, det_item_fee_sumamt=1)
+    for funding in "01":
+        hospital.ledger_row(funding, "1", self_funded_flag=funding, **key)
+    given = Extracts(spark, hospital.write(tmp_path))
+    values = ("id AS xh", "if(id % 2 = 0, 1, id) AS ghxh", "'registration' AS kind", "'D1' AS ysdm", "hex(id) AS zddm")
+    hot = spark.range(0, 40_000, 1, 16).selectExpr(*values)
+    extracts = given.with_settlements({n: given[n].unionByName(hot, True) for n in ("outpatient_lines", "diagnoses")})
+
+    bills = outpatient.with_settlement(extracts, StagingDump(spark, given.folder).ledger)
+    records = build(extracts, bills).agg(F.max(F.hash("*")))
+    assert records.collect()[0][0] and "skew=true" in physical_plan(records)
+
+
 @pytest.fixture(scope="module")
 def stays(spark, tmp_path_factory):
     """Many made-up stays and receipts, each with a fee line and a staged bill; their tables, and them stored."""
