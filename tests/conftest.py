@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -20,6 +21,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file. This way takes half the time.
+        settings["spark.driver.extraJavaOptions"] = "-Djdk.lang.Process.launchMechanism=VFORK"
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -3,7 +3,8 @@
 import json
 import shutil
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from functools import partial
@@ -14,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -132,6 +134,22 @@ def counted_rows(spark, folder: Path) -> Iterator[Counter]:
                 rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
+@contextmanager
+def started_together(spark) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a check in the background. Small Spark jobs mostly wait, so several run at once."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield lambda check, *arguments: pool.submit(inheritable_thread_target(spark)(check), *arguments)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, parameter: str) -> list:
+    """The values of a parameter in those tests of the requesting module that are going to run."""
+    own = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return [item.callspec.params[parameter] for item in own if parameter in item.callspec.params]
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

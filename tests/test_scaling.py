@@ -36,6 +36,8 @@ def test_reading_one_day_skips_the_rest_of_its_month(spark, tmp_path):
 def test_a_registration_with_half_of_all_lines_is_split_over_tasks(spark, tmp_path, build):
     spark, hospital = spark.newSession(), Hospital()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Among eight partitions, half of all rows are only about four times the median.
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         spark.conf.set(f"spark.sql.adaptive.{size}", "10k")
     key = {"his_ghxh": 1, "his_jssjh": hospital.receipt(1)}
