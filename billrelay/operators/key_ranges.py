@@ -64,19 +64,26 @@ class Cover:
     def condition(self, column: str, times: Sequence[str] = ()) -> str:
         """SQL that a Parquet or JDBC scan takes over, and that holds wherever the column is a key, padded or not.
 
-        With ``times``, one of those columns must also lie between the ``since`` and ``until`` of the range.
+        With ``times``, one of those columns must also lie between the ``since`` and ``until`` of the range. The
+        condition is a binary search, so a row takes a dozen comparisons and not two for every range.
         """
 
-        def holds(keys: _Range) -> str:
-            if self.is_number:
-                low, high = (int(end, 16) - 2**63 for end in (keys.low, keys.high))
-                in_range = f"{column} >= {low}L AND {column} <= {high}L"
-            else:
-                in_range = _text_between(column, keys.low, keys.high)
-            in_time = " OR ".join(_text_between(time, keys.since, keys.until) for time in times)
-            return f"{in_range} AND ({in_time})" if times else in_range
+        def at_least(low: bytes) -> str:
+            return f"{column} >= {int(low, 16) - 2**63}L" if self.is_number else _text_from(column, low)
 
-        return f"({' OR '.join(holds(keys) for keys in self.ranges if keys.until or not times) or 'false'})"
+        def at_most(high: bytes) -> str:
+            return f"{column} <= {int(high, 16) - 2**63}L" if self.is_number else _text_through(column, high)
+
+        def search(run: Sequence[_Range]) -> str:
+            """What else must hold for a key that lies between the ends of the run."""
+            if len(run) > 1:
+                lower, upper = run[: len(run) // 2], run[len(run) // 2 :]
+                return f" AND ({at_most(lower[-1].high)}{search(lower)} OR {at_least(upper[0].low)}{search(upper)})"
+            in_time = (f"{_text_from(time, run[0].since)} AND {_text_through(time, run[0].until)}" for time in times)
+            return f" AND ({' OR '.join(in_time)})" if times else ""
+
+        wanted = [keys for keys in self.ranges if keys.until or not times]
+        return f"({at_least(wanted[0].low)} AND {at_most(wanted[-1].high)}{search(wanted)})" if wanted else "false"
 
 
 def cover(spans: DataFrame) -> dict[str, Cover]:
@@ -128,8 +135,15 @@ def _gap(below: bytes, above: bytes, is_number: bool) -> int:
     return int.from_bytes(above[:32].ljust(32, b"\0")) - int.from_bytes(below[:32].ljust(32, b"\0"))
 
 
-def _text_between(column: str, low: bytes, high: bytes) -> str:
-    """Bounds that padding cannot cross. A scan takes only valid UTF-8, so any other bound is left open."""
-    beyond = re.split(rb"[\0- ]", high, maxsplit=1)[0] + b"!"
-    usable = {sign: end for sign, end in ((">=", low), ("<", beyond)) if end.decode(errors="ignore").encode() == end}
-    return " AND ".join(f"{column} {sign} string(X'{end.hex()}')" for sign, end in usable.items()) or "true"
+def _text_from(column: str, low: bytes) -> str:
+    return _compared(column, ">=", low)
+
+
+def _text_through(column: str, high: bytes) -> str:
+    """A bound that no text up to ``high`` can cross by being padded."""
+    return _compared(column, "<", re.split(rb"[\0- ]", high, maxsplit=1)[0] + b"!")
+
+
+def _compared(column: str, sign: str, text: bytes) -> str:
+    """A scan takes only valid UTF-8, so any other bound is left open."""
+    return f"{column} {sign} string(X'{text.hex()}')" if text.decode(errors="ignore").encode() == text else "true"
