@@ -2,14 +2,16 @@
 
 A linked document starts out with its lowest neighbour, and those groups are dealt to the shards whole, the
 largest first. In each round a document then wishes to move to the shard that holds most of its neighbours.
-Wishes are granted, greatest gain first, up to a quota for each pair of shards: equal numbers may swap, and more
-may go where there is room. So no shard ever exceeds its capacity.
+Wishes are granted, greatest gain first, up to a quota for each pair of shards: equal numbers may swap, more
+may go where there is room, and more again around rings of full shards. So no shard ever exceeds its capacity.
 Documents without links gain nothing anywhere; they sit the rounds out and then fill the room that is left.
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013).
 
 Only ids are shuffled, no Python runs on the executors, and nothing but counts is collected.
 """
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import cycle, islice
 
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billrelay.functions.money import or_zero
+from billrelay.llm.rings import rings
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.ordered import running_totals, totals_in_order
 from billrelay.operators.rows import stack
@@ -29,6 +32,8 @@ MAX_SHARDS = 100_000
 _ROWS_PER_BLOCK = 200_000
 _FEWEST_BLOCKS = 64
 _BY_GROUP = ("rank", "node")
+# A round looks for rings among so many pairs of shards, the busiest first. Up to 316 shards have no more.
+_PAIRS_PER_ROUND = 100_000
 
 
 def copy_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +195,7 @@ def _rooms(placed: DataFrame, capacities: DataFrame) -> DataFrame:
 
 
 def _quotas(movers: DataFrame, rooms: DataFrame) -> DataFrame:
-    """How many may go from each ``shard`` to each ``target``: the swaps, and a share of the target's room."""
+    """The ``quota`` from each ``shard`` to each ``target``: the swaps, and a share of the target's room."""
     both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     earlier_sources = Window.partitionBy("target").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     unmet = F.col("count") - F.col("swaps")
@@ -200,10 +205,28 @@ def _quotas(movers: DataFrame, rooms: DataFrame) -> DataFrame:
         .count()
         .withColumn("swaps", F.sum("count").over(both_ways) - F.max("count").over(both_ways))
         .join(F.broadcast(rooms.withColumnRenamed("shard", "target")), "target")
-        .select("shard", "target", (F.col("swaps") + F.least(unmet, room_left)).alias("quota"))
+        .select("shard", "target", "count", (F.col("swaps") + F.least(unmet, room_left)).alias("quota"))
     )
 
 
+def _allowances(quotas: DataFrame, parts: int) -> DataFrame:
+    """How many are ``allowed`` from each ``shard`` to each ``target``: one in ``parts`` of its quota and its rings.
+
+    Each ring is rounded up as a whole, so that every shard on it still loses as many as it gains.
+    """
+    refused = quotas.selectExpr("shard", "target", "count - quota AS waiting").where("waiting > 0")
+    busiest = refused.orderBy(F.desc("waiting"), "shard", "target").take(_PAIRS_PER_ROUND)
+    turns = Counter()
+    for ring, count in rings({(shard, target): waiting for shard, target, waiting in busiest}):
+        turns.update(dict.fromkeys(ring, -(-count // parts)))
+    listed = json.dumps([{"shard": shard, "target": target, "turns": n} for (shard, target), n in turns.items()])
+    in_rings = quotas.sparkSession.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(listed), "array<struct<shard int, target int, turns long>>"))
+    )
+    allowed = F.ceil(F.col("quota") / parts) + or_zero("turns")
+    return quotas.join(F.broadcast(in_rings), ["shard", "target"], "left").withColumn("allowed", allowed)
+
+
 def _grant(wishes: DataFrame, rooms: DataFrame, blocks: int, is_free: bool) -> DataFrame:
     """Every node with its ``shard`` after the round, and whether it ``moved``.
 
@@ -211,8 +234,8 @@ def _grant(wishes: DataFrame, rooms: DataFrame, blocks: int, is_free: bool) -> D
     """
     movers = wishes.where(F.col("target").isNotNull())
     queues = _numbered(movers, ["shard", "target"], blocks, first_by=-F.col("gain"))
-    moved = F.col("number") * (2 if is_free else 1) < F.col("quota")
-    answered = queues.join(_quotas(movers, rooms), ["shard", "target"]).select(
+    moved = F.col("number") < F.col("allowed")
+    answered = queues.join(_allowances(_quotas(movers, rooms), 2 if is_free else 1), ["shard", "target"]).select(
         "node", F.when(moved, F.col("target")).otherwise(F.col("shard")).alias("shard"), moved.alias("moved")
     )
     content = wishes.where(F.col("target").isNull()).select("node", "shard", F.lit(False).alias("moved"))

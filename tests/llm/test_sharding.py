@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from graphlib import TopologicalSorter
+from itertools import combinations, permutations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from billrelay.llm.rings import rings
 from billrelay.llm.sharding import assign_shards, copy_links, cut_links, write_shards
 from tests.llm.support import DOCUMENTS, documents
 from tests.support import bag, physical_plan
@@ -72,6 +74,31 @@ def test_propagation_cuts_far_fewer_links_even_when_every_shard_is_full(spark):
     assert cut < 0.7 * cut_links(links, dealt).count()
 
 
+def test_full_shards_pass_documents_around_a_ring_where_no_two_can_swap(spark, monkeypatch):
+    # Three cliques fill three shards, but the last document of each starts one shard further on.
+    pairs = [(a, b) for a, b in combinations(range(15), 2) if a // 5 == b // 5]
+    start = spark.range(15, numPartitions=1).selectExpr("id AS node", "int((id + 1) DIV 5 % 3) AS shard")
+    monkeypatch.setattr("billrelay.llm.sharding._seeds", lambda *_: start)
+    links = spark.createDataFrame(pairs, LINKS).coalesce(1)
+    shards = shard_of(assign_shards(spark.range(15).toDF("doc_id"), links, shards=3), 3)
+    assert shards == {n: n // 5 for n in range(15)}
+
+
+def test_rings_keep_every_load_and_leave_no_ring_behind():
+    for chance in map(random.Random, range(300)):
+        routes = permutations(range(chance.randint(1, 9)), 2)
+        waiting = {route: chance.randint(0, 6) for route in routes if chance.random() < 0.4}
+        left = Counter(waiting)
+        for ring, count in rings(waiting):
+            assert count > 0 and sorted(shard for shard, _ in ring) == sorted(target for _, target in ring)
+            left.subtract(dict.fromkeys(ring, count))
+        assert min(left.values(), default=0) >= 0
+        order = TopologicalSorter()
+        for shard, target in +left:
+            order.add(target, shard)
+        order.prepare()
+
+
 def test_odd_rows_and_links_are_placed_alike_under_any_partitioning(spark, tmp_path):
     rows = [(1, "same"), (1, "same"), (2, "same"), (None, "same"), (None, "x"), (3, None), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, DOCUMENTS).withColumns({"shard": F.lit("mine"), "node": F.lit(0)})
