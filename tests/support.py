@@ -111,7 +111,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def counted_rows(spark, folder: Path) -> Iterator[Counter]:
-    """The rows that the block's tasks 'read' and 'shuffled', from an event log that is kept in a new folder."""
+    """The rows that the block's tasks 'read' and 'shuffled', from an event log that is kept in a new folder.
+
+    The 'tasks' themselves and their 'shuffled bytes' are counted too.
+    """
     folder.mkdir()
     context, jvm, rows = spark._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -132,6 +135,8 @@ def counted_rows(spark, folder: Path) -> Iterator[Counter]:
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
                 rows["read"] += metrics["Input Metrics"]["Records Read"]
                 rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                rows["shuffled bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                rows["tasks"] += 1
 
 
 @contextmanager
