@@ -16,7 +16,7 @@ from billrelay.llm.near_duplicates import drop_near_duplicates, group_near_dupli
 from billrelay.llm.prefix_tree import SetJoin
 from billrelay.llm.relays import Route, unbundled
 from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, made_up_words
-from tests.support import bag
+from tests.support import bag, counted_rows
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -172,3 +172,21 @@ def test_rows_between_all_pairs_of_chunks_arrive_in_few_bundles_for_each(groups,
         held = {stop: unbundled(bundles.filter(stops == stop)) for stop in set(stops.tolist())}
     arrived = {stop: sorted(zip(*rows.to_pydict().values())) for stop, rows in held.items()}
     assert arrived == {bucket: [(chunk, bucket) for chunk in range(groups)] for bucket in range(groups)}
+
+
+def test_twice_the_near_copies_shuffle_about_twice_as_much(spark, tmp_path):
+    def shuffled_bytes(copies):
+        chance = random.Random(5)
+        original, stand_ins = made_up_words(chance, 200), made_up_words(chance, 4)
+
+        def near_copy():
+            # The same few edits recur, so no copy has shingles of its own and they cannot be joined as one.
+            edits = {place: chance.choice(stand_ins) for place in chance.sample(range(200), 2)}
+            return " ".join(edits.get(place, word) for place, word in enumerate(original))
+
+        docs = documents(spark, [near_copy() for _ in range(copies)])
+        with counted_rows(spark, tmp_path / str(copies)) as work:
+            assert bag(group_near_duplicates(docs, count_links=False), "component_id") == {(0,): copies}
+        return work["shuffled bytes"]
+
+    assert shuffled_bytes(12_000) <= 2.2 * shuffled_bytes(6_000)
