@@ -61,25 +61,31 @@ class Cover:
     ranges: Sequence[_Range]
     count: int
 
-    def condition(self, column: str, times: Sequence[str] = ()) -> str:
+    def condition(self, column: str, times: Sequence[str] = (), of_files: bool = False) -> str:
         """SQL that a Parquet or JDBC scan takes over, and that holds wherever the column is a key, padded or not.
 
         With ``times``, one of those columns must also lie between the ``since`` and ``until`` of the range. The
         condition is a binary search, so a row takes a dozen comparisons and not two for every range.
+
+        ``of_files`` asks instead whether any such row may lie between the structs ``lowest`` and ``highest``.
         """
+        lowest, highest = ("lowest.", "highest.") if of_files else ("", "")
 
         def at_least(low: bytes) -> str:
-            return f"{column} >= {int(low, 16) - 2**63}L" if self.is_number else _text_from(column, low)
+            key = highest + column
+            return f"{key} >= {int(low, 16) - 2**63}L" if self.is_number else _text_from(key, low)
 
         def at_most(high: bytes) -> str:
-            return f"{column} <= {int(high, 16) - 2**63}L" if self.is_number else _text_through(column, high)
+            key = lowest + column
+            return f"{key} <= {int(high, 16) - 2**63}L" if self.is_number else _text_through(key, high)
 
         def search(run: Sequence[_Range]) -> str:
             """What else must hold for a key that lies between the ends of the run."""
             if len(run) > 1:
                 lower, upper = run[: len(run) // 2], run[len(run) // 2 :]
                 return f" AND ({at_most(lower[-1].high)}{search(lower)} OR {at_least(upper[0].low)}{search(upper)})"
-            in_time = (f"{_text_from(time, run[0].since)} AND {_text_through(time, run[0].until)}" for time in times)
+            since, until = run[0].since, run[0].until
+            in_time = (f"{_text_from(highest + t, since)} AND {_text_through(lowest + t, until)}" for t in times)
             return f" AND ({' OR '.join(in_time)})" if times else ""
 
         wanted = [keys for keys in self.ranges if keys.until or not times]

@@ -93,6 +93,12 @@ class KeySet:
         conditions = (f"({link.only_if}) AND {self._covers[link.kind].condition(link.column, times)}" for link in own)
         return f"({' OR '.join(conditions) or 'false'})"
 
+    def near_files(self, *links: Link, times: Sequence[str] = ()) -> str:
+        """A condition for ``file_ranges.in_files``, which every file meets that has a row that is :meth:`near`."""
+        own = (link for link in links if link.kind in self)
+        conditions = (self._covers[link.kind].condition(link.column, times, of_files=True) for link in own)
+        return " OR ".join(conditions) or "false"
+
     def rows_of(self, rows: DataFrame, *links: Link) -> DataFrame:
         """The rows that have one of the keys in one of these links, each once however many keys ask for it."""
         likely = rows.where(self.near(*links))

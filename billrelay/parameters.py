@@ -78,6 +78,11 @@ class DayWindow:
         """True where text that starts with ``yyyyMMdd`` falls in the window."""
         return _from_until(column, *self.bounds(separator=""))
 
+    def meets_source_times(self, lowest: str, highest: str) -> Column:
+        """True where a source time between two columns may fall in the window."""
+        low, high = self.bounds(separator="")
+        return _from_until(highest, low, None) & _from_until(lowest, None, high)
+
 
 def _from_until(column: str, low: str | None, high: str | None) -> Column:
     not_early = F.lit(True) if low is None else F.col(column) >= low

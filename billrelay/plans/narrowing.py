@@ -117,7 +117,8 @@ class NarrowedExtracts(Extracts):
         if table in SETTLEMENT_TIMES:
             return self._settlements(table)
         if table == "inpatient_fees":
-            return self._keep(self._whole.some(table, self._fees_of_stays))
+            files = self._keys.near_files(OF_ADMISSION, times=_FEE_TIMES)
+            return self._keep(self._whole.some(table, self._fees_of_stays, files=files))
         return self._fetch(table) if table in ASKED_BY else self._whole[table]
 
     def _settlements(self, table: str) -> DataFrame:
@@ -127,14 +128,15 @@ class NarrowedExtracts(Extracts):
             return self._whole[table]
         time = SETTLEMENT_TIMES[table]
         settled = (F.col("ybjszt") == SETTLED) & self._window.holds_source_time(time) & standard_time(time).isNotNull()
-        return self._keep(self._whole.some(table, lambda rows: rows.where(settled)))
+        files = self._window.meets_source_times(f"lowest.{time}", f"highest.{time}")
+        return self._keep(self._whole.some(table, lambda rows: rows.where(settled), files=files))
 
     def _fetch(self, table: str) -> DataFrame:
-        return self._keep(self._whole.some(table, lambda rows: self._keys.rows_of(rows, *ASKED_BY[table])))
+        return self._keep(self._whole.by_keys(table, self._keys, *ASKED_BY[table]))
 
     def _with_cancelled(self, invoices: DataFrame) -> DataFrame:
         by_number = _CANCELLED._replace(column="xh")
-        cancelled = self._whole.some("invoices", lambda rows: self._keys.rows_of(rows, by_number), second_order=True)
+        cancelled = self._whole.by_keys("invoices", self._keys, by_number, second_order=True)
         return self._keep(stack([invoices, cancelled.join(invoices, "xh", "left_anti")]))
 
     def _fees_of_stays(self, fees: DataFrame) -> DataFrame:

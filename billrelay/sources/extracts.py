@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
 from billrelay.functions.times import day_of, standard_time
+from billrelay.operators.file_ranges import in_files, list_file_ranges
 from billrelay.operators.key_ranges import write_in_order
+from billrelay.operators.key_sets import KeySet, Link
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import stack
 from billrelay.runtime import in_parallel, make_folder, matching_paths
@@ -40,6 +42,8 @@ STACKED_RECORDS = "staged_records"
 
 #: Picks some of the rows of a scan.
 Choice = Callable[[DataFrame], DataFrame]
+#: Picks files by the ``lowest`` and ``highest`` values of the columns that their table is ordered by; None is all.
+Files = Column | str | None
 
 
 def table_path(folder: str, table: str) -> str:
@@ -53,11 +57,18 @@ def write_extract(rows: DataFrame, folder: str, table: str, *, fetch: int | None
     if table == "inpatient_fees":
         # One unreadable time would stretch the range of times of its whole page.
         order.insert(1, F.isnotnull("cfrq") & standard_time("cfrq").isNull())
+    keys = sorted({*KEY_ORDERS[table], *SECOND_ORDERS.get(table, ())})
+
+    def write(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+        write_in_order(rows, path, order, mode)
+        if mode == "error":
+            list_file_ranges(rows, path, keys)
+
     if table in SECOND_ORDERS:
-        write_in_order(rows.withColumn("has_copy", F.lit(True)), f"{path}{part}", order, mode)
-        write_in_order(rows, f"{path}/{_SECOND_COPY}{part}", SECOND_ORDERS[table], mode)
+        write(rows.withColumn("has_copy", F.lit(True)), f"{path}{part}", order)
+        write(rows, f"{path}/{_SECOND_COPY}{part}", SECOND_ORDERS[table])
     else:
-        write_in_order(rows, f"{path}{part}", order, mode)
+        write(rows, f"{path}{part}", order)
 
 
 @dataclass(frozen=True)
@@ -117,25 +128,32 @@ class Extracts:
         self.codes = codes
         self.has_chosen_settlements = False
         self._tables: dict[str, DataFrame] = {}
+        self._own_scans: dict[str, DataFrame] = {}
         self._more: dict[str, Extracts] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.some(table, lambda rows: rows)
 
-    def some(self, table: str, choose: Choice, second_order: bool = False) -> DataFrame:
+    def some(self, table: str, choose: Choice, second_order: bool = False, files: Files = None) -> DataFrame:
         """The table's rows that ``choose`` keeps. It works on the bare scan, before removed rows are taken out.
 
-        ``second_order`` scans the copy that is stored in that order instead, if the folder has one.
+        ``second_order`` scans the copy that is stored in that order instead, if the folder has one. ``files`` spares
+        opening the others, and must take in every file that may have a chosen row.
         """
         if table not in self._tables:
             self._tables[table] = self._read(table)
-        rows = choose(self._second_copy(table) if second_order else self._tables[table])
+        rows = choose(self._second_copy(table, files) if second_order else self._first_copy(table, files))
         if FETCH in rows.columns:
             rows = self._without_removed(table, rows, choose).drop(FETCH, ROW_KEY)
         if table in self._more:
-            rows = stack([rows, self._more[table].some(table, choose, second_order)]).dropDuplicates(_identity(table))
+            more = self._more[table].some(table, choose, second_order, files)
+            rows = stack([rows, more]).dropDuplicates(_identity(table))
         return rows
 
+    def by_keys(self, table: str, keys: KeySet, *links: Link, second_order: bool = False) -> DataFrame:
+        """The rows that have one of the keys in one of these links, from just the files and pages that may hold any."""
+        return self.some(table, lambda rows: keys.rows_of(rows, *links), second_order, keys.near_files(*links))
+
     def check(self, tables: Iterable[str]) -> None:
         """Open these tables now, all at once, and fail if one does not have its layout."""
         in_parallel(self.spark, [partial(self.__getitem__, table) for table in set(tables) - set(self._tables)])
@@ -156,7 +174,8 @@ class Extracts:
         return files.select("path", "length", "modificationTime")
 
     def _read(self, table: str) -> DataFrame:
-        return self._scan(table, table_path(self.folder, table))
+        scan = self._own_scans[table] = self._scan(table, table_path(self.folder, table))
+        return scan
 
     def _scan(self, table: str, path: str) -> DataFrame:
         layout, optional = HOSPITAL_LAYOUTS[table], OPTIONAL_COLUMNS.get(table, {})
@@ -167,15 +186,26 @@ class Extracts:
         further = (name if name in rows.columns else f"CAST(NULL AS {optional[name]}) AS {name}" for name in optional)
         return rows.selectExpr(*layout.columns, *further)
 
-    def _second_copy(self, table: str) -> DataFrame:
+    def _in_files(self, scan: DataFrame, path: str, files: Files) -> DataFrame:
+        return scan if files is None else in_files(scan, path if self.fetches is None else f"{path}/{FETCH}=*", files)
+
+    def _first_copy(self, table: str, files: Files) -> DataFrame:
+        """A view may have other rows in a table's place, which are not in its files."""
+        rows = self._tables[table]
+        is_own = rows is self._own_scans.get(table)
+        return self._in_files(rows, table_path(self.folder, table), files) if is_own else rows
+
+    def _second_copy(self, table: str, files: Files) -> DataFrame:
         """Files that someone else has added to the table have no copy, so their rows are read where they are."""
         layout, path = HOSPITAL_LAYOUTS[table], table_path(self.folder, table)
+        copy_path = f"{path}/{_SECOND_COPY}"
+        if self.fetches is None and not matching_paths(self.spark, f"{copy_path}/_SUCCESS"):
+            return self._first_copy(table, files)
+        copied = self._in_files(self._scan(table, copy_path), copy_path, files)
         if self.fetches is not None:
-            return self._scan(table, f"{path}/{_SECOND_COPY}")
-        if not matching_paths(self.spark, f"{path}/{_SECOND_COPY}/_SUCCESS"):
-            return self._tables[table]
+            return copied
         added = self.spark.read.schema(f"{layout.ddl}, has_copy boolean").parquet(path).where("has_copy IS NULL")
-        return stack([self._scan(table, f"{path}/{_SECOND_COPY}"), added.drop("has_copy")])
+        return stack([copied, in_files(added, path, "false").drop("has_copy")])
 
     def _without_removed(self, table: str, rows: DataFrame, choose: Choice) -> DataFrame:
         path, identity = f"{table_path(self.folder, table)}/{_REMOVED}", F.struct(*_identity(table))

@@ -102,13 +102,10 @@ def keep_period_totals(
         with Scratch(landing.spark) as scratch:
             fees = scratch.keep(lines)
             admissions = KeySet(keys_of(fees, OF_ADMISSION))
-
-            def own(rows: DataFrame) -> DataFrame:
-                return admissions.rows_of(rows, OF_ADMISSION)
-
-            settlements = scratch.keep(extracts.some("inpatient_settlements", own, second_order=True))
-            periods = inpatient_settlements(extracts.with_settlements({"inpatient_settlements": settlements}))
-            add_lines(fees.withColumnRenamed("syxh", "admission"), periods, table.read(batch, own), batch)
+            own = scratch.keep(extracts.by_keys("inpatient_settlements", admissions, OF_ADMISSION, second_order=True))
+            periods = inpatient_settlements(extracts.with_settlements({"inpatient_settlements": own}))
+            earlier = table.read(batch, lambda rows: admissions.rows_of(rows, OF_ADMISSION))
+            add_lines(fees.withColumnRenamed("syxh", "admission"), periods, earlier, batch)
 
     def add_lines(fees: DataFrame, periods: DataFrame, earlier: DataFrame, batch: int) -> None:
         arrived = (
