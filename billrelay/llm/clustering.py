@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
@@ -30,6 +30,8 @@ from billrelay.runtime import Scratch
 MAX_CENTROID_VALUES = 1 << 23
 
 _DISTANCES_AT_ONCE = 1 << 22
+# A task compares about so many components of spheres and centroids, which takes a few seconds.
+_GEOMETRY_PER_TASK = 1 << 27
 # Bounds are doubles. This share of the vectors' extent is added to them at every step, to outweigh any rounding.
 _ROUNDING_MARGIN = 1e-12
 
@@ -112,7 +114,7 @@ def cluster_vectors(
             moved = _floored_means(tallies, step.centroids)
             if len(scanned) > rounds or np.array_equal(moved, step.centroids):
                 break
-            step = _Assignment(moved, _Move.between(step.centroids, moved, radii))
+            step = _Assignment(moved, _Move.between(vectors.sparkSession, step.centroids, moved, radii))
         members = _vector_rows(scratch.hand_over(rows)).selectExpr("id AS vec_id", "cluster", "distance")
     inertias = list(map(_as_long, tallies[:, _INERTIA]))
     return Clustering(members, step.centroids.tolist(), tallies[:, _MEMBERS].tolist(), inertias, scanned)
@@ -162,10 +164,25 @@ class _Move:
     margin: float
 
     @classmethod
-    def between(cls, old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> _Move:
+    def between(cls, spark: SparkSession, old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> _Move:
+        """Every sphere is held against every centroid. If that is more than one task's work, the executors share it."""
         margin = _ROUNDING_MARGIN * (radii.max() + max(magnitude(old), magnitude(new)) * old.shape[1])
         old, new = old.astype(np.float64), new.astype(np.float64)
-        return cls(loosening(old, new, radii + margin) + margin, half_gaps(new), margin)
+
+        def bounds_of(clusters: np.ndarray) -> dict[str, np.ndarray]:
+            falls = loosening(old, new, radii + margin, clusters) + margin
+            return {"loosening": falls, "half_gaps": half_gaps(new, clusters)}
+
+        def bound_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"id": batch["id"], **bounds_of(batch["id"].to_numpy())})
+
+        tasks = -(-len(old) * old.size // _GEOMETRY_PER_TASK)
+        if tasks == 1:
+            return cls(**bounds_of(np.arange(len(old))), margin=margin)
+        clusters = spark.range(len(old), numPartitions=tasks)
+        bounds = clusters.mapInArrow(bound_all, "id long, loosening double, half_gaps double").toArrow().sort_by("id")
+        return cls(bounds["loosening"].to_numpy(), bounds["half_gaps"].to_numpy(), margin)
 
 
 @dataclass(frozen=True)

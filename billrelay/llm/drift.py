@@ -37,16 +37,16 @@ def greatest_approach(centre: np.ndarray, radius: float, old: np.ndarray, new: n
     return drifts * np.minimum(np.maximum(best_cosine(old + moves / 2), 0), best_cosine(old))
 
 
-def loosening(old: np.ndarray, new: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    """For each cluster, by how much its vectors' distance to the nearest other centroid can have fallen."""
-    falls = np.zeros(len(old))
-    for cluster, radius in enumerate(radii):
-        others = np.delete(greatest_approach(old[cluster], radius, old, new), cluster)
-        falls[cluster] = others.max() if len(others) else 0.0
+def loosening(old: np.ndarray, new: np.ndarray, radii: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """For each of the clusters, by how much its vectors' distance to the nearest other centroid can have fallen."""
+    falls = np.zeros(len(clusters))
+    for place, cluster in enumerate(clusters):
+        others = np.delete(greatest_approach(old[cluster], radii[cluster], old, new), cluster)
+        falls[place] = others.max() if len(others) else 0.0
     return falls
 
 
-def half_gaps(centroids: np.ndarray) -> np.ndarray:
-    """Half of each centroid's distance to the next. A vector that is closer to it than that is closer to no other."""
-    gaps = (np.delete(np.linalg.norm(centroids - own, axis=1), number) for number, own in enumerate(centroids))
+def half_gaps(centroids: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """Half the way from each cluster's centroid to the next. A vector within that distance is closer to no other."""
+    gaps = (np.delete(np.linalg.norm(centroids - centroids[cluster], axis=1), cluster) for cluster in clusters)
     return np.array([others.min(initial=np.inf) / 2 for others in gaps])

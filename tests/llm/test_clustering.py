@@ -64,9 +64,9 @@ def test_no_point_of_a_sphere_gains_more_than_the_bound_and_a_far_one_hardly_les
 
 
 def test_geometry_leaves_fewer_vectors_to_scan_than_whole_drift(spark, monkeypatch):
-    def whole_drift(old, new, _radii):
+    def whole_drift(old, new, _radii, clusters):
         drifts = np.linalg.norm(new - old, axis=1)
-        return np.array([np.delete(drifts, cluster).max() for cluster in range(len(old))])
+        return np.array([np.delete(drifts, cluster).max() for cluster in clusters])
 
     vectors = table(spark, np.random.default_rng(3).integers(0, 10_000, (3000, 2)).tolist(), partitions=1)
     tight = cluster_vectors(vectors, 30, 2, rounds=6)
@@ -76,6 +76,16 @@ def test_geometry_leaves_fewer_vectors_to_scan_than_whole_drift(spark, monkeypat
     assert tight.scanned[0] == 3000 and sum(tight.scanned[1:]) < 0.9 * sum(loose.scanned[1:]) < 6 * 3000
 
 
+def test_geometry_that_is_shared_among_tasks_spares_the_same_scans(spark, monkeypatch):
+    points = np.random.default_rng(4).integers(0, 10_000, (600, 2)).tolist()
+    vectors = table(spark, points, partitions=1)
+    in_one_place = cluster_vectors(vectors, 20, 2, rounds=2)
+    monkeypatch.setattr(clustering, "_GEOMETRY_PER_TASK", 300)
+    shared = cluster_vectors(vectors, 20, 2, rounds=2)
+    assert (shared.centroids, sorted(bag(shared.members))) == plain_k_means(points, 20, rounds=2)
+    assert shared.scanned == in_one_place.scanned and shared.scanned[-1] < len(points)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, [0, 0]), (1, [0, 0]), (None, [-3, 0]), (2, None), (3, [1, None]), (4, []), (5, [7] * 200_000)]
     vectors = spark.createDataFrame(rows, VECTORS).withColumns({"tally": F.lit(1), "vector": F.lit(2), "id": F.lit(3)})
