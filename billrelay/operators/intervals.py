@@ -59,7 +59,8 @@ def interval_join(facts: DataFrame, periods: DataFrame, on: Within, how: str = "
     period of its key, so the result is exact for any text.
 
     Spark's size estimate knows nothing of the days into which the periods unfold. They are therefore
-    counted here, and broadcast only if they are few; otherwise both sides are shuffled and merged.
+    counted here, and broadcast only if they are few; otherwise both sides are shuffled and merged. That reads
+    the periods' key and times once more, so store periods that are costly to compute.
     """
     first_day, last_day = F.col("_first_day"), F.col("_last_day")
     own_days = F.when((last_day - first_day).between(0, _DAY_SLOTS - 1), F.sequence(first_day, last_day))

@@ -19,7 +19,7 @@ from billrelay.plans.exchange import ExchangeRows, with_bill_record
 from billrelay.plans.pricing import priced_lines
 from billrelay.plans.staging import Builder
 from billrelay.plans.worklist import awaiting_publish, plan_publishing, plan_staging
-from billrelay.runtime import materialize, scratch_path
+from billrelay.runtime import materialize, materialized, scratch_path
 from billrelay.sources.exchange_layouts import EXCHANGE_LAYOUTS
 from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.staging_layouts import (
@@ -91,6 +91,13 @@ def _stored(table: str, records: DataFrame, store_folder: str | None) -> DataFra
     return store.read(table)
 
 
+def _stored_period_fees(spark: SparkSession, folder: str, build: Builder, store_folder: str | None) -> DataFrame:
+    """The bills' periods are first counted and then joined, so the bills are found once and stored meanwhile."""
+    extracts = Extracts(spark, folder)
+    with materialized(inpatient.with_settlement(extracts, StagingDump(spark, folder).ledger)) as bills:
+        return _stored("fee", build(extracts, bills), store_folder)
+
+
 def stage_outpatient_visits_insured(spark: SparkSession, folder: str) -> DataFrame:
     """Visit records of insured outpatient bills, from registration, insurer visit and doctor."""
     visits = _build(spark, folder, outpatient.with_settlement, outpatient.insured_visits)
@@ -149,12 +156,12 @@ def stage_inpatient_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_inpatient_fees_insured(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fee records of insured inpatient bills. Rejects are kept in a staging store made in ``store``."""
-    return _stored("fee", _build(spark, folder, inpatient.with_settlement, inpatient.insured_fees), store)
+    return _stored_period_fees(spark, folder, inpatient.insured_fees, store)
 
 
 def stage_inpatient_fees_self_funded(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fee records of self-funded inpatient bills. Rejects are kept in a staging store made in ``store``."""
-    return _stored("fee", _build(spark, folder, inpatient.with_settlement, inpatient.self_funded_fees), store)
+    return _stored_period_fees(spark, folder, inpatient.self_funded_fees, store)
 
 
 def stage_inpatient_surgeries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
