@@ -71,7 +71,7 @@ def find_work(
     extracts.check(EVIDENCE_TABLES)
     journal = staging.ledger.journal.read(window).where(scope.holds_bill())
     if isinstance(extracts, NarrowedExtracts):
-        journal = extracts.own_entries(journal)
+        journal = extracts.own_entries(journal, staging.ledger.journal.path)
     return plan_staging(discover_bills(extracts, scope, window, self_funded), journal, window, institution)
 
 

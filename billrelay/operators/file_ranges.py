@@ -1,52 +1,99 @@
 """Passing over the files of a large table that cannot hold a wanted key, without opening them.
 
 Parquet's own statistics lie in each file's footer, so a lookup in a table of a hundred thousand files starts a hundred
-thousand reads, nearly all for nothing. A large write therefore leaves a small table beside its files, with the
-``lowest`` and ``highest`` keys of each. A lookup filters that table, and hands the scan a condition on file names,
-which Spark applies while it plans.
+thousand reads, nearly all for nothing. The table's writer therefore leaves small tables beside its files, with the
+``lowest`` and ``highest`` keys of each. A lookup filters those, and hands the scan a condition on file names, which
+Spark applies while it plans.
 
-Only files of a write whose listing is complete are ever passed over. Those that were added in any other way are
-always read, so a listing that is missing or cut off costs time but no row.
+A table that grows by fetches or micro-batches gets a further listing whenever some files have gathered. Listings are
+merged like the digits of a binary counter, so of n listings a lookup reads about log n.
+
+Only files of a write that is in a complete listing are ever passed over. All others are always read, so a listing that
+is missing or cut off costs time but no row.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from billrelay.runtime import matching_paths
+from billrelay.runtime import count_paths, matching_paths
 
-#: Opening up to this many files is no dearer than consulting a listing, so smaller writes get none.
+#: Opening up to this many files is no dearer than consulting a listing, so this many may stay unlisted.
 FEW_FILES = 32
 
-_LISTING = "_file_ranges/rows"
+#: Picks files by the ``lowest`` and ``highest`` values of their listed keys; None is all.
+Files = Column | str | None
+
+_LISTINGS = "_file_ranges"
 _FILE = "_metadata.file_name"
 # Spark names its files part-<task>-<UUID of the write>-...
+_SPARK_NAME = "^part-[0-9]+-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.0-9a-z]*$"
 _WRITE = f"substr({_FILE}, locate('-', {_FILE}, 6) + 1, 36)"
-_IS_UUID = "RLIKE '^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$'"
 
 
-def list_file_ranges(written: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Note the range of the ``keys`` in each file of a new folder, to which these rows have just been written."""
-    spark = written.sparkSession
-    if len(matching_paths(spark, f"{path}/part-*")) <= FEW_FILES:
+class _Listing(NamedTuple):
+    folder: str
+    files_of_table: int
+
+
+def list_new_files(
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], partition_levels: int = 0
+) -> None:
+    """Note the range of the ``keys``, which are SQL expressions, in each unlisted file if there are more than a few.
+
+    This is for the table's one writer to call between two writes, because a write must be listed whole.
+    """
+    files = count_paths(spark, f"{path}{'/*=*' * partition_levels}/part-*")
+    if files <= FEW_FILES:
+        return
+    listings = _listings(spark, path)
+    last = max(listings, default=0)
+    if last and abs(files - listings[last].files_of_table) <= FEW_FILES:
         return
-    rows = spark.read.schema(written.select(*keys).schema).parquet(path).where(f"{_WRITE} {_IS_UUID}")
-    files = rows.selectExpr(f"{_WRITE} AS write", f"{_FILE} AS file", *keys).groupBy("write", "file")
-    lowest, highest = (F.struct(*(end(key).alias(key) for key in keys)) for end in (F.min, F.max))
-    files.agg(lowest.alias("lowest"), highest.alias("highest")).hint("rebalance").write.parquet(f"{path}/{_LISTING}")
+    rows = spark.read.schema(schema).parquet(path).where(F.col(_FILE).rlike(_SPARK_NAME))
+    rows = in_files(rows, path, "false").selectExpr(f"{_WRITE} AS write", f"{_FILE} AS file", *keys)
+    lowest, highest = (F.struct(*(end(key).alias(key) for key in rows.columns[2:])) for end in (F.min, F.max))
+    ranges = rows.groupBy("write", "file").agg(lowest.alias("lowest"), highest.alias("highest"))
+    if absorbed := listings.keys() & set(_in_force(last)) - set(_in_force(last + 1)):
+        ranges = ranges.unionByName(spark.read.parquet(*(listings[number].folder for number in absorbed)))
+    ranges.hint("rebalance").write.parquet(f"{path}/{_LISTINGS}/{last + 1}-{files}-{uuid.uuid4().hex}")
 
 
-def in_files(scan: DataFrame, folders: str, wanted: Column | str) -> DataFrame:
-    """A scan of the ``folders``, a glob pattern, without the listed files whose ranges are not ``wanted``.
+def in_files(scan: DataFrame, path: str, wanted: Files) -> DataFrame:
+    """A scan of the table at ``path``, without the listed files whose ranges are not ``wanted``.
 
-    The names of the wanted files are collected. They are fewer than those that Spark has listed to plan the scan.
+    The names of the writes and of the wanted files are collected. Spark has listed them all to plan the scan.
     """
     spark = scan.sparkSession
-    listings = [mark.removesuffix("/_SUCCESS") for mark in matching_paths(spark, f"{folders}/{_LISTING}/_SUCCESS")]
-    if not listings:
+    if wanted is None or not (listings := _listings(spark, path)):
         return scan
+    ranges = spark.read.parquet(*(listings[number].folder for number in _in_force(max(listings)) if number in listings))
     wanted = F.expr(wanted) if isinstance(wanted, str) else wanted
-    found = spark.read.parquet(*listings).select("write", F.when(wanted, F.col("file"))).distinct().collect()
-    writes, files = sorted({write for write, _ in found}), sorted(file for _, file in found if file)
-    return scan.where(F.col(_FILE).isin(files) | ~F.expr(_WRITE).isin(writes))
+    found = ranges.select("write", F.when(wanted, F.col("file"))).distinct().collect()
+    writes, files = {write for write, _ in found}, {file for _, file in found if file}
+    return scan.where(f"{_is_among(_FILE, files)} OR NOT {_is_among(_WRITE, writes)}")
+
+
+def _listings(spark: SparkSession, path: str) -> dict[int, _Listing]:
+    """A table's complete listings by number."""
+    listings = {}
+    for mark in matching_paths(spark, f"{path}/{_LISTINGS}/*-*-*/_SUCCESS"):
+        number, files, _ = mark.split("/")[-2].split("-")
+        listings[int(number)] = _Listing(mark.removesuffix("/_SUCCESS"), int(files))
+    return listings
+
+
+def _in_force(last: int) -> Iterator[int]:
+    """The listings that together hold everything up to the last: for the 13th, numbers 13, 12 and 8."""
+    while last:
+        yield last
+        last &= last - 1
+
+
+def _is_among(text: str, names: Iterable[str]) -> str:
+    listed = ", ".join(map(repr, sorted(names)))
+    return f"({text} IN ({listed}))" if listed else "false"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay import runtime
+from billrelay.operators.file_ranges import in_files
 from billrelay.operators.key_ranges import cover, sortable
 from billrelay.operators.keyed import KEY, lookup
 from billrelay.operators.rows import stack
@@ -99,6 +100,10 @@ class KeySet:
         conditions = (self._covers[link.kind].condition(link.column, times, of_files=True) for link in own)
         return " OR ".join(conditions) or "false"
 
+    def stored_rows(self, scan: DataFrame, path: str, *links: Link) -> DataFrame:
+        """:meth:`rows_of` a scan of the table at ``path``, which passes over the listed files that can hold none."""
+        return self.rows_of(in_files(scan, path, self.near_files(*links)), *links)
+
     def rows_of(self, rows: DataFrame, *links: Link) -> DataFrame:
         """The rows that have one of the keys in one of these links, each once however many keys ask for it."""
         likely = rows.where(self.near(*links))

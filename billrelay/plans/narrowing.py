@@ -102,9 +102,9 @@ class NarrowedExtracts(Extracts):
         if _CANCELLED.kind in self._keys:
             self._tables["invoices"] = self._with_cancelled(self["invoices"])
 
-    def own_entries(self, journal: DataFrame) -> DataFrame:
-        """The ledger entries about these settlements."""
-        return self._keys.rows_of(journal, *LEDGER_KEYS)
+    def own_entries(self, journal: DataFrame, path: str) -> DataFrame:
+        """The entries about these settlements, from a scan of the ledger's journal at ``path``."""
+        return self._keys.stored_rows(journal, path, *LEDGER_KEYS)
 
     def fees_of_periods(self) -> DataFrame:
         """Just the fee lines with a time inside one of their admission's periods, and none from between two."""

@@ -91,6 +91,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(path) or []]
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    files, path = file_system(spark, pattern)
+    return len(files.globStatus(path) or [])
+
+
 def modification_times(spark: SparkSession, pattern: str) -> dict[str, float]:
     """The names that match a glob pattern, each with the second at which it was last written."""
     files, path = file_system(spark, pattern)

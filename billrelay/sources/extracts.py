@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billrelay.codes import INPATIENT, OUTPATIENT, USUAL_CODES, SettlementCodes
 from billrelay.functions.times import day_of, standard_time
-from billrelay.operators.file_ranges import in_files, list_file_ranges
+from billrelay.operators.file_ranges import Files, in_files, list_new_files
 from billrelay.operators.key_ranges import write_in_order
 from billrelay.operators.key_sets import KeySet, Link
 from billrelay.operators.keyed import splittable_join
@@ -42,8 +42,6 @@ STACKED_RECORDS = "staged_records"
 
 #: Picks some of the rows of a scan.
 Choice = Callable[[DataFrame], DataFrame]
-#: Picks files by the ``lowest`` and ``highest`` values of the columns that their table is ordered by; None is all.
-Files = Column | str | None
 
 
 def table_path(folder: str, table: str) -> str:
@@ -57,18 +55,20 @@ def write_extract(rows: DataFrame, folder: str, table: str, *, fetch: int | None
     if table == "inpatient_fees":
         # One unreadable time would stretch the range of times of its whole page.
         order.insert(1, F.isnotnull("cfrq") & standard_time("cfrq").isNull())
-    keys = sorted({*KEY_ORDERS[table], *SECOND_ORDERS.get(table, ())})
 
-    def write(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-        write_in_order(rows, path, order, mode)
-        if mode == "error":
-            list_file_ranges(rows, path, keys)
+    def write(rows: DataFrame, path: str, order: Sequence[Column | str], *also_listed: str) -> None:
+        write_in_order(rows, f"{path}{part}", order, mode)
+        list_new_files(rows.sparkSession, path, rows.schema, [*_listed_keys(table), *also_listed], 1 if fetch else 0)
 
     if table in SECOND_ORDERS:
-        write(rows.withColumn("has_copy", F.lit(True)), f"{path}{part}", order)
-        write(rows, f"{path}/{_SECOND_COPY}{part}", SECOND_ORDERS[table])
+        write(rows.withColumn("has_copy", F.lit(True)), path, order, "has_copy")
+        write(rows, f"{path}/{_SECOND_COPY}", SECOND_ORDERS[table])
     else:
-        write(rows, f"{path}{part}", order)
+        write(rows, path, order)
+
+
+def _listed_keys(table: str) -> list[str]:
+    return sorted({*KEY_ORDERS[table], *SECOND_ORDERS.get(table, ())})
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,9 @@ class Fetches:
 
     def remove(self, rows: DataFrame, table: str, number: int) -> None:
         """List rows of earlier fetches as removed by this one."""
-        write_in_order(rows, f"{table_path(self.folder, table)}/{_REMOVED}/{FETCH}={number}", KEY_ORDERS[table])
+        path = f"{table_path(self.folder, table)}/{_REMOVED}"
+        write_in_order(rows, f"{path}/{FETCH}={number}", KEY_ORDERS[table])
+        list_new_files(self.spark, path, HOSPITAL_LAYOUTS[table].ddl, _listed_keys(table), partition_levels=1)
 
     def finish(self, number: int, label: str) -> None:
         """Mark a fetch complete, which shows its changes in all tables at once."""
@@ -144,7 +146,7 @@ class Extracts:
             self._tables[table] = self._read(table)
         rows = choose(self._second_copy(table, files) if second_order else self._first_copy(table, files))
         if FETCH in rows.columns:
-            rows = self._without_removed(table, rows, choose).drop(FETCH, ROW_KEY)
+            rows = self._without_removed(table, rows, choose, files).drop(FETCH, ROW_KEY)
         if table in self._more:
             more = self._more[table].some(table, choose, second_order, files)
             rows = stack([rows, more]).dropDuplicates(_identity(table))
@@ -186,14 +188,11 @@ class Extracts:
         further = (name if name in rows.columns else f"CAST(NULL AS {optional[name]}) AS {name}" for name in optional)
         return rows.selectExpr(*layout.columns, *further)
 
-    def _in_files(self, scan: DataFrame, path: str, files: Files) -> DataFrame:
-        return scan if files is None else in_files(scan, path if self.fetches is None else f"{path}/{FETCH}=*", files)
-
     def _first_copy(self, table: str, files: Files) -> DataFrame:
         """A view may have other rows in a table's place, which are not in its files."""
         rows = self._tables[table]
         is_own = rows is self._own_scans.get(table)
-        return self._in_files(rows, table_path(self.folder, table), files) if is_own else rows
+        return in_files(rows, table_path(self.folder, table), files) if is_own else rows
 
     def _second_copy(self, table: str, files: Files) -> DataFrame:
         """Files that someone else has added to the table have no copy, so their rows are read where they are."""
@@ -201,17 +200,18 @@ class Extracts:
         copy_path = f"{path}/{_SECOND_COPY}"
         if self.fetches is None and not matching_paths(self.spark, f"{copy_path}/_SUCCESS"):
             return self._first_copy(table, files)
-        copied = self._in_files(self._scan(table, copy_path), copy_path, files)
+        copied = in_files(self._scan(table, copy_path), copy_path, files)
         if self.fetches is not None:
             return copied
         added = self.spark.read.schema(f"{layout.ddl}, has_copy boolean").parquet(path).where("has_copy IS NULL")
-        return stack([copied, in_files(added, path, "false").drop("has_copy")])
+        return stack([copied, in_files(added, path, "lowest.has_copy IS NULL").drop("has_copy")])
 
-    def _without_removed(self, table: str, rows: DataFrame, choose: Choice) -> DataFrame:
+    def _without_removed(self, table: str, rows: DataFrame, choose: Choice, files: Files) -> DataFrame:
         path, identity = f"{table_path(self.folder, table)}/{_REMOVED}", F.struct(*_identity(table))
         if not matching_paths(self.spark, path):
             return rows
-        removed = choose(self._scan(table, path)).select(identity.alias("row"), F.col(FETCH).alias("removed_by"))
+        removed = choose(in_files(self._scan(table, path), path, files))
+        removed = removed.select(identity.alias("row"), F.col(FETCH).alias("removed_by"))
         rows = rows.withColumn("row", identity)
         return splittable_join(rows, removed, "row", "left_anti", f"{FETCH} < removed_by").drop("row")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billrelay.functions.money import or_zero
 from billrelay.functions.times import month_of
+from billrelay.operators.file_ranges import list_new_files
 from billrelay.operators.key_ranges import PAGE_ROWS
 from billrelay.parameters import ALL_DATES, DayWindow
 from billrelay.runtime import make_folder, matching_paths
@@ -136,6 +137,11 @@ class MonthlyTable:
         writer = clustered.write.mode("append").option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.partitionBy(*self._partitions).parquet(self._section.folder_to_write(self._name))
 
+    def list_files(self, keys: Sequence[str]) -> None:
+        """Note the ranges of some keys in the files, for readers that know keys but no days; see ``file_ranges``."""
+        folder = self._section.folder_to_write(self._name)
+        list_new_files(self._section.spark, folder, self._layout.ddl, keys, len(self._partitions))
+
     def read(self, window: Days = ALL_DATES) -> DataFrame:
         """The window's rows. Other months are pruned as partitions, other days by file and page statistics."""
         month = F.col("bill_month")

@@ -45,7 +45,7 @@ def match_invoices(landing: Landing, checkpoint: str, *, path: str, every: str |
         invoices = invoices.where(F.isnotnull("sjh"))
         receipts = KeySet(keys_of(settled, _RECEIPT), keys_of(invoices, _RECEIPT))
         with Scratch(spark) as scratch:
-            stored = (receipts.rows_of(table.read(batch), _RECEIPT) for table in (known, waiting, matches))
+            stored = (table.by_keys(receipts, _RECEIPT, batch) for table in (known, waiting, matches))
             earlier, early, matched = in_parallel(spark, [partial(scratch.keep, rows) for rows in stored])
             seen = stack([early, matched]).select("invoice_xh")
             invoices = scratch.keep(invoices.dropDuplicates(["invoice_xh"]).join(seen, "invoice_xh", "left_anti"))

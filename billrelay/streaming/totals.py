@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from billrelay.functions.money import TOTAL, negated_if, or_zero, total
 from billrelay.functions.times import day_of, standard_time
+from billrelay.operators.file_ranges import list_new_files
 from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.key_ranges import write_in_order
 from billrelay.operators.key_sets import KeySet, keys_of
@@ -43,6 +44,8 @@ class TotalsTable:
         """Store the totals that a micro-batch changed."""
         rows = self._layout.check(changed.withColumn("batch", F.lit(batch).cast("bigint")))
         write_in_order(rows, self.path, self._order, mode="append")
+        if self._order:
+            list_new_files(self.spark, self.path, self._layout.ddl, self._order)
 
     def read(self, before_batch: int | None = None, choose: Choice = lambda rows: rows) -> DataFrame:
         """The present totals, or those that held before a micro-batch, of the keys that ``choose`` keeps."""
@@ -104,7 +107,7 @@ def keep_period_totals(
             admissions = KeySet(keys_of(fees, OF_ADMISSION))
             own = scratch.keep(extracts.by_keys("inpatient_settlements", admissions, OF_ADMISSION, second_order=True))
             periods = inpatient_settlements(extracts.with_settlements({"inpatient_settlements": own}))
-            earlier = table.read(batch, lambda rows: admissions.rows_of(rows, OF_ADMISSION))
+            earlier = table.read(batch, lambda rows: admissions.stored_rows(rows, table.path, OF_ADMISSION))
             add_lines(fees.withColumnRenamed("syxh", "admission"), periods, earlier, batch)
 
     def add_lines(fees: DataFrame, periods: DataFrame, earlier: DataFrame, batch: int) -> None:

@@ -11,7 +11,11 @@ from billrelay.parameters import DayWindow
 from billrelay.sources.extracts import Extracts, table_path, write_extract
 from billrelay.sources.hospital_layouts import HOSPITAL_LAYOUTS
 from billrelay.sources.system_copy import SystemCopy
-from tests.support import bag, bags
+from billrelay.streaming import queries as streaming
+from billrelay.streaming import sql as stream_sql
+from billrelay.streaming.landing import BatchTable
+from tests.support import assert_matches_sql, bag, bags, started_together, write_tables
+from tests.tangled import tangled_tables
 
 RECEIPT, NUMBER = Link("receipt", "sjh"), Link("invoice", "xh")
 DAY = DayWindow(date(2025, 6, 30), date(2025, 6, 30))
@@ -54,7 +58,7 @@ def test_only_the_files_of_the_keys_are_opened_and_those_that_are_not_listed(spa
         assert looked_up(Extracts(spark, folder), link, [0, 5000]) == ([0, 5000], 2)
 
     # A listing that was cut off has no mark of success.
-    (tmp_path / "invoices.parquet/_file_ranges/rows/_SUCCESS").unlink()
+    next(tmp_path.glob("invoices.parquet/_file_ranges/*/_SUCCESS")).unlink()
     assert looked_up(Extracts(spark, folder), RECEIPT, [0, 5000]) == ([0, 5000], 35)
 
 
@@ -71,14 +75,66 @@ def test_a_large_first_fetch_is_passed_over_and_later_changes_still_count(spark,
         assert looked_up(Extracts(spark, folder), link, [6, 7, 505]) == ([6, 505], 2)
 
 
+def test_extracts_that_grow_by_small_fetches_open_only_their_own_and_the_newest_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_ranges, "FEW_FILES", 2)
+    spark, folder = with_files_of(spark, 50), str(tmp_path)
+    with SystemCopy.writing(spark, folder) as copy:
+        for start in range(0, 350, 50):
+            number = copy.fetches.begin()
+            write_extract(invoices(spark, start, start + 50), folder, "invoices", fetch=number)
+            copy.fetches.remove(invoices(spark, start - 1, start), "invoices", number)
+            copy.fetches.finish(number, "compared")
+    for link in (RECEIPT, NUMBER):
+        assert looked_up(Extracts(spark, folder), link, [98, 99]) == ([98], 2)
+
+
+def test_a_batch_opens_as_few_files_however_many_came_before_and_a_lost_listing_is_made_good(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(file_ranges, "FEW_FILES", 1)
+    spark = with_files_of(spark, 50)
+    table = BatchTable(spark, str(tmp_path), "xh bigint", order=("xh",))
+    keys = KeySet(keys_of(spark.range(53, 58).toDF("xh"), NUMBER))
+
+    def opened_after(*batches: int) -> int:
+        for batch in batches:
+            table.append(spark.range(50 * batch, 50 * batch + 50, 1, 1).toDF("xh"), batch)
+        assert bag(table.by_keys(keys, NUMBER, 99)) == {(xh,): 1 for xh in range(53, 58)}
+        return file_ranges.in_files(table.read(), str(tmp_path), keys.near_files(NUMBER)).rdd.getNumPartitions()
+
+    assert [opened_after(0, 1), opened_after(2), opened_after(*range(3, 12))] == [1, 2, 1]
+    # The fourth listing holds the first eight batches, and the sixth the other four.
+    next(tmp_path.glob("_file_ranges/4-*/_SUCCESS")).unlink()
+    assert [opened_after(), opened_after(12, 13), opened_after(14, 15)] == [8, 1, 1]
+
+
+def test_the_streams_lose_no_row_when_every_file_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_ranges, "FEW_FILES", 0)
+    folder = write_tables(tmp_path, tangled_tables(seed=1))
+    streams = {
+        streaming.stream_settlement_sync: stream_sql.SYNCED_BILLS,
+        streaming.stream_ledger_publish: stream_sql.DAILY_DELIVERIES,
+        streaming.stream_invoice_match: stream_sql.INVOICE_MATCHES,
+        streaming.stream_period_fee_totals: stream_sql.PERIOD_FEE_TOTALS,
+    }
+
+    def compare(stream):
+        assert_matches_sql(stream(spark, folder), folder, streams[stream])
+
+    with started_together(spark) as start:
+        for comparison in [start(compare, stream) for stream in streams]:
+            comparison.result()
+
+
 def test_a_day_has_the_same_sources_in_a_small_share_of_the_files(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(file_ranges, "FEW_FILES", 1)
     given, opened = Extracts(with_files_of(spark, 150), str(data_dir / "sf0.01")), []
     stored = store_extracts(given, f"{tmp_path}/stored")
 
-    def counting(scan, *conditions):
-        narrow = file_ranges.in_files(scan, *conditions)
-        opened.append((narrow.rdd.getNumPartitions(), len(scan.inputFiles())))
+    def counting(scan, path, wanted):
+        narrow = file_ranges.in_files(scan, path, wanted)
+        if wanted is not None:
+            opened.append((narrow.rdd.getNumPartitions(), len(scan.inputFiles())))
         return narrow
 
     def sources(extracts, name):
