@@ -34,7 +34,7 @@ from billrelay.sources.hospital_systems import BillingSystem, SystemDatabase, Sy
 from billrelay.sources.lease import WriterConflict
 from billrelay.sources.stores import BillStore, ExchangeStore, StagingStore
 from billrelay.streaming.landing import Landing
-from billrelay.streaming.sync import sync_settlements, sync_systems
+from billrelay.streaming.sync import relay_unseen, sync_settlements, sync_systems
 
 _QUERY_PACKAGES = ("plans", "jobs", "audits", "reports", "models", "streaming")
 
@@ -108,7 +108,11 @@ class Commands:
 
     def daily(self) -> None:
         """Fetch what is new, if the settings name the billing systems; then stage and publish the day before."""
-        if "systems" in self._settings.folders or "inpatient" in self._settings.databases:
+        if self.args.since and not self.args.catch_up:
+            raise ValueError("--since goes with --catch-up")
+        if self.args.catch_up:
+            _report(self._catch_up())
+        elif self._has_systems:
             _report(self._relay.run_from_systems(*self._systems, self.args.run_date, compare=self.args.compare))
         else:
             _report(self._relay.run_previous_day(self.args.run_date))
@@ -167,6 +171,15 @@ class Commands:
         with workspace(self.spark):
             self._output(ready_made_queries()[self.args.name](self.spark, self.args.folder))
 
+    def _catch_up(self) -> RelayRuns:
+        funding = "all" if self.args.self_funded else "insured"
+        relay, progress = self._relay, f"{self._settings.folder('progress')}/daily-{self.args.scope}-{funding}"
+        if self._has_systems and self.args.compare:
+            refresh_extracts(self.spark, *self._systems, relay.extracts.folder)
+        elif self._has_systems:
+            update_extracts(self.spark, *self._systems, relay.extracts.folder, self.args.run_date)
+        return relay_unseen(relay, progress, since=self.args.since)
+
     @cached_property
     def _settings(self) -> Settings:
         return Settings.load(self.args.settings)
@@ -179,6 +192,10 @@ class Commands:
     def _extracts(self) -> Extracts:
         return Extracts(self.spark, self.args.extracts or self._settings.folder("extracts"), self._settings.codes)
 
+    @property
+    def _has_systems(self) -> bool:
+        return "systems" in self._settings.folders or "inpatient" in self._settings.databases
+
     @property
     def _systems(self) -> list[BillingSystem]:
         if "systems" in self._settings.folders:
@@ -215,7 +232,7 @@ def _describe(done: str, run: Run) -> str:
 
 
 def _report(runs: RelayRuns) -> None:
-    days = f"{runs.window.first_day} to {runs.window.last_day}"
+    days = f"{runs.window.first_day} to {runs.window.last_day}" if runs.window.first_day else "all days"
     print(f"{days}: {_describe('staged', runs.staged)}, {_describe('published', runs.published)}")
 
 
@@ -258,6 +275,8 @@ def _parser() -> ArgumentParser:
     daily = add(Commands.daily, funding)
     daily.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     daily.add_argument("--compare", action="store_true", help=by_checksums)
+    daily.add_argument("--catch-up", action="store_true", help="take all bills that have become due, of any day")
+    daily.add_argument("--since", type=date.fromisoformat, help="with --catch-up, leave out bills of earlier days")
     add(Commands.backfill, days, funding).add_argument("--days", type=int, default=31, help="days at a time")
     sync = add(Commands.sync, funding)
     sync.add_argument("--from-systems", action="store_true", help="the systems' own rows land, not extracts")

@@ -13,6 +13,8 @@ LAST_MONTH = DayWindow(date(2025, 6, 1), date(2025, 6, 30))
 LAST_DAY = DayWindow(date(2025, 6, 30), date(2025, 6, 30))
 RUN_DATE = date(2025, 7, 1)
 DAILY_RUN_DATES = (RUN_DATE, date(2025, 7, 2))
+#: Daily runs between which three nights were missed.
+CATCH_UP_DATES = (date(2025, 6, 29), date(2025, 7, 3))
 #: A replay of the billing systems delivers the rows that arrived before each of these days, and then the rest.
 DELIVERY_DATES = (date(2025, 4, 1), date(2025, 7, 15))
 RUN_TIME = datetime(2025, 7, 2, 2, 0, 0)

@@ -1,12 +1,15 @@
 """Rehearsals of the streaming jobs: a folder's tables are replayed through a job, and its output is returned."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrelay.defaults import DELIVERY_DATES, INSTITUTION, RUN_TIME
+from billrelay.defaults import CATCH_UP_DATES, DELIVERY_DATES, INSTITUTION, RUN_TIME
+from billrelay.functions.times import day_of
+from billrelay.jobs.extract import update_extracts
 from billrelay.jobs.relay import Relay
 from billrelay.reports.tallies import summed, with_tallies
 from billrelay.runtime import scratch_path
@@ -16,7 +19,7 @@ from billrelay.sources.staging_layouts import BILL_DAY, SOURCE_KEY
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.streaming.invoices import match_invoices, read_matches
 from billrelay.streaming.landing import deliveries, replay
-from billrelay.streaming.sync import publish_ledger, sync_settlements, sync_systems
+from billrelay.streaming.sync import publish_ledger, relay_unseen, sync_settlements, sync_systems
 from billrelay.streaming.totals import daily_totals_table, keep_daily_totals, keep_period_totals, period_totals_table
 
 _SETTLEMENTS = ("outpatient_settlements", "inpatient_settlements")
@@ -66,6 +69,19 @@ def stream_late_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return _relayed_bills(relay, (F.datediff(F.to_date("crte_time"), F.lit(RUN_TIME.date())) + 1).alias("delivery"))
 
 
+def daily_catch_up(spark: SparkSession, folder: str, run_dates: Sequence[date] = CATCH_UP_DATES) -> DataFrame:
+    """Daily runs that each take all bills that have become due, whatever their day; every bill with its ``run_date``.
+
+    They start from empty extracts and stores, and each fetches what arrived in the systems export before its date.
+    """
+    relay = Relay(Extracts(spark, scratch_path(spark, "extracts")), *_new_stores(spark), INSTITUTION, self_funded=True)
+    systems, progress = SystemExport.in_folder(spark, folder), scratch_path(spark, "progress")
+    for run_date in run_dates:
+        update_extracts(spark, systems, systems, relay.extracts.folder, run_date)
+        relay_unseen(relay, progress, run_time=datetime.combine(run_date, RUN_TIME.time()))
+    return _relayed_bills(relay, day_of("crte_time").alias("run_date"))
+
+
 def stream_ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish staged bills as their ledger rows arrive; delivery totals per visit type and bill day."""
     dump, (staging, exchange) = StagingDump(spark, folder), _new_stores(spark)

@@ -19,6 +19,16 @@ SELECT {SOURCE_KEY}, bill_time, self_funded_flag, rhred_flag, upload_stas, deliv
     fee_rows, surgery_rows, fee_total
 FROM ({_AFTER_EACH_DELIVERY}) QUALIFY delivery = min(delivery) OVER (PARTITION BY {SOURCE_KEY})"""
 
+_AT_EACH_RUN = " UNION ALL ".join(
+    f"SELECT '{day}' AS run_date, * FROM ({relayed_from_systems(day, ALL_DAYS)})"
+    for day in ("2025-06-29", "2025-07-03")
+)
+
+BILLS_CAUGHT_UP = f"""
+SELECT {SOURCE_KEY}, bill_time, self_funded_flag, rhred_flag, upload_stas, run_date, header_rows, diagnosis_rows,
+    fee_rows, surgery_rows, fee_total
+FROM ({_AT_EACH_RUN}) QUALIFY run_date = min(run_date) OVER (PARTITION BY {SOURCE_KEY})"""
+
 DAILY_DELIVERIES = f"""
 SELECT mdtrt_type, bill_time[1:10] AS bill_day, count(*) AS bills, {sums("file_rows", "header_rows", "fee_rows")},
     {total("medfee_amt")} AS medfee_total, {total("fee_total")} AS fee_total
