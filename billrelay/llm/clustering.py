@@ -5,6 +5,9 @@ When the centroids move, ``drift`` works out from each cluster's sphere how far
 vector whose bounds still do not meet keeps its cluster. The others are ambiguous, and are compared with every
 centroid exactly. So the result is that of Lloyd's algorithm, and in integers it is the same on every cluster.
 
+The more vectors a cluster has, the farther out lies its farthest, and a sphere that reaches a moving centroid tightens
+nothing. So each cluster has a nest of ever smaller spheres, and a vector goes by the smallest that holds it.
+
 A round is one pass over the vectors, which are never shuffled. Each task also sums up its share of every
 cluster, and only those sums are combined. The pass is written to the shared folder and replaces the one before,
 so a lost executor costs its own tasks of one round.
@@ -32,6 +35,8 @@ MAX_CENTROID_VALUES = 1 << 23
 _DISTANCES_AT_ONCE = 1 << 22
 # A task compares about so many components of spheres and centroids, which takes a few seconds.
 _GEOMETRY_PER_TASK = 1 << 27
+# The radii of a cluster's spheres, as shares of the distance to its farthest vector.
+_NEST = 0.5 ** (np.arange(32) / 2)
 # Bounds are doubles. This share of the vectors' extent is added to them at every step, to outweigh any rounding.
 _ROUNDING_MARGIN = 1e-12
 
@@ -157,8 +162,9 @@ def _floored_means(tallies: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Move:
-    """What a move of the centroids does to the bounds of each cluster's vectors."""
+    """What a move of the centroids does to the bounds of the vectors in each of a cluster's ``spheres``."""
 
+    spheres: np.ndarray
     loosening: np.ndarray
     half_gaps: np.ndarray
     margin: float
@@ -168,21 +174,28 @@ class _Move:
         """Every sphere is held against every centroid. If that is more than one task's work, the executors share it."""
         margin = _ROUNDING_MARGIN * (radii.max() + max(magnitude(old), magnitude(new)) * old.shape[1])
         old, new = old.astype(np.float64), new.astype(np.float64)
+        spheres = np.outer(radii, _NEST[: MAX_CENTROID_VALUES // len(old)])
 
-        def bounds_of(clusters: np.ndarray) -> dict[str, np.ndarray]:
-            falls = loosening(old, new, radii + margin, clusters) + margin
-            return {"loosening": falls, "half_gaps": half_gaps(new, clusters)}
+        def bounds_of(clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return loosening(old, new, spheres + margin, clusters) + margin, half_gaps(new, clusters)
 
         def bound_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"id": batch["id"], **bounds_of(batch["id"].to_numpy())})
+                falls, gaps = bounds_of(batch["id"].to_numpy())
+                yield pa.record_batch({"id": batch["id"], "falls": list(falls), "gap": gaps})
 
-        tasks = -(-len(old) * old.size // _GEOMETRY_PER_TASK)
+        tasks = -(-len(old) * (old.size + spheres.size) // _GEOMETRY_PER_TASK)
         if tasks == 1:
-            return cls(**bounds_of(np.arange(len(old))), margin=margin)
+            return cls(spheres, *bounds_of(np.arange(len(old))), margin)
         clusters = spark.range(len(old), numPartitions=tasks)
-        bounds = clusters.mapInArrow(bound_all, "id long, loosening double, half_gaps double").toArrow().sort_by("id")
-        return cls(bounds["loosening"].to_numpy(), bounds["half_gaps"].to_numpy(), margin)
+        bounds = clusters.mapInArrow(bound_all, "id long, falls array<double>, gap double").toArrow().sort_by("id")
+        falls = as_matrix(bounds["falls"].combine_chunks(), spheres.shape[1])
+        return cls(spheres, falls, bounds["gap"].to_numpy(), margin)
+
+    def fall(self, cluster: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """How far the lower bounds give of vectors that lay at these distances from their centroids before the move."""
+        smallest = np.count_nonzero(self.spheres[cluster] >= distance[:, None], axis=1) - 1
+        return self.loosening[cluster, smallest]
 
 
 @dataclass(frozen=True)
@@ -221,7 +234,7 @@ class _Assignment:
             squares, ambiguous = np.zeros(len(points), points.dtype), np.ones(len(points), bool)
         else:
             cluster = batch["cluster"].to_numpy().copy()
-            lower = batch["lower"].to_numpy() - self.move.loosening[cluster]
+            lower = batch["lower"].to_numpy() - self.move.fall(cluster, batch["upper"].to_numpy())
             squares = np.square(points - centroids[cluster]).sum(axis=1)
             upper = np.sqrt(squares.astype(np.float64)) + self.move.margin
             ambiguous = upper >= np.maximum(lower, self.move.half_gaps[cluster])

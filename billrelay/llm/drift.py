@@ -15,10 +15,11 @@ import numpy as np
 _ANGLE_MARGIN = 1e-6
 
 
-def greatest_approach(centre: np.ndarray, radius: float, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+def greatest_approach(centre: np.ndarray, radius: float | np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
     """For each centroid, a bound on ``|x - old| - |x - new|`` over all x within ``radius`` of ``centre``.
 
     It is never more than the centroid's drift, and negative if the centroid has left all of the sphere behind.
+    A column of radii gives a row of bounds for each.
     """
     moves = new - old
     drifts = np.linalg.norm(moves, axis=1)
@@ -38,11 +39,14 @@ def greatest_approach(centre: np.ndarray, radius: float, old: np.ndarray, new: n
 
 
 def loosening(old: np.ndarray, new: np.ndarray, radii: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-    """For each of the clusters, by how much its vectors' distance to the nearest other centroid can have fallen."""
-    falls = np.zeros(len(clusters))
+    """By how much the distance to the nearest other centroid can have fallen, in each sphere of each of the clusters.
+
+    ``radii`` has a row for every centroid, with the radii of its spheres.
+    """
+    falls = np.zeros((len(clusters), radii.shape[1]))
     for place, cluster in enumerate(clusters):
-        others = np.delete(greatest_approach(old[cluster], radii[cluster], old, new), cluster)
-        falls[place] = others.max() if len(others) else 0.0
+        others = np.delete(greatest_approach(old[cluster], radii[cluster, :, None], old, new), cluster, axis=1)
+        falls[place] = others.max(axis=1) if others.size else 0.0
     return falls
 
 

@@ -64,9 +64,9 @@ def test_no_point_of_a_sphere_gains_more_than_the_bound_and_a_far_one_hardly_les
 
 
 def test_geometry_leaves_fewer_vectors_to_scan_than_whole_drift(spark, monkeypatch):
-    def whole_drift(old, new, _radii, clusters):
+    def whole_drift(old, new, radii, clusters):
         drifts = np.linalg.norm(new - old, axis=1)
-        return np.array([np.delete(drifts, cluster).max() for cluster in clusters])
+        return np.array([np.full(radii.shape[1], np.delete(drifts, cluster).max()) for cluster in clusters])
 
     vectors = table(spark, np.random.default_rng(3).integers(0, 10_000, (3000, 2)).tolist(), partitions=1)
     tight = cluster_vectors(vectors, 30, 2, rounds=6)
@@ -76,11 +76,23 @@ def test_geometry_leaves_fewer_vectors_to_scan_than_whole_drift(spark, monkeypat
     assert tight.scanned[0] == 3000 and sum(tight.scanned[1:]) < 0.9 * sum(loose.scanned[1:]) < 6 * 3000
 
 
+def test_a_few_far_vectors_do_not_loosen_the_bounds_of_all_others(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    points = chance.integers(0, [10_000, 10_000, 1], (3000, 3))
+    points[:120, 2] = chance.choice([-5000, 5000], 120)
+    vectors, start = table(spark, points.tolist(), partitions=1), points[-30:].tolist()
+    nested = cluster_vectors(vectors, 30, 3, rounds=5, start=start)
+    monkeypatch.setattr(clustering, "_NEST", np.ones(1))
+    single = cluster_vectors(vectors, 30, 3, rounds=5, start=start)
+    assert (nested.centroids, bag(nested.members)) == (single.centroids, bag(single.members))
+    assert sum(nested.scanned[1:]) < 0.9 * sum(single.scanned[1:])
+
+
 def test_geometry_that_is_shared_among_tasks_spares_the_same_scans(spark, monkeypatch):
     points = np.random.default_rng(4).integers(0, 10_000, (600, 2)).tolist()
     vectors = table(spark, points, partitions=1)
     in_one_place = cluster_vectors(vectors, 20, 2, rounds=2)
-    monkeypatch.setattr(clustering, "_GEOMETRY_PER_TASK", 300)
+    monkeypatch.setattr(clustering, "_GEOMETRY_PER_TASK", 5000)
     shared = cluster_vectors(vectors, 20, 2, rounds=2)
     assert (shared.centroids, sorted(bag(shared.members))) == plain_k_means(points, 20, rounds=2)
     assert shared.scanned == in_one_place.scanned and shared.scanned[-1] < len(points)
