@@ -92,11 +92,13 @@ class Mix:
     def documents(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The mix itself, sorted by ``start`` across its partitions: ``doc_id``, ``source``, ``epoch`` and ``text``.
 
-        A text is looked up by its id and hash, so rows that share an id keep their own.
+        A text is looked up by its id and hash, so rows that share an id keep their own. Dropping repeats and looking
+        up share one shuffle of the texts, and the sort is the only other.
         """
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).distinct()
-        same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.xxhash64("text"))
-        return self.schedule.join(texts, same).select("start", "doc_id", "source", "epoch", "text").orderBy("start")
+        places = self.schedule.withColumn("key", F.struct("doc_id", "text_key"))
+        key = F.struct(id_col, F.xxhash64(text_col)).cast(places.schema["key"].dataType)
+        texts = docs.select(key.alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
+        return places.join(texts, "key").select("start", "doc_id", "source", "epoch", "text").orderBy("start")
 
 
 def mix_sources(

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 from itertools import accumulate
 
@@ -82,6 +83,12 @@ def test_every_stretch_of_the_mix_has_the_proportions_of_the_whole(docs, mix):
         assert all(abs(own - row.start * target / sum(targets.values())) < 60 for row, own in zip(rows, so_far))
 
 
+def test_texts_are_shuffled_only_once_before_the_sort(docs, mix):
+    too_large_to_broadcast = replace(mix, schedule=mix.schedule.hint("merge"))
+    # One shuffle is that of the schedule.
+    assert physical_plan(too_large_to_broadcast.documents(docs)).count("Exchange hashpartitioning") == 2
+
+
 def test_only_the_seed_changes_the_order(docs, mix):
     again = measure(docs.repartition(5))
     same, other = (bag(mix_sources(again, WEIGHTS, seed=seed).schedule, "start", "doc_id") for seed in (0, 1))
