@@ -349,7 +349,7 @@ def fetch_bill_sources(spark: SparkSession, folder: str, window: DayWindow = def
 
 
 def _with_delivery(bills: DataFrame, exchange: ExchangeStore) -> DataFrame:
-    headers = exchange.read("header").select(BILL_ID, *_HEADER_FACTS)
+    headers = exchange.read("header").select(BILL_ID, *_HEADER_FACTS).hint("merge")
     return with_tallies(bills.join(headers, BILL_ID, "left"), exchange, _BILL_CONTENT)
 
 

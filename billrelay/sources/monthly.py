@@ -117,14 +117,22 @@ class MonthlyTable:
     """A section of an append-only table whose rows have a ``bill_day``.
 
     A day's rows are stored together, sorted by the columns ``order``, so that a reader can skip the pages of
-    other days and of other keys.
+    other days and of other keys. ``gather`` first shuffles each day's rows into as few files as possible. Without it,
+    every task sorts and writes the rows that it has, and only a new revision is gathered.
     """
 
     def __init__(
-        self, section: Section, name: str, ddl: str, *, partitions: Sequence[str] = (), order: Sequence[str] = ()
+        self,
+        section: Section,
+        name: str,
+        ddl: str,
+        *,
+        partitions: Sequence[str] = (),
+        order: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
         self.path = f"{section.path}/{name}"
-        self._section, self._name, self._order = section, name, order
+        self._section, self._name, self._order, self._gather = section, name, order, gather
         self._layout = Layout(self.path, f"{ddl}, {BILL_DAY} string, bill_month string, revision int")
         self._partitions = (*partitions, "bill_month", "revision")
 
@@ -133,7 +141,9 @@ class MonthlyTable:
         rows = rows.withColumns({"bill_month": bill_month(), "institution": F.lit(self._section.institution)})
         rows = rows.withColumn("revision", F.lit(revision) if revision else self._section.revision(F.col("bill_month")))
         rows = self._layout.check(rows).selectExpr(*self._layout.columns)
-        clustered = rows.hint("rebalance", BILL_DAY).sortWithinPartitions(*self._partitions, BILL_DAY, *self._order)
+        if self._gather or revision:
+            rows = rows.hint("rebalance", BILL_DAY)
+        clustered = rows.sortWithinPartitions(*self._partitions, BILL_DAY, *self._order)
         writer = clustered.write.mode("append").option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.partitionBy(*self._partitions).parquet(self._section.folder_to_write(self._name))
 

@@ -232,7 +232,7 @@ class BillStore:
         return rows.withColumn("attempt", F.lit(self._own_attempt if self._section.lease else self._last_attempt()))
 
     def _table(self, table: str) -> MonthlyTable:
-        return MonthlyTable(self._section, table, f"{self.layouts[table].ddl}, attempt int")
+        return MonthlyTable(self._section, table, f"{self.layouts[table].ddl}, attempt int", gather=False)
 
     def _tables(self) -> list[MonthlyTable]:
         return [self._table(table) for table in self.layouts]

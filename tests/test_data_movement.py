@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from billrelay.defaults import INSTITUTION
 from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.runtime import materialize
-from billrelay.sources.stores import StagingStore
+from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
-from tests.support import physical_plan
+from tests.support import counted_rows, physical_plan
 
 
 @pytest.mark.parametrize("kinds", ["a", "ab"])
@@ -30,3 +31,19 @@ def test_jobs_allow_for_compression_in_any_session_and_leave_it_as_it_was(spark,
             assert spark.conf.get(factor, None) == meanwhile
         assert spark.conf.get(factor, None) == meanwhile
     assert spark.conf.get(factor, None) == own
+
+
+def fee_rows(spark, store, count: int, bills: int = 100):
+    """Fee rows for a store, with ids as random as real ones."""
+    layout = store.layouts["fee"]
+    rows = spark.range(0, count, 1, 2).selectExpr("id", "'2025-03-01' AS bill_day", "string(NULL) AS fault")
+    owners = dict.fromkeys(("setl_bill_id", "bill_mdtrt_info_id"), F.expr(f"string(id % {bills})"))
+    values = {layout.key: "left(sha2(string(id), 256), 26)", "detitem_fee_sumamt": "1", **owners}
+    return layout.conform(rows, dict.fromkeys(layout.columns) | values, keep=("bill_day", "fault"))
+
+
+def test_delivered_rows_are_written_without_a_shuffle_of_their_own(spark, tmp_path):
+    exchange = ExchangeStore.create(spark, f"{tmp_path}/exchange").of(INSTITUTION)
+    with counted_rows(spark, tmp_path / "events") as rows:
+        exchange.append("fee", fee_rows(spark, exchange, 5_000))
+    assert rows["shuffled"] == 0 and exchange.read("fee").count() == 5_000
