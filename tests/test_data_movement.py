@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from billrelay.defaults import INSTITUTION
 from billrelay.operators.key_sets import KeySet, Link, keys_of
+from billrelay.operators.sieve import Sieve, hashed
+from billrelay.plans.exchange import records_of
 from billrelay.runtime import materialize
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
@@ -47,3 +49,15 @@ def test_delivered_rows_are_written_without_a_shuffle_of_their_own(spark, tmp_pa
     with counted_rows(spark, tmp_path / "events") as rows:
         exchange.append("fee", fee_rows(spark, exchange, 5_000))
     assert rows["shuffled"] == 0 and exchange.read("fee").count() == 5_000
+
+
+def test_a_sieve_is_broadcast_in_few_rows(spark):
+    assert Sieve.of(spark.range(100_000).selectExpr(hashed("key", "id"))).words.count() < 500
+
+
+def test_the_records_of_many_bills_are_picked_without_joining_them_to_the_ids(spark):
+    ids = ("sha1(string(id)) AS setl_bill_id", "string(id) AS bill_mdtrt_info_id")
+    fees = spark.range(200_000).selectExpr("id", *ids)
+    picked = records_of(spark.range(100_000).selectExpr(*ids), lambda table: fees)("fee")
+    own, strays = picked.selectExpr("count_if(id < 100000)", "count_if(id >= 100000)").first()
+    assert own == 100_000 and strays < 1_000 and "LeftSemi" not in physical_plan(picked)
