@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from billrelay.defaults import INSTITUTION
+from billrelay.jobs.generate import find_work, write_records
+from billrelay.jobs.run import Run
 from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.sieve import Sieve, hashed
+from billrelay.parameters import ALL_DATES, Scope
 from billrelay.plans.exchange import records_of
 from billrelay.runtime import materialize
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
-from tests.support import counted_rows, physical_plan
+from tests.support import bag, counted_rows, new_relay, physical_plan
 
 
 @pytest.mark.parametrize("kinds", ["a", "ab"])
@@ -61,3 +64,27 @@ def test_the_records_of_many_bills_are_picked_without_joining_them_to_the_ids(sp
     picked = records_of(spark.range(100_000).selectExpr(*ids), lambda table: fees)("fee")
     own, strays = picked.selectExpr("count_if(id < 100000)", "count_if(id >= 100000)").first()
     assert own == 100_000 and strays < 1_000 and "LeftSemi" not in physical_plan(picked)
+
+
+def test_a_delivered_row_takes_less_room_than_the_text_of_its_id(spark, tmp_path):
+    exchange = ExchangeStore.create(spark, str(tmp_path)).of(INSTITUTION)
+    exchange.append("fee", fee_rows(spark, exchange, 50_000))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000 * 20
+
+
+def test_a_large_run_stores_the_same_records_with_one_shuffle_less(spark, hospital, tmp_path, monkeypatch):
+    hospital.stay(1, insured=False)
+    for amount in [None, *range(500)]:
+        hospital.add("inpatient_fees", syxh=1, zxrq="20250302", ypsl=1, ypdj=1, zje=amount)
+    folder = hospital.write(tmp_path / "extracts")
+
+    def staged(name: str):
+        relay = new_relay(spark, folder, tmp_path / name)
+        work = materialize(find_work(relay.extracts, relay.staging, Scope.INPATIENT, ALL_DATES, INSTITUTION, True))
+        with counted_rows(spark, tmp_path / name / "events") as rows:
+            write_records(relay.extracts, relay.staging, work, Run.over(work), ["fee"])
+        return bag(relay.staging.present("fee")), rows["shuffled"]
+
+    records, shuffled = staged("small")
+    monkeypatch.setattr("billrelay.jobs.generate.MAX_GATHERED_BILLS", 0)
+    assert records.total() == 501 and staged("large") == (records, shuffled - 501)
