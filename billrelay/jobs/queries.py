@@ -38,7 +38,7 @@ from billrelay.plans.records import is_reversal, is_self_funded
 from billrelay.plans.staging import build_records
 from billrelay.plans.worklist import awaiting_publish, plan_staging, source_key
 from billrelay.reports.tallies import per_scope, summed, with_tallies
-from billrelay.runtime import in_parallel, materialize, materialized, scratch_path
+from billrelay.runtime import in_parallel, materialize, materialized, scratch_path, sparing_driver
 from billrelay.sources.database import ExchangeDatabase, embedded_database
 from billrelay.sources.exchange_layouts import AMOUNTS, EXCHANGE_LAYOUTS
 from billrelay.sources.extracts import Extracts, StagingDump, read_delivered_rows
@@ -126,13 +126,14 @@ def generate_all_scopes(spark: SparkSession, folder: str, window: DayWindow = WI
 def generate_restart(spark: SparkSession, folder: str, window: DayWindow = WINDOW) -> DataFrame:
     """A recovery drill: stop staging after the visit and fee tables, start afresh, and check every bill."""
     extracts, stopped = Extracts(spark, folder), _copy_of_staging(spark, folder)
-    work = materialize(find_work(extracts, stopped, Scope.ALL, window, INSTITUTION, self_funded=True))
-    attempt = Run.over(work)
-    open_bills(stopped, work, attempt, audit_time(RUN_TIME))
-    write_records(extracts, stopped, work, attempt, ["visit", "fee"])
+    with sparing_driver(spark):
+        work = materialize(find_work(extracts, stopped, Scope.ALL, window, INSTITUTION, self_funded=True))
+        attempt = Run.over(work)
+        open_bills(stopped, work, attempt, audit_time(RUN_TIME))
+        write_records(extracts, stopped, work, attempt, ["visit", "fee"])
     at_stop = materialize(
         stopped.ledger.read(window)
-        .join(work, BILL_ID, "left_semi")
+        .join(work.hint("merge"), BILL_ID, "left_semi")
         .select(*source_key(), F.col("upload_stas").alias("state_at_stop"), F.array(BILL_ID, VISIT_ID).alias("ids"))
     )
 

@@ -27,8 +27,13 @@ def with_tallies(bills: DataFrame, store: BillStore, tables: Sequence[str], wind
     amounts = {name: source for name, source in CONTROL_TOTALS.items() if source[0] in tables}
 
     def marks(table: str) -> DataFrame:
-        summed = (f"{column} AS {name}" for name, (source, column) in amounts.items() if source == table)
-        return store.read(table, window).selectExpr(store.layouts[table].owner, f"1 AS {table}_rows", *summed)
+        own = {name: column for name, (source, column) in amounts.items() if source == table}
+        values = {f"{table}_rows": "1", **own}
+        if table == "fee" and store.has_withdrawals:
+            # Only fee rows are so many to a bill that summing them twice pays.
+            return store.subtotals(table, {name: F.expr(f"sum({value})") for name, value in values.items()}, window)
+        named = (f"{value} AS {name}" for name, value in values.items())
+        return store.read(table, window).selectExpr(store.layouts[table].owner, *named)
 
     for owner in sorted({store.layouts[table].owner for table in tables}):
         rows = stack(marks(table) for table in tables if store.layouts[table].owner == owner)

@@ -189,6 +189,22 @@ class BillStore:
         """The rows that are not withdrawn, as they are stored: with their ``bill_day`` and their ``attempt``."""
         return self._not_withdrawn(self._table(table).read(window), self.layouts[table].owner, window)
 
+    def subtotals(self, table: str, sums: Mapping[str, Column], window: Days = ALL_DATES) -> DataFrame:
+        """Additive aggregates of the rows of :meth:`read`, by the id that they hang on. An id may have several rows.
+
+        An attempt's rows are withdrawn together, so they are summed first and only their sums meet the withdrawals.
+        """
+        rows, owner = self._table(table).read(window), self.layouts[table].owner
+        rows = rows.where("NOT rejected") if "rejected" in rows.columns else rows
+        writes = (name for name in ("attempt", "institution", "rejected") if name in rows.columns)
+        summed = rows.groupBy(owner, *writes).agg(*(value.alias(name) for name, value in sums.items()))
+        return self._not_withdrawn(summed, owner, window).select(owner, *sums)
+
+    @property
+    def has_withdrawals(self) -> bool:
+        """Whether reading may have to leave out rows."""
+        return self._last_attempt() > 0
+
     def compact(self, months: Collection[str] | None = None) -> list[str]:
         """Rewrite some months ``yyyy-MM`` in few large files and with nothing withdrawn; the months that it rewrote.
 

@@ -10,6 +10,7 @@ from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import ALL_DATES, Scope
 from billrelay.plans.exchange import records_of
+from billrelay.reports.tallies import with_tallies
 from billrelay.runtime import materialize
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
@@ -88,3 +89,24 @@ def test_a_large_run_stores_the_same_records_with_one_shuffle_less(spark, hospit
     records, shuffled = staged("small")
     monkeypatch.setattr("billrelay.jobs.generate.MAX_GATHERED_BILLS", 0)
     assert records.total() == 501 and staged("large") == (records, shuffled - 501)
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session without automatic broadcasts, as on tables of real size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def test_replaced_fees_are_tallied_without_shuffling_each_of_them(shuffling, tmp_path):
+    staging = StagingStore.create(shuffling, f"{tmp_path}/staging")
+    ids = ("string(id) AS setl_bill_id", "string(id) AS bill_mdtrt_info_id", "'2025-03-01' AS bill_day")
+    bills = shuffling.range(3).selectExpr(*ids)
+    staging.append("fee", fee_rows(shuffling, staging, 10_000, bills=2))
+    staging.withdraw(bills.where("setl_bill_id = '0'"))
+    staging.append("fee", fee_rows(shuffling, staging, 7, bills=1))
+    staging.append("fee", fee_rows(shuffling, staging, 3, bills=3).withColumn("fault", F.lit("bad_price")))
+    with counted_rows(shuffling, tmp_path / "events") as rows:
+        tallies = bag(with_tallies(bills, staging, ["fee"]), "setl_bill_id", "fee_rows", "fee_total")
+    assert sorted(tallies.elements()) == [("0", 7, 7), ("1", 5_000, 5_000), ("2", 0, 0)] and rows["shuffled"] < 100
