@@ -24,6 +24,8 @@ from billrelay.operators.sieve import MAX_SIEVE_KEYS, Sieve, hashed
 
 # A job runs about this many lookups at once. The driver holds the broadcasts of all, so they share one allowance.
 _LOOKUPS_AT_ONCE = 10
+# A table of keys names the kinds that it can hold, so that a lookup need not read the tables of other kinds.
+_KINDS = "kinds"
 
 
 class Link(NamedTuple):
@@ -57,21 +59,23 @@ def keys_of(rows: DataFrame, *links: Link, keep: Sequence[str] = ()) -> DataFram
             if({start} < {end}, {start}, NULL) AS since, if({start} < {end}, {end}, NULL) AS until)"""
 
     keys = rows.selectExpr(f"inline(array({', '.join(map(entry, links))}))", *keep)
+    keys = keys.withMetadata("kind", {_KINDS: [link.kind for link in links]})
     return keys.where("number IS NOT NULL OR text IS NOT NULL")
 
 
 class KeySet:
-    """The keys in some tables from :func:`keys_of`. These are read again on every use, so they should be stored.
+    """The keys in some results of :func:`keys_of`. Their rows are read again on every use, so should be stored.
 
     Making a set is one Spark action, which counts the keys and finds their ranges. The keys stay on the cluster.
     """
 
     def __init__(self, *keys: DataFrame) -> None:
-        table = stack(keys)
         key = f"coalesce(text, {sortable('number', is_number=True)})"
         spans = ("kind", "text IS NULL AS is_number", f"{key} AS low", f"{key} AS high", "since", "until")
-        self._covers = cover(table.selectExpr(*spans))
-        self._tables = dict.fromkeys(self._covers, table)
+        self._covers = cover(stack(keys).selectExpr(*spans))
+        self._tables = {
+            kind: [table for table in keys if kind in table.schema["kind"].metadata[_KINDS]] for kind in self._covers
+        }
 
     def __or__(self, other: KeySet) -> KeySet:
         """The keys of both sets, which must be of different kinds."""
@@ -143,7 +147,7 @@ class KeySet:
 
     def _of_kind(self, kind: str) -> DataFrame:
         column = "number" if self._covers[kind].is_number else "text"
-        return self._tables[kind].where(F.col("kind") == kind).selectExpr(f"{column} AS {KEY}")
+        return stack(self._tables[kind]).where(F.col("kind") == kind).selectExpr(f"{column} AS {KEY}")
 
     @staticmethod
     def _typed(link: Link, rows: DataFrame) -> str:

@@ -110,3 +110,12 @@ def test_replaced_fees_are_tallied_without_shuffling_each_of_them(shuffling, tmp
     with counted_rows(shuffling, tmp_path / "events") as rows:
         tallies = bag(with_tallies(bills, staging, ["fee"]), "setl_bill_id", "fee_rows", "fee_total")
     assert sorted(tallies.elements()) == [("0", 7, 7), ("1", 5_000, 5_000), ("2", 0, 0)] and rows["shuffled"] < 100
+
+
+def test_a_lookup_reads_only_the_keys_of_its_own_kind(spark, tmp_path):
+    own, other = Link("own", "id"), Link("other", "id")
+    few, more, many = (materialize(spark.range(*ends)) for ends in ((0, 10), (10, 15), (0, 50_000)))
+    keys = KeySet(keys_of(few, own), keys_of(many, other), keys_of(more, other, own))
+    with counted_rows(spark, tmp_path / "events") as rows:
+        assert keys.rows_of(spark.range(100), own).count() == 15
+    assert rows["read"] < 1_000
