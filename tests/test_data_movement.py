@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from billrelay.defaults import INSTITUTION
 from billrelay.jobs.generate import find_work, write_records
+from billrelay.jobs.restage import _replace_records
 from billrelay.jobs.run import Run
 from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.sieve import Sieve, hashed
@@ -119,3 +120,13 @@ def test_a_lookup_reads_only_the_keys_of_its_own_kind(spark, tmp_path):
     with counted_rows(spark, tmp_path / "events") as rows:
         assert keys.rows_of(spark.range(100), own).count() == 15
     assert rows["read"] < 1_000
+
+
+def test_restaging_does_not_shuffle_the_rebuilt_records_of_unchanged_bills(shuffling, tmp_path):
+    staging = StagingStore.create(shuffling, f"{tmp_path}/staging")
+    rebuilt = {"fee": materialize(fee_rows(shuffling, staging, 10_000))}
+    bill = "'7' AS setl_bill_id, '7' AS bill_mdtrt_info_id, '2025-03-01' AS bill_day, true AS corrected"
+    changed = materialize(shuffling.sql(f"SELECT {bill}"))
+    with counted_rows(shuffling, tmp_path / "events") as rows:
+        _replace_records(staging, changed, rebuilt)
+    assert bag(staging.read("fee"), "setl_bill_id") == {("7",): 100} and rows["shuffled"] < 1_000
