@@ -16,7 +16,7 @@ from heapq import nlargest
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A lookup reads at least this many rows. Smaller pages would compress badly.
@@ -26,7 +26,7 @@ MAX_RANGES = 64
 
 # Keys are grouped into cells by cutting so many characters off their end. The first cut leaves a single cell.
 _CUTS = (1 << 30, 12, 8, 6, 5, 4, 3, 2, 1, 0)
-# So many cells of each kind leave the cluster, the coarsest first. Each task already sends on no more than these.
+# About so many cells of each kind leave the cluster at most.
 _MOST_CELLS = 1000
 # Ranges that are no more than this many keys apart share their pages anyway.
 _NEGLIGIBLE_GAP = 16
@@ -93,29 +93,38 @@ class Cover:
 
 
 def cover(spans: DataFrame) -> dict[str, Cover]:
-    """Cover spans of keys with ranges, for each ``kind`` that has any. This is one Spark action.
+    """Cover spans of keys with ranges, for each ``kind`` that has any.
 
     A span goes from ``low`` through ``high``, which are :func:`sortable` keys of which ``is_number`` tells. It may
     also have a period of time, from the text ``since`` to the text ``until``.
+
+    One pass estimates how many cells each cut would give, and a second finds the exact ends of the cells of the finest
+    cut that gives few. So a task sends on only sketches and cells, however many keys it reads.
     """
     ends = {"low": F.min, "high": F.max, "since": F.min, "until": F.max}
+    estimates = ", ".join(f"approx_count_distinct({_cell(cut)}, 0.15)" for cut in _CUTS)
+    kinds = spans.groupBy("kind").agg(F.expr(f"array({estimates})")).collect()
+    if not kinds:
+        return {}
+    cuts = {kind: min(cut for cut, cells in zip(_CUTS, counts) if cells <= _MOST_CELLS) for kind, counts in kinds}
+    own_cut = f"CASE kind {' '.join(f'WHEN {kind!r} THEN {cut}' for kind, cut in cuts.items())} END"
     cells = (
-        spans.withColumn("cut", F.expr(f"explode(array{_CUTS})"))
-        .groupBy("kind", "is_number", "cut", F.expr("left(low, length(low) - cut)").alias("cell"))
+        spans.groupBy("kind", "is_number", F.expr(_cell(own_cut)).alias("cell"))
         .agg(*(end(name).cast("binary").alias(name) for name, end in ends.items()), F.count("*").alias("keys"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("cut"))))
-        .where(F.col("place") <= _MOST_CELLS)
         .drop("cell")
     )
     covers = {}
-    for kind, own in groupby(sorted(cells.collect(), key=lambda cell: (cell.kind, cell.place)), lambda cell: cell.kind):
-        levels = [list(level) for _, level in groupby(own, lambda cell: cell.cut)]
-        finest = levels[-1] if levels[-1][-1].place < _MOST_CELLS else levels[-2]
-        ranges = _fewest((_Range(*(cell[name] for name in ends)) for cell in finest), finest[0].is_number)
-        covers[kind] = Cover(finest[0].is_number, ranges, levels[0][0]["keys"])
+    for kind, group in groupby(sorted(cells.collect(), key=lambda cell: cell.kind), lambda cell: cell.kind):
+        own = list(group)
+        ranges = _fewest((_Range(*(cell[name] for name in ends)) for cell in own), own[0].is_number)
+        covers[kind] = Cover(own[0].is_number, ranges, sum(cell["keys"] for cell in own))
     return covers
 
 
+def _cell(cut: int | str) -> str:
+    return f"left(low, length(low) - {cut})"
+
+
 def _fewest(cells: Iterable[_Range], is_number: bool) -> list[_Range]:
     """Join neighbouring cells everywhere but at the widest gaps."""
     cells = sorted(cells, key=lambda cell: cell.low)

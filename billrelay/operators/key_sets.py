@@ -66,7 +66,7 @@ def keys_of(rows: DataFrame, *links: Link, keep: Sequence[str] = ()) -> DataFram
 class KeySet:
     """The keys in some results of :func:`keys_of`. Their rows are read again on every use, so should be stored.
 
-    Making a set is one Spark action, which counts the keys and finds their ranges. The keys stay on the cluster.
+    Making a set takes two Spark actions, which count the keys and find their ranges. The keys stay on the cluster.
     """
 
     def __init__(self, *keys: DataFrame) -> None:

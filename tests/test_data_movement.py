@@ -130,3 +130,11 @@ def test_restaging_does_not_shuffle_the_rebuilt_records_of_unchanged_bills(shuff
     with counted_rows(shuffling, tmp_path / "events") as rows:
         _replace_records(staging, changed, rebuilt)
     assert bag(staging.read("fee"), "setl_bill_id") == {("7",): 100} and rows["shuffled"] < 1_000
+
+
+def test_finding_the_ranges_of_many_keys_shuffles_only_their_cells(spark, tmp_path):
+    link = Link("number", "id")
+    with counted_rows(spark, tmp_path / "events") as rows:
+        keys = KeySet(keys_of(spark.range(0, 200_000, 1, 4), link))
+    assert keys.count("number") == spark.range(-10, 300_000).where(keys.near(link)).count() == 200_000
+    assert rows["shuffled"] < 5_000
