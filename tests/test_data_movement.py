@@ -10,9 +10,11 @@ from billrelay.jobs.run import Run
 from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import ALL_DATES, Scope
+from billrelay.plans.changes import change_log, with_repeated_keys
 from billrelay.plans.exchange import records_of
 from billrelay.reports.tallies import with_tallies
 from billrelay.runtime import materialize
+from billrelay.sources.hospital_systems import SYSTEM_TABLES
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
 from tests.support import bag, counted_rows, new_relay, physical_plan
@@ -138,3 +140,15 @@ def test_finding_the_ranges_of_many_keys_shuffles_only_their_cells(spark, tmp_pa
         keys = KeySet(keys_of(spark.range(0, 200_000, 1, 4), link))
     assert keys.count("number") == spark.range(-10, 300_000).where(keys.near(link)).count() == 200_000
     assert rows["shuffled"] < 5_000
+
+
+def test_changes_are_shuffled_for_the_log_only_where_a_key_repeats(spark):
+    ddl, table = "xh bigint, sjh string, copies bigint", SYSTEM_TABLES["clinic_cancellations"]
+    changes = {
+        table.name: spark.createDataFrame([(1, "S1", 1), (2, "S2", -1), (None, "S3", 2)], ddl),
+        "clinic_invoices": spark.createDataFrame([(1, "S1", -1), (1, "S2", 1)], ddl),
+        "ward_invoices": spark.createDataFrame([(None, "S1", 1), (None, "S2", 1)], ddl),
+    }
+    assert with_repeated_keys(changes) == {"clinic_invoices", "ward_invoices"}
+    logged = change_log(table, changes[table.name], keys_repeat=False)
+    assert bag(logged) == bag(change_log(table, changes[table.name])) and "Exchange" not in physical_plan(logged)
