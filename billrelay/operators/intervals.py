@@ -16,6 +16,7 @@ from billrelay.functions.times import leading_date
 from billrelay.operators.keyed import KEY, lookup, splittable_join
 from billrelay.operators.ordered import running_totals
 from billrelay.operators.rows import stack
+from billrelay.operators.sieve import MAX_SIEVE_KEYS, Sieve, hashed
 
 # Days map to slots on a ring, which bounds the slots of a period however long it is.
 _DAY_SLOTS = 256
@@ -51,6 +52,13 @@ def _non_empty(periods: DataFrame, on: Within) -> DataFrame:
     return periods.where(F.isnotnull(on.key) & (F.rtrim(on.start) < F.rtrim(on.end)))
 
 
+def _of_likely_keys(facts: DataFrame, periods: DataFrame, key: str, n_periods: int) -> DataFrame:
+    """Equal keys of different types would hash differently, so their facts are all kept."""
+    if facts.schema[key].dataType != periods.schema[key].dataType:
+        return facts
+    return Sieve.of(periods.selectExpr(hashed("key", key)), count=n_periods).keep(facts, hashed("key", key))
+
+
 def interval_join(facts: DataFrame, periods: DataFrame, on: Within, how: str = "inner") -> DataFrame:
     """One row for each fact and each period of its key that holds it; ``how`` may also ask for a semi or anti join.
 
@@ -60,7 +68,8 @@ def interval_join(facts: DataFrame, periods: DataFrame, on: Within, how: str = "
 
     Spark's size estimate knows nothing of the days into which the periods unfold. They are therefore
     counted here, and broadcast only if they are few; otherwise both sides are shuffled and merged. That reads
-    the periods' key and times once more, so store periods that are costly to compute.
+    the periods' key and times once more, so store periods that are costly to compute. Before facts are shuffled, a
+    sieve drops those whose key has no period, unless they are asked for.
     """
     first_day, last_day = F.col("_first_day"), F.col("_last_day")
     own_days = F.when((last_day - first_day).between(0, _DAY_SLOTS - 1), F.sequence(first_day, last_day))
@@ -71,7 +80,10 @@ def interval_join(facts: DataFrame, periods: DataFrame, on: Within, how: str = "
         .withColumn("_day", F.explode(F.array_append(days, F.lit(None).cast("int"))))
         .withColumn("_slot", _slot(F.col("_day")))
     )
-    strategy = "broadcast" if period_days.count() <= MAX_BROADCAST_DAYS else "merge"
+    n_days, n_periods = period_days.agg(F.count("*"), F.count_if(F.isnull("_day"))).collect()[0]
+    strategy = "broadcast" if n_days <= MAX_BROADCAST_DAYS else "merge"
+    if strategy == "merge" and how in ("inner", "left_semi") and n_periods <= MAX_SIEVE_KEYS:
+        facts = _of_likely_keys(facts, _non_empty(periods, on), on.key, n_periods)
     time = F.rtrim(on.time)
     period_days = period_days.withColumnRenamed(on.key, "_period_key").hint(strategy)
     same_day = (F.col(on.key) == F.col("_period_key")) & (F.col("_fact_slot") == F.col("_slot"))

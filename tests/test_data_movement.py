@@ -7,6 +7,7 @@ from billrelay.defaults import INSTITUTION
 from billrelay.jobs.generate import find_work, write_records
 from billrelay.jobs.restage import _replace_records
 from billrelay.jobs.run import Run
+from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.key_sets import KeySet, Link, keys_of
 from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import ALL_DATES, Scope
@@ -152,3 +153,12 @@ def test_changes_are_shuffled_for_the_log_only_where_a_key_repeats(spark):
     assert with_repeated_keys(changes) == {"clinic_invoices", "ward_invoices"}
     logged = change_log(table, changes[table.name], keys_repeat=False)
     assert bag(logged) == bag(change_log(table, changes[table.name])) and "Exchange" not in physical_plan(logged)
+
+
+def test_facts_whose_key_has_no_period_are_not_shuffled(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr("billrelay.operators.intervals.MAX_BROADCAST_DAYS", 0)
+    facts, on = shuffling.range(50_000).selectExpr("id", "'20250302' AS time"), Within("id", "time")
+    periods = shuffling.range(100).selectExpr("id", "'20250301' AS period_start", "'20250303' AS period_end")
+    with counted_rows(shuffling, tmp_path / "events") as rows:
+        assert interval_join(facts, periods, on).count() == 100
+    assert rows["shuffled"] < 2_000 and interval_join(facts, periods, on, "left_anti").count() == 49_900
