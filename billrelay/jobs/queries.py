@@ -158,7 +158,8 @@ def generate_rejects(
     extracts, path = Extracts(spark, folder), rejects_path or scratch_path(spark, "rejects")
     extracts.check(HOSPITAL_LAYOUTS)
     bills = discover_bills(extracts, Scope.ALL, window)
-    with materialized(plan_staging(bills, StagingDump(spark, folder).ledger, window, INSTITUTION)) as work:
+    planned = plan_staging(bills, StagingDump(spark, folder).ledger, window, INSTITUTION)
+    with sparing_driver(spark), materialized(planned) as work:
 
         def rejects(table: str) -> DataFrame:
             return with_source_key(as_rejects(table, rejected(build_records(extracts, work, table))), work)

@@ -117,11 +117,11 @@ def _period_fees(extracts: Extracts, bills: DataFrame, side: FeeSide, text: reco
     """Fee records of the lines whose time lies in each bill's period, negated on reversals."""
     time, quantity, price, amount = side
     fees = extracts["inpatient_fees"].withColumnRenamed("syxh", "admission")
-    periods = bills.where(_settles_own_admission())
-    lines = interval_join(fees, periods, Within("admission", time)).selectExpr(
-        "*", f"{records.signed(quantity)} AS quantity", f"{price} AS price", f"{records.signed(amount)} AS amount"
-    )
-    return records.fee_records(lines, None, {"fee_ocur_time": standard_time(time), **text})
+    fees = fees.selectExpr("*", f"{quantity} AS quantity", f"{price} AS price", f"{amount} AS amount")
+    lines = interval_join(fees, bills.where(_settles_own_admission()), Within("admission", time))
+    # Faults are judged before the bill's sign is applied, so that asking for rejects filters lines before the join.
+    signed = {"cnt": records.signed("quantity"), "detitem_fee_sumamt": records.signed("amount")}
+    return records.fee_records(lines, None, {"fee_ocur_time": standard_time(time), **signed, **text})
 
 
 def insured_fees(extracts: Extracts, bills: DataFrame) -> DataFrame:

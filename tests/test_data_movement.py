@@ -9,12 +9,15 @@ from billrelay.jobs.restage import _replace_records
 from billrelay.jobs.run import Run
 from billrelay.operators.intervals import Within, interval_join
 from billrelay.operators.key_sets import KeySet, Link, keys_of
+from billrelay.operators.rows import rejected
 from billrelay.operators.sieve import Sieve, hashed
 from billrelay.parameters import ALL_DATES, Scope
+from billrelay.plans import inpatient
 from billrelay.plans.changes import change_log, with_repeated_keys
 from billrelay.plans.exchange import records_of
 from billrelay.reports.tallies import with_tallies
 from billrelay.runtime import materialize
+from billrelay.sources.extracts import Extracts, StagingDump
 from billrelay.sources.hospital_systems import SYSTEM_TABLES
 from billrelay.sources.stores import ExchangeStore, StagingStore
 from billrelay.sources.system_copy import SystemCopy
@@ -162,3 +165,16 @@ def test_facts_whose_key_has_no_period_are_not_shuffled(shuffling, tmp_path, mon
     with counted_rows(shuffling, tmp_path / "events") as rows:
         assert interval_join(facts, periods, on).count() == 100
     assert rows["shuffled"] < 2_000 and interval_join(facts, periods, on, "left_anti").count() == 49_900
+
+
+def test_listing_rejected_fees_does_not_shuffle_the_sound_ones(shuffling, hospital, tmp_path, monkeypatch):
+    monkeypatch.setattr("billrelay.operators.intervals.MAX_BROADCAST_DAYS", 0)
+    hospital.stay(1, insured=False)
+    hospital.ledger_row("stay", "1", mdtrt_type="2", self_funded_flag="1", his_syxh=1, his_jsxh=1)
+    for amount in [None, *range(2_000)]:
+        hospital.add("inpatient_fees", syxh=1, zxrq="20250302", ypsl=1, ypdj=1, zje=amount)
+    extracts = Extracts(shuffling, hospital.write(tmp_path))
+    bills = inpatient.with_settlement(extracts, StagingDump(shuffling, extracts.folder).ledger)
+    with counted_rows(shuffling, tmp_path / "events") as rows:
+        assert bag(rejected(inpatient.self_funded_fees(extracts, bills)), "fault") == {("bad_amount",): 1}
+    assert rows["shuffled"] < 200
