@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrelay.audits.delivery import with_owner
+from billrelay.jobs.generate import MAX_GATHERED_BILLS
 from billrelay.operators.key_ranges import write_in_order
 from billrelay.operators.keyed import splittable_join
 from billrelay.operators.rows import mark_faults, stack
@@ -33,11 +34,12 @@ def load_dump(
 
     With ``check_required``, a record that has a null in a required column becomes a reject.
     """
+    gather = not tables or dump.ledger.count() <= MAX_GATHERED_BILLS
 
     def load(table: str) -> None:
         required = RECORD_LAYOUTS[table].required if check_required else ()
         faults = {f"no_{column}": F.isnull(column) for column in required}
-        staging.append(table, mark_faults(_with_bill_day(dump, table), faults))
+        staging.append(table, mark_faults(_with_bill_day(dump, table), faults), gather)
 
     in_parallel(dump.spark, [partial(staging.ledger.add, dump.ledger), *(partial(load, table) for table in tables)])
 

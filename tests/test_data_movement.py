@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from billrelay.defaults import INSTITUTION
 from billrelay.jobs.generate import find_work, write_records
+from billrelay.jobs.migrate import import_dump
 from billrelay.jobs.restage import _replace_records
 from billrelay.jobs.run import Run
 from billrelay.operators.intervals import Within, interval_join
@@ -178,3 +179,19 @@ def test_listing_rejected_fees_does_not_shuffle_the_sound_ones(shuffling, hospit
     with counted_rows(shuffling, tmp_path / "events") as rows:
         assert bag(rejected(inpatient.self_funded_fees(extracts, bills)), "fault") == {("bad_amount",): 1}
     assert rows["shuffled"] < 200
+
+
+def test_a_large_dump_is_imported_whole_with_one_shuffle_less(spark, hospital, tmp_path, monkeypatch):
+    hospital.ledger_row("old", "4")
+    for _ in range(500):
+        hospital.record("old", "fee")
+    dump = StagingDump(spark, hospital.write(tmp_path / "dump"))
+
+    def imported(name: str):
+        with counted_rows(spark, tmp_path / f"{name}-events") as rows:
+            staging = import_dump(dump, f"{tmp_path}/{name}", tables=["fee"])
+        return bag(staging.present("fee")), rows["shuffled"]
+
+    records, shuffled = imported("small")
+    monkeypatch.setattr("billrelay.jobs.migrate.MAX_GATHERED_BILLS", 0)
+    assert records.total() == 500 and imported("large") == (records, shuffled - 500)
